@@ -58,21 +58,18 @@ def reaction_cube(reactions: DataFrame) -> DataFrame:
         covered = [kind in (ALL, own_kind) and value in (ALL, own_value) for own_kind, own_value in combinations]
         cells.append(f"struct('{kind}', '{value}', {sum(flag << place for place, flag in enumerate(covered))})")
 
-    subjects = reactions.withColumn("week", week_start("created_at")).selectExpr(
-        "week",
-        f"CASE {bit} END AS mask",
-        "stack(2, 'user', user_id, target_type, target_id) AS (subject_type, subject_id)",
-    )
-    masks = (
-        subjects.withColumn("week", F.expr("explode(array(week, NULL))"))
-        .groupBy("week", "subject_type", "subject_id")
+    # Every reaction counts in its own week and in a null week, which stands for all weeks.
+    weeks = F.explode(F.array(week_start("created_at"), F.lit(None)))
+    marked = reactions.withColumn("mask", F.expr(f"CASE {bit} END")).withColumn("week", weeks)
+    subjects = (
+        marked.selectExpr("week", "mask", "stack(2, 'user', user_id, target_type, target_id) AS (subject, subject_id)")
+        .groupBy("week", "subject", "subject_id")
         .agg(F.expr("bit_or(mask) AS mask"))
         .groupBy("week", "mask")
-        .agg(F.expr("count_if(subject_type = 'user') AS users"), F.expr("count_if(subject_type <> 'user') AS targets"))
+        .agg(F.expr("count_if(subject = 'user') AS users"), F.expr("count_if(subject <> 'user') AS targets"))
     )
-    rows = reactions.groupBy(week_start("created_at").alias("week"), F.expr(f"CASE {bit} END AS mask"))
     return (
-        union_all([masks, rows.agg(F.expr("count(*) AS reactions"))])
+        union_all([subjects, marked.groupBy("week", "mask").agg(F.expr("count(*) AS reactions"))])
         .selectExpr("*", f"inline(array({', '.join(cells)})) AS (target_type, reaction, cell)")
         .where("mask & cell <> 0")
         .groupBy(F.expr(f"coalesce(CAST(week AS string), '{ALL}') AS week_start"), "target_type", "reaction")

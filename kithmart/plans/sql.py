@@ -5,7 +5,7 @@ from kithmart.sources.sql import FILE_STATES, TOPIC_EVENTS, calendar, load_views
 
 EVENTS_TO_MARTS_SQL = f"""
 WITH {TOPIC_EVENTS}, {FILE_STATES},
-both_transports AS (SELECT * FROM topic_events UNION ALL BY NAME SELECT * FROM file_events),
+both_transports AS (SELECT *, sent_at AS loaded_at FROM topic_events UNION ALL BY NAME SELECT * FROM file_events),
 {typed_views("both_transports")},
 {load_views("typed", "accepted", "sent_at NULLS LAST, topic, partition_no, offset_no, object_key, position")},
 {calendar("2024-10-01", "2024-10-14")}, {MARTS}

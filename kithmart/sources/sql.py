@@ -111,9 +111,9 @@ INTERACTIONS = """interactions AS (
     JOIN posts p USING (post_id))"""
 
 ACTIVITY = """activity AS (
-    SELECT 'post' AS kind, post_id AS event_id, user_id, created_at FROM {0}posts
-    UNION ALL SELECT 'comment', comment_id, user_id, created_at FROM {0}comments
-    UNION ALL SELECT 'reaction', reaction_id, user_id, created_at FROM {0}reactions)"""
+    SELECT 'post' AS kind, post_id AS event_id, user_id, created_at, loaded_at FROM {0}posts
+    UNION ALL SELECT 'comment', comment_id, user_id, created_at, loaded_at FROM {0}comments
+    UNION ALL SELECT 'reaction', reaction_id, user_id, created_at, loaded_at FROM {0}reactions)"""
 
 ACTIONS = f"""{ACTIVITY.format("raw_")},
 actions AS (SELECT * FROM activity WHERE user_id IS NOT NULL AND created_at IS NOT NULL)"""

@@ -31,7 +31,7 @@ def replace_days(
     if not row_per_day:
         rows = rows.hint("rebalance", "dt")
     elif len(days) > 1:
-        rows = rows.repartition(min(len(days), shuffle_partitions(warehouse.spark)), "dt")
+        rows = rows.repartition(min(len(days), shuffle_partitions(warehouse.spark)))
     warehouse.replace_partitions(mart, rows, days)
 
 

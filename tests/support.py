@@ -3,15 +3,23 @@
 from __future__ import annotations
 
 import math
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from kithmart import Warehouse
 from kithmart.entities import ENTITIES
+from kithmart.warehouse.tables import Table
 
 TIME = pa.timestamp("us")
 SCHEMAS = {
@@ -55,9 +63,9 @@ def read_table(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows, or some of their columns, in a fixed order."""
-    return ordered(map(tuple, (frame.selectExpr(*columns) if columns else frame).collect()))
+    return ordered(map(tuple, (rows.selectExpr(*columns) if columns else rows).collect()))
 
 
 def ordered(rows) -> list[tuple]:
@@ -87,9 +95,48 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> int:
+def assert_matches_sql(rows: DataFrame, statement: str, data_dir: str) -> int:
     """Compare a frame with a DuckDB statement over the same tables, and return the number of rows."""
     columns, expected = run_sql(statement, data_dir)
-    assert frame.columns == columns, f"{frame.columns} are not {columns}"
-    assert_same_rows(rows_of(frame), expected)
+    assert rows.columns == columns, f"{rows.columns} are not {columns}"
+    assert_same_rows(rows_of(rows), expected)
     return len(expected)
+
+
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small DataFrame, passed through Arrow so that reading it starts no Python workers."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def data_files(warehouse: Warehouse, table: Table) -> set[Path]:
+    return set(Path(warehouse.root.path.removeprefix("file:"), table.layer, table.name).rglob("*.parquet"))
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_before_writing(table: Table):
+    """Expect the enclosed job to reach its write to ``table``, and stop it there."""
+
+    def guarded(write):
+        def guard(warehouse, target, *arguments, **options):
+            if target is table:
+                raise Stop("stopped on purpose")
+            return write(warehouse, target, *arguments, **options)
+
+        return guard
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises((Stop, StreamingQueryException), match="on purpose"):
+        for name in ("append", "replace_partitions", "rewrite"):
+            patch.setattr(Warehouse, name, guarded(getattr(Warehouse, name)))
+        yield
