@@ -50,7 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     tables = command("land-tables", _land_tables)
     tables.add_argument("data_dir")
-    tables.add_argument("--batch", required=True, help="a name for this delivery; using it again replaces the batch")
+    tables.add_argument("--batch", required=True, help="a name for this delivery, to be used again only for a retry")
 
     topics = command("ingest-topics", _ingest_topics)
     _add_broker(topics, required=True)

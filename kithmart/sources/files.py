@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from contextlib import closing
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -35,9 +37,15 @@ class Folder:
         self.create()
         self._fs.deleteOnExit(self._location)
 
-    def mark(self, name: str) -> None:
-        """Create an empty file in the folder."""
-        self._fs.createNewFile(self._child(name))
+    def write_lines(self, name: str, lines: Iterable[str]) -> None:
+        """Create a small file in the folder. It appears whole or not at all."""
+        with closing(self._fs.create(self._child(f"{name}.part"), False)) as stream:
+            stream.write("".join(f"{line}\n" for line in lines).encode())
+        self.rename(f"{name}.part", name)
+
+    def read_lines(self, name: str) -> list[str]:
+        with closing(self._fs.open(self._child(name))) as stream:
+            return bytes(stream.readAllBytes()).decode().splitlines()
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match ``pattern``, relative to the folder."""
@@ -54,7 +62,7 @@ class Folder:
 
     @cached_property
     def _path_class(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
 
     @cached_property
     def _location(self):

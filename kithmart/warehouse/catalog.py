@@ -15,6 +15,7 @@ from kithmart.sources.files import Folder
 from kithmart.sources.tables import schema_text
 from kithmart.warehouse.tables import CORE_TABLES, RAW_EVENTS, Table
 
+# Written last into a rewrite's folder. It lists the partitions that the rewrite replaces.
 COMPLETE = "_COMPLETE"
 
 
@@ -111,14 +112,14 @@ class Warehouse:
         The old files are left alone and stay current until the new ones are complete, so a stop at any point loses
         and doubles nothing.
         """
+        if bool(partitions) != bool(table.partitioned_by):
+            raise ValueError("Name the partitions to rewrite if, and only if, the table is partitioned.")
         self.table_name(table)
         folder = self._folder(table)
         version = folder / f"v{1 + max(map(_version_number, folder.glob('v*')), default=0)}"
         _conform(table, rows).write.partitionBy(*table.partitioned_by).parquet(version.path)
-        for emptied in set(partitions) - set(_partition_folders(table, version)):
-            (version / emptied).create()
         self._open_tables.discard(table)
-        version.mark(COMPLETE)
+        version.write_lines(COMPLETE, partitions)
         self.table_name(table)
 
     def _scan(self, table: Table) -> DataFrame:
@@ -160,16 +161,21 @@ class Warehouse:
         if table.partitioned_by and not registered:
             self.spark.catalog.recoverPartitions(name)
         numbers = sorted(map(_version_number, folder.glob(f"v*/{COMPLETE}")))
-        locations = {}
-        for number in numbers[-1:] if registered else numbers:
-            version = folder / f"v{number}"
-            locations |= {path: (version / path).path for path in _partition_folders(table, version)}
-
-        def relocate(partition: str) -> None:
-            clause = _partition_clause(partition) if partition else ""
-            self.spark.sql(f"ALTER TABLE {name} {clause} SET LOCATION {_quoted(locations[partition])}")
-
-        in_parallel(self.spark, relocate, locations)
+        self._point_at(table, name, [folder / f"v{number}" for number in (numbers[-1:] if registered else numbers)])
+
+    def _point_at(self, table: Table, name: str, rewrites: list[Folder]) -> None:
+        if rewrites and not table.partitioned_by:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(rewrites[-1].path)}")
+        locations = {
+            _partition_clause(partition): _quoted((rewrite / partition).path)
+            for rewrite in rewrites
+            for partition in rewrite.read_lines(COMPLETE)
+        }
+        if locations:
+            additions = " ".join(f"{clause} LOCATION {location}" for clause, location in locations.items())
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {additions}")
+            moves = [f"ALTER TABLE {name} {clause} SET LOCATION {location}" for clause, location in locations.items()]
+            in_parallel(self.spark, self.spark.sql, moves)
 
 
 def plain_name(name: str) -> str:
@@ -204,10 +210,6 @@ def _conform(table: Table, rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*[f"CAST({name} AS {table.columns[name]}) AS {name}" for name in order])
 
 
-def _partition_folders(table: Table, version: Folder) -> list[str]:
-    return version.glob("/".join(f"{column}=*" for column in table.partitioned_by)) if table.partitioned_by else [""]
-
-
 def _partition_clause(partition: str) -> str:
     pairs = (part.split("=", 1) for part in partition.split("/"))
     return f"PARTITION ({', '.join(f'{column} = {_quoted(value)}' for column, value in pairs)})"

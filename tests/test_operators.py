@@ -31,7 +31,7 @@ def strained(spark):
 def test_a_lookup_splits_a_hot_key_even_against_an_aggregate(strained, how):
     facts = strained.range(0, 90_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS noise")
     dimension = strained.range(180_000).groupBy(F.expr("id DIV 2 AS key")).count()
-    counted = lookup(facts, dimension, "key", how).groupBy("key").agg(F.max("noise").alias("noise"))
+    counted = lookup(facts, dimension, "key", how).groupBy("key").agg(F.expr("max(xxhash64(*)) AS noise"))
     total = counted.agg(F.count("noise"), F.min("noise"))
     assert total.collect()[0][0] == 60_001
     assert "skew=true" in plan_of(total)

@@ -60,17 +60,17 @@ def test_a_stopped_compaction_loses_and_doubles_nothing(warehouse, table, monkey
     values = [(MON, "a", 1), (MON, "a", 1), (MON, None, None), (TUE, "b", 2)]
     for value in values:
         warehouse.append(table, rows(warehouse, value))
-    mark = Folder.mark
+    mark = Folder.write_lines
 
-    def stop_before_marking(folder, name):
+    def stop_before_marking(folder, name, lines):
         raise Stop
 
-    def stop_after_marking(folder, name):
-        mark(folder, name)
+    def stop_after_marking(folder, name, lines):
+        mark(folder, name, lines)
         raise Stop
 
     for stop in (stop_before_marking, stop_after_marking):
-        monkeypatch.setattr(Folder, "mark", stop)
+        monkeypatch.setattr(Folder, "write_lines", stop)
         with pytest.raises(Stop):
             compact(warehouse, table)
         assert rows_of(warehouse.read(table)) == rows_of(with_fresh_catalog(warehouse).read(table)) == ordered(values)
