@@ -37,7 +37,7 @@ def daily_community_activity(layer: Layer) -> DataFrame:
 
     on_joining_days = lookup(events, joins.select("user_id", "dt").distinct(), ["user_id", "dt"], "left_semi")
     joining_days = running_sums(
-        union_all([joins, on_joining_days.groupBy("user_id", "dt", "moment").agg(*totals(*kinds))]),
+        materialize(union_all([joins, on_joining_days.groupBy("user_id", "dt", "moment").agg(*totals(*kinds))])),
         ["user_id", "dt"],
         band=-period_number("moment", 60),
         order=[F.desc("moment"), F.asc_nulls_first("community_id")],

@@ -60,16 +60,19 @@ def reaction_cube(reactions: DataFrame) -> DataFrame:
 
     # Every reaction counts in its own week and in a null week, which stands for all weeks.
     weeks = F.explode(F.array(week_start("created_at"), F.lit(None)))
-    marked = reactions.withColumn("mask", F.expr(f"CASE {bit} END")).withColumn("week", weeks)
-    subjects = (
-        marked.selectExpr("week", "mask", "stack(2, 'user', user_id, target_type, target_id) AS (subject, subject_id)")
+    subjects = "stack(3, 'reactions', string(mask), 'users', user_id, target_type, target_id) AS (subject, subject_id)"
+    return (
+        reactions.withColumn("mask", F.expr(f"CASE {bit} END"))
+        .withColumn("week", weeks)
+        .selectExpr("week", "mask", subjects)
         .groupBy("week", "subject", "subject_id")
-        .agg(F.expr("bit_or(mask) AS mask"))
+        .agg(F.expr("bit_or(mask) AS mask"), F.expr("count(*) AS count"))
         .groupBy("week", "mask")
-        .agg(F.expr("count_if(subject = 'user') AS users"), F.expr("count_if(subject <> 'user') AS targets"))
-    )
-    return (
-        union_all([subjects, marked.groupBy("week", "mask").agg(F.expr("count(*) AS reactions"))])
+        .agg(
+            F.expr("sum(count) FILTER (WHERE subject = 'reactions') AS reactions"),
+            F.expr("count_if(subject = 'users') AS users"),
+            F.expr(f"count_if(subject IN {TARGET_TYPES}) AS targets"),
+        )
         .selectExpr("*", f"inline(array({', '.join(cells)})) AS (target_type, reaction, cell)")
         .where("mask & cell <> 0")
         .groupBy(F.expr(f"coalesce(CAST(week AS string), '{ALL}') AS week_start"), "target_type", "reaction")

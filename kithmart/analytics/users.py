@@ -9,28 +9,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithmart.analytics.facts import authorship, responses_of
+from kithmart.analytics.facts import responses_of
 from kithmart.entities import ACTIVITY, COMMENT, FRIEND, GROUP_MEMBER, LIKE, POST, REACTION, USER, Layer
 from kithmart.functions.measures import totals
 from kithmart.functions.times import DateLike, DayRange, before, period_number, period_start, week_start
-from kithmart.marts.activity import activity_of
 from kithmart.network.friendships import both_ways, friend_pairs
 from kithmart.operators.combine import lookup, union_all
-from kithmart.operators.ranking import top_per_key
+from kithmart.operators.lineage import materialize, materialize_layer
+from kithmart.operators.ranking import first_per_key, top_per_key
 
 
 def summarize_users(layer: Layer) -> DataFrame:
     """Per user: what they did and on how many days, their friends and communities, and the responses they received."""
+    used_twice = {POST: ["post_id"], COMMENT: ["post_id"], REACTION: ["target_type", "target_id"]}
+    activity = materialize_layer(
+        {entity: layer[entity].select("user_id", "created_at", *columns) for entity, columns in used_twice.items()}
+    )
     made = [entity.table for entity in ACTIVITY]
     active_days = (
-        activity_of(layer)
+        union_all(rows.selectExpr("user_id", "created_at", f"1 AS {entity.table}") for entity, rows in activity.items())
         .groupBy("user_id", F.to_date("created_at").alias("dt"))
-        .agg(
-            *[F.expr(f"count_if(kind = '{entity.name}') AS {entity.table}") for entity in ACTIVITY],
-            F.max("created_at").alias("last_active_at"),
-        )
+        .agg(*totals(*made), F.max("created_at").alias("last_active_at"))
     )
-    received = responses_of(layer).groupBy("post_id").count().join(layer[POST], "post_id")
+    received = responses_of(activity).groupBy("post_id").count().join(activity[POST], "post_id")
     contributions = [
         active_days,
         both_ways(friend_pairs(layer[FRIEND])).selectExpr("user_id", "1 AS friends"),
@@ -135,33 +136,31 @@ def activation(layer: Layer, days: int = 14) -> DataFrame:
 def bursts(layer: Layer, at_least: int = 15) -> DataFrame:
     """The users with ``at_least`` likes and reactions within some 60 seconds that start at one of them.
 
-    Sixty seconds that start inside a clock minute hold that minute's events, less those before the start, plus the
-    next minute's events before the same offset. That is one running sum per user and minute, so a bot's events are
-    shared among many tasks and no window is counted twice.
+    Sixty seconds touch two clock minutes, one of which must hold half of the burst, so only the minutes around such a
+    busy one are examined. A window that starts inside a minute holds that minute's events, less those before the start,
+    plus the next minute's events before the same offset. That is one running sum per user and minute, so a bot's events
+    are shared among many tasks.
     """
     events = union_all(layer[entity].select("user_id", "created_at") for entity in (LIKE, REACTION))
-    events = events.withColumn("minute", period_number("created_at", 60))
-    events = events.withColumn("into_minute", F.col("created_at") - period_start("minute", 60))
+    events = materialize(events.withColumn("minute", period_number("created_at", 60)))
+    busy = events.groupBy("user_id", "minute").count().where(f"2 * count >= {at_least}")
+    around = busy.selectExpr("user_id", "explode(sequence(minute - 1, minute + 1)) AS minute").distinct()
     offsets = (
-        events.selectExpr("user_id", "into_minute", "stack(2, minute, 1, 0, minute - 1, 0, 1) AS (minute, own, next)")
-        .groupBy("user_id", "minute", "into_minute")
+        lookup(events, materialize(around), ["user_id", "minute"], "left_semi")
+        .withColumn("elapsed", F.col("created_at") - period_start("minute", 60))
+        .selectExpr("user_id", "elapsed", "stack(2, minute, 1, 0, minute - 1, 0, 1) AS (minute, own, next)")
+        .groupBy("user_id", "minute", "elapsed")
         .agg(*totals("own", "next"))
     )
-    frame = "PARTITION BY user_id, minute ORDER BY into_minute ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    in_window = f"sum(own) OVER ({frame} UNBOUNDED FOLLOWING) + coalesce(sum(next - own) OVER ({frame} 1 PRECEDING), 0)"
-    windows = offsets.selectExpr("*", f"{in_window} AS events").where("own > 0")
-    return (
-        windows.withColumn("start", period_start("minute", 60) + F.col("into_minute"))
-        .groupBy("user_id", "events")
-        .agg(F.min("start").alias("start"), *totals("own"))
-        .groupBy("user_id")
-        .agg(
-            F.expr("max(events) AS peak_events"),
-            F.expr("max_by(start, events) AS peak_start"),
-            F.expr("sum(own) AS total_events"),
-        )
-        .where(f"peak_events >= {at_least}")
+    up_to = "OVER (PARTITION BY user_id, minute ORDER BY elapsed ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    in_window = f"sum(own) {up_to} UNBOUNDED FOLLOWING) + coalesce(sum(next - own) {up_to} 1 PRECEDING), 0)"
+    windows = (
+        offsets.selectExpr("*", f"{in_window} AS peak_events")
+        .where(f"own > 0 AND peak_events >= {at_least}")
+        .select("user_id", "peak_events", (period_start("minute", 60) + F.col("elapsed")).alias("peak_start"))
     )
+    peaks = first_per_key(windows, ["user_id"], [F.desc("peak_events"), "peak_start"])
+    return peaks.join(events.groupBy("user_id").agg(F.expr("count(*) AS total_events")), "user_id")
 
 
 def feeds(posts: DataFrame, friends: DataFrame, as_of: DateLike, length: int = 10) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from kithmart.operators.lineage import materialize
 
 REGULARIZATION = 1e-4
+# Classifiers are trained on features rounded to this many steps per unit.
+STEPS_PER_UNIT = 4
 # The last digits of a weight depend on the order in which tasks finish. Dropping them makes scores repeatable.
 WEIGHT_DIGITS = 4
 
@@ -35,27 +37,38 @@ class LinearModel:
 
 
 def fit_classifier(examples: DataFrame, features: Sequence[str], outcome: str) -> LinearModel:
-    """Logistic regression of a boolean outcome. Without both outcomes, every row gets the smoothed observed rate."""
-    vectors, count, mean, varies = _training_set(examples, features, outcome)
-    if not varies:
-        return LinearModel(math.log((count * mean + 1) / (count * (1 - mean) + 1)), {})
-    return _rounded(LogisticRegression(regParam=REGULARIZATION, maxIter=30, tol=1e-4).fit(vectors), features)
+    """Logistic regression of a boolean outcome on features of roughly logarithmic scale.
+
+    Examples with the same rounded features are counted first, so the optimizer's many passes go over a table that
+    hardly grows with the data. Without both outcomes, every row gets the smoothed observed rate.
+    """
+    rounded = [f"rint(({feature}) * {STEPS_PER_UNIT}) / {STEPS_PER_UNIT}" for feature in features]
+    numbers = _numbers(examples, rounded, outcome)
+    cells = materialize(numbers.groupBy(*numbers.columns).count())
+    counts = dict(cells.groupBy("label").sum("count").collect())
+    if len(counts) < 2:
+        return LinearModel(math.log((counts.get(1.0, 0) + 1) / (counts.get(0.0, 0) + 1)), {})
+    learner = LogisticRegression(weightCol="count", regParam=REGULARIZATION, maxIter=30, tol=1e-4)
+    return _rounded(learner.fit(_with_vector(cells)), features)
 
 
 def fit_regression(examples: DataFrame, features: Sequence[str], outcome: str) -> LinearModel:
     """Least squares. If the outcome never varies, every row gets that value."""
-    vectors, _, mean, varies = _training_set(examples, features, outcome)
-    if not varies:
-        return LinearModel(mean, {})
-    return _rounded(LinearRegression(regParam=REGULARIZATION, solver="normal").fit(vectors), features)
-
-
-def _training_set(examples: DataFrame, features: Sequence[str], outcome: str) -> tuple[DataFrame, int, float, bool]:
-    names = [f"feature_{index}" for index in range(len(features))]
-    numbers = [f"CAST({value} AS double) AS {name}" for value, name in zip([*features, outcome], [*names, "label"])]
-    stored = materialize(examples.selectExpr(*numbers))
-    count, mean, varies = stored.selectExpr("count(*)", "avg(label)", "min(label) < max(label)").first()
-    return VectorAssembler(inputCols=names, outputCol="features").transform(stored), count, mean or 0.0, bool(varies)
+    numbers = materialize(_numbers(examples, features, outcome))
+    least, greatest = numbers.selectExpr("min(label)", "max(label)").first()
+    if least == greatest:
+        return LinearModel(least or 0.0, {})
+    return _rounded(LinearRegression(regParam=REGULARIZATION, solver="normal").fit(_with_vector(numbers)), features)
+
+
+def _numbers(examples: DataFrame, features: Sequence[str], outcome: str) -> DataFrame:
+    columns = [f"double({feature}) AS feature_{index}" for index, feature in enumerate(features)]
+    return examples.selectExpr(*columns, f"double({outcome}) AS label")
+
+
+def _with_vector(numbers: DataFrame) -> DataFrame:
+    inputs = [name for name in numbers.columns if name.startswith("feature_")]
+    return VectorAssembler(inputCols=inputs, outputCol="features").transform(numbers)
 
 
 def _rounded(model, features: Sequence[str]) -> LinearModel:

@@ -21,16 +21,15 @@ from kithmart.network.friendships import both_ways, ordered_ends
 from kithmart.network.similarity import mutual_friend_candidates
 from kithmart.operators.combine import lookup, union_all
 from kithmart.operators.lineage import materialize
-from kithmart.operators.overlap import shared_counts
 from kithmart.operators.ranking import count_up_to, number_rows, top_per_key
 from kithmart.session import together
 
 TIE = ["user_id", "item_id"]
 TRAINING_DAYS = 30
-# Shares of a community's members are damped as if it had this many more, who are in no other community.
-PRIOR_MEMBERS = 5
-# A smaller share of common members is taken as chance and adds no closeness.
-MIN_SHARE = 0.01
+# A community's shares are damped as if it had this many more links, leading nowhere.
+PRIOR_LINKS = 10
+# A smaller share of a community's links is taken as chance and adds no closeness.
+MIN_SHARE = 0.02
 FEATURES = (
     "sqrt(closeness)",
     "ln(item_ties)",
@@ -58,19 +57,25 @@ def recommend_friends(friends: DataFrame, cutoff: DateLike, places: int = 5) ->
 def recommend_memberships(members: DataFrame, cutoff: DateLike, places: int = 5) -> DataFrame:
     """For each user in a community before ``cutoff``, likely next ones.
 
-    Closeness adds up, over the user's communities, the share of their members who are also in the candidate.
+    Every membership links its community to the first and to the latest one that the member joined, which takes
+    work in proportion to the memberships however many one user has. Closeness adds up, over the user's communities, the
+    share of their links that lead to the candidate.
     """
 
-    def shared_members(ties: DataFrame) -> DataFrame:
-        related = shared_counts(ties, "item_id", "user_id")
-        related = related.selectExpr("stack(2, set_a, set_b, set_b, set_a) AS (item_id, related_id)", "shared")
-        related = lookup(related, ties.groupBy("item_id").count(), "item_id")
-        related = related.selectExpr("item_id", "related_id", f"shared / (count + {PRIOR_MEMBERS}) AS closeness")
-        reached = lookup(ties, related.where(f"closeness >= {MIN_SHARE}"), "item_id")
-        return reached.selectExpr("user_id", "related_id AS item_id", "closeness")
+    def linked_communities(ties: DataFrame) -> DataFrame:
+        ends = "array_distinct(array(max((age, item_id)).item_id, min((age, item_id)).item_id)) AS ends"
+        links = lookup(ties, ties.groupBy("user_id").agg(F.expr(ends)), "user_id")
+        links = links.selectExpr("item_id AS one", "explode(ends) AS other").where("one <> other")
+        links = links.selectExpr("stack(2, one, other, other, one) AS (item_id, related_id)")
+        related = materialize(links.groupBy("item_id", "related_id").count())
+        related = lookup(related, related.groupBy("item_id").agg(F.sum("count").alias("links")), "item_id")
+        related = related.selectExpr("item_id", "related_id", f"count / (links + {PRIOR_LINKS}) AS share")
+        reached = lookup(ties, related.where(f"share >= {MIN_SHARE}"), "item_id")
+        # Decimals add up to the same value in any order.
+        return reached.selectExpr("user_id", "related_id AS item_id", "CAST(share AS decimal(7, 6)) AS closeness")
 
     ties = members.dropna(subset=GROUP_MEMBER.fields).groupBy("user_id", F.col("community_id").alias("item_id"))
-    ranked = _recommend(ties.agg(F.min("joined_at").alias("since")), shared_members, as_date(cutoff), places)
+    ranked = _recommend(ties.agg(F.min("joined_at").alias("since")), linked_communities, as_date(cutoff), places)
     return ranked.toDF("user_id", "place", "community_id", "score", "joined_later")
 
 

@@ -72,7 +72,7 @@ class Network:
     def of(cls, pairs: DataFrame) -> Network:
         pairs = materialize(pairs)
         nodes, size, seed = number_users(degrees_of(pairs))
-        links = both_ways(pairs).selectExpr(f"{node_of('user_id', seed)} AS src", f"{node_of('friend_id', seed)} AS dst")
+        links = both_ways(pairs).selectExpr(node_of("user_id", seed), node_of("friend_id", seed)).toDF("src", "dst")
         return cls(nodes, materialize(links.hint("rebalance", "dst")), size)
 
     @property

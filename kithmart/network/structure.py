@@ -10,7 +10,10 @@ from kithmart.network.friendships import Network, both_ways, degrees_of, send
 from kithmart.operators.combine import lookup
 from kithmart.operators.lineage import materialize
 
-SWEEPS_PER_JOB = 10
+CONTRACTION_RADIUS = 4
+SWEEPS_PER_JOB = 12
+# Within a job, a bound can be followed one by one for this many values from where it started.
+EXACT_RUNGS = 5
 
 
 def degree_profile(pairs: DataFrame) -> DataFrame:
@@ -48,14 +51,17 @@ def triangles(network: Network) -> DataFrame:
 def components(network: Network) -> DataFrame:
     """Per user, the smallest id in their connected piece and that piece's size.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the least hash among itself and its
-    neighbours, and nodes with the same one merge. The graph shrinks by a constant factor each time, so the number of
-    contractions is logarithmic however long the paths. The hash is one-to-one on 64-bit numbers, so this is exact.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the least hash within a few hops, and
+    nodes with the same one merge. The graph shrinks by a constant factor each time, so the number of contractions is
+    logarithmic however long the paths. The hash is one-to-one on 64-bit numbers, so this is exact.
     """
     links, contractions = network.links, []
     while not links.isEmpty():
-        merged = materialize(links.groupBy("src").agg(F.expr("min(least(xxhash64(src), xxhash64(dst))) AS piece")))
-        contractions.append(merged.toDF("node", "piece"))
+        merged = links.groupBy(F.col("dst").alias("node")).agg(F.expr("min(xxhash64(src)) AS piece"))
+        for _ in range(CONTRACTION_RADIUS - 1):
+            merged = send(merged, links).groupBy("node").agg(F.expr("min(least(piece, xxhash64(src))) AS piece"))
+        merged = materialize(merged)
+        contractions.append(merged)
         for end in ("src", "dst"):
             links = lookup(links, merged.toDF(end, f"new_{end}"), end)
         links = materialize(links.selectExpr("new_src AS src", "new_dst AS dst").where("src <> dst").distinct())
@@ -79,18 +85,17 @@ def core_numbers(network: Network) -> DataFrame:
     If s neighbours reach t, the core number is at most max(t - 1, s). Nodes count neighbours at a fixed ladder of such
     values instead of collecting them, so a hub is aggregated map-side like any other node.
     """
-    ladder = [f"ceiling - {drop}" for drop in (0, 1, 2, 3, 4, 6, 9)]
-    ladder += [f"ceiling * {part} DIV 256" for part in (192, 128, 96, 64, 16, 1)]
-    limits = [f"greatest({rung} - 1, count_if(step = 1 AND bound >= {rung}))" for rung in ladder]
-    lowered = F.expr(f"least(ceiling, {', '.join(limits)}) AS bound")
+    ladder = [*(f"ceiling - {drop}" for drop in range(EXACT_RUNGS)), "ceiling - (ceiling >> 2)"]
+    ladder += [f"ceiling >> {halvings}" for halvings in (1, 2, 4)]
+    limits = [f"greatest(({rung}) - 1, count(IF(heard >= {rung}, 1, NULL)))" for rung in ladder]
+    lowered = [F.expr(f"least(ceiling, {', '.join(limits)}) AS bound"), F.expr("max(bound - heard) AS previous")]
 
     bounds = network.nodes.selectExpr("node", "degree AS bound")
     while True:
-        steps = materialize(lookup(network.steps, bounds.toDF("dst", "ceiling"), "dst"))
+        steps = materialize(lookup(network.steps, bounds.selectExpr("node AS dst", "bound AS ceiling"), "dst"))
         for _ in range(SWEEPS_PER_JOB):
-            swept = send(bounds, steps).groupBy("node", "ceiling").agg(lowered)
-            bounds = swept.select("node", "bound")
-        swept = materialize(swept)
-        bounds = swept.select("node", "bound")
-        if swept.where("bound < ceiling").isEmpty():
+            messages = send(bounds.select("node", "bound"), steps).selectExpr("*", "IF(step = 1, bound, 0) AS heard")
+            bounds = messages.groupBy("node", "ceiling").agg(*lowered)
+        bounds = materialize(bounds)
+        if bounds.where(f"bound < previous OR bound <= ceiling - {EXACT_RUNGS}").isEmpty():
             return network.nodes.join(bounds, "node").selectExpr("user_id", "degree", "bound AS core_number")

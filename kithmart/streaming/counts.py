@@ -51,10 +51,14 @@ def current_rows(warehouse: Warehouse, table: Table) -> DataFrame:
 def track_daily_activity(warehouse: Warehouse, activity: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each day's distinct events, and its daily and weekly active users, in ``DAILY_ACTIVITY``."""
     events = activity.selectExpr("kind", "event_id", "user_id", "to_date(created_at) AS day").dropna()
-    counted_as = ["kind, event_id, day", "'dau', user_id, day", *[f"'wau', user_id, day + {age}" for age in range(7)]]
-    facts = events.selectExpr(f"stack({len(counted_as)}, {', '.join(counted_as)}) AS (measure, member, dt)")
+    facts = events.selectExpr("stack(2, kind, event_id, 'dau', user_id) AS (measure, member)", "day")
+    # A user counts once for the day, and once for each of the seven weeks that hold the day.
+    own_day, weeks = "(measure, day)", ", ".join(f"('wau' AS measure, day + {age} AS day)" for age in range(7))
+    facts = drop_nearby_repeats(facts).selectExpr(
+        "member", f"inline(IF(measure = 'dau', array({own_day}, {weeks}), array({own_day}))) AS (measure, dt)"
+    )
     measures = {f"total_{entity.table}": entity.name for entity in ACTIVITY} | {"dau": "dau", "wau": "wau"}
-    days = drop_nearby_repeats(facts).dropDuplicates().groupBy("dt")
+    days = facts.dropDuplicates().groupBy("dt")
     days = days.agg(*[F.expr(f"count_if(measure = '{measure}') AS {name}") for name, measure in measures.items()])
     return _keep_current(warehouse, DAILY_ACTIVITY, days, every)
 
