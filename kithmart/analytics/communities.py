@@ -44,9 +44,10 @@ def daily_community_activity(layer: Layer) -> DataFrame:
         sums={f"{kind}_since": kind for kind in kinds},
     ).where("community_id IS NOT NULL")
 
+    since_joining = [f"{kind}_since AS {kind}" for kind in kinds]
     credits = [
         later_days.select("dt", "community_id", *kinds),
-        joining_days.selectExpr("dt", "community_id", "1 AS new_members", *[f"{kind}_since AS {kind}" for kind in kinds]),
+        joining_days.selectExpr("dt", "community_id", "1 AS new_members", *since_joining),
     ]
     members = "sum(new_members) OVER (PARTITION BY community_id ORDER BY dt) AS total_members"
     daily = union_all(credits).groupBy("dt", "community_id").agg(*totals("new_members", *kinds))

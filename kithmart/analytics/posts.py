@@ -8,7 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithmart.analytics.facts import authorship, responses_of
-from kithmart.entities import COMMENT, FRIEND, MEDIA, MEDIA_TYPES, PINNED_POST, POST, REACTION_VALUES, TARGET_TYPES, Layer
+from kithmart.entities import (
+    COMMENT,
+    FRIEND,
+    MEDIA,
+    MEDIA_TYPES,
+    PINNED_POST,
+    POST,
+    REACTION_VALUES,
+    TARGET_TYPES,
+    Layer,
+)
 from kithmart.functions.measures import ALL, ratio, totals
 from kithmart.functions.times import week_start
 from kithmart.network.friendships import ordered_ends
@@ -38,7 +48,8 @@ def daily_top_posts(layer: Layer, count: int = 10) -> DataFrame:
     daily = materialize(lookup(daily.agg(F.expr("count(*) AS interactions")), authorship(layer), "post_id"))
     day_totals = daily.groupBy("dt").agg(F.sum("interactions").alias("day_total"))
     top = top_per_key(daily, ["dt"], [F.desc("interactions"), "post_id"], count).join(day_totals, "dt")
-    return top.selectExpr("dt", "place", "post_id", "author_id", "interactions", "interactions / day_total AS day_share")
+    share = "interactions / day_total AS day_share"
+    return top.selectExpr("dt", "place", "post_id", "author_id", "interactions", share)
 
 
 def reaction_cube(reactions: DataFrame) -> DataFrame:
@@ -95,14 +106,14 @@ def first_comment_waits(layer: Layer) -> DataFrame:
 
 def engagement_by_media(layer: Layer) -> DataFrame:
     """Responses per post for posts with no media, with one type of media, and with several types."""
+    type_number = f"nullif(array_position(array{MEDIA_TYPES}, media_type), 0) AS type"
     contributions = [
         layer[POST].selectExpr("post_id", "true AS is_post"),
-        layer[MEDIA].selectExpr("attached_to_post AS post_id", f"array_position(array{MEDIA_TYPES}, media_type) AS type"),
+        layer[MEDIA].selectExpr("attached_to_post AS post_id", type_number),
         responses_of(layer).selectExpr("post_id", "1 AS response"),
     ]
-    low, high = "min(nullif(type, 0))", "max(nullif(type, 0))"
-    media_class = f"""CASE WHEN {low} IS NULL THEN 'none' WHEN {low} < {high} THEN 'mixed'
-        ELSE element_at(array{MEDIA_TYPES}, CAST({low} AS int)) END AS media_class"""
+    media_class = f"""CASE WHEN min(type) IS NULL THEN 'none' WHEN min(type) < max(type) THEN 'mixed'
+        ELSE element_at(array{MEDIA_TYPES}, CAST(min(type) AS int)) END AS media_class"""
     posts = union_all(contributions).groupBy("post_id")
     posts = posts.agg(F.expr("any(is_post) AS is_post"), F.expr(media_class), F.expr("count(response) AS responses"))
     histogram = materialize(posts.where("is_post").groupBy("media_class", "responses").count())
@@ -117,7 +128,7 @@ def engagement_by_media(layer: Layer) -> DataFrame:
 
 
 def responses_by_relationship(layer: Layer) -> DataFrame:
-    """Per day, the responses to posts by their author, by people who were already the author's friends, and by others."""
+    """Per day, the responses to posts by their author, by those already the author's friends, and by others."""
     friendships = layer[FRIEND].groupBy(*ordered_ends("user_id", "friend_id")).agg(F.min("created_at").alias("since"))
     responses = lookup(responses_of(layer), authorship(layer), "post_id")
     responses = responses.select("created_at", *ordered_ends("user_id", "author_id"))

@@ -26,8 +26,8 @@ FROM daily QUALIFY place <= 10
 REACTION_MIX_CUBE_SQL = f"""
 WITH {KEPT},
 valid AS (
-    SELECT strftime(date_trunc('week', created_at), '%Y-%m-%d') AS week, target_type AS kind, reaction AS value, user_id,
-        [target_type, target_id] AS target
+    SELECT strftime(date_trunc('week', created_at), '%Y-%m-%d') AS week, target_type AS kind, reaction AS value,
+        user_id, [target_type, target_id] AS target
     FROM complete_reactions
     WHERE target_type IN ('post', 'comment') AND reaction IN ('like', 'love', 'wow', 'angry', 'sad')
     QUALIFY raw_id = min(raw_id) OVER (PARTITION BY reaction_id))
@@ -41,7 +41,8 @@ TIME_TO_FIRST_COMMENT_SQL = f"""
 WITH {KEPT},
 waits AS (
     SELECT p.post_id, p.created_at::DATE AS dt, min(epoch_us(c.created_at) - epoch_us(p.created_at)) // 1000000 AS wait
-    FROM posts p LEFT JOIN comments c ON c.post_id = p.post_id AND c.user_id <> p.user_id AND c.created_at >= p.created_at
+    FROM posts p LEFT JOIN comments c
+        ON c.post_id = p.post_id AND c.user_id <> p.user_id AND c.created_at >= p.created_at
     GROUP BY ALL)
 SELECT dt, count(*) AS posts, count(wait) AS answered,
     list(wait ORDER BY wait NULLS LAST)[(answered + 1) // 2] AS median_wait_s,
@@ -55,7 +56,8 @@ classes AS (
     SELECT attached_to_post AS post_id, if(count(DISTINCT media_type) > 1, 'mixed', min(media_type)) AS class
     FROM media WHERE media_type IN ('photo', 'video', 'album') GROUP BY ALL),
 per_post AS (
-    SELECT coalesce(class, 'none') AS media_class, (SELECT count(*) FROM interactions i WHERE i.post_id = p.post_id) AS n
+    SELECT coalesce(class, 'none') AS media_class,
+        (SELECT count(*) FROM interactions i WHERE i.post_id = p.post_id) AS n
     FROM posts p LEFT JOIN classes USING (post_id))
 SELECT media_class, count(*) AS posts, count(*) FILTER (n = 0) AS silent_posts, sum(n)::BIGINT AS interactions,
     avg(n) AS interactions_per_post, list(n ORDER BY n)[(count(*) + 1) // 2] AS median_interactions

@@ -60,9 +60,9 @@ def cohort_retention(users: DataFrame, actions: DataFrame) -> DataFrame:
         .join(cohorts, "user_id")
         .where("week_start >= cohort_week")
         .groupBy("cohort_week", F.expr("CAST(datediff(week_start, cohort_week) DIV 7 AS int) AS week_no"))
-        .count()
+        .agg(F.expr("count(*) AS active_users"))
         .join(sizes, "cohort_week")
-        .selectExpr("cohort_week", "week_no", "cohort_size", "count AS active_users", "count / cohort_size AS retention")
+        .selectExpr("cohort_week", "week_no", "cohort_size", "active_users", "active_users / cohort_size AS retention")
     )
 
 
@@ -77,7 +77,8 @@ def growth_accounting(actions: DataFrame, mondays: DayRange) -> DataFrame:
     )
     changes = weeks.selectExpr("stack(2, week, arrival, week + 7, departure) AS (week_start, change)")
     every_week = mondays.calendar(actions.sparkSession).where("weekday(dt) = 0").toDF("week_start")
-    counts = [F.expr(f"count_if(change = '{kind}') AS {kind}_users") for kind in ("new", "retained", "returning", "lost")]
+    kinds = ("new", "retained", "returning", "lost")
+    counts = [F.expr(f"count_if(change = '{kind}') AS {kind}_users") for kind in kinds]
     return (
         union_all([changes.where(mondays.holds_day("week_start")), every_week])
         .groupBy("week_start")

@@ -4,7 +4,7 @@ from kithmart.sources.sql import FILE_STATES, KEPT, SHAPES, TOPIC_EVENTS, fields
 
 
 def _key_fields(table: str) -> list[str]:
-    return SHAPES[table][1].split(", ")
+    return SHAPES[table].key.split(", ")
 
 
 FOREIGN_KEY_AUDIT_SQL = " UNION ALL ".join(
@@ -14,10 +14,10 @@ FOREIGN_KEY_AUDIT_SQL = " UNION ALL ".join(
         count({column}) FILTER (id IS NULL) AS orphan_rows, count(*) FILTER (earliest > loaded_at) AS early_rows,
         count(DISTINCT {column}) FILTER (id IS NULL) AS missing_ids
     FROM raw_{table}
-    LEFT JOIN (SELECT {SHAPES[parent][1]} AS id, min(loaded_at) AS earliest FROM raw_{parent} GROUP BY ALL)
+    LEFT JOIN (SELECT {SHAPES[parent].key} AS id, min(loaded_at) AS earliest FROM raw_{parent} GROUP BY ALL)
         ON id = {column}"""
     for table, shape in SHAPES.items()
-    for column, parent in shape[4].items()
+    for column, parent in shape.parents.items()
 )
 
 DANGLING_TARGETS_SQL = """
@@ -32,14 +32,14 @@ GROUP BY ALL
 
 KEY_COLLISION_AUDIT_SQL = f"WITH {KEPT}" + " UNION ALL ".join(
     f"""
-    SELECT '{shape[0]}' AS entity_type, {_key_fields(table)[0]} AS key_1, {[*_key_fields(table), "''"][1]} AS key_2,
+    SELECT '{shape.event_type}' AS entity_type, {_key_fields(table)[0]} AS key_1, {[*_key_fields(table), "''"][1]} AS key_2,
         count(*) AS deliveries, count(DISTINCT content) AS variants, min(raw_id) AS first_raw_id,
         count(*) FILTER (content <> first_content) AS conflicting
     FROM (
         SELECT *, json_array({", ".join(fields_of(table))})::VARCHAR AS content,
-            first(content) OVER (PARTITION BY {shape[1]} ORDER BY raw_id) AS first_content
+            first(content) OVER (PARTITION BY {shape.key} ORDER BY raw_id) AS first_content
         FROM complete_{table})
-    GROUP BY {shape[1]} HAVING variants > 1"""
+    GROUP BY {shape.key} HAVING variants > 1"""
     for table, shape in SHAPES.items()
 )
 
@@ -64,7 +64,7 @@ FROM compared WHERE own_time < other_time
 _KEYS_ON_BOTH_SIDES = " UNION ALL ".join(
     f"""SELECT entity_type, topic, {json_field(_key_fields(table)[0])} AS key_1,
         {[*map(json_field, _key_fields(table)), "''"][1]} AS key_2
-    FROM both_transports WHERE entity_type = '{SHAPES[table][0]}'"""
+    FROM both_transports WHERE entity_type = '{SHAPES[table].event_type}'"""
     for table in ("communities", "group_members", "media", "pinned_posts")
 )
 TRANSPORT_RECONCILIATION_SQL = f"""
@@ -76,6 +76,7 @@ SELECT entity_type, key_1, key_2, count(topic) AS topic_copies, count(*) - count
 FROM ({_KEYS_ON_BOTH_SIDES}) WHERE key_1 IS NOT NULL AND key_2 IS NOT NULL GROUP BY entity_type, key_1, key_2
 """
 
+_DECLARED_FIELDS = " ".join(f"WHEN '{shape.event_type}' THEN {fields_of(table)}" for table, shape in SHAPES.items())
 EVENT_SCHEMA_DRIFT_SQL = f"""
 WITH {TOPIC_EVENTS},
 members AS (
@@ -85,8 +86,6 @@ SELECT entity_type, field_name,
     CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
         ELSE lower(kind) END AS json_kind,
     count(*) AS events, min(sent_at) AS first_sent_at, max(sent_at) AS last_sent_at,
-    list_contains(
-        CASE entity_type {" ".join(f"WHEN '{shape[0]}' THEN {fields_of(table)}" for table, shape in SHAPES.items())} END,
-        field_name) AS declared
+    list_contains(CASE entity_type {_DECLARED_FIELDS} END, field_name) AS declared
 FROM members WHERE field_name <> 'type' GROUP BY ALL
 """

@@ -18,7 +18,8 @@ def reconcile(messages: DataFrame, files: DataFrame) -> DataFrame:
     from_files = route_file_items(split_files(files))
     from_files = from_files.selectExpr("entity_type", "parse_json(event_json) AS value", "false AS by_topic")
     keys = {
-        entity.name: key_pair(*[strict_string(member("value", name)) for name in entity.key]) for entity in FILE_ENTITIES
+        entity.name: key_pair(*[strict_string(member("value", name)) for name in entity.key])
+        for entity in FILE_ENTITIES
     }
     key = " ".join(f"WHEN '{name}' THEN array(struct({', '.join(pair)}))" for name, pair in keys.items())
     return (

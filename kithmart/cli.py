@@ -11,12 +11,12 @@ from pyspark.sql import SparkSession
 from kithmart.detail.deletion import NOTICE_FIELDS, delete_cascading
 from kithmart.detail.incremental import load_new_batches
 from kithmart.detail.load import read_detail
-from kithmart.graph.model import GRAPH_ENTITIES
-from kithmart.graph.sync import sync_graph
+from kithmart.entities import ACTIVITY
+from kithmart.functions.times import before
 from kithmart.ingest.landing import drain_topics, ingest_file_stream, ingest_folder, land_tables, run_totals
 from kithmart.ingest.outbound import FILE_ENTITIES, export_batches, publish_events
-from kithmart.marts.publish import backfill, publish_marts
-from kithmart.plans.pipeline import mart_inputs, run_pipeline
+from kithmart.marts.publish import backfill, publish_marts, restate_platform_stats
+from kithmart.plans.pipeline import mart_inputs, run_pipeline, sync_new_rows
 from kithmart.session import build_session
 from kithmart.sources.brokers import Broker, FolderBroker, KafkaBroker
 from kithmart.sources.buckets import read_bucket, watch_bucket
@@ -31,13 +31,15 @@ DELETABLE = {entity.name: entity for entity in NOTICE_FIELDS}
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = build_parser().parse_args(arguments)
-    options.run(Warehouse(spark or build_session(options.master), options.warehouse, options.name), options)
+    spark = spark or build_session(options.master)
+    options.run(Warehouse(spark, options.warehouse, options.name, options.buckets), options)
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kithmart", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="the warehouse's location")
     parser.add_argument("--name", help="the prefix of its namespaces in the catalog")
+    parser.add_argument("--buckets", type=int, help="bucket new detail tables by key")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -62,12 +64,15 @@ def build_parser() -> argparse.ArgumentParser:
     bucket = command("ingest-bucket", _ingest_bucket)
     bucket.add_argument("folder")
     bucket.add_argument("--prefix", default="")
-    bucket.add_argument("--every", help='keep running at this interval, such as "2 minutes"')
+    mode = bucket.add_mutually_exclusive_group()
+    mode.add_argument("--json-lines", action="store_true", help="the files are JSON Lines, of any size")
+    mode.add_argument("--every", help='keep running at this interval, such as "2 minutes"')
 
     command("load", _load)
     command("sync-graph", _sync_graph)
     _add_days(command("marts", _marts))
     _add_days(command("backfill", _backfill), required=True)
+    command("restate", _restate).add_argument("--landed-since", required=True, help="an ISO date")
 
     everything = command("run", _run)
     _add_broker(everything, required=False)
@@ -110,7 +115,8 @@ def _ingest_bucket(warehouse: Warehouse, options: argparse.Namespace) -> None:
         files = watch_bucket(warehouse.spark, options.folder, options.prefix)
         ingest_file_stream(warehouse, files, every=options.every).awaitTermination()
     else:
-        print(json.dumps(run_totals(ingest_folder(warehouse, options.folder, options.prefix)).first().asDict()))
+        report = ingest_folder(warehouse, options.folder, options.prefix, json_lines=options.json_lines)
+        print(json.dumps(run_totals(report).first().asDict()))
 
 
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -119,8 +125,8 @@ def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _sync_graph(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Merge the detail layer into the property graph."""
-    sync_graph(warehouse, read_detail(warehouse, GRAPH_ENTITIES))
+    """Merge newly loaded rows into the property graph."""
+    sync_new_rows(warehouse)
 
 
 def _marts(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -134,6 +140,14 @@ def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
     print(json.dumps({mart.name: len(days) for mart, days in filled.items()}))
 
 
+def _restate(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Correct the published days of the platform mart that late rows have changed."""
+    detail = read_detail(warehouse, ACTIVITY)
+    late = {entity: rows.where(~before("loaded_at", options.landed_since)) for entity, rows in detail.items()}
+    changes = restate_platform_stats(warehouse, detail, late).orderBy("dt")
+    print(json.dumps([day.asDict() for day in changes.collect()], default=str))
+
+
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Ingest, load, sync the graph and rebuild the marts."""
     files = read_bucket(warehouse.spark, options.bucket) if options.bucket else None

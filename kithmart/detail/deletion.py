@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from kithmart.detail.incremental import prune_waiting_events
 from kithmart.detail.load import read_detail
 from kithmart.detail.rules import flag_parents
 from kithmart.entities import COMMUNITY, ENTITIES, POST, USER, Entity, Layer
@@ -11,7 +12,7 @@ from kithmart.operators.combine import lookup
 from kithmart.operators.lineage import materialize
 from kithmart.session import in_parallel
 from kithmart.warehouse.catalog import Warehouse, in_partitions, partitions_of
-from kithmart.warehouse.tables import DETAIL, LINEAGE
+from kithmart.warehouse.tables import DETAIL, LINEAGE, WAITING_EVENTS
 
 # A producer asks for a deletion by resending the event with this text in the given field.
 DELETION_NOTICE = "[deleted]"
@@ -33,6 +34,9 @@ def delete_cascading(warehouse: Warehouse, requests: Layer) -> Layer:
     goes, as it is not their parent. Children are rewritten before their parents, so a stop never leaves an orphan
     and a second call finishes the work.
     """
+    if warehouse.has_files(WAITING_EVENTS):
+        # Otherwise the next load would store a deleted row again if it had once waited for a parent.
+        prune_waiting_events(warehouse)
     stored, removed = read_detail(warehouse), {}
 
     def find(entity: Entity) -> None:

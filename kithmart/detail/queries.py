@@ -33,7 +33,7 @@ from kithmart.operators.combine import listed, union_all
 from kithmart.operators.lineage import materialize_layer, spread
 from kithmart.periods import LAST_MONTH
 from kithmart.session import together
-from kithmart.sources.inbox import replay_with_restart
+from kithmart.sources.inbox import two_deliveries
 from kithmart.sources.tables import SourceTables
 from kithmart.warehouse.catalog import Warehouse
 from kithmart.warehouse.tables import ARRIVAL, DETAIL, MESSAGE_POSITION, QUARANTINE
@@ -127,10 +127,9 @@ def merge_backlog_into_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_detail_load(spark: SparkSession, data_dir: str, restart_at: DateLike = LAST_MONTH) -> DataFrame:
     """Stream users, posts and comments into the detail layer, with a restart on the way, and list what is stored."""
     warehouse, entities = Warehouse.temporary(spark), with_ancestors(COMMENT)
-    events = mix_entities(SourceTables(spark, data_dir).landed_layer(*entities))
-    replay_with_restart(
-        events, before("loaded_at", restart_at), lambda stream: load_event_stream(warehouse, stream, entities)
-    )
+    landed = SourceTables(spark, data_dir).landed_layer(*entities)
+    for streams in two_deliveries(landed, before("loaded_at", restart_at)):
+        load_event_stream(warehouse, mix_entities(streams), entities)
     return _by_entity_id(read_detail(warehouse, entities), "raw_id")
 
 

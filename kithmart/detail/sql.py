@@ -1,6 +1,15 @@
 """DuckDB statements of what the queries in this package return."""
 
-from kithmart.sources.sql import ACCEPTED, KEPT, SHAPES, TOPIC_EVENTS, fields_of, for_each_table, load_views, typed_views
+from kithmart.sources.sql import (
+    ACCEPTED,
+    KEPT,
+    SHAPES,
+    TOPIC_EVENTS,
+    fields_of,
+    for_each_table,
+    load_views,
+    typed_views,
+)
 
 _TOPIC_ORDER = "sent_at, topic, partition_no, offset_no"
 
@@ -46,8 +55,9 @@ _SECOND_LOAD = ",\n".join(
     for table in SHAPES
 )
 _MERGE_COUNTS = """
-SELECT '{type}' AS entity_type, count(*) FILTER (part = 1) AS rows_before, count(*) FILTER (part = 2) AS orphans_admitted,
-    count(*) FILTER (part = 3) AS new_from_topics, count(*) AS rows_after
+SELECT '{type}' AS entity_type, count(*) FILTER (part = 1) AS rows_before,
+    count(*) FILTER (part = 2) AS orphans_admitted, count(*) FILTER (part = 3) AS new_from_topics,
+    count(*) AS rows_after
 FROM merged_{table}
 """
 MERGE_BACKLOG_INTO_DETAIL_SQL = f"""
@@ -56,11 +66,10 @@ WITH {ACCEPTED}, {TOPIC_EVENTS}, {typed_views("topic_events")}, {_SECOND_LOAD},
 {for_each_table(_MERGE_COUNTS)}
 """
 
+_FAULTS = "SELECT '{type}' AS entity_type, raw_id, status, fault[2] AS bad_field FROM accepted_status_{table}"
 QUARANTINE_REJECTED_ROWS_SQL = f"""
 WITH {ACCEPTED}
-SELECT * FROM (
-    {for_each_table("SELECT '{type}' AS entity_type, raw_id, status, fault[2] AS bad_field FROM accepted_status_{table}")})
-WHERE status NOT IN ('inserted', 'duplicate')
+SELECT * FROM ({for_each_table(_FAULTS)}) WHERE status NOT IN ('inserted', 'duplicate')
 """
 
 _FIRST_RUN = "(epoch_us(r.loaded_at) + 299999999) // 300000000"
@@ -72,7 +81,8 @@ stored_posts AS (
     FROM complete_posts r JOIN stored_users u USING (user_id)
     QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY stored_in, raw_id) = 1),
 stored_comments AS (
-    SELECT 'comment', comment_id, r.raw_id, {_FIRST_RUN} AS first_seen, greatest(first_seen, u.run, p.stored_in) AS ready
+    SELECT 'comment', comment_id, r.raw_id, {_FIRST_RUN} AS first_seen,
+        greatest(first_seen, u.run, p.stored_in) AS ready
     FROM complete_comments r JOIN stored_users u USING (user_id) JOIN stored_posts p ON p.entity_id = r.post_id
     QUALIFY row_number() OVER (PARTITION BY comment_id ORDER BY ready, r.raw_id) = 1)
 SELECT entity_type, entity_id, raw_id, make_timestamp(stored_in * 300000000) AS admitted_at,
@@ -85,7 +95,7 @@ def _removed_view(table: str) -> str:
     _, key, _, _, parents = SHAPES[table]
     notice = {"users": "name", "communities": "title", "posts": "text"}.get(table)
     requested = f"{key} IN (SELECT {key} FROM raw_{table} WHERE {notice} = '[deleted]')" if notice else "false"
-    cascades = [f"{name} IN (SELECT {SHAPES[parent][1]} FROM removed_{parent})" for name, parent in parents.items()]
+    cascades = [f"{name} IN (SELECT {SHAPES[parent].key} FROM removed_{parent})" for name, parent in parents.items()]
     return f"""removed_{table} AS (
         SELECT *, if({requested}, 'requested', 'cascade') AS cause FROM accepted_{table}
         WHERE {" OR ".join([requested, *cascades])})"""

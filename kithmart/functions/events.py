@@ -9,10 +9,8 @@ from kithmart.entities import EVENT_TYPES, TIME_FIELDS, Entity
 from kithmart.functions.times import EPOCH
 
 # A time as text: date, clock, up to six fraction digits, and an optional zone.
+CLOCK_TIME = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-5][0-9]([.][0-9]{1,6})?"
 ZONE_OFFSET = "[+-]([01][0-9]|2[0-3]):[0-5][0-9]"
-TIME_TEXT = (
-    "^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-5][0-9]([.][0-9]{1,6})?" + rf"(Z|{ZONE_OFFSET})?\z"
-)
 # A time as a number counts milliseconds above this value, and seconds otherwise.
 MILLISECONDS_ABOVE = 20_000_000_000
 # The years 1 to 9999, in seconds since 1970.
@@ -84,9 +82,10 @@ def strict_time(value: str) -> str:
 
 
 def _time_from_text(text: str) -> str:
-    clock = f"try_cast(regexp_replace({text}, '(Z|{ZONE_OFFSET})$', '') AS timestamp_ntz)"
-    offset = f"try_cast(IF({text} RLIKE '{ZONE_OFFSET}$', right({text}, 6), '0:00') AS interval hour to minute)"
-    return f"IF({text} RLIKE r'{TIME_TEXT}' AND NOT startswith({text}, '0000'), {clock} - {offset}, NULL)"
+    clock = f"try_cast(left({text}, length({text}) - 6) AS timestamp_ntz)"
+    offset = f"CAST(right({text}, 6) AS interval hour to minute)"
+    return rf"""CASE WHEN {text} RLIKE r'^{CLOCK_TIME}Z?\z' THEN try_cast({text} AS timestamp_ntz)
+        WHEN {text} RLIKE r'^{CLOCK_TIME}{ZONE_OFFSET}\z' THEN {clock} - {offset} END"""
 
 
 def _time_from_number(number: str) -> str:

@@ -51,8 +51,8 @@ items(name, kind, loaded_at) AS (
     SELECT label, 'vertex', loaded_at FROM vertices
     UNION ALL SELECT rel, 'edge', loaded_at FROM edges
     UNION ALL SELECT unnest(['User', 'Community', 'Post', 'Comment', 'Media', 'PinnedPost', 'Reaction']), 'vertex', NULL
-    UNION ALL SELECT
-        unnest(['FRIENDS_WITH', 'POSTED', 'MEMBER_OF', 'COMMENTED', 'ON', 'REACTED', 'PINNED', 'ATTACHED_TO']), 'edge', NULL),
+    UNION ALL SELECT unnest(
+        ['FRIENDS_WITH', 'POSTED', 'MEMBER_OF', 'COMMENTED', 'ON', 'REACTED', 'PINNED', 'ATTACHED_TO']), 'edge', NULL),
 sizes AS (
     SELECT name, kind, count(*) FILTER (loaded_at < '2024-09-01') AS early, count(loaded_at) AS final
     FROM items GROUP BY ALL)
@@ -64,8 +64,8 @@ MERGE_VERTICES_SQL = f"""
 WITH {KEPT},
 delivered AS (
     SELECT *, loaded_at >= '2024-09-01' AS is_second FROM (
-        SELECT 'Post' AS label, post_id AS vertex_id, text AS content, user_id AS owner_id, created_at, raw_id, loaded_at
-        FROM complete_posts
+        SELECT 'Post' AS label, post_id AS vertex_id, text AS content, user_id AS owner_id, created_at, raw_id,
+            loaded_at FROM complete_posts
         UNION ALL SELECT 'User', user_id, name, NULL, created_at, raw_id, loaded_at FROM complete_users)
     QUALIFY raw_id = max(raw_id) OVER (PARTITION BY label, vertex_id, is_second))
 SELECT label, vertex_id, content, owner_id, created_at,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,19 +24,21 @@ def route_messages(messages: DataFrame) -> DataFrame:
     return _delivered_events(typed, f"{BY_TOPIC}, sent_at, topic, partition_no, offset_no")
 
 
-def split_files(files: DataFrame) -> DataFrame:
+def split_files(files: DataFrame, values_of: Callable[[str], str] = file_values) -> DataFrame:
     """Replace each file's content by ``items``, the type and text of every value in it; null if it is unreadable."""
     item = f"named_struct('entity_type', {event_type('value')}, 'event_json', to_json(value))"
     texts = files.withColumn("content", F.expr("try_validate_utf8(content)"))
-    return texts.withColumn("items", F.expr(f"transform({file_values('content')}, value -> {item})")).drop("content")
+    return texts.withColumn("items", F.expr(f"transform({values_of('content')}, value -> {item})")).drop("content")
 
 
-def route_file_items(files: DataFrame) -> DataFrame:
-    """One row, with the raw layer's columns, per event of a known type in files that have been split."""
-    items = files.selectExpr("object_key", "posexplode_outer(items) AS (position, item)")
-    return _delivered_events(
-        items.select("object_key", "position", "item.*"), f"{BY_FILE}, NULL, object_key, NULL, position"
-    )
+def route_file_items(files: DataFrame, first_position: str = "0") -> DataFrame:
+    """One row, with the raw layer's columns, per event of a known type in files that have been split.
+
+    Where a row holds only part of a file, ``first_position`` is SQL for the number of values before that part.
+    """
+    items = files.selectExpr("object_key", f"{first_position} AS first", "posexplode_outer(items) AS (index, item)")
+    items = items.selectExpr("object_key", "first + index AS position", "item.*")
+    return _delivered_events(items, f"{BY_FILE}, NULL, object_key, NULL, position")
 
 
 def parse_events(events: DataFrame) -> DataFrame:

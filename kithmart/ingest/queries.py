@@ -7,18 +7,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithmart.functions.events import file_values, member
 from kithmart.functions.times import DateLike, before
 from kithmart.ingest.landing import drain_topics, ingest_file_stream, ingest_files, run_totals
 from kithmart.ingest.outbound import FILE_ENTITIES, export_batches, publish_events
 from kithmart.ingest.parsing import parse_events, route_messages, split_files
 from kithmart.operators.combine import union_all
-from kithmart.operators.lineage import spread
+from kithmart.operators.lineage import materialize, spread
 from kithmart.periods import SECOND_TRANSPORT_WEEK
 from kithmart.session import scratch_folder
 from kithmart.sources.brokers import FolderBroker
 from kithmart.sources.buckets import latest_states, read_bucket
-from kithmart.sources.inbox import replay_with_restart
+from kithmart.sources.inbox import two_deliveries
 from kithmart.sources.tables import SourceTables
 from kithmart.warehouse.catalog import Warehouse
 from kithmart.warehouse.tables import MESSAGE_POSITION, PROCESSED_OBJECTS, RAW_EVENTS
@@ -42,19 +41,14 @@ def export_daily_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export communities, memberships, media and pins, and count what the files hold per day and type."""
     folder = (scratch_folder(spark, "export") / "batches").path
     export_batches(SourceTables(spark, data_dir).landed_layer(*FILE_ENTITIES), folder)
-    files = read_bucket(spark, folder, "batch_").selectExpr(
-        "to_date(split_part(object_key, '_', 2)) AS batch_date", "CAST(content AS string) AS text"
+    events = read_bucket(spark, folder, "batch_").selectExpr(
+        "to_date(split_part(object_key, '_', 2)) AS batch_date",
+        "explode(from_json(CAST(content AS string), 'array<map<string, string>>')) AS event",
     )
-    events = files.selectExpr("batch_date", f"explode({file_values('text')}) AS event").selectExpr(
-        "batch_date",
-        f"CAST({member('event', 'type')} AS string) AS event_type",
-        "exists(map_values(CAST(event AS map<string, string>)), field -> field IS NULL) AS has_null",
-        f"CAST(coalesce({member('event', 'created_at')}, {member('event', 'joined_at')}) AS timestamp_ntz) AS time",
-    )
-    return events.groupBy("batch_date", "event_type").agg(
+    return events.groupBy("batch_date", F.expr("event.type AS event_type")).agg(
         F.expr("count(*) AS events"),
-        F.expr("count_if(has_null) AS events_with_null"),
-        F.expr("max(time) AS latest_time"),
+        F.expr("count_if(exists(map_values(event), field -> field IS NULL)) AS events_with_null"),
+        F.expr("max(CAST(coalesce(event.created_at, event.joined_at) AS timestamp_ntz)) AS latest_time"),
     )
 
 
@@ -107,9 +101,8 @@ def ingest_bucket_ledger_runs(
     warehouse, sightings = Warehouse.temporary(spark), SourceTables(spark, data_dir).object_states()
     reports = []
     for run_no, seen in enumerate((sightings.where(before("modified_at", first_scan)), sightings), start=1):
-        report = ingest_files(warehouse, latest_states(seen))
-        if log.isEnabledFor(logging.INFO):
-            log.info("Bucket scan %d: %s", run_no, run_totals(report).first().asDict())
+        report = materialize(ingest_files(warehouse, latest_states(seen)))
+        log.info("Bucket scan %d: %s", run_no, run_totals(report).first().asDict())
         reports.append(report.selectExpr(f"{run_no} AS run_no", "*"))
     return union_all(reports)
 
@@ -122,7 +115,6 @@ def ingest_audit(spark: SparkSession, data_dir: str, first_scan: DateLike = SECO
 def stream_new_files(spark: SparkSession, data_dir: str, restart_at: DateLike = SECOND_TRANSPORT_WEEK) -> DataFrame:
     """Replay the bucket's history as a stream, with a restart on the way, and return the ledger."""
     warehouse, sightings = Warehouse.temporary(spark), SourceTables(spark, data_dir).object_states()
-    replay_with_restart(
-        spread(sightings), before("modified_at", restart_at), lambda stream: ingest_file_stream(warehouse, stream)
-    )
+    for streams in two_deliveries({"files": spread(sightings)}, before("modified_at", restart_at)):
+        ingest_file_stream(warehouse, streams["files"])
     return warehouse.read(PROCESSED_OBJECTS).select("object_key", "modified_at", "events", "rows_inserted")

@@ -3,7 +3,7 @@
 from kithmart.sources.sql import FILE_STATES, SHAPES, TOPIC_EVENTS, bad_json_field, fields_of, typed_views
 
 _EXPORTED = " UNION ALL ".join(
-    f"""SELECT loaded_at::DATE AS batch_date, '{SHAPES[table][0]}' AS event_type, {time} AS event_time,
+    f"""SELECT loaded_at::DATE AS batch_date, '{SHAPES[table].event_type}' AS event_type, {time} AS event_time,
         {" OR ".join(f"{name} IS NULL" for name in fields_of(table))} AS has_null
     FROM raw_{table}"""
     for table, time in {
@@ -28,7 +28,7 @@ SELECT topic, entity_type, count(*) AS events, max(sent_at) AS last_sent_at FROM
 PARSE_TOPIC_EVENTS_SQL = f"""
 WITH {TOPIC_EVENTS}, {typed_views("topic_events")}
 SELECT topic, partition_no, offset_no, entity_type,
-    CASE entity_type {" ".join(f"WHEN '{shape[0]}' THEN {bad_json_field(table)}" for table, shape in SHAPES.items())}
+    CASE entity_type {" ".join(f"WHEN '{shape.event_type}' THEN {bad_json_field(table)}" for table, shape in SHAPES.items())}
     END AS bad_field,
     user_id, friend_id, community_id, post_id, comment_id, media_id, like_id, reaction_id, name, title, text,
     media_type, url, attached_to_post, target_type, target_id, reaction, coalesce(created_at, joined_at) AS event_time

@@ -54,12 +54,14 @@ _LONG_FORM = """
 SELECT '{mart}' AS mart, dt, {subject} AS subject, measure, amount::DOUBLE AS amount
 FROM (UNPIVOT {view} ON COLUMNS(* EXCLUDE ({key})) INTO NAME measure VALUE amount)
 """
+_MEASURES = [
+    _LONG_FORM.format(mart="daily_platform_stats", view="platform", subject="'__all__'", key="dt"),
+    _LONG_FORM.format(mart="community_daily_stats", view="community", subject="'__all__'", key="dt, community_id"),
+    _LONG_FORM.format(mart="social_graph_stats", view="graph", subject="'__all__'", key="dt"),
+    _LONG_FORM.format(mart="social_user_centrality", view="centrality", subject="user_id", key="dt, user_id"),
+]
 BUILD_MARTS_FOR_DAY_SQL = f"""
-WITH {ACCEPTED}, {calendar("2024-09-15", "2024-09-15")}, {MARTS}
-{_LONG_FORM.format(mart="daily_platform_stats", view="platform", subject="'__all__'", key="dt")} UNION ALL
-{_LONG_FORM.format(mart="community_daily_stats", view="community", subject="'__all__'", key="dt, community_id")} UNION ALL
-{_LONG_FORM.format(mart="social_graph_stats", view="graph", subject="'__all__'", key="dt")} UNION ALL
-{_LONG_FORM.format(mart="social_user_centrality", view="centrality", subject="user_id", key="dt, user_id")}
+WITH {ACCEPTED}, {calendar("2024-09-15", "2024-09-15")}, {MARTS} {"UNION ALL".join(_MEASURES)}
 """
 
 RESTATE_LATE_DAYS_SQL = f"""

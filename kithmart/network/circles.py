@@ -19,9 +19,9 @@ RESTING_SHARE = 0.1
 def find_circles(network: Network, sweeps: int = 7) -> DataFrame:
     """Per user: their circle, named after its smallest id, and their number of friends in it.
 
-    Everyone starts alone and in each sweep moves to the friend's circle that gains the most modularity, as in the first
-    phase of the Louvain method. Circles only spread along friendships, and every choice is decided by hashes of the ids,
-    so the same friendships always give the same circles.
+    Everyone starts alone and in each sweep moves to the friend's circle that gains the most modularity, as in the
+    first phase of the Louvain method. Circles only spread along friendships, and every choice is decided by hashes of
+    the ids, so the same friendships always give the same circles.
     """
     steps = materialize(lookup(network.steps, network.nodes.selectExpr("node AS dst", "degree"), "dst"))
     stays = "own > 0"

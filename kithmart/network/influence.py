@@ -24,9 +24,9 @@ def response_links(layer: Layer) -> DataFrame:
 def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Per user, the ``score`` after the given iterations and the total weight ``received``.
 
-    Users without outgoing links spread their score over everyone. Their total is held by one extra node, the pool, which
-    receives a copy of whatever they receive and passes equal parts to all. An iteration is then one join and one sum,
-    with no separate pass to add up that total.
+    Users without outgoing links spread their score over everyone. Their total is held by one extra node, the pool,
+    which receives a copy of whatever they receive and passes equal parts to all. An iteration is then one join and
+    one sum, with no separate pass to add up that total.
     """
     links = materialize(links)
     ends = links.selectExpr("stack(2, user_id, weight, 0L, author_id, 0L, weight) AS (user_id, sent, received)")
@@ -37,8 +37,8 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     # An even spread gives each user one part, and the pool one part for each of its users.
     pooled = users.where("sent = 0").count()
     parts = nodes.selectExpr("node", f"nvl2(user_id, 1, {pooled}) / {user_count} AS score")
-    shares = lookup(links, users.select("user_id", "sent", "node"), "user_id")
-    shares = lookup(shares, users.selectExpr("user_id AS author_id", "node AS author", "sent = 0 AS pooled"), "author_id")
+    authors = users.selectExpr("user_id AS author_id", "node AS author", "sent = 0 AS pooled")
+    shares = lookup(lookup(links, users.select("user_id", "sent", "node"), "user_id"), authors, "author_id")
     transitions = [
         shares.selectExpr(
             "node AS src", f"explode(IF(pooled, array(author, {pool}), array(author))) AS dst", "weight / sent AS share"

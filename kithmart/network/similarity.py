@@ -26,9 +26,9 @@ def mutual_friend_ranking(pairs: DataFrame, places: int = 5, hub_degree: int = H
 def mutual_friend_candidates(pairs: DataFrame, places: int, hub_degree: int = HUB_DEGREE) -> DataFrame:
     """Non-friends with their exact number of mutual friends, including everyone in a user's first ``places``.
 
-    The friends of a hub are never paired with each other. Pairs are found through the other friends, and the hubs that
-    a pair shares are added from a bit mask. Candidates who share only hubs tie in great numbers, and only those with the
-    smallest ids can place; ``_hub_candidates`` supplies them.
+    The friends of a hub are never paired with each other. Pairs are found through the other friends, and the hubs
+    that a pair shares are added from a bit mask. Candidates who share only hubs tie in great numbers, and only those
+    with the smallest ids can place; ``_hub_candidates`` supplies them.
     """
     pairs = materialize(pairs)
     arcs, degrees = both_ways(pairs), materialize(degrees_of(pairs))
@@ -54,9 +54,10 @@ def similar_users(
 ) -> DataFrame:
     """The pairs of users whose sets of friends have a Jaccard similarity of at least ``threshold``. None is missed.
 
-    With friends ordered from the least to the most popular, two similar users must share one of their first few (prefix
-    filtering; Xiao, Wang, Lin and Yu, 2008), so popular friends rarely bring up a candidate. The friends of a hub are not
-    collected into a list: a hub can only resemble another large account, and those are compared by counting.
+    With friends ordered from the least to the most popular, two similar users must share one of their first few
+    (prefix filtering; Xiao, Wang, Lin and Yu, 2008), so popular friends rarely bring up a candidate. The friends of a
+    hub are not collected into a list: a hub can only resemble another large account, and those are compared by
+    counting.
     """
     pairs = materialize(pairs)
     degrees = materialize(degrees_of(pairs))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithmart.operators.combine import lookup
+from kithmart.operators.combine import lookup, union_all
+from kithmart.operators.lineage import materialize
 from kithmart.session import shuffle_partitions
 
 TILE_SIZE = 256
@@ -15,27 +16,29 @@ def shared_counts(memberships: DataFrame, set_id: str, element: str, tile_size:
     """For distinct memberships, every two sets that overlap: ``set_a`` before ``set_b``, and ``shared`` elements.
 
     Only overlapping sets are ever paired, so every pair produced is a row of the result. The sets that hold one element
-    are cut into tiles of about ``tile_size``. Equal pairs of tiles are merged and then dealt out to all tasks, so an
-    element that lies in very many sets is neither gathered nor expanded in one place.
+    are cut into tiles of about ``tile_size``, and pairs of tiles are dealt out to all tasks. An element that lies in
+    very many sets is thus neither gathered nor expanded in one place.
     """
-    tile_counts = memberships.groupBy(element).agg(F.expr(f"ceil(count(*) / {tile_size}) AS tiles"))
-    tiles = (
-        lookup(memberships, tile_counts, element)
+    sizes = memberships.groupBy(element).count().where("count > 1")
+    tiles = materialize(
+        lookup(memberships, sizes.selectExpr(element, f"ceil(count / {tile_size}) AS tiles"), element)
         .groupBy(element, "tiles", F.expr(f"pmod(xxhash64({set_id}), tiles) AS tile"))
-        .agg(F.expr(f"sort_array(collect_list({set_id})) AS sets"))
-    )
-    lower = tiles.selectExpr(element, "tile AS low", "explode(sequence(tile, tiles - 1)) AS high", "sets AS low_sets")
-    upper = tiles.selectExpr(element, "explode(sequence(0, tile)) AS low", "tile AS high", "sets AS high_sets")
-    blocks = (
-        lower.join(upper, [element, "low", "high"])
-        .groupBy("low_sets", "high_sets", F.expr("low = high AS same_tile"))
-        .count()
-        .repartition(shuffle_partitions(memberships.sparkSession))
+        .agg(F.collect_list(set_id).alias("sets"))
     )
+    lower = tiles.where("tile < tiles - 1")
+    lower = lower.selectExpr(element, "tile AS low", "explode(sequence(tile + 1, tiles - 1)) AS high", "sets")
+    upper = tiles.where("tile > 0")
+    upper = upper.selectExpr(element, "explode(sequence(0, tile - 1)) AS low", "tile AS high", "sets AS other_sets")
+    blocks = [
+        tiles.selectExpr("sets", "sets AS other_sets", "true AS same_tile"),
+        lower.join(upper, [element, "low", "high"]).selectExpr("sets", "other_sets", "false AS same_tile"),
+    ]
     return (
-        blocks.selectExpr("same_tile", "count", "high_sets", "explode(low_sets) AS one")
-        .selectExpr("same_tile", "count", "one", "explode(high_sets) AS other")
+        union_all(blocks)
+        .repartition(shuffle_partitions(memberships.sparkSession))
+        .selectExpr("same_tile", "other_sets", "explode(sets) AS one")
+        .selectExpr("same_tile", "one", "explode(other_sets) AS other")
         .where("NOT same_tile OR one < other")
         .groupBy(F.expr("least(one, other) AS set_a"), F.expr("greatest(one, other) AS set_b"))
-        .agg(F.sum("count").alias("shared"))
+        .agg(F.expr("count(*) AS shared"))
     )

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,6 +36,8 @@ SESSION_DEFAULTS = {
 # On one machine, listing folders directly is quicker than starting a Spark job to list them.
 LOCAL_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
 
+_scoped_folders: ContextVar[list[Folder] | None] = ContextVar("scoped_folders", default=None)
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -63,7 +67,8 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 
 def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether the executors run inside the application's own process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -71,7 +76,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """Make a new folder that every executor can reach. It lasts until the application ends."""
+    """Make a new folder that every executor can reach. It lasts until the application or the scratch scope ends."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not is_local(spark):
@@ -79,9 +84,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
         shared = tempfile.gettempdir()
     folder = Folder(spark, shared) / f"kithmart-{purpose}-{uuid.uuid4().hex}"
     folder.create_temporary()
+    if (scope := _scoped_folders.get()) is not None:
+        scope.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block at its end, so that a long-running job does not pile them up."""
+    folders: list[Folder] = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.discard()
+
+
 def in_parallel(
     spark: SparkSession,
     job: Callable[[Item], Result],
@@ -101,8 +121,10 @@ def in_parallel(
     started: list[tuple[Item, Future]] = []
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         for item in items:
-            prerequisites = [future for earlier, future in started if earlier in after(item)]
-            started.append((item, pool.submit(inheritable_thread_target(spark)(run), item, prerequisites)))
+            awaited = list(after(item))
+            prerequisites = [future for earlier, future in started if earlier in awaited] if awaited else []
+            target = inheritable_thread_target(spark)(run)
+            started.append((item, pool.submit(copy_context().run, target, item, prerequisites)))
     return [future.result() for _, future in started]
 
 

@@ -19,6 +19,13 @@ def read_bucket(spark: SparkSession, folder: str, prefix: str = "", recursive: b
     return _as_objects(reader.load(folder), Folder(spark, folder), prefix, recursive)
 
 
+def read_bucket_lines(spark: SparkSession, folder: str, prefix: str = "", recursive: bool = True) -> DataFrame:
+    """Like ``read_bucket``, with a row per line. Large files are read in parallel; ``block`` orders their parts."""
+    lines = spark.read.options(recursiveFileLookup=True).text(folder)
+    lines = lines.selectExpr("CAST(value AS binary) AS content", "_metadata", "_metadata.file_block_start AS block")
+    return _as_objects(lines, Folder(spark, folder), prefix, recursive, "block")
+
+
 def watch_bucket(spark: SparkSession, folder: str, prefix: str = "", recursive: bool = True) -> DataFrame:
     """Like ``read_bucket``, as a stream that shows each path once."""
     reader = spark.readStream.format("binaryFile").options(recursiveFileLookup=True, **SKIP_UNREADABLE)
@@ -30,11 +37,12 @@ def latest_states(sightings: DataFrame) -> DataFrame:
     return first_per_key(sightings, ["object_key"], [F.desc("modified_at")])
 
 
-def _as_objects(files: DataFrame, bucket: Folder, prefix: str, recursive: bool) -> DataFrame:
+def _as_objects(files: DataFrame, bucket: Folder, prefix: str, recursive: bool, *carried: str) -> DataFrame:
     path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
     objects = files.select(
         F.expr(f"substr({path}, {len(bucket.uri.rstrip('/')) + 2}) AS object_key"),
         as_utc("_metadata.file_modification_time").alias("modified_at"),
         "content",
+        *carried,
     ).where(F.col("object_key").startswith(prefix))
     return objects if recursive else objects.where(f"NOT contains(substr(object_key, {len(prefix) + 1}), '/')")

@@ -15,6 +15,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._made_here = False
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -35,8 +36,16 @@ class Folder:
         if self.exists():
             raise FileExistsError(self.path)
         self.create()
+        self._made_here = True
         self._fs.deleteOnExit(self._location)
 
+    def discard(self) -> None:
+        """Remove a folder that this object made with ``create_temporary``. No other can be removed."""
+        if not self._made_here:
+            raise PermissionError(f"{self.path} was not made here.")
+        self._fs.delete(self._location, True)
+        self._fs.cancelDeleteOnExit(self._location)
+
     def write_lines(self, name: str, lines: Iterable[str]) -> None:
         """Create a small file in the folder. It appears whole or not at all."""
         with closing(self._fs.create(self._child(f"{name}.part"), False)) as stream:

@@ -3,48 +3,64 @@
 They spell the rules out again on purpose and share no code with the jobs.
 """
 
-# Per table: the event type, the key, the other fields, the allowed values, and the references to parent tables.
+from typing import NamedTuple
+
+
+class Shape(NamedTuple):
+    event_type: str
+    key: str
+    other_fields: str
+    allowed: dict[str, str]
+    parents: dict[str, str]
+
+
 SHAPES = {
-    "users": ("user", "user_id", "name, created_at", {}, {}),
-    "communities": ("community", "community_id", "title, created_at", {}, {}),
-    "posts": ("post", "post_id", "user_id, text, created_at", {}, {"user_id": "users"}),
-    "comments": (
+    "users": Shape("user", "user_id", "name, created_at", {}, {}),
+    "communities": Shape("community", "community_id", "title, created_at", {}, {}),
+    "posts": Shape("post", "post_id", "user_id, text, created_at", {}, {"user_id": "users"}),
+    "comments": Shape(
         "comment",
         "comment_id",
         "post_id, user_id, text, created_at",
         {},
         {"post_id": "posts", "user_id": "users"},
     ),
-    "media": (
+    "media": Shape(
         "media",
         "media_id",
         "media_type, url, attached_to_post, created_at",
         {"media_type": "IN ('photo', 'video', 'album')", "attached_to_post": "IS NOT NULL"},
         {"attached_to_post": "posts"},
     ),
-    "group_members": (
+    "group_members": Shape(
         "group_member",
         "community_id, user_id",
         "joined_at",
         {},
         {"community_id": "communities", "user_id": "users"},
     ),
-    "pinned_posts": ("pinned_post", "community_id, post_id", "", {}, {"community_id": "communities", "post_id": "posts"}),
-    "friends": (
+    "pinned_posts": Shape(
+        "pinned_post",
+        "community_id, post_id",
+        "",
+        {},
+        {"community_id": "communities", "post_id": "posts"},
+    ),
+    "friends": Shape(
         "friend",
         "user_id, friend_id",
         "created_at",
         {"friend_id": "<> user_id"},
         {"user_id": "users", "friend_id": "users"},
     ),
-    "likes": (
+    "likes": Shape(
         "like",
         "like_id",
         "user_id, target_type, target_id, created_at",
         {"target_type": "IN ('post', 'comment')"},
         {"user_id": "users"},
     ),
-    "reactions": (
+    "reactions": Shape(
         "reaction",
         "reaction_id",
         "user_id, target_type, target_id, reaction, created_at",
@@ -55,28 +71,30 @@ SHAPES = {
 
 
 def fields_of(table: str) -> list[str]:
-    return f"{SHAPES[table][1]}, {SHAPES[table][2]}".replace(",", " ").split()
+    return f"{SHAPES[table].key}, {SHAPES[table].other_fields}".replace(",", " ").split()
 
 
 def for_each_table(template: str) -> str:
     """The union of a statement over all ten tables, filling in ``{table}`` and ``{type}``."""
-    return " UNION ALL ".join(template.format(table=table, type=shape[0]) for table, shape in SHAPES.items())
+    return " UNION ALL ".join(template.format(table=table, type=shape.event_type) for table, shape in SHAPES.items())
 
 
 def load_views(source: str, target: str, order: str = "raw_id") -> str:
-    """Views ``<target>_<table>`` of the rows that a load of ``<source>_<table>`` stores, and ``<target>_status_<table>``."""
+    """For loads of ``<source>_<table>``, views of the stored rows, ``<target>_<table>``, and of every row's status."""
     views = []
     for table, (_, key, _, allowed, parents) in SHAPES.items():
         faults = {
             "invalid": {name: f"{name} IS NULL" for name in fields_of(table) if name != "attached_to_post"},
             "check_failed": {name: f"NOT ({name} {test})" for name, test in allowed.items()},
             "orphan": {
-                name: f"{name} NOT IN (SELECT {SHAPES[parent][1]} FROM {target}_{parent})"
+                name: f"{name} NOT IN (SELECT {SHAPES[parent].key} FROM {target}_{parent})"
                 for name, parent in parents.items()
             },
         }
         first_fault = " ".join(
-            f"WHEN {test} THEN ['{status}', '{name}']" for status, tests in faults.items() for name, test in tests.items()
+            f"WHEN {test} THEN ['{status}', '{name}']"
+            for status, tests in faults.items()
+            for name, test in tests.items()
         )
         views.append(
             f"""{target}_status_{table} AS (
@@ -86,13 +104,14 @@ def load_views(source: str, target: str, order: str = "raw_id") -> str:
                     ) THEN 'duplicate'
                     ELSE coalesce(fault[1], 'inserted') END AS status
                 FROM (SELECT *, CASE {first_fault} END AS fault FROM {source}_{table})),
-            {target}_{table} AS (SELECT * EXCLUDE (fault, status) FROM {target}_status_{table} WHERE status = 'inserted')"""
+            {target}_{table} AS (
+                SELECT * EXCLUDE (fault, status) FROM {target}_status_{table} WHERE status = 'inserted')"""
         )
     return ",\n".join(views)
 
 
 def calendar(first: str, last: str) -> str:
-    return f"calendar AS (SELECT DATE '{first}' + n::INTEGER AS dt FROM range(DATE '{last}' - DATE '{first}' + 1) days(n))"
+    return f"calendar AS (SELECT DATE '{first}' + unnest(range(DATE '{last}' - DATE '{first}' + 1))::INTEGER AS dt)"
 
 
 ACCEPTED = load_views("raw", "accepted")
@@ -100,7 +119,7 @@ ACCEPTED = load_views("raw", "accepted")
 KEPT = ",\n".join(
     f"""complete_{table} AS (
         SELECT * FROM raw_{table} WHERE {" AND ".join(f"{name} IS NOT NULL" for name in fields_of(table))}),
-    {table} AS (SELECT * FROM complete_{table} QUALIFY raw_id = min(raw_id) OVER (PARTITION BY {shape[1]}))"""
+    {table} AS (SELECT * FROM complete_{table} QUALIFY raw_id = min(raw_id) OVER (PARTITION BY {shape.key}))"""
     for table, shape in SHAPES.items()
 )
 
@@ -123,7 +142,7 @@ FRIENDSHIPS = """arcs AS (
     UNION SELECT friend_id, user_id FROM raw_friends WHERE user_id <> friend_id),
 degrees AS (SELECT user_id, count(*) AS degree FROM arcs GROUP BY ALL)"""
 
-KNOWN_TYPES = tuple(shape[0] for shape in SHAPES.values())
+KNOWN_TYPES = tuple(shape.event_type for shape in SHAPES.values())
 
 TOPIC_EVENTS = f"""topic_events AS (
     SELECT *, json_extract_string(event, '$.type') AS entity_type
@@ -134,7 +153,8 @@ FILE_STATES = rf"""file_states AS (
     SELECT object_key, modified_at, items, len(items) AS events,
         len([item FOR item IN items IF json_extract_string(item, '$.type') IN {KNOWN_TYPES}]) AS rows_inserted
     FROM (
-        SELECT *, CASE json_type(document) WHEN 'ARRAY' THEN json_extract(document, '$[*]') WHEN 'OBJECT' THEN [document]
+        SELECT *, CASE json_type(document) WHEN 'ARRAY' THEN json_extract(document, '$[*]')
+            WHEN 'OBJECT' THEN [document]
             ELSE list_filter(regexp_split_to_array(text, '[\r\n]'), lambda line: json_valid(line))::JSON[] END AS items
         FROM (
             SELECT DISTINCT object_key, modified_at, try(decode(content)) AS text, try_cast(text AS JSON) AS document
@@ -154,7 +174,8 @@ def json_field(name: str) -> str:
     number = f"try_cast({text} AS DECIMAL(24, 6))"
     return rf"""CASE WHEN {kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE')
             THEN try(make_timestamp(({number} * if({number} > 2e10, 1000, 1000000))::BIGINT))
-        WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{{1,6}})?') THEN try_cast({text} AS TIMESTAMP)
+        WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{{1,6}})?')
+            THEN try_cast({text} AS TIMESTAMP)
         WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{{1,6}})?(Z|[+-]\d\d:\d\d)')
             THEN make_timestamp(epoch_us(try_cast({text} AS TIMESTAMPTZ))) END"""
 
@@ -175,6 +196,6 @@ def typed_views(events: str) -> str:
         f"""typed_{table} AS (
             SELECT * EXCLUDE (event, bad_field),
                 {", ".join(f"if(bad_field IS NULL, {json_field(name)}, NULL) AS {name}" for name in fields_of(table))}
-            FROM (SELECT *, {bad_json_field(table)} AS bad_field FROM {events} WHERE entity_type = '{shape[0]}'))"""
+            FROM (SELECT *, {bad_json_field(table)} AS bad_field FROM {events} WHERE entity_type = '{shape.event_type}'))"""
         for table, shape in SHAPES.items()
     )

@@ -6,16 +6,15 @@ It works in a temporary warehouse, from which the final result is read.
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithmart.detail.incremental import mix_entities, split_entities
-from kithmart.entities import ACTIVITY, COMMENT, FRIEND, POST, REACTION
+from kithmart.entities import ACTIVITY, COMMENT, FRIEND, POST, REACTION, Entity, Layer
 from kithmart.functions.times import DateLike, before
 from kithmart.marts.activity import activity_of
 from kithmart.periods import LAST_MONTH
-from kithmart.sources.inbox import replay_with_restart
+from kithmart.sources.inbox import two_deliveries
 from kithmart.sources.tables import SourceTables
 from kithmart.streaming import counts
 from kithmart.streaming.early_comments import EARLY_COMMENTS, track_early_comments
@@ -26,41 +25,42 @@ from kithmart.warehouse.catalog import Warehouse
 def stream_active_users(spark: SparkSession, data_dir: str, restart_at: DateLike = LAST_MONTH) -> DataFrame:
     """Content counts and daily and weekly active users for every day with activity."""
     warehouse = Warehouse.temporary(spark)
-    activity = activity_of(SourceTables(spark, data_dir).landed_layer(*ACTIVITY), "loaded_at")
-    replay_with_restart(activity, before("loaded_at", restart_at), partial(counts.track_daily_activity, warehouse))
+    for streams in _deliveries(spark, data_dir, restart_at, *ACTIVITY):
+        counts.track_daily_activity(warehouse, activity_of(streams))
     return counts.current_rows(warehouse, counts.DAILY_ACTIVITY).where("dau > 0")
 
 
 def stream_trending_posts(spark: SparkSession, data_dir: str, restart_at: DateLike = LAST_MONTH) -> DataFrame:
     """The three posts that most users reacted to in each hour that starts on a quarter."""
-    warehouse, reactions = Warehouse.temporary(spark), SourceTables(spark, data_dir).landed(REACTION)
-    replay_with_restart(reactions, before("loaded_at", restart_at), partial(counts.track_trending_posts, warehouse))
+    warehouse = Warehouse.temporary(spark)
+    for streams in _deliveries(spark, data_dir, restart_at, REACTION):
+        counts.track_trending_posts(warehouse, streams[REACTION])
     return counts.current_rows(warehouse, counts.TRENDING_POSTS)
 
 
 def stream_friend_centrality(spark: SparkSession, data_dir: str, restart_at: DateLike = LAST_MONTH) -> DataFrame:
     """Every user's number of friends and its share of the highest."""
-    warehouse, friends = Warehouse.temporary(spark), SourceTables(spark, data_dir).landed(FRIEND)
-    replay_with_restart(friends, before("loaded_at", restart_at), partial(counts.track_friend_degrees, warehouse))
+    warehouse = Warehouse.temporary(spark)
+    for streams in _deliveries(spark, data_dir, restart_at, FRIEND):
+        counts.track_friend_degrees(warehouse, streams[FRIEND])
     return counts.current_centrality(warehouse)
 
 
 def stream_activity_sessions(spark: SparkSession, data_dir: str, restart_at: DateLike = LAST_MONTH) -> DataFrame:
     """Every user's visits: runs of actions with no pause of more than 30 minutes."""
     warehouse = Warehouse.temporary(spark)
-    activity = activity_of(SourceTables(spark, data_dir).landed_layer(*ACTIVITY), "loaded_at")
-    replay_with_restart(activity, before("loaded_at", restart_at), partial(track_sessions, warehouse))
+    for streams in _deliveries(spark, data_dir, restart_at, *ACTIVITY):
+        track_sessions(warehouse, activity_of(streams))
     return current_sessions(warehouse.read(SESSIONS))
 
 
 def stream_early_comments(spark: SparkSession, data_dir: str, restart_at: DateLike = LAST_MONTH) -> DataFrame:
     """The comments made in the first hour of a post, of which its author is to be notified."""
     warehouse = Warehouse.temporary(spark)
-
-    def track(events: DataFrame) -> None:
-        streams = split_entities(events, (POST, COMMENT))
+    for streams in _deliveries(spark, data_dir, restart_at, POST, COMMENT):
         track_early_comments(warehouse, streams[POST], streams[COMMENT])
-
-    events = mix_entities(SourceTables(spark, data_dir).landed_layer(POST, COMMENT))
-    replay_with_restart(events, before("loaded_at", restart_at), track)
     return warehouse.read(EARLY_COMMENTS).drop("batch_no")
+
+
+def _deliveries(spark: SparkSession, data_dir: str, restart_at: DateLike, *entities: Entity) -> Iterator[Layer]:
+    return two_deliveries(SourceTables(spark, data_dir).landed_layer(*entities), before("loaded_at", restart_at))

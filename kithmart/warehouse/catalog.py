@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 import threading
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from kithmart.warehouse.tables import CORE_TABLES, RAW_EVENTS, Table
 
 # Written last into a rewrite's folder. It lists the partitions that the rewrite replaces.
 COMPLETE = "_COMPLETE"
+# Holds a bucketed table's number of buckets, which is fixed for the table's life.
+BUCKETS = "_BUCKETS"
 
 
 class Warehouse:
@@ -25,12 +28,17 @@ class Warehouse:
     A table is created when it is first used. Its files start in the folder ``v0``; each rewrite fills the next
     folder and then points the catalog there. A table takes one writer at a time. A partition is named by its
     path, such as ``dt=2024-07-01``.
+
+    With ``buckets``, new detail tables are bucketed by key. A load then checks its keys without shuffling the
+    stored ones, at the price of writing a file per bucket.
     """
 
-    def __init__(self, spark: SparkSession, location: str, name: str | None = None):
+    def __init__(self, spark: SparkSession, location: str, name: str | None = None, buckets: int | None = None):
         self.spark = apply_defaults(spark)
         self.root = Folder(spark, Folder(spark, location).uri)
         self.name = plain_name(name or f"kithmart_{hashlib.sha256(self.root.path.encode()).hexdigest()[:12]}")
+        self._new_buckets = buckets
+        self._buckets: dict[Table, int] = {}
         self._open_layers: set[str] = set()
         self._open_tables: set[Table] = set()
         self._lock = threading.Lock()
@@ -80,11 +88,18 @@ class Warehouse:
         """Whether anything was ever written to the table. Jobs use it to skip comparing with an empty table."""
         return bool(self._folder(table).glob("v*/[!_.]*"))
 
-    def partitions(self, table: Table) -> list[str]:
-        return [row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.table_name(table)}").collect()]
+    def buckets_of(self, table: Table) -> int | None:
+        self.table_name(table)
+        return self._buckets.get(table)
+
+    def partitions(self, table: Table, under: str | None = None) -> list[str]:
+        scope = _partition_clause(under) if under else ""
+        return [row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.table_name(table)} {scope}").collect()]
 
     def append(self, table: Table, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
         rows = _conform(table, rows)
+        if buckets := self.buckets_of(table):
+            rows = rows.repartition(buckets, *table.bucketed_by)
         (rows.sortWithinPartitions(*sort_by) if sort_by else rows).write.insertInto(self.table_name(table))
 
     def replace_partitions(self, table: Table, rows: DataFrame, values: Iterable[object]) -> None:
@@ -95,7 +110,8 @@ class Warehouse:
         """
         name, rows = self.table_name(table), _conform(table, rows)
         named = {f"{table.partitioned_by[0]}={value}" for value in values}
-        stale = {partition for partition in self.partitions(table) if partition.split("/")[0] in named}
+        stored = self.partitions(table, *named) if len(named) == 1 else self.partitions(table)
+        stale = {partition for partition in stored if partition.split("/")[0] in named}
         if not stale:
             rows.write.insertInto(name, overwrite=True)
         elif stale == named and len(named) == 1:
@@ -114,10 +130,16 @@ class Warehouse:
         """
         if bool(partitions) != bool(table.partitioned_by):
             raise ValueError("Name the partitions to rewrite if, and only if, the table is partitioned.")
-        self.table_name(table)
-        folder = self._folder(table)
+        name, folder, rows = self.table_name(table), self._folder(table), _conform(table, rows)
         version = folder / f"v{1 + max(map(_version_number, folder.glob('v*')), default=0)}"
-        _conform(table, rows).write.partitionBy(*table.partitioned_by).parquet(version.path)
+        if buckets := self.buckets_of(table):
+            # Spark writes buckets only into a table. Dropping an external one leaves its files.
+            scaffold = f"{name}_{uuid.uuid4().hex}"
+            self.spark.sql(f"CREATE TABLE {scaffold} LIKE {name} LOCATION {_quoted(version.path)}")
+            rows.repartition(buckets, *table.bucketed_by).write.insertInto(scaffold)
+            self.spark.sql(f"DROP TABLE {scaffold}")
+        else:
+            rows.write.partitionBy(*table.partitioned_by).parquet(version.path)
         self._open_tables.discard(table)
         version.write_lines(COMPLETE, partitions)
         self.table_name(table)
@@ -149,9 +171,16 @@ class Warehouse:
         folder = self._folder(table)
         stored = folder.exists()
         registered = stored and self.spark.catalog.tableExists(name)
+        if table.bucketed_by:
+            if self._new_buckets and not stored:
+                folder.write_lines(BUCKETS, [str(self._new_buckets)])
+            if (folder / BUCKETS).exists():
+                self._buckets[table] = int(*folder.read_lines(BUCKETS))
         if not registered:
             (folder / "v0").create()
             layout = f"PARTITIONED BY ({', '.join(table.partitioned_by)})" if table.partitioned_by else ""
+            if table in self._buckets:
+                layout += f" CLUSTERED BY ({', '.join(table.bucketed_by)}) INTO {self._buckets[table]} BUCKETS"
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({schema_text(table.columns)}) USING parquet {layout} "
                 f"OPTIONS (partitionOverwriteMode 'dynamic') LOCATION {_quoted((folder / 'v0').path)}"

@@ -19,20 +19,14 @@ from kithmart.warehouse.tables import Table
 TARGET_FILE_BYTES = 256 << 20
 
 
-def replace_days(
-    warehouse: Warehouse, mart: Table, rows: DataFrame, days: Collection[date], row_per_day: bool = False
-) -> None:
+def replace_days(warehouse: Warehouse, mart: Table, rows: DataFrame, days: Collection[date]) -> None:
     """Replace the given days of a daily mart, clearing those that get no rows. Rows of other days are ignored.
 
-    Null measures are stored as zeros, and nothing is written if a column is missing. A large day is split over
-    several files; ``row_per_day`` says that none is large, so that the days can be dealt out to all writers.
+    Null measures are stored as zeros, and nothing is written if a column is missing. Writers take equal ranges of the
+    mart's key, so small days are shared out and a large one is split.
     """
     rows = rows.where(on_days("dt", days)).fillna(0)
-    if not row_per_day:
-        rows = rows.hint("rebalance", "dt")
-    elif len(days) > 1:
-        rows = rows.repartition(min(len(days), shuffle_partitions(warehouse.spark)))
-    warehouse.replace_partitions(mart, rows, days)
+    warehouse.replace_partitions(mart, rows.repartitionByRange(shuffle_partitions(warehouse.spark), *mart.key), days)
 
 
 def latest_versions(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
@@ -60,30 +54,28 @@ def collapse_versions(warehouse: Warehouse, table: Table, version: str) -> DataF
 
 def file_counts(warehouse: Warehouse, table: Table) -> DataFrame:
     """Per partition, the number of data ``files`` and their ``bytes``."""
-    files = warehouse.read_with_files(table).select(*table.partitioned_by, "_file", "_file_bytes").distinct()
+    files = warehouse.read_with_files(table).where("_row = 0")
     return files.groupBy(*table.partitioned_by).agg(F.expr("count(*) AS files"), F.expr("sum(_file_bytes) AS bytes"))
 
 
 def compact(warehouse: Warehouse, table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the partitions that would fit in fewer files of ``target_bytes``, leaving their rows unchanged.
 
-    Returns the ``file_counts`` from before.
+    A bucketed table gets one file per bucket instead. Returns the ``file_counts`` from before.
     """
     before = materialize(file_counts(warehouse, table))
-    crowded = before.withColumn("_files", F.expr(f"ceil(bytes / {target_bytes})")).where("_files < files")
-    rows = warehouse.read(table)
+    enough = warehouse.buckets_of(table) or f"ceil(bytes / {target_bytes})"
+    crowded = before.selectExpr(*table.partitioned_by, f"{enough} AS _files").where("_files < files")
     if not table.partitioned_by:
-        for plan in crowded.collect():
-            warehouse.rewrite(table, rows.repartition(plan["_files"]))
-        return before
-
-    wanted = dict(crowded.selectExpr(partition_path(table), "_files").collect())
-    if wanted:
-        layout = crowded.select(*table.partitioned_by, "_files")
-        rows = lookup(warehouse.read_with_files(table).where(in_partitions(table, wanted)), layout, table.partitioned_by)
-        file_no = F.expr("pmod(xxhash64(_file, _row), _files)")
+        for (files,) in crowded.collect():
+            warehouse.rewrite(table, warehouse.read(table).repartition(files))
+    elif wanted := dict(crowded.selectExpr(partition_path(table), "_files").collect()):
+        rows = warehouse.read_with_files(table).where(in_partitions(table, wanted))
+        # A partition's rows go to as many consecutive writers as it should have files.
         writers = max(shuffle_partitions(warehouse.spark), sum(files for files in wanted.values() if files > 1))
-        warehouse.rewrite(table, rows.repartition(writers, *table.partitioned_by, file_no), list(wanted))
+        writer = f"int(pmod(hash({', '.join(table.partitioned_by)}) + pmod(xxhash64(_file, _row), _files), {writers}))"
+        dealt = lookup(rows, crowded, table.partitioned_by).selectExpr(*table.columns, f"{writer} AS _writer")
+        warehouse.rewrite(table, dealt.repartitionById(writers, "_writer"), list(wanted))
     return before
 
 

@@ -19,6 +19,7 @@ class Table:
     columns: Mapping[str, str] = field(repr=False)
     key: tuple[str, ...] = ()
     partitioned_by: tuple[str, ...] = ()
+    bucketed_by: tuple[str, ...] = ()
 
 
 def typed(kind: str, *names: str) -> dict[str, str]:
@@ -39,7 +40,8 @@ LINEAGE = {"raw_id": "bigint", "delivery": DELIVERY, "loaded_at": "timestamp_ntz
 def with_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add those of the columns that the rows lack, as nulls."""
     present = set(rows.columns)
-    return rows.selectExpr("*", *[f"CAST(NULL AS {columns[name]}) AS {name}" for name in columns if name not in present])
+    nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items() if name not in present]
+    return rows.selectExpr("*", *nulls) if nulls else rows
 
 
 def with_lineage(rows: DataFrame) -> DataFrame:
@@ -77,7 +79,7 @@ def _detail_table(entity: Entity) -> Table:
     """Activity is split by month, so that a mart reads only the months of its windows."""
     month = {"month_key": "int"} if entity in ACTIVITY else {}
     columns = {**entity.columns, **LINEAGE, "run_no": "int", **month}
-    return Table("dds", entity.table, columns, key=entity.key, partitioned_by=tuple(month))
+    return Table("dds", entity.table, columns, key=entity.key, partitioned_by=tuple(month), bucketed_by=entity.key)
 
 
 DETAIL = {entity: _detail_table(entity) for entity in ENTITIES}
@@ -106,6 +108,7 @@ EDGES = Table(
     {**typed("string", "rel", "src_label", "src", "dst_label", "dst", "reaction"), "ts": "timestamp_ntz"},
     partitioned_by=("rel",),
 )
+SYNCED_RUNS = Table("graph", "synced_runs", {"run_no": "int"}, key=("run_no",))
 
 
 def daily_mart(name: str, measures: Mapping[str, str], subject: tuple[str, ...] = ()) -> Table:
@@ -142,5 +145,6 @@ CORE_TABLES = (
     QUARANTINE,
     VERTICES,
     EDGES,
+    SYNCED_RUNS,
     *MARTS,
 )

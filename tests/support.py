@@ -33,7 +33,7 @@ SCHEMAS = {
     for entity in ENTITIES
 } | {
     "topic_messages": pa.schema(
-        {"topic": pa.string(), "partition_no": pa.int64(), "offset_no": pa.int64(), "sent_at": TIME, "payload": pa.binary()}
+        {"topic": "string", "partition_no": "int64", "offset_no": "int64", "sent_at": TIME, "payload": "binary"}
     ),
     "bucket_objects": pa.schema({"object_key": pa.string(), "modified_at": TIME, "content": pa.binary()}),
 }

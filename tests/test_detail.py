@@ -51,6 +51,15 @@ def test_an_orphan_waits_until_its_parent_arrives(spark, warehouse, example, tmp
     assert rows_of(warehouse.read(WAITING_EVENTS), "entity_type") == [("pinned_post",)]
 
 
+def test_a_deleted_post_that_once_waited_does_not_come_back(warehouse, example):
+    events = mix_entities(example)
+    load_events(warehouse, events.where("entity_type = 'post'"), 1, (USER, POST))
+    load_events(warehouse, events.where("entity_type = 'user'"), 2, (USER, POST))
+    delete_cascading(warehouse, {POST: example[POST].where("post_id <> 'p6'")})
+    load_events(warehouse, events.where("false"), 3, (USER, POST))
+    assert rows_of(warehouse.read(DETAIL[POST]), "post_id") == [("p6",)]
+
+
 def test_a_stream_stores_one_admissible_row_for_every_accepted_key(spark, small_data):
     admissible = " UNION ALL ".join(
         f"SELECT '{name}', {name}_id, raw_id FROM accepted_status_{name}s WHERE fault IS NULL"
@@ -81,7 +90,10 @@ def test_rejected_rows_are_quarantined_once_with_their_fields(warehouse, example
 def test_a_later_row_can_take_the_key_of_a_waiting_one(spark, tmp_path):
     data = write_tables(
         tmp_path,
-        raw_users=[(1, "early", "", at("01-01"), at("01-01")), (2, "late", "", at("01-01"), at("01-01 00:20:00.000001"))],
+        raw_users=[
+            (1, "early", "", at("01-01"), at("01-01")),
+            (2, "late", "", at("01-01"), at("01-01 00:20:00.000001")),
+        ],
         raw_posts=[
             (1, "taken", "late", "", at("01-01"), at("01-01 00:01")),
             (2, "waits", "late", "", at("01-01"), at("01-01 00:01")),

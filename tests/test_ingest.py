@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 
 import pytest
 
+from kithmart import Warehouse
 from kithmart.entities import ENTITIES, EVENT_TYPES
 from kithmart.ingest import queries
 from kithmart.ingest.landing import drain_topics, ingest_file_stream, ingest_folder, run_totals, topic_progress
@@ -137,6 +138,19 @@ def test_recorded_files_are_skipped_and_failed_ones_retried(warehouse, tmp_path)
     assert {path.name for path in (tmp_path / "bucket").iterdir()} == files.keys()
 
 
+def test_a_large_json_lines_file_is_split_and_keeps_its_order(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    warehouse = Warehouse(session, str(tmp_path / "warehouse"))
+    content = b"".join(b'{"type": "user", "n": %d}\r\n7\n\n\xff broken\n' % n for n in range(1000))
+    bucket = put(tmp_path / "bucket", {"large": content, "junk": b"junk"})
+    report = ingest_folder(warehouse, bucket, json_lines=True)
+    assert rows_of(report) == [("junk", "empty", 0, 0), ("large", "processed", 2000, 1000)]
+    assert rows_of(ingest_folder(warehouse, bucket, json_lines=True), "status") == [("empty",), ("skipped",)]
+    landed = rows_of(warehouse.read(RAW_EVENTS), "delivery.position", "int(get_json_object(event_json, '$.n'))")
+    assert landed == [(2 * n, n) for n in range(1000)]
+
+
 def test_a_stop_before_the_ledger_lands_no_file_twice(warehouse, tmp_path):
     bucket = put(tmp_path / "bucket", {"a": EVENT})
     with stop_before_writing(PROCESSED_OBJECTS):
@@ -166,7 +180,8 @@ def test_published_messages_parse_back_to_their_rows(spark, small_data):
     for message in published:
         event = expected[message.topic, message.raw_id]
         assert json.loads(message.payload) == event
-        assert (message.event_type, message.time_text) == (event["type"], event.get("created_at", event.get("joined_at")))
+        assert message.event_type == event["type"]
+        assert message.time_text == event.get("created_at", event.get("joined_at"))
 
 
 def test_an_export_splits_large_days_and_is_repeatable(spark, tiny_data, tmp_path):

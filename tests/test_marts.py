@@ -8,6 +8,7 @@ from kithmart.functions.times import DayRange
 from kithmart.marts.activity import platform_stats
 from kithmart.marts.friendship import degree_spans
 from kithmart.marts.publish import backfill, publish_marts, restate_platform_stats
+from kithmart.sources.tables import schema_text
 from kithmart.warehouse.maintenance import replace_days
 from kithmart.warehouse.tables import COMMUNITY_STATS, GRAPH_STATS, MARTS, PLATFORM_STATS, USER_CENTRALITY
 from tests.support import data_files, frame, rows_of
@@ -66,12 +67,17 @@ def test_a_backfill_repairs_only_what_is_missing_or_partial(warehouse, example_d
     without_friends, first, partial, last = DayRange.of("2024-02-29", "2024-03-03").dates()
     publish_marts(warehouse, example_detail, without_friends, partial)
     publish_marts(warehouse, example_detail, last, marts=[PLATFORM_STATS])
-    half = frame(warehouse.spark, [(partial, "u1", 1, 1.0)], "dt date, user_id string, degree long, degree_centrality double")
+    half = frame(warehouse.spark, [(partial, "u1", 1, 1.0)], schema_text(USER_CENTRALITY.columns))
     replace_days(warehouse, USER_CENTRALITY, half, [partial])
     untouched = data_files(warehouse, PLATFORM_STATS)
 
     filled = backfill(warehouse, example_detail, without_friends, last)
-    assert filled == {PLATFORM_STATS: [], COMMUNITY_STATS: [last], GRAPH_STATS: [last], USER_CENTRALITY: [partial, last]}
+    assert filled == {
+        PLATFORM_STATS: [],
+        COMMUNITY_STATS: [last],
+        GRAPH_STATS: [last],
+        USER_CENTRALITY: [partial, last],
+    }
     assert data_files(warehouse, PLATFORM_STATS) == untouched
     assert rows_of(warehouse.read(USER_CENTRALITY), "dt") == sorted([(first,), (partial,), (last,)] * 2)
     assert not any(backfill(warehouse, example_detail, without_friends, last).values())

@@ -49,10 +49,12 @@ def hits_over_popularity(recommended, ties) -> float:
 
 def test_churn_is_predicted_from_the_past_alone(spark, small_data, tmp_path):
     scored = rows_of(queries.predict_churn(spark, small_data))
-    assert area_under_curve(*([score for _, churned, score in scored if churned is lost] for lost in (True, False))) >= 0.7
+    left, stayed = ([score for _, churned, score in scored if churned is outcome] for outcome in (True, False))
+    assert area_under_curve(left, stayed) >= 0.7
 
     tables = ("raw_posts", "raw_comments", "raw_reactions")
-    actions = [row for name in tables for row in read_table(small_data, name) if None not in (row["user_id"], row["created_at"])]
+    rows = [row for name in tables for row in read_table(small_data, name)]
+    actions = [row for row in rows if None not in (row["user_id"], row["created_at"])]
     before = {row["user_id"] for row in actions if at("08-02") <= row["created_at"] < CUTOFF}
     after = {row["user_id"] for row in actions if CUTOFF <= row["created_at"] < at("10-01")}
     assert [row[:2] for row in scored] == sorted((user, user not in after) for user in before)
@@ -63,7 +65,7 @@ def test_churn_is_predicted_from_the_past_alone(spark, small_data, tmp_path):
 
 def test_friend_predictions_beat_popularity_without_seeing_the_future(spark, small_data, tmp_path):
     rows = [row for row in read_table(small_data, "raw_friends") if None not in row.values()]
-    pairs = [(row["user_id"], row["friend_id"], row["created_at"]) for row in rows if row["user_id"] != row["friend_id"]]
+    pairs = [(a, b, time) for _, a, b, time, _ in map(dict.values, rows) if a != b]
     predicted = rows_of(queries.predict_friend_links(spark, small_data))
     assert hits_over_popularity(predicted, pairs + [(b, a, time) for a, b, time in pairs]) >= 2
     past = cut_at(CUTOFF, small_data, tmp_path, "raw_friends")
@@ -73,13 +75,15 @@ def test_friend_predictions_beat_popularity_without_seeing_the_future(spark, sma
 def test_community_recommendations_beat_popularity_without_seeing_the_future(spark, small_data, tmp_path):
     rows = [row for row in read_table(small_data, "raw_group_members") if None not in row.values()]
     recommended = rows_of(queries.recommend_communities(spark, small_data))
-    assert hits_over_popularity(recommended, [(row["user_id"], row["community_id"], row["joined_at"]) for row in rows]) > 1
+    ties = [(row["user_id"], row["community_id"], row["joined_at"]) for row in rows]
+    assert hits_over_popularity(recommended, ties) > 1
     past = cut_at(CUTOFF, small_data, tmp_path, "raw_group_members")
     assert rows_of(queries.recommend_communities(spark, past)) == [(*row[:4], False) for row in recommended]
 
 
 def test_everyone_eligible_is_offered_when_there_is_little_to_learn_from(spark, tmp_path):
-    data = write_tables(tmp_path, raw_friends=landed(("a", "b", at("08-20")), ("c", "", at("08-21")), ("a", None, None)))
+    friends = landed(("a", "b", at("08-20")), ("c", "", at("08-21")), ("a", None, None))
+    data = write_tables(tmp_path, raw_friends=friends)
     offered = rows_of(queries.predict_friend_links(spark, data), "user_id", "candidate_id")
     assert offered == sorted(pair for one in "ab" for other in ("c", "") for pair in ((one, other), (other, one)))
 
@@ -89,9 +93,10 @@ def test_engagement_is_forecast_from_what_came_before_the_post(spark, large_data
     actual, predicted = np.log1p([row[1] for row in forecast]), np.array([row[2] for row in forecast])
     assert np.mean((actual - predicted) ** 2) <= 0.9 * actual.var()
 
-    past = cut_at(at("09-10 12:00"), large_data, tmp_path, "raw_posts", "raw_comments", "raw_reactions")
+    moment = at("09-10 12:00")
+    past = cut_at(moment, large_data, tmp_path, "raw_posts", "raw_comments", "raw_reactions")
     (tmp_path / "raw_posts.parquet").write_bytes(Path(large_data, "raw_posts.parquet").read_bytes())
-    later = {row["post_id"] for row in read_table(past, "raw_posts") if (row["created_at"] or CUTOFF) > at("09-10 12:00")}
+    later = {row["post_id"] for row in read_table(past, "raw_posts") if (row["created_at"] or CUTOFF) > moment}
     unaware = rows_of(queries.predict_post_engagement(spark, past))
     assert [row[::2] for row in unaware if row[0] not in later] == [row[::2] for row in forecast if row[0] not in later]
 
@@ -109,7 +114,8 @@ def test_segments_are_tight_and_users_sit_in_the_nearest(spark, small_data):
 @pytest.mark.parametrize("sizes, used", [([1, 1, 2], 2), ([1, 1, 1, 2, 3, 4, 50], 4)])
 def test_as_many_segments_as_possible_are_used(spark, tmp_path, sizes, used):
     posts = [(f"{user} {n}", f"u{user}", "", at("07-01")) for user, size in enumerate(sizes) for n in range(size)]
-    assigned = set(rows_of(queries.segment_users(spark, write_tables(tmp_path, raw_posts=landed(*posts))), "posts", "segment"))
+    data = write_tables(tmp_path, raw_posts=landed(*posts))
+    assigned = set(rows_of(queries.segment_users(spark, data), "posts", "segment"))
     assert len(assigned) == len(set(sizes))
     assert {segment for _, segment in assigned} == set(range(used))
 

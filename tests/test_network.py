@@ -19,12 +19,14 @@ def made_up_friendships() -> list[tuple]:
     """Three overlapping hubs, random ties, a clique, a long tail, islands and unusable rows."""
     generator = random.Random(7)
     users = [f"user_{n}" for n in range(60)]
-    rows = [(hub, user) for hub, size in (("hub", 55), ("user_5", 30), ("Hub", 25)) for user in generator.sample(users, size)]
+    hubs = {"hub": 55, "user_5": 30, "Hub": 25}
+    rows = [(hub, user) for hub, size in hubs.items() for user in generator.sample(users, size)]
     rows += [tuple(generator.sample(users, 2)) for _ in range(50)]
     rows += combinations(users[:6], 2)
     rows += pairwise(["user_9", *[f"tail_{n}" for n in range(9)]])
     rows += [(twin, user) for twin in ("twin_a", "twin_b") for user in users[20:40]]
-    return rows + [("", " "), ("é", "z"), ("z", "é"), ("z", "🙂"), ("alone", "alone"), (None, "user_1"), ("user_1", None)]
+    rows += [("", " "), ("é", "z"), ("z", "é"), ("z", "🙂")]
+    return rows + [("alone", "alone"), (None, "user_1"), ("user_1", None)]
 
 
 def friends_by_user(rows) -> dict[str, set[str]]:
@@ -132,8 +134,8 @@ def test_the_friends_of_hubs_are_not_paired_up(spark):
 
 @pytest.mark.parametrize("hub_degree", [6, 1000])
 def test_no_similar_pair_is_missed(spark, hub_degree):
-    eligible = sorted(user for user in FRIENDS if len(FRIENDS[user]) >= 3)
-    compared = [(a, b, len(FRIENDS[a] & FRIENDS[b]), len(FRIENDS[a] | FRIENDS[b])) for a, b in combinations(eligible, 2)]
+    eligible = combinations(sorted(user for user in FRIENDS if len(FRIENDS[user]) >= 3), 2)
+    compared = [(a, b, len(FRIENDS[a] & FRIENDS[b]), len(FRIENDS[a] | FRIENDS[b])) for a, b in eligible]
     expected = [(a, b, shared, shared / union) for a, b, shared, union in compared if 2 * shared >= union]
     assert ("twin_a", "twin_b", 20, 1.0) in expected
     assert rows_of(similar_users(pairs_of(spark, ROWS), hub_degree=hub_degree)) == expected

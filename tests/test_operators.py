@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from kithmart.operators.combine import absent_from, lookup
 from kithmart.operators.overlap import shared_counts
 from kithmart.operators.ranking import count_up_to, exact_percentiles, first_per_key, number_rows, running_sums
-from kithmart.session import apply_defaults, in_parallel, scratch_folder
+from kithmart.session import apply_defaults, in_parallel, scratch_folder, scratch_scope
+from kithmart.sources.files import Folder
 from tests.support import frame, plan_of, rows_of
 
 
@@ -49,7 +50,8 @@ def test_nulls_count_as_equal_when_looking_for_absent_rows(spark):
 
 def test_running_sums_carry_across_bands(spark):
     amounts = [None if n % 7 == 0 else n for n in range(60)]
-    rows = frame(spark, [(key, n, amount) for key in "ab" for n, amount in enumerate(amounts)], "k string, n int, x int")
+    values = [(key, n, amount) for key in "ab" for n, amount in enumerate(amounts)]
+    rows = frame(spark, values, "k string, n int, x int")
     summed = running_sums(rows, ["k"], F.expr("n DIV 8"), ["n"], {"total": "x"})
     totals = list(accumulate(amount or 0 for amount in amounts))
     assert rows_of(summed, "k", "n", "total") == [(key, n, total) for key in "ab" for n, total in enumerate(totals)]
@@ -67,7 +69,8 @@ def test_counting_up_crosses_block_borders(spark):
 
 
 def test_percentiles_are_values_of_the_data(spark):
-    histogram = frame(spark, [("k", None, 99), ("k", 1, 5), ("k", 70_000, 4), ("k", 10**9, 1)], "k string, v long, n long")
+    values = [("k", None, 99), ("k", 1, 5), ("k", 70_000, 4), ("k", 10**9, 1)]
+    histogram = frame(spark, values, "k string, v long, n long")
     percentiles = exact_percentiles(histogram, ["k"], "v", "n", {"p50": 50, "p51": 51, "p90": 90, "p91": 91})
     assert rows_of(percentiles) == [("k", 1, 70_000, 70_000, 10**9)]
 
@@ -76,9 +79,11 @@ def test_percentiles_are_values_of_the_data(spark):
 def test_shared_counts_do_not_depend_on_the_tiling(spark, tile_size):
     generator = random.Random(1)
     holders = [range(30), range(30), [3], *[sorted(generator.sample(range(30), 5)) for _ in range(20)]]
-    rows = frame(spark, [(owner, item) for item, owners in enumerate(holders) for owner in owners], "owner int, item int")
+    values = [(owner, item) for item, owners in enumerate(holders) for owner in owners]
+    rows = frame(spark, values, "owner int, item int")
     expected = Counter(pair for owners in holders for pair in combinations(owners, 2))
-    assert rows_of(shared_counts(rows, "owner", "item", tile_size)) == sorted((*pair, n) for pair, n in expected.items())
+    counted = shared_counts(rows, "owner", "item", tile_size)
+    assert rows_of(counted) == sorted((*pair, n) for pair, n in expected.items())
 
 
 def test_a_job_does_not_start_if_its_prerequisite_fails(spark):
@@ -93,6 +98,15 @@ def test_a_job_does_not_start_if_its_prerequisite_fails(spark):
     assert sorted(started) == [0, 1]
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark, tmp_path):
+    outside = scratch_folder(spark, "test")
+    with scratch_scope():
+        inside = in_parallel(spark, lambda purpose: scratch_folder(spark, purpose), ["one", "two"])
+    assert outside.exists() and not any(folder.exists() for folder in inside)
+    with pytest.raises(PermissionError):
+        Folder(spark, str(tmp_path)).discard()
+
+
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or tempfile.gettempdir()
     assert scratch_folder(spark, "test").path.startswith(shared)

@@ -50,8 +50,8 @@ def test_times_in_every_form_become_utc(spark):
         (20_000_000_000, datetime(2603, 10, 11, 11, 33, 20)),
         (-1, datetime(1969, 12, 31, 23, 59, 59)),
     ]
-    invalid = ["2024", "2024-01-01", "2024-02-30 00:00:00", "2024-01-01 24:00:00", "2024-01-01 00:00:00\n", "1704067200"]
-    invalid += ["2024-01-01 00:00:00.1234567", "2024-01-01 00:00:00+25:00", "", None, True, [1], {}, 1e30]
+    invalid = ["2024", "2024-01-01", "2024-02-30 00:00:00", "2024-01-01 24:00:00", "2024-01-01 00:00:00\n"]
+    invalid += ["2024-01-01 00:00:00.1234567", "2024-01-01 00:00:00+25:00", "1704067200", "", None, True, [1], {}, 1e30]
     cases += [(value, None) for value in invalid]
     events = [{"type": "user", "user_id": "u", "name": "", "created_at": value} for value, _ in cases]
     assert parsed(spark, events, "created_at", "bad_field") == [

@@ -9,15 +9,16 @@ from kithmart.detail.incremental import load_new_batches, mix_entities
 from kithmart.detail.load import load_layer, read_detail
 from kithmart.entities import ACTIVITY, EVENT_COLUMNS, USER, with_ancestors
 from kithmart.functions.times import DayRange
-from kithmart.ingest.landing import ingest_folder
+from kithmart.ingest.landing import ingest_folder, land_tables
 from kithmart.ingest.outbound import FILE_ENTITIES, export_batches, publish_events
 from kithmart.marts.activity import platform_stats
 from kithmart.marts.reports import daily_overview
-from kithmart.plans.pipeline import run_pipeline
+from kithmart.plans.pipeline import run_pipeline, sync_new_rows
 from kithmart.sources.brokers import FolderBroker
 from kithmart.sources.buckets import read_bucket
+from kithmart.sources.tables import SourceTables
 from kithmart.warehouse.tables import DETAIL, EDGES, GRAPH_STATS, LOADED_BATCHES, PROCESSED_OBJECTS, RAW_EVENTS
-from tests.support import plan_of, rows_of, stop_before_writing
+from tests.support import at, landed, plan_of, rows_of, stop_before_writing, write_tables
 from tests.worked_example import ROWS, write_example
 
 DAY = date(2024, 3, 30)
@@ -27,7 +28,7 @@ def overview(warehouse):
     return rows_of(daily_overview(warehouse), "dt", "dau", "wau", "mau", "new_members", "total_friendships")
 
 
-def test_published_events_come_back_as_the_same_tables_despite_stops(spark, warehouse, example, example_detail, tmp_path):
+def test_published_events_come_back_unchanged_despite_stops(spark, warehouse, example, example_detail, tmp_path):
     broker = FolderBroker(spark, str(tmp_path / "topics"))
     publish_events(broker, example)
     export_batches({entity: example[entity] for entity in FILE_ENTITIES}, str(tmp_path / "bucket"))
@@ -61,6 +62,21 @@ def test_a_batch_that_is_still_being_landed_is_loaded_only_when_it_is_whole(ware
     assert rows_of(warehouse.read(DETAIL[USER]), "user_id") == [("a",), ("b",)]
 
 
+def test_a_reaction_gets_its_edge_when_its_target_arrives_in_a_later_run(spark, warehouse, tmp_path):
+    deliveries = {
+        "first": {
+            "raw_users": landed(("u", "", at("01-01"))),
+            "raw_reactions": landed(("r", "u", "post", "p", "wow", at("01-03"))),
+        },
+        "second": {"raw_posts": landed(("p", "u", "", at("01-02")))},
+    }
+    for name, tables in deliveries.items():
+        land_tables(warehouse, SourceTables(spark, write_tables(tmp_path / name, **tables)).landed_layer(), name)
+        load_new_batches(warehouse)
+        sync_new_rows(warehouse)
+    assert rows_of(warehouse.read(EDGES), "rel", "src", "dst") == [("POSTED", "u", "p"), ("REACTED", "u", "p")]
+
+
 def test_the_commands_build_and_maintain_a_warehouse(spark, tmp_path, capsys):
     location = str(tmp_path / "warehouse")
 
@@ -68,7 +84,7 @@ def test_the_commands_build_and_maintain_a_warehouse(spark, tmp_path, capsys):
         main(["--warehouse", location, *map(str, arguments)], spark)
         return json.loads(capsys.readouterr().out or "null")
 
-    run("init")
+    run("--buckets", 3, "init")
     run("land-tables", write_example(tmp_path / "tables"), "--batch", "history")
     assert run("load") == {"batches": ["history"]}
     assert run("load") == {"batches": []}
@@ -76,6 +92,7 @@ def test_the_commands_build_and_maintain_a_warehouse(spark, tmp_path, capsys):
     run("marts", "--first", DAY)
     assert overview(Warehouse(spark, location)) == [(DAY, 2, 3, 5, 1, 2)]
     assert set(run("backfill", "--first", "2024-03-29", "--last", "2024-03-31").values()) == {2}
+    assert run("restate", "--landed-since", "2024-01-01") == []
 
     run("export", tmp_path / "bucket")
     assert run("ingest-bucket", tmp_path / "bucket")["rows_inserted"] == 5

@@ -114,6 +114,20 @@ def test_files_that_a_killed_writer_left_pending_are_not_committed(warehouse):
     assert rows_of(warehouse.read(PLAIN)) == [(MON, "a", 1), (TUE, "b", 2)]
 
 
+def test_a_bucketed_table_is_joined_in_place_also_after_compaction(spark, tmp_path):
+    table = Table("test", "bucketed", COLUMNS, partitioned_by=("dt",), bucketed_by=("name",))
+    warehouse = Warehouse(spark, str(tmp_path), buckets=3)
+    names = spark.range(300).selectExpr(f"DATE '{MON}' AS dt", "string(id) AS name", "id AS amount")
+    for part in ("amount < 100", "amount > 100"):
+        warehouse.append(table, names.where(part))
+    compact(warehouse, table)
+    reopened = with_fresh_catalog(warehouse)
+    assert rows_of(file_counts(reopened, table), "files") == [(3,)]
+    missing = names.join(reopened.read(table).hint("merge"), "name", "left_anti")
+    assert plan_of(missing).count("hashpartitioning") == 1
+    assert rows_of(missing, "name") == [("100",)]
+
+
 def test_clustered_files_are_sorted(spark, warehouse):
     shuffled = spark.range(5000).selectExpr(f"DATE '{MON}' + int(id % 3) AS dt", "sha1(string(id)) AS name", "id AS amount")
     append_clustered(warehouse, DAILY, shuffled, sort_by=["name"])
