@@ -91,23 +91,23 @@ def arrival_lags(landed: Layer) -> DataFrame:
 def hot_targets(reactions: DataFrame, share: float = 0.002) -> DataFrame:
     """Every target with at least ``share`` of the reactions, and none with under half of that, in one pass.
 
-    A frequent-items sketch with m counters is off by less than 3.5 / m of the rows, here under a quarter of ``share``.
-    Cutting at three quarters of it therefore separates the two cases.
+    Each group of tasks reports its most frequent targets, and the reports are added up. A sketch with m counters is off
+    by less than 3.5 / m of its rows, and a target outside the top k has at most 1 / k of them. Together that is under a
+    quarter of ``share``, so cutting at three quarters of it separates the two cases.
     """
-    counters = math.ceil(16 / share)
     # The length prefix keeps the pair apart whatever characters it holds.
     items = reactions.dropna(subset=["target_type", "target_id"]).selectExpr(
         "concat(length(target_type), ':', target_type, target_id) AS item",
         f"spark_partition_id() DIV {MERGE_FAN_IN} AS merge_group",
     )
-    partial = items.groupBy("merge_group").agg(
-        F.expr(f"approx_top_k_accumulate(item, {counters}) AS sketch"), F.expr("count(*) AS total")
-    )
-    merged = partial.agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(total) AS total"))
+    frequent = F.expr(f"approx_top_k(item, {math.ceil(8 / share)}, {math.ceil(32 / share)}) AS frequent")
+    reports = materialize(items.groupBy("merge_group").agg(frequent, F.expr("count(*) AS total")))
+    (total,) = reports.agg(*totals("total")).first()
     return (
-        merged.where("total > 0")
-        .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))")
-        .where(f"count >= {0.75 * share} * total")
-        .selectExpr("count", "int(split_part(item, ':', 1)) AS cut", "substr(item, instr(item, ':') + 1) AS pair")
-        .selectExpr("left(pair, cut) AS target_type", "substr(pair, cut + 1) AS target_id", "count AS reactions")
+        reports.selectExpr("inline(frequent)")
+        .groupBy("item")
+        .agg(F.sum("count").alias("reactions"))
+        .where(F.col("reactions") >= 0.75 * share * total)
+        .selectExpr("reactions", "int(split_part(item, ':', 1)) AS cut", "substr(item, instr(item, ':') + 1) AS pair")
+        .selectExpr("left(pair, cut) AS target_type", "substr(pair, cut + 1) AS target_id", "reactions")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kithmart.audits.landed import broken_references, conflicting_keys, missing_targets, premature_events
-from kithmart.audits.transports import field_inventory, reconcile
+from kithmart.audits.transports import events_lost_to_rewrites, field_inventory, reconcile
 from kithmart.entities import ACTIVITY, COMMENT, LIKE, POST, REACTION, USER
 from kithmart.operators.lineage import spread
 from kithmart.sources.buckets import latest_states
@@ -38,6 +38,11 @@ def transport_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(spread(tables.messages()), latest_states(tables.object_states()))
 
 
+def rewritten_file_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that producers added to files after those had been ingested, and that must be sent again."""
+    return events_lost_to_rewrites(SourceTables(spark, data_dir).object_states())
+
+
 def event_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON kinds in the topics' events, to catch new and mistyped fields."""
     return field_inventory(spread(SourceTables(spark, data_dir).messages()))

@@ -1,6 +1,6 @@
 """DuckDB statements of what the queries in this package return."""
 
-from kithmart.sources.sql import FILE_STATES, KEPT, SHAPES, TOPIC_EVENTS, fields_of, json_field
+from kithmart.sources.sql import FILE_STATES, KEPT, KNOWN_TYPES, SHAPES, TOPIC_EVENTS, fields_of, json_field
 
 
 def _key_fields(table: str) -> list[str]:
@@ -32,7 +32,8 @@ GROUP BY ALL
 
 KEY_COLLISION_AUDIT_SQL = f"WITH {KEPT}" + " UNION ALL ".join(
     f"""
-    SELECT '{shape.event_type}' AS entity_type, {_key_fields(table)[0]} AS key_1, {[*_key_fields(table), "''"][1]} AS key_2,
+    SELECT '{shape.event_type}' AS entity_type, {_key_fields(table)[0]} AS key_1,
+        {[*_key_fields(table), "''"][1]} AS key_2,
         count(*) AS deliveries, count(DISTINCT content) AS variants, min(raw_id) AS first_raw_id,
         count(*) FILTER (content <> first_content) AS conflicting
     FROM (
@@ -76,6 +77,18 @@ SELECT entity_type, key_1, key_2, count(topic) AS topic_copies, count(*) - count
 FROM ({_KEYS_ON_BOTH_SIDES}) WHERE key_1 IS NOT NULL AND key_2 IS NOT NULL GROUP BY entity_type, key_1, key_2
 """
 
+REWRITTEN_FILE_LOSSES_SQL = f"""
+WITH {FILE_STATES},
+consumed AS (
+    SELECT object_key, first(items ORDER BY modified_at) AS items
+    FROM file_states WHERE events > 0 GROUP BY object_key),
+lost AS (
+    SELECT object_key, json(event)::VARCHAR AS event FROM file_events
+    EXCEPT ALL SELECT object_key, json(unnest(items))::VARCHAR FROM consumed)
+SELECT object_key, json_extract_string(event, '$.type') AS entity_type, count(*) AS lost_events
+FROM lost WHERE entity_type IN {KNOWN_TYPES} GROUP BY ALL
+"""
+
 _DECLARED_FIELDS = " ".join(f"WHEN '{shape.event_type}' THEN {fields_of(table)}" for table, shape in SHAPES.items())
 EVENT_SCHEMA_DRIFT_SQL = f"""
 WITH {TOPIC_EVENTS},

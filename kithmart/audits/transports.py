@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from kithmart.audits.landed import key_pair
 from kithmart.entities import ENTITIES
 from kithmart.functions.events import json_kind, member, strict_string
+from kithmart.functions.measures import totals
 from kithmart.ingest.outbound import FILE_ENTITIES
 from kithmart.ingest.parsing import route_file_items, route_messages, split_files
+from kithmart.operators.combine import union_all
+from kithmart.operators.lineage import materialize
+from kithmart.operators.ranking import first_per_key
+from kithmart.sources.buckets import latest_states
 
 
 def reconcile(messages: DataFrame, files: DataFrame) -> DataFrame:
@@ -36,6 +41,21 @@ def reconcile(messages: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def events_lost_to_rewrites(sightings: DataFrame) -> DataFrame:
+    """Per file and type, the events that the file holds now but lacked when it was first readable.
+
+    The ledger knows a file by its key alone, so ingestion that keeps up with the bucket never sees these.
+    """
+    states = materialize(split_files(sightings.distinct()))
+    consumed = first_per_key(states.where("array_size(items) > 0"), ["object_key"], ["modified_at"])
+    copies = union_all(
+        route_file_items(files).selectExpr("object_key", "entity_type", "event_json", f"{sign} AS copies")
+        for files, sign in ((latest_states(states), 1), (consumed, -1))
+    )
+    added = copies.groupBy("object_key", "entity_type", "event_json").agg(*totals("copies")).where("copies > 0")
+    return added.groupBy("object_key", "entity_type").agg(F.sum("copies").alias("lost_events"))
+
+
 def field_inventory(messages: DataFrame) -> DataFrame:
     """Per event type, the top-level members and JSON kinds that occur, when, and whether the field is declared."""
     members = route_messages(messages).selectExpr(

@@ -25,11 +25,11 @@ WITH {TOPIC_EVENTS}
 SELECT topic, entity_type, count(*) AS events, max(sent_at) AS last_sent_at FROM topic_events GROUP BY ALL
 """
 
+_BAD_FIELDS = " ".join(f"WHEN '{shape.event_type}' THEN {bad_json_field(table)}" for table, shape in SHAPES.items())
 PARSE_TOPIC_EVENTS_SQL = f"""
 WITH {TOPIC_EVENTS}, {typed_views("topic_events")}
 SELECT topic, partition_no, offset_no, entity_type,
-    CASE entity_type {" ".join(f"WHEN '{shape.event_type}' THEN {bad_json_field(table)}" for table, shape in SHAPES.items())}
-    END AS bad_field,
+    CASE entity_type {_BAD_FIELDS} END AS bad_field,
     user_id, friend_id, community_id, post_id, comment_id, media_id, like_id, reaction_id, name, title, text,
     media_type, url, attached_to_post, target_type, target_id, reaction, coalesce(created_at, joined_at) AS event_time
 FROM ({" UNION ALL BY NAME ".join(f"SELECT * FROM typed_{table}" for table in SHAPES)})

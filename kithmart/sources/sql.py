@@ -196,6 +196,7 @@ def typed_views(events: str) -> str:
         f"""typed_{table} AS (
             SELECT * EXCLUDE (event, bad_field),
                 {", ".join(f"if(bad_field IS NULL, {json_field(name)}, NULL) AS {name}" for name in fields_of(table))}
-            FROM (SELECT *, {bad_json_field(table)} AS bad_field FROM {events} WHERE entity_type = '{shape.event_type}'))"""
+            FROM (SELECT *, {bad_json_field(table)} AS bad_field
+                FROM {events} WHERE entity_type = '{shape.event_type}'))"""
         for table, shape in SHAPES.items()
     )

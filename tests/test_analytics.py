@@ -103,6 +103,10 @@ def test_hot_targets(spark, large_data):
         assert abs(estimate - exact[target]) <= 0.001 * exact.total() <= exact[target]
 
 
+def test_no_reactions_give_no_hot_targets(spark, tmp_path):
+    assert rows_of(queries.approx_hot_targets(spark, write_tables(tmp_path))) == []
+
+
 def test_hot_targets_with_odd_ids_stay_apart(spark, tmp_path):
     targets = [("", "1:ab"), ("a", "b"), ("ab", ""), ("🙂:", ":")]
     data = write_tables(tmp_path, raw_reactions=landed(*[("r", "u", *target, "wow", None) for target in targets]))

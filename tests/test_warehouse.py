@@ -9,12 +9,13 @@ from kithmart.sources.databases import Database, ExternalTable
 from kithmart.sources.files import Folder
 from kithmart.warehouse.maintenance import append_clustered, collapse_versions, compact, file_counts, replace_days
 from kithmart.warehouse.tables import Table
-from tests.support import Stop, at, data_files, frame, ordered, rows_of
+from tests.support import Stop, at, data_files, frame, ordered, plan_of, rows_of
 
 MON, TUE, WED = (date(2024, 7, day) for day in (1, 2, 3))
 COLUMNS = {"dt": "date", "name": "string", "amount": "bigint"}
 DAILY = Table("test", "daily", COLUMNS, key=("dt", "name"), partitioned_by=("dt",))
 PLAIN = Table("test", "plain", COLUMNS, key=("dt", "name"))
+SCATTERED = ("sha1(string(id)) AS name", "id AS amount")
 either_layout = pytest.mark.parametrize("table", [DAILY, PLAIN], ids=lambda table: table.name)
 
 
@@ -78,7 +79,7 @@ def test_a_stopped_compaction_loses_and_doubles_nothing(warehouse, table, monkey
 
 
 def test_compaction_respects_the_target_size_and_skips_tidy_days(spark, warehouse):
-    busy_day = spark.range(0, 40_000, 1, 8).selectExpr(f"DATE '{MON}' AS dt", "sha1(string(id)) AS name", "id AS amount")
+    busy_day = spark.range(0, 40_000, 1, 8).selectExpr(f"DATE '{MON}' AS dt", *SCATTERED)
     warehouse.append(DAILY, busy_day.union(rows(warehouse, (TUE, "a", 1))))
     size = file_counts(warehouse, DAILY).where(f"dt = '{MON}'").first()["bytes"]
     compact(warehouse, DAILY, target_bytes=size // 3 + 1)
@@ -129,7 +130,7 @@ def test_a_bucketed_table_is_joined_in_place_also_after_compaction(spark, tmp_pa
 
 
 def test_clustered_files_are_sorted(spark, warehouse):
-    shuffled = spark.range(5000).selectExpr(f"DATE '{MON}' + int(id % 3) AS dt", "sha1(string(id)) AS name", "id AS amount")
+    shuffled = spark.range(5000).selectExpr(f"DATE '{MON}' + int(id % 3) AS dt", *SCATTERED)
     append_clustered(warehouse, DAILY, shuffled, sort_by=["name"])
     names = [pq.ParquetFile(path).read()["name"].to_pylist() for path in data_files(warehouse, DAILY)]
     assert sum(map(len, names)) == 5000
