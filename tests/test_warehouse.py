@@ -29,7 +29,8 @@ def with_fresh_catalog(warehouse):
 
 def test_created_tables_are_visible_to_sql_and_a_name_is_not_shared(spark, tmp_path):
     Warehouse(spark, str(tmp_path / "one"), "social").create()
-    assert {table.tableName for table in spark.sql("SHOW TABLES IN social_graph").collect()} == {"vertices", "edges"}
+    graph_tables = rows_of(spark.sql("SHOW TABLES IN social_graph"), "tableName")
+    assert graph_tables == [("edges",), ("synced_runs",), ("vertices",)]
     assert spark.table("social_dds.users").dtypes[:3] == [
         ("user_id", "string"),
         ("name", "string"),
