@@ -1,4 +1,7 @@
-"""Files of an object store as rows of ``object_key``, ``modified_at`` and ``content``."""
+"""Files of an object store as rows of ``object_key``, ``modified_at`` and ``content``.
+
+As everywhere in Spark, files of no length and names that start with ``_`` or ``.`` are not listed.
+"""
 
 from __future__ import annotations
 
@@ -16,12 +19,12 @@ SKIP_UNREADABLE = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
 def read_bucket(spark: SparkSession, folder: str, prefix: str = "", recursive: bool = True) -> DataFrame:
     """The files whose path within ``folder`` starts with ``prefix``. Content is read only if it is selected."""
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, **SKIP_UNREADABLE)
-    return _as_objects(reader.load(folder), Folder(spark, folder), prefix, recursive)
+    return _as_objects(reader.load(_narrowest(spark, folder, prefix)), Folder(spark, folder), prefix, recursive)
 
 
 def read_bucket_lines(spark: SparkSession, folder: str, prefix: str = "", recursive: bool = True) -> DataFrame:
     """Like ``read_bucket``, with a row per line. Large files are read in parallel; ``block`` orders their parts."""
-    lines = spark.read.options(recursiveFileLookup=True).text(folder)
+    lines = spark.read.options(recursiveFileLookup=True).text(_narrowest(spark, folder, prefix))
     lines = lines.selectExpr("CAST(value AS binary) AS content", "_metadata", "_metadata.file_block_start AS block")
     return _as_objects(lines, Folder(spark, folder), prefix, recursive, "block")
 
@@ -37,6 +40,12 @@ def latest_states(sightings: DataFrame) -> DataFrame:
     return first_per_key(sightings, ["object_key"], [F.desc("modified_at")])
 
 
+def _narrowest(spark: SparkSession, folder: str, prefix: str) -> str:
+    """The subfolder that the prefix names, so that the rest of the bucket is not listed."""
+    subfolder = Folder(spark, folder) / prefix.rpartition("/")[0]
+    return subfolder.path if subfolder.exists() else folder
+
+
 def _as_objects(files: DataFrame, bucket: Folder, prefix: str, recursive: bool, *carried: str) -> DataFrame:
     path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
     objects = files.select(

@@ -11,6 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from kithmart.entities import ENTITIES
+from kithmart.operators.lineage import materialize
 from kithmart.session import apply_defaults, in_parallel, scratch_folder
 from kithmart.sources.files import Folder
 from kithmart.sources.tables import schema_text
@@ -117,6 +118,7 @@ class Warehouse:
         elif stale == named and len(named) == 1:
             self._overwrite(table, rows, *named)
         else:
+            rows = materialize(rows)
             stale -= set(partitions_of(table, rows))
             rows.write.insertInto(name, overwrite=True)
             for partition in stale:
