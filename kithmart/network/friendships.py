@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -75,7 +76,7 @@ class Network:
         links = both_ways(pairs).selectExpr(node_of("user_id", seed), node_of("friend_id", seed)).toDF("src", "dst")
         return cls(nodes, materialize(links.hint("rebalance", "dst")), size)
 
-    @property
+    @cached_property
     def steps(self) -> DataFrame:
         """The links with ``step`` 1, and a loop with ``step`` 0 at every node.
 
@@ -88,5 +89,4 @@ class Network:
 
 def send(state: DataFrame, links: DataFrame, *also_on: str) -> DataFrame:
     """Copy each node's rows along its links. In the result, ``node`` is the receiver."""
-    delivered = lookup(links, state.withColumnRenamed("node", "src"), ["src", *also_on])
-    return delivered.withColumnRenamed("dst", "node")
+    return lookup(links.withColumnRenamed("dst", "node"), state.withColumnRenamed("node", "src"), ["src", *also_on])

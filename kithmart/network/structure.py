@@ -11,9 +11,9 @@ from kithmart.operators.combine import lookup
 from kithmart.operators.lineage import materialize
 
 CONTRACTION_RADIUS = 4
-SWEEPS_PER_JOB = 12
-# Within a job, a bound can be followed one by one for this many values from where it started.
-EXACT_RUNGS = 5
+QUICK_SWEEPS = 12
+# Between two full sweeps, the quick ones can lower a bound by this much.
+QUICK_DROP = 4
 
 
 def degree_profile(pairs: DataFrame) -> DataFrame:
@@ -80,22 +80,38 @@ def components(network: Network) -> DataFrame:
 def core_numbers(network: Network) -> DataFrame:
     """Per user, the largest k for which they are in a set whose members all have k friends inside it.
 
-    Every node holds an upper bound, at first its degree, and lowers it when too few neighbours have bounds as high.
-    When no bound moves any more, the bounds are the core numbers (Montresor, De Pellegrini and Miorandi, 2013).
-    If s neighbours reach t, the core number is at most max(t - 1, s). Nodes count neighbours at a fixed ladder of such
-    values instead of collecting them, so a hub is aggregated map-side like any other node.
+    Every node holds an upper bound, at first its degree, and lowers it to the largest k that k of its neighbours'
+    bounds reach. When no bound moves any more, the bounds are the core numbers (Montresor, De Pellegrini and Miorandi,
+    2013). Large drops come early; the long tail of small ones is followed with cheaper sweeps.
     """
-    ladder = [*(f"ceiling - {drop}" for drop in range(EXACT_RUNGS)), "ceiling - (ceiling >> 2)"]
-    ladder += [f"ceiling >> {halvings}" for halvings in (1, 2, 4)]
-    limits = [f"greatest(({rung}) - 1, count(IF(heard >= {rung}, 1, NULL)))" for rung in ladder]
-    lowered = [F.expr(f"least(ceiling, {', '.join(limits)}) AS bound"), F.expr("max(bound - heard) AS previous")]
-
     bounds = network.nodes.selectExpr("node", "degree AS bound")
     while True:
-        steps = materialize(lookup(network.steps, bounds.selectExpr("node AS dst", "bound AS ceiling"), "dst"))
-        for _ in range(SWEEPS_PER_JOB):
-            messages = send(bounds.select("node", "bound"), steps).selectExpr("*", "IF(step = 1, bound, 0) AS heard")
-            bounds = messages.groupBy("node", "ceiling").agg(*lowered)
-        bounds = materialize(bounds)
-        if bounds.where(f"bound < previous OR bound <= ceiling - {EXACT_RUNGS}").isEmpty():
+        swept = materialize(_full_sweep(network, bounds))
+        (largest_drop,) = swept.selectExpr("max(previous - bound)").first()
+        bounds = swept.drop("previous")
+        if not largest_drop:
             return network.nodes.join(bounds, "node").selectExpr("user_id", "degree", "bound AS core_number")
+        if largest_drop <= QUICK_DROP:
+            bounds = _quick_sweeps(network, bounds)
+
+
+def _full_sweep(network: Network, bounds: DataFrame) -> DataFrame:
+    """Neighbours are counted per bound, so a hub's window has at most one row for each different degree."""
+    histogram = send(bounds, network.steps).groupBy("node", "bound")
+    histogram = histogram.agg(F.expr("sum(step) AS neighbours"), F.expr("min(step) = 0 AS own"))
+    reaching = histogram.selectExpr("*", "sum(neighbours) OVER (PARTITION BY node ORDER BY bound DESC) AS reaching")
+    return reaching.groupBy("node").agg(
+        F.expr("max(bound) FILTER (WHERE own) AS previous"), F.expr("max(least(bound, reaching)) AS bound")
+    )
+
+
+def _quick_sweeps(network: Network, bounds: DataFrame) -> DataFrame:
+    """Count neighbours only at a few values under each bound: if s of them reach t, it is at most max(t - 1, s)."""
+    steps = materialize(lookup(network.steps, bounds.selectExpr("node AS dst", "bound AS ceiling"), "dst"))
+    limits = [
+        f"greatest(ceiling - {drop + 1}, sum(IF(ceiling - bound <= {drop}, step, 0)))" for drop in range(QUICK_DROP)
+    ]
+    lowered = F.expr(f"least(ceiling, {', '.join(limits)}) AS bound")
+    for _ in range(QUICK_SWEEPS):
+        bounds = send(bounds, steps).groupBy("node", "ceiling").agg(lowered).drop("ceiling")
+    return bounds

@@ -79,7 +79,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """Make a new folder that every executor can reach. It lasts until the application or the scratch scope ends."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not is_local(spark):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         shared = tempfile.gettempdir()
     folder = Folder(spark, shared) / f"kithmart-{purpose}-{uuid.uuid4().hex}"

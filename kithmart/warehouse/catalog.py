@@ -142,9 +142,11 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE {scaffold}")
         else:
             rows.write.partitionBy(*table.partitioned_by).parquet(version.path)
+        # If the switch fails, the table's next use opens it again and so finishes it.
         self._open_tables.discard(table)
         version.write_lines(COMPLETE, partitions)
-        self.table_name(table)
+        self._point_at(table, name, [version])
+        self._open_tables.add(table)
 
     def _scan(self, table: Table) -> DataFrame:
         name = self.table_name(table)
@@ -189,7 +191,8 @@ class Warehouse:
             )
         if not stored:
             return
-        if table.partitioned_by and not registered:
+        if table.partitioned_by:
+            # A writer may have stopped between committing a new partition's files and registering it.
             self.spark.catalog.recoverPartitions(name)
         numbers = sorted(map(_version_number, folder.glob(f"v*/{COMPLETE}")))
         self._point_at(table, name, [folder / f"v{number}" for number in (numbers[-1:] if registered else numbers)])

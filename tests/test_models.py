@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 
 from kithmart.models import queries
-from tests.support import at, landed, read_table, rows_of, write_tables
+from kithmart.sources.sql import ACTIVITY, KEPT
+from tests.support import at, landed, read_table, rows_of, run_sql, write_tables
 
 CUTOFF = at("09-01")
 
@@ -90,6 +91,13 @@ def test_everyone_eligible_is_offered_when_there_is_little_to_learn_from(spark,
 
 def test_engagement_is_forecast_from_what_came_before_the_post(spark, large_data, tmp_path):
     forecast = rows_of(queries.predict_post_engagement(spark, large_data))
+    responders = f"""WITH {KEPT}
+        SELECT p.post_id, count(DISTINCT r.user_id) FROM posts p LEFT JOIN (
+            SELECT post_id, user_id, created_at FROM raw_comments
+            UNION ALL SELECT target_id, user_id, created_at FROM raw_reactions WHERE target_type = 'post') r
+        ON r.post_id = p.post_id AND r.created_at >= p.created_at AND r.created_at < p.created_at + INTERVAL 24 HOURS
+        WHERE p.created_at::DATE BETWEEN '2024-09-01' AND '2024-09-29' GROUP BY p.post_id"""
+    assert [row[:2] for row in forecast] == run_sql(responders, large_data)[1]
     actual, predicted = np.log1p([row[1] for row in forecast]), np.array([row[2] for row in forecast])
     assert np.mean((actual - predicted) ** 2) <= 0.9 * actual.var()
 
@@ -103,6 +111,9 @@ def test_engagement_is_forecast_from_what_came_before_the_post(spark, large_data
 
 def test_segments_are_tight_and_users_sit_in_the_nearest(spark, small_data):
     users = rows_of(queries.segment_users(spark, small_data))
+    counts = ", ".join(f"count(*) FILTER (kind = '{kind}')" for kind in ("post", "comment", "reaction"))
+    statement = f"WITH {KEPT}, {ACTIVITY.format('')} SELECT user_id, {counts} FROM activity GROUP BY user_id"
+    assert [row[:4] for row in users] == run_sql(statement, small_data)[1]
     points, segments = np.log1p([row[1:4] for row in users]), np.array([row[4] for row in users])
     assert set(segments) == {0, 1, 2, 3}
     means = np.array([points[segments == segment].mean(axis=0) for segment in range(4)])
