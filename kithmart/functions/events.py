@@ -42,11 +42,23 @@ def sole_value(text: str) -> str:
     return f"transform({intact}, pair -> variant_get(pair, '$[0]'))"
 
 
+def array_elements(text: str) -> str:
+    """SQL for the elements of a text that is exactly one JSON array; null for any other text.
+
+    Each element is parsed on its own, so the array may be larger than a variant can be. The hash serves as in
+    ``sole_value``.
+    """
+    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    wrapped = f"from_json(concat('[', {text}, ',[', xxhash64({text}), ']]'), 'array<array<variant>>', {strict})"
+    intact = f"try_cast(get(get(pair, 1), 0) AS bigint) = xxhash64({text})"
+    return f"transform(array({wrapped}), pair -> IF({intact}, pair[0], NULL))[0]"
+
+
 def file_values(text: str) -> str:
     """SQL for the values of a file: an array's elements, a lone object, or else each line that is one value."""
-    whole = rf"IF({text} RLIKE r'^\s*[{{]', array(document), try_cast(document AS array<variant>))"
+    lone_value = f"get(transform({sole_value(text)}, lone -> array(lone)), 0)"
     by_line = rf"flatten(transform(split({text}, r'[\r\n]+'), line -> {sole_value('line')}))"
-    return f"coalesce(get(transform({sole_value(text)}, document -> {whole}), 0), {by_line})"
+    return f"coalesce({array_elements(text)}, {lone_value}, {by_line})"
 
 
 def event_type(value: str) -> str:

@@ -26,7 +26,7 @@ def route_messages(messages: DataFrame) -> DataFrame:
 
 def split_files(files: DataFrame, values_of: Callable[[str], str] = file_values) -> DataFrame:
     """Replace each file's content by ``items``, the type and text of every value in it; null if it is unreadable."""
-    item = f"named_struct('entity_type', {event_type('value')}, 'event_json', to_json(value))"
+    item = f"named_struct('entity_type', {event_type('value')}, 'event_json', coalesce(to_json(value), 'null'))"
     texts = files.withColumn("content", F.expr("try_validate_utf8(content)"))
     return texts.withColumn("items", F.expr(f"transform({values_of('content')}, value -> {item})")).drop("content")
 

@@ -9,7 +9,6 @@ from kithmart.entities import ACTIVITY, ENTITIES, POST
 from kithmart.functions.times import month_key
 from kithmart.ingest.landing import land_tables
 from kithmart.marts.activity import activity_of
-from kithmart.operators.lineage import spread
 from kithmart.sources.databases import Database, ExternalTable
 from kithmart.sources.tables import SourceTables
 from kithmart.warehouse.catalog import Warehouse
@@ -60,5 +59,5 @@ def external_database_copy(spark: SparkSession, data_dir: str, database: Databas
     posts = SourceTables(spark, data_dir).landed(POST)
     copy = ExternalTable(database, "raw_posts", dict(posts.dtypes), key="raw_id")
     copy.create()
-    copy.append(spread(posts))
+    copy.append(posts)
     return copy.read(["raw_id", *POST.fields])

@@ -88,6 +88,7 @@ def test_file_layouts(spark):
         (b"null", [None]),
         (b'"[1]"', ["[1]"]),
         (b'{"a": 1} junk', []),
+        *[(broken, []) for broken in (b'[{"a": }, 1]', b"[1,]", b"[1] junk", b"[1],[2]", b"['a']", b"[NaN]", b"[01]")],
         (b"[]", []),
         (b"", []),
         (b'{"a": 1}\n\xff', None),
