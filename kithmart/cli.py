@@ -11,11 +11,10 @@ from pyspark.sql import SparkSession
 from kithmart.detail.deletion import NOTICE_FIELDS, delete_cascading
 from kithmart.detail.incremental import load_new_batches
 from kithmart.detail.load import read_detail
-from kithmart.entities import ACTIVITY
 from kithmart.functions.times import before
 from kithmart.ingest.landing import drain_topics, ingest_file_stream, ingest_folder, land_tables, run_totals
 from kithmart.ingest.outbound import FILE_ENTITIES, export_batches, publish_events
-from kithmart.marts.publish import backfill, publish_marts, restate_platform_stats
+from kithmart.marts.publish import backfill, publish_marts, restate_marts
 from kithmart.plans.pipeline import mart_inputs, run_pipeline, sync_new_rows
 from kithmart.session import build_session
 from kithmart.sources.brokers import Broker, FolderBroker, KafkaBroker
@@ -141,11 +140,10 @@ def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _restate(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Correct the published days of the platform mart that late rows have changed."""
-    detail = read_detail(warehouse, ACTIVITY)
+    """Rebuild the published days that late rows have changed, and count the corrected rows of each mart."""
+    detail = read_detail(warehouse)
     late = {entity: rows.where(~before("loaded_at", options.landed_since)) for entity, rows in detail.items()}
-    changes = restate_platform_stats(warehouse, detail, late).orderBy("dt")
-    print(json.dumps([day.asDict() for day in changes.collect()], default=str))
+    print(json.dumps({mart.name: rows.count() for mart, rows in restate_marts(warehouse, detail, late).items()}))
 
 
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:

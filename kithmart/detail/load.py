@@ -14,14 +14,18 @@ from kithmart.operators.combine import listed, union_all
 from kithmart.operators.ranking import first_per_key
 from kithmart.session import in_parallel
 from kithmart.warehouse.catalog import Warehouse
-from kithmart.warehouse.tables import ARRIVAL, DETAIL, with_lineage
+from kithmart.warehouse.tables import ARRIVAL, DETAIL, Table, with_lineage
 
 OK_STATUSES = ("inserted", "duplicate")
 ERROR_STATUSES = ("invalid", "check_failed", "orphan")
 
 
 def read_detail(warehouse: Warehouse, entities: Iterable[Entity] = ENTITIES) -> Layer:
-    return {entity: warehouse.read(DETAIL[entity]) for entity in dict.fromkeys(entities)}
+    def read(table: Table) -> DataFrame:
+        # Spark sizes a partitioned table only under a partition filter, and without a size it shuffles even a tiny one.
+        return warehouse.read(table).where("month_key IS NOT NULL") if table.partitioned_by else warehouse.read(table)
+
+    return {entity: read(DETAIL[entity]) for entity in dict.fromkeys(entities)}
 
 
 def load_entity(warehouse: Warehouse, entity: Entity, rows: DataFrame, run_no: int = 1) -> None:

@@ -10,7 +10,7 @@ from kithmart.detail.rules import accepted_layer
 from kithmart.entities import ACTIVITY, FRIEND, GROUP_MEMBER, Entity, Layer, with_ancestors
 from kithmart.functions.times import DateLike, DayRange, as_date, before
 from kithmart.marts.friendship import degree_spans
-from kithmart.marts.publish import backfill, publish_marts, restate_platform_stats
+from kithmart.marts.publish import backfill, publish_marts, restate_marts
 from kithmart.marts.reports import daily_overview, long_form
 from kithmart.operators.lineage import materialize_layer
 from kithmart.periods import MID_LAST_MONTH, REPORTING_DAYS
@@ -71,12 +71,23 @@ def restate_late_days(
     spark: SparkSession, data_dir: str, first: DateLike = REPORTING_DAYS.first, last: DateLike = MID_LAST_MONTH
 ) -> DataFrame:
     """Publish the platform mart as it was known at the end of ``last``, then correct it and return the changes."""
-    warehouse, detail = Warehouse.temporary(spark), _accepted_once(spark, data_dir, *ACTIVITY)
-    in_time = before("loaded_at", as_date(last) + timedelta(1))
-    known = {entity: rows.where(in_time) for entity, rows in detail.items()}
-    late = {entity: rows.where(~in_time) for entity, rows in detail.items()}
-    publish_marts(warehouse, known, first, last, [PLATFORM_STATS])
-    return restate_platform_stats(warehouse, detail, late)
+    return _restated(spark, _accepted_once(spark, data_dir, *ACTIVITY), [PLATFORM_STATS], first, last)[PLATFORM_STATS]
+
+
+def restate_friendship_days(
+    spark: SparkSession, data_dir: str, first: DateLike = REPORTING_DAYS.first, last: DateLike = MID_LAST_MONTH
+) -> DataFrame:
+    """Correct both friendship marts for rows that landed after ``last``, and return the friendships added per day."""
+    marts = [GRAPH_STATS, USER_CENTRALITY]
+    return _restated(spark, _accepted_once(spark, data_dir, FRIEND), marts, first, last)[GRAPH_STATS]
+
+
+def _restated(
+    spark: SparkSession, detail: Layer, marts: list[Table], first: DateLike, last: DateLike
+) -> dict[Table, DataFrame]:
+    warehouse, in_time = Warehouse.temporary(spark), before("loaded_at", as_date(last) + timedelta(1))
+    publish_marts(warehouse, {entity: rows.where(in_time) for entity, rows in detail.items()}, first, last, marts)
+    return restate_marts(warehouse, detail, {entity: rows.where(~in_time) for entity, rows in detail.items()}, marts)
 
 
 def _accepted(spark: SparkSession, data_dir: str, *entities: Entity) -> Layer:

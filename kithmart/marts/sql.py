@@ -73,3 +73,11 @@ SELECT dt, n.total_posts - o.total_posts AS posts_added, n.total_comments - o.to
 FROM platform n JOIN first_known o USING (dt)
 WHERE posts_added + comments_added + reactions_added + dau_added + wau_added + mau_added > 0
 """
+
+RESTATE_FRIENDSHIP_DAYS_SQL = f"""
+WITH {ACCEPTED}, {calendar("2024-07-01", "2024-09-15")}
+SELECT dt, count(DISTINCT pair) - count(DISTINCT pair) FILTER (loaded_at < '2024-09-16') AS friendships_added
+FROM calendar JOIN (SELECT *, list_sort([user_id, friend_id]) AS pair FROM accepted_friends)
+    ON created_at <= dt + TIME '23:59:59'
+GROUP BY dt HAVING friendships_added > 0
+"""

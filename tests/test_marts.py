@@ -3,11 +3,11 @@ from datetime import date, datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from kithmart.entities import POST
+from kithmart.entities import FRIEND, GROUP_MEMBER, POST
 from kithmart.functions.times import DayRange
 from kithmart.marts.activity import platform_stats
 from kithmart.marts.friendship import degree_spans
-from kithmart.marts.publish import backfill, publish_marts, restate_platform_stats
+from kithmart.marts.publish import backfill, publish_marts, restate_marts
 from kithmart.sources.tables import schema_text
 from kithmart.warehouse.maintenance import replace_days
 from kithmart.warehouse.tables import COMMUNITY_STATS, GRAPH_STATS, MARTS, PLATFORM_STATS, USER_CENTRALITY
@@ -90,8 +90,24 @@ def test_a_late_post_restates_its_thirty_days_and_no_others(warehouse, example_d
     publish_marts(warehouse, known, "2024-03-29", "2024-03-31", [PLATFORM_STATS])
     before = data_files(warehouse, PLATFORM_STATS)
 
-    changes = restate_platform_stats(warehouse, example_detail, late)
+    changes = restate_marts(warehouse, example_detail, late)[PLATFORM_STATS]
     assert rows_of(changes) == [(date(2024, 3, 29), 0, 0, 0, 0, 0, 1), (DAY, 0, 0, 0, 0, 0, 1)]
     assert [path.parent.name for path in before & data_files(warehouse, PLATFORM_STATS)] == ["dt=2024-03-31"]
     fresh = platform_stats(example_detail, DayRange.of("2024-03-29", "2024-03-31"))
     assert rows_of(warehouse.read(PLATFORM_STATS)) == rows_of(fresh)
+
+
+def test_a_late_membership_restates_its_day_and_a_late_friendship_all_from_its_day(warehouse, example_detail):
+    is_late = {GROUP_MEMBER: "user_id = 'u2'", FRIEND: "friend_id = 'u3'"}
+    known = {entity: rows.where(f"NOT {is_late.get(entity, 'false')}") for entity, rows in example_detail.items()}
+    late = {entity: rows.where(is_late.get(entity, "false")) for entity, rows in example_detail.items()}
+    publish_marts(warehouse, known, "2024-03-29", "2024-03-31")
+
+    changes, next_day = restate_marts(warehouse, example_detail, late), date(2024, 3, 31)
+    assert {mart: rows_of(rows) for mart, rows in changes.items()} == {
+        PLATFORM_STATS: [],
+        COMMUNITY_STATS: [(DAY, "__all__", 1, 0, 0, 0)],
+        GRAPH_STATS: [(DAY, 1), (next_day, 1)],
+        USER_CENTRALITY: [(day, user, 1) for day in (DAY, next_day) for user in ("u1", "u3")],
+    }
+    assert stored_on(warehouse, DAY) == EXPECTED

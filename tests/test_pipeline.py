@@ -92,7 +92,7 @@ def test_the_commands_build_and_maintain_a_warehouse(spark, tmp_path, capsys):
     run("marts", "--first", DAY)
     assert overview(Warehouse(spark, location)) == [(DAY, 2, 3, 5, 1, 2)]
     assert set(run("backfill", "--first", "2024-03-29", "--last", "2024-03-31").values()) == {2}
-    assert run("restate", "--landed-since", "2024-01-01") == []
+    assert set(run("restate", "--landed-since", "2024-01-01").values()) == {0}
 
     run("export", tmp_path / "bucket")
     assert run("ingest-bucket", tmp_path / "bucket")["rows_inserted"] == 5
