@@ -74,7 +74,7 @@ def conflicting_keys(landed: Layer) -> DataFrame:
     def deliveries(entity: Entity) -> DataFrame:
         texts = ", ".join(name for name in entity.fields if name not in (*entity.key, entity.time_field))
         content = (f"CAST(array({texts}) AS array<string>) AS texts", f"{entity.time_field} AS event_time")
-        complete = landed[entity].dropna(subset=entity.fields)
+        complete = landed[entity].where(entity.is_complete)
         return complete.selectExpr(f"'{entity.name}' AS entity_type", *key_pair(*entity.key), *content, "raw_id")
 
     key = ("entity_type", "key_1", "key_2")

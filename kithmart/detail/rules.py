@@ -27,7 +27,7 @@ def failed_check(entity: Entity) -> str:
 
 def valid_rows(entity: Entity, rows: DataFrame) -> DataFrame:
     """The rows that are complete and hold only allowed values."""
-    return rows.where(" AND ".join([*(f"{name} IS NOT NULL" for name in entity.fields), *entity.checks.values()]))
+    return rows.where(" AND ".join([entity.is_complete, *entity.checks.values()]))
 
 
 def with_known_parents(entity: Entity, rows: DataFrame, parents: Layer) -> DataFrame:
@@ -69,15 +69,14 @@ def with_status(entity: Entity, rows: DataFrame, stored: DataFrame, run_no: int
     arrival = f"struct({', '.join(ARRIVAL)})"
     from_earlier_run = "false" if run_no is None else f"run_no < {run_no}"
     holders = stored.selectExpr(*entity.key, f"{arrival} AS _holder", f"{from_earlier_run} AS _from_earlier_run")
-    status = F.expr(
-        f"""CASE WHEN {missing_field(entity)} IS NOT NULL THEN 'invalid'
-            WHEN {failed_check(entity)} IS NOT NULL THEN 'check_failed'
-            WHEN _from_earlier_run OR _holder < {arrival} THEN 'duplicate'
-            WHEN _holder = {arrival} THEN 'inserted'
-            ELSE 'orphan' END"""
-    )
-    judged = lookup(with_lineage(rows), holders, entity.key, "left").withColumn("status", status)
-    return judged.drop("_holder", "_from_earlier_run")
+    # Judging the fields before the join keeps long texts out of its shuffle.
+    fault = f"""CASE WHEN {missing_field(entity)} IS NOT NULL THEN 'invalid'
+        WHEN {failed_check(entity)} IS NOT NULL THEN 'check_failed' END AS _fault"""
+    status = f"""CASE WHEN _fault IS NOT NULL THEN _fault
+        WHEN _from_earlier_run OR _holder < {arrival} THEN 'duplicate'
+        WHEN _holder = {arrival} THEN 'inserted' ELSE 'orphan' END AS status"""
+    rows = with_lineage(rows)
+    return lookup(rows.selectExpr("*", fault), holders, entity.key, "left").selectExpr(*rows.columns, status)
 
 
 def _keys_as(parent: Entity, parents: Layer, column: str) -> DataFrame:

@@ -36,6 +36,11 @@ class Entity:
     def time_field(self) -> str | None:
         return next((name for name in self.fields if name in TIME_FIELDS), None)
 
+    @property
+    def is_complete(self) -> str:
+        """SQL for whether a row has no null field."""
+        return " AND ".join(f"{name} IS NOT NULL" for name in self.fields)
+
     @property
     def columns(self) -> dict[str, str]:
         return {name: "timestamp_ntz" if name in TIME_FIELDS else "string" for name in self.fields}

@@ -26,7 +26,6 @@ ENGAGEMENT_FEATURES = (
     f"earlier_outcomes / (earlier_posts + {PRIOR_POSTS})",
     f"1 / (earlier_posts + {PRIOR_POSTS})",
     "log1p(earlier_posts)",
-    "log1p(text_length)",
     "sin(hour(posted_at) * pi() / 12)",
     "cos(hour(posted_at) * pi() / 12)",
     "int(weekday(posted_at) >= 5)",
@@ -50,9 +49,7 @@ def engagement_forecast(posts: DataFrame, responses: Layer, days: DayRange) -> D
     The model learns from posts whose first day ended before ``days``. An author's record holds only posts from two or
     more dates back, whose first day was over when the new post was written.
     """
-    posts = materialize(
-        posts.selectExpr("post_id", "user_id AS author_id", "created_at AS posted_at", "length(text) AS text_length")
-    )
+    posts = materialize(posts.selectExpr("post_id", "user_id AS author_id", "created_at AS posted_at"))
     first_day = lookup(responses_of(responses), posts, "post_id")
     first_day = first_day.where("created_at >= posted_at AND created_at < posted_at + INTERVAL 24 HOURS")
     responders = first_day.groupBy("post_id").agg(F.count_distinct("user_id").alias("responders"))

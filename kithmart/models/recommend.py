@@ -47,7 +47,7 @@ def recommend_friends(friends: DataFrame, cutoff: DateLike, places: int = 5) ->
         pairs = ties.where("user_id < item_id").selectExpr("user_id AS user_a", "item_id AS user_b")
         return mutual_friend_candidates(pairs, places).toDF(*TIE, "closeness")
 
-    pairs = friends.dropna(subset=FRIEND.fields).where("user_id <> friend_id")
+    pairs = friends.where(FRIEND.is_complete).where("user_id <> friend_id")
     pairs = pairs.groupBy(*ordered_ends("user_id", "friend_id")).agg(F.min("created_at").alias("since"))
     ties = both_ways(pairs, "since").toDF(*TIE, "since")
     ranked = _recommend(ties, mutual_friends, as_date(cutoff), places, eligible="user_id <> item_id")
@@ -74,7 +74,7 @@ def recommend_memberships(members: DataFrame, cutoff: DateLike, places: int = 5)
         # Decimals add up to the same value in any order.
         return reached.selectExpr("user_id", "related_id AS item_id", "CAST(share AS decimal(7, 6)) AS closeness")
 
-    ties = members.dropna(subset=GROUP_MEMBER.fields).groupBy("user_id", F.col("community_id").alias("item_id"))
+    ties = members.where(GROUP_MEMBER.is_complete).groupBy("user_id", F.col("community_id").alias("item_id"))
     ranked = _recommend(ties.agg(F.min("joined_at").alias("since")), linked_communities, as_date(cutoff), places)
     return ranked.toDF("user_id", "place", "community_id", "score", "joined_later")
 

@@ -28,6 +28,6 @@ def materialize_layer(layer: Layer) -> Layer:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share rows that come from fewer files than there are cores, ahead of costly work on each row."""
+    """Share out a scan that has fewer splits than there are cores, ahead of costly work on each row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

@@ -32,7 +32,7 @@ class SourceTables:
 
     def kept(self, entity: Entity) -> DataFrame:
         """The first complete delivery of each event key, without demanding parents or allowed values."""
-        return first_per_key(self.landed(entity).dropna(subset=entity.fields), entity.key, ["raw_id"])
+        return first_per_key(self.landed(entity).where(entity.is_complete), entity.key, ["raw_id"])
 
     def landed_layer(self, *entities: Entity) -> Layer:
         return {entity: self.landed(entity) for entity in entities or ENTITIES}

@@ -66,8 +66,8 @@ def track_early_comments(
 
     hour = period_number("created_at", 3600)
     filed = [
-        posts.dropna(subset=POST.fields).withColumn("hour", F.explode(F.array(hour, hour + 1))),
-        comments.dropna(subset=COMMENT.fields).withColumn("hour", hour),
+        posts.where(POST.is_complete).withColumn("hour", F.explode(F.array(hour, hour + 1))),
+        comments.where(COMMENT.is_complete).withColumn("hour", hour),
     ]
     stream = union_all(filed).selectExpr(*SEEN.key, "hour DIV 168 AS week")
     return run_stream(warehouse, EARLY_COMMENTS.name, stream, match, every)

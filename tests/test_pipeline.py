@@ -1,14 +1,17 @@
 """The layers working together, from the command line and after stops."""
 
 import json
+import re
 from datetime import date
 
 from kithmart import Warehouse
 from kithmart.cli import main
 from kithmart.detail.incremental import load_new_batches, mix_entities
 from kithmart.detail.load import load_layer, read_detail
-from kithmart.entities import ACTIVITY, EVENT_COLUMNS, USER, with_ancestors
+from kithmart.detail.rules import accepted_layer, with_status
+from kithmart.entities import ACTIVITY, COMMENT, EVENT_COLUMNS, USER, with_ancestors
 from kithmart.functions.times import DayRange
+from kithmart.graph.model import edges_of, vertices_of
 from kithmart.ingest.landing import ingest_folder, land_tables
 from kithmart.ingest.outbound import FILE_ENTITIES, export_batches, publish_events
 from kithmart.marts.activity import platform_stats
@@ -113,3 +116,11 @@ def test_a_nightly_mart_reads_only_its_months_and_no_text(warehouse, example):
     assert scans == ["ReadSchema: struct<user_id:string,created_at:timestamp_ntz>"] * 3
     assert all("202403" in line for line in plan.splitlines() if line.startswith("PartitionFilters"))
     assert "Python" not in plan and "SinglePartition" not in plan
+
+
+def test_edges_and_load_statuses_shuffle_no_text(example):
+    detail = accepted_layer(example)
+    statuses = with_status(COMMENT, example[COMMENT], detail[COMMENT].hint("merge")).select("status")
+    for rows in (edges_of(detail, vertices_of(detail)), statuses):
+        shuffled = re.findall(r"Exchange\nInput.*", plan_of(rows))
+        assert shuffled and not any("text#" in columns for columns in shuffled)
