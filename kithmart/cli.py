@@ -1,4 +1,4 @@
-"""The warehouse jobs as commands, for a scheduler to call. Every command is safe to run again."""
+"""The warehouse jobs as commands, for a scheduler to call. A command that fails can be run again."""
 
 from __future__ import annotations
 

@@ -7,7 +7,6 @@ key, so rows are filtered before the first of each key is chosen.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kithmart.entities import ENTITIES, NULLABLE_FIELDS, Entity, Layer
 from kithmart.operators.combine import lookup

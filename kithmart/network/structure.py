@@ -87,12 +87,12 @@ def core_numbers(network: Network) -> DataFrame:
     bounds = network.nodes.selectExpr("node", "degree AS bound")
     while True:
         swept = materialize(_full_sweep(network, bounds))
-        (largest_drop,) = swept.selectExpr("max(previous - bound)").first()
+        largest_drop, floor = swept.where("bound < previous").selectExpr("max(previous - bound)", "min(bound)").first()
         bounds = swept.drop("previous")
         if not largest_drop:
             return network.nodes.join(bounds, "node").selectExpr("user_id", "degree", "bound AS core_number")
         if largest_drop <= QUICK_DROP:
-            bounds = _quick_sweeps(network, bounds)
+            bounds = _quick_sweeps(network, bounds, floor)
 
 
 def _full_sweep(network: Network, bounds: DataFrame) -> DataFrame:
@@ -105,13 +105,18 @@ def _full_sweep(network: Network, bounds: DataFrame) -> DataFrame:
     )
 
 
-def _quick_sweeps(network: Network, bounds: DataFrame) -> DataFrame:
-    """Count neighbours only at a few values under each bound: if s of them reach t, it is at most max(t - 1, s)."""
-    steps = materialize(lookup(network.steps, bounds.selectExpr("node AS dst", "bound AS ceiling"), "dst"))
+def _quick_sweeps(network: Network, bounds: DataFrame, floor: int) -> DataFrame:
+    """Count neighbours only at a few values under each bound: if s of them reach t, it is at most max(t - 1, s).
+
+    No bound has just dropped below ``floor``, so none will. Only the part of the network above it takes part.
+    """
+    settled, bounds = bounds.where(f"bound <= {floor}"), bounds.where(f"bound > {floor}")
+    steps = lookup(network.steps, bounds.selectExpr("node AS src"), "src")
+    steps = materialize(lookup(steps, bounds.selectExpr("node AS dst", "bound AS ceiling"), "dst"))
     limits = [
         f"greatest(ceiling - {drop + 1}, sum(IF(ceiling - bound <= {drop}, step, 0)))" for drop in range(QUICK_DROP)
     ]
     lowered = F.expr(f"least(ceiling, {', '.join(limits)}) AS bound")
     for _ in range(QUICK_SWEEPS):
         bounds = send(bounds, steps).groupBy("node", "ceiling").agg(lowered).drop("ceiling")
-    return bounds
+    return settled.unionByName(bounds.selectExpr("node", f"greatest(bound, {floor}) AS bound"))
