@@ -31,16 +31,20 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._location)
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+    def create_new(self) -> None:
+        """Create the folder, which must not exist yet."""
         if self.exists():
             raise FileExistsError(self.path)
         self.create()
         self._made_here = True
+
+    def create_temporary(self) -> None:
+        """Create the folder, which must be new, and have it removed when the application ends."""
+        self.create_new()
         self._fs.deleteOnExit(self._location)
 
     def discard(self) -> None:
-        """Remove a folder that this object made with ``create_temporary``. No other can be removed."""
+        """Remove a folder that this object made as a new one. No other can be removed."""
         if not self._made_here:
             raise PermissionError(f"{self.path} was not made here.")
         self._fs.delete(self._location, True)
