@@ -89,8 +89,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """Make a new folder that every executor can reach. It lasts until the application or the scratch scope ends."""
+def scratch_folder(spark: SparkSession, purpose: str, scoped: bool = True) -> Folder:
+    """Make a new folder that every executor can reach.
+
+    It lasts until the application ends or, if ``scoped``, until the enclosing scratch scope does.
+    """
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
@@ -98,7 +101,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
         shared = tempfile.gettempdir()
     folder = Folder(spark, shared) / f"kithmart-{purpose}-{uuid.uuid4().hex}"
     folder.create_temporary()
-    if (scope := _scoped_folders.get()) is not None:
+    if scoped and (scope := _scoped_folders.get()) is not None:
         scope.append(folder)
     return folder
 

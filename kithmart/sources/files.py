@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from contextlib import closing
 from functools import cached_property
@@ -50,15 +51,22 @@ class Folder:
         self._fs.delete(self._location, True)
         self._fs.cancelDeleteOnExit(self._location)
 
-    def write_lines(self, name: str, lines: Iterable[str]) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file in the folder. It appears whole or not at all."""
-        with closing(self._fs.create(self._child(f"{name}.part"), False)) as stream:
-            stream.write("".join(f"{line}\n" for line in lines).encode())
-        self.rename(f"{name}.part", name)
+        draft = f"{name}.{uuid.uuid4().hex}.part"
+        with closing(self._fs.create(self._child(draft), False)) as stream:
+            stream.write(content)
+        self.rename(draft, name)
 
-    def read_lines(self, name: str) -> list[str]:
+    def read_bytes(self, name: str) -> bytes:
         with closing(self._fs.open(self._child(name))) as stream:
-            return bytes(stream.readAllBytes()).decode().splitlines()
+            return bytes(stream.readAllBytes())
+
+    def write_lines(self, name: str, lines: Iterable[str]) -> None:
+        self.write_bytes(name, "".join(f"{line}\n" for line in lines).encode())
+
+    def read_lines(self, name: str) -> list[str]:
+        return self.read_bytes(name).decode().splitlines()
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match ``pattern``, relative to the folder."""
