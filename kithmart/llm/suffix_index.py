@@ -79,7 +79,7 @@ class SuffixIndex:
             # Repeats within a task's chunk go straight to the log, so a very common prefix cannot flood its bucket.
             new = self._write_level(1, suffixes.where("first").repartition(self.buckets, "prefix"))
             with self._open(new, *self.levels) as tables:
-                matched = union_all([_merge_scan(*map(self.spark.table, tables)), suffixes.where("repeated")])
+                matched = union_all([_merge_scan(*map(self._read, tables)), suffixes.where("repeated")])
                 write_rows(matched.select(F.xxhash64("prefix").alias("prefix_key"), *PLACE), (self.root / log).path)
         self._commit(self._carry(new), [*self._logs, log])
         return len(self._logs) - 1
@@ -102,7 +102,7 @@ class SuffixIndex:
             return [*kept, new]
         with self._open(*merging) as tables:
             # Suffixes with equal prefixes are in the log by now, and one of them is enough for later batches to meet.
-            numbered = union_all(map(self.spark.table, tables)).withColumn(
+            numbered = union_all(map(self._read, tables)).withColumn(
                 "copy", F.row_number().over(Window.partitionBy("prefix").orderBy("doc_id", "position"))
             )
             return [*kept, self._write_level(size, numbered.where("copy = 1"))]
@@ -123,6 +123,10 @@ class SuffixIndex:
         for level in self._made.keys() - set(levels):
             self._made.pop(level).discard()
 
+    def _read(self, table: str) -> DataFrame:
+        """Spark keeps the buckets through a union only if the columns no longer carry their tables' names."""
+        return self.spark.table(table).toDF("prefix", *PLACE)
+
     @contextmanager
     def _open(self, *levels: Level) -> Iterator[list[str]]:
         """Name levels in the catalog for a while, which is how Spark learns of their buckets."""

@@ -31,7 +31,7 @@ def test_boundaries_overlaps_and_odd_rows(spark):
     texts = [
         passage,
         f"<{passage[10:109]}>",
-        f"<{passage[10:110]}>",
+        f"[{passage[10:110]}]",
         passage[:60],
         passage[60:120],
         "z" * 100,
@@ -66,7 +66,7 @@ def test_a_stored_index_grows_like_a_binary_counter_and_finds_old_text(spark, tm
     latest = index.add(documents(spark, rows[40:]))
     assert [level.batches for level in index.levels] == [4, 1]
     with index._open(*index.levels) as tables:
-        assert "Exchange" not in plan_of(_merge_scan(*map(spark.table, tables)))
+        assert "Exchange" not in plan_of(_merge_scan(*map(index._read, tables)))
 
     corpus, expected = documents(spark, rows), brute_force(texts_by_id(rows), 30)
     assert rows_of(cut_spans(corpus.where("doc_id >= 40"), repeated_spans(corpus, index, latest))) == expected[40:]
