@@ -37,7 +37,7 @@ def close_pairs(fingerprints: np.ndarray, ends: np.ndarray, radius: int) -> tupl
     digits = [np.full(len(probes), ALL_LANES if start >> digit & 1 else 0, np.uint64) for digit in range(width)]
     planes, values = bit_planes(fingerprints), fingerprints[probes]
     for bit in range(0, 64, 2):
-        one, other = (planes[at][blocks] ^ (values >> np.uint64(at) & np.uint64(1)) * ALL_LANES for at in (bit, bit + 1))
+        one, other = (planes[at][blocks] ^ (values >> at & 1) * ALL_LANES for at in (bit, bit + 1))
         either = one ^ other
         carry, digits[0] = (one & other) | (either & digits[0]), either ^ digits[0]
         for digit in range(1, width):

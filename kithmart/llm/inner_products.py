@@ -63,7 +63,8 @@ def top_inner_products(queries: DataFrame, items: DataFrame, k: int = 10) -> Dat
     n_slices = max(math.ceil(n_items * width / SLICE_COMPONENTS), items.sparkSession.sparkContext.defaultParallelism)
     n_blocks = max(math.ceil(queries.count() * width / QUERY_BLOCK_COMPONENTS), 1)
     axes = _leading_axes(items, width)
-    sliced = stage(items.repartitionByRange(n_slices, F.desc("length"), "vec_id").withColumn("slice", F.spark_partition_id()))
+    by_length = items.repartitionByRange(n_slices, F.desc("length"), "vec_id")
+    sliced = stage(by_length.withColumn("slice", F.spark_partition_id()))
     longest = stage(sliced.groupBy("slice").agg(F.max("length").alias("longest")))
     last_slice = longest.selectExpr("greatest(max(slice), 1)").first()[0]
 
@@ -75,7 +76,7 @@ def top_inner_products(queries: DataFrame, items: DataFrame, k: int = 10) -> Dat
         return tiles.applyInArrow(lambda block, piece: _search_tile(block, piece, axes, k), schema)
 
     first = stage(search(queries.selectExpr("*", "0 AS slice", f"{LOWEST}L AS floor"), sliced.where("slice = 0")))
-    floors = first.groupBy(F.col("query_id").alias("vec_id")).agg(F.expr(f"IF(count(*) = {k}, min(score), NULL) AS floor"))
+    floors = first.groupBy("query_id").agg(F.expr(f"IF(count(*) = {k}, min(score), NULL)")).toDF("vec_id", "floor")
     onward = queries.join(floors, "vec_id", "left").withColumn("floor", F.expr(f"coalesce(floor, {LOWEST}L)"))
     onward = lookup(onward.selectExpr("*", f"explode(sequence(1, {last_slice})) AS slice"), longest, "slice")
     rest = search(onward.where(f"length * longest * {1 + SLACK}D >= floor"), sliced.where("slice > 0"))

@@ -42,6 +42,7 @@ BLOCK_SCHEMA = (
     "doc_ids array<bigint>, trains array<boolean>, lengths array<bigint>, n_tokens bigint, words binary, tokens binary"
 )
 ANSWER_SCHEMA = "block bigint, shard bigint, counts array<bigint>, shard_total bigint, shard_kinds bigint"
+ANSWER_OPTIONS = {"parquet.block.size": str(2 << 20)}
 SCORE_SCHEMA = "doc_id bigint, trains boolean, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -88,7 +89,7 @@ def _count_grams(blocks: DataFrame, length: int, shards: int) -> DataFrame:
                 yield _Block(row, length, shards).questions()
 
     questions = map_batches(blocks, ask, "block bigint, shard bigint, hashes array<bigint>, counts array<int>")
-    answers = stage(questions.groupBy("shard").applyInArrow(_answer, ANSWER_SCHEMA), {"parquet.block.size": str(2 << 20)})
+    answers = stage(questions.groupBy("shard").applyInArrow(_answer, ANSWER_SCHEMA), ANSWER_OPTIONS)
     return answers.withColumn("length", F.lit(length))
 
 

@@ -138,7 +138,7 @@ def source_schedule(spark: SparkSession, blocks: Sequence[int]) -> DataFrame:
         return pa.array(np.searchsorted(limits, points, "right"))
 
     prepare_workers(spark)
-    drawn = spark.range(slots).select(F.col("id").alias("slot"), F.arrow_udf(source_of, "bigint")("id").alias("source_no"))
+    drawn = spark.range(slots).toDF("slot").withColumn("source_no", F.arrow_udf(source_of, "bigint")("slot"))
     band = F.expr(f"slot DIV {slots // shuffle_partitions(spark) + 1}")
     ranked = running_sums(stage(drawn).withColumn("one", F.lit(1)), ["source_no"], band, ["slot"], {"rank": "one"})
     return ranked.selectExpr("slot", "source_no", "rank - 1 AS block")

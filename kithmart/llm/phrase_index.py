@@ -39,8 +39,8 @@ class PhraseIndex:
         """Index whole texts in the new folder ``path``, or in a temporary one."""
         path = path or scratch_folder(documents.sparkSession, "phrases").path
         documents = one_per_id(documents.select("doc_id", "text"))
-        words = F.posexplode(F.regexp_extract_all("text", F.lit(TERM), 0)).alias("position", "word")
-        postings = documents.select("doc_id", words).select(lower_ascii(F.col("word")).alias("term"), "doc_id", "position")
+        words = documents.select("doc_id", F.posexplode(F.regexp_extract_all("text", F.lit(TERM), 0)))
+        postings = words.select(lower_ascii(F.col("col")), "doc_id", "pos").toDF("term", "doc_id", "position")
         # Sorting on one number is a radix sort, several times faster than comparing the terms.
         lists = postings.sortWithinPartitions(F.hash("term"))
         return cls(
@@ -77,7 +77,7 @@ class PhraseIndex:
         )
         rarest = plans.select("phrase_id", "rarest.term", "rarest.offset", "second")
         proposed = lookup(_screen(self.postings, rarest, "term"), rarest, "term")
-        proposed = proposed.selectExpr("phrase_id", "doc_id", "position - offset AS start", "second.term", "second.offset")
+        proposed = proposed.selectExpr("phrase_id", "doc_id", "position - offset AS start", "second.*")
         second_lists = _screen(self.postings, plans.select("second.term"), "term")
         starts = stage(_intersect(proposed, second_lists, slack).select("phrase_id", "doc_id", "start").distinct())
 
@@ -108,6 +108,7 @@ def _screen(postings: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     The wanted values set bits in a hashed bitmap. It has ``SCREEN_WORDS`` rows of two numbers at most, however many
     they are, so it can always be broadcast.
     """
-    word, bit = f"pmod(shiftright(xxhash64({column}), 6), {SCREEN_WORDS})", f"shiftleft(1L, int(xxhash64({column}) & 63))"
+    word = f"pmod(shiftright(xxhash64({column}), 6), {SCREEN_WORDS})"
+    bit = f"shiftleft(1L, int(xxhash64({column}) & 63))"
     bitmap = wanted.groupBy(F.expr(f"{word} AS screen_word")).agg(F.expr(f"bit_or({bit}) AS screen_bits"))
     return postings.join(F.broadcast(bitmap), F.expr(f"{word} = screen_word AND screen_bits & {bit} <> 0"), "left_semi")

@@ -63,7 +63,9 @@ def drop_near_duplicates(
     return keep_ids(one_per_id(documents), stage(kept.select("doc_id")))
 
 
-def group_fingerprints(hashed: DataFrame, max_distance: int = MAX_DISTANCE, bucket_size: int = BUCKET_SIZE) -> DataFrame:
+def group_fingerprints(
+    hashed: DataFrame, max_distance: int = MAX_DISTANCE, bucket_size: int = BUCKET_SIZE
+) -> DataFrame:
     """Add ``component_id`` to rows of ``doc_id`` and ``fingerprint``. Equal fingerprints are compared only once."""
     if max_distance < 0 or 2**max_distance > bucket_size:
         raise ValueError("The distance must lie between zero and log2 of the bucket size.")

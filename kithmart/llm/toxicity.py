@@ -130,7 +130,8 @@ def _train_dictionaries(examples: DataFrame, size: int) -> list[Dictionaries]:
     def evidence(toxic: int, without: int) -> Column:
         folds = [fold for fold in range(FOLDS) if fold != without]
         own, other = (sum(F.col(f"texts_{kind}_{fold}") for fold in folds) for kind in (toxic, 1 - toxic))
-        return _evidence(own, other, *(sum(totals.get((kind, fold), 0) for fold in folds) for kind in (toxic, 1 - toxic)))
+        texts = [sum(totals.get((kind, fold), 0) for fold in folds) for kind in (toxic, 1 - toxic)]
+        return _evidence(own, other, *texts)
 
     schema = ", ".join(["code bigint", *(f"{name} int" for name in names)])
     counts = map_batches(examples.select("text", "toxic", "fold"), count_codes, schema)
@@ -159,7 +160,7 @@ def _evidence(own: Column, other: Column, own_texts: int, other_texts: int) -> C
 
 
 def _gains(spark: SparkSession, pairs: Sequence[Dictionaries], choice: Column) -> list[Column]:
-    """The bytes that the chosen pair's toxic dictionary saves in a text's best window and on average, on a log scale."""
+    """On a log scale, the bytes that the chosen toxic dictionary saves in a text's best window and on average."""
 
     def measure(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         compressors = [list(map(_compressor, pair)) for pair in pairs]
@@ -169,7 +170,7 @@ def _gains(spark: SparkSession, pairs: Sequence[Dictionaries], choice: Column) -
             yield pa.StructArray.from_arrays(list(np.log1p(np.maximum(summaries, 0.0))), ["peak", "mean"])
 
     prepare_workers(spark)
-    gains = F.arrow_udf(measure, "peak double, mean double")(F.coalesce(F.col("text").cast("binary"), F.lit(b"")), choice)
+    gains = F.arrow_udf(measure, "peak double, mean double")(utf8(), choice)
     return [gains["peak"], gains["mean"]]
 
 

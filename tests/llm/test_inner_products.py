@@ -43,7 +43,8 @@ def test_uneven_lengths_and_many_ties_over_several_query_blocks(spark, monkeypat
 
 
 def test_odd_vectors(spark):
-    vectors = [[1, -0.0001], None, [], [None, 1], [math.nan, 1], [-math.inf], [-3], [1, 2, 3], [4e6, 0.5], [5e6], [-5e6]]
+    vectors = [[1, -0.0001], None, [], [None, 1], [math.nan, 1], [-math.inf], [-3], [1, 2, 3]]
+    vectors += [[4e6, 0.5], [5e6], [-5e6]]
     rows = [*enumerate(vectors), (0, vectors[0]), (None, [9, 9])]
     for k in (2, 10):
         assert search(spark, rows, set(range(11)), k) == brute_force(rows, set(range(11)), k)
@@ -57,7 +58,12 @@ def test_bounds_spare_most_products(monkeypatch):
     vectors = (np.random.default_rng(2).normal(size=(20_000, 16)) * 1000 * 0.7 ** np.arange(16)).astype(np.int64)
     rows = pa.table({"vec_id": range(20_000), "vector": list(vectors), "length": np.linalg.norm(vectors, axis=1)})
     products, multiply = [], inner_products._exact_scores
-    monkeypatch.setattr(inner_products, "_exact_scores", lambda *given: products.append(len(given[1])) or multiply(*given))
+
+    def counting(queries, pairs, items, places):
+        products.append(len(pairs))
+        return multiply(queries, pairs, items, places)
+
+    monkeypatch.setattr(inner_products, "_exact_scores", counting)
     queries = rows.slice(0, 50).append_column("floor", pa.array([LOWEST] * 50))
     assert len(inner_products._search_tile(queries, rows, np.eye(16)[:, :4], 10)) == 500
     assert sum(products) < 0.02 * 50 * 20_000

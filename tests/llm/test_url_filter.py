@@ -82,7 +82,8 @@ def test_odd_rows_all_get_a_verdict(spark):
     pages = documents(spark, rows, PAGES).withColumns({"host": F.lit(1), "verdict": F.lit(2), "ratio": F.lit(3)})
     judged = judge_urls(pages, URL_RULES).collect()
     assert len(judged) == len(rows)
-    assert all(row.verdict in ("allow", "block") and 0 <= row.block_probability <= 1 and row.ratio == 3 for row in judged)
+    assert all(row.verdict in ("allow", "block") and 0 <= row.block_probability <= 1 for row in judged)
+    assert {row.ratio for row in judged} == {3}
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "http://a.org/"), (2, "http://b.net/")]])
