@@ -48,8 +48,9 @@ def events_lost_to_rewrites(sightings: DataFrame) -> DataFrame:
     """
     states = materialize(split_files(sightings.distinct()))
     consumed = first_per_key(states.where("array_size(items) > 0"), ["object_key"], ["modified_at"])
+    canonical = "to_json(parse_json(event_json)) AS event_json"
     copies = union_all(
-        route_file_items(files).selectExpr("object_key", "entity_type", "event_json", f"{sign} AS copies")
+        route_file_items(files).selectExpr("object_key", "entity_type", canonical, f"{sign} AS copies")
         for files, sign in ((latest_states(states), 1), (consumed, -1))
     )
     added = copies.groupBy("object_key", "entity_type", "event_json").agg(*totals("copies")).where("copies > 0")

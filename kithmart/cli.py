@@ -5,26 +5,24 @@ from __future__ import annotations
 import argparse
 import json
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from kithmart.detail.deletion import NOTICE_FIELDS, delete_cascading
-from kithmart.detail.incremental import load_new_batches
+from kithmart.detail.deletion import NOTICE_FIELDS
+from kithmart.detail.incremental import load_new_batches, load_report
 from kithmart.detail.load import read_detail
-from kithmart.functions.times import before
-from kithmart.ingest.landing import drain_topics, ingest_file_stream, ingest_folder, land_tables, run_totals
+from kithmart.ingest.landing import CONSUMER, drain_topics, ingest_folder, land_tables, run_totals, watch_folder
 from kithmart.ingest.outbound import FILE_ENTITIES, export_batches, publish_events
-from kithmart.marts.publish import backfill, publish_marts, restate_marts
-from kithmart.plans.pipeline import mart_inputs, run_pipeline, sync_new_rows
+from kithmart.marts.publish import backfill, publish_marts
+from kithmart.plans.pipeline import erase, restate_new_rows, run_pipeline, sync_new_rows
 from kithmart.session import build_session
-from kithmart.sources.brokers import Broker, FolderBroker, KafkaBroker
-from kithmart.sources.buckets import read_bucket, watch_bucket
+from kithmart.sources.brokers import SEGMENT_SIZE, Broker, FolderBroker, KafkaBroker
 from kithmart.sources.tables import SourceTables
+from kithmart.warehouse.backups import KEEP_DAYS, TABLES, BackupStore
 from kithmart.warehouse.catalog import Warehouse
 from kithmart.warehouse.maintenance import TARGET_FILE_BYTES, compact
-from kithmart.warehouse.tables import CORE_TABLES
 
-TABLES = {f"{table.layer}.{table.name}": table for table in CORE_TABLES}
 DELETABLE = {entity.name: entity for entity in NOTICE_FIELDS}
 
 
@@ -57,21 +55,21 @@ def build_parser() -> argparse.ArgumentParser:
     _add_broker(topics, required=True)
     topics.add_argument("--topics", nargs="+")
     topics.add_argument("--batch-size", type=int)
-    topics.add_argument("--consumer", default="raw_loader", help="names the recorded offsets")
+    topics.add_argument("--batches-per-write", type=int, default=1)
+    topics.add_argument("--consumer", default=CONSUMER, help="names the recorded offsets")
     topics.add_argument("--every", help='keep running at this interval, such as "2 minutes"')
 
     bucket = command("ingest-bucket", _ingest_bucket)
     bucket.add_argument("folder")
     bucket.add_argument("--prefix", default="")
-    mode = bucket.add_mutually_exclusive_group()
-    mode.add_argument("--json-lines", action="store_true", help="the files are JSON Lines, of any size")
-    mode.add_argument("--every", help='keep running at this interval, such as "2 minutes"')
+    bucket.add_argument("--json-lines", action="store_true", help="the files are JSON Lines, of any size")
+    bucket.add_argument("--every", help='keep running at this interval, such as "2 minutes"')
 
     command("load", _load)
     command("sync-graph", _sync_graph)
     _add_days(command("marts", _marts))
     _add_days(command("backfill", _backfill), required=True)
-    command("restate", _restate).add_argument("--landed-since", required=True, help="an ISO date")
+    command("restate", _restate)
 
     everything = command("run", _run)
     _add_broker(everything, required=False)
@@ -86,6 +84,15 @@ def build_parser() -> argparse.ArgumentParser:
     compaction.add_argument("table", choices=TABLES, metavar="LAYER.TABLE")
     compaction.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
 
+    command("superseded", _superseded)
+    backup = command("backup", _backup)
+    backup.add_argument("location")
+    backup.add_argument("--keep-days", type=float, default=KEEP_DAYS)
+    command("backups", _backups).add_argument("location")
+    restore = command("restore", _restore)
+    restore.add_argument("location")
+    restore.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.max, help="a time in UTC")
+
     _add_broker(command("publish", _publish), required=True)
     command("export", _export).add_argument("folder")
     return parser
@@ -103,24 +110,23 @@ def _land_tables(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _ingest_topics(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Land new messages in the raw layer."""
-    broker = _broker(warehouse, options)
-    query = drain_topics(warehouse, broker, options.topics, options.batch_size, options.consumer, options.every)
-    query.awaitTermination()
+    settings = options.topics, options.batch_size, options.consumer, options.every, options.batches_per_write
+    if drain_topics(warehouse, _broker(warehouse, options), *settings) and options.every:
+        warehouse.spark.streams.awaitAnyTermination()
 
 
 def _ingest_bucket(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Land new files in the raw layer."""
+    chosen = {"prefix": options.prefix, "json_lines": options.json_lines}
     if options.every:
-        files = watch_bucket(warehouse.spark, options.folder, options.prefix)
-        ingest_file_stream(warehouse, files, every=options.every).awaitTermination()
+        watch_folder(warehouse, options.folder, options.every, **chosen).awaitTermination()
     else:
-        report = ingest_folder(warehouse, options.folder, options.prefix, json_lines=options.json_lines)
-        print(json.dumps(run_totals(report).first().asDict()))
+        print(json.dumps(run_totals(ingest_folder(warehouse, options.folder, **chosen)).first().asDict()))
 
 
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Load new raw batches and waiting orphans into the detail layer."""
-    print(json.dumps({"batches": load_new_batches(warehouse)}))
+    """Load new raw batches and waiting orphans into the detail layer, and count each entity's OK and error rows."""
+    print(json.dumps({"batches": load_new_batches(warehouse), "entities": _load_counts(warehouse)}))
 
 
 def _sync_graph(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -130,33 +136,32 @@ def _sync_graph(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _marts(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Rebuild the four marts for a day or a range of days."""
-    publish_marts(warehouse, mart_inputs(warehouse), options.first, options.last)
+    publish_marts(warehouse, read_detail(warehouse), options.first, options.last)
 
 
 def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Publish the days of a range that the marts still lack."""
-    filled = backfill(warehouse, mart_inputs(warehouse), options.first, options.last)
+    filled = backfill(warehouse, read_detail(warehouse), options.first, options.last)
     print(json.dumps({mart.name: len(days) for mart, days in filled.items()}))
 
 
 def _restate(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Rebuild the published days that late rows have changed, and count the corrected rows of each mart."""
-    detail = read_detail(warehouse)
-    late = {entity: rows.where(~before("loaded_at", options.landed_since)) for entity, rows in detail.items()}
-    print(json.dumps({mart.name: rows.count() for mart, rows in restate_marts(warehouse, detail, late).items()}))
+    print(json.dumps({mart.name: rows.count() for mart, rows in restate_new_rows(warehouse).items()}))
 
 
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Ingest, load, sync the graph and rebuild the marts."""
-    files = read_bucket(warehouse.spark, options.bucket) if options.bucket else None
-    run_pipeline(warehouse, _broker(warehouse, options), files, options.first, options.last)
+    run_pipeline(warehouse, _broker(warehouse, options), options.bucket, options.first, options.last)
+    print(json.dumps({"entities": _load_counts(warehouse)}))
 
 
 def _delete(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Delete users, communities or posts from the detail layer, with all that depends on them."""
+    """Delete users, communities or posts from the detail layer, graph and marts, with all that depends on them."""
     entity = DELETABLE[options.entity]
-    removed = delete_cascading(warehouse, {entity: warehouse.spark.read.text(options.ids).toDF(*entity.key)})
-    print(json.dumps({entity.table: rows.count() for entity, rows in removed.items()}))
+    removed, superseded = erase(warehouse, {entity: warehouse.spark.read.text(options.ids).toDF(*entity.key)})
+    counts = {entity.table: rows.count() for entity, rows in removed.items()}
+    print(json.dumps({"removed": counts, "superseded": superseded}))
 
 
 def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -164,6 +169,32 @@ def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
     compact(warehouse, TABLES[options.table], options.target_bytes)
 
 
+def _superseded(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """List the folders that no table uses any more. They can be removed while no job is writing."""
+    print(json.dumps([path for table in TABLES.values() for path in warehouse.expire(table)]))
+
+
+def _backup(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Take and verify a backup, and list the earlier ones that are old enough to be removed."""
+    store = BackupStore(warehouse.spark, options.location, options.keep_days)
+    print(json.dumps({"path": store.back_up(warehouse).path, "expired": [backup.path for backup in store.expire()]}))
+
+
+def _backups(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """List the finished backups, newest first."""
+    backups = BackupStore(warehouse.spark, options.location).backups()
+    rows = [{"path": one.path, "taken_at": one.taken_at, "bytes": one.bytes, "age": one.age()} for one in backups]
+    print(json.dumps(rows, default=str))
+
+
+def _restore(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Replace all tables with the newest backup, or with the newest taken by a given time."""
+    store = BackupStore(warehouse.spark, options.location)
+    if not (candidates := [backup for backup in store.backups() if backup.taken_at <= options.as_of]):
+        raise SystemExit(f"There is no such backup at {options.location}.")
+    store.restore(candidates[0], warehouse)
+
+
 def _publish(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Publish the detail layer's rows as events."""
     publish_events(_broker(warehouse, options), read_detail(warehouse))
@@ -174,10 +205,16 @@ def _export(warehouse: Warehouse, options: argparse.Namespace) -> None:
     export_batches(read_detail(warehouse, FILE_ENTITIES), options.folder)
 
 
+def _load_counts(warehouse: Warehouse) -> dict[str, dict[str, int]]:
+    shown = ("ok_rows", "error_rows", "waiting")
+    return {row.entity_type: {name: row[name] for name in shown} for row in load_report(warehouse).collect()}
+
+
 def _add_broker(parser: argparse.ArgumentParser, required: bool) -> None:
     choice = parser.add_mutually_exclusive_group(required=required)
     choice.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     choice.add_argument("--topic-folder", help="a folder that stands in for a broker")
+    parser.add_argument("--segment-size", type=int, default=SEGMENT_SIZE, help="the most messages in a file there")
 
 
 def _add_days(parser: argparse.ArgumentParser, required: bool = False) -> None:
@@ -188,4 +225,4 @@ def _add_days(parser: argparse.ArgumentParser, required: bool = False) -> None:
 def _broker(warehouse: Warehouse, options: argparse.Namespace) -> Broker | None:
     if options.kafka:
         return KafkaBroker(warehouse.spark, options.kafka)
-    return FolderBroker(warehouse.spark, options.topic_folder) if options.topic_folder else None
+    return FolderBroker(warehouse.spark, options.topic_folder, options.segment_size) if options.topic_folder else None

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from kithmart.detail.incremental import prune_waiting_events
 from kithmart.detail.load import read_detail
 from kithmart.detail.rules import flag_parents
 from kithmart.entities import COMMUNITY, ENTITIES, POST, USER, Entity, Layer
-from kithmart.operators.combine import lookup
+from kithmart.operators.combine import absent_from, lookup, union_all
 from kithmart.operators.lineage import materialize
 from kithmart.session import in_parallel
 from kithmart.warehouse.catalog import Warehouse, in_partitions, partitions_of
-from kithmart.warehouse.tables import DETAIL, LINEAGE, WAITING_EVENTS
+from kithmart.warehouse.tables import DELETED_KEYS, DETAIL, LINEAGE
 
 # A producer asks for a deletion by resending the event with this text in the given field.
 DELETION_NOTICE = "[deleted]"
@@ -31,12 +30,9 @@ def delete_cascading(warehouse: Warehouse, requests: Layer) -> Layer:
     """Remove the rows with the requested keys and, transitively, every row with a removed parent.
 
     Returns the keys and lineage of the removed rows with their ``cause``. Likes and reactions stay when their target
-    goes, as it is not their parent. Children are rewritten before their parents, so a stop never leaves an orphan
-    and a second call finishes the work.
+    goes, as it is not their parent. The keys are recorded first, so that no later load stores them again. Children
+    are rewritten before their parents, so a stop never leaves an orphan and a second call finishes the work.
     """
-    if warehouse.has_files(WAITING_EVENTS):
-        # Otherwise the next load would store a deleted row again if it had once waited for a parent.
-        prune_waiting_events(warehouse)
     stored, removed = read_detail(warehouse), {}
 
     def find(entity: Entity) -> None:
@@ -47,6 +43,7 @@ def delete_cascading(warehouse: Warehouse, requests: Layer) -> Layer:
 
     spark = warehouse.spark
     in_parallel(spark, find, ENTITIES, after=lambda entity: entity.parents.values())
+    _record_keys(warehouse, removed)
     in_parallel(spark, lambda entity: _remove(warehouse, entity, removed[entity]), ENTITIES[::-1], after=children)
     return removed
 
@@ -60,9 +57,19 @@ def _doomed_rows(entity: Entity, rows: DataFrame, requested: DataFrame | None, r
         causes.insert(0, "WHEN requested THEN 'requested'")
     cause = f"CASE {' '.join(causes)} END" if causes else "CAST(NULL AS string)"
     kept_columns = [*entity.key, *LINEAGE, *DETAIL[entity].partitioned_by]
+    kept_columns.append(f"CAST({entity.time_field or 'NULL'} AS timestamp_ntz) AS event_time")
     return rows.selectExpr(*kept_columns, f"{cause} AS cause").where("cause IS NOT NULL")
 
 
+def _record_keys(warehouse: Warehouse, removed: Layer) -> None:
+    run_no, names = str(warehouse.last_run(DELETED_KEYS) + 1), DELETED_KEYS.columns
+    keys = union_all(
+        rows.selectExpr(repr(entity.name), *(*entity.key, "''")[:2], "event_time", run_no).toDF(*names)
+        for entity, rows in removed.items()
+    )
+    warehouse.append(DELETED_KEYS, absent_from(keys, warehouse.read(DELETED_KEYS), DELETED_KEYS.key).hint("rebalance"))
+
+
 def _remove(warehouse: Warehouse, entity: Entity, doomed: DataFrame) -> None:
     """Rewrite only the tables, and of those only the partitions, that lose a row."""
     if doomed.isEmpty():

@@ -14,7 +14,7 @@ from kithmart.operators.combine import listed, union_all
 from kithmart.operators.ranking import first_per_key
 from kithmart.session import in_parallel
 from kithmart.warehouse.catalog import Warehouse
-from kithmart.warehouse.tables import ARRIVAL, DETAIL, Table, with_lineage
+from kithmart.warehouse.tables import ARRIVAL, DELETED_KEYS, DETAIL, Table, with_lineage
 
 OK_STATUSES = ("inserted", "duplicate")
 ERROR_STATUSES = ("invalid", "check_failed", "orphan")
@@ -33,12 +33,26 @@ def load_entity(warehouse: Warehouse, entity: Entity, rows: DataFrame, run_no: i
     table = DETAIL[entity]
     parents = read_detail(warehouse, entity.parents.values())
     admissible = with_known_parents(entity, valid_rows(entity, with_lineage(rows)), parents)
-    new = first_per_key(admissible, entity.key, ARRIVAL).withColumn("run_no", F.lit(run_no))
+    new = first_per_key(admissible, entity.key, ARRIVAL)
     if warehouse.has_files(table):
         new = new.join(warehouse.read(table).select(*entity.key), list(entity.key), "left_anti")
-    if table.partitioned_by:
-        new = new.withColumn("month_key", month_key(entity.time_field))
-    warehouse.append(table, new)
+    if warehouse.has_files(DELETED_KEYS):
+        new = new.join(deleted_keys(warehouse, entity), list(entity.key), "left_anti")
+    store_rows(warehouse, entity, new, run_no)
+
+
+def store_rows(warehouse: Warehouse, entity: Entity, accepted: DataFrame, run_no: int) -> None:
+    """Append rows that have passed all tests."""
+    rows = accepted.withColumn("run_no", F.lit(run_no))
+    if DETAIL[entity].partitioned_by:
+        rows = rows.withColumn("month_key", month_key(entity.time_field))
+    warehouse.append(DETAIL[entity], rows)
+
+
+def deleted_keys(warehouse: Warehouse, entity: Entity) -> DataFrame:
+    """The entity's keys that were deleted. They stay taken for good."""
+    keys = warehouse.read(DELETED_KEYS).where(F.col("entity_type") == entity.name)
+    return keys.select(*("key_1", "key_2")[: len(entity.key)]).toDF(*entity.key)
 
 
 def load_layer(warehouse: Warehouse, offered: Layer, run_no: int = 1) -> None:

@@ -26,7 +26,7 @@ def rejected_rows(entity: Entity, rows: DataFrame, accepted: Layer) -> DataFrame
     )
 
 
-def quarantine(warehouse: Warehouse, offered: Layer, accepted: Layer) -> None:
+def quarantine(warehouse: Warehouse, offered: Layer, accepted: Layer, run_no: int = 1) -> None:
     """Add the rejected rows to the quarantine table, each delivery once.
 
     ``accepted`` is the detail layer after the load; only its keys and arrival columns are read.
@@ -34,4 +34,4 @@ def quarantine(warehouse: Warehouse, offered: Layer, accepted: Layer) -> None:
     rejected = union_all(rejected_rows(entity, rows, accepted) for entity, rows in offered.items())
     if warehouse.has_files(QUARANTINE):
         rejected = absent_from(rejected, warehouse.read(QUARANTINE), QUARANTINE.key)
-    warehouse.append(QUARANTINE, rejected.hint("rebalance"))
+    warehouse.append(QUARANTINE, rejected.withColumn("run_no", F.lit(run_no)).hint("rebalance"))

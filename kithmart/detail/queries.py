@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithmart.detail.admission import admissions
 from kithmart.detail.deletion import delete_cascading, deletion_requests
-from kithmart.detail.incremental import load_event_stream, mix_entities, split_entities, typed_events
+from kithmart.detail.incremental import load_event_stream, load_events, mix_entities, split_entities, typed_events
 from kithmart.detail.load import load_audit, load_entity, load_layer, load_statuses, read_detail
 from kithmart.detail.quarantine import quarantine
 from kithmart.detail.rules import accepted_layer, with_status
@@ -27,16 +29,16 @@ from kithmart.entities import (
     Layer,
     with_ancestors,
 )
-from kithmart.functions.times import DateLike, before
+from kithmart.functions.times import DateLike, before, stretches
 from kithmart.ingest.parsing import route_messages
 from kithmart.operators.combine import listed, union_all
-from kithmart.operators.lineage import materialize_layer, spread
-from kithmart.periods import LAST_MONTH
+from kithmart.operators.lineage import materialize, materialize_layer, spread
+from kithmart.periods import LAST_MONTH, RUN_ENDS
 from kithmart.session import together
 from kithmart.sources.inbox import two_deliveries
 from kithmart.sources.tables import SourceTables
 from kithmart.warehouse.catalog import Warehouse
-from kithmart.warehouse.tables import ARRIVAL, DETAIL, MESSAGE_POSITION, QUARANTINE
+from kithmart.warehouse.tables import ARRIVAL, DETAIL, LOAD_REPORTS, MESSAGE_POSITION, QUARANTINE
 
 
 def load_users(spark: SparkSession, data_dir: str, first_run: DateLike = LAST_MONTH) -> DataFrame:
@@ -133,6 +135,14 @@ def stream_detail_load(spark: SparkSession, data_dir: str, restart_at: DateLike
     return _by_entity_id(read_detail(warehouse, entities), "raw_id")
 
 
+def scheduled_detail_loads(spark: SparkSession, data_dir: str, run_ends: Sequence[DateLike] = RUN_ENDS) -> DataFrame:
+    """Run the recurring load as the raw layer grows, and report each run's OK and error counts per entity."""
+    warehouse, events = Warehouse.temporary(spark), mix_entities(SourceTables(spark, data_dir).landed_layer())
+    for run_no, is_new in enumerate(stretches("loaded_at", run_ends), start=1):
+        load_events(warehouse, materialize(events.where(is_new)), run_no)
+    return warehouse.read(LOAD_REPORTS)
+
+
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every landed row that a load rejects, and list each with its reason and the field at fault."""
     warehouse, landed = Warehouse.temporary(spark), SourceTables(spark, data_dir).landed_layer()

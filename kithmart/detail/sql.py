@@ -66,6 +66,33 @@ WITH {ACCEPTED}, {TOPIC_EVENTS}, {typed_views("topic_events")}, {_SECOND_LOAD},
 {for_each_table(_MERGE_COUNTS)}
 """
 
+
+def _scheduled_run(run: int, visible: str) -> str:
+    """A run is a load of the rows stored so far, followed by every row that it sees."""
+    offered = ",\n".join(
+        f"offered{run}_{table} AS MATERIALIZED (SELECT 2 AS part, * FROM raw_{table} WHERE {visible}"
+        + (f" UNION ALL SELECT * REPLACE (1 AS part) FROM run{run - 1}_{table})" if run > 1 else ")")
+        for table in SHAPES
+    )
+    return f"{offered}, {load_views(f'offered{run}', f'run{run}', 'part, raw_id')}"
+
+
+def _scheduled_counts(run: int, seen_earlier: str) -> str:
+    return for_each_table(
+        f"""SELECT {run} AS run_no, '{{type}}' AS entity_type, count(*) FILTER (status = 'inserted') AS inserted,
+            count(*) FILTER (status = 'inserted' AND {seen_earlier}) AS orphans_admitted,
+            count(*) FILTER (status = 'orphan') AS waiting,
+            count(*) FILTER (status IN ('inserted', 'duplicate')) AS ok_rows, count(*) - ok_rows AS error_rows
+        FROM run{run}_status_{{table}} WHERE part = 2"""
+    )
+
+
+_VISIBLE = ("false", "loaded_at < '2024-09-16'", "loaded_at < '2024-09-17'", "true")
+SCHEDULED_DETAIL_LOADS_SQL = f"""
+WITH {", ".join(_scheduled_run(run, _VISIBLE[run]) for run in (1, 2, 3))}
+{" UNION ALL ".join(_scheduled_counts(run, _VISIBLE[run - 1]) for run in (1, 2, 3))}
+"""
+
 _FAULTS = "SELECT '{type}' AS entity_type, raw_id, status, fault[2] AS bad_field FROM accepted_status_{table}"
 QUARANTINE_REJECTED_ROWS_SQL = f"""
 WITH {ACCEPTED}
@@ -101,7 +128,9 @@ def _removed_view(table: str) -> str:
         WHERE {" OR ".join([requested, *cascades])})"""
 
 
+REMOVED = ", ".join(map(_removed_view, SHAPES))
+
 CASCADE_DELETE_SQL = f"""
-WITH {ACCEPTED}, {", ".join(map(_removed_view, SHAPES))}
+WITH {ACCEPTED}, {REMOVED}
 {for_each_table("SELECT '{type}' AS entity_type, raw_id, cause FROM removed_{table}")}
 """

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import json
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +19,8 @@ ZONE_OFFSET = "[+-]([01][0-9]|2[0-3]):[0-5][0-9]"
 MILLISECONDS_ABOVE = 20_000_000_000
 # The years 1 to 9999, in seconds since 1970.
 FIRST_SECOND, END_SECOND = -62_135_596_800, 253_402_300_800
+# What stands between the elements of a JSON array.
+PUNCTUATION = re.compile(r"[ \t\r\n]*([\[,\]])[ \t\r\n]*")
 
 
 def time_text(column: str) -> str:
@@ -42,23 +48,51 @@ def sole_value(text: str) -> str:
     return f"transform({intact}, pair -> variant_get(pair, '$[0]'))"
 
 
-def array_elements(text: str) -> str:
-    """SQL for the elements of a text that is exactly one JSON array; null for any other text.
+def array_elements(text: str) -> Column:
+    """The source text of each element, if a text is exactly one JSON array; null for any other text.
 
-    Each element is parsed on its own, so the array may be larger than a variant can be. The hash serves as in
-    ``sole_value``.
+    Spark's JSON functions would write the elements anew, which alters very large numbers and unpaired surrogates.
     """
-    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    wrapped = f"from_json(concat('[', {text}, ',[', xxhash64({text}), ']]'), 'array<array<variant>>', {strict})"
-    intact = f"try_cast(get(get(pair, 1), 0) AS bigint) = xxhash64({text})"
-    return f"transform(array({wrapped}), pair -> IF({intact}, pair[0], NULL))[0]"
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON.")
+
+    def cut(array: str, decoder: json.JSONDecoder) -> list[str] | None:
+        elements, mark = [], PUNCTUATION.match(array)
+        if mark and mark[1] == "[" and array.startswith("]", mark.end()):
+            mark = PUNCTUATION.match(array, mark.end())
+        while mark and mark[1] == ("," if elements else "["):
+            try:
+                end = decoder.raw_decode(array, mark.end())[1]
+            except (ValueError, RecursionError):
+                return None
+            elements.append(array[mark.end() : end])
+            mark = PUNCTUATION.match(array, end)
+        return elements if mark and mark[1] == "]" and mark.end() == len(array) else None
+
+    def cut_all(arrays: pa.Array) -> pa.Array:
+        decoder = json.JSONDecoder(parse_int=str, parse_constant=refuse)
+        return pa.array([array and cut(array, decoder) for array in arrays.to_pylist()], pa.list_(pa.string()))
+
+    return F.arrow_udf(cut_all, "array<string>")(F.when(F.col(text).rlike(r"^[ \t\r\n]*\["), F.col(text)))
+
+
+def item_of(text: str, value: str) -> str:
+    """SQL for the ``entity_type`` of a parsed value together with its source text, ``event_json``."""
+    return f"named_struct('entity_type', {event_type(value)}, 'event_json', {text})"
+
+
+def sole_item(text: str) -> str:
+    """SQL for an array of the one item that a text consists of; empty if it is not exactly one JSON value."""
+    return f"transform({sole_value(text)}, parsed -> {item_of(text, 'parsed')})"
 
 
-def file_values(text: str) -> str:
-    """SQL for the values of a file: an array's elements, a lone object, or else each line that is one value."""
-    lone_value = f"get(transform({sole_value(text)}, lone -> array(lone)), 0)"
-    by_line = rf"flatten(transform(split({text}, r'[\r\n]+'), line -> {sole_value('line')}))"
-    return f"coalesce({array_elements(text)}, {lone_value}, {by_line})"
+def file_items(text: str, elements: str) -> str:
+    """SQL for the items of a file: its ``array_elements``, a lone object, or else each line that is one value."""
+    element = f"transform(array(try_parse_json(element)), parsed -> {item_of('element', 'parsed')})[0]"
+    lone_item = f"get(transform({sole_item(text)}, lone -> array(lone)), 0)"
+    by_line = rf"flatten(transform(split({text}, r'[\r\n]+'), line -> {sole_item('line')}))"
+    return f"coalesce(transform({elements}, element -> {element}), {lone_item}, {by_line})"
 
 
 def event_type(value: str) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,6 +76,12 @@ def before(column: str, value: DateLike) -> Column:
     return F.col(column) < midnight(value)
 
 
+def stretches(column: str, ends: Iterable[DateLike]) -> list[Column]:
+    """Whether a time lies before the first end, between each two, and from the last on. Ends may be days or times."""
+    earlier = [F.col(column) < F.expr(f"TIMESTAMP_NTZ '{end}'") for end in ends]
+    return [~previous & current for previous, current in pairwise([F.lit(False), *earlier, F.lit(True)])]
+
+
 def on_days(column: str, days: Iterable[date]) -> Column:
     """Whether a date is one of the given days."""
     literals = ", ".join(f"DATE '{value}'" for value in days)

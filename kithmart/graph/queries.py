@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithmart.detail.rules import accepted_layer
 from kithmart.entities import POST, USER
-from kithmart.functions.times import DateLike, before
+from kithmart.functions.times import DateLike, before, stretches
 from kithmart.graph.model import ENDPOINT_ENTITIES, GRAPH_ENTITIES, VERTEX_ENTITIES, edges_of, vertices_of
 from kithmart.graph.sync import VERTEX_KEY, compare_vertices, graph_size, merge_edges, sync_graph, upsert_vertices
 from kithmart.operators.combine import union_all
 from kithmart.operators.lineage import materialize, materialize_layer
 from kithmart.operators.ranking import first_per_key
-from kithmart.periods import LAST_MONTH
+from kithmart.periods import LAST_MONTH, RUN_ENDS
 from kithmart.sources.tables import SourceTables
 from kithmart.warehouse.catalog import Warehouse
-from kithmart.warehouse.tables import EDGES, VERTICES
+from kithmart.warehouse.tables import EDGE_COLUMNS, EDGES, VERTEX_COLUMNS, VERTICES
 
 
 def build_graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +26,7 @@ def build_graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     detail = accepted_layer(SourceTables(spark, data_dir).landed_layer(*VERTEX_ENTITIES))
     upsert_vertices(warehouse, vertices_of(detail))
-    return warehouse.read(VERTICES)
+    return warehouse.read(VERTICES).select(*VERTEX_COLUMNS)
 
 
 def build_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,22 +35,27 @@ def build_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     detail = accepted_layer(SourceTables(spark, data_dir).landed_layer(*GRAPH_ENTITIES))
     vertices = vertices_of({entity: detail[entity] for entity in ENDPOINT_ENTITIES})
     merge_edges(warehouse, edges_of(detail, materialize(vertices.select("label", "vertex_id"))))
-    return warehouse.read(EDGES)
+    return warehouse.read(EDGES).select(*EDGE_COLUMNS)
 
 
 def sync_property_graph(spark: SparkSession, data_dir: str, first_run: DateLike = LAST_MONTH) -> DataFrame:
-    """Sync the graph with the rows landed by ``first_run`` and then with all, and count what each run added."""
+    """Sync the graph with the rows landed by ``first_run`` and then with the rest, and count what each run added."""
     warehouse = Warehouse.temporary(spark)
-    detail = materialize_layer(accepted_layer(SourceTables(spark, data_dir).landed_layer(*GRAPH_ENTITIES)))
-    early = {entity: rows.where(before("loaded_at", first_run)) for entity, rows in detail.items()}
-    sizes = []
-    for run_no, known in enumerate((early, detail), start=1):
-        sync_graph(warehouse, known)
-        sizes.append(materialize(graph_size(warehouse)).withColumn("run_no", F.lit(run_no)))
+    sizes = [
+        materialize(graph_size(warehouse)).withColumn("run_no", F.lit(run_no))
+        for run_no in _sync_in_runs(warehouse, data_dir, [first_run])
+    ]
     added = "total - lag(total, 1, 0) OVER (PARTITION BY name ORDER BY run_no) AS added"
     return union_all(sizes).selectExpr("run_no", "name", "kind", added, "total")
 
 
+def sync_new_graph_rows(spark: SparkSession, data_dir: str, run_ends: Sequence[DateLike] = RUN_ENDS) -> DataFrame:
+    """Give each of several syncs only its own rows, and list every edge with the runs that offered and stored it."""
+    warehouse = Warehouse.temporary(spark)
+    list(_sync_in_runs(warehouse, data_dir, run_ends))
+    return warehouse.read(EDGES).select(*EDGE_COLUMNS, "offered_run", "added_run")
+
+
 def merge_vertices(spark: SparkSession, data_dir: str, second_delivery: DateLike = LAST_MONTH) -> DataFrame:
     """Upsert users and posts in two deliveries, the last row of each counting, and tell what the second changed."""
     warehouse = Warehouse.temporary(spark)
@@ -65,3 +72,11 @@ def merge_vertices(spark: SparkSession, data_dir: str, second_delivery: DateLike
     return merged.selectExpr(
         "label", "vertex_id", "content", "owner_id", "created_at", "coalesce(outcome, 'kept') AS outcome"
     )
+
+
+def _sync_in_runs(warehouse: Warehouse, data_dir: str, run_ends: Sequence[DateLike]) -> Iterator[int]:
+    """Sync the accepted rows in the order in which they landed, yielding each run's number when it is done."""
+    detail = materialize_layer(accepted_layer(SourceTables(warehouse.spark, data_dir).landed_layer(*GRAPH_ENTITIES)))
+    for run_no, is_new in enumerate(stretches("loaded_at", run_ends), start=1):
+        sync_graph(warehouse, {entity: rows.where(is_new) for entity, rows in detail.items()}, run_no)
+        yield run_no

@@ -3,7 +3,7 @@
 from kithmart.sources.sql import ACCEPTED, KEPT
 
 # Each vertex and edge carries the time from which everything that it needs had landed.
-_GRAPH = f"""{ACCEPTED},
+GRAPH = """
 vertices(label, vertex_id, second_id, content, owner_id, ref_id, kind, created_at, loaded_at) AS (
     SELECT 'Reaction', reaction_id, '', reaction, user_id, target_id, target_type, created_at, loaded_at
         FROM accepted_reactions
@@ -41,6 +41,7 @@ edges AS (
     FROM offered e JOIN vertices s ON s.label = src_label AND s.vertex_id = src
     JOIN vertices d ON d.label = dst_label AND d.vertex_id = dst
     GROUP BY ALL)"""
+_GRAPH = f"{ACCEPTED}, {GRAPH}"
 
 BUILD_GRAPH_VERTICES_SQL = f"WITH {_GRAPH} SELECT * EXCLUDE (loaded_at) FROM vertices"
 BUILD_GRAPH_EDGES_SQL = f"WITH {_GRAPH} SELECT * EXCLUDE (loaded_at) FROM edges"
@@ -60,6 +61,19 @@ SELECT 1 AS run_no, name, kind, early AS added, early AS total FROM sizes
 UNION ALL SELECT 2, name, kind, final - early, final FROM sizes
 """
 
+_RUN = "1 + ({0} >= '2024-09-16')::INTEGER + ({0} >= '2024-09-17')::INTEGER"
+SYNC_NEW_GRAPH_ROWS_SQL = f"""
+WITH {_GRAPH},
+first_offers AS (
+    SELECT rel, src_label, src, dst_label, dst, reaction, ts, min(coalesce(c.loaded_at, o.loaded_at)) AS offered_at
+    FROM offered o LEFT JOIN accepted_comments c
+        ON comment_id = CASE rel WHEN 'ON' THEN src WHEN 'COMMENTED' THEN dst END
+    GROUP BY ALL)
+SELECT e.* EXCLUDE (loaded_at), {_RUN.format("offered_at")} AS offered_run, {_RUN.format("loaded_at")} AS added_run
+FROM edges e JOIN first_offers o USING (rel, src_label, src, dst_label, dst)
+WHERE e.reaction IS NOT DISTINCT FROM o.reaction AND e.ts IS NOT DISTINCT FROM o.ts
+"""
+
 MERGE_VERTICES_SQL = f"""
 WITH {KEPT},
 delivered AS (

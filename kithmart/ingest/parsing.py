@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithmart.entities import ENTITIES, EVENT_COLUMNS, NULLABLE_FIELDS, TIME_FIELDS, Entity
-from kithmart.functions.events import event_type, file_values, member, sole_value, strict_string, strict_time
+from kithmart.functions.events import (
+    array_elements,
+    event_type,
+    file_items,
+    member,
+    sole_item,
+    sole_value,
+    strict_string,
+    strict_time,
+)
 from kithmart.functions.times import utc_now
 from kithmart.warehouse.tables import BY_FILE, BY_TOPIC, DELIVERY
 
@@ -24,11 +31,17 @@ def route_messages(messages: DataFrame) -> DataFrame:
     return _delivered_events(typed, f"{BY_TOPIC}, sent_at, topic, partition_no, offset_no")
 
 
-def split_files(files: DataFrame, values_of: Callable[[str], str] = file_values) -> DataFrame:
-    """Replace each file's content by ``items``, the type and text of every value in it; null if it is unreadable."""
-    item = f"named_struct('entity_type', {event_type('value')}, 'event_json', coalesce(to_json(value), 'null'))"
+def split_files(files: DataFrame) -> DataFrame:
+    """Replace each file's content by ``items``, the type and source text of every value; null if it is unreadable."""
     texts = files.withColumn("content", F.expr("try_validate_utf8(content)"))
-    return texts.withColumn("items", F.expr(f"transform({values_of('content')}, value -> {item})")).drop("content")
+    texts = texts.withColumn("elements", array_elements("content"))
+    return texts.withColumn("items", F.expr(file_items("content", "elements"))).drop("content", "elements")
+
+
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Like ``split_files``, for rows whose content is a single line."""
+    texts = lines.withColumn("content", F.expr("coalesce(try_validate_utf8(content), '')"))
+    return texts.withColumn("items", F.expr(sole_item("content"))).drop("content")
 
 
 def route_file_items(files: DataFrame, first_position: str = "0") -> DataFrame:

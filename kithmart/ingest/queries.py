@@ -7,23 +7,41 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithmart.functions.measures import totals
 from kithmart.functions.times import DateLike, before
-from kithmart.ingest.landing import drain_topics, ingest_file_stream, ingest_files, run_totals
+from kithmart.ingest.landing import (
+    MESSAGES_PER_CORE,
+    drain_topics,
+    ingest_file_stream,
+    ingest_files,
+    run_totals,
+    topic_writes,
+)
 from kithmart.ingest.outbound import FILE_ENTITIES, export_batches, publish_events
 from kithmart.ingest.parsing import parse_events, route_messages, split_files
-from kithmart.operators.combine import union_all
+from kithmart.operators.combine import listed, union_all
 from kithmart.operators.lineage import materialize, spread
 from kithmart.periods import SECOND_TRANSPORT_WEEK
 from kithmart.session import scratch_folder
-from kithmart.sources.brokers import FolderBroker
+from kithmart.sources.brokers import SEGMENT_SIZE, FolderBroker
 from kithmart.sources.buckets import latest_states, read_bucket
 from kithmart.sources.inbox import two_deliveries
 from kithmart.sources.tables import SourceTables
 from kithmart.warehouse.catalog import Warehouse
-from kithmart.warehouse.tables import MESSAGE_POSITION, PROCESSED_OBJECTS, RAW_EVENTS
+from kithmart.warehouse.tables import MESSAGE_POSITION, PROCESSED_OBJECTS, RAW_EVENTS, TOPIC_PROGRESS
 
 log = logging.getLogger(__name__)
 
+# The topics and batch size of each drain: every heavy topic alone, the light ones together, then whatever is left.
+TOPIC_SCHEDULE = (
+    (["likes"], 2000),
+    (["comments"], 2000),
+    (["reactions"], 2000),
+    (["posts"], 2000),
+    (["users", "friends", "communities", "group_members", "media", "pinned_posts"], 1000),
+    (None, 1000),
+)
+
 
 def publish_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every landed row and return the messages, with the type and time that a consumer reads from them."""
@@ -54,12 +72,33 @@ def export_daily_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_topics_to_raw(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
     """Drain the recorded topics and return the raw layer, each event with the position of its message."""
-    warehouse, broker = Warehouse.temporary(spark), FolderBroker.temporary(spark)
+    warehouse = Warehouse.temporary(spark)
+    broker = FolderBroker.temporary(spark, min(batch_size or SEGMENT_SIZE, SEGMENT_SIZE))
     broker.replay(SourceTables(spark, data_dir).messages())
     drain_topics(warehouse, broker, batch_size=batch_size)
     return warehouse.read(RAW_EVENTS).selectExpr(*MESSAGE_POSITION, "entity_type", "event_json")
 
 
+def drain_topics_separately(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the drains of ``TOPIC_SCHEDULE`` under one consumer, and report what each took from each of its topics."""
+    warehouse = Warehouse.temporary(spark)
+    broker = FolderBroker.temporary(spark, min(batch_size for _, batch_size in TOPIC_SCHEDULE))
+    broker.replay(SourceTables(spark, data_dir).messages())
+    held, taken, written = broker.topics(), [], []
+    for drain_no, (topics, batch_size) in enumerate(TOPIC_SCHEDULE, start=1):
+        batches = MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism // batch_size
+        drain_topics(warehouse, broker, topics, batch_size, batches_per_write=batches)
+        number, present = f"{drain_no} AS drain_no", [topic for topic in topics or held if topic in held]
+        taken.append(listed(spark, "topic", present).selectExpr("*", number))
+        written.append(materialize(warehouse.read(TOPIC_PROGRESS).selectExpr("batch_id", number)))
+    drains = union_all(written).groupBy("batch_id").agg(F.min("drain_no").alias("drain_no"))
+    return (
+        union_all([topic_writes(warehouse).join(drains, "batch_id"), *taken])
+        .groupBy("drain_no", "topic")
+        .agg(*totals("messages", "landed"), F.expr("coalesce(max(largest_batch), 0) AS largest_batch"))
+    )
+
+
 def route_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count events by topic and by the type that routes them, which shows producers that use the wrong topic."""
     events = route_messages(spread(SourceTables(spark, data_dir).messages()))

@@ -36,3 +36,12 @@ def absent_from(rows: DataFrame, stored: DataFrame, columns: Iterable[str]) -> D
     """The rows that no stored row equals in the given columns, where null equals null."""
     same = " AND ".join(f"offered.{name} <=> stored.{name}" for name in columns)
     return rows.alias("offered").join(stored.alias("stored"), F.expr(same), "left_anti")
+
+
+def stored_among(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a large stored table whose key occurs in a batch.
+
+    A batch that measures small is broadcast, so the table is only scanned. Otherwise the join is on the plain key,
+    so a table that is bucketed by it still is not shuffled.
+    """
+    return stored.join(offered.select(*key).distinct(), list(key), "left_semi")

@@ -1,6 +1,6 @@
 """The dates that the ready-made queries use unless they are given others."""
 
-from datetime import date
+from datetime import date, datetime
 
 from kithmart.functions.times import DayRange
 
@@ -14,3 +14,7 @@ FORECAST_DAYS = DayRange.of("2024-09-01", "2024-09-29")
 # The two weeks whose events are still in the topics and the object store.
 TRANSPORT_DAYS = DayRange.of("2024-10-01", "2024-10-14")
 SECOND_TRANSPORT_WEEK = date(2024, 10, 8)
+
+# The midnights that end the first two of three recurring runs, and the times of three nightly backups.
+RUN_ENDS = (date(2024, 9, 16), date(2024, 9, 17))
+BACKUP_TIMES = (datetime(2024, 9, 22, 2), datetime(2024, 9, 23, 2), datetime(2024, 9, 30, 2))

@@ -1,17 +1,40 @@
-"""The whole pipeline, run on the recorded transports in ``data_dir`` in a temporary warehouse."""
+"""The jobs that span the layers, run on the tables in ``data_dir``. Each works in a temporary warehouse."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kithmart.functions.times import DayRange
+from kithmart.detail.deletion import deletion_requests
+from kithmart.detail.load import load_layer, read_detail, store_rows
+from kithmart.detail.rules import accepted_layer
+from kithmart.entities import ENTITIES, Entity
+from kithmart.functions.measures import totals
+from kithmart.functions.times import DayRange, stretches
+from kithmart.graph.model import GRAPH_ENTITIES
+from kithmart.graph.sync import graph_size, sync_graph
+from kithmart.ingest.landing import land_tables
+from kithmart.marts.publish import publish_marts
 from kithmart.marts.reports import daily_overview
-from kithmart.periods import TRANSPORT_DAYS
-from kithmart.plans.pipeline import run_pipeline
+from kithmart.operators.combine import listed, union_all
+from kithmart.operators.lineage import materialize, materialize_layer
+from kithmart.periods import BACKUP_TIMES, REPORTING_DAYS, TRANSPORT_DAYS
+from kithmart.plans.pipeline import erase, run_pipeline
+from kithmart.session import in_parallel, scratch_folder, together
 from kithmart.sources.brokers import FolderBroker
 from kithmart.sources.buckets import latest_states
 from kithmart.sources.tables import SourceTables
+from kithmart.warehouse.backups import BackupStore
 from kithmart.warehouse.catalog import Warehouse
+from kithmart.warehouse.tables import RAW_EVENTS
+
+DAILY_COUNTS = (
+    *("total_posts", "total_comments", "total_reactions", "new_members"),
+    *("dau", "wau", "mau", "total_friendships"),
+)
 
 
 def events_to_marts(spark: SparkSession, data_dir: str, days: DayRange = TRANSPORT_DAYS) -> DataFrame:
@@ -20,7 +43,70 @@ def events_to_marts(spark: SparkSession, data_dir: str, days: DayRange = TRANSPO
     warehouse, broker = Warehouse.temporary(spark), FolderBroker.temporary(spark)
     broker.replay(tables.messages())
     run_pipeline(warehouse, broker, latest_states(tables.object_states()), days.first, days.last)
-    return daily_overview(warehouse).select(
-        *("dt", "total_posts", "total_comments", "total_reactions", "new_members"),
-        *("dau", "wau", "mau", "total_friendships"),
+    return daily_overview(warehouse).select("dt", *DAILY_COUNTS)
+
+
+def propagate_deletions(spark: SparkSession, data_dir: str, days: DayRange = REPORTING_DAYS) -> DataFrame:
+    """Build all layers, carry out the deletion notices and load again; give the graph's and marts' counts around it."""
+    warehouse, landed = Warehouse.temporary(spark), SourceTables(spark, data_dir).landed_layer()
+
+    def counts(name: str) -> DataFrame:
+        graph = graph_size(warehouse).selectExpr("'graph'", "name", "total")
+        daily = daily_overview(warehouse).withColumn("dt", F.col("dt").cast("string"))
+        daily = daily.unpivot("dt", [*DAILY_COUNTS, "centrality_rows"], "measure", name)
+        return graph.union(daily).toDF("subject", "measure", name)
+
+    load_layer(warehouse, landed)
+    together(
+        spark,
+        lambda: sync_graph(warehouse, read_detail(warehouse, GRAPH_ENTITIES)),
+        lambda: publish_marts(warehouse, read_detail(warehouse), days.first, days.last),
+    )
+    before = materialize(counts("count_before"))
+    erase(warehouse, deletion_requests(landed))
+    load_layer(warehouse, landed, run_no=2)
+    return before.join(counts("count_after"), ["subject", "measure"])
+
+
+def backup_restore_warehouse(spark: SparkSession, data_dir: str, times: Sequence[datetime] = BACKUP_TIMES) -> DataFrame:
+    """Back up a growing warehouse at the given times, restore each backup that is left, and describe its tables."""
+    warehouse, landed = Warehouse.temporary(spark), SourceTables(spark, data_dir).landed_layer()
+    store = BackupStore(spark, scratch_folder(spark, "backups").path)
+    accepted = materialize_layer(accepted_layer(landed))
+    for run_no, (is_new, now) in enumerate(zip(stretches("loaded_at", times), [*times, None]), start=1):
+        land_tables(warehouse, {entity: rows.where(is_new) for entity, rows in landed.items()}, f"tables_{run_no}")
+        in_parallel(spark, lambda entity: store_rows(warehouse, entity, accepted[entity].where(is_new), run_no), landed)
+        if now:
+            store.back_up(warehouse, now)
+    profiles = []
+    for backup in store.backups():
+        store.restore(backup, warehouse)
+        profile = materialize(_profile(warehouse))
+        profiles.append(profile.selectExpr(f"TIMESTAMP_NTZ '{backup.taken_at}' AS taken_at", "*"))
+    return union_all(profiles)
+
+
+def _profile(warehouse: Warehouse) -> DataFrame:
+    """Per entity of the raw and detail layers: its rows, null fields, bytes of text and latest event time."""
+
+    def measure(layer: str, entity: Entity, rows: DataFrame) -> DataFrame:
+        texts = [name for name in entity.fields if name != entity.time_field]
+        return rows.selectExpr(
+            f"'{layer}' AS layer",
+            f"'{entity.table}' AS table_name",
+            "1 AS row_count",
+            f"{' + '.join(f'int({name} IS NULL)' for name in entity.fields)} AS null_fields",
+            f"{' + '.join(f'zeroifnull(octet_length({name}))' for name in texts)} AS string_bytes",
+            f"CAST({entity.time_field or 'NULL'} AS timestamp_ntz) AS latest_time",
+        )
+
+    raw, measured = warehouse.read(RAW_EVENTS), []
+    for entity, stored in read_detail(warehouse).items():
+        fields = raw.where(F.col("entity_type") == entity.name).select(F.json_tuple("event_json", *entity.fields))
+        measured += [measure("raw", entity, fields.toDF(*entity.fields)), measure("dds", entity, stored)]
+    every_table = listed(warehouse.spark, "table_name", [entity.table for entity in ENTITIES])
+    return (
+        union_all([*measured, every_table.selectExpr("*", "explode(array('raw', 'dds')) AS layer")])
+        .groupBy("layer", "table_name")
+        .agg(*totals("row_count", "null_fields", "string_bytes"), F.max("latest_time").alias("latest_time"))
     )

@@ -1,7 +1,18 @@
-"""A DuckDB statement of what the whole pipeline returns."""
+"""DuckDB statements of what the queries in this package return."""
 
+from kithmart.detail.sql import REMOVED
+from kithmart.graph.sql import GRAPH
 from kithmart.marts.sql import MARTS
-from kithmart.sources.sql import FILE_STATES, TOPIC_EVENTS, calendar, load_views, typed_views
+from kithmart.sources.sql import (
+    ACCEPTED,
+    FILE_STATES,
+    SHAPES,
+    TOPIC_EVENTS,
+    calendar,
+    fields_of,
+    load_views,
+    typed_views,
+)
 
 EVENTS_TO_MARTS_SQL = f"""
 WITH {TOPIC_EVENTS}, {FILE_STATES},
@@ -12,3 +23,42 @@ both_transports AS (SELECT *, sent_at AS loaded_at FROM topic_events UNION ALL B
 SELECT dt, total_posts, total_comments, total_reactions, new_members, dau, wau, mau, total_friendships
 FROM platform JOIN community USING (dt) JOIN graph USING (dt)
 """
+
+_FRESH_COUNTS = f"""{GRAPH}, {MARTS},
+days AS (
+    SELECT dt::VARCHAR AS subject, total_posts, total_comments, total_reactions, dau, wau, mau, new_members,
+        total_friendships, count(degree) AS centrality_rows
+    FROM platform JOIN community USING (dt) JOIN graph USING (dt) LEFT JOIN centrality USING (dt) GROUP BY ALL)
+SELECT * FROM (UNPIVOT days ON COLUMNS(* EXCLUDE (subject)) INTO NAME measure VALUE amount)
+UNION ALL SELECT 'graph', label, count(one) FROM (
+    SELECT label, 1 AS one FROM vertices UNION ALL SELECT rel, 1 FROM edges
+    UNION ALL SELECT unnest(['User', 'Community', 'Post', 'Comment', 'Media', 'PinnedPost', 'Reaction', 'FRIENDS_WITH',
+        'POSTED', 'MEMBER_OF', 'COMMENTED', 'ON', 'REACTED', 'PINNED', 'ATTACHED_TO']), NULL)
+GROUP BY label"""
+_SURVIVING = ", ".join(
+    f"surviving_{table} AS (SELECT * FROM accepted_{table} ANTI JOIN removed_{table} USING (raw_id))"
+    for table in SHAPES
+)
+PROPAGATE_DELETIONS_SQL = f"""
+WITH {ACCEPTED}, {REMOVED}, {_SURVIVING}, {calendar("2024-07-01", "2024-09-30")},
+earlier AS (WITH {_FRESH_COUNTS}), later AS (WITH {_FRESH_COUNTS.replace("accepted_", "surviving_")})
+SELECT subject, measure, earlier.amount AS count_before, later.amount AS count_after
+FROM earlier JOIN later USING (subject, measure)
+"""
+
+
+def _profile(layer: str, source: str, table: str) -> str:
+    times = [name for name in fields_of(table) if name.endswith("_at")]
+    nulls = " + ".join(f"count(raw_id) - count({name})" for name in fields_of(table))
+    sizes = " + ".join(f"coalesce(sum(strlen({name})), 0)" for name in fields_of(table) if name not in times)
+    return f"""SELECT taken_at, '{layer}' AS layer, '{table}' AS table_name, count(raw_id) AS row_count,
+        {nulls} AS null_fields, ({sizes})::BIGINT AS string_bytes,
+        max({times[0] if times else "NULL::TIMESTAMP"}) AS latest_time
+    FROM kept LEFT JOIN {source}_{table} ON loaded_at < taken_at GROUP BY taken_at"""
+
+
+_PROFILES = [_profile(*layer, table) for layer in (("raw", "raw"), ("dds", "accepted")) for table in SHAPES]
+BACKUP_RESTORE_WAREHOUSE_SQL = f"""
+WITH {ACCEPTED}, kept(taken_at) AS (VALUES (TIMESTAMP '2024-09-23 02:00:00'), (TIMESTAMP '2024-09-30 02:00:00'))
+{" UNION ALL ".join(_PROFILES)}
+"""

@@ -1,13 +1,16 @@
 """Where topics live: a Kafka cluster, or a folder that stands in for one.
 
-Both take messages as ``topic``, ``raw_id`` and a binary ``payload``, and stream them in ``MESSAGE_SCHEMA``.
+Both take messages as ``topic``, ``raw_id`` and a binary ``payload``, and stream one topic at a time in
+``MESSAGE_SCHEMA``. A step of that stream holds at most ``batches`` times ``batch_size`` messages. They are fetched in
+reads of at most ``batch_size``, which the extra column ``read_id`` tells apart.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +22,9 @@ from kithmart.sources.files import Folder
 from kithmart.sources.tables import MESSAGE_SCHEMA
 
 SEGMENT_SCHEMA = f"{MESSAGE_SCHEMA}, log string"
+SEGMENT_SIZE = 50_000
+# The folder name that Spark gives to an empty partition value.
+NO_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -29,15 +35,20 @@ class KafkaBroker:
     bootstrap_servers: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def subscribe(self, topics: Sequence[str] | None, batch_size: int) -> DataFrame:
+    def topics(self) -> list[str]:
+        return list(TOPICS)
+
+    def subscribe(self, topic: str, batch_size: int, batches: int = 1) -> DataFrame:
         reader = self.spark.readStream.format("kafka").options(
-            subscribe=",".join(topics or TOPICS),
+            subscribe=topic,
             startingOffsets="earliest",
-            maxOffsetsPerTrigger=batch_size,
+            maxOffsetsPerTrigger=batch_size * batches,
+            maxRecordsPerPartition=batch_size,
             # Lets several tasks share one busy log.
             minPartitions=self.spark.sparkContext.defaultParallelism,
         )
-        return from_kafka_records(reader.options(**self._connection).load())
+        messages = from_kafka_records(reader.options(**self._connection).load())
+        return messages.withColumn("read_id", F.spark_partition_id().cast("string"))
 
     def publish(self, messages: DataFrame) -> None:
         to_kafka_records(messages).write.format("kafka").options(**self._connection).save()
@@ -53,18 +64,26 @@ class FolderBroker:
 
     spark: SparkSession
     path: str
-    segment_size: int = 50_000
+    segment_size: int = SEGMENT_SIZE
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> FolderBroker:
-        return cls(spark, scratch_folder(spark, "topics").path)
-
-    def subscribe(self, topics: Sequence[str] | None, batch_size: int) -> DataFrame:
-        """Batches are whole segments, so one holds at least a segment however small ``batch_size`` is."""
-        Folder(self.spark, self.path).create()
-        reader = self.spark.readStream.schema(SEGMENT_SCHEMA)
-        stream = reader.option("maxFilesPerTrigger", max(1, batch_size // self.segment_size)).parquet(self.path)
-        return (stream.where(F.col("log").isin(*topics)) if topics else stream).drop("log")
+    def temporary(cls, spark: SparkSession, segment_size: int = SEGMENT_SIZE) -> FolderBroker:
+        return cls(spark, scratch_folder(spark, "topics").path, segment_size)
+
+    def topics(self) -> list[str]:
+        return list(self._logs())
+
+    def subscribe(self, topic: str, batch_size: int, batches: int = 1) -> DataFrame | None:
+        """None if the topic has no messages yet. A segment is read whole, so a smaller batch size is refused."""
+        if batch_size < self.segment_size:
+            raise ValueError(f"Segments of {self.segment_size} messages cannot be read in batches of {batch_size}.")
+        if not (log := self._logs().get(topic)):
+            return None
+        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", "36500d")
+        segments = reader.option("maxFilesPerTrigger", batch_size // self.segment_size * batches).parquet(log.path)
+        too_large = f"raise_error('A segment holds more than {self.segment_size} messages.')"
+        read_id = f"IF(_metadata.row_index < {self.segment_size}, _metadata.file_name, {too_large})"
+        return segments.withColumn("read_id", F.expr(read_id))
 
     def publish(self, messages: DataFrame) -> None:
         """Open a new log in each topic, in which a message's offset is its ``raw_id``."""
@@ -80,6 +99,11 @@ class FolderBroker:
     def messages(self) -> DataFrame:
         return self.spark.read.schema(SEGMENT_SCHEMA).parquet(self.path).drop("log")
 
+    def _logs(self) -> dict[str, Folder]:
+        folder = Folder(self.spark, self.path)
+        logs = {unquote(name.removeprefix("log=")): folder / name for name in folder.glob("log=*")}
+        return {"" if topic == NO_NAME else topic: log for topic, log in logs.items()}
+
 
 Broker = KafkaBroker | FolderBroker
 

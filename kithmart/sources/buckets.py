@@ -1,38 +1,86 @@
 """Files of an object store as rows of ``object_key``, ``modified_at`` and ``content``.
 
-As everywhere in Spark, files of no length and names that start with ``_`` or ``.`` are not listed.
+Spark's own readers pass over empty files and all names that start with ``_`` or ``.``. Tasks therefore list and open
+the files themselves, through PyArrow's file systems.
 """
 
 from __future__ import annotations
 
+import io
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithmart.functions.times import as_utc
+from kithmart.functions.times import from_micros
+from kithmart.operators.combine import listed
+from kithmart.operators.lineage import materialize
 from kithmart.operators.ranking import first_per_key
+from kithmart.session import shuffle_partitions
 from kithmart.sources.files import Folder
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-SKIP_UNREADABLE = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
+BLOCK_BYTES = 64 << 20
+BATCH_BYTES = 8 << 20
+BATCH_ROWS = 10_000
+# PyArrow unpacks files with these endings as it reads them, so they cannot be split.
+COMPRESSED = r"\.(gz|bz2|lz4|zst)$"
 
 
 def read_bucket(spark: SparkSession, folder: str, prefix: str = "", recursive: bool = True) -> DataFrame:
-    """The files whose path within ``folder`` starts with ``prefix``. Content is read only if it is selected."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, **SKIP_UNREADABLE)
-    return _as_objects(reader.load(_narrowest(spark, folder, prefix)), Folder(spark, folder), prefix, recursive)
+    """The files whose path within ``folder`` starts with ``prefix``, with their content."""
+    return with_content(list_bucket(spark, folder, prefix, recursive), folder)
+
+
+def list_bucket(spark: SparkSession, folder: str, prefix: str = "", recursive: bool = True) -> DataFrame:
+    """The ``object_key``, ``modified_at`` and ``size`` of every file whose path starts with ``prefix``.
+
+    Only the folder that the prefix lies in is listed, and then its matching subfolders by many tasks. Without
+    ``recursive``, files with a further slash after the prefix are left out.
+    """
+    bucket = Folder(spark, folder)
+    if not bucket.exists():
+        raise FileNotFoundError(folder)
+    entries = _entries(listed(spark, "object_key", [prefix.rpartition("/")[0]]), bucket, recursive=False)
+    entries = entries.where(F.col("object_key").startswith(prefix))
+    if recursive:
+        entries = materialize(entries)
+        subfolders = entries.where("is_folder").repartition(shuffle_partitions(spark))
+        entries = entries.unionByName(_entries(subfolders, bucket, recursive=True))
+    return entries.where("NOT is_folder").select("object_key", from_micros("micros").alias("modified_at"), "size")
+
 
+def with_content(listing: DataFrame, folder: str) -> DataFrame:
+    """Add each listed file's whole ``content``; null if it cannot be read."""
 
-def read_bucket_lines(spark: SparkSession, folder: str, prefix: str = "", recursive: bool = True) -> DataFrame:
-    """Like ``read_bucket``, with a row per line. Large files are read in parallel; ``block`` orders their parts."""
-    lines = spark.read.options(recursiveFileLookup=True).text(_narrowest(spark, folder, prefix))
-    lines = lines.selectExpr("CAST(value AS binary) AS content", "_metadata", "_metadata.file_block_start AS block")
-    return _as_objects(lines, Folder(spark, folder), prefix, recursive, "block")
+    def whole(store: FileSystem, path: str, _row: dict) -> Iterator[bytes]:
+        with store.open_input_stream(path, compression=None) as stream:
+            yield stream.read()
 
+    return _read(listing.select("object_key", "modified_at"), folder, whole)
 
-def watch_bucket(spark: SparkSession, folder: str, prefix: str = "", recursive: bool = True) -> DataFrame:
-    """Like ``read_bucket``, as a stream that shows each path once."""
-    reader = spark.readStream.format("binaryFile").options(recursiveFileLookup=True, **SKIP_UNREADABLE)
-    return _as_objects(reader.schema(BINARY_FILE_SCHEMA).load(folder), Folder(spark, folder), prefix, recursive)
+
+def with_lines(listing: DataFrame, folder: str) -> DataFrame:
+    """Like ``with_content``, with a row per line. A large file is read by many tasks; ``block`` orders its parts."""
+
+    def lines(store: FileSystem, path: str, row: dict) -> Iterator[bytes]:
+        """The lines that start within the block, after an empty one so that no file goes without a row."""
+        position = max(row["block"] - 1, 0)
+        with store.open_input_file(path) if row["block"] else store.open_input_stream(path) as stream:
+            if row["block"]:
+                stream.seek(position)
+            text = io.TextIOWrapper(stream, "latin-1", newline="")
+            position += len(text.readline()) if row["block"] else 0
+            yield b""
+            while position < row["end"] and (line := text.readline()):
+                position += len(line)
+                yield line.rstrip("\r\n").encode("latin-1")
+
+    step = F.when(F.col("object_key").rlike(COMPRESSED), 2**62).otherwise(BLOCK_BYTES)
+    blocks = listing.withColumn("step", step).selectExpr("*", "explode(sequence(0L, size, step)) AS block")
+    return _read(blocks.selectExpr("object_key", "modified_at", "block", "block + step AS end"), folder, lines)
 
 
 def latest_states(sightings: DataFrame) -> DataFrame:
@@ -40,18 +88,50 @@ def latest_states(sightings: DataFrame) -> DataFrame:
     return first_per_key(sightings, ["object_key"], [F.desc("modified_at")])
 
 
-def _narrowest(spark: SparkSession, folder: str, prefix: str) -> str:
-    """The subfolder that the prefix names, so that the rest of the bucket is not listed."""
-    subfolder = Folder(spark, folder) / prefix.rpartition("/")[0]
-    return subfolder.path if subfolder.exists() else folder
-
-
-def _as_objects(files: DataFrame, bucket: Folder, prefix: str, recursive: bool, *carried: str) -> DataFrame:
-    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    objects = files.select(
-        F.expr(f"substr({path}, {len(bucket.uri.rstrip('/')) + 2}) AS object_key"),
-        as_utc("_metadata.file_modification_time").alias("modified_at"),
-        "content",
-        *carried,
-    ).where(F.col("object_key").startswith(prefix))
-    return objects if recursive else objects.where(f"NOT contains(substr(object_key, {len(prefix) + 1}), '/')")
+def _entries(folders: DataFrame, bucket: Folder, recursive: bool) -> DataFrame:
+    location = bucket.arrow_uri
+
+    def list_folders(batches):
+        store, root = FileSystem.from_uri(location)
+        root = root.rstrip("/")
+        for key in (key for batch in batches for key in batch["object_key"].to_pylist()):
+            selector = FileSelector(f"{root}/{key}".rstrip("/"), allow_not_found=True, recursive=recursive)
+            for entries in batched(store.get_file_info(selector), BATCH_ROWS):
+                yield pa.record_batch(
+                    {
+                        "object_key": [entry.path[len(root) + 1 :] for entry in entries],
+                        "micros": [(entry.mtime_ns or 0) // 1000 for entry in entries],
+                        "size": [entry.size or 0 for entry in entries],
+                        "is_folder": [entry.type == FileType.Directory for entry in entries],
+                    }
+                )
+
+    return folders.mapInArrow(list_folders, "object_key string, micros bigint, size bigint, is_folder boolean")
+
+
+def _read(rows: DataFrame, folder: str, pieces_of: Callable[[FileSystem, str, dict], Iterable[bytes]]) -> DataFrame:
+    """Repeat each row with every piece of its file as ``content``, and with a null one if reading fails."""
+    location = Folder(rows.sparkSession, folder).arrow_uri
+
+    def pieces(store: FileSystem, path: str, row: dict) -> Iterator[bytes | None]:
+        try:
+            yield from pieces_of(store, path, row)
+        except OSError:
+            yield None
+
+    def read(batches):
+        store, root = FileSystem.from_uri(location)
+        for batch in batches:
+            places, contents, size = [], [], 0
+            for place, row in enumerate(batch.to_pylist()):
+                for piece in pieces(store, f"{root.rstrip('/')}/{row['object_key']}", row):
+                    if size >= BATCH_BYTES or len(places) == BATCH_ROWS:
+                        yield batch.take(places).append_column("content", pa.array(contents, pa.binary()))
+                        places, contents, size = [], [], 0
+                    places.append(place)
+                    contents.append(piece)
+                    size += len(piece or b"")
+            yield batch.take(places).append_column("content", pa.array(contents, pa.binary()))
+
+    schema = rows.selectExpr("*", "CAST(NULL AS binary) AS content").schema
+    return rows.repartition(shuffle_partitions(rows.sparkSession)).mapInArrow(read, schema)

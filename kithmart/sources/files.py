@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable
 from contextlib import closing
 from functools import cached_property
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -19,16 +21,27 @@ class Folder:
         self._made_here = False
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = Folder(self.spark, f"{self.path}/{name}")
+        child._made_here = self._made_here and ".." not in name.split("/")
+        return child
 
     @cached_property
     def uri(self) -> str:
         """The absolute path with its scheme."""
         return self._fs.makeQualified(self._location).toString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The path as PyArrow's file systems take it, for tasks that open files themselves."""
+        return quote(re.sub("^s3[an]:", "s3:", self.uri), safe=":/@")
+
     def exists(self) -> bool:
         return self._fs.exists(self._location)
 
+    def size(self) -> int:
+        """The bytes of all files in the folder, at any depth."""
+        return self._fs.getContentSummary(self._location).getLength()
+
     def create(self) -> None:
         self._fs.mkdirs(self._location)
 
@@ -45,7 +58,7 @@ class Folder:
         self._fs.deleteOnExit(self._location)
 
     def discard(self) -> None:
-        """Remove a folder that this object made as a new one. No other can be removed."""
+        """Remove a folder that this object made as a new one, or a part of it. No other can be removed."""
         if not self._made_here:
             raise PermissionError(f"{self.path} was not made here.")
         self._fs.delete(self._location, True)

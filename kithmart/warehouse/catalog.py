@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithmart.entities import ENTITIES
 from kithmart.operators.lineage import materialize
-from kithmart.session import apply_defaults, in_parallel, scratch_folder
+from kithmart.session import apply_defaults, in_parallel, scratch_folder, shuffle_partitions
 from kithmart.sources.files import Folder
 from kithmart.sources.tables import schema_text
 from kithmart.warehouse.tables import CORE_TABLES, RAW_EVENTS, Table
 
-# Written last into a rewrite's folder. It lists the partitions that the rewrite replaces.
+# Written last into a rewrite's folder. It lists the partitions that the rewrite replaces, or none for the whole table.
 COMPLETE = "_COMPLETE"
-# Holds a bucketed table's number of buckets, which is fixed for the table's life.
-BUCKETS = "_BUCKETS"
+# These hold a table's number of buckets or shards, which is fixed for the table's life.
+BUCKETS, SHARDS = "_BUCKETS", "_SHARDS"
+MIN_SHARDS = 3
+SHUFFLE_PARTITIONS_PER_SHARD = 8
 
 
 class Warehouse:
@@ -31,7 +33,8 @@ class Warehouse:
     path, such as ``dt=2024-07-01``.
 
     With ``buckets``, new detail tables are bucketed by key. A load then checks its keys without shuffling the
-    stored ones, at the price of writing a file per bucket.
+    stored ones, at the price of writing a file per bucket. New graph tables get shards in proportion to the session's
+    shuffle partitions.
     """
 
     def __init__(self, spark: SparkSession, location: str, name: str | None = None, buckets: int | None = None):
@@ -40,6 +43,8 @@ class Warehouse:
         self.name = plain_name(name or f"kithmart_{hashlib.sha256(self.root.path.encode()).hexdigest()[:12]}")
         self._new_buckets = buckets
         self._buckets: dict[Table, int] = {}
+        self._shards: dict[Table, int] = {}
+        self._made: dict[tuple[Table, int], Folder] = {}
         self._open_layers: set[str] = set()
         self._open_tables: set[Table] = set()
         self._lock = threading.Lock()
@@ -93,6 +98,17 @@ class Warehouse:
         self.table_name(table)
         return self._buckets.get(table)
 
+    def shards_of(self, table: Table) -> int:
+        self.table_name(table)
+        return self._shards[table]
+
+    def last_run(self, table: Table) -> int:
+        """The highest ``run_no`` in a table, or 0."""
+        return self.has_files(table) and self.read(table).selectExpr("max(run_no)").first()[0] or 0
+
+    def record_run(self, table: Table, run_no: int) -> None:
+        self.append(table, self.spark.sql(f"SELECT {run_no} AS run_no"))
+
     def partitions(self, table: Table, under: str | None = None) -> list[str]:
         scope = _partition_clause(under) if under else ""
         return [row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.table_name(table)} {scope}").collect()]
@@ -124,16 +140,16 @@ class Warehouse:
             for partition in stale:
                 self._overwrite(table, rows.where("false"), partition)
 
-    def rewrite(self, table: Table, rows: DataFrame, partitions: Sequence[str] = ()) -> None:
-        """Replace a table, or the given partitions of a partitioned one, with rows that may be derived from it.
+    def rewrite(self, table: Table, rows: DataFrame, partitions: Sequence[str] | None = None) -> None:
+        """Replace the given partitions, or by default the whole table, with rows that may be derived from it.
 
-        The old files are left alone and stay current until the new ones are complete, so a stop at any point loses
-        and doubles nothing.
+        The old files stay current until the new ones are complete, so a stop at any point loses and doubles nothing.
+        They are left for readers that still use them; see ``expire``.
         """
-        if bool(partitions) != bool(table.partitioned_by):
-            raise ValueError("Name the partitions to rewrite if, and only if, the table is partitioned.")
-        name, folder, rows = self.table_name(table), self._folder(table), _conform(table, rows)
-        version = folder / f"v{1 + max(map(_version_number, folder.glob('v*')), default=0)}"
+        if partitions is not None and not partitions:
+            return
+        name, rows = self.table_name(table), _conform(table, rows)
+        version = self._new_version(table, 1 + max(map(_version_number, self._folder(table).glob("v*")), default=0))
         if buckets := self.buckets_of(table):
             # Spark writes buckets only into a table. Dropping an external one leaves its files.
             scaffold = f"{name}_{uuid.uuid4().hex}"
@@ -141,12 +157,48 @@ class Warehouse:
             rows.repartition(buckets, *table.bucketed_by).write.insertInto(scaffold)
             self.spark.sql(f"DROP TABLE {scaffold}")
         else:
-            rows.write.partitionBy(*table.partitioned_by).parquet(version.path)
+            rows.write.mode("append").partitionBy(*table.partitioned_by).parquet(version.path)
         # If the switch fails, the table's next use opens it again and so finishes it.
         self._open_tables.discard(table)
-        version.write_lines(COMPLETE, partitions)
-        self._point_at(table, name, [version])
-        self._open_tables.add(table)
+        version.write_lines(COMPLETE, partitions or ())
+        if partitions:
+            self._point_at(name, dict.fromkeys(partitions, version))
+            self._open_tables.add(table)
+        self.table_name(table)
+
+    def expire(self, table: Table) -> list[str]:
+        """Remove the table's superseded files that this object wrote, and return the folders of all others.
+
+        The library never removes what an earlier run wrote. Whoever operates the storage may remove those folders.
+        """
+        (base, moved), folder, foreign = self._layout(table), self._folder(table), []
+        live = {base, *moved.values()}
+        stale = [(number, "") for number in map(_version_number, folder.glob("v*")) if number not in live]
+        if moved:
+            parts = folder.glob("/".join(["v*", *(f"{column}=*" for column in table.partitioned_by)]))
+            located = [(_version_number(path), path.partition("/")[2]) for path in parts]
+            stale += [(number, part) for number, part in located if number in live and moved.get(part, base) != number]
+        for number, part in stale:
+            if made := self._made.get((table, number)):
+                (made / part).discard()
+            else:
+                foreign.append((folder / f"v{number}/{part}").path)
+        return foreign
+
+    def _new_version(self, table: Table, number: int) -> Folder:
+        version = self._folder(table) / f"v{number}"
+        version.create_new()
+        self._made[table, number] = version
+        return version
+
+    def _layout(self, table: Table) -> tuple[int, dict[str, int]]:
+        """The version that last held the whole table, and that of each partition rewritten since."""
+        folder, moved = self._folder(table), {}
+        for number in sorted(map(_version_number, folder.glob(f"v*/{COMPLETE}")), reverse=True):
+            if not (partitions := (folder / f"v{number}").read_lines(COMPLETE)):
+                return number, moved
+            moved = dict.fromkeys(partitions, number) | moved
+        return 0, moved
 
     def _scan(self, table: Table) -> DataFrame:
         name = self.table_name(table)
@@ -174,37 +226,42 @@ class Warehouse:
         """Register the table and point it at its newest complete files, which also finishes a stopped rewrite."""
         folder = self._folder(table)
         stored = folder.exists()
-        registered = stored and self.spark.catalog.tableExists(name)
         if table.bucketed_by:
             if self._new_buckets and not stored:
                 folder.write_lines(BUCKETS, [str(self._new_buckets)])
             if (folder / BUCKETS).exists():
                 self._buckets[table] = int(*folder.read_lines(BUCKETS))
-        if not registered:
-            (folder / "v0").create()
-            layout = f"PARTITIONED BY ({', '.join(table.partitioned_by)})" if table.partitioned_by else ""
-            if table in self._buckets:
-                layout += f" CLUSTERED BY ({', '.join(table.bucketed_by)}) INTO {self._buckets[table]} BUCKETS"
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({schema_text(table.columns)}) USING parquet {layout} "
-                f"OPTIONS (partitionOverwriteMode 'dynamic') LOCATION {_quoted((folder / 'v0').path)}"
-            )
+        if table.sharded:
+            if not (folder / SHARDS).exists():
+                shards = max(MIN_SHARDS, shuffle_partitions(self.spark) // SHUFFLE_PARTITIONS_PER_SHARD)
+                folder.write_lines(SHARDS, [str(shards)])
+            self._shards[table] = int(*folder.read_lines(SHARDS))
         if not stored:
+            self._register(table, name, self._new_version(table, 0))
             return
+
+        base, moved = self._layout(table)
+        home, catalog = folder / f"v{base}", self.spark.catalog
+        home.create()
+        if catalog.tableExists(name) and catalog.getTable(name).description != home.path:
+            self.spark.sql(f"DROP TABLE {name}")
+        self._register(table, name, home)
         if table.partitioned_by:
             # A writer may have stopped between committing a new partition's files and registering it.
-            self.spark.catalog.recoverPartitions(name)
-        numbers = sorted(map(_version_number, folder.glob(f"v*/{COMPLETE}")))
-        self._point_at(table, name, [folder / f"v{number}" for number in (numbers[-1:] if registered else numbers)])
-
-    def _point_at(self, table: Table, name: str, rewrites: list[Folder]) -> None:
-        if rewrites and not table.partitioned_by:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(rewrites[-1].path)}")
-        locations = {
-            _partition_clause(partition): _quoted((rewrite / partition).path)
-            for rewrite in rewrites
-            for partition in rewrite.read_lines(COMPLETE)
-        }
+            catalog.recoverPartitions(name)
+            self._point_at(name, {partition: folder / f"v{number}" for partition, number in moved.items()})
+
+    def _register(self, table: Table, name: str, home: Folder) -> None:
+        layout = f"PARTITIONED BY ({', '.join(table.partitioned_by)})" if table.partitioned_by else ""
+        if table in self._buckets:
+            layout += f" CLUSTERED BY ({', '.join(table.bucketed_by)}) INTO {self._buckets[table]} BUCKETS"
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({schema_text(table.columns)}) USING parquet {layout} "
+            f"OPTIONS (partitionOverwriteMode 'dynamic') COMMENT {_quoted(home.path)} LOCATION {_quoted(home.path)}"
+        )
+
+    def _point_at(self, name: str, versions: dict[str, Folder]) -> None:
+        locations = {_partition_clause(part): _quoted((version / part).path) for part, version in versions.items()}
         if locations:
             additions = " ".join(f"{clause} LOCATION {location}" for clause, location in locations.items())
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {additions}")

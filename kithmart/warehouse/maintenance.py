@@ -34,21 +34,25 @@ def latest_versions(rows: DataFrame, key: Sequence[str], version: str) -> DataFr
     return first_per_key(rows, key, [F.desc(version)])
 
 
-def collapse_versions(warehouse: Warehouse, table: Table, version: str) -> DataFrame:
-    """Rewrite a table with only the latest version of each key.
+def stored_beside(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    """The stored rows of just those partitions that the given rows belong in."""
+    return warehouse.read(table).where(in_partitions(table, partitions_of(table, rows)))
+
+
+def collapse_versions(warehouse: Warehouse, table: Table, version: str, among: str = "true") -> DataFrame:
+    """Rewrite a table with only the latest version of each key. Rows that fail the SQL ``among`` stay as they are.
 
     Partitions without older versions are left alone. Returns the keys that had some, with ``versions_dropped``.
     """
-    stored, partitions = warehouse.read(table), []
-    dropped = materialize(
-        stored.groupBy(*table.key).agg(F.expr("count(*) - 1 AS versions_dropped")).where("versions_dropped > 0")
-    )
+    stored, partitions = warehouse.read(table), None
+    versions = stored.where(among).groupBy(*table.key).agg(F.expr("count(*) - 1 AS versions_dropped"))
+    dropped = materialize(versions.where("versions_dropped > 0"))
     if not dropped.isEmpty():
         if table.partitioned_by:
             partitions = partitions_of(table, dropped)
             stored = stored.where(in_partitions(table, partitions))
-        latest = latest_versions(stored, table.key, version)
-        warehouse.rewrite(table, latest.hint("rebalance", *table.partitioned_by) if partitions else latest, partitions)
+        kept = latest_versions(stored.where(among), table.key, version).unionByName(stored.where(f"NOT ({among})"))
+        warehouse.rewrite(table, kept.hint("rebalance", *table.partitioned_by) if partitions else kept, partitions)
     return dropped
 
 

@@ -12,7 +12,10 @@ from kithmart.entities import ACTIVITY, ENTITIES, EVENT_COLUMNS, Entity
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A Parquet table. ``key`` names the columns that identify a row, where some do."""
+    """A Parquet table. ``key`` names the columns that identify a row, where some do.
+
+    A ``sharded`` table has partitions by a hash of its rows, so that a change to a few rows rewrites only a part.
+    """
 
     layer: str
     name: str
@@ -20,6 +23,7 @@ class Table:
     key: tuple[str, ...] = ()
     partitioned_by: tuple[str, ...] = ()
     bucketed_by: tuple[str, ...] = ()
+    sharded: bool = False
 
 
 def typed(kind: str, *names: str) -> dict[str, str]:
@@ -66,13 +70,22 @@ PROCESSED_OBJECTS = Table(
     key=("storage", "object_key"),
     partitioned_by=("batch_id",),
 )
+# One row for each log in each read of a topic.
 TOPIC_PROGRESS = Table(
     "raw",
     "topic_progress",
-    {**typed("string", "batch_id", "topic"), **typed("bigint", "partition_no", "messages", "next_offset")},
-    key=("batch_id", "topic", "partition_no"),
+    {
+        **typed("string", "batch_id", "consumer", "topic", "read_id"),
+        **typed("bigint", "partition_no", "messages", "next_offset"),
+    },
+    key=("batch_id", "read_id", "partition_no"),
     partitioned_by=("batch_id",),
 )
+LANDED_TABLES = Table("raw", "landed_tables", {"batch_id": "string"})
+
+
+def _run_log(layer: str, name: str) -> Table:
+    return Table(layer, name, {"run_no": "int"}, key=("run_no",))
 
 
 def _detail_table(entity: Entity) -> Table:
@@ -83,32 +96,66 @@ def _detail_table(entity: Entity) -> Table:
 
 
 DETAIL = {entity: _detail_table(entity) for entity in ENTITIES}
-WAITING_EVENTS = Table("dds", "waiting_events", {"entity_type": "string", **EVENT_COLUMNS, **LINEAGE})
-LOADED_BATCHES = Table("dds", "loaded_batches", {"batch_id": "string", "run_no": "int"}, key=("batch_id",))
+# Orphans, with the reference that they lack and the run that first saw them.
+WAITING_EVENTS = Table(
+    "dds",
+    "waiting_events",
+    {**typed("string", "entity_type", "bad_field"), **EVENT_COLUMNS, **LINEAGE, "run_no": "int"},
+)
 QUARANTINE = Table(
     "dds",
     "quarantine",
-    {**typed("string", "entity_type", "status", "bad_field", "event_json"), **LINEAGE},
+    {**typed("string", "entity_type", "status", "bad_field", "event_json"), **LINEAGE, "run_no": "int"},
     key=("entity_type", *ARRIVAL),
+    partitioned_by=("status",),
+)
+LOAD_REPORTS = Table(
+    "dds",
+    "load_reports",
+    {
+        "run_no": "int",
+        "entity_type": "string",
+        **typed("bigint", "inserted", "orphans_admitted", "waiting", "ok_rows", "error_rows"),
+    },
+    key=("run_no", "entity_type"),
 )
+LOADED_BATCHES = Table("dds", "loaded_batches", {"batch_id": "string", "run_no": "int"}, key=("batch_id",))
+LOADED_RUNS = _run_log("dds", "loaded_runs")
+# The keys of deleted rows, with the time at which each counted and the number of the deletion that removed it.
+DELETED_KEYS = Table(
+    "dds",
+    "deleted_keys",
+    {**typed("string", "entity_type", "key_1", "key_2"), "event_time": "timestamp_ntz", "run_no": "int"},
+    key=("entity_type", "key_1", "key_2"),
+)
+PROPAGATED_DELETIONS = _run_log("dds", "propagated_deletions")
 
+VERTEX_COLUMNS = {
+    **typed("string", "label", "vertex_id", "second_id", "content", "owner_id", "ref_id", "kind"),
+    "created_at": "timestamp_ntz",
+}
+EDGE_COLUMNS = {**typed("string", "rel", "src_label", "src", "dst_label", "dst", "reaction"), "ts": "timestamp_ntz"}
 VERTICES = Table(
     "graph",
     "vertices",
-    {
-        **typed("string", "label", "vertex_id", "second_id", "content", "owner_id", "ref_id", "kind"),
-        "created_at": "timestamp_ntz",
-    },
+    {**VERTEX_COLUMNS, "shard": "int"},
     key=("label", "vertex_id", "second_id"),
-    partitioned_by=("label",),
+    partitioned_by=("label", "shard"),
+    sharded=True,
 )
+# An edge's ``part`` is the month of its time, or a shard if it has none.
 EDGES = Table(
     "graph",
     "edges",
-    {**typed("string", "rel", "src_label", "src", "dst_label", "dst", "reaction"), "ts": "timestamp_ntz"},
-    partitioned_by=("rel",),
+    {**EDGE_COLUMNS, **typed("int", "offered_run", "added_run", "part")},
+    partitioned_by=("rel", "part"),
+    sharded=True,
+)
+# Edges that lack a vertex: one of their ends, or the third that a comment's edges also need.
+WAITING_EDGES = Table(
+    "graph", "waiting_edges", {**EDGE_COLUMNS, **typed("string", "also_label", "also"), "offered_run": "int"}
 )
-SYNCED_RUNS = Table("graph", "synced_runs", {"run_no": "int"}, key=("run_no",))
+SYNCED_RUNS = _run_log("graph", "synced_runs")
 
 
 def daily_mart(name: str, measures: Mapping[str, str], subject: tuple[str, ...] = ()) -> Table:
@@ -134,17 +181,12 @@ USER_CENTRALITY = daily_mart(
     "social_user_centrality", {"degree": "bigint", "degree_centrality": "double"}, ("user_id",)
 )
 MARTS = (PLATFORM_STATS, COMMUNITY_STATS, GRAPH_STATS, USER_CENTRALITY)
+RESTATED_RUNS = _run_log("data_mart", "restated_runs")
 
 CORE_TABLES = (
-    RAW_EVENTS,
-    PROCESSED_OBJECTS,
-    TOPIC_PROGRESS,
+    *(RAW_EVENTS, PROCESSED_OBJECTS, TOPIC_PROGRESS, LANDED_TABLES),
     *DETAIL.values(),
-    WAITING_EVENTS,
-    LOADED_BATCHES,
-    QUARANTINE,
-    VERTICES,
-    EDGES,
-    SYNCED_RUNS,
-    *MARTS,
+    *(WAITING_EVENTS, QUARANTINE, LOAD_REPORTS, LOADED_BATCHES, LOADED_RUNS, DELETED_KEYS, PROPAGATED_DELETIONS),
+    *(VERTICES, EDGES, WAITING_EDGES, SYNCED_RUNS),
+    *(*MARTS, RESTATED_RUNS),
 )

@@ -13,8 +13,11 @@ from tests.worked_example import write_example
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
-        # Short jobs finish sooner without the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Short jobs finish sooner without the optimizing compiler, and Hadoop starts a process for each file it writes.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+            "-Djdk.lang.Process.launchMechanism=VFORK"
+        ),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",

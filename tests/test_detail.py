@@ -1,16 +1,18 @@
 from collections import Counter
 
+from kithmart import Warehouse
 from kithmart.detail import queries
 from kithmart.detail.admission import admissions
 from kithmart.detail.deletion import delete_cascading, deletion_requests
-from kithmart.detail.incremental import load_events, mix_entities, prune_waiting_events
+from kithmart.detail.incremental import known_parents, load_events, mix_entities
 from kithmart.detail.load import load_audit, load_layer, load_statuses, read_detail
 from kithmart.detail.quarantine import quarantine
 from kithmart.entities import COMMENT, ENTITIES, POST, USER
+from kithmart.session import session_setting
 from kithmart.sources.sql import ACCEPTED
 from kithmart.sources.tables import SourceTables
-from kithmart.warehouse.tables import DETAIL, QUARANTINE, WAITING_EVENTS
-from tests.support import at, landed, rows_of, run_sql, stop_before_writing, write_tables
+from kithmart.warehouse.tables import DETAIL, LOAD_REPORTS, QUARANTINE, WAITING_EVENTS
+from tests.support import at, landed, plan_of, rows_of, run_sql, stop_before_writing, write_tables
 from tests.worked_example import ROWS
 
 STATUSES = sorted(
@@ -42,13 +44,29 @@ def test_a_load_gives_every_row_its_status_and_survives_a_stop(warehouse, exampl
 
 def test_an_orphan_waits_until_its_parent_arrives(spark, warehouse, example, tmp_path):
     load_events(warehouse, mix_entities(example), run_no=1)
-    assert rows_of(warehouse.read(WAITING_EVENTS), "entity_type") == [("comment",), ("pinned_post",)]
+    assert rows_of(warehouse.read(WAITING_EVENTS), "entity_type") == [("comment",), ("pinned_post",), ("post",)]
 
     parent = write_tables(tmp_path, raw_posts=landed(("nope", "u1", "late", at("04-01")), first_id=100))
-    load_events(warehouse, mix_entities(SourceTables(spark, parent).landed_layer()), run_no=2)
+    late = mix_entities(SourceTables(spark, parent).landed_layer())
+    with stop_before_writing(LOAD_REPORTS):
+        load_events(warehouse, late, run_no=2)
+    report = load_events(warehouse, late, run_no=2)
     assert rows_of(warehouse.read(DETAIL[COMMENT]), "comment_id", "run_no") == [("c1", 1), ("c2", 2)]
-    prune_waiting_events(warehouse)
     assert rows_of(warehouse.read(WAITING_EVENTS), "entity_type") == [("pinned_post",)]
+    assert rows_of(warehouse.read(QUARANTINE).where("status = 'orphan'"), "entity_type") == [("pinned_post",)]
+    assert warehouse.read(QUARANTINE).count() == sum(row.error_rows for row in report.collect()) == 6
+    assert rows_of(report.where("entity_type IN ('comment', 'post')")) == [
+        (2, "comment", 1, 1, 0, 2, 0),
+        (2, "post", 1, 0, 0, 10, 0),
+    ]
+
+
+def test_bucketed_parents_are_not_shuffled(spark, example, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), buckets=8)
+    load_layer(warehouse, {USER: example[USER]})
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = plan_of(known_parents(warehouse, POST, example[POST])[USER])
+    assert "Bucketed: true" in plan and plan.count("hashpartitioning") == 1
 
 
 def test_a_deleted_post_that_once_waited_does_not_come_back(warehouse, example):

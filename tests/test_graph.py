@@ -1,10 +1,10 @@
 from pyspark.sql import functions as F
 
-from kithmart.entities import POST, USER
-from kithmart.graph.model import vertices_of
-from kithmart.graph.sync import graph_size, sync_graph, upsert_vertices
-from kithmart.warehouse.tables import EDGES, VERTICES
-from tests.support import rows_of
+from kithmart.entities import FRIEND, POST, USER
+from kithmart.graph.model import offered_edges, vertices_of
+from kithmart.graph.sync import graph_size, merge_edges, sync_graph, upsert_vertices
+from kithmart.warehouse.tables import EDGES, VERTICES, WAITING_EDGES
+from tests.support import data_files, rows_of, stop_before_writing
 
 FULL_GRAPH = {
     **{"User": 6, "Community": 1, "Post": 6, "Comment": 1, "Media": 1, "PinnedPost": 1, "Reaction": 3},
@@ -16,9 +16,29 @@ FULL_GRAPH = {
 def test_edges_wait_for_their_ends_and_are_never_doubled(warehouse, example_detail):
     sync_graph(warehouse, {**example_detail, POST: example_detail[POST].where("false")})
     assert set(rows_of(warehouse.read(EDGES), "rel")) == {("FRIENDS_WITH",), ("MEMBER_OF",)}
-    for _ in range(2):
-        sync_graph(warehouse, example_detail)
-        assert dict(rows_of(graph_size(warehouse), "name", "total")) == FULL_GRAPH
+    with stop_before_writing(WAITING_EDGES):
+        sync_graph(warehouse, {POST: example_detail[POST]}, 2)
+    assert dict(rows_of(graph_size(warehouse), "name", "total")) == FULL_GRAPH
+    sync_graph(warehouse, example_detail, 2)
+    assert dict(rows_of(graph_size(warehouse), "name", "total")) == FULL_GRAPH
+    assert rows_of(warehouse.read(WAITING_EDGES), "rel", "dst", "offered_run") == [("REACTED", "nope", 1)]
+
+
+def test_a_small_change_reads_and_rewrites_only_its_partitions(spark, warehouse):
+    time = "TIMESTAMP_NTZ '2024-01-01' + INTERVAL 1 DAY * id AS created_at"
+    rows = spark.range(120).selectExpr("string(id) AS user_id", "'x' AS friend_id", "'name' AS name", time)
+    upsert_vertices(warehouse, vertices_of({USER: rows}))
+    before = set(rows_of(warehouse.read_with_files(VERTICES), "_file"))
+    upsert_vertices(warehouse, vertices_of({USER: rows.where("user_id = '7'").withColumn("name", F.lit("new"))}))
+    assert len(before - set(rows_of(warehouse.read_with_files(VERTICES), "_file"))) == 1 < len(before) / 2
+
+    merge_edges(warehouse, offered_edges({FRIEND: rows.where("user_id <> '7'")}))
+    # A merge that opened the other months' files would fail on this made-up content.
+    for path in data_files(warehouse, EDGES):
+        if path.parent.name != "part=202401":
+            path.write_bytes(b"not Parquet")
+    merge_edges(warehouse, offered_edges({FRIEND: rows.where("user_id IN ('7', '8')")}))
+    assert warehouse.read(EDGES).where("part = 202401").count() == 31
 
 
 def test_an_upsert_overwrites_inserts_and_keeps(warehouse, example_detail):

@@ -1,19 +1,22 @@
 """Landing, publishing and exporting. The broken payloads and files here are made up for the tests."""
 
 import json
+import os
 import re
+import time
 from collections import Counter
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from kithmart import Warehouse
 from kithmart.entities import ENTITIES, EVENT_TYPES
 from kithmart.ingest import queries
-from kithmart.ingest.landing import drain_topics, ingest_file_stream, ingest_folder, run_totals, topic_progress
+from kithmart.ingest.landing import drain_topics, ingest_folder, run_totals, topic_progress, topic_writes, watch_folder
 from kithmart.ingest.outbound import FILE_ENTITIES, export_batches
+from kithmart.sources import buckets
 from kithmart.sources.brokers import FolderBroker, from_kafka_records, to_kafka_records
-from kithmart.sources.buckets import read_bucket, watch_bucket
+from kithmart.sources.buckets import read_bucket
 from kithmart.sources.tables import MESSAGE_SCHEMA, SourceTables
 from kithmart.warehouse.tables import PROCESSED_OBJECTS, RAW_EVENTS, TOPIC_PROGRESS
 from tests.support import at, data_files, frame, read_table, rows_of, stop_before_writing
@@ -89,10 +92,42 @@ def test_file_values_keep_their_position_and_json(spark, small_data, query, even
     assert {row[:2]: (row[2], json.loads(row[3])) for row in rows} == expected
 
 
-def test_chosen_topics_are_drained_in_bounded_batches(warehouse, broker):
-    drain_topics(warehouse, broker, ["users"], batch_size=2)
+def test_topics_drained_one_by_one_in_bounded_batches_equal_a_full_drain(warehouse, broker):
+    with stop_before_writing(TOPIC_PROGRESS):
+        drain_topics(warehouse, broker, ["likes"])
+    drain_topics(warehouse, broker, ["users", "Likes", "unknown"], batch_size=2)
     assert rows_of(warehouse.read(TOPIC_PROGRESS), "messages") == [(1,), (2,), (2,)]
     assert rows_of(topic_progress(warehouse)) == [("users", 0, 5, 4, 1, 41)]
+    drain_topics(warehouse, broker)
+    drain_topics(warehouse, broker, batch_size=2, consumer="raw", batches_per_write=5)
+    for consumer in ("raw_loader", "raw"):
+        assert rows_of(topic_progress(warehouse, consumer)) == [("likes", 3, 1, 1, 0, 8), ("users", 0, 5, 4, 1, 41)]
+    assert rows_of(topic_writes(warehouse, "raw").drop("batch_id")) == [("likes", 1, 1, 1), ("users", 5, 2, 4)]
+
+
+def test_a_batch_size_that_cannot_be_kept_is_refused(spark, warehouse, broker):
+    with pytest.raises(ValueError, match="batches of 1"):
+        drain_topics(warehouse, broker, batch_size=1)
+    with pytest.raises(StreamingQueryException, match="more than 1 messages"):
+        drain_topics(warehouse, FolderBroker(spark, broker.path, segment_size=1), ["users"], batch_size=1)
+
+
+def test_topics_of_any_name_are_drained(spark, warehouse, tmp_path):
+    broker, topics = FolderBroker(spark, str(tmp_path / "topics")), ["", "a/b %41*é"]
+    broker.replay(frame(spark, [(topic, 0, 1, at("10-01"), EVENT) for topic in topics], MESSAGE_SCHEMA))
+    drain_topics(warehouse, broker)
+    assert rows_of(topic_progress(warehouse), "topic", "landed") == [(topic, 1) for topic in topics]
+
+
+def test_the_schedule_takes_every_topic_once(spark, small_data):
+    messages = read_table(small_data, "topic_messages")
+    sent = Counter(message["topic"] for message in messages)
+    events = Counter(row["topic"] for row in messages for value in sole_values(row["payload"] or b"") if type_of(value))
+    heavy = {"likes": 1, "comments": 2, "reactions": 3, "posts": 4}
+    expected = [(heavy.get(topic, 5), topic, sent[topic], events[topic]) for topic in sent]
+    rows = rows_of(queries.drain_topics_separately(spark, small_data))
+    assert [row[:4] for row in rows] == sorted(expected + [(6, topic, 0, 0) for topic in sent])
+    assert all(bool(count) <= largest <= min(count, 1000) for _, _, count, _, largest in rows)
 
 
 def test_a_replayed_batch_lands_once_and_an_idle_run_writes_nothing(warehouse, broker):
@@ -138,10 +173,8 @@ def test_recorded_files_are_skipped_and_failed_ones_retried(warehouse, tmp_path)
     assert {path.name for path in (tmp_path / "bucket").iterdir()} == files.keys()
 
 
-def test_a_large_json_lines_file_is_split_and_keeps_its_order(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
-    warehouse = Warehouse(session, str(tmp_path / "warehouse"))
+def test_a_large_json_lines_file_is_split_and_keeps_its_order(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "BLOCK_BYTES", 101)
     content = b"".join(b'{"type": "user", "n": %d}\r\n7\n\n\xff broken\n' % n for n in range(1000))
     bucket = put(tmp_path / "bucket", {"large": content, "junk": b"junk"})
     report = ingest_folder(warehouse, bucket, json_lines=True)
@@ -161,12 +194,33 @@ def test_a_stop_before_the_ledger_lands_no_file_twice(warehouse, tmp_path):
     assert rows_of(warehouse.read(RAW_EVENTS), "delivery.origin", "entity_type") == [("a", "user"), ("b", "post")]
 
 
-def test_a_watched_folder_lands_each_file_once(spark, warehouse, tmp_path):
-    bucket = put(tmp_path / "bucket", {"a": EVENT})
-    ingest_file_stream(warehouse, watch_bucket(spark, bucket))
-    put(tmp_path / "bucket", {"a": b'{"type": "post"}', "later/b": EVENT})
-    ingest_file_stream(warehouse, watch_bucket(spark, bucket))
-    assert rows_of(warehouse.read(RAW_EVENTS), "delivery.origin", "entity_type") == [("a", "user"), ("later/b", "user")]
+def test_hidden_and_empty_files_are_accounted_for(warehouse, tmp_path):
+    names = [".b.json", "_in/x.json", "_y.json", "in/.a/[b]*{c}:d=e"]
+    bucket = put(tmp_path / "bucket", dict.fromkeys(names, EVENT) | {"nothing": b""})
+    assert rows_of(ingest_folder(warehouse, bucket, "missing/")) == []
+    expected = [*((name, "processed", 1, 1) for name in names), ("nothing", "empty", 0, 0)]
+    assert rows_of(ingest_folder(warehouse, bucket)) == expected
+
+
+def test_a_watched_folder_lands_each_file_once_also_old_and_half_written_ones(warehouse, tmp_path):
+    def await_ledger(files: int) -> None:
+        deadline = time.monotonic() + 300
+        while warehouse.read(PROCESSED_OBJECTS).count() < files:
+            assert not query.awaitTermination(1) and time.monotonic() < deadline
+
+    bucket = put(tmp_path / "bucket", {"a": EVENT, "half": EVENT[:5]})
+    query = watch_folder(warehouse, bucket, "1 second")
+    try:
+        await_ledger(1)
+        put(tmp_path / "restored", {"b": EVENT})
+        os.utime(tmp_path / "restored/b", (0, 0))
+        (tmp_path / "restored").rename(tmp_path / "bucket/later")
+        put(tmp_path / "bucket", {"a": b'{"type": "post"}', "half": EVENT})
+        await_ledger(3)
+    finally:
+        query.stop()
+    landed = rows_of(warehouse.read(RAW_EVENTS), "delivery.origin", "entity_type")
+    assert landed == [("a", "user"), ("half", "user"), ("later/b", "user")]
 
 
 def test_published_messages_parse_back_to_their_rows(spark, small_data):

@@ -97,6 +97,14 @@ def test_file_layouts(spark):
     assert values_of(spark, [content for content, _ in cases]) == [values for _, values in cases]
 
 
+def test_file_values_keep_their_source_text(spark):
+    events = [f'{{"type": "user", "name": {value}}}' for value in ("1234567" * 6, r'"\ud83d"', "1e400")]
+    layouts = {"array": f"[ {' , '.join(events)} ]\n", "lines": "\n".join(events), "lone": events[0]}
+    files = frame(spark, [(key, at("10-01"), text.encode()) for key, text in layouts.items()], OBJECT_SCHEMA)
+    items = [("user", event) for event in events]
+    assert rows_of(split_files(files), "object_key", "items") == list(zip(layouts, [items, items, items[:1]]))
+
+
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers(-(2**63), 2**63) | st.text(),
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(), inner, max_size=3),

@@ -4,24 +4,38 @@ import json
 import re
 from datetime import date
 
+import pyarrow.parquet as pq
+
 from kithmart import Warehouse
 from kithmart.cli import main
+from kithmart.detail.deletion import deletion_requests
 from kithmart.detail.incremental import load_new_batches, mix_entities
 from kithmart.detail.load import load_layer, read_detail
 from kithmart.detail.rules import accepted_layer, with_status
-from kithmart.entities import ACTIVITY, COMMENT, EVENT_COLUMNS, USER, with_ancestors
+from kithmart.entities import ACTIVITY, COMMENT, EVENT_COLUMNS, FRIEND, POST, USER, with_ancestors
 from kithmart.functions.times import DayRange
 from kithmart.graph.model import edges_of, vertices_of
+from kithmart.graph.sync import sync_graph
 from kithmart.ingest.landing import ingest_folder, land_tables
 from kithmart.ingest.outbound import FILE_ENTITIES, export_batches, publish_events
 from kithmart.marts.activity import platform_stats
+from kithmart.marts.publish import publish_marts
 from kithmart.marts.reports import daily_overview
-from kithmart.plans.pipeline import run_pipeline, sync_new_rows
+from kithmart.plans.pipeline import erase, run_pipeline, sync_new_rows
 from kithmart.sources.brokers import FolderBroker
-from kithmart.sources.buckets import read_bucket
 from kithmart.sources.tables import SourceTables
-from kithmart.warehouse.tables import DETAIL, EDGES, GRAPH_STATS, LOADED_BATCHES, PROCESSED_OBJECTS, RAW_EVENTS
-from tests.support import at, landed, plan_of, rows_of, stop_before_writing, write_tables
+from kithmart.warehouse.tables import (
+    DETAIL,
+    EDGES,
+    GRAPH_STATS,
+    LOADED_RUNS,
+    PROCESSED_OBJECTS,
+    QUARANTINE,
+    RAW_EVENTS,
+    USER_CENTRALITY,
+    VERTICES,
+)
+from tests.support import at, data_files, landed, plan_of, rows_of, stop_before_writing, write_tables
 from tests.worked_example import ROWS, write_example
 
 DAY = date(2024, 3, 30)
@@ -35,8 +49,8 @@ def test_published_events_come_back_unchanged_despite_stops(spark, warehouse, ex
     broker = FolderBroker(spark, str(tmp_path / "topics"))
     publish_events(broker, example)
     export_batches({entity: example[entity] for entity in FILE_ENTITIES}, str(tmp_path / "bucket"))
-    files = read_bucket(spark, str(tmp_path / "bucket"))
-    for table in (PROCESSED_OBJECTS, LOADED_BATCHES, EDGES, GRAPH_STATS):
+    files = str(tmp_path / "bucket")
+    for table in (PROCESSED_OBJECTS, LOADED_RUNS, EDGES, GRAPH_STATS):
         with stop_before_writing(table):
             run_pipeline(warehouse, broker, files, DAY)
     run_pipeline(warehouse, broker, files, DAY)
@@ -89,13 +103,17 @@ def test_the_commands_build_and_maintain_a_warehouse(spark, tmp_path, capsys):
 
     run("--buckets", 3, "init")
     run("land-tables", write_example(tmp_path / "tables"), "--batch", "history")
-    assert run("load") == {"batches": ["history"]}
-    assert run("load") == {"batches": []}
+    loaded = run("load")
+    assert loaded["batches"] == ["history"]
+    assert loaded["entities"]["comment"] == {"ok_rows": 1, "error_rows": 1, "waiting": 1}
+    assert run("load") == {**loaded, "batches": []}
+    invalid = Warehouse(spark, location).read(QUARANTINE).where("status = 'invalid'")
+    assert rows_of(invalid, "bad_field", "get_json_object(event_json, '$.user_id')") == [("name", "u7")]
     run("sync-graph")
     run("marts", "--first", DAY)
     assert overview(Warehouse(spark, location)) == [(DAY, 2, 3, 5, 1, 2)]
     assert set(run("backfill", "--first", "2024-03-29", "--last", "2024-03-31").values()) == {2}
-    assert set(run("restate", "--landed-since", "2024-01-01").values()) == {0}
+    assert set(run("restate").values()) == {0}
 
     run("export", tmp_path / "bucket")
     assert run("ingest-bucket", tmp_path / "bucket")["rows_inserted"] == 5
@@ -104,9 +122,42 @@ def test_the_commands_build_and_maintain_a_warehouse(spark, tmp_path, capsys):
     run("compact", "raw.events")
     assert Warehouse(spark, location).read(RAW_EVENTS).count() == sum(map(len, ROWS.values())) + 5 + 6
 
-    (tmp_path / "ids.txt").write_text("u5\n")
-    removed = run("delete", "user", tmp_path / "ids.txt")
-    assert {table: count for table, count in removed.items() if count} == {"users": 1, "posts": 2, "likes": 1}
+    # The post is from April, but it admits a comment of the published day that has waited since the first load.
+    late = write_tables(tmp_path / "late", raw_posts=landed(("nope", "u1", "", at("04-20")), first_id=100))
+    run("land-tables", late, "--batch", "late")
+    run("load")
+    assert run("restate")["community_daily_stats"] == 1
+    assert overview(Warehouse(spark, location))[1] == (DAY, 3, 4, 6, 1, 2)
+
+    backup = run("backup", tmp_path / "backups")["path"]
+    (tmp_path / "ids.txt").write_text("u5\nu3\n")
+    deletion = run("delete", "user", tmp_path / "ids.txt")
+    removed = {table: count for table, count in deletion["removed"].items() if count}
+    assert removed == {"users": 2, "posts": 3, "comments": 1, "likes": 1, "friends": 1}
+    assert f"file:{location}/dds/users/v0" in set(deletion["superseded"]) <= set(run("superseded"))
+    run("marts", "--first", DAY)
+    assert overview(Warehouse(spark, location))[1] == (DAY, 2, 3, 4, 1, 1)
+    assert ("u3",) not in rows_of(Warehouse(spark, location).read(USER_CENTRALITY), "user_id")
+
+    assert [listed["path"] for listed in run("backups", tmp_path / "backups")] == [backup]
+    run("marts", "--first", "2024-04-01")
+    run("restore", tmp_path / "backups")
+    restored = overview(Warehouse(spark, location))
+    assert len(restored) == 3 and restored[1] == (DAY, 3, 4, 6, 1, 2)
+
+
+def test_an_erasure_that_was_stopped_leaves_no_file_with_the_user(warehouse, example):
+    load_layer(warehouse, {entity: example[entity] for entity in (USER, POST, FRIEND)})
+    sync_graph(warehouse, read_detail(warehouse, (USER, POST, FRIEND)))
+    publish_marts(warehouse, read_detail(warehouse), DAY)
+    with stop_before_writing(VERTICES):
+        erase(warehouse, deletion_requests(example))
+    assert erase(warehouse, {}).superseded == []
+    assert overview(warehouse) == [(DAY, 0, 1, 3, 0, 0)]
+    tables = (*DETAIL.values(), VERTICES, EDGES, USER_CENTRALITY)
+    files = [pq.ParquetFile(path).read() for table in tables for path in data_files(warehouse, table)]
+    values = [value for file in files for row in file.to_pylist() for value in row.values()]
+    assert "u2" in values and "u1" not in values
 
 
 def test_a_nightly_mart_reads_only_its_months_and_no_text(warehouse, example):

@@ -1,5 +1,6 @@
 import uuid
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -7,8 +8,9 @@ import pytest
 from kithmart import Warehouse
 from kithmart.sources.databases import Database, ExternalTable
 from kithmart.sources.files import Folder
+from kithmart.warehouse.backups import BackupStore
 from kithmart.warehouse.maintenance import append_clustered, collapse_versions, compact, file_counts, replace_days
-from kithmart.warehouse.tables import Table
+from kithmart.warehouse.tables import LOADED_RUNS, Table
 from tests.support import Stop, at, data_files, frame, ordered, plan_of, rows_of
 
 MON, TUE, WED = (date(2024, 7, day) for day in (1, 2, 3))
@@ -30,7 +32,7 @@ def with_fresh_catalog(warehouse):
 def test_created_tables_are_visible_to_sql_and_a_name_is_not_shared(spark, tmp_path):
     Warehouse(spark, str(tmp_path / "one"), "social").create()
     graph_tables = rows_of(spark.sql("SHOW TABLES IN social_graph"), "tableName")
-    assert graph_tables == [("edges",), ("synced_runs",), ("vertices",)]
+    assert graph_tables == [("edges",), ("synced_runs",), ("vertices",), ("waiting_edges",)]
     assert spark.table("social_dds.users").dtypes[:3] == [
         ("user_id", "string"),
         ("name", "string"),
@@ -106,6 +108,39 @@ def test_writes_after_a_rewrite_are_found_by_a_fresh_catalog(warehouse):
     assert rows_of(warehouse.read(DAILY)) == rows_of(with_fresh_catalog(warehouse).read(DAILY)) == expected
 
 
+@either_layout
+def test_only_superseded_files_of_the_same_run_are_removed(warehouse, table):
+    values = [(MON, "a", 1), (MON, "b", 2), (TUE, "c", 3)]
+    for value in values:
+        warehouse.append(table, rows(warehouse, value))
+    compact(warehouse, table)
+    files = data_files(warehouse, table)
+    assert len(with_fresh_catalog(warehouse).expire(table)) == 1 and data_files(warehouse, table) == files
+    assert warehouse.expire(table) == []
+    assert len(data_files(warehouse, table)) == len(set(rows_of(warehouse.read_with_files(table), "_file")))
+    assert rows_of(with_fresh_catalog(warehouse).read(table)) == values
+
+
+def test_backups_are_verified_expired_and_restored_elsewhere(spark, warehouse, tmp_path):
+    def take(store, day):
+        warehouse.record_run(LOADED_RUNS, day)
+        return store.back_up(warehouse, at(f"09-{day:02}"))
+
+    location = tmp_path / "backups"
+    (location / "backup-20240909T000000-unfinished").mkdir(parents=True)
+    from_another_run, store = take(BackupStore(spark, str(location)), 1), BackupStore(spark, str(location))
+    expired, kept, newest = (take(store, day) for day in (2, 3, 10))
+    assert store.backups() == [newest, kept, from_another_run] and not Path(expired.path).exists()
+    assert store.expire(at("09-10")) == [from_another_run]
+
+    empty = Warehouse(spark, str(tmp_path / "empty"))
+    store.restore(kept, empty)
+    assert rows_of(empty.read(LOADED_RUNS)) == [(1,), (2,), (3,)]
+    spark.sql("SELECT 99 AS run_no").write.mode("append").parquet(f"{newest.path}/dds.loaded_runs")
+    with pytest.raises(OSError, match="damaged"):
+        store.restore(newest, empty)
+
+
 def test_files_that_a_killed_writer_left_pending_are_not_committed(warehouse):
     warehouse.append(PLAIN, rows(warehouse, (MON, "a", 1)))
     (stored,) = data_files(warehouse, PLAIN)
