@@ -1,27 +1,25 @@
 """Exact distinct counts that follow a stream.
 
 What has been seen, and the counts so far, are keyed state in Spark's state store, so a batch costs the same however
-long the history is. There is no watermark, because no event is too late. Changed counts are appended to a table under
-their batch's number and the latest version of a key counts, so a batch that is run twice changes nothing.
-``collapse_versions`` drops the older versions.
+long the history is. There is no watermark, because no event is too late.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kithmart.entities import ACTIVITY
-from kithmart.functions.times import period_number, period_start
+from kithmart.functions.times import period_number, period_start, week_start
 from kithmart.network.friendships import both_ways, ordered_ends
-from kithmart.operators.combine import union_all
+from kithmart.operators.combine import stored_among, union_all
+from kithmart.operators.lineage import materialize
 from kithmart.operators.ranking import top_per_key
-from kithmart.streaming.runner import drop_nearby_repeats, run_stream
+from kithmart.streaming.live import current_rows, keep_current
+from kithmart.streaming.runner import drop_nearby_repeats
 from kithmart.warehouse.catalog import Warehouse
-from kithmart.warehouse.maintenance import latest_versions
+from kithmart.warehouse.maintenance import stored_beside
 from kithmart.warehouse.tables import Table, typed
 
 WINDOW_STEP_SECONDS = 15 * 60
@@ -29,25 +27,25 @@ STEPS_PER_WINDOW = 4
 
 DAILY_ACTIVITY = Table(
     "live",
-    "daily_activity",
+    "daily_activity_versions",
     {"dt": "date", **typed("bigint", "total_posts", "total_comments", "total_reactions", "dau", "wau", "batch_no")},
     key=("dt",),
 )
 TRENDING_POSTS = Table(
     "live",
-    "trending_posts",
-    {"window_start": "timestamp_ntz", "place": "int", "post_id": "string", **typed("bigint", "users", "batch_no")},
-    key=("window_start", "place"),
+    "trending_posts_versions",
+    {
+        **{"window_start": "timestamp_ntz", "place": "int", "post_id": "string", "week": "date"},
+        **typed("bigint", "users", "batch_no"),
+    },
+    key=("week", "window_start", "place"),
+    partitioned_by=("week",),
 )
 FRIEND_DEGREES = Table(
-    "live", "friend_degrees", {"user_id": "string", **typed("bigint", "degree", "batch_no")}, key=("user_id",)
+    "live", "friend_degrees_versions", {"user_id": "string", **typed("bigint", "degree", "batch_no")}, key=("user_id",)
 )
 
 
-def current_rows(warehouse: Warehouse, table: Table) -> DataFrame:
-    return latest_versions(warehouse.read(table), table.key, "batch_no").drop("batch_no")
-
-
 def track_daily_activity(warehouse: Warehouse, activity: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each day's distinct events, and its daily and weekly active users, in ``DAILY_ACTIVITY``."""
     events = activity.selectExpr("kind", "event_id", "user_id", "to_date(created_at) AS day").dropna()
@@ -60,7 +58,7 @@ def track_daily_activity(warehouse: Warehouse, activity: DataFrame, every: str |
     measures = {f"total_{entity.table}": entity.name for entity in ACTIVITY} | {"dau": "dau", "wau": "wau"}
     days = facts.dropDuplicates().groupBy("dt")
     days = days.agg(*[F.expr(f"count_if(measure = '{measure}') AS {name}") for name, measure in measures.items()])
-    return _keep_current(warehouse, DAILY_ACTIVITY, days, every)
+    return keep_current(warehouse, DAILY_ACTIVITY, days, every)
 
 
 def track_trending_posts(
@@ -80,38 +78,26 @@ def track_trending_posts(
         .agg(F.expr("count(*) AS users"))
     )
 
-    def new_leaders(changed: DataFrame) -> DataFrame:
-        contenders = union_all([changed.selectExpr("*", "true AS changed"), warehouse.read(TRENDING_POSTS)])
-        contenders = contenders.groupBy("window_start", "post_id").agg(
-            F.expr("max(users) AS users"), F.expr("any(changed) AS changed")
-        )
-        leaders = top_per_key(contenders, ["window_start"], [F.desc("users"), "post_id"], places)
-        return leaders.selectExpr("*", "any(changed) OVER (PARTITION BY window_start) AS stale").where("stale")
+    def new_leaders(changed: DataFrame, batch_no: int) -> DataFrame:
+        contenders = changed.withColumn("week", week_start("window_start"))
+        if batch_no:
+            contenders = materialize(contenders)
+            stored = stored_among(stored_beside(warehouse, TRENDING_POSTS, contenders), contenders, ["window_start"])
+            contenders = union_all([contenders, stored]).groupBy("week", "window_start", "post_id")
+            contenders = contenders.agg(F.max("users").alias("users"))
+        return top_per_key(contenders, ["window_start"], [F.desc("users"), "post_id"], places)
 
-    return _keep_current(warehouse, TRENDING_POSTS, counts, every, new_leaders)
+    return keep_current(warehouse, TRENDING_POSTS, counts, every, new_leaders)
 
 
 def track_friend_degrees(warehouse: Warehouse, friends: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each user's number of friends in ``FRIEND_DEGREES``. A resent or reversed friendship adds nothing."""
     pairs = friends.where("user_id <> friend_id").select(*ordered_ends("user_id", "friend_id"))
     degrees = both_ways(drop_nearby_repeats(pairs).dropDuplicates()).groupBy("user_id")
-    return _keep_current(warehouse, FRIEND_DEGREES, degrees.agg(F.expr("count(*) AS degree")), every)
+    return keep_current(warehouse, FRIEND_DEGREES, degrees.agg(F.expr("count(*) AS degree")), every)
 
 
 def current_centrality(warehouse: Warehouse) -> DataFrame:
     """Degrees with their share of the highest. Dividing on reading spares a rewrite whenever the highest grows."""
     highest = warehouse.read(FRIEND_DEGREES).agg(F.max("degree")).first()[0]
     return current_rows(warehouse, FRIEND_DEGREES).withColumn("degree_centrality", F.col("degree") / (highest or 1))
-
-
-def _keep_current(
-    warehouse: Warehouse,
-    table: Table,
-    counts: DataFrame,
-    every: str | None,
-    to_rows: Callable[[DataFrame], DataFrame] = lambda changed: changed,
-) -> StreamingQuery:
-    def upsert(changed: DataFrame, batch_no: int) -> None:
-        warehouse.append(table, to_rows(changed).withColumn("batch_no", F.lit(batch_no)))
-
-    return run_stream(warehouse, table.name, counts, upsert, every, output_mode="update")

@@ -18,7 +18,8 @@ from kithmart.sources.inbox import two_deliveries
 from kithmart.sources.tables import SourceTables
 from kithmart.streaming import counts
 from kithmart.streaming.early_comments import EARLY_COMMENTS, track_early_comments
-from kithmart.streaming.sessions import SESSIONS, current_sessions, track_sessions
+from kithmart.streaming.live import current_rows
+from kithmart.streaming.sessions import SESSIONS, track_sessions
 from kithmart.warehouse.catalog import Warehouse
 
 
@@ -27,7 +28,7 @@ def stream_active_users(spark: SparkSession, data_dir: str, restart_at: DateLike
     warehouse = Warehouse.temporary(spark)
     for streams in _deliveries(spark, data_dir, restart_at, *ACTIVITY):
         counts.track_daily_activity(warehouse, activity_of(streams))
-    return counts.current_rows(warehouse, counts.DAILY_ACTIVITY).where("dau > 0")
+    return current_rows(warehouse, counts.DAILY_ACTIVITY).where("dau > 0")
 
 
 def stream_trending_posts(spark: SparkSession, data_dir: str, restart_at: DateLike = LAST_MONTH) -> DataFrame:
@@ -35,7 +36,7 @@ def stream_trending_posts(spark: SparkSession, data_dir: str, restart_at: DateLi
     warehouse = Warehouse.temporary(spark)
     for streams in _deliveries(spark, data_dir, restart_at, REACTION):
         counts.track_trending_posts(warehouse, streams[REACTION])
-    return counts.current_rows(warehouse, counts.TRENDING_POSTS)
+    return current_rows(warehouse, counts.TRENDING_POSTS)
 
 
 def stream_friend_centrality(spark: SparkSession, data_dir: str, restart_at: DateLike = LAST_MONTH) -> DataFrame:
@@ -51,7 +52,7 @@ def stream_activity_sessions(spark: SparkSession, data_dir: str, restart_at: Dat
     warehouse = Warehouse.temporary(spark)
     for streams in _deliveries(spark, data_dir, restart_at, *ACTIVITY):
         track_sessions(warehouse, activity_of(streams))
-    return current_sessions(warehouse.read(SESSIONS))
+    return current_rows(warehouse, SESSIONS)
 
 
 def stream_early_comments(spark: SparkSession, data_dir: str, restart_at: DateLike = LAST_MONTH) -> DataFrame:

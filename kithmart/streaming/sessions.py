@@ -14,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from kithmart.functions.times import period_number, week_start
 from kithmart.operators.combine import union_all
 from kithmart.operators.lineage import materialize
-from kithmart.streaming.runner import drop_nearby_repeats, run_stream
+from kithmart.streaming.live import keep_current
+from kithmart.streaming.runner import drop_nearby_repeats
 from kithmart.warehouse.catalog import Warehouse
 from kithmart.warehouse.maintenance import latest_versions
 from kithmart.warehouse.tables import Table, typed
@@ -25,7 +26,7 @@ GAP = f"INTERVAL {GAP_SECONDS} SECONDS"
 
 SESSIONS = Table(
     "live",
-    "sessions",
+    "sessions_versions",
     {
         "user_id": "string",
         **typed("timestamp_ntz", "session_start", "session_end"),
@@ -46,18 +47,17 @@ def current_sessions(versions: DataFrame) -> DataFrame:
 def track_sessions(warehouse: Warehouse, actions: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep every session, open ones included, in ``SESSIONS``. A late action can extend one or bridge two."""
 
-    def merge(moments: DataFrame, batch_no: int) -> None:
+    def merge(moments: DataFrame, batch_no: int) -> DataFrame:
         pieces = _pieces(moments)
         if batch_no > 0:
             pieces = materialize(pieces)
             earlier = _near(warehouse.read(SESSIONS).where(f"batch_no < {batch_no}"), pieces)
             pieces = union_all([current_sessions(earlier).selectExpr("*", "true AS stored"), pieces])
         weeks = {"first_week": week_start("session_start"), "last_week": week_start("session_end")}
-        changes = _changes(pieces).withColumns({**weeks, "batch_no": F.lit(batch_no)})
-        warehouse.append(SESSIONS, changes.hint("rebalance", *weeks))
+        return _changes(pieces).withColumns(weeks)
 
     new_moments = drop_nearby_repeats(actions.select("user_id", "created_at").dropna()).dropDuplicates()
-    return run_stream(warehouse, SESSIONS.name, new_moments, merge, every)
+    return keep_current(warehouse, SESSIONS, new_moments, every, merge, "append", stands="moments > 0")
 
 
 def _pieces(moments: DataFrame) -> DataFrame:
