@@ -74,7 +74,7 @@ def _remove(warehouse: Warehouse, entity: Entity, doomed: DataFrame) -> None:
     """Rewrite only the tables, and of those only the partitions, that lose a row."""
     if doomed.isEmpty():
         return
-    table, partitions = DETAIL[entity], []
+    table, partitions = DETAIL[entity], None
     survivors = warehouse.read(table).join(doomed.select(*entity.key), list(entity.key), "left_anti")
     if table.partitioned_by:
         partitions = partitions_of(table, doomed)
