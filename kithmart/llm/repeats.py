@@ -50,6 +50,7 @@ def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH, batches:
     for above, up_to in pairwise([None, *sorted(set(quantiles[:-1])), None]):
         batch = documents if above is None else documents.where(F.col("doc_id") > above)
         index.add(batch if up_to is None else batch.where(F.col("doc_id") <= up_to))
+    index.close()
     return cut_spans(documents, repeated_spans(documents, index))
 
 

@@ -72,6 +72,8 @@ class SuffixIndex:
 
     def add(self, documents: DataFrame) -> int:
         """Index a batch of new documents, log its matches with itself and all earlier ones, and return its number."""
+        if self._logs and not self.levels:
+            raise ValueError("The index is closed.")
         sample = partial(_sample_suffixes, min_length=self.min_length)
         schema = f"prefix binary, {PLACE_SCHEMA}, first boolean, repeated boolean"
         log = f"matches-{uuid.uuid4().hex}"
@@ -84,6 +86,10 @@ class SuffixIndex:
         self._commit(self._carry(new), [*self._logs, log])
         return len(self._logs) - 1
 
+    def close(self) -> None:
+        """Take no more batches, and free the levels that this object wrote. The matches stay."""
+        self._commit([], self._logs)
+
     def matches(self, since: int = 0) -> DataFrame:
         """All suffixes whose prefix was found again in batch ``since`` or later. One may be listed more than once."""
         reader = self.spark.read.schema(f"prefix_key bigint, {PLACE_SCHEMA}")
@@ -118,7 +124,7 @@ class SuffixIndex:
     def _commit(self, levels: list[Level], logs: list[str]) -> None:
         """Publish the new state. Merged levels are removed if this object wrote them; older ones stay."""
         state = {"min_length": self.min_length, "buckets": self.buckets, "levels": levels, "logs": logs}
-        self.root.write_lines(f"manifest-{len(logs):09d}.json", [json.dumps(state)])
+        self.root.write_lines(f"manifest-{len(logs) + (not levels):09d}.json", [json.dumps(state)])
         self.levels, self._logs = levels, logs
         for level in self._made.keys() - set(levels):
             self._made.pop(level).discard()

@@ -70,7 +70,10 @@ def test_a_stored_index_grows_like_a_binary_counter_and_finds_old_text(spark, tm
 
     corpus, expected = documents(spark, rows), brute_force(texts_by_id(rows), 30)
     assert rows_of(cut_spans(corpus.where("doc_id >= 40"), repeated_spans(corpus, index, latest))) == expected[40:]
+    index.close()
     assert rows_of(cut_spans(corpus, repeated_spans(corpus, index, crowd=8))) == expected
+    with pytest.raises(ValueError, match="closed"):
+        SuffixIndex(spark, path).add(corpus)
 
 
 def test_no_documents(spark):
