@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithmart.network.friendships import Network, send
+from kithmart.operators.combine import lookup
 from kithmart.operators.lineage import materialize
 
 # A little of the mean is kept, so that vectors still have a direction when they are all the same.
 CENTERING = 0.95
+# The length of whole-number vectors, whose sums do not depend on the order of the rows.
+UNIT = 1 << 20
 
 
 def embed_users(pairs: DataFrame, memberships: DataFrame, dimensions: int = 32, iterations: int = 3) -> DataFrame:
@@ -39,6 +42,28 @@ def embed_users(pairs: DataFrame, memberships: DataFrame, dimensions: int = 32,
     return _normalized(centered, "user_id", axes).selectExpr("user_id", embedding)
 
 
+def embed_ties(ties: DataFrame, dimensions: int = 32, iterations: int = 3) -> tuple[DataFrame, DataFrame]:
+    """A whole-number ``vector`` of length ``UNIT`` for each ``user_id`` and each ``item_id``, in one space.
+
+    Items start with random signs. Users and items then take turns to sum up the other side over all their ties.
+    """
+    axes = [f"x{axis}" for axis in range(dimensions)]
+
+    def passed(vectors: DataFrame, sender: str, receiver: str) -> DataFrame:
+        sums = lookup(ties, vectors, sender).groupBy(receiver).agg(*[F.sum(axis).alias(axis) for axis in axes])
+        unit = _normalized(sums.selectExpr(receiver, *[f"double({axis}) AS {axis}" for axis in axes]), receiver, axes)
+        return unit.selectExpr(receiver, *[f"bigint(rint({axis} * {UNIT})) AS {axis}" for axis in axes])
+
+    def packed(vectors: DataFrame, key: str) -> DataFrame:
+        return vectors.selectExpr(key, f"array({', '.join(axes)}) AS vector")
+
+    signs = [f"IF(xxhash64(item_id, '{axis}') < 0, -1L, 1L) AS {axis}" for axis in axes]
+    items = ties.select("item_id").distinct().selectExpr("item_id", *signs)
+    for _ in range(iterations):
+        items = materialize(passed(passed(items, "item_id", "user_id"), "user_id", "item_id"))
+    return materialize(packed(passed(items, "item_id", "user_id"), "user_id")), packed(items, "item_id")
+
+
 def _normalized(vectors: DataFrame, key: str, axes: list[str]) -> DataFrame:
     length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})"
     measured = vectors.selectExpr("*", f"greatest({length}, 1e-12D) AS length")

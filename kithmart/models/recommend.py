@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from kithmart.entities import FRIEND, GROUP_MEMBER
 from kithmart.functions.measures import totals
 from kithmart.functions.times import DateLike, as_date, before
+from kithmart.models.embeddings import UNIT, embed_ties
 from kithmart.models.linear import LinearModel, fit_classifier
 from kithmart.network.friendships import both_ways, ordered_ends
-from kithmart.network.similarity import mutual_friend_candidates
+from kithmart.network.similarity import HUB_DEGREE, mutual_friend_ranking
 from kithmart.operators.combine import lookup, union_all
 from kithmart.operators.lineage import materialize
 from kithmart.operators.ranking import count_up_to, number_rows, top_per_key
@@ -26,10 +27,10 @@ from kithmart.session import together
 
 TIE = ["user_id", "item_id"]
 TRAINING_DAYS = 30
-# A community's shares are damped as if it had this many more links, leading nowhere.
-PRIOR_LINKS = 10
-# A smaller share of a community's links is taken as chance and adds no closeness.
-MIN_SHARE = 0.02
+# How many of the closest items the model ranks for each user, whatever the size of the network.
+SHORTLIST = 50
+# Users are grouped this many times, by different axes of their vectors, into groups of about this size.
+GROUPINGS, GROUP_SIZE = 4, 64
 FEATURES = (
     "sqrt(closeness)",
     "ln(item_ties)",
@@ -40,12 +41,16 @@ FEATURES = (
 )
 
 
-def recommend_friends(friends: DataFrame, cutoff: DateLike, places: int = 5) -> DataFrame:
-    """For each user with a friend before ``cutoff``, likely next friends. Closeness is the number of mutual friends."""
+def recommend_friends(friends: DataFrame, cutoff: DateLike, places: int = 5, hub_degree: int = HUB_DEGREE) -> DataFrame:
+    """For each user with a friend before ``cutoff``, likely next friends.
+
+    Closeness is the number of mutual friends, and the shortlist is exactly the non-friends with the most, ties going
+    to the smaller id. So ``hub_degree`` affects only how the work is done.
+    """
 
     def mutual_friends(ties: DataFrame) -> DataFrame:
         pairs = ties.where("user_id < item_id").selectExpr("user_id AS user_a", "item_id AS user_b")
-        return mutual_friend_candidates(pairs, places).toDF(*TIE, "closeness")
+        return mutual_friend_ranking(pairs, SHORTLIST, hub_degree).drop("place").toDF(*TIE, "closeness")
 
     pairs = friends.where(FRIEND.is_complete).where("user_id <> friend_id")
     pairs = pairs.groupBy(*ordered_ends("user_id", "friend_id")).agg(F.min("created_at").alias("since"))
@@ -57,25 +62,29 @@ def recommend_friends(friends: DataFrame, cutoff: DateLike, places: int = 5) ->
 def recommend_memberships(members: DataFrame, cutoff: DateLike, places: int = 5) -> DataFrame:
     """For each user in a community before ``cutoff``, likely next ones.
 
-    Every membership links its community to the first and to the latest one that the member joined, which takes
-    work in proportion to the memberships however many one user has. Closeness adds up, over the user's communities, the
-    share of their links that lead to the candidate.
+    Users and communities get vectors from all memberships, and closeness is their cosine. Users whose vectors have
+    the same signs form a group, and a user's shortlist is what their groups have joined most. The work thus follows
+    the memberships, however many one user or community has.
     """
 
-    def linked_communities(ties: DataFrame) -> DataFrame:
-        ends = "array_distinct(array(max((age, item_id)).item_id, min((age, item_id)).item_id)) AS ends"
-        links = lookup(ties, ties.groupBy("user_id").agg(F.expr(ends)), "user_id")
-        links = links.selectExpr("item_id AS one", "explode(ends) AS other").where("one <> other")
-        links = links.selectExpr("stack(2, one, other, other, one) AS (item_id, related_id)")
-        related = materialize(links.groupBy("item_id", "related_id").count())
-        related = lookup(related, related.groupBy("item_id").agg(F.sum("count").alias("links")), "item_id")
-        related = related.selectExpr("item_id", "related_id", f"count / (links + {PRIOR_LINKS}) AS share")
-        reached = lookup(ties, related.where(f"share >= {MIN_SHARE}"), "item_id")
-        # Decimals add up to the same value in any order.
-        return reached.selectExpr("user_id", "related_id AS item_id", "CAST(share AS decimal(7, 6)) AS closeness")
+    def close_communities(ties: DataFrame) -> DataFrame:
+        ties = materialize(ties.select(*TIE))
+        users, items = embed_ties(ties)
+        signs = range(max(1, (users.count() // GROUP_SIZE).bit_length() - 1))
+        first_axis = f"turn * size(vector) DIV {GROUPINGS}"
+        pattern = ", ".join(f"vector[({first_axis} + {axis}) % size(vector)] > 0" for axis in signs)
+        groups = users.selectExpr("*", f"explode(sequence(0, {GROUPINGS - 1})) AS turn")
+        groups = groups.selectExpr("user_id", f"xxhash64(turn, {pattern}) AS taste")
+        joined = lookup(ties, groups, "user_id").groupBy("taste", "item_id").count()
+        favourites = top_per_key(joined, ["taste"], [F.desc("count"), "item_id"], SHORTLIST // GROUPINGS)
+        shortlist = lookup(groups, favourites, "taste").select(*TIE).distinct()
+        compared = lookup(lookup(shortlist, users, "user_id"), items.toDF("item_id", "other"), "item_id")
+        cosine = f"aggregate(zip_with(vector, other, (x, y) -> x * y), 0L, (total, x) -> total + x) / {UNIT**2}"
+        # Cosines crowd near one, and a high power sets the closest apart.
+        return compared.selectExpr(*TIE, f"16 * pow(greatest({cosine}, 0), 8) AS closeness")
 
     ties = members.where(GROUP_MEMBER.is_complete).groupBy("user_id", F.col("community_id").alias("item_id"))
-    ranked = _recommend(ties.agg(F.min("joined_at").alias("since")), linked_communities, as_date(cutoff), places)
+    ranked = _recommend(ties.agg(F.min("joined_at").alias("since")), close_communities, as_date(cutoff), places)
     return ranked.toDF("user_id", "place", "community_id", "score", "joined_later")
 
 

@@ -2,45 +2,62 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithmart.network.friendships import Network, send
 from kithmart.operators.combine import lookup
 from kithmart.operators.lineage import materialize
-from kithmart.operators.ranking import first_per_key
 
 # Every circle gets a fixed bonus of up to this many friends, so that neighbours break ties the same way.
 TIE_BONUS = 0.6
 # If everyone moved at once, some pairs would swap circles forever; so this share sits out each sweep.
 RESTING_SHARE = 0.1
+MIN_GAIN = 1e-4
 
 
-def find_circles(network: Network, sweeps: int = 7) -> DataFrame:
+def find_circles(network: Network, min_gain: float = MIN_GAIN) -> DataFrame:
     """Per user: their circle, named after its smallest id, and their number of friends in it.
 
     Everyone starts alone and in each sweep moves to the friend's circle that gains the most modularity, as in the
     first phase of the Louvain method. Circles only spread along friendships, and every choice is decided by hashes of
-    the ids, so the same friendships always give the same circles.
+    the ids, so the same friendships always give the same circles. Sweeps go on until modularity has risen by no
+    more than ``min_gain`` twice in a row, and the best division seen is returned.
     """
     steps = materialize(lookup(network.steps, network.nodes.selectExpr("node AS dst", "degree"), "dst"))
-    stays = "own > 0"
-    gain = f"ties - degree * ((volume - IF({stays}, degree, 0)) / {max(1, network.links.count())})"
+    stays, ends = "own > 0", max(1, network.links.count())
+    gain = f"ties - degree * ((volume - IF({stays}, degree, 0)) / {ends})"
 
     members = network.nodes.selectExpr("node", "node AS circle", "degree")
     state = members.withColumnRenamed("degree", "volume")
-    for sweep in range(sweeps):
+    best, highest, idle_sweeps = members, -1.0, 0
+    for sweep in count():
         # In the first sweep a user counts as a tie to their own circle, so that the founder of a circle stays in it.
         ties = F.expr("sum(step) AS ties" if sweep else "count(*) AS ties")
         options = send(state, steps).groupBy("node", "degree", "circle", "volume")
         options = options.agg(ties, F.expr("count_if(step = 0) AS own"))
-        rests = F.expr(f"{stays} AND {_uniform(f'node, {sweep}')} < {RESTING_SHARE if sweep else 0}")
-        preference = [rests.desc(), F.expr(f"{gain} + {TIE_BONUS} * {_uniform('circle')}").desc(), "circle"]
-        members = materialize(first_per_key(options, ["node"], preference).select("node", "circle", "degree"))
+        rests = f"{stays} AND {_uniform(f'node, {sweep}')} < {RESTING_SHARE if sweep else 0}"
+        preference = f"struct({rests}, {gain} + {TIE_BONUS} * {_uniform('circle')}, circle)"
+        moved = materialize(
+            options.groupBy("node", "degree").agg(
+                F.expr(f"max({preference}).circle AS circle"),
+                F.expr(f"max(ties - {int(not sweep)} - degree * (volume / {ends})) FILTER (WHERE {stays}) AS surplus"),
+            )
+        )
+        # A sweep measures the division that it starts from. Decimals add up to the same value in any order.
+        modularity = float(moved.selectExpr("zeroifnull(sum(CAST(surplus AS decimal(18, 6))))").first()[0]) / ends
+        idle_sweeps = idle_sweeps + 1 if modularity <= highest + min_gain else 0
+        if modularity > highest:
+            best, highest = members, modularity
+        if idle_sweeps == 2:
+            break
+        members = moved.select("node", "circle", "degree")
         volumes = members.groupBy("circle").agg(F.sum("degree").alias("volume"))
         state = lookup(members.drop("degree"), volumes, "circle")
 
-    members = members.drop("degree")
+    members = best.drop("degree")
     users = network.nodes.join(members, "node")
     names = users.groupBy("circle").agg(F.min("user_id").alias("circle_id"))
     inside = send(members, network.links).groupBy("node", "circle").count()

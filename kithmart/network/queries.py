@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithmart.entities import ACTIVITY, FRIEND
 from kithmart.network import paths, similarity, structure
+from kithmart.network.betweenness import betweenness
 from kithmart.network.circles import find_circles
 from kithmart.network.friendships import Network, friend_pairs, friendship_history
 from kithmart.network.influence import pagerank, response_links
@@ -52,7 +53,7 @@ def approx_separation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many shortest paths run through every user, which shows who bridges the network."""
-    return paths.betweenness(_network(spark, data_dir))
+    return betweenness(_network(spark, data_dir))
 
 
 def friend_circles(spark: SparkSession, data_dir: str) -> DataFrame:

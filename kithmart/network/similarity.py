@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from kithmart.network.friendships import both_ways, degrees_of
 from kithmart.operators.combine import lookup, union_all
 from kithmart.operators.lineage import materialize
-from kithmart.operators.overlap import shared_counts
+from kithmart.operators.overlap import shared_counts, tiled_join
 from kithmart.operators.ranking import count_up_to, number_rows, top_per_key
 
 HUB_DEGREE = 1000
-# A user's hubs are held as the bits of one number.
-MAX_HUBS = 62
 
 
 def mutual_friend_ranking(pairs: DataFrame, places: int = 5, hub_degree: int = HUB_DEGREE) -> DataFrame:
@@ -26,25 +24,27 @@ def mutual_friend_ranking(pairs: DataFrame, places: int = 5, hub_degree: int = H
 def mutual_friend_candidates(pairs: DataFrame, places: int, hub_degree: int = HUB_DEGREE) -> DataFrame:
     """Non-friends with their exact number of mutual friends, including everyone in a user's first ``places``.
 
-    The friends of a hub are never paired with each other. Pairs are found through the other friends, and the hubs
-    that a pair shares are added from a bit mask. Candidates who share only hubs tie in great numbers, and only those
-    with the smallest ids can place; ``_hub_candidates`` supplies them.
+    The friends of a hub are never all paired with each other. Pairs are found through the other friends, and the hubs
+    that a pair shares are then counted from each one's list. Candidates who share only hubs tie in great numbers, and
+    only those with the smallest ids can place; ``_hub_candidates`` supplies them.
     """
     pairs = materialize(pairs)
     arcs, degrees = both_ways(pairs), materialize(degrees_of(pairs))
-    hubs = _hubs_worth_skipping(arcs, degrees, places, hub_degree)
-    shared = shared_counts(arcs.where(~F.col("friend_id").isin(hubs)), "user_id", "friend_id")
+    hubs = degrees.where(f"degree > {hub_degree}").selectExpr("user_id AS friend_id")
+    has_hubs = not hubs.isEmpty()
+    shared = shared_counts(lookup(arcs, hubs, "friend_id", "left_anti") if has_hubs else arcs, "user_id", "friend_id")
     strangers = shared.toDF("user_a", "user_b", "mutual_friends").join(pairs, ["user_a", "user_b"], "left_anti")
     candidates = both_ways(strangers, "mutual_friends")
-    if hubs:
-        masks = materialize(_hub_masks(arcs, degrees, hubs))
-        through_hubs = _hub_candidates(masks, len(hubs), places).join(arcs, ["user_id", "friend_id"], "left_anti")
+    if has_hubs:
+        fans = lookup(arcs, hubs, "friend_id").groupBy("user_id")
+        fans = materialize(fans.agg(F.expr("sort_array(collect_list(friend_id)) AS hubs")).join(degrees, "user_id"))
+        through_hubs = _hub_candidates(fans, places, hub_degree).join(arcs, ["user_id", "friend_id"], "left_anti")
         candidates = union_all([candidates, through_hubs.selectExpr("*", "0L AS mutual_friends")])
         candidates = candidates.groupBy("user_id", "friend_id").agg(F.max("mutual_friends").alias("mutual_friends"))
         for end in ("user", "friend"):
-            end_masks = masks.selectExpr(f"user_id AS {end}_id", f"mask AS {end}_mask")
-            candidates = lookup(candidates, end_masks, f"{end}_id", "left")
-        shared_hubs = F.expr("coalesce(bit_count(user_mask & friend_mask), 0)")
+            end_hubs = fans.selectExpr(f"user_id AS {end}_id", f"hubs AS {end}_hubs")
+            candidates = lookup(candidates, end_hubs, f"{end}_id", "left")
+        shared_hubs = F.expr("zeroifnull(array_size(array_intersect(user_hubs, friend_hubs)))")
         candidates = candidates.withColumn("mutual_friends", F.col("mutual_friends") + shared_hubs)
     return candidates.selectExpr("user_id", "friend_id AS candidate_id", "mutual_friends")
 
@@ -85,7 +85,7 @@ def _compare_by_prefix(arcs: DataFrame, degrees: DataFrame, threshold: float) ->
     smaller = entries.where(f"rest >= {2 * part}D * degree").toDF("friend_id", "one", "one_degree", "one_rest")
     larger = entries.where(f"rest >= {(1 + threshold) * part}D * degree")
     candidates = (
-        smaller.join(larger.toDF("friend_id", "other", "other_degree", "other_rest"), "friend_id")
+        tiled_join(smaller, larger.toDF("friend_id", "other", "other_degree", "other_rest"), "friend_id")
         .where("one_degree < other_degree OR one_degree = other_degree AND one < other")
         .where(f"least(one_rest, other_rest) >= {part}D * (one_degree + other_degree)")
         .select("one", "other")
@@ -97,39 +97,31 @@ def _compare_by_prefix(arcs: DataFrame, degrees: DataFrame, threshold: float) ->
     return candidates.selectExpr("one", "other", "one_degree", "other_degree", shared)
 
 
-def _hubs_worth_skipping(arcs: DataFrame, degrees: DataFrame, places: int, hub_degree: int) -> list[str]:
-    """As many of the largest hubs as makes the least work: each saves its pairs and adds candidates for its friends."""
-    largest = degrees.where(f"degree > {hub_degree}").orderBy(F.desc("degree"), "user_id").take(MAX_HUBS)
-    hubs = [hub.user_id for hub in largest]
-    if not hubs:
-        return []
-    added = [
-        F.expr(f"sum((pow(2, bit_count(mask & {(1 << count) - 1}L)) - 1) * (degree + {places + 1}))")
-        for count in range(len(hubs) + 1)
-    ]
-    added = _hub_masks(arcs, degrees, hubs).agg(*added).first()
-    work = [rows - sum(hub.degree**2 for hub in largest[:count]) for count, rows in enumerate(added)]
-    return hubs[: work.index(min(work))]
+def _hub_candidates(fans: DataFrame, places: int, crowd: int) -> DataFrame:
+    """Pairs of ``user_id`` and ``friend_id`` that include all who can place by shared hubs alone.
 
-
-def _hub_masks(arcs: DataFrame, degrees: DataFrame, hubs: list[str]) -> DataFrame:
-    """The friends of hubs with their ``degree`` and a ``mask`` that has one bit for each of their hubs."""
-    placed = arcs.withColumn("hub", F.array_position(F.lit(hubs), F.col("friend_id"))).where("hub > 0")
-    return placed.groupBy("user_id").agg(F.expr("bit_or(shiftleft(1L, int(hub) - 1)) AS mask")).join(degrees, "user_id")
-
-
-def _hub_candidates(masks: DataFrame, hub_count: int, places: int) -> DataFrame:
-    """For each subset of a user's hubs, the first users by id among those who have that subset too.
-
-    At most ``degree + 1`` of them are the user or a friend. Anyone further down, who shares just that subset, is beaten
-    by ``places`` candidates with as many mutual friends and a smaller id.
+    Users are grouped by sets of hubs that they all have, starting with single hubs. A group of up to ``crowd`` is
+    paired up. In a larger one everybody gets only its first members by id: at most ``degree + 1`` of those are the user
+    or a friend, so anyone further down who shares just that set is beaten ``places`` times. Those who share more meet
+    again when the set grows by a later hub, unless everyone has that hub and the group would stay the same.
     """
-    bits = f"filter(array({', '.join(f'{1 << bit}L' for bit in range(hub_count))}), bit -> mask & bit <> 0)"
-    subsets = f"aggregate({bits}, array(0L), (found, bit) -> concat(found, transform(found, subset -> subset | bit)))"
-    listed = masks.selectExpr("user_id", "degree", f"explode({subsets}) AS subset").where("subset <> 0")
-    listed = materialize(number_rows(listed, ["subset", "user_id"], "line"))
-    starts = listed.groupBy("subset").agg(F.expr("min(line) - 1 AS before_first"), F.expr("count(*) AS members"))
-    wanted = count_up_to(lookup(listed, starts, "subset"), f"least(members, degree + {places + 1})", "nth")
+    members = fans.selectExpr("user_id", "degree", "hubs AS later", "'' AS subset", "-1L AS count")
+    small, large = [], []
+    while not members.isEmpty():
+        grown = members.selectExpr("*", "posexplode(later) AS (at, hub)").selectExpr(
+            *("user_id", "degree", "count AS count_before"),
+            "slice(later, at + 2, size(later)) AS later",
+            "sha2(subset || hub, 256) AS subset",
+        )
+        grown = materialize(lookup(grown, grown.groupBy("subset").count(), "subset").where("count <> count_before"))
+        members = grown.where(f"count > {crowd}").drop("count_before")
+        small.append(grown.where(f"count <= {crowd}").select("user_id", "subset"))
+        large.append(members.select("user_id", "degree", "subset", "count"))
+
+    lines = materialize(number_rows(union_all(large), ["subset", "user_id"], "line"))
+    starts = lines.groupBy("subset").agg(F.expr("min(line) - 1 AS before_first"))
+    wanted = count_up_to(lookup(lines, starts, "subset"), f"least(count, degree + {places + 1})", "nth")
     wanted = wanted.selectExpr("user_id", "before_first + nth AS line")
-    found = lookup(wanted, listed.selectExpr("line", "user_id AS friend_id"), "line")
-    return found.where("user_id <> friend_id").select("user_id", "friend_id")
+    firsts = lookup(wanted, lines.selectExpr("line", "user_id AS friend_id"), "line").where("user_id <> friend_id")
+    paired = shared_counts(union_all(small), "user_id", "subset").toDF("user_a", "user_b", "shared")
+    return both_ways(paired).unionByName(firsts.drop("line"))

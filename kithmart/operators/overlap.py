@@ -42,3 +42,25 @@ def shared_counts(memberships: DataFrame, set_id: str, element: str, tile_size:
         .groupBy(F.expr("least(one, other) AS set_a"), F.expr("greatest(one, other) AS set_b"))
         .agg(F.expr("count(*) AS shared"))
     )
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_size: int = TILE_SIZE) -> DataFrame:
+    """An inner join in which a key with many rows on both sides is cut into tiles that different tasks pair up.
+
+    Adaptive execution cannot be left to do this: it looks at a key's input, which is small beside its output.
+    """
+    sides = union_all([left.selectExpr(key, "true AS is_left"), right.selectExpr(key, "false AS is_left")])
+    sizes = sides.groupBy(key).agg(
+        F.expr(f"ceil(count_if(is_left) / {tile_size}) AS _rows"),
+        F.expr(f"ceil(count_if(NOT is_left) / {tile_size}) AS _columns"),
+    )
+    sizes = materialize(sizes.where("_rows > 0 AND _columns > 0"))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_tile = f"pmod(xxhash64({', '.join(rows.columns)}), {own}s) AS {own}"
+        other_tiles = f"explode(sequence(0, {other}s - 1)) AS {other}"
+        tiles = lookup(rows, sizes, key).selectExpr(*rows.columns, own_tile, other_tiles)
+        return tiles.repartition(shuffle_partitions(rows.sparkSession), key, "_row", "_column")
+
+    joined = dealt(left, "_row", "_column").join(dealt(right, "_column", "_row"), [key, "_row", "_column"])
+    return joined.drop("_row", "_column")

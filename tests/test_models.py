@@ -8,8 +8,11 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from kithmart.entities import FRIEND
 from kithmart.models import queries
+from kithmart.models.recommend import recommend_friends
 from kithmart.sources.sql import ACTIVITY, KEPT
+from kithmart.sources.tables import SourceTables
 from tests.support import at, landed, read_table, rows_of, run_sql, write_tables
 
 CUTOFF = at("09-01")
@@ -73,6 +76,17 @@ def test_friend_predictions_beat_popularity_without_seeing_the_future(spark, sma
     assert rows_of(queries.predict_friend_links(spark, past)) == [(*row[:4], False) for row in predicted]
 
 
+def test_friend_predictions_do_not_depend_on_who_counts_as_a_hub(spark, small_data):
+    friends = SourceTables(spark, small_data).landed(FRIEND)
+    assert rows_of(recommend_friends(friends, CUTOFF, hub_degree=20)) == rows_of(recommend_friends(friends, CUTOFF))
+
+
+def test_community_recommendations_hold_up_with_many_communities(spark, large_data):
+    rows = [row for row in read_table(large_data, "raw_group_members") if None not in row.values()]
+    ties = [(row["user_id"], row["community_id"], row["joined_at"]) for row in rows]
+    assert hits_over_popularity(rows_of(queries.recommend_communities(spark, large_data)), ties) > 1.5
+
+
 def test_community_recommendations_beat_popularity_without_seeing_the_future(spark, small_data, tmp_path):
     rows = [row for row in read_table(small_data, "raw_group_members") if None not in row.values()]
     recommended = rows_of(queries.recommend_communities(spark, small_data))

@@ -1,16 +1,20 @@
 """The network jobs against plain Python versions."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
+from statistics import median
 
 import pytest
 
 from kithmart.network import friendships, paths, queries, structure
+from kithmart.network.betweenness import ERROR, betweenness
 from kithmart.network.circles import find_circles
 from kithmart.network.friendships import Network, friend_pairs, number_users
 from kithmart.network.influence import pagerank
 from kithmart.network.similarity import mutual_friend_candidates, mutual_friend_ranking, similar_users
+from kithmart.operators.overlap import tiled_join
 from kithmart.sources.sql import INTERACTIONS, KEPT
 from tests.support import assert_same_rows, frame, read_table, rows_of, run_sql
 
@@ -102,7 +106,19 @@ def test_hops_from_the_center(network):
     assert_same_rows(rows_of(paths.hops_from_center(network)), [(u, hops.get(u), via.get(u)) for u in FRIENDS])
 
 
-def test_betweenness_is_exact_when_everyone_is_a_pivot(network):
+def plain_betweenness(friends) -> dict[str, float]:
+    scores = dict.fromkeys(friends, 0.0)
+    for source in friends:
+        (hops, path_counts), through = search(friends, source), Counter()
+        for user in reversed(hops):
+            for nearer in (friend for friend in friends[user] if hops[friend] == hops[user] - 1 > 0):
+                through[nearer] += path_counts[nearer] / path_counts[user] * (1 + through[user])
+            scores[user] += through[user] / 2
+    return scores
+
+
+@pytest.mark.parametrize("task_links", [10, 10_000])
+def test_betweenness_is_exact_when_everyone_is_a_pivot(network, task_links):
     searches = {user: search(FRIENDS, user) for user in FRIENDS}
     expected = dict.fromkeys(FRIENDS, 0.0)
     for start, end in combinations(FRIENDS, 2):
@@ -110,17 +126,46 @@ def test_betweenness_is_exact_when_everyone_is_a_pivot(network):
         for user in from_start.keys() & from_end.keys() - {start, end}:
             if from_start[user] + from_end[user] == from_start[end]:
                 expected[user] += start_paths[user] * end_paths[user] / start_paths[end]
-    scores = dict(rows_of(paths.betweenness(network, pivots=len(FRIENDS)), "user_id", "betweenness"))
+    scores = dict(rows_of(betweenness(network, task_links=task_links), "user_id", "betweenness"))
     assert scores == pytest.approx(expected, abs=1e-6)
 
 
-@pytest.mark.parametrize("hub_degree", [5, 1000])
-def test_suggestions_are_exact_with_and_without_hub_handling(spark, hub_degree):
+def test_sampled_betweenness_keeps_its_error_and_covers_the_islands(spark, small_data):
+    friends = landed_friends(small_data)
+    exact, sizes = plain_betweenness(friends), {user: len(search(friends, user)[0]) for user in friends}
+    network = Network.of(pairs_of(spark, [(user, friend) for user in friends for friend in friends[user]]))
+    for error, result in ((ERROR, queries.approx_betweenness(spark, small_data)), (0.3, betweenness(network, 0.3))):
+        scores = dict(rows_of(result, "user_id", "betweenness"))
+        assert all(abs(scores[user] - exact[user]) <= error * math.comb(sizes[user] - 1, 2) for user in friends)
+        assert all(scores[user] == pytest.approx(exact[user]) for user in friends if sizes[user] < 50)
+        assert median(abs(scores[user] / value - 1) for user, value in exact.items() if value) < error
+
+
+def plain_suggestions(everyone) -> list[tuple]:
     expected = []
-    for user, friends in FRIENDS.items():
-        ranked = sorted((-len(friends & FRIENDS[other]), other) for other in FRIENDS.keys() - friends - {user})
+    for user, friends in everyone.items():
+        ranked = sorted((-len(friends & everyone[other]), other) for other in everyone.keys() - friends - {user})
         expected += [(user, place, other, -score) for place, (score, other) in enumerate(ranked[:5], start=1) if score]
-    assert rows_of(mutual_friend_ranking(pairs_of(spark, ROWS), hub_degree=hub_degree)) == sorted(expected)
+    return sorted(expected)
+
+
+@pytest.mark.parametrize("hub_degree", [5, 1000])
+def test_suggestions_are_exact_with_and_without_hub_handling(spark, hub_degree):
+    assert rows_of(mutual_friend_ranking(pairs_of(spark, ROWS), hub_degree=hub_degree)) == plain_suggestions(FRIENDS)
+
+
+def test_any_number_of_hubs_is_spared_even_if_a_crowd_shares_dozens(spark):
+    rows = [(f"hub_{n % 70}", f"fan_{n}") for n in range(70 * 40)]
+    rows += [(f"idol_{idol}", f"bot_{n}") for idol in range(25) for n in range(40)]
+    pairs = pairs_of(spark, rows)
+    assert rows_of(mutual_friend_ranking(pairs, hub_degree=30)) == plain_suggestions(friends_by_user(rows))
+    assert mutual_friend_candidates(pairs, 5, hub_degree=30).count() < 8 * 70 * 40
+
+
+def test_a_tiled_join_equals_a_plain_one(spark):
+    left = spark.range(60).selectExpr("least(id % 9, 3) AS key", "id AS one")
+    right = spark.range(50).selectExpr("least(id % 7, 2) + 1 AS key", "id AS other")
+    assert rows_of(tiled_join(left, right, "key", tile_size=8)) == rows_of(left.join(right, "key"))
 
 
 def test_the_friends_of_hubs_are_not_paired_up(spark):
