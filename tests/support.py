@@ -22,6 +22,7 @@ from kithmart.entities import ENTITIES
 from kithmart.warehouse.tables import Table
 
 TIME = pa.timestamp("us")
+SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "HUGEINT": "bigint", "TIMESTAMP": "timestamp_ntz"}
 SCHEMAS = {
     f"raw_{entity.table}": pa.schema(
         {
@@ -75,12 +76,14 @@ def ordered(rows) -> list[tuple]:
     return sorted(rows, key=lambda row: tuple(map(place, row)))
 
 
-def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, with their types as Spark names them, and the rows."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
         result = connection.sql(statement)
-        return list(result.columns), ordered(result.fetchall())
+        kinds = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
+        return list(zip(result.columns, kinds)), ordered(result.fetchall())
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
@@ -96,9 +99,9 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 
 
 def assert_matches_sql(rows: DataFrame, statement: str, data_dir: str) -> int:
-    """Compare a frame with a DuckDB statement over the same tables, and return the number of rows."""
+    """Compare a frame's types and rows with a DuckDB statement over the same tables, and return the number of rows."""
     columns, expected = run_sql(statement, data_dir)
-    assert rows.columns == columns, f"{rows.columns} are not {columns}"
+    assert rows.dtypes == columns, f"{rows.dtypes} are not {columns}"
     assert_same_rows(rows_of(rows), expected)
     return len(expected)
 
