@@ -15,7 +15,6 @@ import struct
 import uuid
 from functools import partial
 from pathlib import Path
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -72,7 +71,7 @@ def write_token_files(
         sizes = blocks.select("block", "n_tokens")
         ends = running_sums(sizes, [], F.shiftright("block", 33), ["block"], {"end": "n_tokens"})
         with staged(ends.selectExpr("block", "end - n_tokens AS start").hint("rebalance")) as starts:
-            write = partial(_write_files, folder=folder.uri, ranking=ranking)
+            write = partial(_write_files, folder=folder.arrow_uri, ranking=ranking)
             placed = blocks.select("block", "doc_ids", "lengths", "ids").join(starts, "block")
             return write_rows(map_batches(placed, write, MANIFEST_SCHEMA), (folder / "manifest").path)
 
@@ -129,7 +128,7 @@ def _tokenize(batches: Batches, definition: Broadcast, end_id: int, block_bytes:
 
 def _write_files(batches: Batches, folder: str, ranking: np.ndarray) -> Batches:
     """A file appears whole under a name that its content decides, so a repeated task does no harm."""
-    store, root = FileSystem.from_uri(quote(folder, safe=":/@"))
+    store, root = FileSystem.from_uri(folder)
     rank_of = np.zeros(ranking.max(initial=0) + 1, np.uint32)
     rank_of[ranking] = np.arange(len(ranking))
     for batch in batches:
