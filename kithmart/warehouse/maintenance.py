@@ -26,7 +26,9 @@ def replace_days(warehouse: Warehouse, mart: Table, rows: DataFrame, days: Colle
     mart's key, so small days are shared out and a large one is split.
     """
     rows = rows.where(on_days("dt", days)).fillna(0)
-    warehouse.replace_partitions(mart, rows.repartitionByRange(shuffle_partitions(warehouse.spark), *mart.key), days)
+    # Finding ranges takes a pass over the rows, which a mart with one row a day can do without.
+    deal = rows.repartition if mart.key == ("dt",) else rows.repartitionByRange
+    warehouse.replace_partitions(mart, deal(shuffle_partitions(warehouse.spark), *mart.key), days)
 
 
 def latest_versions(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
