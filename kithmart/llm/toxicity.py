@@ -40,6 +40,8 @@ CHUNK_BYTES = 4 << 20
 WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 # Zstandard stores input as it is unless it shrinks enough. A run of zeros ensures that, so that every match counts.
 PADDING = bytes(64)
+# Keeps a dictionary without any codes from being empty.
+UNUSED_CODE = b"\xff" * 8
 
 
 class Dictionaries(NamedTuple):
@@ -175,8 +177,12 @@ def _gains(spark: SparkSession, pairs: Sequence[Dictionaries], choice: Column) -
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    dictionary = zstandard.ZstdCompressionDict(PADDING + content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    search = zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_GREEDY, min_match=5, search_log=4)
+    """The search tables are sized for the dictionary, as the default ones would forget the start of a large one."""
+    dictionary = zstandard.ZstdCompressionDict(UNUSED_CODE + content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    bits = max(len(content).bit_length(), 14)
+    search = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_GREEDY, min_match=5, search_log=4, hash_log=bits + 2, window_log=bits + 1
+    )
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=search)
 
 

@@ -4,7 +4,15 @@ from collections import Counter
 import pytest
 
 from kithmart.llm.queries import toxicity_scores
-from kithmart.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from kithmart.llm.toxicity import (
+    DICTIONARY_CODES,
+    _compressor,
+    _window_gains,
+    drop_toxic,
+    fit_toxicity,
+    score_toxicity,
+    word_codes,
+)
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import read_table, rows_of
 
@@ -38,6 +46,13 @@ def test_unseen_texts_are_told_apart_wherever_the_insults_stand(spark, model):
     assert Counter(rows_of(kept, "doc_id", "text")) == Counter(rows[3:])
 
 
+def test_a_full_dictionary_saves_bytes_on_its_own_words_and_on_no_others():
+    known = [f"{number}x".encode() for number in range(DICTIONARY_CODES // 2)]
+    compressors = _compressor(b""), _compressor(word_codes(b" ".join(known)).T.tobytes())
+    assert all(_window_gains(word, *compressors)[0] > 4 for word in known[::50])
+    assert set(_window_gains(prose(1, 10_000).encode(), *compressors)) == {0}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "text")]])
 def test_without_labels_nothing_is_rejected(spark, rows):
     corpus = documents(spark, rows)
