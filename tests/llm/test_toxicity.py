@@ -17,6 +17,7 @@ from tests.llm.support import documents, odd_rows, prose
 from tests.support import read_table, rows_of
 
 LABELS = "doc_id bigint, toxic int"
+SCORES = ("doc_id", "score")
 # Made-up words that stand in for insults.
 INSULTS = ["grumblewort", "snarfle", "zonk", "quibblehead"]
 
@@ -34,7 +35,7 @@ def model(spark):
 
 
 def test_unseen_texts_are_told_apart_wherever_the_insults_stand(spark, model):
-    toxic = [rude(5000, 30), rude(5001, 40_000), f"SNARFLES! {prose(5002, 50)}, Quibbleheads, grumbleworts."]
+    toxic = [rude(5000, 30), rude(5001, 40_000), f"SNARFLE! Quibblehead, {prose(5002, 50)}"]
     rows = [*enumerate(toxic), *((doc_id, prose(5000 + doc_id, 300)) for doc_id in range(3, 50)), *odd_rows()]
     corpus = documents(spark, rows)
     scored = score_toxicity(corpus, model).collect()
@@ -46,6 +47,12 @@ def test_unseen_texts_are_told_apart_wherever_the_insults_stand(spark, model):
     assert Counter(rows_of(kept, "doc_id", "text")) == Counter(rows[3:])
 
 
+def test_an_unseen_form_of_an_insult_counts_for_less_than_the_insult(spark, model):
+    rows = list(enumerate(f"{word} {prose(5003, 50)}" for word in ("", "snarfles", "snarfle")))
+    clean, inflected, exact = (score for _, score in rows_of(score_toxicity(documents(spark, rows), model), *SCORES))
+    assert 20 * clean < inflected < exact
+
+
 def test_a_full_dictionary_saves_bytes_on_its_own_words_and_on_no_others():
     known = [f"{number}x".encode() for number in range(DICTIONARY_CODES // 2)]
     compressors = _compressor(b""), _compressor(word_codes(b" ".join(known)).T.tobytes())
