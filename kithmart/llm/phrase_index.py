@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from kithmart.llm.corpus import lower_ascii, one_per_id
 from kithmart.llm.runtime import stage, write_rows
 from kithmart.operators.combine import lookup
-from kithmart.session import scratch_folder
+from kithmart.session import scratch_folder, session_setting
 
 # Digits, ASCII letters and everything beyond ASCII.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 SCREEN_WORDS = 1 << 20
+# Sorting postings takes some twenty times the bytes of their text. This keeps a task to a twentieth of the heap.
+HEAP_PER_SEGMENT_BYTE = 400
 POSTING_OPTIONS = {"parquet.dictionary.page.size": str(16 << 20), "parquet.block.size": str(32 << 20)}
 
 
@@ -27,8 +29,8 @@ def terms_of(text: str) -> Column:
 class PhraseIndex:
     """``postings`` has the ``term``, ``doc_id`` and ``position`` of every word, and ``documents`` every ``doc_id``.
 
-    The index is split by document: each file holds the lists of its own documents, term by term. Building it thus
-    takes no shuffle, and the list of a very common term is spread over all files.
+    The index is split by document: each file, a segment, holds the lists of its own documents, term by term. Postings
+    are thus never shuffled to build it, and the list of a very common term is spread over all segments.
     """
 
     postings: DataFrame
@@ -37,16 +39,17 @@ class PhraseIndex:
     @classmethod
     def build(cls, documents: DataFrame, path: str | None = None) -> PhraseIndex:
         """Index whole texts in the new folder ``path``, or in a temporary one."""
-        path = path or scratch_folder(documents.sparkSession, "phrases").path
+        spark = documents.sparkSession
+        path = path or scratch_folder(spark, "phrases").path
         documents = one_per_id(documents.select("doc_id", "text"))
-        words = documents.select("doc_id", F.posexplode(F.regexp_extract_all("text", F.lit(TERM), 0)))
+        words = documents.hint("rebalance").select("doc_id", F.posexplode(F.regexp_extract_all("text", F.lit(TERM), 0)))
         postings = words.select(lower_ascii(F.col("col")), "doc_id", "pos").toDF("term", "doc_id", "position")
         # Sorting on one number is a radix sort, several times faster than comparing the terms.
         lists = postings.sortWithinPartitions(F.hash("term"))
-        return cls(
-            write_rows(lists, f"{path}/postings", POSTING_OPTIONS),
-            write_rows(documents.select("doc_id"), f"{path}/documents"),
-        )
+        segment_bytes = (spark.sparkContext._jsc.sc().executorMemory() << 20) // HEAP_PER_SEGMENT_BYTE
+        with session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", str(segment_bytes)):
+            stored = write_rows(lists, f"{path}/postings", POSTING_OPTIONS)
+        return cls(stored, write_rows(documents.select("doc_id"), f"{path}/documents"))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> PhraseIndex:

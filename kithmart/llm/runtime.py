@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
@@ -49,8 +50,19 @@ def prepare_workers(spark: SparkSession) -> None:
 
 
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    def run(batches: Batches) -> Batches:
+        yield from task(batches)
+        release_memory()
+
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(task, schema)
+    return rows.mapInArrow(run, schema)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. A worker outlives its task, and would keep its peak from the executor."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
 
 
 def write_rows(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:

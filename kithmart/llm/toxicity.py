@@ -22,7 +22,7 @@ from xxhash import xxh3_64_digest
 from kithmart.llm.arrays import by_bytes, columns, scramble
 from kithmart.llm.calibration import Calibration, calibrate
 from kithmart.llm.corpus import utf8
-from kithmart.llm.runtime import Batches, map_batches, prepare_workers, staged
+from kithmart.llm.runtime import Batches, map_batches, prepare_workers, release_memory, staged
 from kithmart.operators.combine import lookup
 from kithmart.operators.ranking import first_per_key
 
@@ -170,6 +170,7 @@ def _gains(spark: SparkSession, pairs: Sequence[Dictionaries], choice: Column) -
             gains = [_window_gains(text, *compressors[at]) for text, at in zip(texts.to_pylist(), choices.to_pylist())]
             summaries = [[max(each) for each in gains], [sum(each) / len(each) for each in gains]]
             yield pa.StructArray.from_arrays(list(np.log1p(np.maximum(summaries, 0.0))), ["peak", "mean"])
+        release_memory()
 
     prepare_workers(spark)
     gains = F.arrow_udf(measure, "peak double, mean double")(utf8(), choice)
