@@ -1,4 +1,4 @@
-"""The corpus tables, and the rules that give every document one row."""
+"""The corpus tables, the rules that give every document one row, and ways to pick rows by id."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kithmart.session import apply_defaults
 
 WORD = r"[^\x20\x09-\x0D]+"
+SCREEN_WORDS = 1 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,3 +53,15 @@ def texts_of(documents: DataFrame) -> DataFrame:
 def keep_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is among ``ids``, with their columns as they are."""
     return documents.alias("offered").join(ids.alias("kept"), F.expr("offered.doc_id = kept.doc_id"), "left_semi")
+
+
+def screen(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Drop, before any shuffle, most rows whose value in ``column`` is not wanted, and none whose value is.
+
+    The wanted values set bits in a hashed bitmap. It has ``SCREEN_WORDS`` rows of two numbers at most, however many
+    they are, so it can always be broadcast.
+    """
+    word = f"pmod(shiftright(xxhash64({column}), 6), {SCREEN_WORDS})"
+    bit = f"shiftleft(1L, int(xxhash64({column}) & 63))"
+    bitmap = wanted.groupBy(F.expr(f"{word} AS screen_word")).agg(F.expr(f"bit_or({bit}) AS screen_bits"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"{word} = screen_word AND screen_bits & {bit} <> 0"), "left_semi")

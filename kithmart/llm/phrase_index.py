@@ -7,14 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithmart.llm.corpus import lower_ascii, one_per_id
+from kithmart.llm.corpus import lower_ascii, one_per_id, screen
 from kithmart.llm.runtime import stage, write_rows
 from kithmart.operators.combine import lookup
 from kithmart.session import scratch_folder, session_setting
 
 # Digits, ASCII letters and everything beyond ASCII.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-SCREEN_WORDS = 1 << 20
 # Sorting postings takes some twenty times the bytes of their text. This keeps a task to a twentieth of the heap.
 HEAP_PER_SEGMENT_BYTE = 400
 POSTING_OPTIONS = {"parquet.dictionary.page.size": str(16 << 20), "parquet.block.size": str(32 << 20)}
@@ -70,7 +69,7 @@ class PhraseIndex:
         and the lists of the common terms are then read only for the documents that are left.
         """
         slots = stage(phrases.selectExpr("phrase_id", "size(terms) AS length", "posexplode(terms) AS (offset, term)"))
-        frequencies = _screen(self.postings, slots, "term").groupBy("term").count()
+        frequencies = screen(self.postings, slots, "term").groupBy("term").count()
         plans = stage(
             lookup(slots, frequencies, "term")
             .groupBy("phrase_id", "length")
@@ -79,12 +78,12 @@ class PhraseIndex:
             .selectExpr("phrase_id", "by_rarity[0] AS rarest", "by_rarity[least(1, length - 1)] AS second")
         )
         rarest = plans.select("phrase_id", "rarest.term", "rarest.offset", "second")
-        proposed = lookup(_screen(self.postings, rarest, "term"), rarest, "term")
+        proposed = lookup(screen(self.postings, rarest, "term"), rarest, "term")
         proposed = proposed.selectExpr("phrase_id", "doc_id", "position - offset AS start", "second.*")
-        second_lists = _screen(self.postings, plans.select("second.term"), "term")
+        second_lists = screen(self.postings, plans.select("second.term"), "term")
         starts = stage(_intersect(proposed, second_lists, slack).select("phrase_id", "doc_id", "start").distinct())
 
-        all_lists = _screen(_screen(self.postings, starts, "doc_id"), slots, "term")
+        all_lists = screen(screen(self.postings, starts, "doc_id"), slots, "term")
         return (
             _intersect(lookup(starts, slots, "phrase_id"), all_lists, slack)
             .groupBy("phrase_id", "doc_id", "start", "length")
@@ -103,15 +102,3 @@ def _intersect(probes: DataFrame, postings: DataFrame, slack: int) -> DataFrame:
     """Pair probes with the postings of their term at ``start`` + ``offset``, give or take the slack."""
     shifted = probes.selectExpr("*", f"explode(sequence({-slack}, {slack})) AS shift")
     return shifted.selectExpr("*", "start + offset + shift AS position").join(postings, ["doc_id", "position", "term"])
-
-
-def _screen(postings: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """Drop, before any shuffle, most postings whose value in ``column`` is not wanted, and none whose value is.
-
-    The wanted values set bits in a hashed bitmap. It has ``SCREEN_WORDS`` rows of two numbers at most, however many
-    they are, so it can always be broadcast.
-    """
-    word = f"pmod(shiftright(xxhash64({column}), 6), {SCREEN_WORDS})"
-    bit = f"shiftleft(1L, int(xxhash64({column}) & 63))"
-    bitmap = wanted.groupBy(F.expr(f"{word} AS screen_word")).agg(F.expr(f"bit_or({bit}) AS screen_bits"))
-    return postings.join(F.broadcast(bitmap), F.expr(f"{word} = screen_word AND screen_bits & {bit} <> 0"), "left_semi")

@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from kithmart.llm import phrase_index
+from kithmart.llm.corpus import SCREEN_WORDS
 from kithmart.llm.decontamination import contamination, drop_contaminated
 from kithmart.llm.phrase_index import PhraseIndex
 from kithmart.llm.queries import benchmark_contamination
@@ -32,9 +32,9 @@ def brute_force(texts: dict[int, bytes], items: list[tuple]) -> list[tuple]:
     return result
 
 
-@pytest.mark.parametrize("screen_words", [1, phrase_index.SCREEN_WORDS])
+@pytest.mark.parametrize("screen_words", [1, SCREEN_WORDS])
 def test_windows_short_items_and_odd_rows(spark, monkeypatch, screen_words):
-    monkeypatch.setattr(phrase_index, "SCREEN_WORDS", screen_words)
+    monkeypatch.setattr("kithmart.llm.corpus.SCREEN_WORDS", screen_words)
     question = prose(50, 25).split()
     texts = [
         " ".join(question[3:12]),
