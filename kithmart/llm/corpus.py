@@ -50,6 +50,14 @@ def texts_of(documents: DataFrame) -> DataFrame:
     return one_per_id(documents.select(F.col("doc_id").cast("long"), utf8().alias("text")))
 
 
+def per_document(narrow: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join with whole texts.
+
+    It grows with the corpus, so it is never broadcast, however small it measures; hashing it spares sorting the texts.
+    """
+    return narrow.hint("shuffle_hash")
+
+
 def keep_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is among ``ids``, with their columns as they are."""
     return documents.alias("offered").join(ids.alias("kept"), F.expr("offered.doc_id = kept.doc_id"), "left_semi")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithmart.llm.arrays import scramble
-from kithmart.llm.corpus import one_per_id
+from kithmart.llm.corpus import one_per_id, per_document
 from kithmart.llm.runtime import prepare_workers, stage, staged
 from kithmart.operators.ranking import number_rows
 
@@ -72,7 +72,7 @@ def assign_shards(documents: DataFrame, shards: int, seed: int = 0) -> DataFrame
     place = F.arrow_udf(_permuter(Permutation(ids.count(), seed)), "bigint")(F.col("number") - 1)
     places = stage(number_rows(ids, ["doc_id"], "number").select("doc_id", place.alias("place")))
     slots = places.selectExpr("doc_id", f"int(place % {shards}) AS shard", f"place DIV {shards} AS slot")
-    return documents.join(slots, "doc_id")
+    return documents.join(per_document(slots), "doc_id")
 
 
 def write_shards(documents: DataFrame, path: str, shards: int, seed: int = 0) -> DataFrame:
