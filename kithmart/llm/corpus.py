@@ -60,7 +60,8 @@ def per_document(narrow: DataFrame) -> DataFrame:
 
 def keep_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is among ``ids``, with their columns as they are."""
-    return documents.alias("offered").join(ids.alias("kept"), F.expr("offered.doc_id = kept.doc_id"), "left_semi")
+    kept = per_document(ids).alias("kept")
+    return documents.alias("offered").join(kept, F.expr("offered.doc_id = kept.doc_id"), "left_semi")
 
 
 def screen(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:

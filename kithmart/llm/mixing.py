@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithmart.llm.corpus import WORD, one_per_id
+from kithmart.llm.corpus import WORD, one_per_id, per_document
 from kithmart.llm.runtime import prepare_workers, stage
 from kithmart.operators.ranking import running_sums
 from kithmart.session import shuffle_partitions
@@ -61,7 +61,8 @@ class Mix:
         """The mixed documents' rows, once per pass. The one that a source stops in counts if half of it is taken."""
         copies = self.usage().where("size > 0").selectExpr("doc_id", "int((2 * taken + size) DIV (2 * size)) AS copies")
         packed = one_per_id(documents).select("doc_id", F.struct("*").alias("row"))
-        return packed.join(stage(copies), "doc_id").select(F.inline(F.array_repeat("row", F.col("copies"))))
+        taken = packed.join(per_document(stage(copies)), "doc_id")
+        return taken.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
     def blocks(self, documents: DataFrame) -> DataFrame:
         """One row per slot: ``slot``, ``source`` and the block's ``words``."""

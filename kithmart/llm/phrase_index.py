@@ -100,5 +100,5 @@ class PhraseIndex:
 
 def _intersect(probes: DataFrame, postings: DataFrame, slack: int) -> DataFrame:
     """Pair probes with the postings of their term at ``start`` + ``offset``, give or take the slack."""
-    shifted = probes.selectExpr("*", f"explode(sequence({-slack}, {slack})) AS shift")
+    shifted = probes.selectExpr("*", f"explode(sequence({-slack}, {slack})) AS shift").hint("merge")
     return shifted.selectExpr("*", "start + offset + shift AS position").join(postings, ["doc_id", "position", "term"])

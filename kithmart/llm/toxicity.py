@@ -21,7 +21,7 @@ from xxhash import xxh3_64_digest
 
 from kithmart.llm.arrays import by_bytes, columns, scramble
 from kithmart.llm.calibration import Calibration, calibrate
-from kithmart.llm.corpus import screen, utf8
+from kithmart.llm.corpus import per_document, screen, utf8
 from kithmart.llm.runtime import Batches, map_batches, prepare_workers, release_memory, staged
 from kithmart.operators.combine import lookup
 from kithmart.operators.ranking import first_per_key
@@ -71,7 +71,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, dictionary_codes: int
     marks = labels.where("toxic IS NOT NULL").groupBy(F.expr("bigint(doc_id) AS doc_id"))
     marks = marks.agg(F.expr("max(int(int(toxic) = 1)) AS toxic"))
     texts = documents.select(F.col("doc_id").cast("long"), utf8().alias("text"))
-    texts = lookup(screen(texts, marks, "doc_id"), marks, "doc_id")
+    texts = lookup(screen(texts, marks, "doc_id"), per_document(marks), "doc_id")
     with staged(texts.withColumn("family", F.arrow_udf(_families, "bigint")("text"))) as examples:
         examples = examples.withColumn("fold", F.pmod("family", F.lit(FOLDS)))
         # Near copies count once, or the rare words of one much copied text would pass for marks of its class.
