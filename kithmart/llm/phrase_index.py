@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from kithmart.llm.corpus import lower_ascii, one_per_id, screen
 from kithmart.llm.runtime import stage, write_rows
 from kithmart.operators.combine import lookup
-from kithmart.session import scratch_folder, session_setting
+from kithmart.session import scratch_folder
 
 # Digits, ASCII letters and everything beyond ASCII.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-# Sorting postings takes some twenty times the bytes of their text. This keeps a task to a twentieth of the heap.
-HEAP_PER_SEGMENT_BYTE = 400
+# Sorting postings takes some twenty times the bytes of their text. This keeps a task to a twelfth of the heap.
+HEAP_PER_SEGMENT_BYTE = 240
 POSTING_OPTIONS = {"parquet.dictionary.page.size": str(16 << 20), "parquet.block.size": str(32 << 20)}
 
 
@@ -41,14 +41,14 @@ class PhraseIndex:
         spark = documents.sparkSession
         path = path or scratch_folder(spark, "phrases").path
         documents = one_per_id(documents.select("doc_id", "text"))
-        words = documents.hint("rebalance").select("doc_id", F.posexplode(F.regexp_extract_all("text", F.lit(TERM), 0)))
+        sizes = write_rows(documents.select("doc_id", F.octet_length("text").alias("n_bytes")), f"{path}/documents")
+        segment_bytes = (spark.sparkContext._jsc.sc().executorMemory() << 20) // HEAP_PER_SEGMENT_BYTE
+        segments = documents.repartition((sizes.agg(F.sum("n_bytes")).first()[0] or 0) // segment_bytes + 1, "doc_id")
+        words = segments.select("doc_id", F.posexplode(F.regexp_extract_all("text", F.lit(TERM), 0)))
         postings = words.select(lower_ascii(F.col("col")), "doc_id", "pos").toDF("term", "doc_id", "position")
         # Sorting on one number is a radix sort, several times faster than comparing the terms.
         lists = postings.sortWithinPartitions(F.hash("term"))
-        segment_bytes = (spark.sparkContext._jsc.sc().executorMemory() << 20) // HEAP_PER_SEGMENT_BYTE
-        with session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", str(segment_bytes)):
-            stored = write_rows(lists, f"{path}/postings", POSTING_OPTIONS)
-        return cls(stored, write_rows(documents.select("doc_id"), f"{path}/documents"))
+        return cls(write_rows(lists, f"{path}/postings", POSTING_OPTIONS), sizes)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> PhraseIndex:
@@ -57,7 +57,7 @@ class PhraseIndex:
     def word_counts(self) -> DataFrame:
         """Every ``doc_id`` with its ``n_words``."""
         counts = self.postings.groupBy("doc_id").agg(F.count("*").alias("n_words"))
-        return self.documents.join(counts, "doc_id", "left").fillna(0, ["n_words"])
+        return self.documents.select("doc_id").join(counts, "doc_id", "left").fillna(0, ["n_words"])
 
     def search(self, phrases: DataFrame, slack: int = 0) -> DataFrame:
         """Find all occurrences of rows of ``phrase_id`` and ``terms``.
