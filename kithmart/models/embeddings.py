@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kithmart.network.friendships import Network, send
 from kithmart.operators.combine import lookup
-from kithmart.operators.lineage import materialize
+from kithmart.operators.lineage import materialize, rolling_store
 
 # A little of the mean is kept, so that vectors still have a direction when they are all the same.
 CENTERING = 0.95
@@ -59,8 +59,9 @@ def embed_ties(ties: DataFrame, dimensions: int = 32, iterations: int = 3) -> tu
 
     signs = [f"IF(xxhash64(item_id, '{axis}') < 0, -1L, 1L) AS {axis}" for axis in axes]
     items = ties.select("item_id").distinct().selectExpr("item_id", *signs)
+    store = rolling_store()
     for _ in range(iterations):
-        items = materialize(passed(passed(items, "item_id", "user_id"), "user_id", "item_id"))
+        items = store(passed(passed(items, "item_id", "user_id"), "user_id", "item_id"))
     return materialize(packed(passed(items, "item_id", "user_id"), "user_id")), packed(items, "item_id")
 
 

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from kithmart.network.friendships import Network, send
 from kithmart.operators.combine import lookup
-from kithmart.operators.lineage import materialize
+from kithmart.operators.lineage import materialize, rolling_store
 
 # Every circle gets a fixed bonus of up to this many friends, so that neighbours break ties the same way.
 TIE_BONUS = 0.6
 # If everyone moved at once, some pairs would swap circles forever; so this share sits out each sweep.
 RESTING_SHARE = 0.1
 MIN_GAIN = 1e-4
+PATIENCE = 2
 
 
 def find_circles(network: Network, min_gain: float = MIN_GAIN) -> DataFrame:
@@ -33,6 +34,7 @@ def find_circles(network: Network, min_gain: float = MIN_GAIN) -> DataFrame:
     members = network.nodes.selectExpr("node", "node AS circle", "degree")
     state = members.withColumnRenamed("degree", "volume")
     best, highest, idle_sweeps = members, -1.0, 0
+    store = rolling_store(keep=PATIENCE + 2)
     for sweep in count():
         # In the first sweep a user counts as a tie to their own circle, so that the founder of a circle stays in it.
         ties = F.expr("sum(step) AS ties" if sweep else "count(*) AS ties")
@@ -40,7 +42,7 @@ def find_circles(network: Network, min_gain: float = MIN_GAIN) -> DataFrame:
         options = options.agg(ties, F.expr("count_if(step = 0) AS own"))
         rests = f"{stays} AND {_uniform(f'node, {sweep}')} < {RESTING_SHARE if sweep else 0}"
         preference = f"struct({rests}, {gain} + {TIE_BONUS} * {_uniform('circle')}, circle)"
-        moved = materialize(
+        moved = store(
             options.groupBy("node", "degree").agg(
                 F.expr(f"max({preference}).circle AS circle"),
                 F.expr(f"max(ties - {int(not sweep)} - degree * (volume / {ends})) FILTER (WHERE {stays}) AS surplus"),
@@ -51,7 +53,7 @@ def find_circles(network: Network, min_gain: float = MIN_GAIN) -> DataFrame:
         idle_sweeps = idle_sweeps + 1 if modularity <= highest + min_gain else 0
         if modularity > highest:
             best, highest = members, modularity
-        if idle_sweeps == 2:
+        if idle_sweeps == PATIENCE:
             break
         members = moved.select("node", "circle", "degree")
         volumes = members.groupBy("circle").agg(F.sum("degree").alias("volume"))

@@ -10,7 +10,7 @@ from kithmart.entities import Layer
 from kithmart.functions.measures import totals
 from kithmart.network.friendships import node_of, number_users, send
 from kithmart.operators.combine import lookup, union_all
-from kithmart.operators.lineage import materialize
+from kithmart.operators.lineage import materialize, rolling_store
 
 ITERATIONS_PER_JOB = 10
 
@@ -47,10 +47,10 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     ]
     transitions = materialize(union_all(transitions).hint("rebalance", "dst"))
 
-    scores = parts
+    scores, store = parts, rolling_store()
     for iteration in range(1, iterations + 1):
         score = F.expr(f"(1 - {damping}D) * sum(restart) + {damping}D * sum(score * share) AS score")
         scores = send(scores, transitions).groupBy("node").agg(score)
         if iteration % ITERATIONS_PER_JOB == 0:
-            scores = materialize(scores)
+            scores = store(scores)
     return users.join(scores, "node").select("user_id", "score", "received")

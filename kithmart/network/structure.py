@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kithmart.functions.measures import ratio
 from kithmart.network.friendships import Network, both_ways, degrees_of, send
 from kithmart.operators.combine import lookup
-from kithmart.operators.lineage import materialize
+from kithmart.operators.lineage import materialize, rolling_store
 
 CONTRACTION_RADIUS = 4
 QUICK_SWEEPS = 12
@@ -55,7 +55,7 @@ def components(network: Network) -> DataFrame:
     nodes with the same one merge. The graph shrinks by a constant factor each time, so the number of contractions is
     logarithmic however long the paths. The hash is one-to-one on 64-bit numbers, so this is exact.
     """
-    links, contractions = network.links, []
+    links, contractions, store_links = network.links, [], rolling_store()
     while not links.isEmpty():
         merged = links.groupBy(F.col("dst").alias("node")).agg(F.expr("min(xxhash64(src)) AS piece"))
         for _ in range(CONTRACTION_RADIUS - 1):
@@ -64,7 +64,7 @@ def components(network: Network) -> DataFrame:
         contractions.append(merged)
         for end in ("src", "dst"):
             links = lookup(links, merged.toDF(end, f"new_{end}"), end)
-        links = materialize(links.selectExpr("new_src AS src", "new_dst AS dst").where("src <> dst").distinct())
+        links = store_links(links.selectExpr("new_src AS src", "new_dst AS dst").where("src <> dst").distinct())
 
     # A piece that is finished drops out of later contractions, so it is named by its number and the stage it reached.
     pieces = network.nodes.selectExpr("node", "node AS piece", "0 AS stage").where("false")
@@ -84,9 +84,9 @@ def core_numbers(network: Network) -> DataFrame:
     bounds reach. When no bound moves any more, the bounds are the core numbers (Montresor, De Pellegrini and Miorandi,
     2013). Large drops come early; the long tail of small ones is followed with cheaper sweeps.
     """
-    bounds = network.nodes.selectExpr("node", "degree AS bound")
+    bounds, store = network.nodes.selectExpr("node", "degree AS bound"), rolling_store()
     while True:
-        swept = materialize(_full_sweep(network, bounds))
+        swept = store(_full_sweep(network, bounds))
         largest_drop, floor = swept.where("bound < previous").selectExpr("max(previous - bound)", "min(bound)").first()
         bounds = swept.drop("previous")
         if not largest_drop:

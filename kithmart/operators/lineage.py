@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from kithmart.entities import Layer
 from kithmart.session import in_parallel, scratch_folder
+from kithmart.sources.files import Folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -13,10 +16,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and later plans get the true size and can skip columns.
     """
-    spark = rows.sparkSession
-    path = (scratch_folder(spark, "rows") / "data").path
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+def rolling_store(keep: int = 1) -> Callable[[DataFrame], DataFrame]:
+    """A ``materialize`` for the states of an iteration, which frees all but the latest ``keep`` as it goes."""
+    folders: list[Folder] = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        folders.append(scratch_folder(rows.sparkSession, "rows"))
+        stored = _store(rows, folders[-1])
+        if len(folders) > keep:
+            folders.pop(0).discard()
+        return stored
+
+    return store
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -31,3 +45,9 @@ def spread(rows: DataFrame) -> DataFrame:
     """Share out a scan that has fewer splits than there are cores, ahead of costly work on each row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def _store(rows: DataFrame, folder: Folder) -> DataFrame:
+    path = (folder / "data").path
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
