@@ -46,6 +46,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.codegen.cache.maxEntries": "2000",
+            # Otherwise every stream gets a class loader of its own and compiles the same code again.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
