@@ -36,7 +36,7 @@ MAGIC = b"KMTOKEN1"
 HEADER = struct.Struct("<8sqqq")
 RANKING = "ranking.u32"
 FILE_TEXT_BYTES = 8 << 20
-ENCODE_BYTES = 1 << 20
+ENCODE_BYTES = 2 << 20
 
 BLOCK_SCHEMA = (
     "doc_ids array<bigint>, lengths array<bigint>, n_tokens bigint, ids binary, used array<bigint>, uses array<bigint>"

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
+import os
 import re
-from array import array
-from functools import lru_cache
-from itertools import batched, islice
+from collections.abc import Sequence
+from functools import cached_property, lru_cache
+from itertools import batched, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,9 @@ from kithmart.llm.arrays import binary_array, bytes_of, offsets_of, ranges
 
 CACHED_PIECES = 500_000
 CACHED_PIECE_BYTES = 32
-CALL_PIECES = 4096
+WORDS_PER_CALL = 256
+# Pieces between any two of which ``_word_ends`` would cut.
+WHOLE_WORD = re.compile(rb" .{0,29}(?:[!-~]|[\xc3-\xdf][\x80-\xbf])")
 
 
 class TextEncoder:
@@ -51,18 +54,43 @@ class TextEncoder:
             # Common words are met first, so the older half is the one worth keeping.
             self._cache = dict(islice(self._cache.items(), CACHED_PIECES // 2))
         encoded = list(map(self._cache.get, pieces))
-        for places in batched([place for place, ids in enumerate(encoded) if ids is None], CALL_PIECES):
-            unseen = [pieces[place].decode(errors="replace") for place in places]
-            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
-                encoded[place] = array("I", encoding.ids).tobytes()
-                if len(pieces[place]) <= CACHED_PIECE_BYTES:
-                    self._cache[pieces[place]] = encoded[place]
+        unseen = [place for place, ids in enumerate(encoded) if ids is None]
+        words = [pieces[place] for place in unseen if self._by_word and WHOLE_WORD.fullmatch(pieces[place])]
+        for run in batched(words, WORDS_PER_CALL):
+            self._cache.update(zip(run, self._encode_words(run)))
+        for place in unseen:
+            piece = pieces[place]
+            encoded[place] = self._cache.get(piece) or self._ids(piece).tobytes()
+            if len(piece) <= CACHED_PIECE_BYTES:
+                self._cache[piece] = encoded[place]
         return encoded
 
+    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
+        """Encode words as one text, which is twice as fast, and part the ids again; nothing if bytes were replaced."""
+        ids = self._ids(b"".join(words))
+        token_ends, word_ends = offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, words)))
+        if token_ends[-1] != word_ends[-1]:
+            return []
+        packed = ids.tobytes()
+        return [packed[start:end] for start, end in pairwise((np.searchsorted(token_ends, word_ends) * 4).tolist())]
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        [encoding] = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32)
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """The length of each id's text. A byte-level vocabulary spells every byte as one character."""
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(token.content.encode())
+        return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
 
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> TextEncoder:
-    """One encoder per worker process, so that its words serve the next task too."""
+    """One encoder per worker process, so that its words serve the next task too. A task has one core."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(definition)
 
 

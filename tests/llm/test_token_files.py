@@ -52,6 +52,13 @@ def test_encoding_word_by_word_gives_the_librarys_ids(encoders, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_bytes_that_are_not_text_become_replacement_characters(encoders):
+    encoder, tokenizer = encoders
+    broken = b"made up\xff and broken\xc3 for the \xf0\x9f\x98test"
+    expected = tokenizer.encode(broken.decode(errors="replace"), add_special_tokens=False).ids
+    assert encoder.encode(pa.array([broken]))[0].tolist() == expected
+
+
 def test_files_hold_every_row_in_id_order(spark, tmp_path):
     rows = [*((doc_id * 3 % 61, prose(doc_id, 200)) for doc_id in range(60)), *odd_rows()]
     folder = tmp_path / "token files"
