@@ -123,7 +123,7 @@ class Warehouse:
         """Make ``rows`` the whole content for the given values of the first partition column.
 
         The rows must have no other value there. A value without new rows is cleared, which a dynamic overwrite
-        alone would miss.
+        alone would miss. Writers of different values may work at once.
         """
         name, rows = self.table_name(table), _conform(table, rows)
         named = {f"{table.partitioned_by[0]}={value}" for value in values}
@@ -131,8 +131,6 @@ class Warehouse:
         stale = {partition for partition in stored if partition.split("/")[0] in named}
         if not stale:
             rows.write.insertInto(name, overwrite=True)
-        elif stale == named and len(named) == 1:
-            self._overwrite(table, rows, *named)
         else:
             rows = materialize(rows)
             stale -= set(partitions_of(table, rows))

@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from kithmart.entities import ENTITIES, EVENT_TYPES
+from kithmart.entities import ENTITIES, EVENT_TYPES, TOPICS
 from kithmart.ingest import queries
 from kithmart.ingest.landing import drain_topics, ingest_folder, run_totals, topic_progress, topic_writes, watch_folder
 from kithmart.ingest.outbound import FILE_ENTITIES, export_batches
@@ -19,7 +19,7 @@ from kithmart.sources.brokers import FolderBroker, from_kafka_records, to_kafka_
 from kithmart.sources.buckets import read_bucket
 from kithmart.sources.tables import MESSAGE_SCHEMA, SourceTables
 from kithmart.warehouse.tables import PROCESSED_OBJECTS, RAW_EVENTS, TOPIC_PROGRESS
-from tests.support import at, data_files, frame, read_table, rows_of, stop_before_writing
+from tests.support import Stop, at, data_files, frame, read_table, rows_of, stop_before_writing
 
 EVENT = b'{"type": "user"}'
 
@@ -105,6 +105,18 @@ def test_topics_drained_one_by_one_in_bounded_batches_equal_a_full_drain(warehou
     assert rows_of(topic_writes(warehouse, "raw").drop("batch_id")) == [("likes", 1, 1, 1), ("users", 5, 2, 4)]
 
 
+def test_many_topics_replay_their_last_write_at_once(spark, warehouse, tmp_path):
+    def stop(topic):
+        raise Stop("stopped on purpose")
+
+    broker = FolderBroker(spark, str(tmp_path / "topics"))
+    broker.replay(frame(spark, [(topic, 0, 1, at("10-01"), EVENT) for topic in TOPICS], MESSAGE_SCHEMA))
+    with pytest.raises(StreamingQueryException, match="on purpose"):
+        drain_topics(warehouse, broker, after_write=stop)
+    drain_topics(warehouse, broker)
+    assert rows_of(topic_progress(warehouse)) == [(topic, 0, 1, 1, 0, 2) for topic in sorted(TOPICS)]
+
+
 def test_a_batch_size_that_cannot_be_kept_is_refused(spark, warehouse, broker):
     with pytest.raises(ValueError, match="batches of 1"):
         drain_topics(warehouse, broker, batch_size=1)
