@@ -6,6 +6,7 @@ A stage takes ``(spark, docs, sf_dir)``: what the stage before kept, and the fol
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from kithmart.llm.runtime import write_rows
 from kithmart.llm.simhash import drop_near_duplicates
 from kithmart.llm.token_files import read_token_files, token_checksums, write_token_files
 from kithmart.llm.toxicity import drop_toxic, fit_toxicity
-from kithmart.session import scratch_folder, scratch_scope
+from kithmart.session import build_session, scratch_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         with scratch_scope():
             docs = write_rows(apply(spark, docs, sf_dir), f"{output_dir}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with the documents, labels and benchmark tables")
+    parser.add_argument("output_dir", help="a new folder for the stages' results and the token files")
+    options = parser.parse_args()
+    encoded = run(build_session(), options.data_dir, options.output_dir)
+    encoded.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
