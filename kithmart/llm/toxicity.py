@@ -22,7 +22,7 @@ from xxhash import xxh3_64_digest
 from kithmart.llm.arrays import by_bytes, columns, scramble
 from kithmart.llm.calibration import Calibration, calibrate
 from kithmart.llm.corpus import per_document, screen, utf8
-from kithmart.llm.runtime import Batches, map_batches, prepare_workers, release_memory, staged
+from kithmart.llm.runtime import Batches, collect_best, map_batches, prepare_workers, release_memory, staged
 from kithmart.operators.combine import lookup
 from kithmart.operators.ranking import first_per_key
 
@@ -142,12 +142,10 @@ def _train_dictionaries(examples: DataFrame, size: int) -> list[Dictionaries]:
     counts = counts.groupBy("code").agg(*[F.sum(name).cast("double").alias(name) for name in names])
     ratings = F.array(*[evidence(toxic, without) for without in range(FOLDS + 1) for toxic in (0, 1)])
     rated = counts.select("code", ratings.alias("ratings")).withColumn("best", F.array_max("ratings"))
-    chosen = rated.orderBy(F.desc("best"), "code").limit(size).collect()
+    chosen = collect_best(rated.where(F.col("best") >= MIN_EVIDENCE), "best", "code", size)
+    admitted = chosen["ratings"].combine_chunks().flatten().to_numpy().reshape(-1, 2 * (FOLDS + 1)) >= MIN_EVIDENCE
     # Zstandard reaches the end of a dictionary most cheaply, so the strongest codes go last.
-    contents = [
-        np.array([row.code for row in reversed(chosen) if row.ratings[place] >= MIN_EVIDENCE], "<i8").tobytes()
-        for place in range(2 * (FOLDS + 1))
-    ]
+    contents = [chosen["code"].to_numpy()[members][::-1].astype("<i8").tobytes() for members in admitted.T]
     return list(map(Dictionaries, contents[::2], contents[1::2]))
 
 
