@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kithmart.llm.arrays import by_bytes, bytes_of, columns, find_sorted, offsets_of, ranges
 from kithmart.llm.corpus import utf8
-from kithmart.llm.runtime import Batches, map_batches
+from kithmart.llm.runtime import Batches, collect_best, map_batches
 
 SYMBOL_BITS = 9
 # Bytes are the symbols 1 to 256. One more stands before and after every string.
@@ -65,7 +65,7 @@ def fit_markov(rows: DataFrame, column: str, context: int = CONTEXT, max_grams:
     strings = rows.select(utf8(column).alias("text"))
     counts = map_batches(strings, partial(_count_grams, context=context), "gram bigint, count bigint")
     totals = counts.groupBy("gram").agg(F.sum("count").alias("count"))
-    kept = totals.orderBy(F.desc("count"), "gram").limit(max_grams).toArrow()
+    kept = collect_best(totals, "count", "gram", max_grams)
     return MarkovModel(*columns(kept, "gram", "count"), context)
 
 
