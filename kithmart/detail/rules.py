@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 
 from kithmart.entities import ENTITIES, NULLABLE_FIELDS, Entity, Layer
 from kithmart.operators.combine import lookup
+from kithmart.operators.lineage import materialize
 from kithmart.operators.ranking import first_per_key
+from kithmart.session import in_parallel
 from kithmart.warehouse.tables import ARRIVAL, with_lineage
 
 
@@ -49,16 +51,32 @@ def missing_parent(entity: Entity) -> str:
     return _first_of({column: f"{column}_found IS NULL" for column in entity.parents})
 
 
-def accepted_layer(landed: Layer) -> Layer:
-    """What one load of the landed rows into empty tables would store. Every parent entity must be among them."""
-    keys, accepted = {}, {}
+def accepted_layer(landed: Layer, stored_keys: Layer | None = None) -> Layer:
+    """What one load of the landed rows into empty tables would store. Every parent entity must be among them.
+
+    A parent is looked up in ``stored_keys``, the result of ``accepted_keys``, if it is there, and else derived anew.
+    """
+    keys, accepted = dict(stored_keys or {}), {}
     for entity in sorted(landed, key=ENTITIES.index):
         admissible = with_known_parents(entity, valid_rows(entity, with_lineage(landed[entity])), keys)
-        keys[entity] = admissible.select(*entity.key).distinct()
+        if entity not in keys:
+            keys[entity] = admissible.select(*entity.key).distinct()
         accepted[entity] = first_per_key(admissible, entity.key, ARRIVAL)
     return accepted
 
 
+def accepted_keys(landed: Layer) -> Layer:
+    """Only the keys of ``accepted_layer``, computed once and stored, for jobs that look them up many times."""
+    entities, keys = sorted(landed, key=ENTITIES.index), {}
+
+    def store(entity: Entity) -> None:
+        admissible = with_known_parents(entity, valid_rows(entity, landed[entity]), keys)
+        keys[entity] = materialize(admissible.select(*entity.key).distinct())
+
+    in_parallel(landed[entities[0]].sparkSession, store, entities, after=lambda entity: entity.parents.values())
+    return {entity: keys[entity] for entity in entities}
+
+
 def with_status(entity: Entity, rows: DataFrame, stored: DataFrame, run_no: int | None = None) -> DataFrame:
     """Add the ``status`` of each row that was offered to a load, given the table after that load.
 

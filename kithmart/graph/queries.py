@@ -7,10 +7,10 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithmart.detail.rules import accepted_layer
+from kithmart.detail.rules import accepted_keys, accepted_layer
 from kithmart.entities import POST, USER
 from kithmart.functions.times import DateLike, before, stretches
-from kithmart.graph.model import ENDPOINT_ENTITIES, GRAPH_ENTITIES, VERTEX_ENTITIES, edges_of, vertices_of
+from kithmart.graph.model import ENDPOINT_ENTITIES, GRAPH_ENTITIES, VERTEX_ENTITIES, edges_of, endpoints_of, vertices_of
 from kithmart.graph.sync import VERTEX_KEY, compare_vertices, graph_size, merge_edges, sync_graph, upsert_vertices
 from kithmart.operators.combine import union_all
 from kithmart.operators.lineage import materialize, materialize_layer
@@ -32,9 +32,9 @@ def build_graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the edges of all eight relationship types whose ends exist."""
     warehouse = Warehouse.temporary(spark)
-    detail = accepted_layer(SourceTables(spark, data_dir).landed_layer(*GRAPH_ENTITIES))
-    vertices = vertices_of({entity: detail[entity] for entity in ENDPOINT_ENTITIES})
-    merge_edges(warehouse, edges_of(detail, materialize(vertices.select("label", "vertex_id"))))
+    landed = SourceTables(spark, data_dir).landed_layer(*GRAPH_ENTITIES)
+    keys = accepted_keys({entity: landed[entity] for entity in ENDPOINT_ENTITIES})
+    merge_edges(warehouse, edges_of(accepted_layer(landed, keys), endpoints_of(keys)))
     return warehouse.read(EDGES).select(*EDGE_COLUMNS)
 
 

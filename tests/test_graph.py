@@ -1,10 +1,11 @@
 from pyspark.sql import functions as F
 
-from kithmart.entities import FRIEND, POST, USER
-from kithmart.graph.model import offered_edges, vertices_of
+from kithmart.detail.rules import accepted_keys
+from kithmart.entities import COMMENT, FRIEND, POST, REACTION, USER
+from kithmart.graph.model import edges_of, offered_edges, vertices_of
 from kithmart.graph.sync import graph_size, merge_edges, sync_graph, upsert_vertices
 from kithmart.warehouse.tables import EDGES, VERTICES, WAITING_EDGES
-from tests.support import data_files, rows_of, stop_before_writing
+from tests.support import data_files, frame, rows_of, stop_before_writing
 
 FULL_GRAPH = {
     **{"User": 6, "Community": 1, "Post": 6, "Comment": 1, "Media": 1, "PinnedPost": 1, "Reaction": 3},
@@ -56,3 +57,28 @@ def test_an_upsert_overwrites_inserts_and_keeps(warehouse, example_detail):
             ("User", "u2", "renamed"),
             ("User", "u3", "renamed"),
         ]
+
+
+def test_stored_keys_are_those_of_the_accepted_rows(example, example_detail):
+    for entity, keys in accepted_keys(example).items():
+        assert rows_of(keys) == rows_of(example_detail[entity], *entity.key)
+
+
+def test_an_end_needs_a_vertex_of_its_own_label(spark):
+    known = [("User", "u"), ("Post", "p"), ("Comment", "c1"), ("Comment", "c2"), ("Comment", "c3")]
+    time = "TIMESTAMP_NTZ '2024-01-01' AS created_at"
+    comments = [("c1", "p", "u"), ("c2", "u", "u"), ("c3", "p", "p"), ("p", "p", "u")]
+    comments = frame(spark, comments, "comment_id string, post_id string, user_id string")
+    reactions = [("post", "p"), ("comment", "p"), ("comment", "c2"), ("post", "c2"), ("user", "u")]
+    reactions = frame(spark, reactions, "target_type string, target_id string")
+    layer = {
+        COMMENT: comments.selectExpr("*", time),
+        REACTION: reactions.selectExpr("*", "'u' AS user_id", "'wow' AS reaction", time),
+    }
+    edges = edges_of(layer, frame(spark, known, "label string, vertex_id string"))
+    assert rows_of(edges, "rel", "src", "dst_label", "dst") == [
+        ("COMMENTED", "u", "Comment", "c1"),
+        ("ON", "c1", "Post", "p"),
+        ("REACTED", "u", "Comment", "c2"),
+        ("REACTED", "u", "Post", "p"),
+    ]
