@@ -36,15 +36,21 @@ class LinearModel:
         return 1 / (1 + F.exp(-self.value()))
 
 
-def fit_classifier(examples: DataFrame, features: Sequence[str], outcome: str) -> LinearModel:
+def on_grid(feature: str) -> str:
+    """The SQL of a feature as classifiers see it in training."""
+    return f"rint(({feature}) * {STEPS_PER_UNIT}) / {STEPS_PER_UNIT}"
+
+
+def fit_classifier(examples: DataFrame, features: Sequence[str], outcome: str, copies: str = "1") -> LinearModel:
     """Logistic regression of a boolean outcome on features of roughly logarithmic scale.
 
     Examples with the same rounded features are counted first, so the optimizer's many passes go over a table that
-    hardly grows with the data. Without both outcomes, every row gets the smoothed observed rate.
+    hardly grows with the data. Without both outcomes, every row gets the smoothed observed rate. A row stands for
+    ``copies`` examples, and a negative number takes back some that other rows stand for.
     """
-    rounded = [f"rint(({feature}) * {STEPS_PER_UNIT}) / {STEPS_PER_UNIT}" for feature in features]
-    numbers = _numbers(examples, rounded, outcome)
-    cells = materialize(numbers.groupBy(*numbers.columns).count())
+    numbers = _numbers(examples, list(map(on_grid, features)), outcome, f"{copies} AS copies")
+    cells = numbers.groupBy(*numbers.columns[:-1]).agg(F.sum("copies").alias("count"))
+    cells = materialize(cells.where("count > 0"))
     counts = dict(cells.groupBy("label").sum("count").collect())
     if len(counts) < 2:
         return LinearModel(math.log((counts.get(1.0, 0) + 1) / (counts.get(0.0, 0) + 1)), {})
@@ -61,9 +67,9 @@ def fit_regression(examples: DataFrame, features: Sequence[str], outcome: str) -
     return _rounded(LinearRegression(regParam=REGULARIZATION, solver="normal").fit(_with_vector(numbers)), features)
 
 
-def _numbers(examples: DataFrame, features: Sequence[str], outcome: str) -> DataFrame:
+def _numbers(examples: DataFrame, features: Sequence[str], outcome: str, *carried: str) -> DataFrame:
     columns = [f"double({feature}) AS feature_{index}" for index, feature in enumerate(features)]
-    return examples.selectExpr(*columns, f"double({outcome}) AS label")
+    return examples.selectExpr(*columns, f"double({outcome}) AS label", *carried)
 
 
 def _with_vector(numbers: DataFrame) -> DataFrame:

@@ -7,23 +7,25 @@ days before the cutoff, ranks them. Later ties only serve to report which recomm
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithmart.entities import FRIEND, GROUP_MEMBER
 from kithmart.functions.measures import totals
 from kithmart.functions.times import DateLike, as_date, before
 from kithmart.models.embeddings import UNIT, embed_ties
-from kithmart.models.linear import LinearModel, fit_classifier
+from kithmart.models.linear import LinearModel, fit_classifier, on_grid
 from kithmart.network.friendships import both_ways, ordered_ends
-from kithmart.network.similarity import HUB_DEGREE, mutual_friend_ranking
+from kithmart.network.similarity import HUB_DEGREE, mutual_friend_candidates
 from kithmart.operators.combine import lookup, union_all
-from kithmart.operators.lineage import materialize
+from kithmart.operators.lineage import materialize, materialize_all
+from kithmart.operators.overlap import shared_counts
 from kithmart.operators.ranking import count_up_to, number_rows, top_per_key
-from kithmart.session import together
+from kithmart.session import in_parallel, together
 
 TIE = ["user_id", "item_id"]
 TRAINING_DAYS = 30
@@ -31,32 +33,60 @@ TRAINING_DAYS = 30
 SHORTLIST = 50
 # Users are grouped this many times, by different axes of their vectors, into groups of about this size.
 GROUPINGS, GROUP_SIZE = 4, 64
-FEATURES = (
-    "sqrt(closeness)",
-    "ln(item_ties)",
-    "log1p(item_recent_ties)",
-    "ln(least(item_age, 90))",
-    "ln(user_ties)",
-    "log1p(user_recent_ties)",
-)
+CLOSENESS = "sqrt(closeness)"
+# Each side's columns, with the feature made of each.
+ITEM_FEATURES = {
+    "item_ties": "ln(item_ties)",
+    "item_recent_ties": "log1p(item_recent_ties)",
+    "item_age": "ln(least(item_age, 90))",
+}
+USER_FEATURES = {"user_ties": "ln(user_ties)", "user_recent_ties": "log1p(user_recent_ties)"}
+FEATURES = (CLOSENESS, *ITEM_FEATURES.values(), *USER_FEATURES.values())
 
 
-def recommend_friends(friends: DataFrame, cutoff: DateLike, places: int = 5, hub_degree: int = HUB_DEGREE) -> DataFrame:
-    """For each user with a friend before ``cutoff``, likely next friends.
+@dataclass(frozen=True)
+class Snapshot:
+    """The ties that formed before a day, and what was known of their users and items on it."""
 
-    Closeness is the number of mutual friends, and the shortlist is exactly the non-friends with the most, ties going
-    to the smaller id. So ``hub_degree`` affects only how the work is done.
-    """
+    ties: DataFrame
+    users: DataFrame
+    items: DataFrame
+
+    @classmethod
+    def of(cls, ties: DataFrame, day: date) -> Snapshot:
+        ties = ties.where(before("since", day)).selectExpr(*TIE, f"datediff(DATE '{day}', since) AS age")
+        sides = (
+            ties.groupBy(f"{side}_id").agg(
+                F.expr(f"count(*) AS {side}_ties"),
+                F.expr(f"count_if(age <= {TRAINING_DAYS}) AS {side}_recent_ties"),
+                F.expr(f"max(age) AS {side}_age"),
+            )
+            for side in ("user", "item")
+        )
+        return cls(ties.select(*TIE), *materialize_all(*sides))
+
+    def with_features(self, pairs: DataFrame) -> DataFrame:
+        return lookup(lookup(pairs, self.items, "item_id"), self.users, "user_id")
 
-    def mutual_friends(ties: DataFrame) -> DataFrame:
-        pairs = ties.where("user_id < item_id").selectExpr("user_id AS user_a", "item_id AS user_b")
-        return mutual_friend_ranking(pairs, SHORTLIST, hub_degree).drop("place").toDF(*TIE, "closeness")
+    def items_by(self, merit: Column) -> DataFrame:
+        """The items with their ``rank``, from the highest merit down and then by id."""
+        rated = self.items.withColumn("merit", merit)
+        return materialize(number_rows(rated, [F.desc("merit"), "item_id"], "rank").drop("merit"))
 
+
+def recommend_friends(friends: DataFrame, cutoff: DateLike, places: int = 5, hub_degree: int = HUB_DEGREE) -> DataFrame:
+    """For each user with a friend before ``cutoff``, the non-friends that the model scores highest. Exact.
+
+    Closeness is the number of mutual friends. The model learns from every friend of a friend and from the most popular
+    users. ``hub_degree`` affects only how the work is done.
+    """
     pairs = friends.where(FRIEND.is_complete).where("user_id <> friend_id")
     pairs = pairs.groupBy(*ordered_ends("user_id", "friend_id")).agg(F.min("created_at").alias("since"))
-    ties = both_ways(pairs, "since").toDF(*TIE, "since")
-    ranked = _recommend(ties, mutual_friends, as_date(cutoff), places, eligible="user_id <> item_id")
-    return ranked.toDF("user_id", "place", "candidate_id", "score", "became_friends")
+    ties = materialize(both_ways(pairs, "since").toDF(*TIE, "since"))
+    earlier, now = _snapshots(ties, as_date(cutoff))
+    model = fit_classifier(_friend_examples(earlier, now.ties, places, hub_degree), FEATURES, "formed > 0", "copies")
+    ranked = _best(now.with_features(_friend_candidates(now, model, places, hub_degree)), model, places)
+    return _with_outcomes(ranked, ties).toDF("user_id", "place", "candidate_id", "score", "became_friends")
 
 
 def recommend_memberships(members: DataFrame, cutoff: DateLike, places: int = 5) -> DataFrame:
@@ -88,6 +118,118 @@ def recommend_memberships(members: DataFrame, cutoff: DateLike, places: int = 5)
     return ranked.toDF("user_id", "place", "community_id", "score", "joined_later")
 
 
+def _snapshots(ties: DataFrame, cutoff: date) -> list[Snapshot]:
+    """The network when the training period began, and at the cutoff."""
+    days = [cutoff - timedelta(TRAINING_DAYS), cutoff]
+    return in_parallel(ties.sparkSession, lambda day: Snapshot.of(ties, day), days)
+
+
+def _part(model: LinearModel, features: Iterable[str]) -> Column:
+    return LinearModel(0.0, {feature: model.weights.get(feature, 0.0) for feature in features}).value()
+
+
+def _appeal(model: LinearModel) -> Column:
+    """The part of the log odds that depends on the item alone."""
+    return _part(model, ITEM_FEATURES.values())
+
+
+def _score(model: LinearModel, appeal: Column) -> Column:
+    """The model's probability. Appeal is added as one number, so that not even rounding lets more of it score less."""
+    return 1 / (1 + F.exp(-(model.intercept + _part(model, [*USER_FEATURES.values(), CLOSENESS]) + appeal)))
+
+
+def _best(candidates: DataFrame, model: LinearModel, places: int) -> DataFrame:
+    scored = candidates.select(*TIE, "closeness", *ITEM_FEATURES, *USER_FEATURES, _appeal(model).alias("appeal"))
+    order = [F.desc("score"), F.desc("closeness"), F.desc("appeal"), "item_id"]
+    return top_per_key(scored.withColumn("score", _score(model, F.col("appeal"))), ["user_id"], order, places)
+
+
+def _with_outcomes(ranked: DataFrame, ties: DataFrame) -> DataFrame:
+    return ranked.join(ties, TIE, "left").selectExpr("user_id", "place", "item_id", "score", "since IS NOT NULL")
+
+
+def _first_items(users: DataFrame, ranked: DataFrame, count: str) -> DataFrame:
+    return lookup(count_up_to(users, count, "rank"), ranked, "rank").select(*TIE)
+
+
+def _overlaps(memberships: DataFrame) -> DataFrame:
+    """From rows of a set and an element: every two sets that overlap, both ways, and their shared elements."""
+    return both_ways(shared_counts(memberships, *memberships.columns).toDF("user_a", "user_b", "shared"), "shared")
+
+
+def _friend_examples(day: Snapshot, later: DataFrame, places: int, hub_degree: int) -> DataFrame:
+    """Each user's friends of friends and popular non-friends, and whether a tie ``formed``, in rows with ``copies``.
+
+    Pairs that share a hub are counted in bulk, as if they shared only hubs and stayed strangers. Every pair of which
+    more is known is taken out of that count again and gets a row of its own.
+    """
+    hubs = day.items.where(f"item_ties > {hub_degree}").select("item_id")
+    close, popular = together(
+        later.sparkSession,
+        lambda: _overlaps(lookup(day.ties, hubs, "item_id", "left_anti").select(*TIE)).toDF(*TIE, "closeness"),
+        lambda: _first_items(day.users, day.items_by(F.col("item_ties")), f"user_ties + {places + 1}"),
+    )
+    selves = day.users.selectExpr("user_id", "user_id AS item_id")
+    kinds = {"offered": union_all([close, popular]), "taken": union_all([day.ties, selves]), "formed": later}
+    pairs = union_all(rows.withColumn(kind, F.lit(1)) for kind, rows in kinds.items())
+    pairs = day.with_features(pairs.groupBy(*TIE).agg(*totals("closeness", *kinds))).withColumn("copies", F.lit(1))
+    if hubs.isEmpty():
+        return pairs.where("taken = 0 AND offered > 0")
+
+    fans = lookup(day.ties, hubs, "item_id").groupBy("user_id")
+    fans = materialize(fans.agg(F.expr("sort_array(collect_list(item_id)) AS hubs")))
+    for side in ("user", "item"):
+        pairs = lookup(pairs, fans.toDF(f"{side}_id", f"{side}_hubs"), f"{side}_id", "left")
+    shared = F.expr("zeroifnull(array_size(array_intersect(user_hubs, item_hubs)))")
+    single = pairs.withColumn("closeness", F.col("closeness") + shared).where("taken = 0 AND offered + closeness > 0")
+    taken_out = pairs.where(shared > 0).withColumns({"closeness": shared, "copies": F.lit(-1)})
+    return union_all([single, union_all([_hub_pair_counts(day, fans), taken_out]).withColumn("formed", F.lit(0))])
+
+
+def _hub_pair_counts(day: Snapshot, fans: DataFrame) -> DataFrame:
+    """Count the ordered pairs that share hubs. Users with the same hubs and rounded features are paired as one."""
+
+    def alike(rows: DataFrame, side: str, features: Mapping[str, str]) -> DataFrame:
+        rows = rows.join(fans.toDF(f"{side}_id", f"{side}_hubs"), f"{side}_id")
+        cells = [F.expr(on_grid(feature)).alias(f"{name}_cell") for name, feature in features.items()]
+        example = [F.min(name).alias(name) for name in features]
+        return rows.groupBy(f"{side}_hubs", *cells).agg(*example, F.expr(f"count(*) AS {side}s"))
+
+    sets = fans.select("hubs").distinct()
+    overlaps = _overlaps(sets.selectExpr("hubs", "explode(hubs) AS hub"))
+    overlaps = overlaps.union(sets.selectExpr("hubs", "hubs", "size(hubs)")).toDF("user_hubs", "item_hubs", "closeness")
+    reached = lookup(overlaps, alike(day.items, "item", ITEM_FEATURES), "item_hubs")
+    reached = reached.groupBy("user_hubs", "closeness", *[f"{name}_cell" for name in ITEM_FEATURES])
+    reached = reached.agg(*[F.min(name).alias(name) for name in ITEM_FEATURES], *totals("items"))
+    counted = lookup(reached, alike(day.users, "user", USER_FEATURES), "user_hubs")
+    return counted.selectExpr("closeness", *ITEM_FEATURES, *USER_FEATURES, "users * items AS copies")
+
+
+def _friend_candidates(day: Snapshot, model: LinearModel, places: int, hub_degree: int) -> DataFrame:
+    """Non-friends with their true ``closeness``, including everyone in a user's first ``places``.
+
+    Among the equally close, appeal alone decides. Users are therefore numbered by it, so that those who come first
+    among a hub's friends, and among strangers, are the ones who can place.
+    """
+    ranked, users = day.items_by(_appeal(model)).select("item_id", "rank"), day.users
+    if model.weights.get(CLOSENESS, 0) >= 0:
+        pairs = lookup(day.ties, ranked.toDF("user_id", "user_a"), "user_id")
+        pairs = lookup(pairs, ranked.toDF("item_id", "user_b"), "item_id").where("user_a < user_b")
+        close = mutual_friend_candidates(pairs.select("user_a", "user_b"), places, hub_degree)
+        close = close.toDF("user_rank", "item_rank", "closeness")
+        for side in ("user", "item"):
+            close = lookup(close, ranked.toDF(f"{side}_id", f"{side}_rank"), f"{side}_rank")
+        passed_over = "user_ties"
+    else:
+        # Mutual friends count against a candidate, so one who comes first but is closer rules out nobody.
+        close = materialize(_overlaps(day.ties).toDF(*TIE, "closeness"))
+        users = lookup(users, close.groupBy("user_id").count(), "user_id", "left")
+        passed_over = "user_ties + zeroifnull(count)"
+    strangers = _first_items(users, ranked, f"{passed_over} + {places + 1}")
+    offered = union_all([close, strangers, day.ties.withColumn("taken", F.lit(1))]).groupBy(*TIE)
+    return offered.agg(*totals("closeness", "taken")).where("taken = 0 AND user_id <> item_id")
+
+
 def _recommend(
     ties: DataFrame, close_items: Callable[[DataFrame], DataFrame], cutoff: date, places: int, eligible: str = "true"
 ) -> DataFrame:

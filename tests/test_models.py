@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 
 from kithmart.entities import FRIEND
-from kithmart.models import queries
+from kithmart.models import queries, recommend
+from kithmart.models.linear import LinearModel
 from kithmart.models.recommend import recommend_friends
 from kithmart.sources.sql import ACTIVITY, KEPT
 from kithmart.sources.tables import SourceTables
@@ -51,6 +52,11 @@ def hits_over_popularity(recommended, ties) -> float:
     return sum(row[4] for row in recommended) / sum(tie in later for tie in offered)
 
 
+def use_weights(monkeypatch, *weights) -> None:
+    model = LinearModel(-5.0, dict(zip(recommend.FEATURES, weights)))
+    monkeypatch.setattr(recommend, "fit_classifier", lambda *_: model)
+
+
 def test_churn_is_predicted_from_the_past_alone(spark, small_data, tmp_path):
     scored = rows_of(queries.predict_churn(spark, small_data))
     left, stayed = ([score for _, churned, score in scored if churned is outcome] for outcome in (True, False))
@@ -81,6 +87,29 @@ def test_friend_predictions_do_not_depend_on_who_counts_as_a_hub(spark, small_da
     assert rows_of(recommend_friends(friends, CUTOFF, hub_degree=20)) == rows_of(recommend_friends(friends, CUTOFF))
 
 
+@pytest.mark.parametrize("hub_degree, weight", [(1000, 2.0), (20, 2.0), (20, -2.0)])
+def test_friend_predictions_are_the_best_of_all_non_friends(spark, tmp_path, monkeypatch, hub_degree, weight):
+    # The model likes newcomers, and the hub's newest friends have the largest ids.
+    ties = [("hub", f"u{n:02}", at(f"08-{1 + n // 3:02}")) for n in range(80)]
+    ties += [(f"u{n:02}", f"v{n % 7}", at("07-01")) for n in range(20)]
+    use_weights(monkeypatch, weight, 0.3, 0.0, -1.0, 0.0, 0.0)
+    friends, ages = defaultdict(set), Counter()
+    for user, friend, time in ties + [(b, a, time) for a, b, time in ties]:
+        friends[user].add(friend)
+        ages[user] = max(ages[user], (CUTOFF - time).days)
+
+    def score(user, other):
+        odds = weight * len(friends[user] & friends[other]) ** 0.5 + 0.3 * math.log(len(friends[other]))
+        return 1 / (1 + math.exp(5 - odds + math.log(ages[other])))
+
+    expected = []
+    for user in sorted(friends):
+        best = sorted(friends.keys() - friends[user] - {user}, key=lambda other: (-score(user, other), other))
+        expected += [(user, place, other, pytest.approx(score(user, other))) for place, other in enumerate(best[:5], 1)]
+    landed_friends = SourceTables(spark, write_tables(tmp_path, raw_friends=landed(*ties))).landed(FRIEND)
+    assert [row[:4] for row in rows_of(recommend_friends(landed_friends, CUTOFF, hub_degree=hub_degree))] == expected
+
+
 def test_community_recommendations_hold_up_with_many_communities(spark, large_data):
     rows = [row for row in read_table(large_data, "raw_group_members") if None not in row.values()]
     ties = [(row["user_id"], row["community_id"], row["joined_at"]) for row in rows]
