@@ -1,13 +1,13 @@
 """Recommending friends and communities.
 
-Both start from ties between a user and an item, with the time they formed. Candidates are the items that the
-network puts close to the user and the most popular ones. A logistic model, trained on the ties that formed in the 30
-days before the cutoff, ranks them. Later ties only serve to report which recommendations came true.
+Both start from ties between a user and an item, with the time they formed. A logistic model, trained on the ties that
+formed in the 30 days before the cutoff, ranks all items that a user has no tie to. An item goes unscored only if it
+provably cannot place. Later ties only serve to report which recommendations came true.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -25,14 +25,15 @@ from kithmart.operators.combine import lookup, union_all
 from kithmart.operators.lineage import materialize, materialize_all
 from kithmart.operators.overlap import shared_counts
 from kithmart.operators.ranking import count_up_to, number_rows, top_per_key
-from kithmart.session import in_parallel, together
+from kithmart.session import in_parallel, shuffle_partitions, together
 
 TIE = ["user_id", "item_id"]
 TRAINING_DAYS = 30
-# How many of the closest items the model ranks for each user, whatever the size of the network.
-SHORTLIST = 50
-# Users are grouped this many times, by different axes of their vectors, into groups of about this size.
-GROUPINGS, GROUP_SIZE = 4, 64
+DIMENSIONS = 32
+# Users meet communities in blocks of this many, which affects only how the work is done.
+BLOCK_SIZE = 128
+# The closeness of a user and a community whose vectors point the same way.
+MAX_CLOSENESS = 16
 CLOSENESS = "sqrt(closeness)"
 # Each side's columns, with the feature made of each.
 ITEM_FEATURES = {
@@ -90,32 +91,19 @@ def recommend_friends(friends: DataFrame, cutoff: DateLike, places: int = 5, hub
 
 
 def recommend_memberships(members: DataFrame, cutoff: DateLike, places: int = 5) -> DataFrame:
-    """For each user in a community before ``cutoff``, likely next ones.
+    """For each user in a community before ``cutoff``, the other communities that the model scores highest. Exact.
 
-    Users and communities get vectors from all memberships, and closeness is their cosine. Users whose vectors have
-    the same signs form a group, and a user's shortlist is what their groups have joined most. The work thus follows
-    the memberships, however many one user or community has.
+    Users and communities get vectors from all memberships, and closeness grows with their cosine. The model learns
+    from every pair of a user and a community not yet joined; those pairs are counted as they arise, never stored.
     """
-
-    def close_communities(ties: DataFrame) -> DataFrame:
-        ties = materialize(ties.select(*TIE))
-        users, items = embed_ties(ties)
-        signs = range(max(1, (users.count() // GROUP_SIZE).bit_length() - 1))
-        first_axis = f"turn * size(vector) DIV {GROUPINGS}"
-        pattern = ", ".join(f"vector[({first_axis} + {axis}) % size(vector)] > 0" for axis in signs)
-        groups = users.selectExpr("*", f"explode(sequence(0, {GROUPINGS - 1})) AS turn")
-        groups = groups.selectExpr("user_id", f"xxhash64(turn, {pattern}) AS taste")
-        joined = lookup(ties, groups, "user_id").groupBy("taste", "item_id").count()
-        favourites = top_per_key(joined, ["taste"], [F.desc("count"), "item_id"], SHORTLIST // GROUPINGS)
-        shortlist = lookup(groups, favourites, "taste").select(*TIE).distinct()
-        compared = lookup(lookup(shortlist, users, "user_id"), items.toDF("item_id", "other"), "item_id")
-        cosine = f"aggregate(zip_with(vector, other, (x, y) -> x * y), 0L, (total, x) -> total + x) / {UNIT**2}"
-        # Cosines crowd near one, and a high power sets the closest apart.
-        return compared.selectExpr(*TIE, f"16 * pow(greatest({cosine}, 0), 8) AS closeness")
-
     ties = members.where(GROUP_MEMBER.is_complete).groupBy("user_id", F.col("community_id").alias("item_id"))
-    ranked = _recommend(ties.agg(F.min("joined_at").alias("since")), close_communities, as_date(cutoff), places)
-    return ranked.toDF("user_id", "place", "community_id", "score", "joined_later")
+    ties = materialize(ties.agg(F.min("joined_at").alias("since")))
+    earlier, now = in_parallel(ties.sparkSession, _with_vectors, _snapshots(ties, as_date(cutoff)))
+    items = _in_blocks(earlier, F.col("item_ties"))
+    visits = earlier.users.select("user_id").crossJoin(F.broadcast(items.select("block").distinct()))
+    model = fit_classifier(_compare(earlier, items, visits, now.ties), FEATURES, "formed")
+    ranked = _best(_community_candidates(now, model, places), model, places)
+    return _with_outcomes(ranked, ties).toDF("user_id", "place", "community_id", "score", "joined_later")
 
 
 def _snapshots(ties: DataFrame, cutoff: date) -> list[Snapshot]:
@@ -230,46 +218,51 @@ def _friend_candidates(day: Snapshot, model: LinearModel, places: int, hub_degre
     return offered.agg(*totals("closeness", "taken")).where("taken = 0 AND user_id <> item_id")
 
 
-def _recommend(
-    ties: DataFrame, close_items: Callable[[DataFrame], DataFrame], cutoff: date, places: int, eligible: str = "true"
-) -> DataFrame:
-    ties = materialize(ties)
-    known = ties.where(before("since", cutoff))
-
-    def train() -> LinearModel:
-        earlier = _candidates(known, close_items, cutoff - timedelta(TRAINING_DAYS), places).where(eligible)
-        return fit_classifier(earlier.join(known, TIE, "left"), FEATURES, "since IS NOT NULL")
-
-    def current() -> DataFrame:
-        return materialize(_candidates(known, close_items, cutoff, places).where(eligible))
-
-    model, candidates = together(ties.sparkSession, train, current)
-    scored = candidates.select(*TIE, "closeness", model.probability().alias("score"))
-    ranked = top_per_key(scored, ["user_id"], [F.desc("score"), F.desc("closeness"), "item_id"], places)
-    return ranked.join(ties, TIE, "left").selectExpr("user_id", "place", "item_id", "score", "since IS NOT NULL")
-
-
-def _candidates(ties: DataFrame, close_items: Callable[[DataFrame], DataFrame], as_of: date, places: int) -> DataFrame:
-    """Items without a tie to the user on ``as_of``, with their features on that day.
-
-    A user is offered as many popular items as leave ``places`` once their own, and they themselves, are taken out.
+def _with_vectors(day: Snapshot) -> Snapshot:
+    users, items = embed_ties(day.ties, DIMENSIONS)
+    items = items.toDF("item_id", "item_vector")
+    return Snapshot(day.ties, *materialize_all(day.users.join(users, "user_id"), day.items.join(items, "item_id")))
+
+
+def _in_blocks(day: Snapshot, merit: Column) -> DataFrame:
+    return day.items_by(merit).selectExpr("*", f"(rank - 1) DIV {BLOCK_SIZE} AS block")
+
+
+def _compare(day: Snapshot, items: DataFrame, visits: DataFrame, later: DataFrame) -> DataFrame:
+    """Pair each visit's user with all items of its block but their own, and say if ``later`` has the tie ``formed``."""
+    visit = ["user_id", "block"]
+    item = F.struct("item_id", "item_vector", *ITEM_FEATURES)
+    blocks = items.groupBy("block").agg(F.collect_list(item).alias("items"))
+    tied = union_all([day.ties.selectExpr("*", "item_id AS own"), later.selectExpr("*", "item_id AS joined")])
+    tied = lookup(tied, items.select("item_id", "block"), "item_id").groupBy(*visit)
+    tied = tied.agg(F.expr("collect_list(own) AS own"), F.expr("collect_list(joined) AS joined"))
+    visits = lookup(visits.join(tied, visit, "left"), day.users, "user_id")
+    # A block's visitors are cut into tiles that are dealt out to all tasks, so no block is expanded in one place.
+    tile = F.expr(f"pmod(xxhash64(user_id), {day.users.count() // BLOCK_SIZE + 1}) AS tile")
+    visitor = F.struct("user_id", "vector", "own", "joined", *USER_FEATURES)
+    tiles = lookup(visits.groupBy("block", tile).agg(F.collect_list(visitor).alias("visitors")), blocks, "block")
+    tiles = tiles.repartition(shuffle_partitions(items.sparkSession))
+    pairs = tiles.selectExpr("items", "inline(visitors)").selectExpr("*", "inline(items)")
+    cosine = f"({' + '.join(f'vector[{axis}] * item_vector[{axis}]' for axis in range(DIMENSIONS))}) / {UNIT**2}"
+    # Cosines crowd near one, and a high power sets the closest apart.
+    closeness = f"{MAX_CLOSENESS} * pow(least(greatest({cosine}, 0), 1), 8) AS closeness"
+    new = pairs.where("array_contains(own, item_id) IS NOT TRUE")
+    formed = "array_contains(joined, item_id) IS TRUE AS formed"
+    return new.selectExpr(*TIE, closeness, *ITEM_FEATURES, *USER_FEATURES, formed)
+
+
+def _community_candidates(day: Snapshot, model: LinearModel, places: int) -> DataFrame:
+    """Communities not yet joined, with their features, including all in a user's first ``places``.
+
+    The block of the most appealing ones sets each user a score to beat. Another block is skipped only if its greatest
+    appeal falls short of that score at the most favourable closeness.
     """
-    ties = ties.where(before("since", as_of)).selectExpr(*TIE, f"datediff(DATE '{as_of}', since) AS age")
-    users, items = (
-        ties.groupBy(f"{side}_id").agg(
-            F.expr(f"count(*) AS {side}_ties"),
-            F.expr(f"count_if(age <= {TRAINING_DAYS}) AS {side}_recent_ties"),
-            F.expr(f"max(age) AS {side}_age"),
-        )
-        for side in ("user", "item")
-    )
-    users, items, close = together(
-        ties.sparkSession,
-        lambda: materialize(users),
-        lambda: materialize(number_rows(items, [F.desc("item_ties"), "item_id"], "popularity")),
-        lambda: close_items(ties),
-    )
-    popular = lookup(count_up_to(users, f"user_ties + {places + 1}", "popularity"), items, "popularity")
-    offered = union_all([close, popular.select(*TIE), ties]).groupBy(*TIE)
-    new = offered.agg(*totals("closeness"), F.count("age").alias("tied")).where("tied = 0").drop("tied")
-    return lookup(lookup(new, items, "item_id"), users, "user_id")
+    items = _in_blocks(day, _appeal(model))
+    first = _compare(day, items, day.users.selectExpr("user_id", "0L AS block"), day.ties)
+    first = materialize(_best(first, model, places))
+    to_beat = first.where(f"place = {places}").selectExpr("user_id", "score AS to_beat")
+    bounds = items.where("block > 0").groupBy("block").agg(F.max(_appeal(model)).alias("appeal"))
+    bounds = bounds.withColumn("closeness", F.lit(MAX_CLOSENESS if model.weights.get(CLOSENESS, 0) > 0 else 0))
+    visits = day.users.join(to_beat, "user_id", "left").crossJoin(F.broadcast(bounds))
+    visits = visits.where(_score(model, F.col("appeal")) >= F.zeroifnull("to_beat")).select("user_id", "block")
+    return union_all([first, _compare(day, items, visits, day.ties)])

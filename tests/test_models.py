@@ -10,11 +10,12 @@ import pytest
 
 from kithmart.entities import FRIEND
 from kithmart.models import queries, recommend
+from kithmart.models.embeddings import UNIT, embed_ties
 from kithmart.models.linear import LinearModel
 from kithmart.models.recommend import recommend_friends
 from kithmart.sources.sql import ACTIVITY, KEPT
 from kithmart.sources.tables import SourceTables
-from tests.support import at, landed, read_table, rows_of, run_sql, write_tables
+from tests.support import at, frame, landed, read_table, rows_of, run_sql, write_tables
 
 CUTOFF = at("09-01")
 
@@ -110,6 +111,27 @@ def test_friend_predictions_are_the_best_of_all_non_friends(spark, tmp_path, mon
     assert [row[:4] for row in rows_of(recommend_friends(landed_friends, CUTOFF, hub_degree=hub_degree))] == expected
 
 
+def test_community_recommendations_are_the_best_of_all_communities(spark, tmp_path, monkeypatch):
+    generator = random.Random(1)
+    joined = {f"u{n:03}": {f"c{n % 10 * 30 + generator.randrange(35):03}" for _ in range(5)} for n in range(200)}
+    joined["keen"] = {f"c{n:03}" for n in range(3, 305)}
+    ties = [(user, item) for user, items in joined.items() for item in sorted(items)]
+    use_weights(monkeypatch, 1.0, 0.5, 0.0, 0.0, 0.0, 0.0)
+    users, items = (dict(side.collect()) for side in embed_ties(frame(spark, ties, "user_id string, item_id string")))
+    sizes = Counter(item for _, item in ties)
+
+    def score(user, item):
+        cosine = np.clip(np.dot(users[user], items[item]) / UNIT**2, 0, 1)
+        return 1 / (1 + math.exp(5 - 4 * cosine**4 - 0.5 * math.log(sizes[item])))
+
+    expected = []
+    for user in sorted(joined):
+        best = sorted(sizes.keys() - joined[user], key=lambda item: (-score(user, item), item))
+        expected += [(user, place, item, pytest.approx(score(user, item))) for place, item in enumerate(best[:5], 1)]
+    data = write_tables(tmp_path, raw_group_members=landed(*[(item, user, at("08-20")) for user, item in ties]))
+    assert [row[:4] for row in rows_of(queries.recommend_communities(spark, data))] == expected
+
+
 def test_community_recommendations_hold_up_with_many_communities(spark, large_data):
     rows = [row for row in read_table(large_data, "raw_group_members") if None not in row.values()]
     ties = [(row["user_id"], row["community_id"], row["joined_at"]) for row in rows]
