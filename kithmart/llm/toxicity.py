@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
-from kithmart.llm.arrays import by_bytes, columns, scramble
+from kithmart.llm.arrays import by_bytes, columns, find_sorted, scramble
 from kithmart.llm.calibration import Calibration, calibrate
 from kithmart.llm.corpus import per_document, screen, utf8
 from kithmart.llm.runtime import Batches, collect_best, map_batches, prepare_workers, release_memory, staged
@@ -31,9 +31,10 @@ WINDOW_WORDS = 32
 STEM_BYTES = 5
 DICTIONARY_CODES = 16_384
 FOLDS = 4
-# A code enters a dictionary if it is so many times as common there, with so large a log-likelihood ratio to chance.
+# A code enters a dictionary if it is so many times as common there, and its log-likelihood ratio to chance reaches a
+# floor. Few examples cannot give much evidence, so cross-validation chooses among these floors.
 MIN_RATIO = 20
-MIN_EVIDENCE = 8
+EVIDENCE_FLOORS = range(1, 9)
 CHUNK_BYTES = 4 << 20
 
 # Turns every ASCII character that is no letter or digit into a space.
@@ -142,13 +143,37 @@ def _train_dictionaries(examples: DataFrame, size: int) -> list[Dictionaries]:
     counts = counts.groupBy("code").agg(*[F.sum(name).cast("double").alias(name) for name in names])
     ratings = F.array(*[evidence(toxic, without) for without in range(FOLDS + 1) for toxic in (0, 1)])
     rated = counts.select("code", ratings.alias("ratings")).withColumn("best", F.array_max("ratings"))
-    chosen = collect_best(rated.where(F.col("best") >= MIN_EVIDENCE), "best", "code", size)
-    admitted = chosen["ratings"].combine_chunks().flatten().to_numpy().reshape(-1, 2 * (FOLDS + 1)) >= MIN_EVIDENCE
+    chosen = collect_best(rated.where(F.col("best") >= min(EVIDENCE_FLOORS)), "best", "code", size)
+    codes = chosen["code"].to_numpy()
+    strengths = chosen["ratings"].combine_chunks().flatten().to_numpy().reshape(-1, 2 * (FOLDS + 1))
+    admitted = strengths >= _choose_floor(examples, codes, strengths[:, 1::2])
     # Zstandard reaches the end of a dictionary most cheaply, so the strongest codes go last.
-    contents = [chosen["code"].to_numpy()[members][::-1].astype("<i8").tobytes() for members in admitted.T]
+    contents = [codes[members][::-1].astype("<i8").tobytes() for members in admitted.T]
     return list(map(Dictionaries, contents[::2], contents[1::2]))
 
 
+def _choose_floor(examples: DataFrame, codes: np.ndarray, toxic_evidence: np.ndarray) -> int:
+    """The floor at which holding a toxic code learnt without its fold best marks an example toxic, by F1.
+
+    ``toxic_evidence`` has a row per code and a column per fold left out. Of equally good floors the highest wins.
+    """
+    order = np.argsort(codes)
+    codes, levels = codes[order], np.minimum(toxic_evidence[order], max(EVIDENCE_FLOORS)).astype(np.int8)
+
+    def strongest(texts: pa.Array, folds: pa.Array) -> pa.Array:
+        held = (find_sorted(codes, word_codes(text).ravel().view(np.int64))[1] for text in texts.to_pylist())
+        return pa.array([levels[rows, fold].max(initial=0) for rows, fold in zip(held, folds.to_pylist())], pa.int32())
+
+    reached = examples.select("toxic", F.arrow_udf(strongest, "int")("text", "fold").alias("level"))
+    toxic, level, texts = np.array(reached.groupBy("toxic", "level").count().collect()).reshape(-1, 3).T
+
+    def f1(floor: int) -> float:
+        marked = texts * (level >= floor)
+        return 2 * (marked @ toxic) / max(marked.sum() + texts @ toxic, 1)
+
+    return max(reversed(EVIDENCE_FLOORS), key=f1)
+
+
 def _evidence(own: Column, other: Column, own_texts: int, other_texts: int) -> Column:
     """How surely a code found in ``own`` texts of a class and ``other`` of the rest marks that class; else zero."""
     if not own_texts or not other_texts:

@@ -53,6 +53,14 @@ def test_an_unseen_form_of_an_insult_counts_for_less_than_the_insult(spark, mode
     assert 20 * clean < inflected < exact
 
 
+def test_insults_are_learnt_from_a_few_examples(spark):
+    # Each insult stands in three of the twelve toxic texts.
+    rows = [(n, f"{prose(n, 200, 30)} {INSULTS[n % 4] if n < 12 else ''}") for n in range(100)]
+    few = fit_toxicity(documents(spark, rows), documents(spark, [(n, int(n < 12)) for n in range(100)], LABELS))
+    unseen = [(n, f"{prose(5000 + n, 200, 30)} {word}") for n, word in enumerate([*INSULTS, *[""] * 10])]
+    assert rows_of(drop_toxic(documents(spark, unseen), few), "doc_id", "text") == unseen[4:]
+
+
 def test_a_full_dictionary_saves_bytes_on_its_own_words_and_on_no_others():
     known = [f"{number}x".encode() for number in range(DICTIONARY_CODES // 2)]
     compressors = _compressor(b""), _compressor(word_codes(b" ".join(known)).T.tobytes())
