@@ -64,6 +64,15 @@ def test_the_model_matches_plain_witten_bell_and_can_be_pruned(spark):
     assert len(pruned) == 12 and (pruned.log_likelihoods(encoded) < 0).all()
 
 
+def test_pruning_keeps_shares_and_gives_the_pruned_counts_to_the_escape(spark):
+    # Of 13 symbols in 4 kinds, the 6 a's and 4 ends stay. The 2 b's and the c are pruned.
+    strings = frame(spark, [("aab",), ("aab",), ("ac",), ("a",)], "url string")
+    escape = (4 + 3) / 17 / 257
+    expected = [math.log2((count / 17 + escape) * (4 / 17 + escape)) / 2 for count in (6, 0)]
+    pruned = fit_markov(strings, "url", 0, max_grams=2)
+    assert pruned.log_likelihoods(pa.array([b"a", b"b"])).tolist() == pytest.approx(expected)
+
+
 def test_undecided_urls_follow_the_kind_that_they_resemble(spark):
     kinds = {"allow": "library{}.{}/articles/history-{}.html", "block": "win-cash{}.{}/casino/bonus?id={}"}
     rows = [
