@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithmart.llm import recipe
+from kithmart.llm.alignment import align_tokenizers
 from kithmart.llm.corpus import in_fold, read_table, utf8
 from kithmart.llm.decontamination import contamination
 from kithmart.llm.inner_products import quantize, top_inner_products
 from kithmart.llm.language_model import score_texts
 from kithmart.llm.mixing import mix_sources
+from kithmart.llm.packing import pack_documents
 from kithmart.llm.phrase_index import PhraseIndex
 from kithmart.llm.repeats import remove_repeats
 from kithmart.llm.sharding import write_shards
@@ -106,3 +108,23 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     scored = score_toxicity(documents, fit_toxicity(documents, recipe.training_labels(spark, data_dir)))
     return scored.select("doc_id", recipe.label_held_out().alias("held_out"), "score", "predicted")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per piece of a document, its place in the training sequences and the checksum of its ids."""
+    packing = pack_documents(
+        read_table(spark, data_dir, "documents"),
+        recipe.tokenizer_file(name=recipe.WORD_VOCABULARY),
+        recipe.SEQUENCE_LIMITS,
+        recipe.SEGMENT_END_ID,
+        recipe.first_line_as_prompt(),
+    )
+    return packing.placed(F.crc32("ids").alias("ids_crc32")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens"
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how its byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    vocabularies = recipe.tokenizer_file(), recipe.tokenizer_file(name=recipe.PIECE_VOCABULARY)
+    return align_tokenizers(read_table(spark, data_dir, "documents"), *vocabularies).measures()

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kithmart.llm.corpus import in_fold, read_table
+from kithmart.llm.packing import Limits
 from kithmart.llm.url_filter import Rule
 
 URL_RULES = (
@@ -25,9 +27,19 @@ MAX_EPOCHS = 2
 SHARDS = 16
 END_ID = 0
 
+BYTE_VOCABULARY, WORD_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 
-def tokenizer_file(folder: str | None = None) -> str:
-    return f"{folder or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+SEQUENCE_LIMITS = Limits(tokens=4096, segments=64, loss_tokens=4080)
+SEGMENT_END_ID = 2
+
+
+def tokenizer_file(folder: str | None = None, name: str = BYTE_VOCABULARY) -> str:
+    return f"{folder or os.environ['TOKENIZER_DIR']}/{name}"
+
+
+def first_line_as_prompt() -> Column:
+    """The bytes before a text's first line break: a document of several lines is learnt as that line's continuation."""
+    return F.when(F.contains("text", F.lit("\n")), F.octet_length(F.substring_index("text", "\n", 1))).otherwise(0)
 
 
 def label_held_out() -> Column:

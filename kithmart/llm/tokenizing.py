@@ -20,20 +20,29 @@ CACHED_PIECE_BYTES = 32
 WORDS_PER_CALL = 256
 # Pieces between any two of which ``_word_ends`` would cut.
 WHOLE_WORD = re.compile(rb" .{0,29}(?:[!-~]|[\xc3-\xdf][\x80-\xbf])")
+# Words of ASCII and Latin-1 letters, which neither composing nor lower-casing makes longer or shorter.
+LATIN_WORD = re.compile(rb"[ \n](?=.{1,31}\Z)(?:[!-~]|\xc3[\x80-\xbf])+")
+# The split pattern of vocabularies that mark word ends instead of keeping white space.
+SPACELESS_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 class TextEncoder:
     """Gives exactly the library's ids, without special tokens, truncation or padding.
 
-    A plain byte-level tokenizer never joins tokens across a word's end. Its texts are therefore cut into words, and
-    the library is asked only for those not seen lately. Any other tokenizer gets whole texts.
+    A plain byte-level tokenizer never joins tokens across a word's end, whether it keeps white space or drops it. Its
+    texts are therefore cut into words, and the library is asked only for those not seen lately. Any other tokenizer
+    gets whole texts. A task has one core, so the library is kept from starting threads.
     """
 
     def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_at_word_ends(json.loads(definition))
+        settings = json.loads(definition)
+        self._by_word = _splits_at_word_ends(settings)
+        self._drops_space = _drops_white_space(settings)
+        self._word_suffix = settings["model"].get("end_of_word_suffix") or ""
         self._cache: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +64,8 @@ class TextEncoder:
             self._cache = dict(islice(self._cache.items(), CACHED_PIECES // 2))
         encoded = list(map(self._cache.get, pieces))
         unseen = [place for place, ids in enumerate(encoded) if ids is None]
-        words = [pieces[place] for place in unseen if self._by_word and WHOLE_WORD.fullmatch(pieces[place])]
+        joinable = LATIN_WORD if self._drops_space else WHOLE_WORD
+        words = [pieces[place] for place in unseen if self._by_word and joinable.fullmatch(pieces[place])]
         for run in batched(words, WORDS_PER_CALL):
             self._cache.update(zip(run, self._encode_words(run)))
         for place in unseen:
@@ -68,7 +78,8 @@ class TextEncoder:
     def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
         """Encode words as one text, which is twice as fast, and part the ids again; nothing if bytes were replaced."""
         ids = self._ids(b"".join(words))
-        token_ends, word_ends = offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, words)))
+        token_ends = offsets_of(self._token_bytes[ids])
+        word_ends = offsets_of([len(word) - self._drops_space for word in words])
         if token_ends[-1] != word_ends[-1]:
             return []
         packed = ids.tobytes()
@@ -81,7 +92,8 @@ class TextEncoder:
     @cached_property
     def _token_bytes(self) -> np.ndarray:
         """The length of each id's text. A byte-level vocabulary spells every byte as one character."""
-        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        vocabulary = self._tokenizer.get_vocab()
+        sizes = {number: len(token.removesuffix(self._word_suffix)) for token, number in vocabulary.items()}
         for number, token in self._tokenizer.get_added_tokens_decoder().items():
             sizes[number] = len(token.content.encode())
         return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
@@ -89,18 +101,13 @@ class TextEncoder:
 
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> TextEncoder:
-    """One encoder per worker process, so that its words serve the next task too. A task has one core."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    """One encoder per worker process, so that its words serve the next task too."""
     return TextEncoder(definition)
 
 
 def _splits_at_word_ends(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
     return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
+        (_keeps_white_space(definition) or _drops_white_space(definition))
         and not definition["model"].get("dropout")
         and not any(
             token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[\s,.]", token["content"])
@@ -109,6 +116,30 @@ def _splits_at_word_ends(definition: dict) -> bool:
     )
 
 
+def _keeps_white_space(definition: dict) -> bool:
+    splitter = definition.get("pre_tokenizer") or {}
+    return (
+        splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter.get("add_prefix_space")
+        and not definition.get("normalizer")
+    )
+
+
+def _drops_white_space(definition: dict) -> bool:
+    """Whether the tokenizer keeps only what ``SPACELESS_SPLIT`` matches, and normalizes each word on its own."""
+    squeeze = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+    normalizer = definition.get("normalizer") or {"normalizers": []}
+    match (definition.get("pre_tokenizer") or {}).get("pretokenizers"):
+        case [
+            {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+        ] if pattern == SPACELESS_SPLIT:
+            steps = normalizer.get("normalizers", [normalizer])
+            return all(step in ({"type": "NFC"}, {"type": "Lowercase"}, squeeze) for step in steps)
+    return False
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Mark places where the byte-level split pattern is sure to cut, whatever stands around them.
 
