@@ -1,7 +1,7 @@
 """Files of an object store as rows of ``object_key``, ``modified_at`` and ``content``.
 
 Spark's own readers pass over empty files and all names that start with ``_`` or ``.``. Tasks therefore list and open
-the files themselves, through PyArrow's file systems.
+the files themselves, through a store that carries the session's settings. A path stands for the store at it.
 """
 
 from __future__ import annotations
@@ -11,64 +11,112 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from kithmart.functions.times import from_micros
-from kithmart.operators.combine import listed
+from kithmart.operators.combine import listed, union_all
 from kithmart.operators.lineage import materialize
 from kithmart.operators.ranking import first_per_key
 from kithmart.session import shuffle_partitions
-from kithmart.sources.files import Folder
+from kithmart.sources.connections import store_at
+from kithmart.sources.stores import KeyRange, Store, describe
 
 BLOCK_BYTES = 64 << 20
 BATCH_BYTES = 8 << 20
 BATCH_ROWS = 10_000
+# A task lists about so many keys of a range before it hands the rest to others.
+PAGE_KEYS = 10_000
 # PyArrow unpacks files with these endings as it reads them, so they cannot be split.
 COMPRESSED = r"\.(gz|bz2|lz4|zst)$"
 
+ENTRIES = pa.schema({"object_key": pa.string(), "micros": pa.int64(), "size": pa.int64()})
+FINDINGS = pa.schema([*ENTRIES, *(pa.field(name, pa.string()) for name in KeyRange._fields)])
 
-def read_bucket(spark: SparkSession, folder: str, prefix: str = "", recursive: bool = True) -> DataFrame:
-    """The files whose path within ``folder`` starts with ``prefix``, with their content."""
-    return with_content(list_bucket(spark, folder, prefix, recursive), folder)
 
+def read_bucket(spark: SparkSession, store: Store | str, prefix: str = "", recursive: bool = True) -> DataFrame:
+    """The files whose key starts with ``prefix``, with their content."""
+    return with_content(list_bucket(spark, store, prefix, recursive), store)
 
-def list_bucket(spark: SparkSession, folder: str, prefix: str = "", recursive: bool = True) -> DataFrame:
-    """The ``object_key``, ``modified_at`` and ``size`` of every file whose path starts with ``prefix``.
 
-    Only the folder that the prefix lies in is listed, and then its matching subfolders by many tasks. Without
-    ``recursive``, files with a further slash after the prefix are left out.
+def list_bucket(spark: SparkSession, store: Store | str, prefix: str = "", recursive: bool = True) -> DataFrame:
+    """The ``object_key``, ``modified_at`` and ``size`` of every file whose key starts with ``prefix``.
+
+    Without ``recursive``, files with a further slash after the prefix are left out.
+    """
+    return union_all(listing_waves(spark, store_at(spark, store), prefix, recursive))
+
+
+def listing_waves(spark: SparkSession, store: Store, prefix: str = "", recursive: bool = True) -> Iterator[DataFrame]:
+    """List in waves of tasks, and yield what each wave found.
+
+    The first wave is one range with all keys. A task lists a page of each range that it gets, and cuts what is left
+    into ranges for the next wave. A large bucket thus spreads over the cluster, flat or not, and no task holds more
+    than a page.
     """
-    bucket = Folder(spark, folder)
-    if not bucket.exists():
-        raise FileNotFoundError(folder)
-    entries = _entries(listed(spark, "object_key", [prefix.rpartition("/")[0]]), bucket, recursive=False)
-    entries = entries.where(F.col("object_key").startswith(prefix))
-    if recursive:
-        entries = materialize(entries)
-        subfolders = entries.where("is_folder").repartition(shuffle_partitions(spark))
-        entries = entries.unionByName(_entries(subfolders, bucket, recursive=True))
-    return entries.where("NOT is_folder").select("object_key", from_micros("micros").alias("modified_at"), "size")
-
-
-def with_content(listing: DataFrame, folder: str) -> DataFrame:
+    if not store.exists():
+        raise FileNotFoundError(f"{store} does not exist.")
+
+    def explore(start: KeyRange) -> Iterator[dict]:
+        ranges, budget = [start], PAGE_KEYS
+        while ranges and budget > 0:
+            keys = ranges.pop()
+            for found in store.scan(keys, recursive, PAGE_KEYS):
+                budget -= 1
+                if isinstance(found, KeyRange) and found.prefix != keys.prefix and budget > 0:
+                    ranges.append(found)
+                else:
+                    yield found._asdict()
+        yield from (keys._asdict() for keys in ranges)
+
+    def list_ranges(batches):
+        findings = (found for batch in batches for row in batch.to_pylist() for found in explore(KeyRange(**row)))
+        for rows in batched(findings, BATCH_ROWS):
+            yield pa.RecordBatch.from_pylist(list(rows), FINDINGS)
+
+    ranges = listed(spark, "prefix", [prefix])
+    while True:
+        findings = materialize(ranges.mapInArrow(list_ranges, from_arrow_schema(FINDINGS)))
+        yield _as_listing(findings.where("object_key IS NOT NULL"))
+        ranges = findings.where("object_key IS NULL").select(*KeyRange._fields)
+        if ranges.isEmpty():
+            return
+        ranges = ranges.repartition(shuffle_partitions(spark))
+
+
+def describe_objects(keys: DataFrame, store: Store | str) -> DataFrame:
+    """Like ``list_bucket``, for the files that ``object_key`` names, without a listing. Missing ones have size 0."""
+    store = store_at(keys.sparkSession, store)
+
+    def look_up(batches):
+        connection = store.connect()
+        for batch in batches:
+            entries = filter(None, (describe(connection, key) for key in batch["object_key"].to_pylist()))
+            yield pa.RecordBatch.from_pylist([entry._asdict() for entry in entries], ENTRIES)
+
+    dealt = keys.select("object_key").repartition(shuffle_partitions(keys.sparkSession), "object_key").distinct()
+    return materialize(_as_listing(dealt.mapInArrow(look_up, from_arrow_schema(ENTRIES))))
+
+
+def with_content(listing: DataFrame, store: Store | str) -> DataFrame:
     """Add each listed file's whole ``content``; null if it cannot be read."""
 
-    def whole(store: FileSystem, path: str, _row: dict) -> Iterator[bytes]:
-        with store.open_input_stream(path, compression=None) as stream:
+    def whole(system: FileSystem, path: str, _row: dict) -> Iterator[bytes]:
+        with system.open_input_stream(path, compression=None) as stream:
             yield stream.read()
 
-    return _read(listing.select("object_key", "modified_at"), folder, whole)
+    return _read(listing.select("object_key", "modified_at"), store, whole)
 
 
-def with_lines(listing: DataFrame, folder: str) -> DataFrame:
+def with_lines(listing: DataFrame, store: Store | str) -> DataFrame:
     """Like ``with_content``, with a row per line. A large file is read by many tasks; ``block`` orders its parts."""
 
-    def lines(store: FileSystem, path: str, row: dict) -> Iterator[bytes]:
+    def lines(system: FileSystem, path: str, row: dict) -> Iterator[bytes]:
         """The lines that start within the block, after an empty one so that no file goes without a row."""
         position = max(row["block"] - 1, 0)
-        with store.open_input_file(path) if row["block"] else store.open_input_stream(path) as stream:
+        with system.open_input_file(path) if row["block"] else system.open_input_stream(path) as stream:
             if row["block"]:
                 stream.seek(position)
             text = io.TextIOWrapper(stream, "latin-1", newline="")
@@ -80,7 +128,7 @@ def with_lines(listing: DataFrame, folder: str) -> DataFrame:
 
     step = F.when(F.col("object_key").rlike(COMPRESSED), 2**62).otherwise(BLOCK_BYTES)
     blocks = listing.withColumn("step", step).selectExpr("*", "explode(sequence(0L, size, step)) AS block")
-    return _read(blocks.selectExpr("object_key", "modified_at", "block", "block + step AS end"), folder, lines)
+    return _read(blocks.selectExpr("object_key", "modified_at", "block", "block + step AS end"), store, lines)
 
 
 def latest_states(sightings: DataFrame) -> DataFrame:
@@ -88,43 +136,28 @@ def latest_states(sightings: DataFrame) -> DataFrame:
     return first_per_key(sightings, ["object_key"], [F.desc("modified_at")])
 
 
-def _entries(folders: DataFrame, bucket: Folder, recursive: bool) -> DataFrame:
-    location = bucket.arrow_uri
-
-    def list_folders(batches):
-        store, root = FileSystem.from_uri(location)
-        root = root.rstrip("/")
-        for key in (key for batch in batches for key in batch["object_key"].to_pylist()):
-            selector = FileSelector(f"{root}/{key}".rstrip("/"), allow_not_found=True, recursive=recursive)
-            for entries in batched(store.get_file_info(selector), BATCH_ROWS):
-                yield pa.record_batch(
-                    {
-                        "object_key": [entry.path[len(root) + 1 :] for entry in entries],
-                        "micros": [(entry.mtime_ns or 0) // 1000 for entry in entries],
-                        "size": [entry.size or 0 for entry in entries],
-                        "is_folder": [entry.type == FileType.Directory for entry in entries],
-                    }
-                )
-
-    return folders.mapInArrow(list_folders, "object_key string, micros bigint, size bigint, is_folder boolean")
+def _as_listing(entries: DataFrame) -> DataFrame:
+    return entries.select("object_key", from_micros("micros").alias("modified_at"), "size")
 
 
-def _read(rows: DataFrame, folder: str, pieces_of: Callable[[FileSystem, str, dict], Iterable[bytes]]) -> DataFrame:
+def _read(
+    rows: DataFrame, store: Store | str, pieces_of: Callable[[FileSystem, str, dict], Iterable[bytes]]
+) -> DataFrame:
     """Repeat each row with every piece of its file as ``content``, and with a null one if reading fails."""
-    location = Folder(rows.sparkSession, folder).arrow_uri
+    store = store_at(rows.sparkSession, store)
 
-    def pieces(store: FileSystem, path: str, row: dict) -> Iterator[bytes | None]:
+    def pieces(system: FileSystem, path: str, row: dict) -> Iterator[bytes | None]:
         try:
-            yield from pieces_of(store, path, row)
+            yield from pieces_of(system, path, row)
         except OSError:
             yield None
 
     def read(batches):
-        store, root = FileSystem.from_uri(location)
+        system, root = store.connect()
         for batch in batches:
             places, contents, size = [], [], 0
             for place, row in enumerate(batch.to_pylist()):
-                for piece in pieces(store, f"{root.rstrip('/')}/{row['object_key']}", row):
+                for piece in pieces(system, f"{root}/{row['object_key']}", row):
                     if size >= BATCH_BYTES or len(places) == BATCH_ROWS:
                         yield batch.take(places).append_column("content", pa.array(contents, pa.binary()))
                         places, contents, size = [], [], 0

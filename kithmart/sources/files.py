@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterable
 from contextlib import closing
 from functools import cached_property
-from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -31,9 +29,14 @@ class Folder:
         return self._fs.makeQualified(self._location).toString()
 
     @property
-    def arrow_uri(self) -> str:
-        """The path as PyArrow's file systems take it, for tasks that open files themselves."""
-        return quote(re.sub("^s3[an]:", "s3:", self.uri), safe=":/@")
+    def mounted_uri(self) -> str:
+        """The path on the file system that really holds it, if the session reaches it through a mount table."""
+        if not self.uri.startswith("viewfs:"):
+            return self.uri
+        if self.exists():
+            return self._fs.resolvePath(self._location).toString()
+        parent, _, name = self.uri.rpartition("/")
+        return f"{Folder(self.spark, parent).mounted_uri}/{name}"
 
     def exists(self) -> bool:
         return self._fs.exists(self._location)
@@ -104,4 +107,9 @@ class Folder:
 
     @cached_property
     def _fs(self):
-        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return self._location.getFileSystem(hadoop_settings(self.spark))
+
+
+def hadoop_settings(spark: SparkSession):
+    """The Hadoop configuration with which the session's own readers and writers open files."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
