@@ -12,13 +12,11 @@ Stream VByte. All numbers are little-endian. A folder holds:
 from __future__ import annotations
 
 import struct
-import uuid
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +28,9 @@ from kithmart.llm.runtime import LARGE_ROWS, Batches, map_batches, staged, write
 from kithmart.llm.tokenizing import shared_encoder
 from kithmart.operators.ranking import running_sums
 from kithmart.session import shuffle_partitions
+from kithmart.sources.connections import store_at
 from kithmart.sources.files import Folder
+from kithmart.sources.stores import Put, Store
 
 MAGIC = b"KMTOKEN1"
 HEADER = struct.Struct("<8sqqq")
@@ -70,8 +70,9 @@ def write_token_files(
         folder.write_bytes(RANKING, ranking.astype("<u4").tobytes())
         sizes = blocks.select("block", "n_tokens")
         ends = running_sums(sizes, [], F.shiftright("block", 33), ["block"], {"end": "n_tokens"})
-        with staged(ends.selectExpr("block", "end - n_tokens AS start").hint("rebalance")) as starts:
-            write = partial(_write_files, folder=folder.arrow_uri, ranking=ranking)
+        starts, store = ends.selectExpr("block", "end - n_tokens AS start").hint("rebalance"), store_at(spark, path)
+        with staged(starts) as starts, store.writer() as put:
+            write = partial(_write_files, store=store, put=put, ranking=ranking)
             placed = blocks.select("block", "doc_ids", "lengths", "ids").join(starts, "block")
             return write_rows(map_batches(placed, write, MANIFEST_SCHEMA), (folder / "manifest").path)
 
@@ -126,9 +127,9 @@ def _tokenize(batches: Batches, definition: Broadcast, end_id: int, block_bytes:
         )
 
 
-def _write_files(batches: Batches, folder: str, ranking: np.ndarray) -> Batches:
+def _write_files(batches: Batches, store: Store, put: Put, ranking: np.ndarray) -> Batches:
     """A file appears whole under a name that its content decides, so a repeated task does no harm."""
-    store, root = FileSystem.from_uri(folder)
+    connection = store.connect()
     rank_of = np.zeros(ranking.max(initial=0) + 1, np.uint32)
     rank_of[ranking] = np.arange(len(ranking))
     for batch in batches:
@@ -137,10 +138,8 @@ def _write_files(batches: Batches, folder: str, ranking: np.ndarray) -> Batches:
             counts = {"start": block["start"], "n_documents": len(block["doc_ids"]), "n_tokens": len(ranks)}
             index = np.array([block["doc_ids"], block["lengths"]], "<i8").tobytes()
             content = b"".join([HEADER.pack(MAGIC, *counts.values()), index, *stream_vbyte.encode(ranks)])
-            name, draft = f"{block['start']:018d}.tok", f"{root}/_{uuid.uuid4().hex}"
-            with store.open_output_stream(draft) as stream:
-                stream.write(content)
-            store.move(draft, f"{root}/{name}")
+            name = f"{block['start']:018d}.tok"
+            put(connection, name, content)
             yield pa.RecordBatch.from_pylist([{"file": name, **counts, "n_bytes": len(content)}])
 
 
