@@ -7,15 +7,15 @@ import re
 import threading
 import uuid
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithmart.entities import ENTITIES
 from kithmart.operators.lineage import materialize
 from kithmart.session import apply_defaults, in_parallel, scratch_folder, shuffle_partitions
 from kithmart.sources.files import Folder
 from kithmart.sources.tables import schema_text
-from kithmart.warehouse.tables import CORE_TABLES, RAW_EVENTS, Table
+from kithmart.warehouse.tables import CORE_TABLES, CORE_VIEWS, Table, View
 
 # Written last into a rewrite's folder. It lists the partitions that the rewrite replaces, or none for the whole table.
 COMPLETE = "_COMPLETE"
@@ -24,6 +24,8 @@ BUCKETS, SHARDS = "_BUCKETS", "_SHARDS"
 MIN_SHARDS = 3
 SHUFFLE_PARTITIONS_PER_SHARD = 8
 
+_turns: dict[tuple[str, str], AbstractContextManager] = {}
+
 
 class Warehouse:
     """Reads and writes the tables at ``location``, which SQL users see as ``<name>_<layer>.<table>``.
@@ -33,8 +35,8 @@ class Warehouse:
     path, such as ``dt=2024-07-01``.
 
     With ``buckets``, new detail tables are bucketed by key. A load then checks its keys without shuffling the
-    stored ones, at the price of writing a file per bucket. New graph tables get shards in proportion to the session's
-    shuffle partitions.
+    stored ones, at the price of writing a file per bucket. A new edge table gets shards in proportion to the
+    session's shuffle partitions.
     """
 
     def __init__(self, spark: SparkSession, location: str, name: str | None = None, buckets: int | None = None):
@@ -55,14 +57,13 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse").path)
 
     def create(self) -> None:
-        """Create every layer's namespace and tables, and a raw view per entity. What exists stays as it is."""
+        """Create every layer's namespace, tables and views. What exists stays as it is."""
         for table in CORE_TABLES:
             self.table_name(table)
-        for entity in ENTITIES:
-            self.spark.sql(
-                f"CREATE VIEW IF NOT EXISTS {self.namespace('raw')}.{entity.table} AS "
-                f"SELECT * FROM {self.table_name(RAW_EVENTS)} WHERE entity_type = '{entity.name}'"
-            )
+        for view in CORE_VIEWS:
+            name = f"{self.namespace(view.layer)}.{view.name}"
+            if not self.spark.catalog.tableExists(name):
+                self.spark.sql(f"CREATE VIEW {name} AS {self._statement(view)}")
 
     def namespace(self, layer: str) -> str:
         return f"{self.name}_{layer}"
@@ -82,7 +83,13 @@ class Warehouse:
     def checkpoint_location(self, job: str) -> str:
         return (self.root / "checkpoints" / plain_name(job)).path
 
-    def read(self, table: Table) -> DataFrame:
+    def turn(self, work: str) -> AbstractContextManager:
+        """A lock by which this application's threads and streams take turns at one kind of work."""
+        return _turns.setdefault((self.root.path, work), threading.RLock())
+
+    def read(self, table: Table | View) -> DataFrame:
+        if isinstance(table, View):
+            return self.spark.sql(self._statement(table))
         return self._scan(table).selectExpr(*table.columns)
 
     def read_with_files(self, table: Table) -> DataFrame:
@@ -199,10 +206,18 @@ class Warehouse:
         return 0, moved
 
     def _scan(self, table: Table) -> DataFrame:
+        return self.spark.table(self._refreshed(table))
+
+    def _statement(self, view: View) -> str:
+        return view.statement.format(
+            *(f"({self._statement(one)})" if isinstance(one, View) else self._refreshed(one) for one in view.sources)
+        )
+
+    def _refreshed(self, table: Table) -> str:
         name = self.table_name(table)
         # Streaming jobs write through a session of their own, which leaves this one's file listing stale.
         self.spark.catalog.refreshTable(name)
-        return self.spark.table(name)
+        return name
 
     def _folder(self, table: Table) -> Folder:
         return self.root / f"{table.layer}/{table.name}"

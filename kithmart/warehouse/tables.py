@@ -1,4 +1,4 @@
-"""Every table of the warehouse."""
+"""Every table and view of the warehouse."""
 
 from __future__ import annotations
 
@@ -26,13 +26,27 @@ class Table:
     sharded: bool = False
 
 
+@dataclass(frozen=True, eq=False)
+class View:
+    """Rows that a SQL ``statement`` derives from its ``sources``, which it names as ``{0}``, ``{1}`` and so on."""
+
+    layer: str
+    name: str
+    statement: str = field(repr=False)
+    sources: tuple[Table | View, ...] = field(repr=False)
+
+
 def typed(kind: str, *names: str) -> dict[str, str]:
     return dict.fromkeys(names, kind)
 
 
-# How an event reached the raw layer. The fields are in the order that decides which event came first:
-# topics before files, then the broker's time, the topic or file, the log, and the offset or place in the file.
-DELIVERY = "struct<transport: int, sent_at: timestamp_ntz, origin: string, partition_no: bigint, position: bigint>"
+# How an event reached the raw layer. The fields are in the order that decides which event came first: the load that
+# first saw it (null in the raw layer), topics before files, then the broker's time, the topic or file, the log, the
+# offset or place in the file, and the file's store.
+DELIVERY = (
+    "struct<run_no: int, transport: int, sent_at: timestamp_ntz, origin: string, partition_no: bigint, "
+    "position: bigint, storage: string>"
+)
 BY_TOPIC, BY_FILE = 1, 2
 MESSAGE_POSITION = ("delivery.origin AS topic", "delivery.partition_no", "delivery.position AS offset_no")
 
@@ -52,12 +66,37 @@ def with_lineage(rows: DataFrame) -> DataFrame:
     return with_columns(rows, LINEAGE)
 
 
-RAW_EVENTS = Table(
+def _waiting_list(layer: str, name: str, columns: Mapping[str, str]) -> View:
+    """The rows that were filed under something ``awaited`` and have not been released; see ``warehouse.waiting``."""
+    filed = Table(layer, f"{name}_filed", {**columns, "awaited": "bigint", "filed_run": "int", "ticket": "binary"})
+    released = Table(layer, f"{name}_released", {"ticket": "binary", "released_run": "int"})
+    return View(layer, name, "SELECT * FROM {0} ANTI JOIN {1} USING (ticket)", (filed, released))
+
+
+def _run_log(layer: str, name: str) -> Table:
+    return Table(layer, name, {"run_no": "int"}, key=("run_no",))
+
+
+RAW_COLUMNS = {**typed("string", "batch_id", "entity_type", "event_json"), **LINEAGE}
+RAW_BATCHES = Table("raw", "batches", RAW_COLUMNS, partitioned_by=("batch_id", "entity_type"))
+RAW_DAYS = Table("raw", "days", {**RAW_COLUMNS, "load_date": "date"}, partitioned_by=("load_date", "entity_type"))
+# A batch that is being rolled up counts where it landed until it is gone from there. The broadcast has one name for
+# each batch that the catalog lists anyway.
+ROLLED_EVENTS = View(
+    "raw",
+    "rolled_events",
+    "SELECT /*+ BROADCAST(apart) */ * FROM {0} ANTI JOIN (SELECT DISTINCT batch_id FROM {1}) apart USING (batch_id)",
+    (RAW_DAYS, RAW_BATCHES),
+)
+RAW_EVENTS = View(
     "raw",
     "events",
-    {**typed("string", "batch_id", "entity_type", "event_json"), **LINEAGE},
-    partitioned_by=("batch_id", "entity_type"),
+    " UNION ALL ".join(f"SELECT {', '.join(RAW_COLUMNS)} FROM {source}" for source in ("{0}", "{1}")),
+    (RAW_BATCHES, ROLLED_EVENTS),
 )
+
+# In the two ledgers a batch has a ``part`` of its own until it is rolled up, and then shares this one.
+ROLLED_UP = "_rolled_up"
 PROCESSED_OBJECTS = Table(
     "raw",
     "processed_objects",
@@ -65,27 +104,25 @@ PROCESSED_OBJECTS = Table(
         **typed("string", "storage", "object_key"),
         **typed("timestamp_ntz", "modified_at", "processed_at"),
         **typed("bigint", "events", "rows_inserted"),
-        "batch_id": "string",
+        **typed("string", "batch_id", "part"),
     },
     key=("storage", "object_key"),
-    partitioned_by=("batch_id",),
+    partitioned_by=("part",),
 )
-# One row for each log in each read of a topic.
+# One row for each partition in each read of a topic. The bookmark tells the broker where to go on.
 TOPIC_PROGRESS = Table(
     "raw",
     "topic_progress",
     {
         **typed("string", "batch_id", "consumer", "topic", "read_id"),
-        **typed("bigint", "partition_no", "messages", "next_offset"),
+        **typed("bigint", "batch_no", "partition_no", "messages", "next_offset"),
+        "bookmark": "struct<log: bigint, position: bigint>",
+        "part": "string",
     },
     key=("batch_id", "read_id", "partition_no"),
-    partitioned_by=("batch_id",),
+    partitioned_by=("part",),
 )
-LANDED_TABLES = Table("raw", "landed_tables", {"batch_id": "string"})
-
-
-def _run_log(layer: str, name: str) -> Table:
-    return Table(layer, name, {"run_no": "int"}, key=("run_no",))
+NAMED_BATCHES = Table("raw", "named_batches", {"batch_id": "string"})
 
 
 def _detail_table(entity: Entity) -> Table:
@@ -96,18 +133,29 @@ def _detail_table(entity: Entity) -> Table:
 
 
 DETAIL = {entity: _detail_table(entity) for entity in ENTITIES}
-# Orphans, with the reference that they lack and the run that first saw them.
-WAITING_EVENTS = Table(
+# Orphans, with the reference that they lack, a hash of their key and the run that first saw them.
+WAITING_EVENTS = _waiting_list(
     "dds",
     "waiting_events",
-    {**typed("string", "entity_type", "bad_field"), **EVENT_COLUMNS, **LINEAGE, "run_no": "int"},
+    {
+        **typed("string", "entity_type", "status", "bad_field", "event_json"),
+        **EVENT_COLUMNS,
+        **LINEAGE,
+        "key_hash": "bigint",
+        "run_no": "int",
+    },
 )
-QUARANTINE = Table(
+REJECTED_EVENTS = Table(
     "dds",
-    "quarantine",
+    "rejected_events",
     {**typed("string", "entity_type", "status", "bad_field", "event_json"), **LINEAGE, "run_no": "int"},
     key=("entity_type", *ARRIVAL),
-    partitioned_by=("status",),
+)
+QUARANTINE = View(
+    "dds",
+    "quarantine",
+    " UNION ALL ".join(f"SELECT {', '.join(REJECTED_EVENTS.columns)} FROM {source}" for source in ("{0}", "{1}")),
+    (REJECTED_EVENTS, WAITING_EVENTS),
 )
 LOAD_REPORTS = Table(
     "dds",
@@ -135,26 +183,26 @@ VERTEX_COLUMNS = {
     "created_at": "timestamp_ntz",
 }
 EDGE_COLUMNS = {**typed("string", "rel", "src_label", "src", "dst_label", "dst", "reaction"), "ts": "timestamp_ntz"}
+# A vertex's ``shard`` is the start of the range of keys that it lies in; see ``graph.shards``.
 VERTICES = Table(
     "graph",
     "vertices",
-    {**VERTEX_COLUMNS, "shard": "int"},
+    {**VERTEX_COLUMNS, "shard": "string"},
     key=("label", "vertex_id", "second_id"),
     partitioned_by=("label", "shard"),
-    sharded=True,
 )
 # An edge's ``part`` is the month of its time, or a shard if it has none.
 EDGES = Table(
     "graph",
     "edges",
     {**EDGE_COLUMNS, **typed("int", "offered_run", "added_run", "part")},
+    key=tuple(EDGE_COLUMNS),
     partitioned_by=("rel", "part"),
     sharded=True,
 )
 # Edges that lack a vertex: one of their ends, or the third that a comment's edges also need.
-WAITING_EDGES = Table(
-    "graph", "waiting_edges", {**EDGE_COLUMNS, **typed("string", "also_label", "also"), "offered_run": "int"}
-)
+OFFERED_EDGE_COLUMNS = {**EDGE_COLUMNS, **typed("string", "also_label", "also")}
+WAITING_EDGES = _waiting_list("graph", "waiting_edges", {**OFFERED_EDGE_COLUMNS, "offered_run": "int"})
 SYNCED_RUNS = _run_log("graph", "synced_runs")
 
 
@@ -183,10 +231,21 @@ USER_CENTRALITY = daily_mart(
 MARTS = (PLATFORM_STATS, COMMUNITY_STATS, GRAPH_STATS, USER_CENTRALITY)
 RESTATED_RUNS = _run_log("data_mart", "restated_runs")
 
+# Per layer, Bloom filters of the keys in its tables' files. They can always be made again, so no backup holds them.
+KEY_FILTERS = {
+    layer: Table(layer, "key_filters", {"table_name": "string", "file_id": "bigint", "bits": "binary"})
+    for layer in ("raw", "dds", "graph")
+}
+
 CORE_TABLES = (
-    *(RAW_EVENTS, PROCESSED_OBJECTS, TOPIC_PROGRESS, LANDED_TABLES),
-    *DETAIL.values(),
-    *(WAITING_EVENTS, QUARANTINE, LOAD_REPORTS, LOADED_BATCHES, LOADED_RUNS, DELETED_KEYS, PROPAGATED_DELETIONS),
-    *(VERTICES, EDGES, WAITING_EDGES, SYNCED_RUNS),
+    *(RAW_BATCHES, RAW_DAYS, PROCESSED_OBJECTS, TOPIC_PROGRESS, NAMED_BATCHES),
+    *(*DETAIL.values(), *WAITING_EVENTS.sources, REJECTED_EVENTS),
+    *(LOAD_REPORTS, LOADED_BATCHES, LOADED_RUNS, DELETED_KEYS, PROPAGATED_DELETIONS),
+    *(VERTICES, EDGES, *WAITING_EDGES.sources, SYNCED_RUNS),
     *(*MARTS, RESTATED_RUNS),
 )
+RAW_ENTITIES = tuple(
+    View("raw", entity.table, f"SELECT * FROM {{0}} WHERE entity_type = '{entity.name}'", (RAW_EVENTS,))
+    for entity in ENTITIES
+)
+CORE_VIEWS = (RAW_EVENTS, *RAW_ENTITIES, WAITING_EVENTS, QUARANTINE, WAITING_EDGES)

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+import uuid
+from collections.abc import Iterable
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from io import StringIO
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -123,6 +126,22 @@ def data_files(warehouse: Warehouse, table: Table) -> set[Path]:
     return set(Path(warehouse.root.path.removeprefix("file:"), table.layer, table.name).rglob("*.parquet"))
 
 
+def files_read(rows: DataFrame) -> set[Path]:
+    """The files that the rows of a scan come from."""
+    return {Path(unquote(urlparse(name).path)) for (name,) in rows.selectExpr("input_file_name()").distinct().collect()}
+
+
+def spoil(files: Iterable[Path]) -> None:
+    """Give files a made-up content, on which any job that opens one fails."""
+    for path in files:
+        path.write_bytes(b"not Parquet")
+
+
+def with_fresh_catalog(warehouse: Warehouse) -> Warehouse:
+    """The warehouse as another application would find it."""
+    return Warehouse(warehouse.spark, warehouse.root.path, f"other_{uuid.uuid4().hex}")
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 
