@@ -28,7 +28,7 @@ def route_messages(messages: DataFrame) -> DataFrame:
     texts = messages.withColumn("event_json", F.expr("try_validate_utf8(payload)")).drop("payload")
     values = texts.withColumn("value", F.expr(f"explode({sole_value('event_json')})"))
     typed = values.withColumn("entity_type", F.expr(event_type("value")))
-    return _delivered_events(typed, f"{BY_TOPIC}, sent_at, topic, partition_no, offset_no")
+    return _delivered_events(typed, f"{BY_TOPIC}, sent_at, topic, partition_no, offset_no, NULL")
 
 
 def split_files(files: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def route_file_items(files: DataFrame, first_position: str = "0") -> DataFrame:
     """
     items = files.selectExpr("object_key", f"{first_position} AS first", "posexplode_outer(items) AS (index, item)")
     items = items.selectExpr("object_key", "first + index AS position", "item.*")
-    return _delivered_events(items, f"{BY_FILE}, NULL, object_key, NULL, position")
+    return _delivered_events(items, f"{BY_FILE}, NULL, object_key, NULL, position, NULL")
 
 
 def parse_events(events: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def _delivered_events(values: DataFrame, delivery_fields: str) -> DataFrame:
     return values.where("entity_type IS NOT NULL").withColumns(
         {
             "raw_id": F.expr("CAST(NULL AS bigint)"),
-            "delivery": F.expr(f"CAST(struct({delivery_fields}) AS {DELIVERY})"),
+            "delivery": F.expr(f"CAST(struct(NULL, {delivery_fields}) AS {DELIVERY})"),
             "loaded_at": utc_now(),
         }
     )

@@ -3,28 +3,24 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithmart.functions.measures import totals
-from kithmart.functions.times import DateLike, before
-from kithmart.ingest.landing import (
-    MESSAGES_PER_CORE,
-    drain_topics,
-    ingest_file_stream,
-    ingest_files,
-    run_totals,
-    topic_writes,
-)
+from kithmart.functions.times import DateLike, before, stretches
+from kithmart.ingest.landing import ingest_announced, ingest_file_stream, ingest_files, ingest_folder, run_totals
 from kithmart.ingest.outbound import FILE_ENTITIES, export_batches, publish_events
 from kithmart.ingest.parsing import parse_events, route_messages, split_files
-from kithmart.operators.combine import listed, union_all
+from kithmart.ingest.topics import MESSAGES_PER_CORE, drain_topics, topic_writes
+from kithmart.operators.combine import listed, lookup, union_all
 from kithmart.operators.lineage import materialize, spread
-from kithmart.periods import SECOND_TRANSPORT_WEEK
+from kithmart.periods import ARCHIVED_UNTIL, SECOND_TRANSPORT_WEEK
 from kithmart.session import scratch_folder
-from kithmart.sources.brokers import SEGMENT_SIZE, FolderBroker
+from kithmart.sources.brokers import FolderBroker
 from kithmart.sources.buckets import latest_states, read_bucket
+from kithmart.sources.connections import configured_store
 from kithmart.sources.inbox import two_deliveries
 from kithmart.sources.tables import SourceTables
 from kithmart.warehouse.catalog import Warehouse
@@ -72,8 +68,7 @@ def export_daily_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_topics_to_raw(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
     """Drain the recorded topics and return the raw layer, each event with the position of its message."""
-    warehouse = Warehouse.temporary(spark)
-    broker = FolderBroker.temporary(spark, min(batch_size or SEGMENT_SIZE, SEGMENT_SIZE))
+    warehouse, broker = Warehouse.temporary(spark), FolderBroker.temporary(spark)
     broker.replay(SourceTables(spark, data_dir).messages())
     drain_topics(warehouse, broker, batch_size=batch_size)
     return warehouse.read(RAW_EVENTS).selectExpr(*MESSAGE_POSITION, "entity_type", "event_json")
@@ -81,8 +76,7 @@ def ingest_topics_to_raw(spark: SparkSession, data_dir: str, batch_size: int | N
 
 def drain_topics_separately(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the drains of ``TOPIC_SCHEDULE`` under one consumer, and report what each took from each of its topics."""
-    warehouse = Warehouse.temporary(spark)
-    broker = FolderBroker.temporary(spark, min(batch_size for _, batch_size in TOPIC_SCHEDULE))
+    warehouse, broker = Warehouse.temporary(spark), FolderBroker.temporary(spark)
     broker.replay(SourceTables(spark, data_dir).messages())
     held, taken, written = broker.topics(), [], []
     for drain_no, (topics, batch_size) in enumerate(TOPIC_SCHEDULE, start=1):
@@ -157,3 +151,47 @@ def stream_new_files(spark: SparkSession, data_dir: str, restart_at: DateLike =
     for streams in two_deliveries({"files": spread(sightings)}, before("modified_at", restart_at)):
         ingest_file_stream(warehouse, streams["files"])
     return warehouse.read(PROCESSED_OBJECTS).select("object_key", "modified_at", "events", "rows_inserted")
+
+
+def transfer_through_object_stores(
+    spark: SparkSession, data_dir: str, archived_until: datetime = ARCHIVED_UNTIL
+) -> DataFrame:
+    """Export older rows to one store and newer ones to another with the same bucket name, and ingest them again.
+
+    Folders stand in for the two services. The archive is ingested twice. Returns each landed event with its store.
+    """
+    warehouse, landed = Warehouse.temporary(spark), SourceTables(spark, data_dir).landed_layer(*FILE_ENTITIES)
+    archive, live = (
+        configured_store(spark, name, {"endpoint": scratch_folder(spark, name).uri, "bucket": "events"}.get)
+        for name in ("archive", "live")
+    )
+    for store, is_sent in zip((archive, live), stretches("loaded_at", [archived_until])):
+        export_batches({entity: rows.where(is_sent) for entity, rows in landed.items()}, store)
+    for store in (archive, live, archive):
+        ingest_folder(warehouse, store)
+    fields = ("community_id", "title", "user_id", "post_id", "media_id", "media_type", "url", "attached_to_post")
+    events = warehouse.read(RAW_EVENTS).selectExpr("*", "from_json(event_json, 'map<string, string>') AS event")
+    return events.selectExpr(
+        "delivery.storage",
+        "to_date(split_part(delivery.origin, '_', 2)) AS batch_date",
+        "entity_type",
+        "CAST(coalesce(event.created_at, event.joined_at) AS timestamp_ntz) AS event_time",
+        *[f"event.{name} AS {name}" for name in fields],
+    )
+
+
+def ingest_announced_files(spark: SparkSession, data_dir: str, announcing_from: datetime = ARCHIVED_UNTIL) -> DataFrame:
+    """Ingest a store whose producer began to announce its files on the way: follow the manifests, then reconcile.
+
+    Returns the events per day and type, by whether a manifest or only the full listing found their file.
+    """
+    warehouse, landed = Warehouse.temporary(spark), SourceTables(spark, data_dir).landed_layer(*FILE_ENTITIES)
+    store, manifests = (scratch_folder(spark, name).path for name in ("bucket", "manifests"))
+    for announced_in, is_sent in zip((None, manifests), stretches("loaded_at", [announcing_from])):
+        export_batches({entity: rows.where(is_sent) for entity, rows in landed.items()}, store, manifests=announced_in)
+    ingest_announced(warehouse, store, manifests)
+    report = ingest_folder(warehouse, store)
+    events = lookup(warehouse.read(RAW_EVENTS).withColumn("object_key", F.col("delivery.origin")), report, "object_key")
+    found_by = F.expr("IF(status = 'skipped', 'manifest', 'listing') AS found_by")
+    batch_date = F.expr("to_date(split_part(object_key, '_', 2)) AS batch_date")
+    return events.groupBy(found_by, batch_date, "entity_type").agg(F.expr("count(*) AS events"))

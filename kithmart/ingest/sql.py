@@ -63,3 +63,20 @@ WITH {FILE_STATES}
 SELECT object_key, modified_at, events, rows_inserted FROM file_states WHERE events > 0
 QUALIFY modified_at = min(modified_at) OVER (PARTITION BY object_key)
 """
+
+_SENT_AS_FILES = " UNION ALL BY NAME ".join(
+    f"SELECT '{SHAPES[table].event_type}' AS entity_type, loaded_at < '2024-09-16 12:00' AS is_old, * FROM raw_{table}"
+    for table in ("communities", "group_members", "media", "pinned_posts")
+)
+
+TRANSFER_THROUGH_OBJECT_STORES_SQL = f"""
+SELECT if(is_old, 'archive', 'live') AS storage, loaded_at::DATE AS batch_date, entity_type,
+    coalesce(created_at, joined_at) AS event_time,
+    community_id, title, user_id, post_id, media_id, media_type, url, attached_to_post
+FROM ({_SENT_AS_FILES})
+"""
+
+INGEST_ANNOUNCED_FILES_SQL = f"""
+SELECT if(is_old, 'listing', 'manifest') AS found_by, loaded_at::DATE AS batch_date, entity_type, count(*) AS events
+FROM ({_SENT_AS_FILES}) GROUP BY ALL
+"""

@@ -18,3 +18,10 @@ SECOND_TRANSPORT_WEEK = date(2024, 10, 8)
 # The midnights that end the first two of three recurring runs, and the times of three nightly backups.
 RUN_ENDS = (date(2024, 9, 16), date(2024, 9, 17))
 BACKUP_TIMES = (datetime(2024, 9, 22, 2), datetime(2024, 9, 23, 2), datetime(2024, 9, 30, 2))
+# The midnights that end the first three of four turns of scheduled and streamed loads.
+TURN_ENDS = (date(2024, 9, 16), date(2024, 9, 17), date(2024, 9, 24))
+# The midnights at which a warehouse was last backed up and at which it was lost.
+LAST_BACKUP, LOSS = date(2024, 10, 8), date(2024, 10, 11)
+# Rows loaded before this go to the archive, and messages sent before that are loaded by the first roll-up.
+ARCHIVED_UNTIL = datetime(2024, 9, 16, 12)
+FIRST_ROLL_UP = datetime(2024, 10, 8, 12)

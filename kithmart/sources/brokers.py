@@ -1,15 +1,23 @@
 """Where topics live: a Kafka cluster, or a folder that stands in for one.
 
-Both take messages as ``topic``, ``raw_id`` and a binary ``payload``, and stream one topic at a time in
-``MESSAGE_SCHEMA``. A step of that stream holds at most ``batches`` times ``batch_size`` messages. They are fetched in
-reads of at most ``batch_size``, which the extra column ``read_id`` tells apart.
+Both take messages as ``topic``, ``raw_id`` and a binary ``payload``, and keep each topic in numbered logs that are only
+appended to. They tell a consumer's backlog as spans of positions, and read spans of any topics in one scan. A read has
+the columns of ``MESSAGE_SCHEMA``, each message's ``log`` and ``position``, and a ``read_id`` that at most
+``batch_size`` messages of a topic share.
 """
 
 from __future__ import annotations
 
+import json
 import time
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import groupby
+from operator import attrgetter, or_
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,19 +25,38 @@ from pyspark.sql import functions as F
 
 from kithmart.entities import TOPICS
 from kithmart.functions.times import as_utc, utc_now
+from kithmart.operators.lineage import materialize
 from kithmart.session import scratch_folder
 from kithmart.sources.files import Folder
 from kithmart.sources.tables import MESSAGE_SCHEMA
 
-SEGMENT_SCHEMA = f"{MESSAGE_SCHEMA}, log string"
+SEGMENT_SCHEMA = f"{MESSAGE_SCHEMA}, log bigint, position bigint"
 SEGMENT_SIZE = 50_000
+# A segment is fetched in Parquet row groups of so many messages, and only those that a span touches.
+FETCH_SIZE = 1000
 # The folder name that Spark gives to an empty partition value.
 NO_NAME = "__HIVE_DEFAULT_PARTITION__"
 
+# For a topic and one of its logs, the first position that has not been consumed.
+Bookmarks = Mapping[tuple[str, int], int]
+
+
+class Span(NamedTuple):
+    """The positions from ``first`` to just before ``end`` in one log, and the segment that holds them, if any."""
+
+    topic: str
+    log: int
+    first: int
+    end: int
+    segment: str | None = None
+
 
 @dataclass(frozen=True)
 class KafkaBroker:
-    """A Kafka cluster. The session needs Spark's Kafka connector, to which ``options`` are passed on."""
+    """A Kafka cluster, whose logs are its partitions and whose positions are their offsets.
+
+    The session needs Spark's Kafka connector, to which ``options`` are passed on.
+    """
 
     spark: SparkSession
     bootstrap_servers: str
@@ -38,17 +65,30 @@ class KafkaBroker:
     def topics(self) -> list[str]:
         return list(TOPICS)
 
-    def subscribe(self, topic: str, batch_size: int, batches: int = 1) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(
-            subscribe=topic,
-            startingOffsets="earliest",
-            maxOffsetsPerTrigger=batch_size * batches,
-            maxRecordsPerPartition=batch_size,
-            # Lets several tasks share one busy log.
-            minPartitions=self.spark.sparkContext.defaultParallelism,
-        )
-        messages = from_kafka_records(reader.options(**self._connection).load())
-        return messages.withColumn("read_id", F.spark_partition_id().cast("string"))
+    def backlog(self, topics: Sequence[str], bookmarks: Bookmarks) -> list[Span]:
+        spans = [log._replace(first=bookmarks.get((log.topic, log.log), log.first)) for log in self.extents(topics)]
+        return [span for span in spans if span.first < span.end]
+
+    def extents(self, topics: Sequence[str]) -> list[Span]:
+        """The offsets that each partition holds now. Only the client under the connector can tell them."""
+        kafka, settings = self.spark._jvm.org.apache.kafka, self.spark._jvm.java.util.Properties()
+        for name, value in self._connection.items():
+            if name.startswith("kafka."):
+                settings.setProperty(name.removeprefix("kafka."), value)
+        as_bytes = kafka.common.serialization.ByteArrayDeserializer()
+        with closing(kafka.clients.consumer.KafkaConsumer(settings, as_bytes, as_bytes)) as client:
+            known = [partition for topic in topics for partition in client.partitionsFor(topic)]
+            logs = [kafka.common.TopicPartition(one.topic(), one.partition()) for one in known]
+            firsts, ends = client.beginningOffsets(logs), client.endOffsets(logs)
+            return [Span(log.topic(), log.partition(), firsts[log], ends[log]) for log in logs]
+
+    def read(self, spans: Sequence[Span], batch_size: int) -> DataFrame:
+        """The messages are stored, since a broker cannot serve offsets without their payloads a second time."""
+        # The minimum lets several tasks share one busy log.
+        sizes = {"maxRecordsPerPartition": batch_size, "minPartitions": self.spark.sparkContext.defaultParallelism}
+        records = self.spark.read.format("kafka").options(**kafka_ranges(spans), **sizes, **self._connection).load()
+        places = ("partition_no AS log", "offset_no AS position", "string(spark_partition_id()) AS read_id")
+        return materialize(from_kafka_records(records).selectExpr("*", *places))
 
     def publish(self, messages: DataFrame) -> None:
         to_kafka_records(messages).write.format("kafka").options(**self._connection).save()
@@ -60,54 +100,95 @@ class KafkaBroker:
 
 @dataclass(frozen=True)
 class FolderBroker:
-    """A folder per topic, holding Parquet segments of at most ``segment_size`` messages."""
+    """A folder in which every delivery is the next log, with Parquet segments of each topic.
+
+    A message's position is its place in the delivery, so progress does not depend on how its recorded offset compares
+    with earlier ones. The folder takes one publisher at a time.
+    """
 
     spark: SparkSession
     path: str
     segment_size: int = SEGMENT_SIZE
 
     @classmethod
-    def temporary(cls, spark: SparkSession, segment_size: int = SEGMENT_SIZE) -> FolderBroker:
-        return cls(spark, scratch_folder(spark, "topics").path, segment_size)
+    def temporary(cls, spark: SparkSession) -> FolderBroker:
+        return cls(spark, scratch_folder(spark, "topics").path)
 
     def topics(self) -> list[str]:
-        return list(self._logs())
-
-    def subscribe(self, topic: str, batch_size: int, batches: int = 1) -> DataFrame | None:
-        """None if the topic has no messages yet. A segment is read whole, so a smaller batch size is refused."""
-        if batch_size < self.segment_size:
-            raise ValueError(f"Segments of {self.segment_size} messages cannot be read in batches of {batch_size}.")
-        if not (log := self._logs().get(topic)):
-            return None
-        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", "36500d")
-        segments = reader.option("maxFilesPerTrigger", batch_size // self.segment_size * batches).parquet(log.path)
-        too_large = f"raise_error('A segment holds more than {self.segment_size} messages.')"
-        read_id = f"IF(_metadata.row_index < {self.segment_size}, _metadata.file_name, {too_large})"
-        return segments.withColumn("read_id", F.expr(read_id))
+        return sorted({topic for topic, _ in self._logs()})
+
+    def backlog(self, topics: Sequence[str], bookmarks: Bookmarks) -> list[Span]:
+        """One span per segment. A topic's logs are consumed in order, so those before its last bookmark stay shut."""
+        current = {topic: 0 for topic in topics} | dict(sorted(bookmarks))
+        held = self._logs()
+        logs = {(topic, log): held[topic, log] for topic, log in held if topic in topics and log >= current[topic]}
+        if not logs:
+            return []
+        segments = self._segments(logs.values()).groupBy("topic", "log", "_metadata.file_name")
+        spans = [
+            Span(topic, log, max(first, bookmarks.get((topic, log), 0)), last + 1, f"{logs[topic, log]}/{name}")
+            for topic, log, name, first, last in segments.agg(F.min("position"), F.max("position")).collect()
+        ]
+        return [span for span in spans if span.first < span.end]
+
+    def read(self, spans: Sequence[Span], batch_size: int) -> DataFrame:
+        """The spans of each topic must follow each other."""
+        wanted, starts = [], []
+        for first, last in _ends_by_topic(spans):
+            from_first = f"log > {first.log} OR log = {first.log} AND position >= {first.first}L"
+            up_to_last = f"log < {last.log} OR log = {last.log} AND position < {last.end}L"
+            of_topic = F.col("topic") == first.topic
+            wanted.append(of_topic & F.expr(f"({from_first}) AND ({up_to_last})"))
+            starts.append(F.when(of_topic, first.first % batch_size - batch_size))
+        messages = self._segments(span.segment for span in spans).where(reduce(or_, wanted))
+        read_id = F.expr(f"log || ':' || ((position - start) DIV {batch_size})")
+        return messages.withColumn("start", F.coalesce(*starts)).withColumn("read_id", read_id).drop("start")
 
     def publish(self, messages: DataFrame) -> None:
-        """Open a new log in each topic, in which a message's offset is its ``raw_id``."""
+        """Open a new partition in each topic, in which a message's offset is its ``raw_id``."""
         positions = {"partition_no": F.lit(time.time_ns()), "offset_no": F.col("raw_id"), "sent_at": utc_now()}
         self.replay(messages.withColumns(positions))
 
     def replay(self, messages: DataFrame) -> None:
-        """Add recorded messages under the positions and times that they already have."""
-        segments = messages.selectExpr("topic", "partition_no", "offset_no", "sent_at", "payload", "topic AS log")
-        writer = segments.write.mode("append").option("maxRecordsPerFile", self.segment_size)
-        writer.partitionBy("log").parquet(self.path)
+        """Add recorded messages under the offsets and times that they already have. They appear all at once."""
+        folder, draft = Folder(self.spark, self.path), f"_{uuid.uuid4().hex}"
+        log = 1 + max(map(int, folder.glob("[0-9]*")), default=0)
+        ordered = messages.selectExpr("topic", "partition_no", "offset_no", "sent_at", "payload", "topic AS name")
+        ordered = ordered.sortWithinPartitions("name", "partition_no", "offset_no")
+        placed = ordered.selectExpr("*", f"{log}L AS log", "monotonically_increasing_id() AS position")
+        sizes = {"maxRecordsPerFile": self.segment_size, "parquet.block.row.count.limit": FETCH_SIZE}
+        writer = placed.sortWithinPartitions("name", "position").write.options(**sizes)
+        writer.partitionBy("name").parquet((folder / draft).path)
+        folder.rename(draft, str(log))
 
     def messages(self) -> DataFrame:
-        return self.spark.read.schema(SEGMENT_SCHEMA).parquet(self.path).drop("log")
+        return self._segments(self._logs().values()).drop("log", "position")
 
-    def _logs(self) -> dict[str, Folder]:
-        folder = Folder(self.spark, self.path)
-        logs = {unquote(name.removeprefix("log=")): folder / name for name in folder.glob("log=*")}
-        return {"" if topic == NO_NAME else topic: log for topic, log in logs.items()}
+    def _segments(self, paths) -> DataFrame:
+        return self.spark.read.schema(SEGMENT_SCHEMA).parquet(*paths)
+
+    def _logs(self) -> dict[tuple[str, int], str]:
+        """The folder of each topic's part of each log."""
+        found = {}
+        for path in Folder(self.spark, self.path).glob("[0-9]*/name=*"):
+            log, _, name = path.partition("/name=")
+            found["" if name == NO_NAME else unquote(name), int(log)] = f"{self.path}/{path}"
+        return found
 
 
 Broker = KafkaBroker | FolderBroker
 
 
+def kafka_ranges(spans: Sequence[Span]) -> dict[str, str]:
+    """The options by which the Kafka connector reads exactly these spans, at most one of each partition."""
+    starts, ends = {}, {}
+    for span in spans:
+        starts.setdefault(span.topic, {})[span.log] = span.first
+        ends.setdefault(span.topic, {})[span.log] = span.end
+    assigned = {topic: list(logs) for topic, logs in starts.items()}
+    return {"assign": json.dumps(assigned), "startingOffsets": json.dumps(starts), "endingOffsets": json.dumps(ends)}
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     return records.select(
         "topic",
@@ -121,3 +202,9 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Records have no key, so the producer spreads them evenly over a topic's partitions."""
     return messages.selectExpr("topic", "payload AS value")
+
+
+def _ends_by_topic(spans: Sequence[Span]) -> Iterator[tuple[Span, Span]]:
+    for _, group in groupby(sorted(spans), attrgetter("topic")):
+        own = list(group)
+        yield own[0], own[-1]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kithmart.entities import ACTIVITY, ENTITIES, POST
 from kithmart.functions.times import month_key
-from kithmart.ingest.landing import land_tables
+from kithmart.ingest.batches import land_tables
 from kithmart.marts.activity import activity_of
 from kithmart.sources.databases import Database, ExternalTable
 from kithmart.sources.tables import SourceTables

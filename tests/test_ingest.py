@@ -6,19 +6,22 @@ import re
 import time
 from collections import Counter
 from datetime import datetime, timezone
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from kithmart.entities import ENTITIES, EVENT_TYPES, TOPICS
 from kithmart.ingest import queries
-from kithmart.ingest.landing import drain_topics, ingest_folder, run_totals, topic_progress, topic_writes, watch_folder
+from kithmart.ingest.landing import ingest_folder, run_totals, watch_folder
 from kithmart.ingest.outbound import FILE_ENTITIES, export_batches
+from kithmart.ingest.topics import drain_topics, follow_topics, plan_writes, topic_progress, topic_writes
+from kithmart.session import together
 from kithmart.sources import buckets
-from kithmart.sources.brokers import FolderBroker, from_kafka_records, to_kafka_records
+from kithmart.sources.brokers import FolderBroker, KafkaBroker, Span, from_kafka_records, kafka_ranges, to_kafka_records
 from kithmart.sources.buckets import read_bucket
 from kithmart.sources.tables import MESSAGE_SCHEMA, SourceTables
-from kithmart.warehouse.tables import PROCESSED_OBJECTS, RAW_EVENTS, TOPIC_PROGRESS
+from kithmart.warehouse.tables import PROCESSED_OBJECTS, RAW_BATCHES, RAW_EVENTS, TOPIC_PROGRESS
 from tests.support import Stop, at, data_files, frame, read_table, rows_of, stop_before_writing
 
 EVENT = b'{"type": "user"}'
@@ -105,23 +108,53 @@ def test_topics_drained_one_by_one_in_bounded_batches_equal_a_full_drain(warehou
     assert rows_of(topic_writes(warehouse, "raw").drop("batch_id")) == [("likes", 1, 1, 1), ("users", 5, 2, 4)]
 
 
-def test_many_topics_replay_their_last_write_at_once(spark, warehouse, tmp_path):
-    def stop(topic):
-        raise Stop("stopped on purpose")
+def test_a_write_of_many_topics_is_replayed_in_any_other_grouping(spark, warehouse, tmp_path):
+    def stop(spans):
+        assert {span.topic for span in spans} == set(TOPICS)
+        raise Stop
 
     broker = FolderBroker(spark, str(tmp_path / "topics"))
     broker.replay(frame(spark, [(topic, 0, 1, at("10-01"), EVENT) for topic in TOPICS], MESSAGE_SCHEMA))
-    with pytest.raises(StreamingQueryException, match="on purpose"):
+    with pytest.raises(Stop):
         drain_topics(warehouse, broker, after_write=stop)
-    drain_topics(warehouse, broker)
+    together(spark, *[partial(drain_topics, warehouse, broker, topics) for topics in (TOPICS[:3], TOPICS[3:])])
     assert rows_of(topic_progress(warehouse)) == [(topic, 0, 1, 1, 0, 2) for topic in sorted(TOPICS)]
 
 
-def test_a_batch_size_that_cannot_be_kept_is_refused(spark, warehouse, broker):
-    with pytest.raises(ValueError, match="batches of 1"):
-        drain_topics(warehouse, broker, batch_size=1)
-    with pytest.raises(StreamingQueryException, match="more than 1 messages"):
-        drain_topics(warehouse, FolderBroker(spark, broker.path, segment_size=1), ["users"], batch_size=1)
+def test_small_batches_are_cut_from_large_segments(spark, warehouse, tmp_path):
+    broker = FolderBroker(spark, str(tmp_path / "topics"))
+    for offsets in (spark.range(1000, 5500, 1, 1), spark.range(0, 1000, 1, 1)):
+        place = ("'likes' AS topic", "0L AS partition_no", "id AS offset_no", "localtimestamp() AS sent_at")
+        broker.replay(offsets.selectExpr(*place, f"X'{EVENT.hex()}' AS payload"))
+    (segment,) = (tmp_path / "topics/1").rglob("*.parquet")
+    assert pq.ParquetFile(segment).num_row_groups == 5
+    drain_topics(warehouse, broker, batch_size=2000)
+    assert rows_of(topic_writes(warehouse), "messages") == [(1500,), (2000,), (2000,)]
+    assert rows_of(warehouse.read(RAW_EVENTS), "delivery.position") == [(offset,) for offset in range(5500)]
+
+
+def test_followed_topics_land_what_is_published_later(spark, warehouse, broker):
+    query, deadline = follow_topics(warehouse, broker, "1 second"), time.monotonic() + 300
+    try:
+        broker.replay(frame(spark, [("new", 0, 1, at("10-02"), EVENT)], MESSAGE_SCHEMA))
+        while len(warehouse.partitions(TOPIC_PROGRESS)) < 3:
+            assert not query.awaitTermination(1) and time.monotonic() < deadline
+    finally:
+        query.stop()
+    assert warehouse.read(RAW_EVENTS).count() == 6
+
+
+def test_kafka_is_read_in_bounded_ranges_from_the_recorded_offsets(spark, monkeypatch):
+    extents = [Span("likes", 0, 0, 9), Span("likes", 1, 4, 7), Span("users", 0, 0, 2), Span("users", 1, 0, 1)]
+    monkeypatch.setattr(KafkaBroker, "extents", lambda broker, topics: extents)
+    backlog = KafkaBroker(spark, "unused").backlog(["likes", "users"], {("likes", 0): 6, ("users", 0): 2})
+    first, second = ([json.loads(value) for value in kafka_ranges(spans).values()] for spans in plan_writes(backlog, 4))
+    assert first == [
+        {"likes": [0, 1], "users": [1]},
+        {"likes": {"0": 6, "1": 4}, "users": {"1": 0}},
+        {"likes": {"0": 9, "1": 5}, "users": {"1": 1}},
+    ]
+    assert second == [{"likes": [1]}, {"likes": {"1": 5}}, {"likes": {"1": 7}}]
 
 
 def test_topics_of_any_name_are_drained(spark, warehouse, tmp_path):
@@ -139,7 +172,8 @@ def test_the_schedule_takes_every_topic_once(spark, small_data):
     expected = [(heavy.get(topic, 5), topic, sent[topic], events[topic]) for topic in sent]
     rows = rows_of(queries.drain_topics_separately(spark, small_data))
     assert [row[:4] for row in rows] == sorted(expected + [(6, topic, 0, 0) for topic in sent])
-    assert all(bool(count) <= largest <= min(count, 1000) for _, _, count, _, largest in rows)
+    for _, topic, count, _, largest in rows:
+        assert bool(count) <= largest <= min(count, 2000 if topic in heavy else 1000)
 
 
 def test_a_replayed_batch_lands_once_and_an_idle_run_writes_nothing(warehouse, broker):
@@ -147,9 +181,9 @@ def test_a_replayed_batch_lands_once_and_an_idle_run_writes_nothing(warehouse, b
         drain_topics(warehouse, broker)
     assert warehouse.read(RAW_EVENTS).count() == 5
     drain_topics(warehouse, broker)
-    files = data_files(warehouse, RAW_EVENTS)
+    files = data_files(warehouse, RAW_BATCHES)
     drain_topics(warehouse, broker)
-    assert data_files(warehouse, RAW_EVENTS) == files
+    assert files and data_files(warehouse, RAW_BATCHES) == files
     assert rows_of(topic_progress(warehouse)) == [("likes", 3, 1, 1, 0, 8), ("users", 0, 5, 4, 1, 41)]
 
 
