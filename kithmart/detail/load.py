@@ -14,13 +14,15 @@ from kithmart.operators.combine import listed, union_all
 from kithmart.operators.ranking import first_per_key
 from kithmart.session import in_parallel
 from kithmart.warehouse.catalog import Warehouse
-from kithmart.warehouse.tables import ARRIVAL, DELETED_KEYS, DETAIL, Table, with_lineage
+from kithmart.warehouse.key_filters import KeySieve
+from kithmart.warehouse.tables import ARRIVAL, DELETED_KEYS, DETAIL, WAITING_EVENTS, Table, with_lineage
+from kithmart.warehouse.waiting import WaitingList
 
 OK_STATUSES = ("inserted", "duplicate")
 ERROR_STATUSES = ("invalid", "check_failed", "orphan")
 
 
-def read_detail(warehouse: Warehouse, entities: Iterable[Entity] = ENTITIES) -> Layer:
+def read_detail(warehouse: Warehouse | KeySieve, entities: Iterable[Entity] = ENTITIES) -> Layer:
     def read(table: Table) -> DataFrame:
         # Spark sizes a partitioned table only under a partition filter, and without a size it shuffles even a tiny one.
         return warehouse.read(table).where("month_key IS NOT NULL") if table.partitioned_by else warehouse.read(table)
@@ -29,7 +31,13 @@ def read_detail(warehouse: Warehouse, entities: Iterable[Entity] = ENTITIES) ->
 
 
 def load_entity(warehouse: Warehouse, entity: Entity, rows: DataFrame, run_no: int = 1) -> None:
-    """Insert the first valid row with stored parents of every key that is still free."""
+    """Insert the first valid row with stored parents of every key that is still free.
+
+    This is the load in bulk, which keeps no orphans. It is refused once recurring loads have kept some, because those
+    would never learn of the parents that it brings.
+    """
+    if WaitingList(warehouse, WAITING_EVENTS).was_used():
+        raise ValueError("Orphans may be waiting in this warehouse. Land the rows and use load_new_batches.")
     table = DETAIL[entity]
     parents = read_detail(warehouse, entity.parents.values())
     admissible = with_known_parents(entity, valid_rows(entity, with_lineage(rows)), parents)

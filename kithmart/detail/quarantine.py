@@ -11,7 +11,7 @@ from kithmart.entities import Entity, Layer
 from kithmart.functions.events import encode_event
 from kithmart.operators.combine import absent_from, union_all
 from kithmart.warehouse.catalog import Warehouse
-from kithmart.warehouse.tables import LINEAGE, QUARANTINE
+from kithmart.warehouse.tables import LINEAGE, REJECTED_EVENTS
 
 
 def rejected_rows(entity: Entity, rows: DataFrame, accepted: Layer) -> DataFrame:
@@ -27,11 +27,11 @@ def rejected_rows(entity: Entity, rows: DataFrame, accepted: Layer) -> DataFrame
 
 
 def quarantine(warehouse: Warehouse, offered: Layer, accepted: Layer, run_no: int = 1) -> None:
-    """Add the rejected rows to the quarantine table, each delivery once.
+    """Add the rejected rows to the quarantine, each delivery once.
 
     ``accepted`` is the detail layer after the load; only its keys and arrival columns are read.
     """
     rejected = union_all(rejected_rows(entity, rows, accepted) for entity, rows in offered.items())
-    if warehouse.has_files(QUARANTINE):
-        rejected = absent_from(rejected, warehouse.read(QUARANTINE), QUARANTINE.key)
-    warehouse.append(QUARANTINE, rejected.withColumn("run_no", F.lit(run_no)).hint("rebalance"))
+    if warehouse.has_files(REJECTED_EVENTS):
+        rejected = absent_from(rejected, warehouse.read(REJECTED_EVENTS), REJECTED_EVENTS.key)
+    warehouse.append(REJECTED_EVENTS, rejected.withColumn("run_no", F.lit(run_no)).hint("rebalance"))

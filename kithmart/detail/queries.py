@@ -32,7 +32,7 @@ from kithmart.entities import (
 from kithmart.functions.times import DateLike, before, stretches
 from kithmart.ingest.parsing import route_messages
 from kithmart.operators.combine import listed, union_all
-from kithmart.operators.lineage import materialize, materialize_layer, spread
+from kithmart.operators.lineage import materialize_layer, spread
 from kithmart.periods import LAST_MONTH, RUN_ENDS
 from kithmart.session import together
 from kithmart.sources.inbox import two_deliveries
@@ -131,7 +131,7 @@ def stream_detail_load(spark: SparkSession, data_dir: str, restart_at: DateLike
     warehouse, entities = Warehouse.temporary(spark), with_ancestors(COMMENT)
     landed = SourceTables(spark, data_dir).landed_layer(*entities)
     for streams in two_deliveries(landed, before("loaded_at", restart_at)):
-        load_event_stream(warehouse, mix_entities(streams), entities)
+        load_event_stream(warehouse, mix_entities(streams))
     return _by_entity_id(read_detail(warehouse, entities), "raw_id")
 
 
@@ -139,7 +139,7 @@ def scheduled_detail_loads(spark: SparkSession, data_dir: str, run_ends: Sequenc
     """Run the recurring load as the raw layer grows, and report each run's OK and error counts per entity."""
     warehouse, events = Warehouse.temporary(spark), mix_entities(SourceTables(spark, data_dir).landed_layer())
     for run_no, is_new in enumerate(stretches("loaded_at", run_ends), start=1):
-        load_events(warehouse, materialize(events.where(is_new)), run_no)
+        load_events(warehouse, events.where(is_new), f"tables_{run_no}")
     return warehouse.read(LOAD_REPORTS)
 
 

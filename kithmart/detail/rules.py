@@ -78,7 +78,7 @@ def accepted_keys(landed: Layer) -> Layer:
 
 
 def with_status(entity: Entity, rows: DataFrame, stored: DataFrame, run_no: int | None = None) -> DataFrame:
-    """Add the ``status`` of each row that was offered to a load, given the table after that load.
+    """Add the ``status`` of each row that was offered to a load, and ``key_is_taken``, given the table afterwards.
 
     A valid row that neither holds its key nor came after the holder can only have lacked a parent, so parents need
     no second look. With ``run_no``, a key stored by an earlier run makes every valid row of it a duplicate.
@@ -93,7 +93,8 @@ def with_status(entity: Entity, rows: DataFrame, stored: DataFrame, run_no: int
         WHEN _from_earlier_run OR _holder < {arrival} THEN 'duplicate'
         WHEN _holder = {arrival} THEN 'inserted' ELSE 'orphan' END AS status"""
     rows = with_lineage(rows)
-    return lookup(rows.selectExpr("*", fault), holders, entity.key, "left").selectExpr(*rows.columns, status)
+    judged = lookup(rows.selectExpr("*", fault), holders, entity.key, "left")
+    return judged.selectExpr(*rows.columns, status, "_holder IS NOT NULL AS key_is_taken")
 
 
 def _keys_as(parent: Entity, parents: Layer, column: str) -> DataFrame:

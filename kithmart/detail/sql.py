@@ -11,7 +11,7 @@ from kithmart.sources.sql import (
     typed_views,
 )
 
-_TOPIC_ORDER = "sent_at, topic, partition_no, offset_no"
+TOPIC_ORDER = "sent_at, topic, partition_no, offset_no"
 
 
 def _accepted_rows(table: str) -> str:
@@ -44,7 +44,7 @@ FROM accepted_status_{table}
 LOAD_DETAIL_LAYER_SQL = f"WITH {ACCEPTED} {for_each_table(_STATUS_COUNTS)}"
 
 LOAD_DETAIL_FROM_JSON_SQL = f"""
-WITH {TOPIC_EVENTS}, {typed_views("topic_events")}, {load_views("typed", "loaded", _TOPIC_ORDER)}
+WITH {TOPIC_EVENTS}, {typed_views("topic_events")}, {load_views("typed", "loaded", TOPIC_ORDER)}
 {for_each_table("SELECT topic, partition_no, offset_no, entity_type, status FROM loaded_status_{table}")}
 """
 
@@ -62,12 +62,12 @@ FROM merged_{table}
 """
 MERGE_BACKLOG_INTO_DETAIL_SQL = f"""
 WITH {ACCEPTED}, {TOPIC_EVENTS}, {typed_views("topic_events")}, {_SECOND_LOAD},
-{load_views("offered", "merged", f"part, raw_id, {_TOPIC_ORDER}")}
+{load_views("offered", "merged", f"part, raw_id, {TOPIC_ORDER}")}
 {for_each_table(_MERGE_COUNTS)}
 """
 
 
-def _scheduled_run(run: int, visible: str) -> str:
+def scheduled_run(run: int, visible: str) -> str:
     """A run is a load of the rows stored so far, followed by every row that it sees."""
     offered = ",\n".join(
         f"offered{run}_{table} AS MATERIALIZED (SELECT 2 AS part, * FROM raw_{table} WHERE {visible}"
@@ -89,7 +89,7 @@ def _scheduled_counts(run: int, seen_earlier: str) -> str:
 
 _VISIBLE = ("false", "loaded_at < '2024-09-16'", "loaded_at < '2024-09-17'", "true")
 SCHEDULED_DETAIL_LOADS_SQL = f"""
-WITH {", ".join(_scheduled_run(run, _VISIBLE[run]) for run in (1, 2, 3))}
+WITH {", ".join(scheduled_run(run, _VISIBLE[run]) for run in (1, 2, 3))}
 {" UNION ALL ".join(_scheduled_counts(run, _VISIBLE[run - 1]) for run in (1, 2, 3))}
 """
 

@@ -4,7 +4,7 @@ from kithmart import Warehouse
 from kithmart.detail import queries
 from kithmart.detail.admission import admissions
 from kithmart.detail.deletion import delete_cascading, deletion_requests
-from kithmart.detail.incremental import known_parents, load_events, mix_entities
+from kithmart.detail.incremental import known_parents, load_events, load_report, mix_entities
 from kithmart.detail.load import load_audit, load_layer, load_statuses, read_detail
 from kithmart.detail.quarantine import quarantine
 from kithmart.entities import COMMENT, ENTITIES, POST, USER
@@ -43,14 +43,15 @@ def test_a_load_gives_every_row_its_status_and_survives_a_stop(warehouse, exampl
 
 
 def test_an_orphan_waits_until_its_parent_arrives(spark, warehouse, example, tmp_path):
-    load_events(warehouse, mix_entities(example), run_no=1)
+    load_events(warehouse, mix_entities(example), "first")
     assert rows_of(warehouse.read(WAITING_EVENTS), "entity_type") == [("comment",), ("pinned_post",), ("post",)]
 
     parent = write_tables(tmp_path, raw_posts=landed(("nope", "u1", "late", at("04-01")), first_id=100))
     late = mix_entities(SourceTables(spark, parent).landed_layer())
     with stop_before_writing(LOAD_REPORTS):
-        load_events(warehouse, late, run_no=2)
-    report = load_events(warehouse, late, run_no=2)
+        load_events(warehouse, late, "late")
+    load_events(warehouse, late, "late")
+    report = load_report(warehouse)
     assert rows_of(warehouse.read(DETAIL[COMMENT]), "comment_id", "run_no") == [("c1", 1), ("c2", 2)]
     assert rows_of(warehouse.read(WAITING_EVENTS), "entity_type") == [("pinned_post",)]
     assert rows_of(warehouse.read(QUARANTINE).where("status = 'orphan'"), "entity_type") == [("pinned_post",)]
@@ -71,10 +72,10 @@ def test_bucketed_parents_are_not_shuffled(spark, example, tmp_path):
 
 def test_a_deleted_post_that_once_waited_does_not_come_back(warehouse, example):
     events = mix_entities(example)
-    load_events(warehouse, events.where("entity_type = 'post'"), 1, (USER, POST))
-    load_events(warehouse, events.where("entity_type = 'user'"), 2, (USER, POST))
+    load_events(warehouse, events.where("entity_type = 'post'"), "posts")
+    load_events(warehouse, events.where("entity_type = 'user'"), "users")
     delete_cascading(warehouse, {POST: example[POST].where("post_id <> 'p6'")})
-    load_events(warehouse, events.where("false"), 3, (USER, POST))
+    load_events(warehouse, events.where("entity_type = 'user'"), "users_again")
     assert rows_of(warehouse.read(DETAIL[POST]), "post_id") == [("p6",)]
 
 
