@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from kithmart.detail.rules import accepted_keys, accepted_layer
 from kithmart.entities import POST, USER
 from kithmart.functions.times import DateLike, before, stretches
+from kithmart.graph.export import export_graph, profile_export
 from kithmart.graph.model import ENDPOINT_ENTITIES, GRAPH_ENTITIES, VERTEX_ENTITIES, edges_of, endpoints_of, vertices_of
 from kithmart.graph.sync import VERTEX_KEY, compare_vertices, graph_size, merge_edges, sync_graph, upsert_vertices
 from kithmart.operators.combine import union_all
 from kithmart.operators.lineage import materialize, materialize_layer
 from kithmart.operators.ranking import first_per_key
 from kithmart.periods import LAST_MONTH, RUN_ENDS
+from kithmart.session import scratch_folder
 from kithmart.sources.tables import SourceTables
 from kithmart.warehouse.catalog import Warehouse
 from kithmart.warehouse.tables import EDGE_COLUMNS, EDGES, VERTEX_COLUMNS, VERTICES
@@ -74,6 +76,14 @@ def merge_vertices(spark: SparkSession, data_dir: str, second_delivery: DateLike
     )
 
 
+def export_graph_for_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the graph, export it as CSV files, and describe every field from what those files hold."""
+    warehouse, folder = Warehouse.temporary(spark), scratch_folder(spark, "graph").path
+    list(_sync_in_runs(warehouse, data_dir, ()))
+    export_graph(warehouse, folder)
+    return profile_export(spark, folder)
+
+
 def _sync_in_runs(warehouse: Warehouse, data_dir: str, run_ends: Sequence[DateLike]) -> Iterator[int]:
     """Sync the accepted rows in the order in which they landed, yielding each run's number when it is done."""
     detail = materialize_layer(accepted_layer(SourceTables(warehouse.spark, data_dir).landed_layer(*GRAPH_ENTITIES)))

@@ -1,6 +1,6 @@
 """DuckDB statements of what the queries in this package return."""
 
-from kithmart.sources.sql import ACCEPTED, KEPT
+from kithmart.sources.sql import ACCEPTED, KEPT, fields_of
 
 # Each vertex and edge carries the time from which everything that it needs had landed.
 GRAPH = """
@@ -91,3 +91,23 @@ FROM delivered
 WINDOW history AS (PARTITION BY label, vertex_id ORDER BY is_second)
 QUALIFY lead(label) OVER history IS NULL
 """
+
+_LABELS = {
+    **{"users": "User", "communities": "Community", "posts": "Post", "comments": "Comment"},
+    **{"media": "Media", "pinned_posts": "PinnedPost", "reactions": "Reaction"},
+}
+_VERTEX_CELLS = " UNION ALL ".join(
+    f"FROM accepted_{table} SELECT '{label}', '{name}', {f'NULL, {name}' if name == 'created_at' else f'{name}, NULL'}"
+    for table, label in _LABELS.items()
+    for name in fields_of(table)
+)
+EXPORT_GRAPH_FOR_BULK_LOAD_SQL = f"""
+WITH {_GRAPH},
+cells(name, field, words, moment) AS (
+    SELECT rel, if(rel = 'MEMBER_OF', 'joined_at', 'created_at'), NULL::VARCHAR, ts FROM edges WHERE ts IS NOT NULL
+    UNION ALL SELECT rel, 'src', src, NULL FROM edges UNION ALL SELECT rel, 'dst', dst, NULL FROM edges
+    UNION ALL SELECT rel, 'reaction', reaction, NULL FROM edges WHERE rel = 'REACTED' UNION ALL {_VERTEX_CELLS})
+SELECT name, field, count(*) AS records, count(DISTINCT words) + count(DISTINCT moment) AS distinct_values,
+    sum(strlen(words))::BIGINT AS string_bytes, max(moment) AS latest_time
+FROM cells GROUP BY ALL
+"""

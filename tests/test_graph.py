@@ -1,12 +1,19 @@
+import csv
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from kithmart.detail.rules import accepted_keys
 from kithmart.entities import COMMENT, FRIEND, POST, REACTION, USER
+from kithmart.graph import shards
+from kithmart.graph.export import export_graph, read_exported
 from kithmart.graph.model import edges_of, offered_edges, vertices_of
 from kithmart.graph.sync import graph_size, merge_edges, sync_graph, upsert_vertices
 from kithmart.warehouse.tables import EDGES, VERTICES, WAITING_EDGES
-from tests.support import data_files, frame, rows_of, stop_before_writing
+from tests.support import at, data_files, files_read, frame, rows_of, spoil, stop_before_writing, with_fresh_catalog
 
+FILED, RELEASED = WAITING_EDGES.sources
+SHARD_BYTES = 40_000
 FULL_GRAPH = {
     **{"User": 6, "Community": 1, "Post": 6, "Comment": 1, "Media": 1, "PinnedPost": 1, "Reaction": 3},
     **{"FRIENDS_WITH": 4, "POSTED": 6, "MEMBER_OF": 2, "COMMENTED": 1, "ON": 1, "REACTED": 1},
@@ -17,7 +24,7 @@ FULL_GRAPH = {
 def test_edges_wait_for_their_ends_and_are_never_doubled(warehouse, example_detail):
     sync_graph(warehouse, {**example_detail, POST: example_detail[POST].where("false")})
     assert set(rows_of(warehouse.read(EDGES), "rel")) == {("FRIENDS_WITH",), ("MEMBER_OF",)}
-    with stop_before_writing(WAITING_EDGES):
+    with stop_before_writing(RELEASED):
         sync_graph(warehouse, {POST: example_detail[POST]}, 2)
     assert dict(rows_of(graph_size(warehouse), "name", "total")) == FULL_GRAPH
     sync_graph(warehouse, example_detail, 2)
@@ -25,19 +32,87 @@ def test_edges_wait_for_their_ends_and_are_never_doubled(warehouse, example_deta
     assert rows_of(warehouse.read(WAITING_EDGES), "rel", "dst", "offered_run") == [("REACTED", "nope", 1)]
 
 
-def test_a_small_change_reads_and_rewrites_only_its_partitions(spark, warehouse):
-    time = "TIMESTAMP_NTZ '2024-01-01' + INTERVAL 1 DAY * id AS created_at"
-    rows = spark.range(120).selectExpr("string(id) AS user_id", "'x' AS friend_id", "'name' AS name", time)
-    upsert_vertices(warehouse, vertices_of({USER: rows}))
-    before = set(rows_of(warehouse.read_with_files(VERTICES), "_file"))
-    upsert_vertices(warehouse, vertices_of({USER: rows.where("user_id = '7'").withColumn("name", F.lit("new"))}))
-    assert len(before - set(rows_of(warehouse.read_with_files(VERTICES), "_file"))) == 1 < len(before) / 2
+def numbered_users(spark, first, end, stem="user_"):
+    time = "TIMESTAMP_NTZ '2024-01-01' AS created_at"
+    return spark.range(first, end).selectExpr(f"'{stem}' || id AS user_id", "sha2(string(id), 512) AS name", time, "id")
+
+
+def shard_sizes(files):
+    sizes = Counter()
+    for path in files:
+        sizes[path.parent.name] += path.stat().st_size
+    return sizes
+
+
+def test_shards_split_as_a_label_grows_so_that_updates_cost_the_same(spark, warehouse):
+    stored = 0
+    for size in (1500, 6000):
+        upsert_vertices(warehouse, vertices_of({USER: numbered_users(spark, stored, size)}), SHARD_BYTES)
+        before, stored = files_read(warehouse.read(VERTICES)), size
+        assert max(shard_sizes(before).values()) <= SHARD_BYTES < shard_sizes(before).total() / 4
+        scattered = numbered_users(spark, 0, size).where(f"id % {size // 3} = 7").withColumn("name", F.lit("new"))
+        upsert_vertices(warehouse, vertices_of({USER: scattered}), SHARD_BYTES)
+        assert len(shard_sizes(files_read(warehouse.read(VERTICES)) - before)) <= 3
+    rows = rows_of(with_fresh_catalog(warehouse).read(VERTICES), "int(substr(vertex_id, 6))", "content")
+    assert [number for number, _ in rows] == list(range(6000))
+    assert [number for number, name in rows if name == "new"] == [7, 507, 1007, 2007, 4007]
+
+
+def test_ids_with_a_long_common_start_split_and_many_appends_are_merged(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(shards, "SHARD_FILES", 1)
+    for first, end in ((1000, 1800), (1700, 1830)):
+        upsert_vertices(warehouse, vertices_of({USER: numbered_users(spark, first, end, "é/" * 200)}), SHARD_BYTES)
+    files = files_read(warehouse.read(VERTICES))
+    assert len(files) == len(shard_sizes(files)) > 2 and warehouse.read(VERTICES).count() == 830
 
+
+def test_a_small_sync_opens_few_vertex_files_and_leaves_other_waiting_edges(spark, warehouse):
+    def friendships(*pairs):
+        rows = [(f"user_{one}", f"user_{other}", at("01-01")) for one, other in pairs]
+        return frame(spark, rows, "user_id string, friend_id string, created_at timestamp_ntz")
+
+    waiting = friendships((5, 3001), *[(number, 9000 + number) for number in range(0, 3000, 50)])
+    sync_graph(warehouse, {USER: numbered_users(spark, 0, 3000), FRIEND: waiting}, 1, SHARD_BYTES)
+    needed = files_read(warehouse.read(VERTICES).where("vertex_id IN ('user_5', 'user_2999')"))
+    unneeded, filed = files_read(warehouse.read(VERTICES)) - needed, data_files(warehouse, FILED)
+    assert len(unneeded) > 5 * len(needed)
+    spoil(unneeded)
+    sync_graph(warehouse, {USER: numbered_users(spark, 3000, 3020), FRIEND: friendships((3002, 2999))}, 2, SHARD_BYTES)
+    edges = rows_of(warehouse.read(EDGES), "src", "dst", "offered_run")
+    assert edges == [("user_3002", "user_2999", 2), ("user_5", "user_3001", 1)]
+    assert filed <= data_files(warehouse, FILED)
+    assert [warehouse.read(table).count() for table in (FILED, RELEASED, WAITING_EDGES)] == [61, 1, 60]
+
+
+def test_exported_files_keep_every_character_and_hold_no_dangling_edge(spark, warehouse, tmp_path):
+    names = ["", " padded ", '"', 'a,"b"\\', "\\\"", "cr\rlf\nboth\r\n", "\r", '\0"\0', "\ufeff#🙂", "NULL", "x" * 9999]
+    rows = [(f"#{number} ", name, at(f"03-10 02:30:00.{number % 2}")) for number, name in enumerate(names)]
+    users = frame(spark, rows, "user_id string, name string, created_at timestamp_ntz")
+    upsert_vertices(warehouse, vertices_of({USER: users}))
+    friends = users.withColumn("friend_id", F.expr("IF(name = 'NULL', 'nobody', '#0 ')"))
+    merge_edges(warehouse, offered_edges({FRIEND: friends}))
+    export_graph(warehouse, str(tmp_path / "for loading"))
+
+    def records(folder, header):
+        for path in (tmp_path / "for loading" / folder).glob("part-*"):
+            assert path.read_bytes().endswith(b'"\r\n')
+            with path.open(encoding="utf-8", newline="") as lines:
+                first, *others = map(tuple, csv.reader(lines, strict=True))
+            assert first == header
+            yield from others
+
+    written = [(user, name, f"{time:%Y-%m-%dT%H:%M:%S.%f}Z") for user, name, time in rows]
+    assert sorted(records("vertices/holds=User", USER.fields)) == sorted(written)
+    edges = records("edges/holds=User-FRIENDS_WITH-User", ("src", "dst", "created_at"))
+    assert sorted(edges) == sorted((user, "#0 ", time) for user, name, time in written if name != "NULL")
+    assert rows_of(read_exported(spark, str(tmp_path / "for loading"))[0][1]) == sorted(rows)
+
+
+def test_a_small_merge_of_edges_reads_only_its_months(spark, warehouse):
+    time = "TIMESTAMP_NTZ '2024-01-01' + INTERVAL 1 DAY * id AS created_at"
+    rows = spark.range(120).selectExpr("string(id) AS user_id", "'x' AS friend_id", time)
     merge_edges(warehouse, offered_edges({FRIEND: rows.where("user_id <> '7'")}))
-    # A merge that opened the other months' files would fail on this made-up content.
-    for path in data_files(warehouse, EDGES):
-        if path.parent.name != "part=202401":
-            path.write_bytes(b"not Parquet")
+    spoil(path for path in data_files(warehouse, EDGES) if path.parent.name != "part=202401")
     merge_edges(warehouse, offered_edges({FRIEND: rows.where("user_id IN ('7', '8')")}))
     assert warehouse.read(EDGES).where("part = 202401").count() == 31
 
