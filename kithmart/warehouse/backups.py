@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +17,13 @@ from kithmart.session import in_parallel, together
 from kithmart.sources.files import Folder
 from kithmart.sources.tables import schema_text
 from kithmart.warehouse.catalog import Warehouse
-from kithmart.warehouse.tables import CORE_TABLES
+from kithmart.warehouse.tables import CORE_TABLES, Table
 
 KEEP_DAYS = 7
 # Written last, once the copy is verified. A folder without it is not a backup.
 MANIFEST = "manifest.json"
+# Its presence retires a backup for good, whether or not the files could be freed.
+EXPIRED = "expired"
 TABLES = {f"{table.layer}.{table.name}": table for table in CORE_TABLES}
 
 
@@ -35,21 +39,38 @@ class Backup:
         return (now or _utc_now()) - self.taken_at
 
 
+class Retention(NamedTuple):
+    """The backups that are still available, those just ``expired``, and those of them whose files were ``freed``."""
+
+    kept: list[Backup]
+    expired: list[Backup]
+    freed: list[Backup]
+
+    def totals(self) -> dict[str, dict[str, int]]:
+        fates = self._asdict().items()
+        return {fate: {"backups": len(own), "bytes": sum(backup.bytes for backup in own)} for fate, own in fates}
+
+
 class BackupStore:
-    """The backups at ``location``. Times are UTC."""
+    """The backups at ``location``, which is all that separate runs need to share. Times are UTC."""
 
     def __init__(self, spark: SparkSession, location: str, keep_days: float = KEEP_DAYS):
         self.spark, self.root, self.keep_days = spark, Folder(spark, location), keep_days
         self._made: dict[str, Folder] = {}
 
-    def back_up(self, warehouse: Warehouse, now: datetime | None = None) -> Backup:
-        """Copy every table with its schema, compare the copy with the original, and only then ``expire``."""
+    def nightly(self, warehouse: Warehouse, now: datetime | None = None, **options) -> Retention:
+        """Take a backup, and only once that is verified, ``expire`` the old ones. The new one is the first kept."""
+        return self.expire(self.back_up(warehouse, now, **options).taken_at)
+
+    def back_up(self, warehouse: Warehouse, now: datetime | None = None, layers: Collection[str] = ()) -> Backup:
+        """Copy every table with its schema, or those of some ``layers``, and compare the copy with the original."""
         if f"{self.root.uri}/".startswith(f"{warehouse.root.path}/"):
             raise ValueError("Keep backups apart from the warehouse.")
         now = now or _utc_now()
         folder = self.root / f"backup-{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         folder.create_new()
-        sources = {name: warehouse.read(table) for name, table in TABLES.items() if warehouse.has_files(table)}
+        chosen = {name: table for name, table in TABLES.items() if not layers or table.layer in layers}
+        sources = {name: warehouse.read(table) for name, table in chosen.items() if warehouse.has_files(table)}
         schemas = {name: schema_text(TABLES[name].columns) for name in sources}
         in_parallel(self.spark, lambda name: sources[name].write.parquet((folder / name).path), sources)
         digests, copied = together(
@@ -61,36 +82,50 @@ class BackupStore:
         manifest = {"taken_at": now.isoformat(), "bytes": backup.bytes, "schemas": schemas, "digests": digests}
         folder.write_bytes(MANIFEST, json.dumps(manifest).encode())
         self._made[folder.path] = folder
-        self.expire(now)
         return backup
 
     def backups(self) -> list[Backup]:
-        """The finished backups, newest first."""
+        """The backups that are finished and not expired, newest first. A missing location has none."""
         found = []
-        for path in self.root.glob(f"backup-*/{MANIFEST}"):
-            manifest = json.loads(self.root.read_bytes(path))
+        for name in self._marked(MANIFEST) - self._marked(EXPIRED):
+            manifest = json.loads((self.root / name).read_bytes(MANIFEST))
             taken_at = datetime.fromisoformat(manifest.pop("taken_at"))
-            found.append(Backup((self.root / path.split("/")[0]).path, taken_at, **manifest))
+            found.append(Backup((self.root / name).path, taken_at, **manifest))
         return sorted(found, key=lambda backup: backup.taken_at, reverse=True)
 
-    def expire(self, now: datetime | None = None) -> list[Backup]:
-        """Of the backups older than ``keep_days``, remove those that this object took, and return the others.
+    def expire(self, now: datetime | None = None) -> Retention:
+        """Retire the backups older than ``keep_days``, and free the files of those that this object took.
 
-        The library never removes what an earlier run wrote. Whoever operates the storage may remove those folders.
+        The library never removes what an earlier run wrote; see ``leftovers``.
         """
-        overdue = [backup for backup in self.backups() if backup.age(now) > timedelta(self.keep_days)]
+        available = self.backups()
+        overdue = [backup for backup in available if backup.age(now) > timedelta(self.keep_days)]
         for backup in overdue:
-            if backup.path in self._made:
-                (self._made[backup.path] / MANIFEST).discard()
-                self._made[backup.path].discard()
-        return [backup for backup in overdue if backup.path not in self._made]
-
-    def restore(self, backup: Backup, warehouse: Warehouse) -> None:
-        """Verify a backup and make it the content of every table. After a stop, restore again.
-
-        Streams keep their positions, so use a new consumer name to land again what came after the backup.
+            Folder(self.spark, backup.path).write_lines(EXPIRED, [(now or _utc_now()).isoformat()])
+        freed = [backup for backup in overdue if backup.path in self._made]
+        for backup in freed:
+            (self._made[backup.path] / MANIFEST).discard()
+            self._made[backup.path].discard()
+        return Retention([backup for backup in available if backup not in overdue], overdue, freed)
+
+    def leftovers(self) -> list[str]:
+        """The folders of expired backups that still take up space. Whoever operates the storage may remove them."""
+        return [(self.root / name).path for name in sorted(self._marked(EXPIRED))]
+
+    def read(self, backup: Backup) -> dict[str, DataFrame]:
+        """The tables of an available backup, by their names in ``TABLES``."""
+        folder = Folder(self.spark, backup.path)
+        if (folder / EXPIRED).exists() or not (folder / MANIFEST).exists():
+            raise LookupError(f"The backup at {backup.path} is expired or unfinished.")
+        return self._read(backup.path, backup.schemas)
+
+    def restore(self, backup: Backup, warehouse: Warehouse, spare: Collection[Table] = ()) -> None:
+        """Verify a backup and make it the content of every table but those to ``spare``. After a stop, restore again.
+
+        Tables that it lacks are emptied. Topics and stores go on from the restored ledgers. Streams of typed events or
+        manifests keep their positions, so give those a new name or list the store to get what came after the backup.
         """
-        copies = self._read(backup.path, backup.schemas)
+        copies = self.read(backup)
         if _digests(copies) != backup.digests:
             raise OSError(f"The backup at {backup.path} is damaged.")
 
@@ -99,7 +134,10 @@ class BackupStore:
             if name in copies or warehouse.has_files(table):
                 warehouse.rewrite(table, copies[name] if name in copies else warehouse.read(table).where("false"))
 
-        in_parallel(self.spark, replace, TABLES)
+        in_parallel(self.spark, replace, [name for name, table in TABLES.items() if table not in spare])
+
+    def _marked(self, marker: str) -> set[str]:
+        return {path.split("/")[0] for path in self.root.glob(f"backup-*/{marker}")}
 
     def _read(self, path: str, schemas: dict[str, str]) -> dict[str, DataFrame]:
         return {name: self.spark.read.schema(schema).parquet(f"{path}/{name}") for name, schema in schemas.items()}

@@ -1,4 +1,3 @@
-import uuid
 from datetime import date
 from pathlib import Path
 
@@ -11,7 +10,7 @@ from kithmart.sources.files import Folder
 from kithmart.warehouse.backups import BackupStore
 from kithmart.warehouse.maintenance import append_clustered, collapse_versions, compact, file_counts, replace_days
 from kithmart.warehouse.tables import LOADED_RUNS, Table
-from tests.support import Stop, at, data_files, frame, ordered, plan_of, rows_of
+from tests.support import Stop, at, data_files, frame, ordered, plan_of, rows_of, with_fresh_catalog
 
 MON, TUE, WED = (date(2024, 7, day) for day in (1, 2, 3))
 COLUMNS = {"dt": "date", "name": "string", "amount": "bigint"}
@@ -25,14 +24,11 @@ def rows(warehouse, *values):
     return frame(warehouse.spark, values, "dt date, name string, amount bigint").coalesce(1)
 
 
-def with_fresh_catalog(warehouse):
-    return Warehouse(warehouse.spark, warehouse.root.path, f"other_{uuid.uuid4().hex}")
-
-
 def test_created_tables_are_visible_to_sql_and_a_name_is_not_shared(spark, tmp_path):
     Warehouse(spark, str(tmp_path / "one"), "social").create()
     graph_tables = rows_of(spark.sql("SHOW TABLES IN social_graph"), "tableName")
-    assert graph_tables == [("edges",), ("synced_runs",), ("vertices",), ("waiting_edges",)]
+    waiting = [("waiting_edges",), ("waiting_edges_filed",), ("waiting_edges_released",)]
+    assert graph_tables == [("edges",), ("synced_runs",), ("vertices",), *waiting]
     assert spark.table("social_dds.users").dtypes[:3] == [
         ("user_id", "string"),
         ("name", "string"),
@@ -130,10 +126,14 @@ def test_backups_are_verified_expired_and_restored_elsewhere(spark, warehouse, t
     (location / "backup-20240909T000000-unfinished").mkdir(parents=True)
     from_another_run, store = take(BackupStore(spark, str(location)), 1), BackupStore(spark, str(location))
     expired, kept, newest = (take(store, day) for day in (2, 3, 10))
-    assert store.backups() == [newest, kept, from_another_run] and not Path(expired.path).exists()
-    assert store.expire(at("09-10")) == [from_another_run]
-
-    empty = Warehouse(spark, str(tmp_path / "empty"))
+    retention = store.expire(at("09-10"))
+    assert retention == ([newest, kept], [expired, from_another_run], [expired]) and not Path(expired.path).exists()
+    assert retention.totals()["freed"] == {"backups": 1, "bytes": expired.bytes}
+
+    store, empty = BackupStore(spark, str(location), keep_days=1000), Warehouse(spark, str(tmp_path / "empty"))
+    assert store.backups() == [newest, kept] and store.leftovers() == [from_another_run.path]
+    with pytest.raises(LookupError, match="expired"):
+        store.restore(from_another_run, empty)
     store.restore(kept, empty)
     assert rows_of(empty.read(LOADED_RUNS)) == [(1,), (2,), (3,)]
     spark.sql("SELECT 99 AS run_no").write.mode("append").parquet(f"{newest.path}/dds.loaded_runs")
