@@ -12,18 +12,34 @@ from pyspark.sql import SparkSession
 from kithmart.detail.deletion import NOTICE_FIELDS
 from kithmart.detail.incremental import load_new_batches, load_report
 from kithmart.detail.load import read_detail
-from kithmart.ingest.landing import CONSUMER, drain_topics, ingest_folder, land_tables, run_totals, watch_folder
+from kithmart.graph.export import export_graph
+from kithmart.ingest.batches import land_tables
+from kithmart.ingest.landing import ingest_announced, ingest_folder, run_totals, watch_folder
 from kithmart.ingest.outbound import FILE_ENTITIES, export_batches, publish_events
+from kithmart.ingest.rollup import roll_up
+from kithmart.ingest.topics import CONSUMER, drain_topics, follow_topics
 from kithmart.marts.publish import backfill, publish_marts
-from kithmart.plans.pipeline import erase, restate_new_rows, run_pipeline, sync_new_rows
+from kithmart.plans.pipeline import (
+    erase,
+    keep_current,
+    recover,
+    restate_new_rows,
+    run_pipeline,
+    superseded_folders,
+    sync_new_rows,
+    tidy,
+)
 from kithmart.session import build_session
 from kithmart.sources.brokers import SEGMENT_SIZE, Broker, FolderBroker, KafkaBroker
+from kithmart.sources.connections import named_store
+from kithmart.sources.stores import Store
 from kithmart.sources.tables import SourceTables
-from kithmart.warehouse.backups import KEEP_DAYS, TABLES, BackupStore
+from kithmart.warehouse.backups import KEEP_DAYS, TABLES, Backup, BackupStore
 from kithmart.warehouse.catalog import Warehouse
 from kithmart.warehouse.maintenance import TARGET_FILE_BYTES, compact
 
 DELETABLE = {entity.name: entity for entity in NOTICE_FIELDS}
+STORE_HELP = "a path, or store:NAME for the store that the settings spark.kithmart.store.NAME.* describe"
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -60,20 +76,23 @@ def build_parser() -> argparse.ArgumentParser:
     topics.add_argument("--every", help='keep running at this interval, such as "2 minutes"')
 
     bucket = command("ingest-bucket", _ingest_bucket)
-    bucket.add_argument("folder")
+    bucket.add_argument("store", help=STORE_HELP)
     bucket.add_argument("--prefix", default="")
     bucket.add_argument("--json-lines", action="store_true", help="the files are JSON Lines, of any size")
     bucket.add_argument("--every", help='keep running at this interval, such as "2 minutes"')
+    bucket.add_argument("--manifests", help="land the files announced in this folder instead of listing the store")
+    bucket.add_argument("--reconcile-every", default="1 day", help="with both of the above, how often to list it too")
 
     command("load", _load)
     command("sync-graph", _sync_graph)
     _add_days(command("marts", _marts))
     _add_days(command("backfill", _backfill), required=True)
     command("restate", _restate)
+    _add_days(command("refresh", _refresh))
 
     everything = command("run", _run)
     _add_broker(everything, required=False)
-    everything.add_argument("--bucket", help="a folder of JSON files")
+    everything.add_argument("--bucket", help=STORE_HELP)
     _add_days(everything)
 
     delete = command("delete", _delete)
@@ -84,17 +103,28 @@ def build_parser() -> argparse.ArgumentParser:
     compaction.add_argument("table", choices=TABLES, metavar="LAYER.TABLE")
     compaction.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
 
+    command("roll-up", _roll_up)
+    command("tidy", _tidy)
     command("superseded", _superseded)
+
     backup = command("backup", _backup)
     backup.add_argument("location")
     backup.add_argument("--keep-days", type=float, default=KEEP_DAYS)
+    backup.add_argument("--manual", action="store_true", help="expire nothing")
+    backup.add_argument("--no-derived", action="store_true", help="leave out the graph and marts, which can be rebuilt")
     command("backups", _backups).add_argument("location")
-    restore = command("restore", _restore)
-    restore.add_argument("location")
-    restore.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.max, help="a time in UTC")
+    _add_backup(command("restore", _restore))
+    recovery = command("recover", _recover)
+    _add_backup(recovery)
+    _add_broker(recovery, required=False)
+    recovery.add_argument("--bucket", help=STORE_HELP)
+    _add_days(recovery, required=True)
 
     _add_broker(command("publish", _publish), required=True)
-    command("export", _export).add_argument("folder")
+    export = command("export", _export)
+    export.add_argument("store", help=STORE_HELP)
+    export.add_argument("--manifests", help="announce the files in this folder")
+    command("export-graph", _export_graph).add_argument("folder")
     return parser
 
 
@@ -110,18 +140,24 @@ def _land_tables(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _ingest_topics(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Land new messages in the raw layer."""
-    settings = options.topics, options.batch_size, options.consumer, options.every, options.batches_per_write
-    if drain_topics(warehouse, _broker(warehouse, options), *settings) and options.every:
-        warehouse.spark.streams.awaitAnyTermination()
+    broker = _broker(warehouse, options)
+    chosen = {name: getattr(options, name) for name in ("topics", "batch_size", "consumer", "batches_per_write")}
+    if options.every:
+        follow_topics(warehouse, broker, options.every, **chosen).awaitTermination()
+    else:
+        drain_topics(warehouse, broker, **chosen)
 
 
 def _ingest_bucket(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Land new files in the raw layer."""
-    chosen = {"prefix": options.prefix, "json_lines": options.json_lines}
+    store, chosen = _store(warehouse, options.store), {"prefix": options.prefix, "json_lines": options.json_lines}
+    if options.manifests:
+        ingest_announced(warehouse, store, options.manifests, options.every, **chosen)
     if options.every:
-        watch_folder(warehouse, options.folder, options.every, **chosen).awaitTermination()
-    else:
-        print(json.dumps(run_totals(ingest_folder(warehouse, options.folder, **chosen)).first().asDict()))
+        watch_folder(warehouse, store, options.reconcile_every if options.manifests else options.every, **chosen)
+        warehouse.spark.streams.awaitAnyTermination()
+    elif not options.manifests:
+        print(json.dumps(run_totals(ingest_folder(warehouse, store, **chosen)).first().asDict()))
 
 
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -150,18 +186,24 @@ def _restate(warehouse: Warehouse, options: argparse.Namespace) -> None:
     print(json.dumps({mart.name: rows.count() for mart, rows in restate_new_rows(warehouse).items()}))
 
 
+def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Load new raw batches, sync the graph, rebuild the published days that changed and add the missing ones."""
+    keep_current(warehouse, options.first, options.last)
+    print(json.dumps({"entities": _load_counts(warehouse)}))
+
+
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Ingest, load, sync the graph and rebuild the marts."""
-    run_pipeline(warehouse, _broker(warehouse, options), options.bucket, options.first, options.last)
+    run_pipeline(warehouse, _broker(warehouse, options), _store(warehouse, options.bucket), options.first, options.last)
     print(json.dumps({"entities": _load_counts(warehouse)}))
 
 
 def _delete(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Delete users, communities or posts from the detail layer, graph and marts, with all that depends on them."""
     entity = DELETABLE[options.entity]
-    removed, superseded = erase(warehouse, {entity: warehouse.spark.read.text(options.ids).toDF(*entity.key)})
-    counts = {entity.table: rows.count() for entity, rows in removed.items()}
-    print(json.dumps({"removed": counts, "superseded": superseded}))
+    erasure = erase(warehouse, {entity: warehouse.spark.read.text(options.ids).toDF(*entity.key)})
+    counts = {entity.table: rows.count() for entity, rows in erasure.removed.items()}
+    print(json.dumps({"removed": counts, "complete": erasure.is_complete, "superseded": erasure.superseded}))
 
 
 def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -169,19 +211,31 @@ def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
     compact(warehouse, TABLES[options.table], options.target_bytes)
 
 
+def _roll_up(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Fold the loaded raw batches into one partition per day and entity."""
+    print(json.dumps({"batches": roll_up(warehouse)}))
+
+
+def _tidy(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Roll up, and fold the waiting lists, run logs and key filters that recurring runs leave behind."""
+    print(json.dumps({"superseded": tidy(warehouse)}))
+
+
 def _superseded(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """List the folders that no table uses any more. They can be removed while no job is writing."""
-    print(json.dumps([path for table in TABLES.values() for path in warehouse.expire(table)]))
+    print(json.dumps(superseded_folders(warehouse)))
 
 
 def _backup(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Take and verify a backup, and list the earlier ones that are old enough to be removed."""
+    """Take and verify a backup, expire the old ones, and list the folders of all expired ones for removal."""
     store = BackupStore(warehouse.spark, options.location, options.keep_days)
-    print(json.dumps({"path": store.back_up(warehouse).path, "expired": [backup.path for backup in store.expire()]}))
+    backup = store.back_up(warehouse, layers=("raw", "dds") if options.no_derived else ())
+    retention = {} if options.manual else store.expire(backup.taken_at).totals()
+    print(json.dumps({"path": backup.path, **retention, "leftovers": store.leftovers()}))
 
 
 def _backups(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """List the finished backups, newest first."""
+    """List the backups that can be restored, newest first."""
     backups = BackupStore(warehouse.spark, options.location).backups()
     rows = [{"path": one.path, "taken_at": one.taken_at, "bytes": one.bytes, "age": one.age()} for one in backups]
     print(json.dumps(rows, default=str))
@@ -189,10 +243,14 @@ def _backups(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _restore(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Replace all tables with the newest backup, or with the newest taken by a given time."""
-    store = BackupStore(warehouse.spark, options.location)
-    if not (candidates := [backup for backup in store.backups() if backup.taken_at <= options.as_of]):
-        raise SystemExit(f"There is no such backup at {options.location}.")
-    store.restore(candidates[0], warehouse)
+    BackupStore(warehouse.spark, options.location).restore(_chosen_backup(warehouse, options), warehouse)
+
+
+def _recover(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Restore a backup, land and load again what came after it, and bring the graph and the marts into line."""
+    sources = _broker(warehouse, options), _store(warehouse, options.bucket)
+    recover(warehouse, _chosen_backup(warehouse, options), *sources, options.first, options.last)
+    print(json.dumps({"entities": _load_counts(warehouse)}))
 
 
 def _publish(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -202,7 +260,12 @@ def _publish(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _export(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Export the detail layer's communities, memberships, media and pins as dated JSON files."""
-    export_batches(read_detail(warehouse, FILE_ENTITIES), options.folder)
+    export_batches(read_detail(warehouse, FILE_ENTITIES), _store(warehouse, options.store), manifests=options.manifests)
+
+
+def _export_graph(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Export the property graph as CSV files for a graph database's bulk loader."""
+    export_graph(warehouse, options.folder)
 
 
 def _load_counts(warehouse: Warehouse) -> dict[str, dict[str, int]]:
@@ -217,11 +280,28 @@ def _add_broker(parser: argparse.ArgumentParser, required: bool) -> None:
     parser.add_argument("--segment-size", type=int, default=SEGMENT_SIZE, help="the most messages in a file there")
 
 
+def _add_backup(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("location")
+    parser.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.max, help="a time in UTC")
+
+
 def _add_days(parser: argparse.ArgumentParser, required: bool = False) -> None:
     parser.add_argument("--first", required=required, help="an ISO date" + ("" if required else "; today by default"))
     parser.add_argument("--last", required=required, help="the last day of the range")
 
 
+def _chosen_backup(warehouse: Warehouse, options: argparse.Namespace) -> Backup:
+    for backup in BackupStore(warehouse.spark, options.location).backups():
+        if backup.taken_at <= options.as_of:
+            return backup
+    raise SystemExit(f"There is no such backup at {options.location}.")
+
+
+def _store(warehouse: Warehouse, choice: str | None) -> Store | str | None:
+    is_named = choice and choice.startswith("store:")
+    return named_store(warehouse.spark, choice.removeprefix("store:")) if is_named else choice
+
+
 def _broker(warehouse: Warehouse, options: argparse.Namespace) -> Broker | None:
     if options.kafka:
         return KafkaBroker(warehouse.spark, options.kafka)

@@ -2,34 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithmart.detail.deletion import deletion_requests
+from kithmart.detail.incremental import load_new_batches, mix_entities
 from kithmart.detail.load import load_layer, read_detail, store_rows
 from kithmart.detail.rules import accepted_layer
-from kithmart.entities import ENTITIES, Entity
+from kithmart.entities import ENTITIES, EVENT_TYPES, Entity
 from kithmart.functions.measures import totals
-from kithmart.functions.times import DayRange, stretches
+from kithmart.functions.times import DateLike, DayRange, before, stretches
 from kithmart.graph.model import GRAPH_ENTITIES
 from kithmart.graph.sync import graph_size, sync_graph
-from kithmart.ingest.landing import land_tables
+from kithmart.ingest.batches import land_batches, land_tables
+from kithmart.ingest.parsing import route_messages
+from kithmart.ingest.rollup import LOAD_DATE, raw_layout, roll_up
 from kithmart.marts.publish import publish_marts
 from kithmart.marts.reports import daily_overview
-from kithmart.operators.combine import listed, union_all
+from kithmart.operators.combine import listed, lookup, union_all
 from kithmart.operators.lineage import materialize, materialize_layer
-from kithmart.periods import BACKUP_TIMES, REPORTING_DAYS, TRANSPORT_DAYS
-from kithmart.plans.pipeline import erase, run_pipeline
-from kithmart.session import in_parallel, scratch_folder, together
+from kithmart.periods import BACKUP_TIMES, FIRST_ROLL_UP, LAST_BACKUP, LOSS, REPORTING_DAYS, TRANSPORT_DAYS, TURN_ENDS
+from kithmart.plans.pipeline import erase, keep_current, keep_current_from_stream, recover, run_pipeline
+from kithmart.session import in_parallel, scratch_folder, shuffle_partitions, together
 from kithmart.sources.brokers import FolderBroker
 from kithmart.sources.buckets import latest_states
+from kithmart.sources.inbox import Inbox
 from kithmart.sources.tables import SourceTables
 from kithmart.warehouse.backups import BackupStore
 from kithmart.warehouse.catalog import Warehouse
-from kithmart.warehouse.tables import RAW_EVENTS
+from kithmart.warehouse.tables import RAW_EVENTS, WAITING_EVENTS
 
 DAILY_COUNTS = (
     *("total_posts", "total_comments", "total_reactions", "new_members"),
@@ -49,23 +53,16 @@ def events_to_marts(spark: SparkSession, data_dir: str, days: DayRange = TRANSPO
 def propagate_deletions(spark: SparkSession, data_dir: str, days: DayRange = REPORTING_DAYS) -> DataFrame:
     """Build all layers, carry out the deletion notices and load again; give the graph's and marts' counts around it."""
     warehouse, landed = Warehouse.temporary(spark), SourceTables(spark, data_dir).landed_layer()
-
-    def counts(name: str) -> DataFrame:
-        graph = graph_size(warehouse).selectExpr("'graph'", "name", "total")
-        daily = daily_overview(warehouse).withColumn("dt", F.col("dt").cast("string"))
-        daily = daily.unpivot("dt", [*DAILY_COUNTS, "centrality_rows"], "measure", name)
-        return graph.union(daily).toDF("subject", "measure", name)
-
     load_layer(warehouse, landed)
     together(
         spark,
         lambda: sync_graph(warehouse, read_detail(warehouse, GRAPH_ENTITIES)),
         lambda: publish_marts(warehouse, read_detail(warehouse), days.first, days.last),
     )
-    before = materialize(counts("count_before"))
+    earlier = materialize(_derived_counts(warehouse).withColumnRenamed("amount", "count_before"))
     erase(warehouse, deletion_requests(landed))
     load_layer(warehouse, landed, run_no=2)
-    return before.join(counts("count_after"), ["subject", "measure"])
+    return earlier.join(_derived_counts(warehouse).withColumnRenamed("amount", "count_after"), ["subject", "measure"])
 
 
 def backup_restore_warehouse(spark: SparkSession, data_dir: str, times: Sequence[datetime] = BACKUP_TIMES) -> DataFrame:
@@ -77,7 +74,7 @@ def backup_restore_warehouse(spark: SparkSession, data_dir: str, times: Sequence
         land_tables(warehouse, {entity: rows.where(is_new) for entity, rows in landed.items()}, f"tables_{run_no}")
         in_parallel(spark, lambda entity: store_rows(warehouse, entity, accepted[entity].where(is_new), run_no), landed)
         if now:
-            store.back_up(warehouse, now)
+            store.nightly(warehouse, now)
     profiles = []
     for backup in store.backups():
         store.restore(backup, warehouse)
@@ -86,6 +83,98 @@ def backup_restore_warehouse(spark: SparkSession, data_dir: str, times: Sequence
     return union_all(profiles)
 
 
+def keep_warehouse_current(
+    spark: SparkSession, data_dir: str, days: DayRange = REPORTING_DAYS, turn_ends: Sequence[DateLike] = TURN_ENDS
+) -> DataFrame:
+    """Let scheduled loads and a stream take turns on one warehouse, and count every layer's rows after each turn."""
+    warehouse, landed = Warehouse.temporary(spark), SourceTables(spark, data_dir).landed_layer()
+    inbox, counts = Inbox(spark, scratch_folder(spark, "inbox").path, mix_entities(landed).schema), []
+    for turn_no, is_new in enumerate(stretches("loaded_at", turn_ends), start=1):
+        arriving = {entity: rows.where(is_new) for entity, rows in landed.items()}
+        if turn_no % 2:
+            land_tables(warehouse, arriving, f"tables_{turn_no}")
+            keep_current(warehouse, days.first, days.last)
+        else:
+            inbox.deliver(mix_entities(arriving))
+            keep_current_from_stream(warehouse, inbox.stream(whole_deliveries=True), days.first, days.last)
+        stored = {"detail": mix_entities(read_detail(warehouse)), "waiting": warehouse.read(WAITING_EVENTS)}
+        counts.append(materialize(_counts(warehouse, stored)).selectExpr(f"{turn_no} AS turn_no", "*"))
+    return union_all(counts)
+
+
+def recover_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    days: DayRange = TRANSPORT_DAYS,
+    backed_up: DateLike = LAST_BACKUP,
+    lost: DateLike = LOSS,
+) -> DataFrame:
+    """Run the warehouse, back it up, run on and lose it; then recover it from that backup and count what it holds."""
+    tables = SourceTables(spark, data_dir)
+    warehouse, broker = Warehouse.temporary(spark), FolderBroker.temporary(spark)
+    messages = materialize(_with_first_run(tables.messages(), [backed_up, lost]))
+
+    def run(run_no: int, until: DateLike) -> None:
+        broker.replay(messages.where(f"run_no = {run_no}"))
+        files = latest_states(tables.object_states().where(before("modified_at", until)))
+        run_pipeline(warehouse, broker, files, days.first, days.last)
+
+    run(1, backed_up)
+    backup = BackupStore(spark, scratch_folder(spark, "backups").path).back_up(warehouse, layers=("raw", "dds"))
+    run(2, lost)
+    broker.replay(messages.where("run_no = 3"))
+    recover(warehouse, backup, broker, latest_states(tables.object_states()), days.first, days.last)
+    return _counts(warehouse, {"raw": warehouse.read(RAW_EVENTS), "detail": mix_entities(read_detail(warehouse))})
+
+
+def roll_up_raw_batches(spark: SparkSession, data_dir: str, first_pass: datetime = FIRST_ROLL_UP) -> DataFrame:
+    """Land the topics in a batch per quarter of a day; load and roll up in two passes, and describe the raw layer."""
+    warehouse, passes = Warehouse.temporary(spark), []
+    quarter = "'sent_' || translate(string(date(sent_at)), '-+', '_') || '_' || hour(sent_at) DIV 6 AS batch_id"
+    messages = SourceTables(spark, data_dir).messages().selectExpr("*", quarter)
+    is_early = dict(messages.groupBy("batch_id").agg(F.every(stretches("sent_at", [first_pass])[0])).collect())
+    events = route_messages(messages.hint("rebalance", shuffle_partitions(spark), "batch_id"))
+    events = events.withColumn("loaded_at", F.col("sent_at"))
+    early = sorted(filter(is_early.get, is_early))
+    for pass_no, (landing, loading) in enumerate([(is_early, early), (early[-1:], is_early)], start=1):
+        land_batches(warehouse, events, landing)
+        load_new_batches(warehouse, only=F.col("batch_id").isin(*loading))
+        roll_up(warehouse)
+        stored = mix_entities(read_detail(warehouse)).groupBy(F.expr(LOAD_DATE), "entity_type")
+        inserted = stored.agg(F.expr("count(*) AS inserted"))
+        layout = raw_layout(warehouse).join(inserted, ["load_date", "entity_type"], "left")
+        passes.append(materialize(layout.fillna(0)).selectExpr(f"{pass_no} AS pass_no", "*"))
+    return union_all(passes)
+
+
+def _with_first_run(messages: DataFrame, run_ends: Sequence[DateLike]) -> DataFrame:
+    """Add the first ``run_no`` to see each message. For a run, a log ends before its first message sent too late."""
+    log, ends = ["topic", "partition_no"], [f"end_{number}" for number in range(len(run_ends))]
+    cuts = [F.min(F.when(~before("sent_at", day), F.col("offset_no"))).alias(end) for day, end in zip(run_ends, ends)]
+    missed = " + ".join(f"zeroifnull(int(offset_no >= {end}))" for end in ends)
+    placed = lookup(messages, messages.groupBy(*log).agg(*cuts), log)
+    return placed.selectExpr(*messages.columns, f"1 + {missed} AS run_no")
+
+
+def _counts(warehouse: Warehouse, events: Mapping[str, DataFrame]) -> DataFrame:
+    """``_derived_counts``, and for each further subject its events per type."""
+    every_type = listed(warehouse.spark, "entity_type", EVENT_TYPES)
+    rows = union_all(
+        part.selectExpr(f"'{subject}' AS subject", "entity_type AS measure", f"{amount} AS amount")
+        for subject, own in events.items()
+        for part, amount in ((own, 1), (every_type, 0))
+    )
+    return _derived_counts(warehouse).union(rows.groupBy("subject", "measure").agg(*totals("amount")))
+
+
+def _derived_counts(warehouse: Warehouse) -> DataFrame:
+    """The size of the graph and the counts of every published day, as ``subject``, ``measure`` and ``amount``."""
+    graph = graph_size(warehouse).selectExpr("'graph'", "name", "total")
+    daily = daily_overview(warehouse).withColumn("dt", F.col("dt").cast("string"))
+    daily = daily.unpivot("dt", [*DAILY_COUNTS, "centrality_rows"], "measure", "amount")
+    return graph.union(daily).toDF("subject", "measure", "amount")
+
+
 def _profile(warehouse: Warehouse) -> DataFrame:
     """Per entity of the raw and detail layers: its rows, null fields, bytes of text and latest event time."""
 

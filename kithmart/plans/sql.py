@@ -1,6 +1,6 @@
 """DuckDB statements of what the queries in this package return."""
 
-from kithmart.detail.sql import REMOVED
+from kithmart.detail.sql import REMOVED, TOPIC_ORDER, scheduled_run
 from kithmart.graph.sql import GRAPH
 from kithmart.marts.sql import MARTS
 from kithmart.sources.sql import (
@@ -10,6 +10,7 @@ from kithmart.sources.sql import (
     TOPIC_EVENTS,
     calendar,
     fields_of,
+    for_each_table,
     load_views,
     typed_views,
 )
@@ -62,3 +63,72 @@ BACKUP_RESTORE_WAREHOUSE_SQL = f"""
 WITH {ACCEPTED}, kept(taken_at) AS (VALUES (TIMESTAMP '2024-09-23 02:00:00'), (TIMESTAMP '2024-09-30 02:00:00'))
 {" UNION ALL ".join(_PROFILES)}
 """
+
+
+def _turn_counts(turn: int) -> str:
+    events = for_each_table(
+        f"""SELECT {turn}, 'detail', '{{type}}', count(*) FROM run{turn}_{{table}}
+        UNION ALL SELECT {turn}, 'waiting', '{{type}}', count(*)
+        FROM run{turn}_status_{{table}} WHERE status = 'orphan'"""
+    )
+    derived = _FRESH_COUNTS.replace("accepted_", f"run{turn}_")
+    return f"SELECT {turn} AS turn_no, * FROM (WITH {derived}) UNION ALL {events}"
+
+
+_TURNS = {1: "loaded_at < '2024-09-16'", 2: "loaded_at < '2024-09-17'", 3: "loaded_at < '2024-09-24'", 4: "true"}
+KEEP_WAREHOUSE_CURRENT_SQL = f"""
+WITH {", ".join(scheduled_run(*turn) for turn in _TURNS.items())}, {calendar("2024-07-01", "2024-09-30")}
+{" UNION ALL ".join(map(_turn_counts, _TURNS))}
+"""
+
+
+def _two_loads(order: str) -> str:
+    """Load the ``typed_`` events that are ``early`` as ``first_``, and on top of that all, early ones first."""
+    early = ", ".join(f"early_{table} AS MATERIALIZED (SELECT * FROM typed_{table} WHERE early)" for table in SHAPES)
+    offered = ", ".join(
+        f"""offered_{table} AS MATERIALIZED (
+            SELECT 0 AS part, * FROM first_{table} UNION ALL SELECT 2 - early::INTEGER, * FROM typed_{table})"""
+        for table in SHAPES
+    )
+    first, second = load_views("early", "first", order), load_views("offered", "accepted", f"part, {order}")
+    return f"{early}, {first}, {offered}, {second}"
+
+
+_RECOVERED_EVENTS = """SELECT 'raw', '{type}', count(*) FROM typed_{table}
+UNION ALL SELECT 'detail', '{type}', count(*) FROM accepted_{table}"""
+RECOVER_WAREHOUSE_SQL = f"""
+WITH {TOPIC_EVENTS}, {FILE_STATES},
+log_ends AS (
+    SELECT topic, partition_no, min(offset_no) FILTER (sent_at >= '2024-10-08') AS log_end
+    FROM topic_messages GROUP BY ALL),
+sightings AS (
+    SELECT * FROM (SELECT *, true AS early FROM file_states WHERE modified_at < '2024-10-08'
+        UNION ALL SELECT *, false FROM file_states)
+    QUALIFY modified_at = max(modified_at) OVER (PARTITION BY object_key, early)),
+landed AS MATERIALIZED (
+    SELECT *, coalesce(offset_no < log_end, true) AS early, sent_at AS loaded_at
+    FROM topic_events JOIN log_ends USING (topic, partition_no)
+    UNION ALL BY NAME SELECT *, json_extract_string(event, '$.type') AS entity_type FROM (
+        SELECT object_key, early, unnest(items) AS event, unnest(range(events)) AS position
+        FROM (SELECT * FROM sightings WHERE events > 0 QUALIFY early = max(early) OVER (PARTITION BY object_key)))),
+{typed_views("landed")},
+{_two_loads("sent_at NULLS LAST, topic, partition_no, offset_no, object_key, position")},
+{calendar("2024-10-01", "2024-10-14")}, {_FRESH_COUNTS}
+UNION ALL {for_each_table(_RECOVERED_EVENTS)}
+"""
+
+_STORED_BY_PASS = """SELECT 1 AS pass_no, sent_at::DATE AS load_date, entity_type FROM first_{table}
+UNION ALL SELECT 2, sent_at::DATE, entity_type FROM accepted_{table}"""
+ROLL_UP_RAW_BATCHES_SQL = f"""
+WITH {TOPIC_EVENTS},
+landed AS MATERIALIZED (SELECT *, sent_at < '2024-10-08 12:00:00' AS early FROM topic_events),
+{typed_views("landed")}, {_two_loads(TOPIC_ORDER)},
+stored AS (SELECT *, count(*) AS inserted FROM ({for_each_table(_STORED_BY_PASS)}) GROUP BY ALL),
+layout AS (
+    SELECT pass_no, sent_at::DATE AS load_date, entity_type, count(*) AS events,
+        count(*) FILTER (early OR pass_no = 2) AS rolled_events,
+        count(DISTINCT hour(sent_at) // 6) FILTER (NOT early AND pass_no = 1) AS open_batches
+    FROM landed, (VALUES (1), (2)) passes(pass_no) GROUP BY ALL)
+SELECT * REPLACE (coalesce(inserted, 0) AS inserted)
+FROM layout LEFT JOIN stored USING (pass_no, load_date, entity_type)
+"""

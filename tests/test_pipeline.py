@@ -16,14 +16,17 @@ from kithmart.entities import ACTIVITY, COMMENT, EVENT_COLUMNS, FRIEND, POST, US
 from kithmart.functions.times import DayRange
 from kithmart.graph.model import edges_of, vertices_of
 from kithmart.graph.sync import sync_graph
-from kithmart.ingest.landing import ingest_folder, land_tables
+from kithmart.ingest.batches import land_tables
+from kithmart.ingest.landing import ingest_folder
 from kithmart.ingest.outbound import FILE_ENTITIES, export_batches, publish_events
+from kithmart.ingest.topics import drain_topics
 from kithmart.marts.activity import platform_stats
 from kithmart.marts.publish import publish_marts
 from kithmart.marts.reports import daily_overview
-from kithmart.plans.pipeline import erase, run_pipeline, sync_new_rows
+from kithmart.plans.pipeline import erase, recover, run_pipeline, sync_new_rows
 from kithmart.sources.brokers import FolderBroker
-from kithmart.sources.tables import SourceTables
+from kithmart.sources.tables import MESSAGE_SCHEMA, SourceTables
+from kithmart.warehouse.backups import BackupStore
 from kithmart.warehouse.tables import (
     DETAIL,
     EDGES,
@@ -31,11 +34,12 @@ from kithmart.warehouse.tables import (
     LOADED_RUNS,
     PROCESSED_OBJECTS,
     QUARANTINE,
+    RAW_BATCHES,
     RAW_EVENTS,
     USER_CENTRALITY,
     VERTICES,
 )
-from tests.support import at, data_files, landed, plan_of, rows_of, stop_before_writing, write_tables
+from tests.support import at, data_files, frame, landed, plan_of, rows_of, spoil, stop_before_writing, write_tables
 from tests.worked_example import ROWS, write_example
 
 DAY = date(2024, 3, 30)
@@ -119,7 +123,8 @@ def test_the_commands_build_and_maintain_a_warehouse(spark, tmp_path, capsys):
     assert run("ingest-bucket", tmp_path / "bucket")["rows_inserted"] == 5
     run("publish", "--topic-folder", tmp_path / "topics")
     run("ingest-topics", "--topic-folder", tmp_path / "topics", "--topics", "users")
-    run("compact", "raw.events")
+    run("compact", "raw.batches")
+    assert run("roll-up") == {"batches": ["history"]}
     assert Warehouse(spark, location).read(RAW_EVENTS).count() == sum(map(len, ROWS.values())) + 5 + 6
 
     # The post is from April, but it admits a comment of the published day that has waited since the first load.
@@ -134,6 +139,7 @@ def test_the_commands_build_and_maintain_a_warehouse(spark, tmp_path, capsys):
     deletion = run("delete", "user", tmp_path / "ids.txt")
     removed = {table: count for table, count in deletion["removed"].items() if count}
     assert removed == {"users": 2, "posts": 3, "comments": 1, "likes": 1, "friends": 1}
+    assert not deletion["complete"]
     assert f"file:{location}/dds/users/v0" in set(deletion["superseded"]) <= set(run("superseded"))
     run("marts", "--first", DAY)
     assert overview(Warehouse(spark, location))[1] == (DAY, 2, 3, 4, 1, 1)
@@ -146,6 +152,34 @@ def test_the_commands_build_and_maintain_a_warehouse(spark, tmp_path, capsys):
     assert len(restored) == 3 and restored[1] == (DAY, 3, 4, 6, 1, 2)
 
 
+def test_a_stopped_recovery_lands_again_exactly_what_the_backup_lacks(spark, warehouse, tmp_path):
+    def event(kind, **fields):
+        return json.dumps({"type": kind, "name": "", "text": "", "created_at": f"{DAY} 12:00:00", **fields}).encode()
+
+    def send(offset, payload):
+        broker.replay(frame(spark, [("events", 0, offset, at("10-01"), payload)], MESSAGE_SCHEMA))
+
+    broker, bucket, next_day = FolderBroker(spark, str(tmp_path / "topics")), tmp_path / "bucket", date(2024, 3, 31)
+    bucket.mkdir()
+    send(1, event("post", post_id="waits", user_id="late"))
+    drain_topics(warehouse, broker)
+    load_new_batches(warehouse)
+    backup = BackupStore(spark, str(tmp_path / "backups")).back_up(warehouse, layers=("raw", "dds"))
+    send(2, event("user", user_id="late"))
+    (bucket / "rewritten").write_bytes(event("post", post_id="withdrawn", user_id="late"))
+    run_pipeline(warehouse, broker, str(bucket), DAY)
+
+    (bucket / "rewritten").write_bytes(event("user", user_id="new"))
+    spoil(path for table in (RAW_BATCHES, PROCESSED_OBJECTS, *DETAIL.values()) for path in data_files(warehouse, table))
+    with stop_before_writing(DETAIL[USER]):
+        recover(warehouse, backup, broker, str(bucket), next_day, next_day)
+    recover(warehouse, backup, broker, str(bucket), next_day, next_day)
+    assert rows_of(warehouse.read(RAW_EVENTS), "delivery.origin") == [("events",), ("events",), ("rewritten",)]
+    assert rows_of(warehouse.read(VERTICES), "vertex_id") == [("late",), ("new",), ("waits",)]
+    assert rows_of(warehouse.read(EDGES), "src", "dst") == [("late", "waits")]
+    assert rows_of(daily_overview(warehouse), "dt", "total_posts", "wau") == [(DAY, 1, 1), (next_day, 0, 1)]
+
+
 def test_an_erasure_that_was_stopped_leaves_no_file_with_the_user(warehouse, example):
     load_layer(warehouse, {entity: example[entity] for entity in (USER, POST, FRIEND)})
     sync_graph(warehouse, read_detail(warehouse, (USER, POST, FRIEND)))
