@@ -3,42 +3,33 @@
 Each source's documents are shuffled, anew for every pass over them, and cut into blocks of equal word count. Slot i of
 the mix takes the point frac(i * golden ratio) and goes to the source in whose share of [0, 1) the point falls; the
 n-th slot of a source holds its n-th block. In any n consecutive slots a source is off its share by O(log n) blocks.
+Sources are rows like any others here, so there may be as many as there are documents.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithmart.llm.corpus import WORD, one_per_id, per_document
 from kithmart.llm.runtime import prepare_workers, stage
+from kithmart.operators.combine import lookup
 from kithmart.operators.ranking import running_sums
 from kithmart.session import shuffle_partitions
 
-Source = str | None
+Weights = Mapping[str | None, float] | Sequence[float]
 
 BLOCK_WORDS = 1024
-MAX_SOURCES = 100_000
+RUN_CELLS = 1 << 14
 # The fraction of the golden ratio in 64-bit fixed point, which stays exact for any number of slots.
 GOLDEN_STEP = 0x9E3779B97F4A7C15
-
-PLAN_SCHEMA = pa.schema(
-    {
-        "source": pa.string(),
-        "source_no": pa.int64(),
-        "source_size": pa.int64(),
-        "target": pa.float64(),
-        "quota": pa.int64(),
-    }
-)
+# A source under a name that is never null and sorts by code point, with the null source last.
+SOURCE_KEY = "nvl('+' || source, '~') AS source_key"
 
 
 @dataclass(frozen=True)
@@ -46,7 +37,8 @@ class Mix:
     """``sizes`` has every document's ``size``, ``source``, ``source_size`` and the source's ``target``.
 
     ``pieces`` is the mix: the block in ``slot`` holds, from its word ``offset`` on, ``n_words`` words of ``doc_id``
-    starting at ``first_word``, in pass ``epoch`` over ``source``. Slots give the order and may have gaps.
+    starting at ``first_word`` of its ``size``, in pass ``epoch`` over ``source``. Slots give the order and have gaps
+    near the end.
     """
 
     sizes: DataFrame
@@ -58,11 +50,19 @@ class Mix:
         return self.sizes.join(used, "doc_id", "left").fillna(0, ["taken"])
 
     def whole_documents(self, documents: DataFrame) -> DataFrame:
-        """The mixed documents' rows, once per pass. The one that a source stops in counts if half of it is taken."""
-        copies = self.usage().where("size > 0").selectExpr("doc_id", "int((2 * taken + size) DIV (2 * size)) AS copies")
+        """The mixed documents' rows in the order of the mix, once per pass, each where its first block lies.
+
+        The one that a source stops in counts if half of it is taken. Written out, the files keep that order by name.
+        """
+        passes = self.pieces.groupBy("doc_id", "epoch", "size")
+        passes = passes.agg(F.sum("n_words").alias("taken"), F.expr("min(struct(slot, offset)) AS place"))
+        places = passes.where("2 * taken >= size").select("doc_id", "place")
+        # The ranges are found on the places alone, since sampling the joined texts would join them twice.
+        parts = shuffle_partitions(documents.sparkSession)
+        places = stage(places.repartitionByRange(parts, "place").withColumn("part", F.spark_partition_id()))
         packed = one_per_id(documents).select("doc_id", F.struct("*").alias("row"))
-        taken = packed.join(per_document(stage(copies)), "doc_id")
-        return taken.select(F.inline(F.array_repeat("row", F.col("copies"))))
+        placed = packed.join(per_document(places), "doc_id").repartitionById(parts, "part")
+        return placed.sortWithinPartitions("place").select("row.*")
 
     def blocks(self, documents: DataFrame) -> DataFrame:
         """One row per slot: ``slot``, ``source`` and the block's ``words``."""
@@ -79,7 +79,7 @@ class Mix:
 
 def mix_sources(
     documents: DataFrame,
-    weights: Mapping[Source, float] | Sequence[float],
+    weights: Weights,
     budget: float = 1.0,
     max_epochs: float = 1,
     block_words: int = BLOCK_WORDS,
@@ -88,68 +88,80 @@ def mix_sources(
     """Mix ``budget`` times the corpus's words, passing over no ``source`` more than ``max_epochs`` times.
 
     ``weights`` maps sources to weights, zero for those it lacks, or is a pattern repeated over the sources in code
-    point order. Null is a source of its own, and the last. Every source gives its target to the nearest word: the few
-    blocks that the schedule leaves over follow at its end. Null and empty texts have no words and are not taken, and
-    long ones span blocks. The mix depends on the ids and the seed, not on the input's layout. See the package for
-    other odd rows.
+    point order. Null is a source of its own, and the last. Every source gives its target to the nearest word: the
+    schedule runs on until the last has had its slots. Null and empty texts have no words and are not taken, and long
+    ones span blocks. The mix depends on the ids and the seed, not on the input's layout. See the package for other odd
+    rows.
     """
-    spark = documents.sparkSession
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
     sizes = stage(one_per_id(documents).select("doc_id", F.col("source").cast("string"), words.alias("size")))
-    totals = _source_sizes(sizes)
-    weights = weights if isinstance(weights, Mapping) else dict(zip(totals, cycle(weights)))
-    targets = capped_targets(totals, weights, budget, max_epochs)
-    quotas = [min(round(targets[source]), math.floor(max_epochs * size)) for source, size in totals.items()]
-    plan = [list(totals), range(len(totals)), list(totals.values()), [targets[source] for source in totals], quotas]
-    sources = spark.createDataFrame(pa.table(plan, schema=PLAN_SCHEMA)).withColumnRenamed("source", "name")
-    sizes = sizes.join(F.broadcast(sources), F.expr("source <=> name"))
-
-    blocks = [-(-quota // block_words) for quota in quotas]
-    left_over = f"{sum(blocks)} + ((quota - 1) DIV {block_words} - block) * {len(blocks)} + source_no"
-    pieces = (
-        _cut_blocks(sizes, block_words, seed)
-        .join(source_schedule(spark, blocks), ["source_no", "block"], "left")
-        .withColumn("slot", F.expr(f"coalesce(slot, {left_over})"))
-        .select("slot", "offset", "source", "epoch", "doc_id", "first_word", "n_words")
-    )
+    sizes = sizes.selectExpr("*", SOURCE_KEY)
+    sources = _weighted(sizes.groupBy("source_key").agg(F.sum("size").alias("source_size")), weights)
+    quota = f"least(bigint(bround(target)), floor({max_epochs}D * source_size)) AS quota"
+    sources = stage(capped_targets(sources, budget, max_epochs).selectExpr("*", quota))
+    sizes = lookup(sizes, sources, "source_key")
+
+    slots = source_schedule(sources.selectExpr("source_no", f"(quota + {block_words - 1}) DIV {block_words} AS blocks"))
+    pieces = _cut_blocks(sizes, block_words, seed).join(slots, ["source_no", "block"])
+    pieces = pieces.select("slot", "offset", "source", "epoch", "doc_id", "first_word", "n_words", "size")
     return Mix(sizes.select("doc_id", "size", "source", "source_size", "target"), stage(pieces))
 
 
-def capped_targets(
-    sizes: Mapping[Source, int], weights: Mapping[Source, float], budget: float, max_epochs: float
-) -> dict[Source, float]:
-    """Share the budget by weight. What a source cannot give within its passes is shared among the others."""
-    targets = dict.fromkeys(sizes, 0.0)
-    shares = {source: Fraction(weights[source]) for source in sizes if weights.get(source, 0) > 0}
-    words, weight = Fraction(budget) * sum(sizes.values()), sum(shares.values())
-    for source in sorted(shares, key=lambda source: sizes[source] / shares[source]):
-        target = min(words * shares[source] / weight, Fraction(max_epochs) * sizes[source])
-        targets[source] = float(target)
-        words, weight = words - target, weight - shares[source]
-    return targets
+def capped_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
+    """Add each source's ``target``: its share of the budget by ``weight``, within its passes over ``source_size``.
 
+    What a source cannot give is shared among the others. With the sources in the order in which they run out, the
+    words left per unit of weight rise for as long as they do run out and then fall, so the highest value is final.
+    """
+    sources = sources.withColumn("limit", F.col("source_size") * float(max_epochs))
+    size, weight = sources.selectExpr("zeroifnull(sum(source_size))", "zeroifnull(sum(weight))").first()
+    weighted = sources.where("weight > 0").selectExpr("source_no", "limit", "weight", "limit / weight AS lasts")
+    ahead = _running_totals(weighted, ["lasts", "source_no"], {"limits": "limit", "weights": "weight"})
+    left = (budget * size - F.expr("limits - limit")) / F.greatest("weight", weight - F.expr("weights - weight"))
+    unit = ahead.agg(F.max(left)).first()[0] or 0.0
+    return sources.withColumn("target", F.least("limit", F.col("weight") * unit)).drop("limit")
 
-def source_schedule(spark: SparkSession, blocks: Sequence[int]) -> DataFrame:
-    """For sources with these numbers of blocks, each ``slot``'s ``source_no`` and its rank there, ``block``."""
-    slots = sum(blocks)
-    limits = np.cumsum(blocks) / max(slots, 1)
 
-    def source_of(slot: pa.Array) -> pa.Array:
-        points = (slot.to_numpy().astype(np.uint64) * np.uint64(GOLDEN_STEP) >> np.uint64(11)) / 2.0**53
-        return pa.array(np.searchsorted(limits, points, "right"))
+def source_schedule(sources: DataFrame) -> DataFrame:
+    """From each ``source_no`` with its number of ``blocks``: every used ``slot``, its source and its rank, ``block``.
 
-    prepare_workers(spark)
-    drawn = spark.range(slots).toDF("slot").withColumn("source_no", F.arrow_udf(source_of, "bigint")("slot"))
-    band = F.expr(f"slot DIV {slots // shuffle_partitions(spark) + 1}")
-    ranked = running_sums(stage(drawn).withColumn("one", F.lit(1)), ["source_no"], band, ["slot"], {"rank": "one"})
-    return ranked.selectExpr("slot", "source_no", "rank - 1 AS block")
+    The cumulative weights cut [0, 1) into a cell per block, so a point finds its source by a join. Golden-ratio points
+    leave no gap of twice their mean distance. Twice as many points as cells therefore give every source its slots.
+    """
+    shares = stage(_running_totals(sources.where("blocks > 0"), ["source_no"], {"reach": "blocks"}))
+    cells = shares.agg(F.max("reach")).first()[0] or 0
 
+    def cell_of(slot: pa.Array) -> pa.Array:
+        points = (slot.to_numpy().astype(np.uint64) * np.uint64(GOLDEN_STEP) >> np.uint64(11)) / 2.0**53
+        return pa.array((points * cells).astype(np.int64))
 
-def _source_sizes(sizes: DataFrame) -> dict[Source, int]:
-    totals = sizes.groupBy("source").sum("size").take(MAX_SOURCES + 1)
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"More than {MAX_SOURCES} sources cannot be weighted one by one; group them first.")
-    return dict(sorted(totals, key=lambda total: (total.source is None, total.source)))
+    spark = sources.sparkSession
+    prepare_workers(spark)
+    drawn = spark.range(2 * cells).toDF("slot").withColumn("cell", F.arrow_udf(cell_of, "bigint")("slot"))
+    # A large source's cells are listed in runs, by many tasks.
+    runs = shares.selectExpr("*", f"explode(sequence(reach - blocks, reach - 1, {RUN_CELLS})) AS first")
+    listed = f"explode(sequence(first, least(first + {RUN_CELLS}, reach) - 1)) AS cell"
+    owners = runs.repartition(shuffle_partitions(spark), "first").selectExpr("source_no", "blocks", listed)
+    slots = stage(drawn.join(per_document(owners), "cell").selectExpr("slot", "source_no", "blocks", "1 AS one"))
+    band = F.expr(f"slot DIV {2 * cells // shuffle_partitions(spark) + 1}")
+    ranked = running_sums(slots, ["source_no"], band, ["slot"], {"rank": "one"})
+    return ranked.where("rank <= blocks").selectExpr("slot", "source_no", "rank - 1 AS block")
+
+
+def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
+    """Add each source's ``source_no``, from 1 in the order of their keys, and its ``weight``."""
+    numbered = _running_totals(sources.withColumn("one", F.lit(1)), ["source_key"], {"source_no": "one"}).drop("one")
+    if not isinstance(weights, Mapping):
+        pattern = F.lit([float(max(weight, 0)) for weight in weights])
+        return stage(numbered.withColumn("weight", pattern[F.expr(f"int((source_no - 1) % {len(weights)})")]))
+    named = pa.table({"source": pa.array(weights.keys(), "string"), "given": pa.array(weights.values(), "double")})
+    named = sources.sparkSession.createDataFrame(named).selectExpr(SOURCE_KEY, "given")
+    return stage(numbered.join(named, "source_key", "left").withColumn("weight", F.expr("greatest(given, 0)")))
+
+
+def _running_totals(rows: DataFrame, order: list[str], sums: Mapping[str, str]) -> DataFrame:
+    ranges = stage(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    return running_sums(ranges, [], F.col("range"), order, sums).drop("range")
 
 
 def _cut_blocks(sizes: DataFrame, block_words: int, seed: int) -> DataFrame:

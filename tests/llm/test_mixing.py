@@ -1,31 +1,53 @@
+from bisect import bisect_right
 from collections import Counter, defaultdict
+from itertools import accumulate, count
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from kithmart.llm import mixing
 from kithmart.llm.mixing import capped_targets, mix_sources, source_schedule
 from kithmart.llm.queries import source_mix
 from kithmart.session import session_setting
 from tests.llm.support import documents, odd_rows, prose, texts_by_id
-from tests.support import read_table, rows_of
+from tests.support import frame, read_table, rows_of
 
 SOURCED = "doc_id bigint, text string, source string"
 
 
-def test_what_a_source_cannot_give_is_reshared_until_none_is_above_its_cap():
+def targets_of(spark, sizes, weights, budget, max_epochs):
+    rows = [(n, name, size, weights.get(name, 0)) for n, (name, size) in enumerate(sizes.items())]
+    sources = frame(spark, rows, "source_no bigint, source string, source_size bigint, weight double")
+    return dict(capped_targets(sources, budget, max_epochs).select("source", "target").collect())
+
+
+def plain_schedule(blocks):
+    """Draw golden-ratio points one by one until every source has had its slots."""
+    limits, given, slots = list(accumulate(blocks)), Counter(), []
+    for slot in count():
+        if len(slots) == limits[-1]:
+            return slots
+        source = bisect_right(limits, slot * (5**0.5 - 1) / 2 % 1 * limits[-1])
+        if given[source] < blocks[source]:
+            slots.append((slot, source, given[source]))
+            given[source] += 1
+
+
+def test_what_a_source_cannot_give_is_reshared_until_none_is_above_its_cap(spark):
     sizes = {"a": 10, "b": 40, "c": 150, "empty": 0, None: 100}
     weights = {"a": 5, "b": 2, "c": 1, "empty": 5, None: 1}
-    assert capped_targets(sizes, weights, 1.5, 2) == {"a": 20, "b": 80, "c": 175, "empty": 0, None: 175}
-    assert capped_targets({"a": 10, "b": 90}, {"a": 1}, 1.5, 2) == {"a": 20, "b": 0}
+    assert targets_of(spark, sizes, weights, 1.5, 2) == {"a": 20, "b": 80, "c": 175, "empty": 0, None: 175}
+    assert targets_of(spark, {"a": 10, "b": 90}, {"a": 1}, 1.5, 2) == {"a": 20, "b": 0}
 
 
 def test_every_stretch_of_the_schedule_keeps_the_weights(spark):
     blocks = [12_000, 0, 5000, 2950, 50]
-    slots, sources, ranks = np.array(rows_of(source_schedule(spark, blocks))).T
-    assert slots.tolist() == list(range(20_000))
-    for source, count in enumerate(blocks):
-        assert ranks[sources == source].tolist() == list(range((sources == source).sum()))
-        assert np.ptp(np.cumsum(sources == source) - (slots + 1) * count / 20_000) < 7
+    schedule = rows_of(source_schedule(frame(spark, list(enumerate(blocks)), "source_no bigint, blocks bigint")))
+    assert schedule == plain_schedule(blocks)
+    sources = np.array(schedule)[:, 1]
+    for source, share in enumerate(blocks):
+        assert np.ptp(np.cumsum(sources == source) - np.arange(1, 20_001) * share / 20_000) < 7
 
 
 def test_blocks_are_full_and_sources_meet_their_targets(spark):
@@ -44,9 +66,9 @@ def test_blocks_are_full_and_sources_meet_their_targets(spark):
     assert taken["tiny"] == 4 and taken.total() == pytest.approx(1.5 * sum(map(len, words.values())), abs=3)
 
     blocks = defaultdict(list)
-    for slot, offset, source, _, doc_id, first, count in rows_of(mix.pieces):
+    for slot, offset, source, _, doc_id, first, length, _ in rows_of(mix.pieces):
         assert len(blocks[slot, source]) == offset
-        blocks[slot, source] += words[doc_id][first : first + count]
+        blocks[slot, source] += words[doc_id][first : first + length]
     assert rows_of(mix.blocks(corpus)) == [(*key, block) for key, block in blocks.items()]
     assert len({slot for slot, _ in blocks}) == len(blocks)
     assert max(Counter(source for (_, source), block in blocks.items() if len(block) != 64).values()) == 1
@@ -55,6 +77,26 @@ def test_blocks_are_full_and_sources_meet_their_targets(spark):
     assert whole.columns == corpus.columns
     copies = Counter({(row.doc_id,): int(row.taken / row.size + 0.5) for row in usage if row.size})
     assert Counter(rows_of(whole, "doc_id")) == copies
+    begun = iter(row[4] for row in rows_of(mix.pieces.where("first_word = 0")))
+    assert all(row.doc_id in begun for row in whole.select("doc_id").collect())
+
+
+def test_words_are_taken_only_through_the_slots_of_the_schedule(spark, monkeypatch):
+    rows = [(doc_id, prose(doc_id, 1 + doc_id % 9), "aab"[doc_id % 3]) for doc_id in range(90)]
+    monkeypatch.setattr(mixing, "source_schedule", lambda sources: source_schedule(sources).where("slot < 20"))
+    mix = mix_sources(documents(spark, rows, SOURCED), {"a": 3, "b": 1}, 0.5, block_words=5)
+    shuffled = [row.id for row in spark.range(90).sort(F.expr("xxhash64(id, 0L, 0L)")).collect()]
+    words = [[doc_id for doc_id in shuffled if rows[doc_id][2] == name for _ in range(1 + doc_id % 9)] for name in "ab"]
+    slots = [(source, block) for slot, source, block in plain_schedule([34, 12]) if slot < 20]
+    expected = Counter(doc_id for source, block in slots for doc_id in words[source][5 * block : 5 * block + 5])
+    assert rows_of(mix.usage(), "doc_id", "taken") == [(doc_id, expected[doc_id]) for doc_id in range(90)]
+
+
+def test_every_document_can_be_a_source_of_its_own(spark):
+    corpus = spark.range(200_000).selectExpr("id AS doc_id", "repeat('word ', 8) AS text", "lpad(id, 6, '0') AS source")
+    usage = mix_sources(corpus, (5, 2, 1), budget=1.5, max_epochs=2).usage()
+    outcomes = usage.selectExpr("doc_id % 3", "round(target, 2)", "taken").distinct()
+    assert rows_of(outcomes) == [(0, 16, 16), (1, 13.33, 13), (2, 6.67, 7)]
 
 
 def test_only_the_seed_changes_the_mix(spark):
