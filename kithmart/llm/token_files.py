@@ -13,10 +13,12 @@ from __future__ import annotations
 
 import struct
 from functools import partial
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,20 +40,31 @@ RANKING = "ranking.u32"
 FILE_TEXT_BYTES = 8 << 20
 ENCODE_BYTES = 2 << 20
 
+# Names the rows that one task gets in order. Spark deals the splits of files out by size, so those come first in it.
+STRETCH = "printf('%s %019d %09d', input_file_name(), input_file_block_start(), spark_partition_id()) AS stretch"
 BLOCK_SCHEMA = (
-    "doc_ids array<bigint>, lengths array<bigint>, n_tokens bigint, ids binary, used array<bigint>, uses array<bigint>"
+    "stretch string, doc_ids array<bigint>, lengths array<bigint>, n_tokens bigint, ids binary, used array<bigint>, "
+    "uses array<bigint>"
 )
 MANIFEST_SCHEMA = "file string, start bigint, n_documents bigint, n_tokens bigint, n_bytes bigint"
 
 
 def write_token_files(
-    documents: DataFrame, path: str, tokenizer_file: str, end_id: int = 0, file_text_bytes: int = FILE_TEXT_BYTES
+    documents: DataFrame,
+    path: str,
+    tokenizer_file: str,
+    end_id: int = 0,
+    file_text_bytes: int = FILE_TEXT_BYTES,
+    as_stored: bool = False,
 ) -> DataFrame:
     """Encode whole texts, each followed by ``end_id``, into the new folder ``path`` by ascending id.
 
     Returns the manifest. A null or empty text is the end id alone. Rows that share an id are all written, as a mix
     that repeats documents needs, ordered by a hash of their text. Rows without an id are left out and other columns
     ignored. Equally frequent tokens rank by id. An empty frame gives a folder without token files.
+
+    With ``as_stored`` the rows keep their order instead, that of their files' names and then that within each file.
+    This is how a mix is encoded, and it shuffles no text.
     """
     spark = documents.sparkSession
     folder = Folder(spark, path)
@@ -59,7 +72,9 @@ def write_token_files(
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     order = ["doc_id", F.xxhash64("text")]
     texts = documents.select(F.col("doc_id").cast("long"), utf8().alias("text")).where("doc_id IS NOT NULL")
-    texts = texts.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
+    if not as_stored:
+        texts = texts.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
+    texts = texts.selectExpr("*", STRETCH)
     tokenize = partial(_tokenize, definition=definition, end_id=end_id, block_bytes=file_text_bytes)
     numbered = map_batches(texts, tokenize, BLOCK_SCHEMA).withColumn("block", F.monotonically_increasing_id())
 
@@ -68,8 +83,8 @@ def write_token_files(
         # At most one row per entry of the vocabulary.
         ranking = uses.toArrow().sort_by([("uses", "descending"), ("used", "ascending")])["used"].to_numpy()
         folder.write_bytes(RANKING, ranking.astype("<u4").tobytes())
-        sizes = blocks.select("block", "n_tokens")
-        ends = running_sums(sizes, [], F.shiftright("block", 33), ["block"], {"end": "n_tokens"})
+        sizes = blocks.select("stretch", "block", "n_tokens")
+        ends = running_sums(sizes, [], F.col("stretch"), ["block"], {"end": "n_tokens"})
         starts, store = ends.selectExpr("block", "end - n_tokens AS start").hint("rebalance"), store_at(spark, path)
         with staged(starts) as starts, store.writer() as put:
             write = partial(_write_files, store=store, put=put, ranking=ranking)
@@ -107,7 +122,7 @@ def decode_file(content: bytes, ranking: np.ndarray) -> pa.RecordBatch:
 
 def _tokenize(batches: Batches, definition: Broadcast, end_id: int, block_bytes: int) -> Batches:
     """One row per future file, with its ids and how often it uses each."""
-    for block in by_bytes(batches, "text", block_bytes):
+    for block in chain.from_iterable(map(_by_stretch, by_bytes(batches, "text", block_bytes))):
         parts, lengths = [], []
         for chunk in by_bytes([block], "text", ENCODE_BYTES):
             ids, offsets = shared_encoder(definition.value).encode(chunk["text"])
@@ -117,6 +132,7 @@ def _tokenize(batches: Batches, definition: Broadcast, end_id: int, block_bytes:
         used, uses = pa.array(ids).value_counts().flatten()
         yield pa.record_batch(
             {
+                "stretch": block["stretch"][:1],
                 "doc_ids": one_list(block["doc_id"]),
                 "lengths": one_list(np.concatenate(lengths)),
                 "n_tokens": [len(ids)],
@@ -127,6 +143,11 @@ def _tokenize(batches: Batches, definition: Broadcast, end_id: int, block_bytes:
         )
 
 
+def _by_stretch(rows: pa.RecordBatch) -> Batches:
+    ends = pc.run_end_encode(rows["stretch"]).run_ends.to_pylist()
+    return (rows[start:end] for start, end in pairwise([0, *ends]))
+
+
 def _write_files(batches: Batches, store: Store, put: Put, ranking: np.ndarray) -> Batches:
     """A file appears whole under a name that its content decides, so a repeated task does no harm."""
     connection = store.connect()
