@@ -38,14 +38,14 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document whole, as often as the mix takes it: never, once or twice."""
+    """Return each document whole, in the order of the mix and as often as that takes it: never, once or twice."""
     return mix_sources(docs, recipe.WEIGHTS, recipe.BUDGET, recipe.MAX_EPOCHS).whole_documents(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None = None) -> DataFrame:
-    """Write every row to token files, temporary ones by default, and return its place and checksum there."""
+    """Write the rows in their order to token files, temporary by default, and return their places and checksums."""
     path = path or (scratch_folder(spark, "tokens") / "files").path
-    write_token_files(docs, path, recipe.tokenizer_file(), recipe.END_ID)
+    write_token_files(docs, path, recipe.tokenizer_file(), recipe.END_ID, as_stored=True)
     return token_checksums(read_token_files(spark, path))
 
 
