@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from tests.support import frame, read_table, rows_of
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, small_data, tmp_path):
-    encoded = rows_of(corpus_pipeline.run(spark, small_data, str(tmp_path)), "doc_id")
+    encoded = rows_of(corpus_pipeline.run(spark, small_data, str(tmp_path)), "start", "doc_id")
     original = {row["doc_id"]: row for row in read_table(small_data, "documents")}
     stages = [pq.read_table(tmp_path / name).to_pylist() for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(row == original[row["doc_id"]] for rows in stages for row in rows)
@@ -30,7 +31,15 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, small_data, tmp_pat
     assert copies.keys() <= clean.keys() and max(copies.values()) == 2
     words = {doc_id: len(text.split()) for doc_id, text in clean.items()}
     assert sum(map(words.get, copies.elements())) == pytest.approx(1.5 * sum(words.values()), rel=0.02)
-    assert Counter(doc_id for (doc_id,) in encoded) == copies
+    stream = [doc_id for _, doc_id in encoded]
+    assert stream == [row["doc_id"] for row in stages[3]]
+    assert sum(one == other for one, other in pairwise(stream)) < 5
+    quarters = [Counter() for _ in range(4)]
+    for start, doc_id in encoded:
+        quarters[4 * start // (encoded[-1][0] + 1)][original[doc_id]["source"]] += words[doc_id]
+    overall = sum(quarters, Counter())
+    for part in quarters:
+        assert all(abs(part[name] / part.total() - size / overall.total()) < 0.03 for name, size in overall.items())
     assert list((tmp_path / "token_files").glob("*.tok"))
 
 
