@@ -16,31 +16,29 @@ from pyspark.sql import functions as F
 
 from kithmart.llm.arrays import by_bytes, bytes_of, columns, find_sorted, offsets_of, ranges
 from kithmart.llm.corpus import utf8
-from kithmart.llm.runtime import Batches, collect_best, map_batches, staged
-from kithmart.operators.combine import lookup
+from kithmart.llm.runtime import Batches, map_batches
 
 SYMBOL_BITS = 9
 # Bytes are the symbols 1 to 256. One more stands before and after every string.
 EDGE = 257
 MAX_CONTEXT = 6
 CONTEXT = 5
-MAX_GRAMS = 500_000
 CHUNK_BYTES = 1 << 19
 
 
 class MarkovModel:
     """Predicts each symbol from the longest context that it knows, blended with all shorter ones.
 
-    A gram's mass is the count of its context plus the kinds of symbols that followed it, pruned grams included. What
-    the given grams leave of that mass escapes to the shorter context.
+    A context escapes to the shorter one as often as it was followed by a symbol for the first time.
     """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, masses: np.ndarray, context: int):
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, context: int):
         order = np.argsort(grams)
         self.context = context
-        self._grams, counts, masses = grams[order], counts[order], masses[order]
-        self._contexts, first, owner = np.unique(self._grams >> SYMBOL_BITS, return_index=True, return_inverse=True)
-        self._shares, self._escapes = counts / masses, (masses[first] - np.bincount(owner, counts)) / masses[first]
+        self._grams, counts = grams[order], counts[order]
+        self._contexts, owner, kinds = np.unique(self._grams >> SYMBOL_BITS, return_inverse=True, return_counts=True)
+        masses = np.bincount(owner, counts) + kinds
+        self._shares, self._escapes = counts / masses[owner], kinds / masses
 
     def __len__(self) -> int:
         return len(self._grams)
@@ -59,21 +57,14 @@ class MarkovModel:
         return np.add.reduceat(np.log2(chances), starts) / (np.diff(starts, append=len(symbols)) - 1)
 
 
-def fit_markov(rows: DataFrame, column: str, context: int = CONTEXT, max_grams: int = MAX_GRAMS) -> MarkovModel:
-    """Count the grams of all strings, and prune the context tree to the ``max_grams`` most frequent.
-
-    Ties go to shorter grams, so the tree is deep where data is plentiful and every gram keeps its shorter forms. Contexts
-    are measured before pruning, so a gram that stays has the same share as in the whole tree.
-    """
+def fit_markov(rows: DataFrame, column: str, context: int = CONTEXT) -> MarkovModel:
+    """Count and keep every gram of a bounded set of strings: at most one per symbol and length of context."""
     if not 0 <= context <= MAX_CONTEXT:
         raise ValueError(f"A context has 0 to {MAX_CONTEXT} symbols.")
     strings = rows.select(utf8(column).alias("text"))
     counts = map_batches(strings, partial(_count_grams, context=context), "gram bigint, count bigint")
-    with staged(counts.groupBy("gram").agg(F.sum("count").alias("count"))) as totals:
-        totals = totals.withColumn("context", F.shiftright("gram", SYMBOL_BITS))
-        masses = totals.groupBy("context").agg(F.expr("sum(count) + count(*) AS mass"))
-        kept = collect_best(lookup(totals, masses, "context").drop("context"), "count", "gram", max_grams)
-    return MarkovModel(*columns(kept, "gram", "count", "mass"), context)
+    totals = counts.groupBy("gram").agg(F.sum("count").alias("count"))
+    return MarkovModel(*columns(totals.toArrow(), "gram", "count"), context)
 
 
 def _count_grams(batches: Batches, context: int) -> Batches:

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from kithmart.llm.arrays import by_bytes
 from kithmart.llm.calibration import Calibration, calibrate
 from kithmart.llm.corpus import lower_ascii, utf8
-from kithmart.llm.markov import CHUNK_BYTES, CONTEXT, MAX_GRAMS, MarkovModel, fit_markov
+from kithmart.llm.markov import CHUNK_BYTES, CONTEXT, MarkovModel, fit_markov
 from kithmart.llm.runtime import prepare_workers
 
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 CALIBRATION_FOLDS = 5
+SAMPLE_URLS, SAMPLE_BYTES = 20_000, 1 << 20
 THRESHOLD = 0.5
 
 
@@ -40,17 +41,25 @@ class UrlModel:
         return self.calibration.probability([_log_ratio(spark, self.accepted, self.rejected)])
 
 
-def fit_url_model(examples: DataFrame, context: int = CONTEXT, max_grams: int = MAX_GRAMS) -> UrlModel | None:
+def fit_url_model(
+    examples: DataFrame, context: int = CONTEXT, sample_urls: int = SAMPLE_URLS, sample_bytes: int = SAMPLE_BYTES
+) -> UrlModel | None:
     """Learn from rows of ``url`` and ``verdict``; None unless there are allowed and blocked ones to learn from.
 
-    Every example is used: a fifth of the URLs, chosen by hash, calibrate the models counted from the others.
+    A fifth of the URLs, chosen by hash, all calibrate the models. Each kind's model is fitted on a sample of the other
+    distinct URLs, drawn by hash until there are ``sample_urls`` or they reach ``sample_bytes``, and forgets nothing.
     """
     examples = examples.select("url", "verdict").where(F.col("verdict").isin("allow", "block"))
     calibrates = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_FOLDS)) == 0
     blocked = F.col("verdict") == "block"
-    accepted, rejected = (
-        fit_markov(examples.where(~calibrates & kind), "url", context, max_grams) for kind in (~blocked, blocked)
-    )
+
+    def sample(kind: Column) -> DataFrame:
+        urls = examples.where(~calibrates & kind).select("url").distinct()
+        drawn = urls.orderBy(F.xxhash64("url"), "url").limit(sample_urls)
+        earlier = "sum(octet_length(url)) OVER (ORDER BY xxhash64(url), url) - octet_length(url) AS earlier"
+        return drawn.selectExpr("url", earlier).where(f"zeroifnull(earlier) < {sample_bytes}")
+
+    accepted, rejected = (fit_markov(sample(kind), "url", context) for kind in (~blocked, blocked))
     if not accepted or not rejected:
         return None
     unseen = examples.where(calibrates).withColumn("ratio", _log_ratio(examples.sparkSession, accepted, rejected))

@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ from kithmart.llm.calibration import calibrate
 from kithmart.llm.markov import fit_markov
 from kithmart.llm.queries import url_verdicts
 from kithmart.llm.recipe import URL_RULES
-from kithmart.llm.url_filter import Rule, apply_rules, judge_urls
+from kithmart.llm.url_filter import Rule, apply_rules, fit_url_model, judge_urls
 from tests.llm.support import documents
 from tests.support import frame, read_table, rows_of
 
@@ -49,28 +50,41 @@ def witten_bell(training: list[str], text: str, context: int) -> float:
     return sum(logs) / len(logs)
 
 
+def plain_ruling(url):
+    host, slash, path = re.split("[?#]", (url or "").partition("://")[2])[0].partition("/")
+    host, path = host.encode().lower().decode(), slash + path
+    rules = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+    rulings = [(rule.host + rule.path, rule.verdict) for rule in rules]
+    return host, path, *max(rulings, key=lambda ruling: len(ruling[0]), default=(None, None))
+
+
+def test_of_equally_long_rules_the_first_wins(spark):
+    page = documents(spark, [(1, "http://a.net/xy")], PAGES)
+    rules = [Rule("block", "a.net", "/"), Rule("allow", "net", "/xy")]
+    assert [apply_rules(page, order).first().verdict for order in (rules, rules[::-1])] == ["block", "allow"]
+
+
 def test_rules_fit_by_host_suffix_and_path_prefix(spark):
     ruled = apply_rules(documents(spark, list(enumerate(CASES)), PAGES), URL_RULES)
     assert [row[1:] for row in rows_of(ruled, "page_id", "host", "path", "rule", "verdict")] == list(CASES.values())
 
 
-def test_the_model_matches_plain_witten_bell_and_can_be_pruned(spark):
+def test_the_model_matches_plain_witten_bell(spark):
     training, probes = ["abracadabra", "abé", "", "cadabra", "cadabra"], ["abra", "", "zé", "abracadabra"]
     strings = frame(spark, [(string,) for string in training], "url string")
     encoded = pa.array([probe.encode() for probe in probes])
     expected = [witten_bell(training, probe, 6) for probe in probes]
     assert fit_markov(strings, "url", 6).log_likelihoods(encoded).tolist() == pytest.approx(expected)
-    pruned = fit_markov(strings, "url", 6, max_grams=12)
-    assert len(pruned) == 12 and (pruned.log_likelihoods(encoded) < 0).all()
 
 
-def test_pruning_keeps_shares_and_gives_the_pruned_counts_to_the_escape(spark):
-    # Of 13 symbols in 4 kinds, the 6 a's and 4 ends stay. The 2 b's and the c are pruned.
-    strings = frame(spark, [("aab",), ("aab",), ("ac",), ("a",)], "url string")
-    escape = (4 + 3) / 17 / 257
-    expected = [math.log2((count / 17 + escape) * (4 / 17 + escape)) / 2 for count in (6, 0)]
-    pruned = fit_markov(strings, "url", 0, max_grams=2)
-    assert pruned.log_likelihoods(pa.array([b"a", b"b"])).tolist() == pytest.approx(expected)
+def test_a_model_keeps_every_gram_of_its_bounded_sample(spark):
+    examples = spark.range(40_000).selectExpr("md5(string(id)) AS url", "IF(id % 2 = 0, 'allow', 'block') AS verdict")
+    model = fit_url_model(examples, sample_urls=12_000)
+    drawn = examples.where("verdict = 'allow' AND pmod(xxhash64(url), 5) > 0").sort(F.xxhash64("url")).take(12_000)
+    texts = [f"|{row.url}|" for row in drawn]
+    grams = {text[at : at + size] for text in texts for size in range(1, 7) for at in range(len(text))}
+    assert len(model.accepted) == len(grams) > 500_000
+    assert len(fit_url_model(examples, sample_bytes=64).accepted) <= 2 * 33 * 6
 
 
 def test_undecided_urls_follow_the_kind_that_they_resemble(spark):
@@ -109,7 +123,8 @@ def test_calibration_recovers_a_logistic_curve(spark):
 
 def test_query_judges_every_page_and_the_model_agrees_with_the_rules(spark, large_data):
     judged = url_verdicts(spark, large_data).collect()
-    assert sorted(row.page_id for row in judged) == sorted(row["page_id"] for row in read_table(large_data, "pages"))
+    expected = sorted((row["page_id"], *plain_ruling(row["url"])) for row in read_table(large_data, "pages"))
+    assert sorted((*row[:4], row.rule and row.verdict) for row in judged) == expected
     agreed = [(row.block_probability > 0.5) == (row.verdict == "block") for row in judged if row.rule]
     assert sum(agreed) > 0.9 * len(agreed)
     assert {row.verdict for row in judged if not row.rule} == {"allow", "block"}
