@@ -7,15 +7,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithmart.llm.corpus import lower_ascii, one_per_id, screen
+from kithmart.llm.corpus import lower_ascii, one_per_id, per_document, screen
 from kithmart.llm.runtime import stage, write_rows
 from kithmart.operators.combine import lookup
-from kithmart.session import scratch_folder
+from kithmart.session import scratch_folder, shuffle_partitions
 
 # Digits, ASCII letters and everything beyond ASCII.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Sorting postings takes some twenty times the bytes of their text. This keeps a task to a twelfth of the heap.
 HEAP_PER_SEGMENT_BYTE = 240
+# A term's list is cut into tiles that each propose about so many starts to the phrases in which it is the rarest.
+PROPOSALS_PER_TILE = 1 << 16
 POSTING_OPTIONS = {"parquet.dictionary.page.size": str(16 << 20), "parquet.block.size": str(32 << 20)}
 
 
@@ -26,14 +28,15 @@ def terms_of(text: str) -> Column:
 
 @dataclass(frozen=True)
 class PhraseIndex:
-    """``postings`` has the ``term``, ``doc_id`` and ``position`` of every word, and ``documents`` every ``doc_id``.
+    """``postings`` has the ``term``, ``doc_id`` and ``position`` of every word, and ``terms`` each term's ``count``.
 
     The index is split by document: each file, a segment, holds the lists of its own documents, term by term. Postings
-    are thus never shuffled to build it, and the list of a very common term is spread over all segments.
+    are thus never shuffled to build it, and the list of a very common term is spread over all segments. A posting
+    without a term follows each document's last word; those lie together, so a reader skips to them.
     """
 
     postings: DataFrame
-    documents: DataFrame
+    terms: DataFrame
 
     @classmethod
     def build(cls, documents: DataFrame, path: str | None = None) -> PhraseIndex:
@@ -41,23 +44,23 @@ class PhraseIndex:
         spark = documents.sparkSession
         path = path or scratch_folder(spark, "phrases").path
         documents = one_per_id(documents.select("doc_id", "text"))
-        sizes = write_rows(documents.select("doc_id", F.octet_length("text").alias("n_bytes")), f"{path}/documents")
+        size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         segment_bytes = (spark.sparkContext._jsc.sc().executorMemory() << 20) // HEAP_PER_SEGMENT_BYTE
-        segments = documents.repartition((sizes.agg(F.sum("n_bytes")).first()[0] or 0) // segment_bytes + 1, "doc_id")
-        words = segments.select("doc_id", F.posexplode(F.regexp_extract_all("text", F.lit(TERM), 0)))
+        segments = documents.repartition(size // segment_bytes + 1, "doc_id")
+        found = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(TERM), 0)
+        words = segments.select("doc_id", F.posexplode(F.array_append(found, None)))
         postings = words.select(lower_ascii(F.col("col")), "doc_id", "pos").toDF("term", "doc_id", "position")
         # Sorting on one number is a radix sort, several times faster than comparing the terms.
-        lists = postings.sortWithinPartitions(F.hash("term"))
-        return cls(write_rows(lists, f"{path}/postings", POSTING_OPTIONS), sizes)
+        lists = write_rows(postings.sortWithinPartitions(F.hash("term")), f"{path}/postings", POSTING_OPTIONS)
+        return cls(lists, write_rows(lists.where("term IS NOT NULL").groupBy("term").count(), f"{path}/terms"))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> PhraseIndex:
-        return cls(spark.read.parquet(f"{path}/postings"), spark.read.parquet(f"{path}/documents"))
+        return cls(spark.read.parquet(f"{path}/postings"), spark.read.parquet(f"{path}/terms"))
 
     def word_counts(self) -> DataFrame:
         """Every ``doc_id`` with its ``n_words``."""
-        counts = self.postings.groupBy("doc_id").agg(F.count("*").alias("n_words"))
-        return self.documents.select("doc_id").join(counts, "doc_id", "left").fillna(0, ["n_words"])
+        return self.postings.where("term IS NULL").selectExpr("doc_id", "bigint(position) AS n_words")
 
     def search(self, phrases: DataFrame, slack: int = 0) -> DataFrame:
         """Find all occurrences of rows of ``phrase_id`` and ``terms``.
@@ -66,21 +69,19 @@ class PhraseIndex:
         ``phrase_id``, ``doc_id``, the ``first`` and ``last`` position met, and whether the match is ``exact``.
 
         The list of a phrase's rarest term proposes where it may start. The second rarest refutes nearly all of that,
-        and the lists of the common terms are then read only for the documents that are left.
+        and the lists of the common terms are then read only for the documents that are left. That is two scans.
         """
         slots = stage(phrases.selectExpr("phrase_id", "size(terms) AS length", "posexplode(terms) AS (offset, term)"))
-        frequencies = screen(self.postings, slots, "term").groupBy("term").count()
         plans = stage(
-            lookup(slots, frequencies, "term")
+            lookup(slots, screen(self.terms, slots, "term"), "term")
             .groupBy("phrase_id", "length")
             .agg(F.expr("sort_array(collect_list(struct(count, offset, term))) AS by_rarity"))
             .where("size(by_rarity) = length")
             .selectExpr("phrase_id", "by_rarity[0] AS rarest", "by_rarity[least(1, length - 1)] AS second")
         )
-        rarest = plans.select("phrase_id", "rarest.term", "rarest.offset", "second")
-        proposed = lookup(screen(self.postings, rarest, "term"), rarest, "term")
-        proposed = proposed.selectExpr("phrase_id", "doc_id", "position - offset AS start", "second.*")
-        second_lists = screen(self.postings, plans.select("second.term"), "term")
+        rare_terms = plans.selectExpr("explode(array(rarest.term, second.term)) AS term")
+        rare_lists = stage(screen(self.postings, rare_terms, "term"))
+        proposed, second_lists = _propose(rare_lists, plans), screen(rare_lists, plans.select("second.term"), "term")
         starts = stage(_intersect(proposed, second_lists, slack).select("phrase_id", "doc_id", "start").distinct())
 
         all_lists = screen(screen(self.postings, starts, "doc_id"), slots, "term")
@@ -98,6 +99,19 @@ class PhraseIndex:
         )
 
 
+def _propose(lists: DataFrame, plans: DataFrame) -> DataFrame:
+    """Pair each phrase with the list of its rarest term. A long list that many phrases share is split among tasks."""
+    tasks = shuffle_partitions(lists.sparkSession)
+    rarest = plans.select("phrase_id", "rarest.*", "second")
+    needed = f"least(ceil(sum(double(count)) / {PROPOSALS_PER_TILE}), {tasks}) AS tiles"
+    tiles = per_document(rarest.groupBy("term").agg(F.expr(needed)))
+    postings = lookup(screen(lists, rarest, "term"), tiles, "term")
+    postings = postings.selectExpr("term", "doc_id", "position", "pmod(xxhash64(doc_id, position), tiles) AS tile")
+    phrases = lookup(rarest, tiles, "term").selectExpr("*", "explode(sequence(0L, tiles - 1)) AS tile")
+    paired = postings.repartition(tasks, "term", "tile").join(per_document(phrases), ["term", "tile"])
+    return paired.selectExpr("phrase_id", "doc_id", "position - offset AS start", "second.*")
+
+
 def _intersect(probes: DataFrame, postings: DataFrame, slack: int) -> DataFrame:
     """Pair probes with the postings of their term at ``start`` + ``offset``, give or take the slack."""
     shifted = probes.selectExpr("*", f"explode(sequence({-slack}, {slack})) AS shift").hint("merge")

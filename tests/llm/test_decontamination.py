@@ -35,6 +35,7 @@ def brute_force(texts: dict[int, bytes], items: list[tuple]) -> list[tuple]:
 @pytest.mark.parametrize("screen_words", [1, SCREEN_WORDS])
 def test_windows_short_items_and_odd_rows(spark, monkeypatch, screen_words):
     monkeypatch.setattr("kithmart.llm.corpus.SCREEN_WORDS", screen_words)
+    monkeypatch.setattr("kithmart.llm.phrase_index.PROPOSALS_PER_TILE", screen_words)
     question = prose(50, 25).split()
     texts = [
         " ".join(question[3:12]),
