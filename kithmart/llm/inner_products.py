@@ -9,18 +9,22 @@ multiplied out, in whole numbers.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithmart.llm.arrays import columns, one_list, ranges
 from kithmart.llm.corpus import one_per_id
-from kithmart.llm.runtime import Batches, map_batches, stage
-from kithmart.operators.combine import lookup
+from kithmart.llm.runtime import Batches, map_batches, stage, write_rows
 from kithmart.operators.ranking import top_per_key
+from kithmart.session import scratch_folder
+from kithmart.sources.connections import store_at
 
 SLICE_COMPONENTS = 1 << 21
 QUERY_BLOCK_COMPONENTS = 1 << 20
@@ -54,33 +58,35 @@ def top_inner_products(queries: DataFrame, items: DataFrame, k: int = 10) -> Dat
     smaller id. A shorter vector counts as filled up with zeros. Scores beyond 64 bits stop at that type's limits. If
     either frame is empty, so is the result.
 
-    Items are cut into slices by length, and queries into blocks; a task holds one of each. The slice of the longest
-    goes first and gives every query a score to beat, which keeps it from slices that are too short.
+    Items are stored in slices by descending length. A task takes a block of queries and reads slice after slice until
+    all of them are done, so no item is shuffled to it. If there are fewer blocks than cores, several tasks share a
+    block's slices. Only as many components as a typical item has are rotated; those beyond count as residual.
     """
-    length = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x)) AS length"
+    spark, length = items.sparkSession, "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x)) AS length"
     queries, items = (stage(rows.selectExpr("vec_id", "vector", length)) for rows in (queries, items))
-    n_items, width = items.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
-    n_slices = max(math.ceil(n_items * width / SLICE_COMPONENTS), items.sparkSession.sparkContext.defaultParallelism)
-    n_blocks = max(math.ceil(queries.count() * width / QUERY_BLOCK_COMPONENTS), 1)
-    axes = _leading_axes(items, width)
-    by_length = items.repartitionByRange(n_slices, F.desc("length"), "vec_id")
-    sliced = stage(by_length.withColumn("slice", F.spark_partition_id()))
-    longest = stage(sliced.groupBy("slice").agg(F.max("length").alias("longest")))
-    last_slice = longest.selectExpr("greatest(max(slice), 1)").first()[0]
-
-    def search(asking: DataFrame, offered: DataFrame) -> DataFrame:
-        asking = asking.selectExpr("*", f"int(pmod(xxhash64(vec_id), {n_blocks})) AS block")
-        offered = offered.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS block")
-        tiles = asking.groupBy("slice", "block").cogroup(offered.groupBy("slice", "block"))
-        schema = "query_id bigint, vec_id bigint, score bigint"
-        return tiles.applyInArrow(lambda block, piece: _search_tile(block, piece, axes, k), schema)
-
-    first = stage(search(queries.selectExpr("*", "0 AS slice", f"{LOWEST}L AS floor"), sliced.where("slice = 0")))
-    floors = first.groupBy("query_id").agg(F.expr(f"IF(count(*) = {k}, min(score), NULL)")).toDF("vec_id", "floor")
-    onward = queries.join(floors, "vec_id", "left").withColumn("floor", F.expr(f"coalesce(floor, {LOWEST}L)"))
-    onward = lookup(onward.selectExpr("*", f"explode(sequence(1, {last_slice})) AS slice"), longest, "slice")
-    rest = search(onward.where(f"length * longest * {1 + SLACK}D >= floor"), sliced.where("slice > 0"))
-    best = top_per_key(first.unionByName(rest), ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    width = items.selectExpr("greatest(approx_percentile(size(vector), 0.5), 1)").first()[0]
+
+    def parts(rows: DataFrame, components: int) -> int:
+        return rows.selectExpr(f"zeroifnull(sum(greatest(size(vector), {width}))) DIV {components} + 1").first()[0]
+
+    n_blocks, axes = parts(queries, QUERY_BLOCK_COMPONENTS), _leading_axes(items, width)
+    lanes = math.ceil(spark.sparkContext.defaultParallelism / n_blocks)
+    folder = scratch_folder(spark, "slices") / "data"
+    by_length = items.repartitionByRange(max(parts(items, SLICE_COMPONENTS), lanes), F.desc("length"), "vec_id")
+    stored = write_rows(by_length, folder.path, {"maxRecordsPerFile": "0"})
+    store, names = store_at(spark, folder.path), [path.rpartition("/")[2] for path in stored.inputFiles()]
+    names.sort(key=lambda name: int(name.split("-")[1]))
+
+    def search(block: pa.Table) -> pa.Table:
+        (system, root), own = store.connect(), names[block["task"][0].as_py() % lanes :: lanes]
+        slices = (pq.ParquetFile(f"{root}/{name}", filesystem=system).read(use_threads=False) for name in own)
+        return _search_slices(block, slices, axes, k)
+
+    tasks = queries.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
+    tasks = tasks.selectExpr(*queries.columns, f"int(pmod(xxhash64(vec_id), {n_blocks}) * {lanes} + lane) AS task")
+    hits = tasks.repartitionById(n_blocks * lanes, "task").groupBy("task")
+    hits = hits.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+    best = top_per_key(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return best.select("query_id", "rank", "vec_id", "score")
 
 
@@ -103,10 +109,11 @@ def _sum_products(batches: Batches, width: int) -> Batches:
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    sizes = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(sizes), sizes.max(initial=width)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = vectors.flatten().to_numpy()
-    return matrix[:, :width]
+    """The first ``width`` components of each vector, filled up with zeros."""
+    heads = pc.list_slice(vectors, 0, width)
+    matrix = np.zeros((len(heads), width), np.int64)
+    matrix[np.arange(width) < heads.value_lengths().to_numpy()[:, None]] = heads.flatten().to_numpy()
+    return matrix
 
 
 class _Vectors:
@@ -114,45 +121,62 @@ class _Vectors:
 
     def __init__(self, rows: pa.Table, axes: np.ndarray):
         self.ids, lengths = columns(rows, "vec_id", "length")
-        self.exact = _matrix(rows["vector"].combine_chunks(), len(axes))
+        vectors, width = rows["vector"].combine_chunks(), len(axes)
+        self.exact, self.has_tail = _matrix(vectors, width), vectors.value_lengths().to_numpy() > width
+        self.tails = {row: vectors[row].as_py()[width:] for row in np.flatnonzero(self.has_tail).tolist()}
         leading = self.exact @ axes
         rest = np.linalg.norm(self.exact - leading @ axes.T, axis=1)
+        rest[self.has_tail] = [math.hypot(rest[row], *tail) for row, tail in self.tails.items()]
         self.outlines = np.column_stack([leading, rest + SLACK * lengths])
         self.lengths = lengths * (1 + SLACK)
 
+    def whole(self, row: int) -> list[int]:
+        return self.exact[row].tolist() + self.tails.get(row, [])
 
-def _search_tile(block: pa.Table, piece: pa.Table, axes: np.ndarray, k: int) -> pa.Table:
-    if not len(block) or not len(piece):
-        return HITS.empty_table()
-    items = _Vectors(piece.sort_by([("length", "descending"), ("vec_id", "ascending")]), axes)
-    strips = [block.slice(first, QUERY_STRIP) for first in range(0, len(block), QUERY_STRIP)]
-    return pa.concat_tables(_scan(_Vectors(strip, axes), strip["floor"].to_numpy(), items, k) for strip in strips)
 
-
-def _scan(queries: _Vectors, floors: np.ndarray, items: _Vectors, k: int) -> pa.Table:
-    """Go down the items in strips, small ones first so that the scores to beat rise early."""
-    floors, floor_ids = floors.copy(), np.full(len(floors), HIGHEST)
-    best = np.empty((3, 0), np.int64)
-    first, size = 0, 2 * k
-    while first < len(items.ids):
-        active = np.flatnonzero(queries.lengths * items.lengths[first] >= floors)
-        if not len(active):
+def _search_slices(block: pa.Table, slices: Iterable[pa.Table], axes: np.ndarray, k: int) -> pa.Table:
+    searches = [_Search(_Vectors(block.slice(at, QUERY_STRIP), axes), k) for at in range(0, len(block), QUERY_STRIP)]
+    unfinished = searches
+    for piece in filter(len, slices):
+        items = _Vectors(piece.sort_by([("length", "descending"), ("vec_id", "ascending")]), axes)
+        if not (unfinished := [search for search in unfinished if search.scan(items)]):
             break
-        bounds = np.maximum(queries.outlines[active] @ items.outlines[first : first + size].T, LOWEST)
-        rows, places = np.nonzero(bounds >= floors[active, None])
-        rows, places = active[rows], places + first
-        scores, ids = _exact_scores(queries, rows, items, places), items.ids[places]
-        beats = (scores > floors[rows]) | ((scores == floors[rows]) & (ids <= floor_ids[rows]))
-        found = np.stack([rows, ids, scores])[:, beats & (ids != queries.ids[rows])]
-
-        best = np.concatenate([best, found], axis=1)
+    return pa.concat_tables(search.hits() for search in searches)
+
+
+class _Search:
+    """Some queries with their best items so far, and the score and id that a further one has to beat."""
+
+    def __init__(self, queries: _Vectors, k: int):
+        self.queries, self.k, self.strip = queries, k, 2 * k
+        self.floors, self.floor_ids = np.full(len(queries.ids), LOWEST), np.full(len(queries.ids), HIGHEST)
+        self.best = np.empty((3, 0), np.int64)
+
+    def scan(self, items: _Vectors) -> bool:
+        """Go down the items in strips, small ones first so that the floors rise early. False once all are done."""
+        first = 0
+        while first < len(items.ids):
+            active = np.flatnonzero(self.queries.lengths * items.lengths[first] >= self.floors)
+            if not len(active):
+                return False
+            bounds = np.maximum(self.queries.outlines[active] @ items.outlines[first : first + self.strip].T, LOWEST)
+            rows, places = np.nonzero(bounds >= self.floors[active, None])
+            self._offer(active[rows], items, places + first)
+            first, self.strip = first + self.strip, min(2 * self.strip, ITEM_STRIP)
+        return True
+
+    def hits(self) -> pa.Table:
+        return pa.table([self.queries.ids[self.best[0]], self.best[1], self.best[2]], schema=HITS)
+
+    def _offer(self, rows: np.ndarray, items: _Vectors, places: np.ndarray) -> None:
+        scores, ids = _exact_scores(self.queries, rows, items, places), items.ids[places]
+        beats = (scores > self.floors[rows]) | ((scores == self.floors[rows]) & (ids <= self.floor_ids[rows]))
+        found = np.stack([rows, ids, scores])[:, beats & (ids != self.queries.ids[rows])]
+        best = np.concatenate([self.best, found], axis=1)
         best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
-        ranks = ranges(np.ones_like(floors), np.bincount(best[0], minlength=len(floors)))
-        full, last_ids, last_scores = best[:, ranks == k]
-        floors[full], floor_ids[full] = last_scores, last_ids
-        best = best[:, ranks <= k]
-        first, size = first + size, min(2 * size, ITEM_STRIP)
-    return pa.table([queries.ids[best[0]], best[1], best[2]], schema=HITS)
+        ranks = ranges(np.ones_like(self.floors), np.bincount(best[0], minlength=len(self.floors)))
+        full, last_ids, last_scores = best[:, ranks == self.k]
+        self.floors[full], self.floor_ids[full], self.best = last_scores, last_ids, best[:, ranks <= self.k]
 
 
 def _exact_scores(queries: _Vectors, rows: np.ndarray, items: _Vectors, places: np.ndarray) -> np.ndarray:
@@ -161,7 +185,8 @@ def _exact_scores(queries: _Vectors, rows: np.ndarray, items: _Vectors, places:
     for first in range(0, len(rows), step):
         part = slice(first, first + step)
         scores[part] = np.einsum("ij,ij->i", queries.exact[rows[part]], items.exact[places[part]])
-    for pair in np.flatnonzero(queries.lengths[rows] * items.lengths[places] >= HIGHEST):
-        unbounded = queries.exact[rows[pair]].astype(object) @ items.exact[places[pair]].astype(object)
+    may_overflow = queries.lengths[rows] * items.lengths[places] >= HIGHEST
+    for pair in np.flatnonzero(may_overflow | (queries.has_tail[rows] & items.has_tail[places])):
+        unbounded = sum(x * y for x, y in zip(queries.whole(rows[pair]), items.whole(places[pair])))
         scores[pair] = min(max(unbounded, LOWEST), HIGHEST)
     return scores

@@ -50,6 +50,12 @@ def test_odd_vectors(spark):
         assert search(spark, rows, set(range(11)), k) == brute_force(rows, set(range(11)), k)
 
 
+def test_very_long_vectors_count_whole_without_widening_the_rotation(spark):
+    chance = np.random.default_rng(3)
+    rows = [(vec_id, chance.normal(size=8 if vec_id % 100 else 50_000 + vec_id).tolist()) for vec_id in range(300)]
+    assert search(spark, rows, {0, 1, 200}, 10) == brute_force(rows, {0, 1, 200}, 10)
+
+
 def test_nothing_to_find(spark):
     assert search(spark, [], {0}, 10) == search(spark, [(0, [1.0])], {0}, 10) == []
 
@@ -64,8 +70,7 @@ def test_bounds_spare_most_products(monkeypatch):
         return multiply(queries, pairs, items, places)
 
     monkeypatch.setattr(inner_products, "_exact_scores", counting)
-    queries = rows.slice(0, 50).append_column("floor", pa.array([LOWEST] * 50))
-    assert len(inner_products._search_tile(queries, rows, np.eye(16)[:, :4], 10)) == 500
+    assert len(inner_products._search_slices(rows.slice(0, 50), [rows], np.eye(16)[:, :4], 10)) == 500
     assert sum(products) < 0.02 * 50 * 20_000
 
 

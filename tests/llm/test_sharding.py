@@ -13,6 +13,23 @@ from tests.llm.support import documents, odd_rows, texts_by_id
 from tests.support import read_table, rows_of
 
 
+def plain_place(number: int, size: int, seed: int) -> int:
+    """Six Feistel passes over SplitMix64 in whole numbers, repeated until the result is in range."""
+
+    def mix(value):
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            value = (value ^ value >> shift) * factor % 2**64
+        return value
+
+    side = next(2**bits for bits in range(1, 33) if 4**bits >= size)
+    while True:
+        left, right = divmod(number, side)
+        for step in range(1, 7):
+            left, right = right, left ^ mix(right ^ mix((mix(seed) + step) % 2**64)) % side
+        if (number := right * side + left) < size:
+            return number
+
+
 @settings(deadline=None)
 @given(st.integers(0, 3000), st.integers(-(2**63), 2**63))
 def test_the_permutation_is_one_to_one_and_can_be_undone(size, seed):
@@ -33,7 +50,7 @@ def test_the_permutation_scatters_neighbours_at_any_size():
 def test_shards_hold_each_row_where_the_permutation_says(spark, tmp_path):
     rows = [*((doc_id * doc_id, "same") for doc_id in range(30)), *odd_rows()]
     texts = texts_by_id(rows)
-    places = Permutation(len(texts), 9).forward(np.arange(len(texts))).tolist()
+    places = [plain_place(number, len(texts), 9) for number in range(len(texts))]
     expected = [(doc_id, text, place % 4, place // 4, "extra") for (doc_id, text), place in zip(texts.items(), places)]
     shown = ["doc_id", "binary(coalesce(text, ''))", "shard", "slot", "number"]
     assert rows_of(write_shards(documents(spark, rows), str(tmp_path / "shards"), 4, seed=9), *shown) == expected
