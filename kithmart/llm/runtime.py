@@ -9,13 +9,11 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from importlib.resources import files
 from importlib.resources.abc import Traversable
-from itertools import accumulate
 from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kithmart.session import apply_defaults, scratch_folder, session_setting
 
@@ -23,7 +21,6 @@ Batches = Iterator[pa.RecordBatch]
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-STEPS_PER_DOUBLING = 16
 
 # Parquet is read a row group at a time. With rows of megabytes, the writer has to check its size after every row.
 LARGE_ROWS = {
@@ -91,19 +88,6 @@ def staged(rows: DataFrame, options: Mapping[str, str] | None = None) -> Iterato
         folder.discard()
 
 
-def collect_best(rows: DataFrame, score: str, tie_break: str, count: int) -> pa.Table:
-    """The ``count`` rows with the highest positive score, in order.
-
-    A plain top-k would fetch that many rows from every partition. A histogram of the scores first finds the cutoff.
-    """
-    step = F.floor(F.log2(score) * STEPS_PER_DOUBLING)
-    with staged(rows) as rows:
-        histogram = sorted(rows.groupBy(step.alias("step")).count().collect(), reverse=True)
-        reached = zip(histogram, accumulate(size for _, size in histogram))
-        enough = next((step >= cell.step for cell, total in reached if total >= count), F.lit(True))
-        return rows.where(enough).orderBy(F.desc(score), tie_break).limit(count).toArrow()
-
-
 def _add_sources(archive: zipfile.ZipFile, package: Traversable, name: str) -> None:
     for entry in package.iterdir():
         if entry.is_dir():

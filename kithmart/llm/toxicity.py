@@ -1,9 +1,10 @@
 """Recognising toxic text by how much shorter it compresses with a toxic than with an ordinary Zstandard dictionary.
 
-Toxic documents consist almost wholly of ordinary words, so dictionaries of their most frequent substrings come out
-alike, and their chance differences drown the few words that matter. Two things prevent that. Texts are first spelt in
-fixed-width codes, one for each word and one for its stem, so that parts of unrelated words never match. And each
-dictionary is trained against the other class: it holds the codes that are much more common in its own.
+Each dictionary is trained by Zstandard on windows of its own class's text. Toxic documents consist almost wholly of
+ordinary words, so dictionaries of their typical windows would come out alike, and chance would drown what matters.
+A first pass over all examples therefore finds the telling places of the toxic texts, and their dictionary is trained
+on those. To compress as toxic, the ordinary dictionary stands behind it for everything else, so a window gains only
+what the ordinary one cannot explain.
 """
 
 from __future__ import annotations
@@ -14,35 +15,33 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
-from kithmart.llm.arrays import by_bytes, columns, find_sorted, scramble
+from kithmart.llm.arrays import by_bytes, columns, scramble
 from kithmart.llm.calibration import Calibration, calibrate
+from kithmart.llm.compression import compressor, train, window_gains, windows_of, words_of
 from kithmart.llm.corpus import per_document, screen, utf8
-from kithmart.llm.runtime import Batches, collect_best, map_batches, prepare_workers, release_memory, staged
+from kithmart.llm.runtime import Batches, map_batches, prepare_workers, release_memory, stage, staged
 from kithmart.operators.combine import lookup
-from kithmart.operators.ranking import first_per_key
+from kithmart.operators.ranking import first_per_key, top_per_key
 
 THRESHOLD = 0.7
-WINDOW_WORDS = 32
-STEM_BYTES = 5
-DICTIONARY_CODES = 16_384
+DICTIONARY_BYTES = 128 << 10
+SAMPLE_TEXTS = 4000
+# A text gives the sample at most so many telling words, and no window or word that is longer than so many bytes.
+SAMPLE_WORDS, SAMPLE_BYTES = 32, 2048
 FOLDS = 4
-# A code enters a dictionary if it is so many times as common there, and its log-likelihood ratio to chance reaches a
-# floor. Few examples cannot give much evidence, so cross-validation chooses among these floors.
+# A word is telling if it, or its stem, is so many times as common in toxic texts, and its log-likelihood ratio to
+# chance reaches a floor. Few examples cannot give much evidence, so the floor is at most this share of the best word's.
+STEM_BYTES = 5
 MIN_RATIO = 20
-EVIDENCE_FLOORS = range(1, 9)
+EVIDENCE_FLOOR, SHARE_OF_BEST = 8.0, 0.75
 CHUNK_BYTES = 4 << 20
-
-# Turns every ASCII character that is no letter or digit into a space.
-WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
-# Zstandard stores input as it is unless it shrinks enough. A run of zeros ensures that, so that every match counts.
-PADDING = bytes(64)
-# Keeps a dictionary without any codes from being empty.
-UNUSED_CODE = b"\xff" * 8
+# A text is judged by its best window's gain, and by the rate and the total of all gains. In those two, a window counts
+# for at most so many bytes, or one long word would outweigh many short ones.
+SUMMARIES, FULL_GAIN = ("peak", "rate", "total"), 4
 
 
 class Dictionaries(NamedTuple):
@@ -60,12 +59,15 @@ class ToxicityModel:
         return self.calibration.probability(_gains(spark, [self.dictionaries], F.lit(0)))
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, dictionary_codes: int = DICTIONARY_CODES) -> ToxicityModel:
+def fit_toxicity(
+    documents: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS, dictionary_bytes: int = DICTIONARY_BYTES
+) -> ToxicityModel:
     """Learn from all documents that ``labels`` marks, by ``doc_id``, as ``toxic`` (1) or not (0).
 
-    Null labels are ignored, and of conflicting ones toxic wins. Both dictionaries together hold at most
-    ``dictionary_codes`` codes. For calibration, each example is compressed with dictionaries trained without it and
-    its near copies. Without labels every probability is 0.5, and with one class only it is near that class.
+    Null labels are ignored, and of conflicting ones toxic wins. All examples are counted in the first pass and
+    calibrate the scores, each compressed with dictionaries trained without it and its near copies. A class's dictionary
+    has ``dictionary_bytes`` of its own, and is fitted on at most ``sample_texts`` of its examples, chosen by hash.
+    Without labels every probability is 0.5, and with one class only it is near that class.
     """
     spark = documents.sparkSession
     prepare_workers(spark)
@@ -77,17 +79,16 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, dictionary_codes: int
         examples = examples.withColumn("fold", F.pmod("family", F.lit(FOLDS)))
         # Near copies count once, or the rare words of one much copied text would pass for marks of its class.
         with staged(first_per_key(examples, ["family", "toxic"], ["doc_id", F.xxhash64("text")])) as distinct:
-            *blind, final = _train_dictionaries(distinct, dictionary_codes)
-        peak, mean = _gains(spark, blind, F.col("fold"))
-        measured = examples.select("toxic", peak.alias("peak"), mean.alias("mean"))
-        return ToxicityModel(final, calibrate(measured, [F.col("peak"), F.col("mean")], F.col("toxic") == 1))
+            *blind, final = _train_dictionaries(distinct, sample_texts, dictionary_bytes)
+        measured = examples.select("toxic", *_gains(spark, blind, F.col("fold"))).toDF("toxic", *SUMMARIES)
+        return ToxicityModel(final, calibrate(measured, list(map(F.col, SUMMARIES)), F.col("toxic") == 1))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add or replace ``score``, from 0 to 1, and ``predicted``: 1 from the threshold up, else 0.
 
-    Every row is scored on its own, with or without an id, repeated or not. All windows of a text are compressed, and
-    both the best and the mean gain count. A null or empty text scores like any that shows no sign of either class.
+    Every row is scored on its own, with or without an id, repeated or not. All windows of a text are compressed. A
+    null or empty text scores like any that shows no sign of either class.
     """
     scored = documents.withColumn("score", model.probability(documents.sparkSession))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -98,9 +99,8 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
     return documents.where(model.probability(documents.sparkSession) < threshold)
 
 
-def word_codes(text: bytes) -> np.ndarray:
-    """Two 64-bit codes per lower-cased word: one for all of it and one for its first bytes."""
-    words = text.decode(errors="replace").lower().encode().translate(WORD_BYTES).split()
+def _codes(words: list[bytes]) -> np.ndarray:
+    """Two 64-bit codes by which a word is counted: one for all of it and one for its stem."""
     whole = np.frombuffer(b"".join(map(xxh3_64_digest, words)), "<u8")
     stems = np.array(words, f"S{STEM_BYTES}").astype("S8").view("<u8")
     return np.column_stack([whole, scramble(stems)])
@@ -110,15 +110,58 @@ def _families(texts: pa.Array) -> pa.Array:
     """The least hash of each text's runs of five words, which near copies are likely to share."""
     families = np.zeros(len(texts), np.uint64)
     for row, text in enumerate(texts.to_pylist()):
-        runs = word_codes(text)[:, 0]
+        runs = _codes(words_of(text))[:, 0]
         for _ in range(min(4, len(runs) - 1)):
             runs = scramble(runs[:-1]) + runs[1:]
         families[row] = runs.min() if len(runs) else 0
     return pa.array(families.view(np.int64))
 
 
-def _train_dictionaries(examples: DataFrame, size: int) -> list[Dictionaries]:
+def _train_dictionaries(examples: DataFrame, sample_texts: int, size: int) -> list[Dictionaries]:
     """A pair of dictionaries without each fold, and last the pair from all examples."""
+
+    def sample(toxic: int) -> DataFrame:
+        own = examples.where(f"toxic = {toxic}").withColumn("draw", F.xxhash64("family"))
+        last = own.select("draw").orderBy("draw").limit(sample_texts).agg(F.max("draw")).first()[0]
+        return own.where(F.col("draw") <= last)
+
+    ordinary = sample(0).select("draw", "fold", F.arrow_udf(_draw_windows, "binary")("text", "draw").alias("window"))
+    ordinary = sorted(ordinary.where(F.length("window").between(1, SAMPLE_BYTES)).collect())
+    telling = sorted(_telling_words(sample(1), _telling_codes(examples)).collect())
+    return [
+        Dictionaries(
+            train([bytes(row.window) for row in ordinary if row.fold != without], size),
+            train(windows_of([bytes(row.word) for row in telling if row.told_without >> without & 1], 1), size),
+        )
+        for without in range(FOLDS + 1)
+    ]
+
+
+def _draw_windows(texts: pa.Array, draws: pa.Array) -> pa.Array:
+    windows = (windows_of(words_of(text)) or [b""] for text in texts.to_pylist())
+    return pa.array([own[draw % len(own)] for own, draw in zip(windows, draws.to_pylist())], pa.binary())
+
+
+def _telling_words(toxic: DataFrame, codes: DataFrame) -> DataFrame:
+    """Each text's words with a telling code. Bit n of ``told_without`` is set if that holds without fold n."""
+
+    def list_words(batches: Batches) -> Batches:
+        for batch in batches:
+            for place, text in enumerate(batch["text"].to_pylist()):
+                if words := [word for word in dict.fromkeys(words_of(text)) if len(word) <= SAMPLE_BYTES]:
+                    rows = batch.select(["draw", "fold"]).take([place] * 2 * len(words))
+                    both = pa.array(_codes(words).T.ravel().view(np.int64))
+                    yield rows.append_column("word", pa.array(words * 2)).append_column("code", both)
+
+    schema = "draw bigint, fold bigint, word binary, code bigint"
+    words = map_batches(toxic.select("draw", "fold", "text"), list_words, schema)
+    told = lookup(screen(words, codes, "code"), per_document(codes), "code").groupBy("draw", "word")
+    told = told.agg(F.expr("bit_or(told_without & ~shiftleft(1, int(fold))) AS told_without"))
+    return top_per_key(told, ["draw"], [F.xxhash64("draw", "word")], SAMPLE_WORDS)
+
+
+def _telling_codes(examples: DataFrame) -> DataFrame:
+    """The first pass: every code that marks toxic texts, judged without each fold in turn and then with all."""
     cells = [(toxic, fold) for toxic in (0, 1) for fold in range(FOLDS)]
     names = [f"texts_{toxic}_{fold}" for toxic, fold in cells]
     totals = {(row.toxic, row.fold): row["count"] for row in examples.groupBy("toxic", "fold").count().collect()}
@@ -126,52 +169,27 @@ def _train_dictionaries(examples: DataFrame, size: int) -> list[Dictionaries]:
     def count_codes(batches: Batches) -> Batches:
         for chunk in by_bytes(batches, "text", CHUNK_BYTES):
             toxic, folds = columns(chunk, "toxic", "fold")
-            held = [np.unique(word_codes(text), return_counts=True)[0] for text in chunk["text"].to_pylist()]
+            held = [np.unique(_codes(words_of(text)), return_counts=True)[0] for text in chunk["text"].to_pylist()]
             codes, kinds = np.unique(np.concatenate(held), return_inverse=True)
             cell = np.repeat(toxic * FOLDS + folds, list(map(len, held)))
             counts = np.bincount(cell * len(codes) + kinds, minlength=len(cells) * len(codes)).astype(np.int32)
             yield pa.record_batch([codes.view(np.int64), *np.split(counts, len(cells))], names=["code", *names])
 
-    def evidence(toxic: int, without: int) -> Column:
+    def evidence(without: int) -> Column:
         folds = [fold for fold in range(FOLDS) if fold != without]
-        own, other = (sum(F.col(f"texts_{kind}_{fold}") for fold in folds) for kind in (toxic, 1 - toxic))
-        texts = [sum(totals.get((kind, fold), 0) for fold in folds) for kind in (toxic, 1 - toxic)]
+        own, other = (sum(F.col(f"texts_{kind}_{fold}") for fold in folds) for kind in (1, 0))
+        texts = [sum(totals.get((kind, fold), 0) for fold in folds) for kind in (1, 0)]
         return _evidence(own, other, *texts)
 
     schema = ", ".join(["code bigint", *(f"{name} int" for name in names)])
     counts = map_batches(examples.select("text", "toxic", "fold"), count_codes, schema)
     counts = counts.groupBy("code").agg(*[F.sum(name).cast("double").alias(name) for name in names])
-    ratings = F.array(*[evidence(toxic, without) for without in range(FOLDS + 1) for toxic in (0, 1)])
-    rated = counts.select("code", ratings.alias("ratings")).withColumn("best", F.array_max("ratings"))
-    chosen = collect_best(rated.where(F.col("best") >= min(EVIDENCE_FLOORS)), "best", "code", size)
-    codes = chosen["code"].to_numpy()
-    strengths = chosen["ratings"].combine_chunks().flatten().to_numpy().reshape(-1, 2 * (FOLDS + 1))
-    admitted = strengths >= _choose_floor(examples, codes, strengths[:, 1::2])
-    # Zstandard reaches the end of a dictionary most cheaply, so the strongest codes go last.
-    contents = [codes[members][::-1].astype("<i8").tobytes() for members in admitted.T]
-    return list(map(Dictionaries, contents[::2], contents[1::2]))
-
-
-def _choose_floor(examples: DataFrame, codes: np.ndarray, toxic_evidence: np.ndarray) -> int:
-    """The floor at which holding a toxic code learnt without its fold best marks an example toxic, by F1.
-
-    ``toxic_evidence`` has a row per code and a column per fold left out. Of equally good floors the highest wins.
-    """
-    order = np.argsort(codes)
-    codes, levels = codes[order], np.minimum(toxic_evidence[order], max(EVIDENCE_FLOORS)).astype(np.int8)
-
-    def strongest(texts: pa.Array, folds: pa.Array) -> pa.Array:
-        held = (find_sorted(codes, word_codes(text).ravel().view(np.int64))[1] for text in texts.to_pylist())
-        return pa.array([levels[rows, fold].max(initial=0) for rows, fold in zip(held, folds.to_pylist())], pa.int32())
-
-    reached = examples.select("toxic", F.arrow_udf(strongest, "int")("text", "fold").alias("level"))
-    toxic, level, texts = np.array(reached.groupBy("toxic", "level").count().collect()).reshape(-1, 3).T
-
-    def f1(floor: int) -> float:
-        marked = texts * (level >= floor)
-        return 2 * (marked @ toxic) / max(marked.sum() + texts @ toxic, 1)
-
-    return max(reversed(EVIDENCE_FLOORS), key=f1)
+    ratings = [evidence(without).alias(f"without_{without}") for without in range(FOLDS + 1)]
+    with staged(counts.select("code", *ratings)) as rated:
+        bests = rated.agg(*map(F.max, rated.columns[1:])).first()
+        floors = [min(EVIDENCE_FLOOR, SHARE_OF_BEST * (best or EVIDENCE_FLOOR)) for best in bests]
+        bits = " + ".join(f"IF(without_{fold} >= {floor}D, {1 << fold}, 0)" for fold, floor in enumerate(floors))
+        return stage(rated.selectExpr("code", f"{bits} AS told_without").where("told_without > 0"))
 
 
 def _evidence(own: Column, other: Column, own_texts: int, other_texts: int) -> Column:
@@ -187,32 +205,17 @@ def _evidence(own: Column, other: Column, own_texts: int, other_texts: int) -> C
 
 
 def _gains(spark: SparkSession, pairs: Sequence[Dictionaries], choice: Column) -> list[Column]:
-    """On a log scale, the bytes that the chosen toxic dictionary saves in a text's best window and on average."""
+    """On a log scale, the ``SUMMARIES`` of the bytes that the chosen toxic dictionary saves in a text's windows."""
 
     def measure(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        compressors = [list(map(_compressor, pair)) for pair in pairs]
+        compressors = [(compressor(ordinary), compressor(toxic + ordinary)) for ordinary, toxic in pairs]
         for texts, choices in batches:
-            gains = [_window_gains(text, *compressors[at]) for text, at in zip(texts.to_pylist(), choices.to_pylist())]
-            summaries = [[max(each) for each in gains], [sum(each) / len(each) for each in gains]]
-            yield pa.StructArray.from_arrays(list(np.log1p(np.maximum(summaries, 0.0))), ["peak", "mean"])
+            gains = [window_gains(text, *compressors[at]) for text, at in zip(texts.to_pylist(), choices.to_pylist())]
+            counted = [np.clip(each, 0, FULL_GAIN).sum() for each in gains]
+            summaries = [[max(0, *each) for each in gains], 10 * np.divide(counted, list(map(len, gains))), counted]
+            yield pa.StructArray.from_arrays(list(np.log1p(summaries)), SUMMARIES)
         release_memory()
 
     prepare_workers(spark)
-    gains = F.arrow_udf(measure, "peak double, mean double")(utf8(), choice)
-    return [gains["peak"], gains["mean"]]
-
-
-def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    """The search tables are sized for the dictionary, as the default ones would forget the start of a large one."""
-    dictionary = zstandard.ZstdCompressionDict(UNUSED_CODE + content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    bits = max(len(content).bit_length(), 14)
-    search = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY, min_match=5, search_log=4, hash_log=bits + 2, window_log=bits + 1
-    )
-    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=search)
-
-
-def _window_gains(text: bytes, ordinary: zstandard.ZstdCompressor, toxic: zstandard.ZstdCompressor) -> list[int]:
-    spelt, size = word_codes(text).tobytes(), WINDOW_WORDS * 16
-    windows = (spelt[first : first + size] + PADDING for first in range(0, len(spelt), size))
-    return [len(ordinary.compress(window)) - len(toxic.compress(window)) for window in windows] or [0]
+    gains = F.arrow_udf(measure, ", ".join(f"{name} double" for name in SUMMARIES))(utf8(), choice)
+    return [gains[name] for name in SUMMARIES]

@@ -1,18 +1,18 @@
+import math
 import random
+import re
+import zlib
 from collections import Counter
+from dataclasses import replace
+from itertools import accumulate, batched
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from kithmart.llm.compression import PADDING, STEPS, compressor, window_gains, windows_of
 from kithmart.llm.queries import toxicity_scores
-from kithmart.llm.toxicity import (
-    DICTIONARY_CODES,
-    _compressor,
-    _window_gains,
-    drop_toxic,
-    fit_toxicity,
-    score_toxicity,
-    word_codes,
-)
+from kithmart.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import read_table, rows_of
 
@@ -61,11 +61,69 @@ def test_insults_are_learnt_from_a_few_examples(spark):
     assert rows_of(drop_toxic(documents(spark, unseen), few), "doc_id", "text") == unseen[4:]
 
 
-def test_a_full_dictionary_saves_bytes_on_its_own_words_and_on_no_others():
-    known = [f"{number}x".encode() for number in range(DICTIONARY_CODES // 2)]
-    compressors = _compressor(b""), _compressor(word_codes(b" ".join(known)).T.tobytes())
-    assert all(_window_gains(word, *compressors)[0] > 4 for word in known[::50])
-    assert set(_window_gains(prose(1, 10_000).encode(), *compressors)) == {0}
+def test_a_large_dictionary_saves_bytes_on_its_own_words_and_on_no_others():
+    known = [f"{number}x".encode() for number in range(10_000, 18_192)]
+    compressors = compressor(b""), compressor(b"".join(windows_of(known, 1)))
+    assert all(window_gains(word, *compressors)[0] > 4 for word in known[::50])
+    assert set(window_gains(prose(1, 10_000).encode(), *compressors)) == {0}
+
+
+def plain_score(text, model):
+    def filtered(word):
+        first, *others = accumulate(int(STEPS[byte]) for byte in f"{word} ".encode())
+        return bytes([first % 256]) + b"".join((total % 65536).to_bytes(2, "little") for total in others)
+
+    (ordinary, toxic), gains = model.dictionaries, []
+    compressors = compressor(ordinary), compressor(toxic + ordinary)
+    for words in batched(re.findall("[0-9a-z\x80-\U0010ffff]+", (text or "").lower()), 32):
+        as_ordinary, as_toxic = (len(one.compress(b"".join(map(filtered, words)) + PADDING)) for one in compressors)
+        gains.append(max(as_ordinary - as_toxic, 0))
+    total = sum(min(gain, 4) for gain in gains)
+    features = map(math.log1p, (max(gains, default=0), 10 * total / max(len(gains), 1), total))
+    return 1 / (1 + math.exp(-model.calibration.intercept - math.sumprod(model.calibration.slopes, features)))
+
+
+def test_scores_equal_a_plain_version_and_need_both_dictionaries(spark):
+    # Harmless words that begin like the insults.
+    rows = [(n, f"{(prose if n % 5 else rude)(n, 20)} snare grumpy quibs") for n in range(600)]
+    fitted = fit_toxicity(documents(spark, rows), documents(spark, [(n, int(n % 5 == 0)) for n in range(600)], LABELS))
+    assert all(content.startswith(b"\x37\xa4\x30\xec") for content in fitted.dictionaries)
+    scored = score_toxicity(documents(spark, rows[:20] + odd_rows()), fitted).collect()
+    assert [row.score for row in scored] == pytest.approx([plain_score(row.text, fitted) for row in scored])
+
+    def without(name):
+        return replace(fitted, dictionaries=fitted.dictionaries._replace(**{name: b""}))
+
+    assert plain_score(rows[0][1], without("toxic")) < 0.1 < 0.9 < plain_score(rows[0][1], fitted)
+    assert plain_score(rows[1][1], without("ordinary")) > 20 * plain_score(rows[1][1], fitted)
+
+
+def test_a_large_vocabulary_of_clean_texts_takes_no_room_from_the_toxic_dictionary(spark):
+    def jargon(seed):
+        return " ".join(f"{number}q" for number in random.Random(seed).sample(range(20_000), 600))
+
+    rows = [(n, jargon(n) if n % 2 else rude(n, 30)) for n in range(800)]
+    labels = documents(spark, [(n, 1 - n % 2) for n in range(800)], LABELS)
+    small = fit_toxicity(documents(spark, rows), labels, sample_texts=200, dictionary_bytes=8192)
+    unseen = [(n, jargon(n) if n % 2 else rude(n, 30)) for n in range(1000, 1200)]
+    assert len(small.dictionaries.ordinary) == 8192
+    assert rows_of(drop_toxic(documents(spark, unseen), small), "doc_id", "text") == unseen[1::2]
+
+
+@pytest.mark.parametrize("toxic", [0, 1])
+def test_with_one_class_every_text_is_taken_for_it(spark, toxic):
+    corpus = documents(spark, [(n, prose(n, 20)) for n in range(40)])
+    fitted = fit_toxicity(corpus, documents(spark, [(n, toxic) for n in range(30)], LABELS))
+    assert rows_of(score_toxicity(corpus, fitted), "predicted") == [(toxic,)] * 40
+
+
+def test_held_out_labels_do_not_change_a_score(spark, tiny_data, tmp_path):
+    labels = read_table(tiny_data, "labels")
+    for row in labels:
+        row["toxic"] ^= zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1
+    pq.write_table(pa.Table.from_pylist(labels), tmp_path / "labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{tiny_data}/documents.parquet")
+    assert rows_of(toxicity_scores(spark, str(tmp_path))) == rows_of(toxicity_scores(spark, tiny_data))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "text")]])
