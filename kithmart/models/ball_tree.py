@@ -1,0 +1,74 @@
+"""A tree over item vectors, so that a search for the best items can rule out whole groups of similar ones.
+
+Every node is a ball: the direction of its items' mean, the widest angle from there to one of them, and their greatest
+``appeal``. Searchers descend one level per join and enter only the balls whose most favourable item could still count.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kithmart.models.embeddings import UNIT
+from kithmart.operators.combine import lookup
+from kithmart.operators.lineage import materialize
+from kithmart.operators.ranking import number_rows
+
+CHILDREN = 8
+# Added to every radius, in radians. It is far more than rounding the vectors to whole numbers can move an angle.
+SLACK = 0.01
+
+
+@dataclass(frozen=True)
+class BallTree:
+    """``members`` gives each ``item_id`` its ``leaf``. ``balls`` has the nodes of every level, leaves at level 1."""
+
+    members: DataFrame
+    balls: DataFrame
+    height: int
+    dimensions: int
+
+    @classmethod
+    def of(cls, items: DataFrame, dimensions: int) -> BallTree:
+        """From rows of ``item_id``, ``item_vector`` and ``appeal``.
+
+        Items are sorted by the side of the mean on which they lie along each axis, and grouped in that order.
+        """
+        axes = [f"item_vector[{axis}]" for axis in range(dimensions)]
+        size, *sums = items.selectExpr("count(*)", *[f"zeroifnull(sum({axis}))" for axis in axes]).first()
+        sides = " || ".join(f"int({axis} * {size} > {total})" for axis, total in zip(axes, sums))
+        ordered = materialize(number_rows(items.selectExpr("*", f"{sides} AS sides"), ["sides", "item_id"], "number"))
+        height = next(level for level in range(1, 64) if CHILDREN ** (level + 1) >= size)
+
+        nodes = ", ".join(f"{level}, (number - 1) DIV {CHILDREN**level}" for level in range(1, height + 1))
+        held = ordered.selectExpr("item_vector", "appeal", f"stack({height}, {nodes}) AS (level, node)")
+        totals = F.array(*[F.expr(f"double(sum({axis}))") for axis in axes]).alias("total")
+        length = "greatest(sqrt(aggregate(total, 0D, (sum, x) -> sum + x * x)), 1) AS length"
+        centres = held.groupBy("level", "node").agg(totals).selectExpr("*", length)
+        centres = materialize(centres.selectExpr("level", "node", f"transform(total, x -> x / length * {UNIT}) centre"))
+        reaches = lookup(held, centres, ["level", "node"]).groupBy("level", "node")
+        radius = F.expr(f"max(acos({cosine('item_vector', 'centre', dimensions)})) + {SLACK} AS radius")
+        balls = materialize(centres.join(reaches.agg(radius, F.max("appeal").alias("appeal")), ["level", "node"]))
+        return cls(ordered.selectExpr("item_id", f"(number - 1) DIV {CHILDREN} AS leaf"), balls, height, dimensions)
+
+    def search(self, searchers: DataFrame, promising: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Repeat each row, which has a ``vector``, with the ``item_id`` of every item in a leaf that it reaches.
+
+        ``promising`` filters the rows at each ball, given the highest ``cosine`` and ``appeal`` that it may hold.
+        """
+        angle = f"acos({cosine('vector', 'centre', self.dimensions)})"
+        inside = searchers.selectExpr("*", "0L AS parent")
+        for level in range(self.height, 0, -1):
+            balls = self.balls.where(f"level = {level}").selectExpr("*", f"node DIV {CHILDREN} AS parent")
+            met = lookup(inside, balls, "parent").selectExpr("*", f"cos(greatest({angle} - radius, 0)) AS cosine")
+            inside = promising(met).selectExpr(*searchers.columns, "node AS parent")
+        return lookup(inside, self.members.toDF("item_id", "parent"), "parent").drop("parent")
+
+
+def cosine(one: str, other: str, dimensions: int) -> str:
+    """SQL for the cosine of two vectors of length ``UNIT``."""
+    product = " + ".join(f"{one}[{axis}] * {other}[{axis}]" for axis in range(dimensions))
+    return f"least(greatest(({product}) / {UNIT**2}, -1), 1)"

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from kithmart.entities import FRIEND, GROUP_MEMBER
 from kithmart.functions.measures import totals
 from kithmart.functions.times import DateLike, as_date, before
-from kithmart.models.embeddings import UNIT, embed_ties
+from kithmart.models.ball_tree import BallTree, cosine
+from kithmart.models.embeddings import embed_ties
 from kithmart.models.linear import LinearModel, fit_classifier, on_grid
 from kithmart.network.friendships import both_ways, ordered_ends
 from kithmart.network.similarity import HUB_DEGREE, mutual_friend_candidates
@@ -30,8 +31,7 @@ from kithmart.session import in_parallel, shuffle_partitions, together
 TIE = ["user_id", "item_id"]
 TRAINING_DAYS = 30
 DIMENSIONS = 32
-# Users meet communities in blocks of this many, which affects only how the work is done.
-BLOCK_SIZE = 128
+DRAWS_PER_USER = 64
 # The closeness of a user and a community whose vectors point the same way.
 MAX_CLOSENESS = 16
 CLOSENESS = "sqrt(closeness)"
@@ -90,18 +90,18 @@ def recommend_friends(friends: DataFrame, cutoff: DateLike, places: int = 5, hub
     return _with_outcomes(ranked, ties).toDF("user_id", "place", "candidate_id", "score", "became_friends")
 
 
-def recommend_memberships(members: DataFrame, cutoff: DateLike, places: int = 5) -> DataFrame:
+def recommend_memberships(
+    members: DataFrame, cutoff: DateLike, places: int = 5, draws: int = DRAWS_PER_USER
+) -> DataFrame:
     """For each user in a community before ``cutoff``, the other communities that the model scores highest. Exact.
 
     Users and communities get vectors from all memberships, and closeness grows with their cosine. The model learns
-    from every pair of a user and a community not yet joined; those pairs are counted as they arise, never stored.
+    from every join, and from ``draws`` communities per user, chosen by hash, that stand for all those not joined.
     """
     ties = members.where(GROUP_MEMBER.is_complete).groupBy("user_id", F.col("community_id").alias("item_id"))
     ties = materialize(ties.agg(F.min("joined_at").alias("since")))
     earlier, now = in_parallel(ties.sparkSession, _with_vectors, _snapshots(ties, as_date(cutoff)))
-    items = _in_blocks(earlier, F.col("item_ties"))
-    visits = earlier.users.select("user_id").crossJoin(F.broadcast(items.select("block").distinct()))
-    model = fit_classifier(_compare(earlier, items, visits, now.ties), FEATURES, "formed")
+    model = fit_classifier(_membership_examples(earlier, now.ties, draws), FEATURES, "formed", "copies")
     ranked = _best(_community_candidates(now, model, places), model, places)
     return _with_outcomes(ranked, ties).toDF("user_id", "place", "community_id", "score", "joined_later")
 
@@ -224,45 +224,43 @@ def _with_vectors(day: Snapshot) -> Snapshot:
     return Snapshot(day.ties, *materialize_all(day.users.join(users, "user_id"), day.items.join(items, "item_id")))
 
 
-def _in_blocks(day: Snapshot, merit: Column) -> DataFrame:
-    return day.items_by(merit).selectExpr("*", f"(rank - 1) DIV {BLOCK_SIZE} AS block")
-
-
-def _compare(day: Snapshot, items: DataFrame, visits: DataFrame, later: DataFrame) -> DataFrame:
-    """Pair each visit's user with all items of its block but their own, and say if ``later`` has the tie ``formed``."""
-    visit = ["user_id", "block"]
-    item = F.struct("item_id", "item_vector", *ITEM_FEATURES)
-    blocks = items.groupBy("block").agg(F.collect_list(item).alias("items"))
-    tied = union_all([day.ties.selectExpr("*", "item_id AS own"), later.selectExpr("*", "item_id AS joined")])
-    tied = lookup(tied, items.select("item_id", "block"), "item_id").groupBy(*visit)
-    tied = tied.agg(F.expr("collect_list(own) AS own"), F.expr("collect_list(joined) AS joined"))
-    visits = lookup(visits.join(tied, visit, "left"), day.users, "user_id")
-    # A block's visitors are cut into tiles that are dealt out to all tasks, so no block is expanded in one place.
-    tile = F.expr(f"pmod(xxhash64(user_id), {day.users.count() // BLOCK_SIZE + 1}) AS tile")
-    visitor = F.struct("user_id", "vector", "own", "joined", *USER_FEATURES)
-    tiles = lookup(visits.groupBy("block", tile).agg(F.collect_list(visitor).alias("visitors")), blocks, "block")
-    tiles = tiles.repartition(shuffle_partitions(items.sparkSession))
-    pairs = tiles.selectExpr("items", "inline(visitors)").selectExpr("*", "inline(items)")
-    cosine = f"({' + '.join(f'vector[{axis}] * item_vector[{axis}]' for axis in range(DIMENSIONS))}) / {UNIT**2}"
+def _with_closeness(rows: DataFrame) -> DataFrame:
     # Cosines crowd near one, and a high power sets the closest apart.
-    closeness = f"{MAX_CLOSENESS} * pow(least(greatest({cosine}, 0), 1), 8) AS closeness"
-    new = pairs.where("array_contains(own, item_id) IS NOT TRUE")
-    formed = "array_contains(joined, item_id) IS TRUE AS formed"
-    return new.selectExpr(*TIE, closeness, *ITEM_FEATURES, *USER_FEATURES, formed)
+    return rows.selectExpr("*", f"{MAX_CLOSENESS} * pow(greatest(cosine, 0), 8) AS closeness")
+
+
+def _compare(day: Snapshot, pairs: DataFrame) -> DataFrame:
+    """Those of the pairs that are not tied yet, with their features."""
+    new = day.with_features(pairs.join(day.ties, TIE, "left_anti"))
+    return _with_closeness(new.selectExpr("*", f"{cosine('vector', 'item_vector', DIMENSIONS)} AS cosine"))
+
+
+def _membership_examples(day: Snapshot, later: DataFrame, draws: int) -> DataFrame:
+    """A user draws every n-th community by size from a start of their own, and each stands for n ``copies``."""
+    step = day.items.count() // draws + 1
+    rank = f"pmod(xxhash64(user_id), {step}) + (draw - 1) * {step} + 1 AS rank"
+    drawn = count_up_to(day.users, str(draws), "draw").selectExpr("user_id", rank)
+    drawn = lookup(drawn, day.items_by(F.col("item_ties")), "rank").join(later, TIE, "left_anti")
+    examples = drawn.selectExpr(*TIE, "false AS formed", f"{step} AS copies")
+    return _compare(day, examples.union(later.selectExpr(*TIE, "true", "1")))
 
 
 def _community_candidates(day: Snapshot, model: LinearModel, places: int) -> DataFrame:
     """Communities not yet joined, with their features, including all in a user's first ``places``.
 
-    The block of the most appealing ones sets each user a score to beat. Another block is skipped only if its greatest
-    appeal falls short of that score at the most favourable closeness.
+    The most appealing ones, and those that share a leaf of the tree with the user's own, set a score to beat. A part
+    of the tree is skipped only if its greatest appeal falls short of that at the greatest closeness that it allows.
     """
-    items = _in_blocks(day, _appeal(model))
-    first = _compare(day, items, day.users.selectExpr("user_id", "0L AS block"), day.ties)
-    first = materialize(_best(first, model, places))
-    to_beat = first.where(f"place = {places}").selectExpr("user_id", "score AS to_beat")
-    bounds = items.where("block > 0").groupBy("block").agg(F.max(_appeal(model)).alias("appeal"))
-    bounds = bounds.withColumn("closeness", F.lit(MAX_CLOSENESS if model.weights.get(CLOSENESS, 0) > 0 else 0))
-    visits = day.users.join(to_beat, "user_id", "left").crossJoin(F.broadcast(bounds))
-    visits = visits.where(_score(model, F.col("appeal")) >= F.zeroifnull("to_beat")).select("user_id", "block")
-    return union_all([first, _compare(day, items, visits, day.ties)])
+    tree = BallTree.of(day.items.withColumn("appeal", _appeal(model)), DIMENSIONS)
+    leaves = lookup(day.ties, tree.members, "item_id").select("user_id", "leaf").distinct()
+    appealing = _first_items(day.users, day.items_by(_appeal(model)), f"user_ties + {places}")
+    likely = lookup(leaves, tree.members, "leaf").select(*TIE).union(appealing).distinct()
+    to_beat = _best(_compare(day, likely), model, places).where(f"place = {places}")
+    users = day.users.join(materialize(to_beat.selectExpr("user_id", "score AS to_beat")), "user_id", "left")
+
+    def promising(balls: DataFrame) -> DataFrame:
+        balls = balls if model.weights.get(CLOSENESS, 0) > 0 else balls.withColumn("cosine", F.lit(0))
+        return _with_closeness(balls).where(_score(model, F.col("appeal")) >= F.zeroifnull("to_beat"))
+
+    users = users.repartition(shuffle_partitions(users.sparkSession), "user_id")
+    return _compare(day, tree.search(users, promising).select(*TIE))
