@@ -2,8 +2,12 @@
 
 Texts are packed into blocks. Each block sends its distinct n-grams, with how often its training texts use them, to
 the shards that their hashes name. A shard adds up and answers with the totals, in the order asked. The block then
-builds just the states and arcs of the automaton that its texts can reach, and walks them. A block names a gram once
-however common it is, so no shard runs hot. Grams are told apart by 64-bit hashes.
+builds just the states and arcs of the automaton that its texts can reach, and walks them. Grams are told apart by
+64-bit hashes.
+
+Every block names the common words, so blocks are grouped into regions with shards of their own. A region's shard adds
+up its blocks and asks the shards of the whole corpus just as a block asks it. No shard thus hears from more than a
+region's blocks, or from more than one shard per region.
 """
 
 from __future__ import annotations
@@ -13,8 +17,9 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -37,10 +42,13 @@ from kithmart.session import shuffle_partitions
 ORDER = 3
 BLOCK_BYTES = 3 << 20
 SHARD_GRAMS = 1 << 20
+REGION_BLOCKS = 1024
+BLOCKS_PER_TASK, SHARDS_PER_TASK = 4, 2
 
 BLOCK_SCHEMA = (
     "doc_ids array<bigint>, trains array<boolean>, lengths array<bigint>, n_tokens bigint, words binary, tokens binary"
 )
+QUESTION_SCHEMA = "block bigint, shard bigint, hashes array<bigint>, counts array<int>"
 ANSWER_SCHEMA = "block bigint, shard bigint, counts array<bigint>, shard_total bigint, shard_kinds bigint"
 ANSWER_OPTIONS = {"parquet.block.size": str(2 << 20)}
 SCORE_SCHEMA = "doc_id bigint, trains boolean, n_tokens bigint, n_known bigint, base_score double, score double"
@@ -66,21 +74,24 @@ def score_texts(
     texts = one_per_id(documents.select(F.col("doc_id").cast("long"), utf8().alias("text"), trains))
     packed = map_batches(texts, partial(_pack_blocks, block_bytes=block_bytes), BLOCK_SCHEMA)
     blocks = stage(packed.withColumn("block", F.monotonically_increasing_id()), LARGE_ROWS)
-    all_tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
-    shards = max(math.ceil(all_tokens / SHARD_GRAMS), shuffle_partitions(documents.sparkSession))
+    n_blocks, all_tokens = blocks.selectExpr("count(*)", "zeroifnull(sum(n_tokens))").first()
+    regions = n_blocks // REGION_BLOCKS + 1
+    shards = math.ceil(max(all_tokens / SHARD_GRAMS, shuffle_partitions(documents.sparkSession)) / regions)
 
-    answers = [_count_grams(blocks, length, shards) for length in range(1, order + 1)]
+    answers = [_count_grams(blocks, length, regions, shards) for length in range(1, order + 1)]
     tokens, words = answers[0].selectExpr("zeroifnull(sum(shard_total))", "zeroifnull(sum(shard_kinds))").first()
 
     def score(rows: pa.Table, replies: pa.Table) -> pa.Table:
         block = _Block(rows.to_pylist()[0], order, shards)
         return block.score(BackoffAutomaton(block.grams, block.counts_from(replies), tokens, words, smoothing))
 
-    scored = blocks.groupBy("block").cogroup(union_all(answers).groupBy("block")).applyInArrow(score, SCORE_SCHEMA)
+    tasks = max(n_blocks // BLOCKS_PER_TASK, documents.sparkSession.sparkContext.defaultParallelism)
+    asked, answered = (rows.repartition(tasks, "block").groupBy("block") for rows in (blocks, union_all(answers)))
+    scored = asked.cogroup(answered).applyInArrow(score, SCORE_SCHEMA)
     return scored.withColumn("train_tokens", F.lit(tokens).cast("long"))
 
 
-def _count_grams(blocks: DataFrame, length: int, shards: int) -> DataFrame:
+def _count_grams(blocks: DataFrame, length: int, regions: int, shards: int) -> DataFrame:
     """The shards' answers for the grams of one length. Lengths take turns, so only one is being shuffled at a time."""
 
     def ask(batches: Batches) -> Batches:
@@ -88,28 +99,87 @@ def _count_grams(blocks: DataFrame, length: int, shards: int) -> DataFrame:
             for row in batch.to_pylist():
                 yield _Block(row, length, shards).questions()
 
-    questions = map_batches(blocks, ask, "block bigint, shard bigint, hashes array<bigint>, counts array<int>")
-    answers = stage(questions.groupBy("shard").applyInArrow(_answer, ANSWER_SCHEMA), ANSWER_OPTIONS)
-    return answers.withColumn("length", F.lit(length))
+    def relay(own: pa.Table) -> pa.Table:
+        hashes, _, counts = _add_up(own)
+        return pa.table(_questions(own["region"][0].as_py(), hashes, counts, regions * shards))
+
+    def hand_down(own: pa.Table, replies: pa.Table) -> pa.Table:
+        hashes, kinds, _ = _add_up(own)
+        sizes = (replies[name].to_numpy().sum() for name in ("shard_total", "shard_kinds"))
+        return _replies(own, _counts_in(replies, hashes, regions * shards)[kinds], *sizes)
+
+    def by_shard(rows: DataFrame, number: str) -> GroupedData:
+        numbered = rows.selectExpr("*", f"int({number}) AS number")
+        return numbered.repartition(regions * shards // SHARDS_PER_TASK + 1, "number").groupBy("number")
+
+    region = F.pmod(F.xxhash64("block"), F.lit(regions))
+    questions = map_batches(blocks, ask, QUESTION_SCHEMA).withColumn("region", region)
+    regional = by_shard(questions, f"region * {shards} + shard")
+    if regions == 1:
+        answers = regional.applyInArrow(_answer, ANSWER_SCHEMA)
+    else:
+        relayed = regional.applyInArrow(relay, QUESTION_SCHEMA.replace("<int>", "<bigint>"))
+        totals = stage(by_shard(relayed, "shard").applyInArrow(_answer, ANSWER_SCHEMA), ANSWER_OPTIONS)
+        answers = regional.cogroup(by_shard(totals, f"block * {shards} + shard % {shards}"))
+        answers = answers.applyInArrow(hand_down, ANSWER_SCHEMA)
+    return stage(answers, ANSWER_OPTIONS).withColumn("length", F.lit(length))
+
+
+def _questions(asker: int, hashes: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
+    """One row for each shard that some of the grams belong to."""
+    numbers, asked = _by_shard(hashes, shards)
+    firsts = np.flatnonzero(run_starts(numbers))
+    offsets = np.append(firsts, len(numbers))
+    return pa.record_batch(
+        {
+            "block": np.full(len(firsts), asker),
+            "shard": numbers[firsts].astype(np.int64),
+            "hashes": list_array(hashes[asked].view(np.int64), offsets),
+            "counts": list_array(counts[asked], offsets),
+        }
+    )
 
 
 def _answer(questions: pa.Table) -> pa.Table:
-    """Total a shard's grams. Its first answer also tells how many training grams it holds, and of how many kinds."""
-    hashes, counts = (questions[name].combine_chunks() for name in ("hashes", "counts"))
-    kinds = np.unique(hashes.flatten().to_numpy(), return_inverse=True)[1]
-    totals = np.bincount(kinds, counts.flatten().to_numpy()).astype(np.int64)
+    _, kinds, totals = _add_up(questions)
+    return _replies(questions, totals[kinds], totals.sum(), np.count_nonzero(totals))
+
+
+def _add_up(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A shard's distinct grams, which of them each one asked for is, and their total counts."""
+    hashes, counts = (questions[name].combine_chunks().flatten().to_numpy() for name in ("hashes", "counts"))
+    distinct, kinds = np.unique(hashes.view(np.uint64), return_inverse=True)
+    return distinct, kinds, np.bincount(kinds, counts).astype(np.int64)
+
+
+def _replies(questions: pa.Table, counts: np.ndarray, total: int, kinds: int) -> pa.Table:
+    """The counts, cut as they were asked for. The first reply also tells the shard's training grams and their kinds."""
     is_first = np.arange(len(questions)) == 0
     return pa.table(
         {
             "block": questions["block"],
             "shard": questions["shard"],
-            "counts": list_array(totals[kinds], offsets_of(hashes.value_lengths().to_numpy())),
-            "shard_total": is_first * totals.sum(),
-            "shard_kinds": is_first * np.count_nonzero(totals),
+            "counts": list_array(counts, offsets_of(pc.list_value_length(questions["hashes"]).to_numpy())),
+            "shard_total": is_first * total,
+            "shard_kinds": is_first * kinds,
         }
     )
 
 
+def _counts_in(replies: pa.Table, hashes: np.ndarray, shards: int) -> np.ndarray:
+    """The replies to ``_questions``, put back into the order of the grams."""
+    counts = np.empty(len(hashes), np.int64)
+    counts[_by_shard(hashes, shards)[1]] = replies.sort_by("shard")["counts"].combine_chunks().flatten().to_numpy()
+    return counts
+
+
+def _by_shard(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The grams' shards in ascending order, and the grams in that order."""
+    numbers = (hashes % np.uint64(shards)).astype(np.min_scalar_type(shards))
+    asked = np.argsort(numbers, kind="stable")
+    return numbers[asked], asked
+
+
 def _pack_blocks(batches: Batches, block_bytes: int) -> Batches:
     for chunk in by_bytes(batches, "text", block_bytes):
         # The end is the empty word. Meeting it first gives it the number zero.
@@ -148,25 +218,14 @@ class _Block:
         """One row per shard with the longest grams that belong there, and their uses in this block's training texts."""
         at, hashes = self.grams[-1].at, self.hashes[-1]
         uses = np.bincount(at[np.repeat(self.row["trains"], self.row["lengths"]) & (at >= 0)], minlength=len(hashes))
-        shards, asked = self._by_shard(hashes)
-        firsts = np.flatnonzero(run_starts(shards))
-        offsets = np.append(firsts, len(shards))
-        return pa.record_batch(
-            {
-                "block": np.full(len(firsts), self.row["block"]),
-                "shard": shards[firsts].astype(np.int64),
-                "hashes": list_array(hashes[asked].view(np.int64), offsets),
-                "counts": list_array(uses[asked].astype(np.int32), offsets),
-            }
-        )
+        return _questions(self.row["block"], hashes, uses.astype(np.int32), self.shards)
 
     def counts_from(self, answers: pa.Table) -> list[np.ndarray]:
         """The corpus's count of every gram, by length."""
-        counts = [np.empty(len(hashes), np.int64) for hashes in self.hashes]
-        for length, hashes in enumerate(self.hashes, 1):
-            own = answers.filter(answers["length"].to_numpy() == length).sort_by("shard")
-            counts[length - 1][self._by_shard(hashes)[1]] = own["counts"].combine_chunks().flatten().to_numpy()
-        return counts
+        return [
+            _counts_in(answers.filter(answers["length"].to_numpy() == length), hashes, self.shards)
+            for length, hashes in enumerate(self.hashes, 1)
+        ]
 
     def score(self, automaton: BackoffAutomaton) -> pa.Table:
         starts = offsets_of(self.row["lengths"])[:-1]
@@ -180,9 +239,3 @@ class _Block:
                 "score": np.add.reduceat(automaton.traverse(self.tokens), starts),
             }
         )
-
-    def _by_shard(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The grams' shards in ascending order, and the grams in that order."""
-        shards = (hashes % np.uint64(self.shards)).astype(np.min_scalar_type(self.shards))
-        asked = np.argsort(shards, kind="stable")
-        return shards[asked], asked

@@ -39,8 +39,9 @@ def interpolated_scores(texts: dict[int, bytes], trains, order: int) -> list[tup
     return rows
 
 
-@pytest.mark.parametrize("order", [1, 2, 4])
-def test_the_automaton_equals_the_formula_over_many_blocks(spark, order):
+@pytest.mark.parametrize("order, region_blocks", [(1, 1024), (2, 1024), (4, 1024), (3, 4)])
+def test_the_automaton_equals_the_formula_over_many_blocks(spark, monkeypatch, order, region_blocks):
+    monkeypatch.setattr("kithmart.llm.language_model.REGION_BLOCKS", region_blocks)
     rows = [*((doc_id, prose(doc_id % 70, doc_id % 90, 60)) for doc_id in range(150)), *odd_rows()]
     scores = score_texts(documents(spark, rows), F.col("doc_id") % 4 != 0, order, block_bytes=2000)
     assert_same_rows(rows_of(scores), interpolated_scores(texts_by_id(rows), lambda doc_id: doc_id % 4 != 0, order))
