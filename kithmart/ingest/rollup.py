@@ -38,6 +38,7 @@ def roll_up(warehouse: Warehouse) -> list[str]:
     ingestion waits meanwhile; that of other applications must not run.
     """
     with warehouse.turn("load"), warehouse.turn("landing"):
+        warehouse.reopen()
         loaded = warehouse.read(LOADED_BATCHES).where(f"run_no <= {warehouse.last_run(LOADED_RUNS)}").select("batch_id")
         batches = warehouse.read(RAW_BATCHES)
         due = batches.select("batch_id").distinct().join(loaded, "batch_id", "left_semi")

@@ -47,6 +47,7 @@ class Warehouse:
         self._buckets: dict[Table, int] = {}
         self._shards: dict[Table, int] = {}
         self._made: dict[tuple[Table, int], Folder] = {}
+        self._pointed: dict[Table, dict[str, int]] = {}
         self._open_layers: set[str] = set()
         self._open_tables: set[Table] = set()
         self._lock = threading.Lock()
@@ -80,6 +81,11 @@ class Warehouse:
                 self._open_tables.add(table)
         return name
 
+    def reopen(self) -> None:
+        """Have each table opened anew at its next use, which finds what applications with other catalogs have done."""
+        with self._lock:
+            self._open_tables.clear()
+
     def checkpoint_location(self, job: str) -> str:
         return (self.root / "checkpoints" / plain_name(job)).path
 
@@ -262,7 +268,9 @@ class Warehouse:
         if table.partitioned_by:
             # A writer may have stopped between committing a new partition's files and registering it.
             catalog.recoverPartitions(name)
-            self._point_at(name, {partition: folder / f"v{number}" for partition, number in moved.items()})
+            news = moved.items() - self._pointed.get(table, {}).items()
+            self._point_at(name, {partition: folder / f"v{number}" for partition, number in news})
+            self._pointed[table] = moved
 
     def _register(self, table: Table, name: str, home: Folder) -> None:
         layout = f"PARTITIONED BY ({', '.join(table.partitioned_by)})" if table.partitioned_by else ""

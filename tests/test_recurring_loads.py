@@ -4,7 +4,6 @@ from datetime import date
 
 import pytest
 
-from kithmart import Warehouse
 from kithmart.detail.incremental import load_events, load_new_batches, load_report, mix_entities
 from kithmart.detail.load import load_layer, store_rows
 from kithmart.entities import COMMENT, POST, USER
@@ -27,7 +26,17 @@ from kithmart.warehouse.tables import (
     SYNCED_RUNS,
     WAITING_EVENTS,
 )
-from tests.support import at, data_files, files_read, landed, rows_of, spoil, stop_before_writing, write_tables
+from tests.support import (
+    at,
+    data_files,
+    files_read,
+    landed,
+    rows_of,
+    spoil,
+    stop_before_writing,
+    with_fresh_catalog,
+    write_tables,
+)
 
 DAY = date(2024, 3, 30)
 NOON = at("03-30 12:00")
@@ -69,7 +78,7 @@ def test_loaders_take_turns_and_finish_each_others_runs(spark, warehouse, delive
     with stop_before_writing(LOADED_RUNS):
         keep_current_from_stream(warehouse, inbox.stream(), DAY)
 
-    elsewhere = Warehouse(spark, warehouse.root.path)
+    elsewhere = with_fresh_catalog(warehouse)
     land_tables(elsewhere, delivery(users=["late"]), "third")
     with stop_before_writing(SYNCED_RUNS):
         keep_current(elsewhere, DAY)
