@@ -34,11 +34,10 @@ LOAD_DATE = "to_date(coalesce(loaded_at, TIMESTAMP_NTZ '1970-01-01')) AS load_da
 def roll_up(warehouse: Warehouse) -> list[str]:
     """Roll up the batches that a finished run has loaded, and return the names of those that had events.
 
-    Rows keep their batch, origin and order of arrival, and days without new rows are not touched. This application's
-    ingestion waits meanwhile; that of other applications must not run.
+    Rows keep their batch, origin and order of arrival, and days without new rows are not touched. Ingestion and loads
+    wait meanwhile.
     """
     with warehouse.turn("load"), warehouse.turn("landing"):
-        warehouse.reopen()
         loaded = warehouse.read(LOADED_BATCHES).where(f"run_no <= {warehouse.last_run(LOADED_RUNS)}").select("batch_id")
         batches = warehouse.read(RAW_BATCHES)
         due = batches.select("batch_id").distinct().join(loaded, "batch_id", "left_semi")

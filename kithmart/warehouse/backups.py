@@ -1,4 +1,4 @@
-"""Verified copies of the warehouse's tables in a location of their own. No job may write while one is taken."""
+"""Verified copies of the warehouse's tables in a location of their own. Ingestion and loads wait for each."""
 
 from __future__ import annotations
 
@@ -70,12 +70,13 @@ class BackupStore:
         folder = self.root / f"backup-{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         folder.create_new()
         chosen = {name: table for name, table in TABLES.items() if not layers or table.layer in layers}
-        sources = {name: warehouse.read(table) for name, table in chosen.items() if warehouse.has_files(table)}
-        schemas = {name: schema_text(TABLES[name].columns) for name in sources}
-        in_parallel(self.spark, lambda name: sources[name].write.parquet((folder / name).path), sources)
-        digests, copied = together(
-            self.spark, lambda: _digests(sources), lambda: _digests(self._read(folder.path, schemas))
-        )
+        with warehouse.turn():
+            sources = {name: warehouse.read(table) for name, table in chosen.items() if warehouse.has_files(table)}
+            schemas = {name: schema_text(TABLES[name].columns) for name in sources}
+            in_parallel(self.spark, lambda name: sources[name].write.parquet((folder / name).path), sources)
+            digests, copied = together(
+                self.spark, lambda: _digests(sources), lambda: _digests(self._read(folder.path, schemas))
+            )
         if copied != digests:
             raise OSError(f"The copy at {folder.path} differs from the warehouse.")
         backup = Backup(folder.path, now, folder.size(), schemas, digests)
@@ -134,7 +135,8 @@ class BackupStore:
             if name in copies or warehouse.has_files(table):
                 warehouse.rewrite(table, copies[name] if name in copies else warehouse.read(table).where("false"))
 
-        in_parallel(self.spark, replace, [name for name, table in TABLES.items() if table not in spare])
+        with warehouse.turn():
+            in_parallel(self.spark, replace, [name for name, table in TABLES.items() if table not in spare])
 
     def _marked(self, marker: str) -> set[str]:
         return {path.split("/")[0] for path in self.root.glob(f"backup-*/{marker}")}

@@ -6,8 +6,8 @@ import hashlib
 import re
 import threading
 import uuid
-from collections.abc import Iterable, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,7 @@ from kithmart.session import apply_defaults, in_parallel, scratch_folder, shuffl
 from kithmart.sources.files import Folder
 from kithmart.sources.tables import schema_text
 from kithmart.warehouse.tables import CORE_TABLES, CORE_VIEWS, Table, View
+from kithmart.warehouse.turns import take_turn
 
 # Written last into a rewrite's folder. It lists the partitions that the rewrite replaces, or none for the whole table.
 COMPLETE = "_COMPLETE"
@@ -23,16 +24,17 @@ COMPLETE = "_COMPLETE"
 BUCKETS, SHARDS = "_BUCKETS", "_SHARDS"
 MIN_SHARDS = 3
 SHUFFLE_PARTITIONS_PER_SHARD = 8
-
-_turns: dict[tuple[str, str], AbstractContextManager] = {}
+# What jobs take turns at, in the order in which they ask: changing the detail layer and what is derived from it,
+# deciding which files are new, and changing the raw layer.
+WORK = ("load", "files", "landing")
 
 
 class Warehouse:
     """Reads and writes the tables at ``location``, which SQL users see as ``<name>_<layer>.<table>``.
 
     A table is created when it is first used. Its files start in the folder ``v0``; each rewrite fills the next
-    folder and then points the catalog there. A table takes one writer at a time. A partition is named by its
-    path, such as ``dt=2024-07-01``.
+    folder and then points the catalog there. A table takes one writer at a time; see ``turn``. A partition is named
+    by its path, such as ``dt=2024-07-01``.
 
     With ``buckets``, new detail tables are bucketed by key. A load then checks its keys without shuffling the
     stored ones, at the price of writing a file per bucket. A new edge table gets shards in proportion to the
@@ -89,9 +91,14 @@ class Warehouse:
     def checkpoint_location(self, job: str) -> str:
         return (self.root / "checkpoints" / plain_name(job)).path
 
-    def turn(self, work: str) -> AbstractContextManager:
-        """A lock by which this application's threads and streams take turns at one kind of work."""
-        return _turns.setdefault((self.root.path, work), threading.RLock())
+    @contextmanager
+    def turn(self, *work: str) -> Iterator[None]:
+        """Wait until no other job does any of these kinds of ``WORK``, by default of all, and keep them out."""
+        with ExitStack() as held:
+            folders = [self.root / "turns" / kind for kind in sorted(work or WORK, key=WORK.index)]
+            if any([held.enter_context(take_turn(folder)) for folder in folders]):
+                self.reopen()
+            yield
 
     def read(self, table: Table | View) -> DataFrame:
         if isinstance(table, View):
