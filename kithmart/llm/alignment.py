@@ -63,7 +63,8 @@ class Alignment:
 
     def _per_document(self, per_text: DataFrame) -> DataFrame:
         crowded = self.texts.where(f"copies > {COPIES_PER_SHARE}")
-        crowded = stage(crowded.selectExpr("text_key", f"copies DIV {COPIES_PER_SHARE} + 1 AS shares").hint("rebalance"))
+        shares = f"copies DIV {COPIES_PER_SHARE} + 1 AS shares"
+        crowded = stage(crowded.selectExpr("text_key", shares).hint("rebalance"))
         members, per_text = (
             lookup(rows, crowded, "text_key", "left").fillna(1, ["shares"]) for rows in (self.members, per_text)
         )
