@@ -33,6 +33,7 @@ SAMPLE_TEXTS = 4000
 # A text gives the sample at most so many telling words, and no window or word that is longer than so many bytes.
 SAMPLE_WORDS, SAMPLE_BYTES = 32, 2048
 FOLDS = 4
+FAMILY_HASHES = 4
 # A word is telling if it, or its stem, is so many times as common in toxic texts, and its log-likelihood ratio to
 # chance reaches a floor. Few examples cannot give much evidence, so the floor is at most this share of the best word's.
 STEM_BYTES = 5
@@ -75,10 +76,9 @@ def fit_toxicity(
     marks = marks.agg(F.expr("max(int(int(toxic) = 1)) AS toxic"))
     texts = documents.select(F.col("doc_id").cast("long"), utf8().alias("text"))
     texts = lookup(screen(texts, marks, "doc_id"), per_document(marks), "doc_id")
-    with staged(texts.withColumn("family", F.arrow_udf(_families, "bigint")("text"))) as examples:
+    with staged(texts.withColumn("family", _family(0))) as examples:
         examples = examples.withColumn("fold", F.pmod("family", F.lit(FOLDS)))
-        # Near copies count once, or the rare words of one much copied text would pass for marks of its class.
-        with staged(first_per_key(examples, ["family", "toxic"], ["doc_id", F.xxhash64("text")])) as distinct:
+        with staged(_without_near_copies(examples)) as distinct:
             *blind, final = _train_dictionaries(distinct, sample_texts, dictionary_bytes)
         measured = examples.select("toxic", *_gains(spark, blind, F.col("fold"))).toDF("toxic", *SUMMARIES)
         return ToxicityModel(final, calibrate(measured, list(map(F.col, SUMMARIES)), F.col("toxic") == 1))
@@ -106,15 +106,30 @@ def _codes(words: list[bytes]) -> np.ndarray:
     return np.column_stack([whole, scramble(stems)])
 
 
-def _families(texts: pa.Array) -> pa.Array:
-    """The least hash of each text's runs of five words, which near copies are likely to share."""
-    families = np.zeros(len(texts), np.uint64)
-    for row, text in enumerate(texts.to_pylist()):
-        runs = _codes(words_of(text))[:, 0]
-        for _ in range(min(4, len(runs) - 1)):
-            runs = scramble(runs[:-1]) + runs[1:]
-        families[row] = runs.min() if len(runs) else 0
-    return pa.array(families.view(np.int64))
+def _family(seed: int) -> Column:
+    """The least hash of a text's runs of five words, which near copies are likely to share."""
+
+    def least_hashes(texts: pa.Array) -> pa.Array:
+        families = np.zeros(len(texts), np.uint64)
+        for row, text in enumerate(texts.to_pylist()):
+            runs = _codes(words_of(text))[:, 0] + np.uint64(seed)
+            for _ in range(min(4, len(runs) - 1)):
+                runs = scramble(runs[:-1]) + runs[1:]
+            families[row] = runs.min() if len(runs) else 0
+        return pa.array(families.view(np.int64))
+
+    return F.arrow_udf(least_hashes, "bigint")("text")
+
+
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """The rare words of a much copied toxic text would pass for telling, so its copies are sought by several hashes."""
+    order = ["doc_id", F.xxhash64("text")]
+    ordinary, toxic = (first_per_key(examples.where(f"toxic = {kind}"), ["family"], order) for kind in (0, 1))
+    others = {f"family_{seed}": _family(seed) for seed in range(1, FAMILY_HASHES)}
+    toxic = toxic.withColumns(others)
+    for name in others:
+        toxic = first_per_key(toxic, [name], order).drop(name)
+    return ordinary.union(toxic)
 
 
 def _train_dictionaries(examples: DataFrame, sample_texts: int, size: int) -> list[Dictionaries]:
