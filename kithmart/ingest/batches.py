@@ -37,6 +37,12 @@ def recent_entries(warehouse: Warehouse, ledger: Table) -> DataFrame:
     return warehouse.read(ledger).where(f"part <> '{ROLLED_UP}'")
 
 
+def write_batches(warehouse: Warehouse, events: DataFrame, batch_ids: Collection[str]) -> None:
+    """Make the events, by entity, the whole content of batches that are not finished yet."""
+    by_entity = with_lineage(events).select(*RAW_BATCHES.columns).sortWithinPartitions("batch_id", "entity_type")
+    warehouse.replace_partitions(RAW_BATCHES, by_entity, batch_ids)
+
+
 def record_batches(warehouse: Warehouse, ledger: Table, entries: DataFrame, batch_ids: Collection[str]) -> None:
     """Finish batches by writing their entries to a ledger."""
     warehouse.replace_partitions(ledger, entries.withColumn("part", F.col("batch_id")), batch_ids)
@@ -49,7 +55,7 @@ def land_batches(warehouse: Warehouse, events: DataFrame, batch_ids: Collection[
         if warehouse.has_files(NAMED_BATCHES):
             new -= {name for (name,) in warehouse.read(NAMED_BATCHES).where(F.col("batch_id").isin(new)).collect()}
         if new:
-            warehouse.replace_partitions(RAW_BATCHES, with_lineage(events.where(F.col("batch_id").isin(new))), new)
+            write_batches(warehouse, events.where(F.col("batch_id").isin(new)), new)
             warehouse.append(NAMED_BATCHES, listed(warehouse.spark, "batch_id", sorted(new)))
         return sorted(new)
 

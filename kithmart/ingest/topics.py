@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kithmart.functions.measures import totals
-from kithmart.ingest.batches import recent_entries, record_batches
+from kithmart.ingest.batches import recent_entries, record_batches, write_batches
 from kithmart.ingest.parsing import route_messages
 from kithmart.session import scratch_scope
 from kithmart.sources.brokers import Bookmarks, Broker, Span
@@ -52,7 +52,7 @@ def drain_topics(
         names = {topic: f"topics_{consumer}_{_digest(topic)}-{number}" for topic, number in numbers.items()}
         with scratch_scope(), warehouse.turn("landing"):
             messages = broker.read(spans, batch_size).withColumn("batch_id", _by_topic(names))
-            warehouse.replace_partitions(RAW_BATCHES, route_messages(messages), names.values())
+            write_batches(warehouse, route_messages(messages), names.values())
             after_write(spans)
             progress = messages.groupBy("batch_id", "topic", "read_id", "partition_no").agg(
                 F.expr("count(*) AS messages"),

@@ -6,7 +6,7 @@ import hashlib
 import re
 import threading
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,7 +66,7 @@ class Warehouse:
         for view in CORE_VIEWS:
             name = f"{self.namespace(view.layer)}.{view.name}"
             if not self.spark.catalog.tableExists(name):
-                self.spark.sql(f"CREATE VIEW {name} AS {self._statement(view)}")
+                self.spark.sql(f"CREATE VIEW {name} AS {self._statement(view, self.table_name)}")
 
     def namespace(self, layer: str) -> str:
         return f"{self.name}_{layer}"
@@ -102,7 +102,7 @@ class Warehouse:
 
     def read(self, table: Table | View) -> DataFrame:
         if isinstance(table, View):
-            return self.spark.sql(self._statement(table))
+            return self.spark.sql(self._statement(table, self._as_it_is))
         return self._scan(table).selectExpr(*table.columns)
 
     def read_with_files(self, table: Table) -> DataFrame:
@@ -114,6 +114,10 @@ class Warehouse:
         """Whether anything was ever written to the table. Jobs use it to skip comparing with an empty table."""
         return bool(self._folder(table).glob("v*/[!_.]*"))
 
+    def stored_bytes(self, table: Table) -> int:
+        """The size of all the table's files, superseded ones included."""
+        return self._folder(table).size()
+
     def buckets_of(self, table: Table) -> int | None:
         self.table_name(table)
         return self._buckets.get(table)
@@ -221,11 +225,15 @@ class Warehouse:
     def _scan(self, table: Table) -> DataFrame:
         return self.spark.table(self._refreshed(table))
 
-    def _statement(self, view: View) -> str:
+    def _statement(self, view: View, name_of: Callable[[Table], str]) -> str:
         return view.statement.format(
-            *(f"({self._statement(one)})" if isinstance(one, View) else self._refreshed(one) for one in view.sources)
+            *(f"({self._statement(one, name_of)})" if isinstance(one, View) else name_of(one) for one in view.sources)
         )
 
+    def _as_it_is(self, table: Table) -> str:
+        """SQL for a table's present rows. Saying that it has none lets Spark drop whatever is joined to it."""
+        return self._refreshed(table) if self.has_files(table) else f"(TABLE {self.table_name(table)} LIMIT 0)"
+
     def _refreshed(self, table: Table) -> str:
         name = self.table_name(table)
         # Streaming jobs write through a session of their own, which leaves this one's file listing stale.

@@ -78,7 +78,8 @@ def _run_log(layer: str, name: str) -> Table:
 
 
 RAW_COLUMNS = {**typed("string", "batch_id", "entity_type", "event_json"), **LINEAGE}
-RAW_BATCHES = Table("raw", "batches", RAW_COLUMNS, partitioned_by=("batch_id", "entity_type"))
+# A batch is small and short-lived, so its files are only sorted by entity. A day has a partition for each.
+RAW_BATCHES = Table("raw", "batches", RAW_COLUMNS, partitioned_by=("batch_id",))
 RAW_DAYS = Table("raw", "days", {**RAW_COLUMNS, "load_date": "date"}, partitioned_by=("load_date", "entity_type"))
 # A batch that is being rolled up counts where it landed until it is gone from there. The broadcast has one name for
 # each batch that the catalog lists anyway.

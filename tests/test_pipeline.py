@@ -119,8 +119,9 @@ def test_the_commands_build_and_maintain_a_warehouse(spark, tmp_path, capsys):
     assert set(run("backfill", "--first", "2024-03-29", "--last", "2024-03-31").values()) == {2}
     assert set(run("restate").values()) == {0}
 
-    run("export", tmp_path / "bucket")
+    run("export", tmp_path / "bucket", "--manifests", tmp_path / "manifests")
     assert run("ingest-bucket", tmp_path / "bucket")["rows_inserted"] == 5
+    run("ingest-bucket", tmp_path / "bucket", "--manifests", tmp_path / "manifests")
     run("publish", "--topic-folder", tmp_path / "topics")
     run("ingest-topics", "--topic-folder", tmp_path / "topics", "--topics", "users")
     run("compact", "raw.batches")
