@@ -1,4 +1,4 @@
-"""Preparing text for training language models: filtering, deduplicating, scoring, mixing and encoding it.
+"""Preparing text for training language models: cleaning, repairing, scoring, mixing, encoding and packing it.
 
 Operators take documents as a frame with ``doc_id`` (a whole number) and ``text``. Unless one says otherwise:
 
