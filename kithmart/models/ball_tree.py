@@ -18,6 +18,7 @@ from kithmart.operators.lineage import materialize
 from kithmart.operators.ranking import number_rows
 
 CHILDREN = 8
+APPEAL_PER_TIER = 0.25
 # Added to every radius, in radians. It is far more than rounding the vectors to whole numbers can move an angle.
 SLACK = 0.01
 
@@ -35,12 +36,13 @@ class BallTree:
     def of(cls, items: DataFrame, dimensions: int) -> BallTree:
         """From rows of ``item_id``, ``item_vector`` and ``appeal``.
 
-        Items are sorted by the side of the mean on which they lie along each axis, and grouped in that order.
+        Items are grouped by tiers of appeal, and within those by their side of the mean along each axis.
         """
         axes = [f"item_vector[{axis}]" for axis in range(dimensions)]
         size, *sums = items.selectExpr("count(*)", *[f"zeroifnull(sum({axis}))" for axis in axes]).first()
         sides = " || ".join(f"int({axis} * {size} > {total})" for axis, total in zip(axes, sums))
-        ordered = materialize(number_rows(items.selectExpr("*", f"{sides} AS sides"), ["sides", "item_id"], "number"))
+        keyed = items.selectExpr("*", f"floor(-appeal / {APPEAL_PER_TIER}) AS tier", f"{sides} AS sides")
+        ordered = materialize(number_rows(keyed, ["tier", "sides", "item_id"], "number"))
         height = next(level for level in range(1, 64) if CHILDREN ** (level + 1) >= size)
 
         nodes = ", ".join(f"{level}, (number - 1) DIV {CHILDREN**level}" for level in range(1, height + 1))
