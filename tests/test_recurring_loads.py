@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from kithmart.detail.incremental import load_events, load_new_batches, load_report, mix_entities
+from kithmart.detail.incremental import load_event_stream, load_events, load_new_batches, load_report, mix_entities
 from kithmart.detail.load import load_layer, store_rows
 from kithmart.entities import COMMENT, POST, USER
 from kithmart.ingest.batches import land_tables
@@ -84,7 +84,8 @@ def test_loaders_take_turns_and_finish_each_others_runs(spark, warehouse, delive
         keep_current(elsewhere, DAY)
     keep_current_from_stream(warehouse, inbox.stream(), DAY)
 
-    assert rows_of(warehouse.read(LOADED_BATCHES)) == [("first", 1), ("stream_events_0", 2), ("third", 3)]
+    runs = rows_of(warehouse.read(LOADED_BATCHES), "run_no", "left(batch_id, 6)")
+    assert runs == [(1, "first"), (2, "stream"), (3, "third")]
     assert warehouse.read(RAW_EVENTS).count() == 8
     assert rows_of(warehouse.read(DETAIL[POST]), "post_id", "run_no") == [("p1", 3), ("p2", 2)]
     assert rows_of(warehouse.read(DETAIL[COMMENT]), "comment_id", "run_no") == [("c1", 3), ("c2", 3)]
@@ -97,6 +98,16 @@ def test_loaders_take_turns_and_finish_each_others_runs(spark, warehouse, delive
     assert rows_of(daily_overview(warehouse), "total_posts", "total_comments", "dau") == [(2, 2, 3)]
 
 
+def test_a_stream_that_lost_its_checkpoint_is_not_taken_for_a_replay(spark, warehouse, tmp_path, monkeypatch):
+    users = mix_entities({USER: numbered_users(spark, 0, 4)})
+    inbox = Inbox(spark, str(tmp_path / "inbox"), users.schema)
+    for turn in (0, 1):
+        monkeypatch.setattr(warehouse, "checkpoint_location", lambda job: str(tmp_path / f"checkpoint {turn}"))
+        inbox.deliver(users.where(f"raw_id % 2 = {turn}"))
+        load_event_stream(warehouse, inbox.stream())
+    assert rows_of(warehouse.read(DETAIL[USER]), "raw_id", "run_no") == [(0, 1), (1, 2), (2, 1), (3, 2)]
+
+
 def test_a_run_writes_only_the_orphans_whose_parent_or_key_has_come(warehouse, delivery):
     unrelated = [(f"other {number}", "nobody") for number in range(50)]
     posts = [("admitted", "b"), ("overtaken", "nobody"), *unrelated]
