@@ -17,7 +17,7 @@ TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Sorting postings takes some twenty times the bytes of their text. This keeps a task to a twelfth of the heap.
 HEAP_PER_SEGMENT_BYTE = 240
 # A term's list is cut into tiles that each propose about so many starts to the phrases in which it is the rarest.
-PROPOSALS_PER_TILE = 1 << 16
+PROPOSALS_PER_TILE = 256
 POSTING_OPTIONS = {"parquet.dictionary.page.size": str(16 << 20), "parquet.block.size": str(32 << 20)}
 
 
@@ -103,7 +103,7 @@ def _propose(lists: DataFrame, plans: DataFrame) -> DataFrame:
     """Pair each phrase with the list of its rarest term. A long list that many phrases share is split among tasks."""
     tasks = shuffle_partitions(lists.sparkSession)
     rarest = plans.select("phrase_id", "rarest.*", "second")
-    needed = f"least(ceil(sum(double(count)) / {PROPOSALS_PER_TILE}), {tasks}) AS tiles"
+    needed = f"least(ceil(sum(double(count)) / {PROPOSALS_PER_TILE}), max(count), {tasks}) AS tiles"
     tiles = per_document(rarest.groupBy("term").agg(F.expr(needed)))
     postings = lookup(screen(lists, rarest, "term"), tiles, "term")
     postings = postings.selectExpr("term", "doc_id", "position", "pmod(xxhash64(doc_id, position), tiles) AS tile")
