@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kithmart.functions.measures import ratio
 from kithmart.network.friendships import Network
-from kithmart.network.paths import dependencies
+from kithmart.network.searches import LinkBlocks
 from kithmart.network.structure import components
 from kithmart.operators.combine import lookup, union_all
 from kithmart.operators.lineage import materialize
@@ -19,8 +19,10 @@ from kithmart.operators.ranking import top_per_key
 
 ERROR = 0.1
 CONFIDENCE = 0.95
-PIVOTS_PER_WAVE = 96
-TASK_LINKS = 1_000_000
+# A task works on about so many links times pivots at a time, which takes some 150 MB.
+TASK_CELLS = 2_000_000
+# However small the network, its links are dealt over at least so many blocks.
+MIN_BLOCKS = 16
 
 
 def pivots_for(error: float, confidence: float) -> int:
@@ -29,7 +31,7 @@ def pivots_for(error: float, confidence: float) -> int:
 
 
 def betweenness(
-    network: Network, error: float = ERROR, confidence: float = CONFIDENCE, task_links: int = TASK_LINKS
+    network: Network, error: float = ERROR, confidence: float = CONFIDENCE, task_links: int | None = None
 ) -> DataFrame:
     """Per user, an estimate of the pairs of others whose shortest paths run through them, and its share of all pairs.
 
@@ -38,22 +40,20 @@ def betweenness(
     that is exact. A path counts for a user by how far along it they are, so a pivot's own friends are not overrated
     (Geisberger, Sanders and Schultes, 2008).
 
-    Pivots search in waves. In a piece of up to ``task_links`` links a wave is one task, and in a larger one it is a
-    join per hop; the result is the same.
+    A task holds about ``task_links`` links, by default a small part of the network. An island that fits is searched
+    within one task, and all other pieces hop by hop over blocks of that size; the result is the same.
     """
-    users = materialize(network.nodes.join(components(network), "user_id"))
+    users, count = materialize(network.nodes.join(components(network), "user_id")), pivots_for(error, confidence)
+    task_links = task_links or max(1, min(TASK_CELLS // count, network.links.count() // MIN_BLOCKS))
     fits = users.groupBy("component_id").agg(F.expr(f"sum(degree) <= {task_links} AS fits"))
     inner = materialize(lookup(users.where("component_size > 2"), fits, "component_id"))
-    count = pivots_for(error, confidence)
-    pivots = top_per_key(inner, ["component_id"], ["node"], count)
-    pivots = materialize(pivots.withColumn("wave", F.expr(f"(place - 1) DIV {PIVOTS_PER_WAVE}")))
+    pivots = materialize(top_per_key(inner, ["component_id"], ["node"], count))
 
-    last_wave = f"(least(component_size, {count}) - 1) DIV {PIVOTS_PER_WAVE}"
-    small = inner.where("fits").selectExpr("node AS src", "component_id", f"sequence(0L, {last_wave}) AS waves")
-    links = lookup(network.links, small, "src").selectExpr("component_id", "explode(waves) AS wave", "src", "dst")
-    found = [_search_in_tasks(pivots.where("fits").select("component_id", "wave", "node"), links)]
-    for (wave,) in pivots.where("NOT fits").select("wave").distinct().collect():
-        found.append(dependencies(network, pivots.where(f"NOT fits AND wave = {wave}")))
+    islands = lookup(network.links, inner.where("fits").selectExpr("node AS src", "component_id"), "src")
+    found = [_search_in_tasks(pivots.where("fits").select("component_id", "node"), islands)]
+    if width := pivots.where("NOT fits").agg(F.max("place")).first()[0]:
+        blocks = LinkBlocks.of(inner.where("NOT fits"), network.links, task_links)
+        found.append(blocks.dependencies(pivots.where("NOT fits").selectExpr("node", "place - 1 AS number"), width))
 
     sums = union_all(found).groupBy("node").agg(F.sum("dependency").alias("dependency"))
     estimate = F.expr(f"zeroifnull(dependency) * component_size / least(component_size, {count})")
@@ -63,7 +63,7 @@ def betweenness(
 
 
 def _search_in_tasks(pivots: DataFrame, links: DataFrame) -> DataFrame:
-    """What ``dependencies`` gives, for each wave of each small piece."""
+    """What ``LinkBlocks.dependencies`` gives, for each island."""
 
     def search(sources: pa.Table, piece: pa.Table) -> pa.Table:
         nodes, ends = np.unique([piece["src"].to_numpy(), piece["dst"].to_numpy()], return_inverse=True)
@@ -85,5 +85,5 @@ def _search_in_tasks(pivots: DataFrame, links: DataFrame) -> DataFrame:
             totals += np.maximum(paths * hops * pull - 1, 0).round(12)
         return pa.table({"node": nodes, "dependency": totals})
 
-    waves = pivots.groupBy("component_id", "wave").cogroup(links.groupBy("component_id", "wave"))
-    return waves.applyInArrow(search, "node bigint, dependency double")
+    pieces = pivots.groupBy("component_id").cogroup(links.groupBy("component_id"))
+    return pieces.applyInArrow(search, "node bigint, dependency double")

@@ -13,6 +13,7 @@ from kithmart.network.betweenness import ERROR, betweenness
 from kithmart.network.circles import find_circles
 from kithmart.network.friendships import Network, friend_pairs, number_users
 from kithmart.network.influence import pagerank
+from kithmart.network.searches import LinkBlocks
 from kithmart.network.similarity import mutual_friend_candidates, mutual_friend_ranking, similar_users
 from kithmart.operators.overlap import tiled_join
 from kithmart.sources.sql import INTERACTIONS, KEPT
@@ -141,6 +142,23 @@ def test_sampled_betweenness_keeps_its_error_and_covers_the_islands(spark, small
         assert median(abs(scores[user] / value - 1) for user, value in exact.items() if value) < error
 
 
+def test_a_hub_is_dealt_over_blocks_whose_links_are_never_shuffled_again(spark):
+    star = Network.of(pairs_of(spark, [("hub", f"fan_{n}") for n in range(3000)]))
+    blocks = LinkBlocks.of(star.nodes, star.links, 200)
+    sizes = blocks.links.groupBy("block").count()
+    assert max(size for _, size in sizes.collect()) < 3 * 200
+    assert "Exchange" not in sizes._jdf.queryExecution().executedPlan().toString()
+    pivots = star.nodes.where("user_id IN ('fan_0', 'fan_1')").selectExpr("node", "int(right(user_id, 1)) AS number")
+    found = star.nodes.join(blocks.dependencies(pivots, 2), "node").where("dependency > 0")
+    assert rows_of(found, "user_id", "dependency") == [("hub", pytest.approx(2999))]
+
+
+def test_pieces_that_span_blocks_are_searched_side_by_side(spark):
+    rows = [(f"{piece}{n}", f"{piece}{(n + step) % 9}") for piece in "ab" for n in range(9) for step in (1, 2)]
+    scores = dict(rows_of(betweenness(Network.of(pairs_of(spark, rows[1:]))), "user_id", "betweenness"))
+    assert scores == pytest.approx(plain_betweenness(friends_by_user(rows[1:])))
+
+
 def plain_suggestions(everyone) -> list[tuple]:
     expected = []
     for user, friends in everyone.items():
