@@ -25,7 +25,7 @@ from kithmart.network.similarity import HUB_DEGREE, mutual_friend_candidates
 from kithmart.operators.combine import lookup, union_all
 from kithmart.operators.lineage import materialize, materialize_all
 from kithmart.operators.overlap import shared_counts
-from kithmart.operators.ranking import count_up_to, number_rows, top_per_key
+from kithmart.operators.ranking import count_up_to, number_rows, running_sums, top_per_key
 from kithmart.session import in_parallel, shuffle_partitions, together
 
 TIE = ["user_id", "item_id"]
@@ -35,6 +35,8 @@ DRAWS_PER_USER = 64
 # The closeness of a user and a community whose vectors point the same way.
 MAX_CLOSENESS = 16
 CLOSENESS = "sqrt(closeness)"
+SHARED_HUBS = "zeroifnull(array_size(array_intersect(user_hubs, item_hubs)))"
+RANKS_PER_BAND = 65_536
 # Each side's columns, with the feature made of each.
 ITEM_FEATURES = {
     "item_ties": "ln(item_ties)",
@@ -145,6 +147,23 @@ def _overlaps(memberships: DataFrame) -> DataFrame:
     return both_ways(shared_counts(memberships, *memberships.columns).toDF("user_a", "user_b", "shared"), "shared")
 
 
+def _closeness_without(day: Snapshot, hubs: DataFrame) -> DataFrame:
+    return _overlaps(lookup(day.ties, hubs, "item_id", "left_anti").select(*TIE)).toDF(*TIE, "closeness")
+
+
+def _fans(day: Snapshot, hubs: DataFrame) -> DataFrame:
+    """Each friend of a hub with all their ``hubs``."""
+    fans = lookup(day.ties, hubs, "item_id").groupBy("user_id")
+    return materialize(fans.agg(F.expr("sort_array(collect_list(item_id)) AS hubs")))
+
+
+def _with_hubs(rows: DataFrame, fans: DataFrame, *sides: str) -> DataFrame:
+    for side in sides:
+        rows = lookup(rows, fans.toDF(f"{side}_id", "hubs"), f"{side}_id", "left")
+        rows = rows.withColumn(f"{side}_hubs", F.expr("coalesce(hubs, array())")).drop("hubs")
+    return rows
+
+
 def _friend_examples(day: Snapshot, later: DataFrame, places: int, hub_degree: int) -> DataFrame:
     """Each user's friends of friends and popular non-friends, and whether a tie ``formed``, in rows with ``copies``.
 
@@ -154,7 +173,7 @@ def _friend_examples(day: Snapshot, later: DataFrame, places: int, hub_degree: i
     hubs = day.items.where(f"item_ties > {hub_degree}").select("item_id")
     close, popular = together(
         later.sparkSession,
-        lambda: _overlaps(lookup(day.ties, hubs, "item_id", "left_anti").select(*TIE)).toDF(*TIE, "closeness"),
+        lambda: _closeness_without(day, hubs),
         lambda: _first_items(day.users, day.items_by(F.col("item_ties")), f"user_ties + {places + 1}"),
     )
     selves = day.users.selectExpr("user_id", "user_id AS item_id")
@@ -164,11 +183,8 @@ def _friend_examples(day: Snapshot, later: DataFrame, places: int, hub_degree: i
     if hubs.isEmpty():
         return pairs.where("taken = 0 AND offered > 0")
 
-    fans = lookup(day.ties, hubs, "item_id").groupBy("user_id")
-    fans = materialize(fans.agg(F.expr("sort_array(collect_list(item_id)) AS hubs")))
-    for side in ("user", "item"):
-        pairs = lookup(pairs, fans.toDF(f"{side}_id", f"{side}_hubs"), f"{side}_id", "left")
-    shared = F.expr("zeroifnull(array_size(array_intersect(user_hubs, item_hubs)))")
+    fans = _fans(day, hubs)
+    pairs, shared = _with_hubs(pairs, fans, "user", "item"), F.expr(SHARED_HUBS)
     single = pairs.withColumn("closeness", F.col("closeness") + shared).where("taken = 0 AND offered + closeness > 0")
     taken_out = pairs.where(shared > 0).withColumns({"closeness": shared, "copies": F.lit(-1)})
     return union_all([single, union_all([_hub_pair_counts(day, fans), taken_out]).withColumn("formed", F.lit(0))])
@@ -199,23 +215,58 @@ def _friend_candidates(day: Snapshot, model: LinearModel, places: int, hub_degre
     Among the equally close, appeal alone decides. Users are therefore numbered by it, so that those who come first
     among a hub's friends, and among strangers, are the ones who can place.
     """
-    ranked, users = day.items_by(_appeal(model)).select("item_id", "rank"), day.users
-    if model.weights.get(CLOSENESS, 0) >= 0:
-        pairs = lookup(day.ties, ranked.toDF("user_id", "user_a"), "user_id")
-        pairs = lookup(pairs, ranked.toDF("item_id", "user_b"), "item_id").where("user_a < user_b")
-        close = mutual_friend_candidates(pairs.select("user_a", "user_b"), places, hub_degree)
-        close = close.toDF("user_rank", "item_rank", "closeness")
-        for side in ("user", "item"):
-            close = lookup(close, ranked.toDF(f"{side}_id", f"{side}_rank"), f"{side}_rank")
-        passed_over = "user_ties"
-    else:
-        # Mutual friends count against a candidate, so one who comes first but is closer rules out nobody.
-        close = materialize(_overlaps(day.ties).toDF(*TIE, "closeness"))
-        users = lookup(users, close.groupBy("user_id").count(), "user_id", "left")
-        passed_over = "user_ties + zeroifnull(count)"
-    strangers = _first_items(users, ranked, f"{passed_over} + {places + 1}")
-    offered = union_all([close, strangers, day.ties.withColumn("taken", F.lit(1))]).groupBy(*TIE)
-    return offered.agg(*totals("closeness", "taken")).where("taken = 0 AND user_id <> item_id")
+    ranked = day.items_by(_appeal(model)).select("item_id", "rank")
+    if model.weights.get(CLOSENESS, 0) < 0:
+        return _distant_candidates(day, ranked, places, hub_degree)
+    pairs = lookup(day.ties, ranked.toDF("user_id", "user_a"), "user_id")
+    pairs = lookup(pairs, ranked.toDF("item_id", "user_b"), "item_id").where("user_a < user_b")
+    close = mutual_friend_candidates(pairs.select("user_a", "user_b"), places, hub_degree)
+    close = close.toDF("user_rank", "item_rank", "closeness")
+    for side in ("user", "item"):
+        close = lookup(close, ranked.toDF(f"{side}_id", f"{side}_rank"), f"{side}_rank")
+    return _untied(day, close, _first_items(day.users, ranked, f"user_ties + {places + 1}"))
+
+
+def _untied(day: Snapshot, *offered: DataFrame) -> DataFrame:
+    pairs = union_all([*offered, day.ties.withColumn("taken", F.lit(1))]).groupBy(*TIE)
+    return pairs.agg(*totals("closeness", "taken")).where("taken = 0 AND user_id <> item_id")
+
+
+def _distant_candidates(day: Snapshot, ranked: DataFrame, places: int, hub_degree: int) -> DataFrame:
+    """``_friend_candidates`` for a model that counts mutual friends against a candidate.
+
+    Those who share equally many hubs with a user queue by appeal. Only the user's friends, and those who also share
+    another friend with them, can be passed over in a queue, which bounds how far along it anyone can place.
+    """
+    hubs = day.items.where(f"item_ties > {hub_degree}").select("item_id")
+    close, fans = materialize(_closeness_without(day, hubs)), _fans(day, hubs)
+    users = _with_hubs(lookup(day.users, close.groupBy("user_id").count(), "user_id", "left"), fans, "user")
+    wanted = f"user_ties + zeroifnull(count) + {places + 1} AS wanted"
+    users = materialize(users.selectExpr("user_id", "user_hubs", wanted))
+    queues = _hub_queues(users, materialize(_with_hubs(ranked, fans, "item")))
+    firsts = lookup(count_up_to(users, "wanted", "position"), queues, ["user_hubs", "position"]).select(*TIE)
+    pairs = _with_hubs(_untied(day, close, firsts), fans, "user", "item")
+    return pairs.selectExpr(*TIE, f"closeness + {SHARED_HUBS} AS closeness")
+
+
+def _hub_queues(users: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Per set of ``user_hubs``, the items with their ``position`` among those that share as many of them.
+
+    Each set goes down the ranking once for all its users, in growing strides, until it has met as many items that
+    share none as any of them has ``wanted``. Whoever comes later has less appeal and is no more distant.
+    """
+    size, strides = ranked.count(), []
+    walking = users.groupBy("user_hubs").agg(F.expr("max(wanted) AS missing"), F.expr("0L AS passed"))
+    while not strides or not walking.isEmpty():
+        steps = count_up_to(walking, f"least(4 * (passed + missing), {size} - passed)", "step")
+        met = lookup(steps.selectExpr("*", "passed + step AS rank"), ranked, "rank")
+        met = materialize(met.selectExpr("user_hubs", "missing", "rank", "item_id", f"{SHARED_HUBS} AS shared"))
+        strides.append(met.withColumn("one", F.lit(1)))
+        progress = F.expr("max(missing) - count_if(shared = 0) AS missing"), F.expr("max(rank) AS passed")
+        walking = met.groupBy("user_hubs").agg(*progress).where(f"missing > 0 AND passed < {size}")
+    band = F.expr(f"rank DIV {RANKS_PER_BAND}")
+    queues = running_sums(union_all(strides), ["user_hubs", "shared"], band, ["rank"], {"position": "one"})
+    return queues.select("user_hubs", "position", "item_id")
 
 
 def _with_vectors(day: Snapshot) -> Snapshot:

@@ -111,6 +111,29 @@ def test_friend_predictions_are_the_best_of_all_non_friends(spark, tmp_path, mon
     assert [row[:4] for row in rows_of(recommend_friends(landed_friends, CUTOFF, hub_degree=hub_degree))] == expected
 
 
+def test_hubs_friends_are_not_paired_when_mutual_friends_repel(spark):
+    ties = [(f"hub_{hub}", f"u{n:03}") for n in range(600) for hub in (1, 2, 3) if n % hub == 0]
+    ties += [(f"u{n:03}", f"u{n * 7 + 1:03}") for n in range(80)]
+    friends = defaultdict(set)
+    for user, friend in ties + [tie[::-1] for tie in ties]:
+        friends[user].add(friend)
+    rows = [(user, friend, at("07-01")) for user in friends for friend in friends[user]]
+    dated = frame(spark, rows, "user_id string, item_id string, since timestamp_ntz")
+    day = recommend.Snapshot.of(dated, CUTOFF.date())
+    model = LinearModel(0.0, {recommend.CLOSENESS: -0.5, "ln(item_ties)": 1.0})
+    offered = rows_of(recommend._friend_candidates(day, model, 5, 50), "user_id", "item_id", "closeness")
+    assert len(offered) < 50 * len(friends)
+    assert all(closeness == len(friends[user] & friends[other]) for user, other, closeness in offered)
+
+    def standing(user, other):
+        return 0.5 * len(friends[user] & friends[other]) ** 0.5 - math.log(len(friends[other])), other
+
+    pairs = {row[:2] for row in offered}
+    for user in friends:
+        best = sorted(standing(user, other) for other in friends.keys() - friends[user] - {user})[:5]
+        assert {(user, other) for _, other in best} <= pairs
+
+
 def test_community_recommendations_are_the_best_of_all_communities(spark, tmp_path, monkeypatch):
     generator = random.Random(1)
     joined = {f"u{n:03}": {f"c{n % 10 * 30 + generator.randrange(35):03}" for _ in range(5)} for n in range(200)}
