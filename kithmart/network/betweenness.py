@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kithmart.functions.measures import ratio
 from kithmart.network.friendships import Network
+from kithmart.network.pivot_rows import TASK_CELLS
 from kithmart.network.searches import LinkBlocks
 from kithmart.network.structure import components
 from kithmart.operators.combine import lookup, union_all
@@ -19,8 +20,8 @@ from kithmart.operators.ranking import top_per_key
 
 ERROR = 0.1
 CONFIDENCE = 0.95
-# A task works on about so many links times pivots at a time, which takes some 150 MB.
-TASK_CELLS = 2_000_000
+# A block stands for about so many links times pivots, which a task holds packed.
+BLOCK_CELLS = 100_000_000
 # However small the network, its links are dealt over at least so many blocks.
 MIN_BLOCKS = 16
 
@@ -41,10 +42,12 @@ def betweenness(
     (Geisberger, Sanders and Schultes, 2008).
 
     A task holds about ``task_links`` links, by default a small part of the network. An island that fits is searched
-    within one task, and all other pieces hop by hop over blocks of that size; the result is the same.
+    within one task, and all other pieces hop by hop over blocks, which by default are larger, as their searches are
+    packed. The result is the same.
     """
     users, count = materialize(network.nodes.join(components(network), "user_id")), pivots_for(error, confidence)
-    task_links = task_links or max(1, min(TASK_CELLS // count, network.links.count() // MIN_BLOCKS))
+    block_links = task_links or max(1, min(BLOCK_CELLS // count, network.links.count() // MIN_BLOCKS))
+    task_links = task_links or max(1, min(TASK_CELLS // count, block_links))
     fits = users.groupBy("component_id").agg(F.expr(f"sum(degree) <= {task_links} AS fits"))
     inner = materialize(lookup(users.where("component_size > 2"), fits, "component_id"))
     pivots = materialize(top_per_key(inner, ["component_id"], ["node"], count))
@@ -52,7 +55,7 @@ def betweenness(
     islands = lookup(network.links, inner.where("fits").selectExpr("node AS src", "component_id"), "src")
     found = [_search_in_tasks(pivots.where("fits").select("component_id", "node"), islands)]
     if width := pivots.where("NOT fits").agg(F.max("place")).first()[0]:
-        blocks = LinkBlocks.of(inner.where("NOT fits"), network.links, task_links)
+        blocks = LinkBlocks.of(inner.where("NOT fits"), network.links, block_links)
         found.append(blocks.dependencies(pivots.where("NOT fits").selectExpr("node", "place - 1 AS number"), width))
 
     sums = union_all(found).groupBy("node").agg(F.sum("dependency").alias("dependency"))

@@ -1,114 +1,206 @@
-"""What a task does with the rows of many searches that advance together.
+"""What a task does for one block of links while many searches advance together.
 
-A row holds all searches that stand at one ``node``: their numbers in ``pivots`` and a positive value for each in
-``amounts``. ``shares`` is the number of blocks over which the node's links are dealt. The module travels with the
-tasks, so workers need not have the library.
+Blocks exchange parcels. A parcel is a compressed sparse table with a row per node or link and a column per search, so
+a search that passes a link costs about a byte. The module travels with the tasks, so workers need not have the library.
 """
 
 from __future__ import annotations
 
+import struct
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SCHEMA = "node bigint, shares int, pivots array<int>, amounts array<double>"
+SCHEMA = "block bigint, kind bigint, ids binary, lengths binary, pivots binary, amounts binary"
+# What a parcel holds: the numbers of shortest paths to the block's nodes, the same for their neighbours, the links over
+# which those paths came, the pulls on the block's nodes, or their dependencies so far.
+PATHS, OFFERS, TRAILS, PULLS, TOTALS = range(5)
+# A task unpacks about so many links times pivots at a time, which takes some 150 MB.
+TASK_CELLS = 2_000_000
+HEADER = "<cq"
 
-Batches = Iterator[pa.RecordBatch]
+Parcels = Iterator[tuple]
 
 
-class Sums(NamedTuple):
-    """Distinct nodes, each with a row of ``amounts`` that has a column per search."""
+class Cells(NamedTuple):
+    """Row by row, the searches that stand at each of the ``ids``: how many, their numbers, and a value for each."""
 
-    nodes: np.ndarray
-    shares: np.ndarray
+    ids: np.ndarray
+    lengths: np.ndarray
+    pivots: np.ndarray
     amounts: np.ndarray
 
-    def part(self, rows: slice) -> Sums:
-        return Sums(*(column[rows] for column in self))
-
-    def as_rows(self, **more: np.ndarray) -> pa.RecordBatch:
-        """Leave out the zeros, and the nodes that have nothing else."""
-        present = self.amounts > 0
-        counts = present.sum(axis=1)
-        kept = counts > 0
-        offsets = np.append(0, counts[kept].cumsum()).astype(np.int32)
-        pivots = np.broadcast_to(np.arange(present.shape[1], dtype=np.int32), present.shape)
-        lists = {"pivots": pivots[present], "amounts": self.amounts[present]}
-        columns = {"node": self.nodes[kept], "shares": self.shares[kept]}
-        columns |= {name: pa.ListArray.from_arrays(offsets, values) for name, values in lists.items()}
-        return pa.record_batch(columns | {name: values[kept] for name, values in more.items()})
-
-
-def pass_on(rows: pa.Table, links: pa.Table, width: int) -> pa.Table:
-    """Send the rows along one block's links, and add up what each ``dst`` gets for each of ``width`` searches."""
-    rows = rows.sort_by("node")
-    links = links.filter(pc.is_in(links["src"], rows["node"].combine_chunks()))
-    lengths, pivots, amounts = _entries(rows)
-    senders = np.searchsorted(rows["node"].to_numpy(), links["src"].to_numpy())
-    nodes, first, receivers = np.unique(links["dst"].to_numpy(), return_index=True, return_inverse=True)
-    sent = lengths[senders]
-    entries = np.arange(sent.sum()) + np.repeat(lengths.cumsum()[senders] - sent.cumsum(), sent)
-    totals = _add_up(np.repeat(receivers * width, sent) + pivots[entries], amounts[entries], len(nodes), width)
-    return pa.Table.from_batches([Sums(nodes, links["shares"].to_numpy()[first], totals).as_rows()])
-
-
-def newly_reached(batches: Batches, width: int, chunk_rows: int) -> Batches:
-    """The paths that are offered to each node by the searches that its ``own`` rows do not hold yet."""
-    for offered, own in _by_node(batches, width, chunk_rows):
-        yield offered._replace(amounts=np.where(own > 0, 0, offered.amounts)).as_rows()
-
-
-def pulled_back(batches: Batches, width: int, chunk_rows: int, hops: int) -> Batches:
-    """The pull and ``dependency`` of nodes whose ``own`` rows hold their shortest paths of so many ``hops``.
-
-    A node's pull is 1 / (paths * hops) plus the pulls that its neighbours one hop farther out offer, and its
-    dependency is paths * hops times the latter, added up over the searches.
-    """
-    for offered, paths in _by_node(batches, width, chunk_rows):
-        weights, pulls = paths * hops, np.zeros_like(paths)
-        reached = paths > 0
-        pulls[reached] = 1 / weights[reached] + offered.amounts[reached]
-        yield offered._replace(amounts=pulls).as_rows(dependency=(weights * offered.amounts).sum(axis=1))
+    def parcel(self, block: int, kind: int) -> tuple:
+        # The gaps wrap around at the start of a row, and so does the running sum that undoes them.
+        gaps = np.diff(self.pivots, prepend=self.pivots.dtype.type(0))
+        return block, kind, *map(_pack, (self.ids, _narrowed(self.lengths), gaps, _narrowed(self.amounts)))
+
+    def take(self, rows: np.ndarray) -> Cells:
+        lengths = self.lengths[rows]
+        entries = np.repeat(self.lengths.cumsum()[rows] - lengths.cumsum(), lengths)
+        entries += np.arange(len(entries))
+        return Cells(self.ids[rows], lengths, self.pivots[entries], self.amounts[entries])
 
 
-def _by_node(batches: Batches, width: int, chunk_rows: int) -> Iterator[tuple[Sums, np.ndarray]]:
-    """From rows sorted by node: the sums of the offered ones, and beside them those of the ``own`` ones."""
-    for sums in _running_sums(batches, width, chunk_rows):
-        yield sums._replace(amounts=sums.amounts[:, :width]), sums.amounts[:, width:]
+class Block:
+    """One of so many ``blocks`` of links, with the parcels sent to it by ``width`` searches.
 
+    A node lies in the block that its number names. A hub also lies in the following ones, as many as it has shares,
+    and each of those gets all sums that concern it.
+    """
 
-def _running_sums(batches: Batches, width: int, chunk_rows: int) -> Iterator[Sums]:
-    """Only the last node is carried from chunk to chunk, so one node may have any number of rows."""
-    last = None
+    def __init__(self, parcels: pa.Table, links: pa.Table, blocks: int, width: int):
+        self.parcels, self.blocks, self.width, self.number = parcels, blocks, width, links["block"][0].as_py()
+        links = links.sort_by([("dst", "ascending"), ("src", "ascending")])
+        self.src, self.dst, self.dst_shares = (links[name].to_numpy() for name in ("src", "dst", "dst_shares"))
+        self.nodes, first, self.owners = np.unique(self.src, return_index=True, return_inverse=True)
+        self.shares = links["src_shares"].to_numpy()[first]
+
+    def start(self) -> Parcels:
+        """Give each pivot its one path. In place of parcels, the block has rows of ``node`` and ``number``."""
+        rows = np.searchsorted(self.nodes, self.parcels["node"].to_numpy())
+        places = np.sort(rows * self.width + self.parcels["number"].to_numpy())
+        return self._to_holders(PATHS, self.nodes, self.shares, places, np.ones(len(places)))
+
+    def pass_on(self) -> Parcels:
+        """Offer each node's paths, once, to every block that has a link to it."""
+        sums = self._sums(PATHS)
+        places = np.flatnonzero(sums > 0)
+        paths = self._cells(self.nodes, places, _narrowed(sums[places]))
+        links = np.flatnonzero(paths.lengths[self.owners])
+        blocks = (self.dst[links] % self.blocks + self.src[links] % self.dst_shares[links]) % self.blocks
+        return _dealt(OFFERS, paths, self.owners[links], blocks)
+
+    def newly_reached(self) -> Parcels:
+        """Add up the offers of the searches that a node's earlier paths do not hold, and note their links."""
+        paths, is_open = np.zeros(len(self.nodes) * self.width), np.ones(len(self.nodes) * self.width, bool)
+        for earlier in self._received(PATHS):
+            is_open[self._own_places(earlier)] = False
+        stride, is_heard = max(1, TASK_CELLS // self.width), np.zeros(len(self.dst), bool)
+        for offers in self._received(OFFERS):
+            first, end = (np.searchsorted(self.dst, offers.ids, side) for side in ("left", "right"))
+            # Several blocks of a hub may make the same offer.
+            senders, all_links = _ranges(first, np.where(is_heard[first], 0, end - first))
+            is_heard[first] = True
+            for at in range(0, len(senders), stride):
+                links, sent = all_links[at : at + stride], offers.take(senders[at : at + stride])
+                places = self._places(self.owners[links], sent)
+                if len(new := np.flatnonzero(is_open[places])):
+                    np.add.at(paths, places[new], sent.amounts[new].astype(np.float64))
+                    lengths = np.diff(np.searchsorted(new, sent.lengths.cumsum()), prepend=0)
+                    trails = Cells(links[lengths > 0], lengths[lengths > 0], sent.pivots[new], np.zeros(0))
+                    yield trails.parcel(self.number, TRAILS)
+        places = np.flatnonzero(paths > 0)
+        yield from self._to_holders(PATHS, self.nodes, self.shares, places, paths[places])
+
+    def pulled_back(self, hops: int) -> Parcels:
+        """Raise the dependencies of the nodes with paths of so many ``hops``, and send their pulls down the trails.
+
+        A node's pull is 1 / (paths * hops) plus the pulls of its neighbours one hop farther out, and its dependency is
+        paths * hops times the latter, added up over the searches.
+        """
+        paths, pulls = self._sums(PATHS), self._sums(PULLS)
+        totals = hops * np.einsum("ij,ij->i", paths.reshape(-1, self.width), pulls.reshape(-1, self.width))
+        is_first_share = self.nodes % self.blocks == self.number
+        totals = sum((earlier.amounts for earlier in self._received(TOTALS)), totals[is_first_share])
+        yield Cells(self.nodes[is_first_share], np.zeros(0), np.zeros(0), totals).parcel(self.number, TOTALS)
+        for trails in self._received(TRAILS):
+            places = self._places(self.owners[trails.ids], trails)
+            nodes, first, rows = np.unique(self.dst[trails.ids], return_index=True, return_inverse=True)
+            targets = self._places(rows, trails)
+            order = np.argsort(targets, kind="stable")
+            targets, places = targets[order], places[order]
+            starts = np.flatnonzero(np.diff(targets, prepend=-1))
+            sums = np.add.reduceat(1 / (paths[places] * hops) + pulls[places], starts)
+            yield from self._to_holders(PULLS, nodes, self.dst_shares[trails.ids[first]], targets[starts], sums)
+
+    def _received(self, kind: int) -> Iterator[Cells]:
+        return _opened(self.parcels, kind)
+
+    def _places(self, rows: np.ndarray, cells: Cells) -> np.ndarray:
+        """Where the cells lie in a flat table with a column per search, given the row of each id."""
+        return np.repeat(rows * self.width, cells.lengths) + cells.pivots
+
+    def _own_places(self, cells: Cells) -> np.ndarray:
+        return self._places(np.searchsorted(self.nodes, cells.ids), cells)
+
+    def _sums(self, kind: int) -> np.ndarray:
+        sums = np.zeros(len(self.nodes) * self.width)
+        for cells in self._received(kind):
+            np.add.at(sums, self._own_places(cells), cells.amounts.astype(np.float64))
+        return sums
+
+    def _cells(self, nodes: np.ndarray, places: np.ndarray, amounts: np.ndarray) -> Cells:
+        lengths = np.diff(np.searchsorted(places, np.arange(len(nodes) + 1) * self.width))
+        return Cells(nodes, lengths, (places % self.width).astype(np.min_scalar_type(self.width)), amounts)
+
+    def _to_holders(
+        self, kind: int, nodes: np.ndarray, shares: np.ndarray, places: np.ndarray, amounts: np.ndarray
+    ) -> Parcels:
+        """Send the amounts at sorted places in a table of ``nodes`` to all blocks in which their node lies."""
+        cells = self._cells(nodes, places, amounts)
+        rows, blocks = _ranges(nodes % self.blocks, np.where(cells.lengths > 0, shares, 0))
+        return _dealt(kind, cells, rows, blocks % self.blocks)
+
+
+def as_table(parcels: Iterable[tuple]) -> pa.Table:
+    schema = pa.schema({"block": pa.int64(), "kind": pa.int64()} | dict.fromkeys(Cells._fields, pa.binary()))
+    return pa.Table.from_pylist([dict(zip(schema.names, parcel)) for parcel in parcels], schema)
+
+
+def dependencies_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``node`` and ``dependency`` that the parcels hold."""
     for batch in batches:
-        for start in range(0, len(batch), chunk_rows):
-            chunk = batch.slice(start, chunk_rows)
-            nodes, first, places = np.unique(chunk["node"].to_numpy(), return_index=True, return_inverse=True)
-            lengths, pivots, amounts = _entries(chunk)
-            cells = np.repeat((2 * places + chunk["own"].to_numpy()) * width, lengths) + pivots
-            sums = Sums(nodes, chunk["shares"].to_numpy()[first], _add_up(cells, amounts, len(nodes), 2 * width))
-            if last and last.nodes[0] == nodes[0]:
-                sums.amounts[0] += last.amounts[0]
-            elif last:
-                yield last
-            yield sums.part(slice(-1))
-            last = sums.part(slice(-1, None))
-    if last:
-        yield last
-
-
-def _entries(rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
-    """How many searches each row holds, and the numbers and amounts of all of them."""
-    flat = pc.list_value_length(rows["pivots"]), pc.list_flatten(rows["pivots"]), pc.list_flatten(rows["amounts"])
-    return [column.to_numpy() for column in flat]
-
-
-def _add_up(cells: np.ndarray, amounts: np.ndarray, height: int, width: int) -> np.ndarray:
-    return np.bincount(cells, amounts, height * width).astype(np.float64, copy=False).reshape(height, width)
+        for totals in _opened(batch, TOTALS):
+            yield pa.record_batch({"node": totals.ids, "dependency": totals.amounts.astype(np.float64)})
+
+
+def _opened(parcels: pa.Table | pa.RecordBatch, kind: int) -> Iterator[Cells]:
+    columns = [parcels[name] for name in Cells._fields]
+    for row in np.flatnonzero(parcels["kind"].to_numpy() == kind):
+        ids, lengths, gaps, amounts = (_unpack(column[row].as_py()) for column in columns)
+        yield Cells(ids, lengths.astype(np.int64), gaps.cumsum(dtype=gaps.dtype), amounts)
+
+
+def _dealt(kind: int, cells: Cells, rows: np.ndarray, blocks: np.ndarray) -> Parcels:
+    """One parcel for each of the blocks, with the distinct rows that are paired with it."""
+    blocks, rows = np.divmod(np.unique(blocks * len(cells.ids) + rows), len(cells.ids))
+    distinct, starts = np.unique(blocks, return_index=True)
+    for block, own in zip(distinct.tolist(), np.split(rows, starts[1:])):
+        yield (cells if len(own) == len(cells.ids) else cells.take(own)).parcel(block, kind)
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For all numbers in the given ranges: which range each is in, and the number."""
+    ranges = np.repeat(np.arange(len(starts)), lengths)
+    return ranges, np.arange(len(ranges)) + (starts + lengths - lengths.cumsum())[ranges]
+
+
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """Values that are not negative, in the smallest type that holds them exactly."""
+    if not (largest := values.max(initial=0)) < 2**32:
+        return values
+    whole = values.astype(np.min_scalar_type(int(largest)))
+    return whole if np.array_equal(whole, values) else values
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers go byte plane by byte plane, as their high bytes are mostly zero."""
+    octets = values.view(np.uint8).reshape(-1, values.itemsize)
+    plain = (octets if values.dtype.kind == "f" else octets.T).tobytes()
+    return struct.pack(HEADER, values.dtype.char.encode(), len(plain)) + pa.compress(plain, "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes | None) -> np.ndarray:
+    if packed is None:
+        return np.zeros(0)
+    code, size = struct.unpack_from(HEADER, packed)
+    kind = np.dtype(code.decode())
+    plain = np.frombuffer(pa.decompress(packed[struct.calcsize(HEADER) :], size, "zstd", asbytes=True), np.uint8)
+    return (plain if kind.kind == "f" else np.stack(plain.reshape(kind.itemsize, -1), axis=1).ravel()).view(kind)

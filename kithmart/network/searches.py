@@ -1,8 +1,9 @@
 """Counting shortest paths from hundreds of pivots at once, over links that no task could hold (Brandes, 2001).
 
 The links are stored once, bucketed by blocks of their ``src``, and never shuffled again. A hub's links are dealt over
-several blocks, to each of which its row is sent. All searches advance together, so the number of jobs follows from
-the longest path and not from the number of pivots, and a hop moves only the nodes that some search has just reached.
+several blocks. All searches advance together, so the number of jobs follows from the longest path and not from the
+number of pivots. On the way out, a hop moves only the nodes that some search has just reached, in one parcel for each
+pair of blocks. The way back follows only the links that lie on a shortest path.
 """
 
 from __future__ import annotations
@@ -15,80 +16,74 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from kithmart.network.pivot_rows import SCHEMA, newly_reached, pass_on, pulled_back
+from kithmart.network.pivot_rows import PATHS, SCHEMA, TOTALS, Block, Parcels, as_table, dependencies_in
 from kithmart.operators.combine import lookup, union_all
 from kithmart.operators.lineage import materialize, materialize_bucketed
-from kithmart.session import session_setting, shuffle_partitions
+from kithmart.session import shuffle_partitions
 
 # The links of one node fill about one in so many parts of a block at most.
 SHARES_PER_BLOCK = 4
-MERGE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+# A task keeps two sums per node and pivot, so blocks get about so many nodes at most, however few their links.
+BLOCK_NODES = 16_384
+HOPS_PER_JOB = 16
 
 
 @dataclass(frozen=True)
 class LinkBlocks:
-    """``links`` has ``block``, ``src``, ``dst`` and the ``shares`` of ``dst``; ``nodes`` has those of every node."""
+    """``links`` has ``block``, ``src``, ``dst`` and the number of blocks that each end is dealt over, its shares."""
 
     links: DataFrame
-    nodes: DataFrame
     blocks: int
-    block_links: int
 
     @classmethod
     def of(cls, nodes: DataFrame, links: DataFrame, block_links: int) -> LinkBlocks:
         """Store the links of ``nodes``, whole pieces with each ``degree``, in blocks of about ``block_links``."""
-        blocks = (nodes.agg(F.sum("degree")).first()[0] or 0) // block_links + 1
-        nodes = nodes.selectExpr("node", f"int(degree * {SHARES_PER_BLOCK} DIV {block_links} + 1) AS shares")
-        block = _block("src", "int(pmod(dst, shares))", blocks)
-        links = lookup(links, nodes.toDF("src", "shares"), "src").selectExpr(f"{block} AS block", "src", "dst")
-        links = lookup(links, nodes.toDF("dst", "shares"), "dst")
-        buckets = min(blocks, shuffle_partitions(links.sparkSession))
-        return cls(materialize_bucketed(links, "block", buckets), nodes, blocks, block_links)
+        size, ends = nodes.selectExpr("count(*)", "zeroifnull(sum(degree))").first()
+        blocks = max(ends // block_links, size // BLOCK_NODES) + 1
+        nodes = nodes.selectExpr("node", f"least(degree * {SHARES_PER_BLOCK} DIV {block_links} + 1, {blocks}) shares")
+        for end in ("src", "dst"):
+            links = lookup(links, nodes.toDF(end, f"{end}_shares"), end)
+        # A loop, which lies on no shortest path, makes a hub known even to a block that gets none of its links.
+        loops = nodes.where("shares > 1").selectExpr(
+            *("node AS src", "node AS dst", "shares AS src_shares", "shares AS dst_shares"),
+            "explode(sequence(0, shares - 1)) AS share",
+        )
+        links = links.selectExpr("*", "pmod(dst, src_shares) AS share").unionByName(loops)
+        links = links.selectExpr("*", f"(pmod(src, {blocks}) + share) % {blocks} AS block").drop("share")
+        return cls(materialize_bucketed(links, "block", min(blocks, shuffle_partitions(links.sparkSession))), blocks)
 
     def dependencies(self, pivots: DataFrame, width: int) -> DataFrame:
         """Per ``node``, the shortest paths from the pivots through it, each counted by how far along it lies.
 
         A pivot is a ``node`` with a ``number`` below ``width``, which only pivots of different pieces may share.
         """
-        start = pivots.join(self.nodes, "node")
-        start = start.selectExpr("node", "shares", "array(int(number)) AS pivots", "array(1D) AS amounts")
-        found = [start.selectExpr("node", "0D AS dependency")]
-        # The rows compress so well that adaptive execution would leave a whole hop to one or two tasks.
-        with session_setting(start.sparkSession, MERGE_PARTITIONS, "64k"):
-            offers: list[DataFrame] = []
-            for hops, level in reversed(list(enumerate(self._levels(start, width)))[1:]):
-                settle = partial(pulled_back, hops=hops)
-                pulls = materialize(self._gather(offers, [level], settle, width, f"{SCHEMA}, dependency double"))
-                offers = [self._send(pulls.drop("dependency"), width)]
-                found.append(pulls.select("node", "dependency"))
-        return union_all(found).groupBy("node").agg(F.sum("dependency").alias("dependency"))
-
-    def _levels(self, start: DataFrame, width: int) -> list[DataFrame]:
-        """The numbers of shortest paths at each distance. No link leads back by more than one level."""
-        levels = [materialize(start)]
+        levels = self._levels(pivots.selectExpr(f"pmod(node, {self.blocks}) AS block", "node", "number"), width)
+        pulls = levels[0].where("false")
+        for hops in range(len(levels) - 1, 0, -1):
+            pulls = self._apply(partial(Block.pulled_back, hops=hops), pulls.union(levels[hops]), width)
+            if hops % HOPS_PER_JOB == 1:
+                pulls = materialize(pulls)
+        return pulls.where(f"kind = {TOTALS}").mapInArrow(dependencies_in, "node bigint, dependency double")
+
+    def _levels(self, pivots: DataFrame, width: int) -> list[DataFrame]:
+        """The shortest paths at each distance, and their last links. No link leads back by more than one level."""
+        levels = [materialize(self._apply(Block.start, pivots, width))]
         while True:
-            reached = self._gather([self._send(levels[-1], width)], levels[-2:], newly_reached, width, SCHEMA)
-            size = Observation()
-            level = materialize(reached.observe(size, F.expr("count(*) AS nodes")))
-            if not size.get["nodes"]:
+            offers = self._apply(Block.pass_on, levels[-1].where(f"kind = {PATHS}"), width)
+            seen = union_all(levels[-2:]).where(f"kind = {PATHS}").drop("amounts")
+            reached, size = self._apply(Block.newly_reached, union_all([offers, seen]), width), Observation()
+            level = materialize(reached.observe(size, F.expr("count(*) AS parcels")))
+            if not size.get["parcels"]:
                 return levels
             levels.append(level)
 
-    def _send(self, rows: DataFrame, width: int) -> DataFrame:
-        def along_links(senders: pa.Table, links: pa.Table) -> pa.Table:
-            return pass_on(senders, links, width)
+    def _apply(self, step: Callable[[Block], Parcels], parcels: DataFrame, width: int) -> DataFrame:
+        """Bring the parcels to their blocks, and let each block that gets some take the step."""
+        blocks = self.blocks
 
-        blocks = f"array_distinct(transform(sequence(0, shares - 1), share -> {_block('node', 'share', self.blocks)}))"
-        dealt = rows.selectExpr(f"explode({blocks}) AS block", "node", "pivots", "amounts")
-        return dealt.groupBy("block").cogroup(self.links.groupBy("block")).applyInArrow(along_links, SCHEMA)
+        def in_block(received: pa.Table, links: pa.Table) -> pa.Table:
+            return as_table(step(Block(received, links, blocks, width)) if len(received) else ())
 
-    def _gather(
-        self, offers: list[DataFrame], own: list[DataFrame], settle: Callable, width: int, schema: str
-    ) -> DataFrame:
-        sides = [rows.withColumn("own", F.lit(side)) for side, frames in enumerate((offers, own)) for rows in frames]
-        by_node = union_all(sides).repartition("node").sortWithinPartitions("node")
-        return by_node.mapInArrow(partial(settle, width=width, chunk_rows=self.block_links), schema)
-
-
-def _block(node: str, share: str, blocks: int) -> str:
-    return f"pmod(xxhash64({node}, {share}), {blocks}L)"
+        # Fresh column names tell these links from the same ones in the parcels' own lineage.
+        links = self.links.toDF(*self.links.columns)
+        return parcels.groupBy("block").cogroup(links.groupBy("block")).applyInArrow(in_block, SCHEMA)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections import Counter
 from collections.abc import Iterable
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
@@ -122,6 +123,22 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def work_done(spark: SparkSession):
+    """Afterwards the counter holds the ``bytes`` and ``rows`` that the enclosed jobs shuffled."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    for stage in map(store.lastStageAttempt, filter(tracker.getStageInfo, stages)):
+        work.update(bytes=stage.shuffleWriteBytes(), rows=stage.shuffleWriteRecords())
+
+
 def data_files(warehouse: Warehouse, table: Table) -> set[Path]:
     return set(Path(warehouse.root.path.removeprefix("file:"), table.layer, table.name).rglob("*.parquet"))
 

@@ -17,7 +17,7 @@ from kithmart.network.searches import LinkBlocks
 from kithmart.network.similarity import mutual_friend_candidates, mutual_friend_ranking, similar_users
 from kithmart.operators.overlap import tiled_join
 from kithmart.sources.sql import INTERACTIONS, KEPT
-from tests.support import assert_same_rows, frame, read_table, rows_of, run_sql
+from tests.support import assert_same_rows, frame, read_table, rows_of, run_sql, work_done
 
 
 def made_up_friendships() -> list[tuple]:
@@ -159,6 +159,16 @@ def test_pieces_that_span_blocks_are_searched_side_by_side(spark):
     assert scores == pytest.approx(plain_betweenness(friends_by_user(rows[1:])))
 
 
+def test_a_search_that_passes_a_link_costs_few_bytes(spark):
+    ends = [f"string(pmod(xxhash64(id, '{end}'), 1000)) AS {end}" for end in ("user_id", "friend_id")]
+    network = Network.of(friend_pairs(spark.range(6000).selectExpr(*ends)))
+    blocks = LinkBlocks.of(network.nodes, network.links, 1500)
+    pivots = network.nodes.selectExpr("node", "int(user_id) AS number").where("number < 400")
+    with work_done(spark) as shuffled:
+        assert blocks.dependencies(pivots, 400).count() == 1000
+    assert 0 < shuffled["bytes"] < 4 * 400 * 12_000
+
+
 def plain_suggestions(everyone) -> list[tuple]:
     expected = []
     for user, friends in everyone.items():
