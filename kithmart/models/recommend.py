@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from kithmart.entities import FRIEND, GROUP_MEMBER
 from kithmart.functions.measures import totals
 from kithmart.functions.times import DateLike, as_date, before
-from kithmart.models.ball_tree import BallTree, cosine
-from kithmart.models.embeddings import embed_ties
+from kithmart.models.best_items import best_items
+from kithmart.models.embeddings import UNIT, cosine, embed_ties
 from kithmart.models.linear import LinearModel, fit_classifier, on_grid
 from kithmart.network.friendships import both_ways, ordered_ends
 from kithmart.network.similarity import HUB_DEGREE, mutual_friend_candidates
@@ -34,6 +34,8 @@ DIMENSIONS = 32
 DRAWS_PER_USER = 64
 # The closeness of a user and a community whose vectors point the same way.
 MAX_CLOSENESS = 16
+# Cosines crowd near one, and a high power sets the closest apart.
+COSINE_POWER = 8
 CLOSENESS = "sqrt(closeness)"
 SHARED_HUBS = "zeroifnull(array_size(array_intersect(user_hubs, item_hubs)))"
 RANKS_PER_BAND = 65_536
@@ -276,42 +278,41 @@ def _with_vectors(day: Snapshot) -> Snapshot:
 
 
 def _with_closeness(rows: DataFrame) -> DataFrame:
-    # Cosines crowd near one, and a high power sets the closest apart.
-    return rows.selectExpr("*", f"{MAX_CLOSENESS} * pow(greatest(cosine, 0), 8) AS closeness")
+    return rows.selectExpr("*", f"{MAX_CLOSENESS} * pow(greatest(cosine, 0), {COSINE_POWER}) AS closeness")
 
 
-def _compare(day: Snapshot, pairs: DataFrame) -> DataFrame:
-    """Those of the pairs that are not tied yet, with their features."""
-    new = day.with_features(pairs.join(day.ties, TIE, "left_anti"))
-    return _with_closeness(new.selectExpr("*", f"{cosine('vector', 'item_vector', DIMENSIONS)} AS cosine"))
+def _with_cosine(pairs: DataFrame) -> DataFrame:
+    """The pairs and their features, with a ``cosine`` in place of the two vectors."""
+    between = cosine("vector", "item_vector", DIMENSIONS)
+    return pairs.selectExpr(*TIE, *ITEM_FEATURES, *USER_FEATURES, f"{between} AS cosine")
+
+
+def _without(pairs: DataFrame, ties: DataFrame) -> DataFrame:
+    """Spark would move an anti join ahead of ``_with_cosine``, and then shuffle both vectors of every pair."""
+    return pairs.join(ties.withColumn("tied", F.lit(True)), TIE, "left").where("tied IS NULL").drop("tied")
 
 
 def _membership_examples(day: Snapshot, later: DataFrame, draws: int) -> DataFrame:
-    """A user draws every n-th community by size from a start of their own, and each stands for n ``copies``."""
+    """A user draws every n-th community by size from a start of their own, and each stands for n ``copies``.
+
+    ``later`` has the day's ties and those that formed since.
+    """
     step = day.items.count() // draws + 1
-    rank = f"pmod(xxhash64(user_id), {step}) + (draw - 1) * {step} + 1 AS rank"
-    drawn = count_up_to(day.users, str(draws), "draw").selectExpr("user_id", rank)
-    drawn = lookup(drawn, day.items_by(F.col("item_ties")), "rank").join(later, TIE, "left_anti")
-    examples = drawn.selectExpr(*TIE, "false AS formed", f"{step} AS copies")
-    return _compare(day, examples.union(later.selectExpr(*TIE, "true", "1")))
+    users = day.users.repartition(shuffle_partitions(later.sparkSession), "user_id")
+    items = day.items_by(F.col("item_ties")).selectExpr("*", f"(rank - 1) % {step} AS start")
+    drawn = _with_cosine(lookup(users.selectExpr("*", f"pmod(xxhash64(user_id), {step}) AS start"), items, "start"))
+    joined = _with_cosine(day.with_features(later.join(day.ties, TIE, "left_anti")))
+    examples = _without(drawn, later).selectExpr("*", "false AS formed", f"{step} AS copies")
+    return _with_closeness(examples.unionByName(joined.selectExpr("*", "true AS formed", "1 AS copies")))
 
 
 def _community_candidates(day: Snapshot, model: LinearModel, places: int) -> DataFrame:
     """Communities not yet joined, with their features, including all in a user's first ``places``.
 
-    The most appealing ones, and those that share a leaf of the tree with the user's own, set a score to beat. A part
-    of the tree is skipped only if its greatest appeal falls short of that at the greatest closeness that it allows.
+    The search does not know a user's own communities, so it is asked for that many more.
     """
-    tree = BallTree.of(day.items.withColumn("appeal", _appeal(model)), DIMENSIONS)
-    leaves = lookup(day.ties, tree.members, "item_id").select("user_id", "leaf").distinct()
-    appealing = _first_items(day.users, day.items_by(_appeal(model)), f"user_ties + {places}")
-    likely = lookup(leaves, tree.members, "leaf").select(*TIE).union(appealing).distinct()
-    to_beat = _best(_compare(day, likely), model, places).where(f"place = {places}")
-    users = day.users.join(materialize(to_beat.selectExpr("user_id", "score AS to_beat")), "user_id", "left")
-
-    def promising(balls: DataFrame) -> DataFrame:
-        balls = balls if model.weights.get(CLOSENESS, 0) > 0 else balls.withColumn("cosine", F.lit(0))
-        return _with_closeness(balls).where(_score(model, F.col("appeal")) >= F.zeroifnull("to_beat"))
-
-    users = users.repartition(shuffle_partitions(users.sparkSession), "user_id")
-    return _compare(day, tree.search(users, promising).select(*TIE))
+    users = day.users.selectExpr("user_id", "vector", f"user_ties + {places} AS wanted")
+    items = day.items_by(_appeal(model)).withColumn("appeal", _appeal(model))
+    bonus = model.weights.get(CLOSENESS, 0.0) * MAX_CLOSENESS**0.5
+    found = best_items(users, items, bonus, COSINE_POWER / 2, UNIT)
+    return _with_closeness(day.with_features(found.join(day.ties, TIE, "left_anti")))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from kithmart.entities import FRIEND
-from kithmart.models import queries, recommend
+from kithmart.models import best_items, queries, recommend
 from kithmart.models.embeddings import UNIT, embed_ties
 from kithmart.models.linear import LinearModel
 from kithmart.models.recommend import recommend_friends
@@ -155,6 +155,26 @@ def test_community_recommendations_are_the_best_of_all_communities(spark, tmp_pa
     assert [row[:4] for row in rows_of(queries.recommend_communities(spark, data))] == expected
 
 
+@pytest.mark.parametrize("bonus", [3.0, 0.0, -1.0])
+def test_only_the_best_items_of_each_slab_leave_the_search(spark, monkeypatch, bonus):
+    monkeypatch.setattr(best_items, "SLAB_ITEMS", 500)
+    directions = np.random.default_rng(1).normal(size=(460, 4))
+    vectors = np.rint(directions / np.linalg.norm(directions, axis=1, keepdims=True) * UNIT).astype(int)
+    users, items = vectors[:60], vectors[60:].repeat(2, axis=0)
+    appeal = -(np.arange(len(items)) // 50) / 4
+    user_rows = [(str(user), vector.tolist(), 1 + user % 7) for user, vector in enumerate(users)]
+    item_rows = [(str(item), vector.tolist(), appeal[item], item + 1) for item, vector in enumerate(items)]
+    sides = (
+        frame(spark, user_rows, "user_id string, vector array<bigint>, wanted bigint"),
+        frame(spark, item_rows, "item_id string, item_vector array<bigint>, appeal double, rank bigint"),
+    )
+    expected = []
+    for user, cosines in enumerate(np.clip(users @ items.T / UNIT**2, 0, 1)):
+        order = np.lexsort((-cosines, -(appeal + bonus * cosines**4)))
+        expected += [(user, item) for slab in (0, 1) for item in order[order % 2 == slab][: 1 + user % 7]]
+    assert rows_of(best_items.best_items(*sides, bonus, 4, UNIT), "int(user_id)", "int(item_id)") == sorted(expected)
+
+
 def test_community_recommendations_hold_up_with_many_communities(spark, large_data):
     rows = [row for row in read_table(large_data, "raw_group_members") if None not in row.values()]
     ties = [(row["user_id"], row["community_id"], row["joined_at"]) for row in rows]
