@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithmart.entities import TIME_FIELDS
-from kithmart.graph.model import ENDPOINT_LABELS, LABELS, RELATIONSHIPS, Label, Relationship
+from kithmart.graph.model import ENDPOINT_LABELS, LABELS, NEEDED_VERTICES, RELATIONSHIPS, Label, Relationship
+from kithmart.graph.sync import named_vertices
 from kithmart.operators.combine import lookup, union_all
-from kithmart.session import shuffle_partitions, together
+from kithmart.operators.lineage import materialize
+from kithmart.session import bulk_plans, scratch_scope, shuffle_partitions, together
 from kithmart.sources.buckets import BLOCK_BYTES, list_bucket
 from kithmart.sources.connections import store_at
 from kithmart.sources.tables import schema_text
@@ -69,18 +71,27 @@ def export_graph(warehouse: Warehouse, folder: str) -> None:
     def labelled(label: str) -> DataFrame:
         return vertices.where(F.col("label") == label)
 
-    def connected(kind: FileKind) -> DataFrame:
+    def connected(kind: FileKind, missing: DataFrame | None) -> DataFrame:
         rows = edges.where(F.col("rel") == kind.name)
         for end, label in zip(("src", "dst"), kind.ends):
-            known = labelled(label).selectExpr(f"vertex_id AS {end}")
-            rows = lookup(rows.where(F.col(f"{end}_label") == label), known, end, "left_semi")
+            rows = rows.where(f"{end}_label = '{label}' AND {end} IS NOT NULL")
+            if missing is not None:
+                rows = lookup(rows, missing.where(f"label = '{label}'").select("vertex_id").toDF(end), end, "left_anti")
         return rows
 
-    together(
-        warehouse.spark,
-        lambda: _write([_records(kind, labelled(kind.name)) for kind in VERTEX_KINDS], f"{folder}/vertices"),
-        lambda: _write([_records(kind, connected(kind)) for kind in EDGE_KINDS], f"{folder}/edges"),
-    )
+    def write_edges() -> None:
+        # Only ids are compared, so the edges of a graph that lacks no vertex are not shuffled at all.
+        needed = named_vertices(edges, NEEDED_VERTICES[:2])
+        missing = materialize(needed.join(vertices.where(f"label IN {ENDPOINT_LABELS}"), needed.columns, "left_anti"))
+        missing = None if missing.isEmpty() else missing
+        _write([_records(kind, connected(kind, missing)) for kind in EDGE_KINDS], f"{folder}/edges")
+
+    with scratch_scope(), bulk_plans(warehouse.spark):
+        together(
+            warehouse.spark,
+            lambda: _write([_records(kind, labelled(kind.name)) for kind in VERTEX_KINDS], f"{folder}/vertices"),
+            write_edges,
+        )
 
 
 def read_exported(spark: SparkSession, folder: str) -> list[tuple[FileKind, DataFrame]]:

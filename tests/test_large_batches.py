@@ -4,11 +4,14 @@ import pytest
 
 from kithmart import session
 from kithmart.detail import incremental
-from kithmart.entities import POST, USER
-from tests.support import plan_of, rows_of
+from kithmart.entities import FRIEND, POST, USER
+from kithmart.graph import sync
+from kithmart.graph.export import export_graph
+from kithmart.warehouse import tables
+from tests.support import plan_of, rows_of, work_done
 
 TIME = "TIMESTAMP_NTZ '2024-07-01' AS created_at"
-USERS, POSTS = 50, 20_000
+USERS, POSTS, EDGES = 50, 20_000, 20_000
 
 
 @pytest.fixture(autouse=True)
@@ -16,6 +19,17 @@ def every_batch_is_large(monkeypatch):
     monkeypatch.setattr(session, "BULK_ROWS", 1, raising=False)
 
 
+@pytest.fixture
+def without_broadcasts(spark):
+    with session.session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
+
+
+def friendships(spark, first=0, end=EDGES):
+    ends = f"'u' || id % {USERS} AS user_id", f"IF(id = 7, 'nobody', 'u' || id % {USERS - 1}) AS friend_id"
+    return spark.range(first, end).selectExpr(*ends, f"id * INTERVAL '1' SECOND + {TIME}")
+
+
 def users(spark):
     return spark.range(USERS).selectExpr("id AS raw_id", "'u' || id AS user_id", "'' AS name", TIME)
 
@@ -41,3 +55,12 @@ def test_the_last_of_overlapping_bulk_jobs_puts_the_settings_back(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(session.GUESSED_BROADCAST) == "-1"
     assert spark.conf.getAll == before
+
+
+def test_edges_are_not_shuffled_to_find_their_ends(spark, warehouse, tmp_path, without_broadcasts):
+    with work_done(spark) as syncing:
+        sync.sync_graph(warehouse, {USER: users(spark), FRIEND: friendships(spark)})
+    with work_done(spark) as exporting:
+        export_graph(warehouse, str(tmp_path / "export"))
+    assert [warehouse.read(table).count() for table in (tables.EDGES, tables.WAITING_EDGES)] == [EDGES - 1, 1]
+    assert syncing["rows"] < 2.5 * EDGES and exporting["rows"] < EDGES / 2

@@ -6,6 +6,7 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
+from kithmart.operators import sifting
 from kithmart.operators.combine import absent_from, lookup
 from kithmart.operators.overlap import shared_counts
 from kithmart.operators.ranking import count_up_to, exact_percentiles, first_per_key, number_rows, running_sums
@@ -48,6 +49,15 @@ def test_nulls_count_as_equal_when_looking_for_absent_rows(spark):
     assert rows_of(absent_from(offered, stored, offered.columns)) == [(None, None), ("a", "x")]
 
 
+@pytest.mark.parametrize("words, most", [(1, 5000), (sifting.FILTER_WORDS, 520)])
+def test_sifting_loses_no_row_however_full_the_filter(spark, monkeypatch, words, most):
+    monkeypatch.setattr(sifting, "FILTER_WORDS", words)
+    rows = spark.range(5000).selectExpr("id", "nullif(string(id), '0') AS key")
+    clear, suspects = sifting.sift(rows, [(["key"], rows.where("id % 10 = 0").select("key"))])
+    assert rows_of(clear.union(suspects)) == rows_of(rows)
+    assert clear.where("id % 10 = 0").isEmpty() and suspects.count() <= most
+
+
 def test_running_sums_carry_across_bands(spark):
     amounts = [None if n % 7 == 0 else n for n in range(60)]
     values = [(key, n, amount) for key in "ab" for n, amount in enumerate(amounts)]
