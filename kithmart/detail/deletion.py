@@ -9,6 +9,7 @@ from kithmart.detail.rules import flag_parents
 from kithmart.entities import COMMUNITY, ENTITIES, POST, USER, Entity, Layer
 from kithmart.operators.combine import absent_from, lookup, union_all
 from kithmart.operators.lineage import materialize
+from kithmart.operators.sifting import sift
 from kithmart.session import in_parallel
 from kithmart.warehouse.catalog import Warehouse, in_partitions, partitions_of
 from kithmart.warehouse.tables import DELETED_KEYS, DETAIL, LINEAGE
@@ -50,7 +51,10 @@ def delete_cascading(warehouse: Warehouse, requests: Layer) -> Layer:
 
 def _doomed_rows(entity: Entity, rows: DataFrame, requested: DataFrame | None, removed: Layer) -> DataFrame:
     causes = [f"WHEN {column}_found THEN 'cascade'" for column in entity.parents]
-    rows = flag_parents(entity, rows, removed)
+    wanted = [([column], removed[parent].select(*parent.key)) for column, parent in entity.parents.items()]
+    if requested is not None:
+        wanted.append((entity.key, requested.selectExpr(*[f"string({name}) AS {name}" for name in entity.key])))
+    rows = flag_parents(entity, sift(rows, wanted).suspects, removed)
     if requested is not None:
         keys = requested.select(*entity.key).distinct().selectExpr("*", "true AS requested")
         rows = lookup(rows, keys, entity.key, "left")
@@ -75,7 +79,9 @@ def _remove(warehouse: Warehouse, entity: Entity, doomed: DataFrame) -> None:
     if doomed.isEmpty():
         return
     table, partitions = DETAIL[entity], None
-    survivors = warehouse.read(table).join(doomed.select(*entity.key), list(entity.key), "left_anti")
+    keys = doomed.select(*entity.key)
+    clear, suspects = sift(warehouse.read(table), [(entity.key, keys)])
+    survivors = union_all([clear, suspects.join(keys, list(entity.key), "left_anti").hint("rebalance")])
     if table.partitioned_by:
         partitions = partitions_of(table, doomed)
         survivors = survivors.where(in_partitions(table, partitions))

@@ -4,9 +4,12 @@ import pytest
 
 from kithmart import session
 from kithmart.detail import incremental
+from kithmart.detail.deletion import delete_cascading
+from kithmart.detail.load import load_layer
 from kithmart.entities import FRIEND, POST, USER
 from kithmart.graph import sync
 from kithmart.graph.export import export_graph
+from kithmart.graph.model import offered_edges, vertices_of
 from kithmart.warehouse import tables
 from tests.support import plan_of, rows_of, work_done
 
@@ -64,3 +67,19 @@ def test_edges_are_not_shuffled_to_find_their_ends(spark, warehouse, tmp_path, w
         export_graph(warehouse, str(tmp_path / "export"))
     assert [warehouse.read(table).count() for table in (tables.EDGES, tables.WAITING_EDGES)] == [EDGES - 1, 1]
     assert syncing["rows"] < 2.5 * EDGES and exporting["rows"] < EDGES / 2
+
+
+def test_deleting_and_loading_again_leave_other_rows_unshuffled(spark, warehouse, without_broadcasts):
+    layer = {USER: users(spark), POST: posts(spark)}
+    load_layer(warehouse, layer)
+    sync.upsert_vertices(warehouse, vertices_of(layer))
+    sync.merge_edges(warehouse, offered_edges(layer))
+    doomed = {POST: posts(spark, 0, 10)}
+    with work_done(spark) as deleting:
+        delete_cascading(warehouse, doomed)
+        sync.remove_vertices(warehouse, vertices_of(doomed))
+    with work_done(spark) as loading:
+        load_layer(warehouse, layer, 2)
+    counts = [warehouse.read(table).count() for table in (tables.DETAIL[POST], tables.EDGES, tables.VERTICES)]
+    assert counts == [POSTS - 10, POSTS - 10, USERS + POSTS - 10]
+    assert deleting["rows"] < POSTS / 10 and loading["bytes"] < 64 * POSTS
