@@ -83,3 +83,13 @@ def test_deleting_and_loading_again_leave_other_rows_unshuffled(spark, warehouse
     counts = [warehouse.read(table).count() for table in (tables.DETAIL[POST], tables.EDGES, tables.VERTICES)]
     assert counts == [POSTS - 10, POSTS - 10, USERS + POSTS - 10]
     assert deleting["rows"] < POSTS / 10 and loading["bytes"] < 64 * POSTS
+
+
+def test_merging_edges_shuffles_the_offered_ones_once(spark, warehouse, without_broadcasts):
+    sync.merge_edges(warehouse, offered_edges({FRIEND: friendships(spark)}))
+    again = friendships(spark, EDGES - 100, 2 * EDGES).union(friendships(spark, EDGES, EDGES + 100))
+    with work_done(spark) as merging:
+        sync.merge_edges(warehouse, offered_edges({FRIEND: again}), 2)
+    runs = warehouse.read(tables.EDGES).groupBy("offered_run", "added_run").count()
+    assert rows_of(runs) == [(1, 1, EDGES), (2, 2, EDGES)]
+    assert merging["rows"] < 4.5 * EDGES
