@@ -93,3 +93,11 @@ def test_merging_edges_shuffles_the_offered_ones_once(spark, warehouse, without_
     runs = warehouse.read(tables.EDGES).groupBy("offered_run", "added_run").count()
     assert rows_of(runs) == [(1, 1, EDGES), (2, 2, EDGES)]
     assert merging["rows"] < 4.5 * EDGES
+
+
+def test_new_vertices_are_told_from_stored_ones_by_their_keys(spark, warehouse, without_broadcasts):
+    sync.upsert_vertices(warehouse, vertices_of({POST: posts(spark)}))
+    with work_done(spark) as merging:
+        sync.upsert_vertices(warehouse, vertices_of({POST: posts(spark, POSTS, POSTS + 100)}))
+    assert warehouse.read(tables.VERTICES).count() == POSTS + 100
+    assert merging["bytes"] < 64 * POSTS
