@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithmart.operators.combine import union_all
-from kithmart.session import in_parallel, together
+from kithmart.session import bulk_plans, in_parallel, together
 from kithmart.sources.files import Folder
 from kithmart.sources.tables import schema_text
 from kithmart.warehouse.catalog import Warehouse
-from kithmart.warehouse.tables import CORE_TABLES, Table
+from kithmart.warehouse.tables import CORE_TABLES, DENSE_PARQUET, Table
 
 KEEP_DAYS = 7
 # Written last, once the copy is verified. A folder without it is not a backup.
@@ -70,10 +70,11 @@ class BackupStore:
         folder = self.root / f"backup-{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         folder.create_new()
         chosen = {name: table for name, table in TABLES.items() if not layers or table.layer in layers}
-        with warehouse.turn():
+        with warehouse.turn(), bulk_plans(self.spark):
             sources = {name: warehouse.read(table) for name, table in chosen.items() if warehouse.has_files(table)}
             schemas = {name: schema_text(TABLES[name].columns) for name in sources}
-            in_parallel(self.spark, lambda name: sources[name].write.parquet((folder / name).path), sources)
+            writers = {name: rows.write.options(**DENSE_PARQUET) for name, rows in sources.items()}
+            in_parallel(self.spark, lambda name: writers[name].parquet((folder / name).path), sources)
             digests, copied = together(
                 self.spark, lambda: _digests(sources), lambda: _digests(self._read(folder.path, schemas))
             )
@@ -135,7 +136,7 @@ class BackupStore:
             if name in copies or warehouse.has_files(table):
                 warehouse.rewrite(table, copies[name] if name in copies else warehouse.read(table).where("false"))
 
-        with warehouse.turn():
+        with warehouse.turn(), bulk_plans(self.spark):
             in_parallel(self.spark, replace, [name for name, table in TABLES.items() if table not in spare])
 
     def _marked(self, marker: str) -> set[str]:

@@ -10,8 +10,10 @@ from kithmart.entities import FRIEND, POST, USER
 from kithmart.graph import sync
 from kithmart.graph.export import export_graph
 from kithmart.graph.model import offered_edges, vertices_of
+from kithmart.ingest.batches import land_tables
 from kithmart.warehouse import tables
-from tests.support import plan_of, rows_of, work_done
+from kithmart.warehouse.backups import BackupStore
+from tests.support import files_read, plan_of, rows_of, work_done
 
 TIME = "TIMESTAMP_NTZ '2024-07-01' AS created_at"
 USERS, POSTS, EDGES = 50, 20_000, 20_000
@@ -101,3 +103,18 @@ def test_new_vertices_are_told_from_stored_ones_by_their_keys(spark, warehouse,
         sync.upsert_vertices(warehouse, vertices_of({POST: posts(spark, POSTS, POSTS + 100)}))
     assert warehouse.read(tables.VERTICES).count() == POSTS + 100
     assert merging["bytes"] < 64 * POSTS
+
+
+def test_raw_events_are_packed_densely_when_landed_backed_up_and_restored(spark, warehouse, tmp_path):
+    def size(rows):
+        return sum(path.stat().st_size for path in files_read(rows))
+
+    land_tables(warehouse, {POST: posts(spark).selectExpr("*", "created_at AS loaded_at")})
+    warehouse.read(tables.RAW_BATCHES).write.parquet(str(tmp_path / "plain"))
+    plain, landed = spark.read.parquet(str(tmp_path / "plain")), size(warehouse.read(tables.RAW_BATCHES))
+    store = BackupStore(spark, str(tmp_path / "backups"))
+    backup = store.back_up(warehouse)
+    store.restore(backup, warehouse)
+    restored = warehouse.read(tables.RAW_BATCHES)
+    assert rows_of(restored, "raw_id", "event_json") == rows_of(plain, "raw_id", "event_json")
+    assert max(landed, backup.bytes, size(restored)) < 0.6 * size(plain)
