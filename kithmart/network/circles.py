@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from kithmart.network.friendships import Network, send
 from kithmart.operators.combine import lookup
-from kithmart.operators.lineage import materialize, rolling_store
+from kithmart.operators.lineage import materialize_bucketed, rolling_store
+from kithmart.session import tasks_for
 
 # Every circle gets a fixed bonus of up to this many friends, so that neighbours break ties the same way.
 TIE_BONUS = 0.6
@@ -17,6 +18,8 @@ TIE_BONUS = 0.6
 RESTING_SHARE = 0.1
 MIN_GAIN = 1e-4
 PATIENCE = 2
+# What a user sends and receives is dealt over one task for every so many friends.
+SHARE_LINKS = 50_000
 
 
 def find_circles(network: Network, min_gain: float = MIN_GAIN) -> DataFrame:
@@ -27,18 +30,20 @@ def find_circles(network: Network, min_gain: float = MIN_GAIN) -> DataFrame:
     the ids, so the same friendships always give the same circles. Sweeps go on until modularity has risen by no
     more than ``min_gain`` twice in a row, and the best division seen is returned.
     """
-    steps = materialize(lookup(network.steps, network.nodes.selectExpr("node AS dst", "degree"), "dst"))
-    stays, ends = "own > 0", max(1, network.links.count())
+    stays, ends, shares = "own > 0", max(1, network.links.count()), f"(degree DIV {SHARE_LINKS} + 1)"
+    steps = _stored_steps(network, shares, ends)
     gain = f"ties - degree * ((volume - IF({stays}, degree, 0)) / {ends})"
 
     members = network.nodes.selectExpr("node", "node AS circle", "degree")
-    state = members.withColumnRenamed("degree", "volume")
+    state = members.selectExpr("*", "degree AS volume")
     best, highest, idle_sweeps = members, -1.0, 0
     store = rolling_store(keep=PATIENCE + 2)
     for sweep in count():
         # In the first sweep a user counts as a tie to their own circle, so that the founder of a circle stays in it.
         ties = F.expr("sum(step) AS ties" if sweep else "count(*) AS ties")
-        options = send(state, steps).groupBy("node", "degree", "circle", "volume")
+        outgoing = state.selectExpr("node", "circle", "volume", f"explode(sequence(0, {shares} - 1)) AS share")
+        received = send(outgoing, steps, "share").withColumn("share", F.expr(f"pmod(circle, {shares})"))
+        options = received.repartition("node", "share").groupBy("node", "share", "degree", "circle", "volume")
         options = options.agg(ties, F.expr("count_if(step = 0) AS own"))
         rests = f"{stays} AND {_uniform(f'node, {sweep}')} < {RESTING_SHARE if sweep else 0}"
         preference = f"struct({rests}, {gain} + {TIE_BONUS} * {_uniform('circle')}, circle)"
@@ -57,7 +62,7 @@ def find_circles(network: Network, min_gain: float = MIN_GAIN) -> DataFrame:
             break
         members = moved.select("node", "circle", "degree")
         volumes = members.groupBy("circle").agg(F.sum("degree").alias("volume"))
-        state = lookup(members.drop("degree"), volumes, "circle")
+        state = lookup(members, volumes, "circle")
 
     members = best.drop("degree")
     users = network.nodes.join(members, "node")
@@ -67,6 +72,14 @@ def find_circles(network: Network, min_gain: float = MIN_GAIN) -> DataFrame:
     return named.selectExpr("user_id", "degree", "circle_id", "coalesce(count, 0) AS friends_inside")
 
 
+def _stored_steps(network: Network, shares: str, links: int) -> DataFrame:
+    """The steps with the ``degree`` of ``dst``, bucketed by ``src`` and its ``share`` so that no sweep moves them."""
+    steps = lookup(network.steps, network.nodes.selectExpr("node AS src", f"{shares} AS shares"), "src")
+    steps = lookup(steps, network.nodes.selectExpr("node AS dst", "degree"), "dst")
+    steps = steps.selectExpr("src", "pmod(dst, shares) AS share", "dst", "step", "degree")
+    return materialize_bucketed(steps, ["src", "share"], tasks_for(steps.sparkSession, links))
+
+
 def _uniform(seed: str) -> str:
     """SQL for a repeatable number between 0 and 1."""
     return f"(xxhash64({seed}) / pow(2, 64) + 0.5D)"

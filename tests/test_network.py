@@ -8,7 +8,7 @@ from statistics import median
 
 import pytest
 
-from kithmart.network import friendships, paths, queries, structure
+from kithmart.network import circles, friendships, paths, queries, structure
 from kithmart.network.betweenness import ERROR, betweenness
 from kithmart.network.circles import find_circles
 from kithmart.network.friendships import Network, friend_pairs, number_users
@@ -268,3 +268,13 @@ def test_circles_are_dense_inside_and_repeatable(spark, small_data):
 
     restated = pairs_of(spark, [(friend, user) for user in friends for friend in friends[user]]).repartition(3)
     assert rows_of(find_circles(Network.of(restated))) == found
+
+
+def test_sweeps_for_circles_leave_the_links_in_place_and_split_hubs(network, monkeypatch):
+    expected, sent_along, send = rows_of(find_circles(network)), [], circles.send
+    monkeypatch.setattr(circles, "SHARE_LINKS", 10)
+    monkeypatch.setattr(circles, "send", lambda state, links, *on: sent_along.append(links) or send(state, links, *on))
+    assert rows_of(find_circles(network)) == expected
+    sizes = sent_along[0].groupBy("src", "share").count()
+    assert max(row["count"] for row in sizes.collect()) < len(FRIENDS["hub"]) / 2
+    assert "Exchange" not in sizes._jdf.queryExecution().executedPlan().toString()
