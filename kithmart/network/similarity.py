@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from kithmart.network.friendships import both_ways, degrees_of
 from kithmart.operators.combine import lookup, union_all
 from kithmart.operators.lineage import materialize
-from kithmart.operators.overlap import shared_counts, tiled_join
+from kithmart.operators.overlap import TASK_PAIRS, shared_counts, tiled_join
 from kithmart.operators.ranking import count_up_to, number_rows, top_per_key
+from kithmart.session import tasks_for
 
 HUB_DEGREE = 1000
 
@@ -32,9 +33,8 @@ def mutual_friend_candidates(pairs: DataFrame, places: int, hub_degree: int = HU
     arcs, degrees = both_ways(pairs), materialize(degrees_of(pairs))
     hubs = degrees.where(f"degree > {hub_degree}").selectExpr("user_id AS friend_id")
     has_hubs = not hubs.isEmpty()
-    shared = shared_counts(lookup(arcs, hubs, "friend_id", "left_anti") if has_hubs else arcs, "user_id", "friend_id")
-    strangers = shared.toDF("user_a", "user_b", "mutual_friends").join(pairs, ["user_a", "user_b"], "left_anti")
-    candidates = both_ways(strangers, "mutual_friends")
+    walks = degrees.where(f"degree <= {hub_degree}").selectExpr("zeroifnull(sum(degree * degree))").first()[0]
+    candidates = _friends_of_friends(arcs, hubs if has_hubs else None, tasks_for(pairs.sparkSession, walks, TASK_PAIRS))
     if has_hubs:
         fans = lookup(arcs, hubs, "friend_id").groupBy("user_id")
         fans = materialize(fans.agg(F.expr("sort_array(collect_list(friend_id)) AS hubs")).join(degrees, "user_id"))
@@ -75,6 +75,27 @@ def similar_users(
     return found.where(F.col("jaccard") >= threshold)
 
 
+def _friends_of_friends(arcs: DataFrame, hubs: DataFrame | None, tasks: int) -> DataFrame:
+    """Each ``user_id`` and non-friend ``friend_id`` with their ``mutual_friends`` other than hubs, if they have any.
+
+    Everyone but a hub sends their list of friends to each friend. Pairs are thus formed only in the task that counts
+    them, and a user's candidates lie together for ranking. Only a hub's candidates are dealt over all tasks.
+    """
+    plain = arcs if hubs is None else lookup(arcs, hubs, "friend_id", "left_anti")
+    lists = plain.groupBy("friend_id").agg(F.collect_list("user_id").alias("others"))
+    met = lists.selectExpr("explode(others) AS user_id", "others", "false AS is_friend")
+    met, key = met.union(arcs.selectExpr("user_id", "array(friend_id)", "true")), ["user_id"]
+    if hubs is not None:
+        met = lookup(met, hubs.selectExpr("friend_id AS user_id", "true AS is_hub"), "user_id", "left")
+        pieces = "explode(IF(is_hub, transform(others, other -> array(other)), array(others))) AS others"
+        met, key = met.selectExpr("user_id", "is_friend", "is_hub", pieces), [*key, "share"]
+        met = met.selectExpr("*", f"IF(is_hub, pmod(xxhash64(others), {tasks}), 0) AS share")
+    met = met.repartition(tasks, *key).selectExpr(*key, "is_friend", "explode(others) AS friend_id")
+    counted = met.where("user_id <> friend_id").groupBy(*key, "friend_id")
+    counted = counted.agg(F.expr("count(*) AS mutual_friends"), F.expr("any(is_friend) AS is_friend"))
+    return counted.where("NOT is_friend").select("user_id", "friend_id", "mutual_friends")
+
+
 def _compare_by_prefix(arcs: DataFrame, degrees: DataFrame, threshold: float) -> DataFrame:
     ranked = lookup(arcs, degrees.toDF("friend_id", "popularity"), "friend_id").groupBy("user_id", "degree")
     lists = materialize(ranked.agg(F.expr("sort_array(collect_list((popularity, friend_id))).friend_id AS friends")))

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from kithmart.operators.combine import lookup, union_all
 from kithmart.operators.lineage import materialize
-from kithmart.session import shuffle_partitions
+from kithmart.session import shuffle_partitions, tasks_for
 
 TILE_SIZE = 256
+# A task counts about so many pairs at most, however many there are in all.
+TASK_PAIRS = 1_000_000
 
 
 def shared_counts(memberships: DataFrame, set_id: str, element: str, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -33,9 +35,10 @@ def shared_counts(memberships: DataFrame, set_id: str, element: str, tile_size:
         tiles.selectExpr("sets", "sets AS other_sets", "true AS same_tile"),
         lower.join(upper, [element, "low", "high"]).selectExpr("sets", "other_sets", "false AS same_tile"),
     ]
+    pairs = tiles.selectExpr("zeroifnull(sum(tiles * size(sets) * size(sets))) DIV 2").first()[0]
     return (
         union_all(blocks)
-        .repartition(shuffle_partitions(memberships.sparkSession))
+        .repartition(tasks_for(memberships.sparkSession, pairs, TASK_PAIRS))
         .selectExpr("same_tile", "other_sets", "explode(sets) AS one")
         .selectExpr("same_tile", "one", "explode(other_sets) AS other")
         .where("NOT same_tile OR one < other")

@@ -8,7 +8,7 @@ from statistics import median
 
 import pytest
 
-from kithmart.network import circles, friendships, paths, queries, structure
+from kithmart.network import circles, friendships, paths, queries, similarity, structure
 from kithmart.network.betweenness import ERROR, betweenness
 from kithmart.network.circles import find_circles
 from kithmart.network.friendships import Network, friend_pairs, number_users
@@ -190,6 +190,17 @@ def test_any_number_of_hubs_is_spared_even_if_a_crowd_shares_dozens(spark):
     assert mutual_friend_candidates(pairs, 5, hub_degree=30).count() < 8 * 70 * 40
 
 
+def test_candidates_are_counted_in_bounded_tasks_and_not_shuffled(spark, monkeypatch):
+    rows = [(f"host_{host}", f"guest_{host}_{n:03}") for host in range(10) for n in range(100)]
+    pairs, candidates = pairs_of(spark, rows), 10 * 100 * 99
+    monkeypatch.setattr(similarity, "TASK_PAIRS", 2500, raising=False)
+    with work_done(spark) as shuffled:
+        assert rows_of(mutual_friend_ranking(pairs)) == plain_suggestions(friends_by_user(rows))
+    assert shuffled["rows"] < candidates / 5
+    by_task = Counter(rows_of(mutual_friend_candidates(pairs, 5), "spark_partition_id()"))
+    assert by_task.total() == candidates and max(by_task.values()) < 2 * 2500
+
+
 def test_a_tiled_join_equals_a_plain_one(spark):
     left = spark.range(60).selectExpr("least(id % 9, 3) AS key", "id AS one")
     right = spark.range(50).selectExpr("least(id % 7, 2) + 1 AS key", "id AS other")
