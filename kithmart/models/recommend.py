@@ -212,10 +212,10 @@ def _hub_pair_counts(day: Snapshot, fans: DataFrame) -> DataFrame:
 
 
 def _friend_candidates(day: Snapshot, model: LinearModel, places: int, hub_degree: int) -> DataFrame:
-    """Non-friends with their true ``closeness``, including everyone in a user's first ``places``.
+    """Non-friends, including everyone in a user's first ``places`` with their true ``closeness``.
 
     Among the equally close, appeal alone decides. Users are therefore numbered by it, so that those who come first
-    among a hub's friends, and among strangers, are the ones who can place.
+    at each closeness, among a hub's friends, and among strangers, are the ones who can place.
     """
     ranked = day.items_by(_appeal(model)).select("item_id", "rank")
     if model.weights.get(CLOSENESS, 0) < 0:
@@ -223,6 +223,7 @@ def _friend_candidates(day: Snapshot, model: LinearModel, places: int, hub_degre
     pairs = lookup(day.ties, ranked.toDF("user_id", "user_a"), "user_id")
     pairs = lookup(pairs, ranked.toDF("item_id", "user_b"), "item_id").where("user_a < user_b")
     close = mutual_friend_candidates(pairs.select("user_a", "user_b"), places, hub_degree)
+    close = top_per_key(close, ["user_id", "mutual_friends"], ["candidate_id"], places).drop("place")
     close = close.toDF("user_rank", "item_rank", "closeness")
     for side in ("user", "item"):
         close = lookup(close, ranked.toDF(f"{side}_id", f"{side}_rank"), f"{side}_rank")

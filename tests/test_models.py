@@ -134,6 +134,16 @@ def test_hubs_friends_are_not_paired_when_mutual_friends_repel(spark):
         assert {(user, other) for _, other in best} <= pairs
 
 
+def test_only_the_most_appealing_of_the_equally_close_are_scored(spark):
+    ties = [("host", f"u{n:03}", at("07-01")) for n in range(200)]
+    rows = ties + [(friend, user, time) for user, friend, time in ties]
+    dated = frame(spark, rows, "user_id string, item_id string, since timestamp_ntz")
+    day = recommend.Snapshot.of(dated, CUTOFF.date())
+    offered = recommend._friend_candidates(day, LinearModel(0.0, {recommend.CLOSENESS: 1.0}), 5, 1000)
+    assert rows_of(offered.where("user_id = 'u150' AND closeness = 1"), "item_id") == [(f"u00{n}",) for n in range(5)]
+    assert offered.count() < 10 * len(ties)
+
+
 def test_community_recommendations_are_the_best_of_all_communities(spark, tmp_path, monkeypatch):
     generator = random.Random(1)
     joined = {f"u{n:03}": {f"c{n % 10 * 30 + generator.randrange(35):03}" for _ in range(5)} for n in range(200)}
