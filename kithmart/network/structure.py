@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kithmart.functions.measures import ratio
 from kithmart.network.friendships import Network, both_ways, degrees_of, send
-from kithmart.operators.combine import lookup
+from kithmart.operators.combine import lookup, union_all
 from kithmart.operators.lineage import materialize, rolling_store
 
 CONTRACTION_RADIUS = 4
@@ -83,21 +83,30 @@ def core_numbers(network: Network) -> DataFrame:
     Every node holds an upper bound, at first its degree, and lowers it to the largest k that k of its neighbours'
     bounds reach. When no bound moves any more, the bounds are the core numbers (Montresor, De Pellegrini and Miorandi,
     2013). Large drops come early; the long tail of small ones is followed with cheaper sweeps.
+
+    If a full sweep lowers no bound below some floor, none ever will. Only the network above it takes part from then on.
     """
-    bounds, store = network.nodes.selectExpr("node", "degree AS bound"), rolling_store()
+    bounds, steps, floor, settled = network.nodes.selectExpr("node", "degree AS bound"), network.steps, 0, []
+    store, store_steps = rolling_store(), rolling_store()
     while True:
-        swept = store(_full_sweep(network, bounds))
-        largest_drop, floor = swept.where("bound < previous").selectExpr("max(previous - bound)", "min(bound)").first()
+        swept = store(_full_sweep(steps, bounds).withColumn("bound", F.expr(f"greatest(bound, {floor})")))
+        largest_drop, least = swept.where("bound < previous").selectExpr("max(previous - bound)", "min(bound)").first()
         bounds = swept.drop("previous")
         if not largest_drop:
-            return network.nodes.join(bounds, "node").selectExpr("user_id", "degree", "bound AS core_number")
+            cores = network.nodes.join(union_all([bounds, *settled]), "node")
+            return cores.selectExpr("user_id", "degree", "bound AS core_number")
         if largest_drop <= QUICK_DROP:
-            bounds = _quick_sweeps(network, bounds, floor)
+            if least > floor:
+                settled.append(materialize(bounds.where(f"bound <= {least}")))
+                floor, bounds = least, bounds.where(f"bound > {least}")
+            steps = lookup(steps.drop("ceiling"), bounds.selectExpr("node AS src"), "src")
+            steps = store_steps(lookup(steps, bounds.selectExpr("node AS dst", "bound AS ceiling"), "dst"))
+            bounds = _quick_sweeps(steps, bounds, floor)
 
 
-def _full_sweep(network: Network, bounds: DataFrame) -> DataFrame:
+def _full_sweep(steps: DataFrame, bounds: DataFrame) -> DataFrame:
     """Neighbours are counted per bound, so a hub's window has at most one row for each different degree."""
-    histogram = send(bounds, network.steps).groupBy("node", "bound")
+    histogram = send(bounds, steps).groupBy("node", "bound")
     histogram = histogram.agg(F.expr("sum(step) AS neighbours"), F.expr("min(step) = 0 AS own"))
     reaching = histogram.selectExpr("*", "sum(neighbours) OVER (PARTITION BY node ORDER BY bound DESC) AS reaching")
     return reaching.groupBy("node").agg(
@@ -105,18 +114,20 @@ def _full_sweep(network: Network, bounds: DataFrame) -> DataFrame:
     )
 
 
-def _quick_sweeps(network: Network, bounds: DataFrame, floor: int) -> DataFrame:
+def _quick_sweeps(steps: DataFrame, bounds: DataFrame, floor: int) -> DataFrame:
     """Count neighbours only at a few values under each bound: if s of them reach t, it is at most max(t - 1, s).
 
-    No bound has just dropped below ``floor``, so none will. Only the part of the network above it takes part.
+    The steps have the present bound of ``dst`` as its ``ceiling``. A node keeps its counts, so after the first sweep
+    only those whose bound has dropped tell their neighbours.
     """
-    settled, bounds = bounds.where(f"bound <= {floor}"), bounds.where(f"bound > {floor}")
-    steps = lookup(network.steps, bounds.selectExpr("node AS src"), "src")
-    steps = materialize(lookup(steps, bounds.selectExpr("node AS dst", "bound AS ceiling"), "dst"))
-    limits = [
-        f"greatest(ceiling - {drop + 1}, sum(IF(ceiling - bound <= {drop}, step, 0)))" for drop in range(QUICK_DROP)
-    ]
-    lowered = F.expr(f"least(ceiling, {', '.join(limits)}) AS bound")
+    counts = [f"reaching_{drop}" for drop in range(QUICK_DROP)]
+    limits = ", ".join(f"greatest(ceiling - {drop + 1}, {name})" for drop, name in enumerate(counts))
+    changes = [f"int(ceiling - bound <= {drop}) - IF(ceiling - told <= {drop}, 1, 0)" for drop in range(QUICK_DROP)]
+    updated = [F.expr(f"sum(IF(step = 0, {name}, {change})) AS {name}") for name, change in zip(counts, changes)]
+    bounds = bounds.selectExpr("node", "bound", "bigint(NULL) AS told", *[f"0L AS {name}" for name in counts])
     for _ in range(QUICK_SWEEPS):
-        bounds = send(bounds, steps).groupBy("node", "ceiling").agg(lowered).drop("ceiling")
-    return settled.unionByName(bounds.selectExpr("node", f"greatest(bound, {floor}) AS bound"))
+        outgoing = bounds.selectExpr("*", "explode(IF(bound = told, array(0), array(0, 1))) AS step")
+        received = send(outgoing, steps, "step").groupBy("node", "ceiling")
+        counted = received.agg(F.expr("max(bound) FILTER (WHERE step = 0) AS told"), *updated)
+        bounds = counted.selectExpr("node", f"least(ceiling, {limits}) AS bound", "told", *counts)
+    return bounds.selectExpr("node", f"greatest(bound, {floor}) AS bound")

@@ -101,6 +101,30 @@ def test_core_numbers(network):
     assert rows_of(structure.core_numbers(network)) == sorted(expected)
 
 
+def test_core_numbers_stay_exact_as_the_outer_layers_settle(spark, monkeypatch):
+    bands = {"a": (1, 8), "b": (2, 24), "c": (3, 40)}
+    rows = [("a0", "b0"), ("b0", "c0")]
+    for band, (width, length) in bands.items():
+        rows += [(f"{band}{a}", f"{band}{b}") for a, b in combinations(range(length), 2) if b - a <= width]
+    monkeypatch.setattr(structure, "QUICK_SWEEPS", 2)
+    sizes, sweep = [], structure._full_sweep
+    monkeypatch.setattr(structure, "_full_sweep", lambda *frames: sizes.append(frames[0].count()) or sweep(*frames))
+    cores = structure.core_numbers(Network.of(pairs_of(spark, rows)))
+    assert rows_of(cores, "user_id", "core_number") == sorted((u, bands[u[0]][0]) for u in friends_by_user(rows))
+    assert sizes[-1] < sizes[0]
+
+
+def test_bounds_that_stay_are_not_sent_again(spark):
+    clique = Network.of(pairs_of(spark, list(combinations(map(str, range(40)), 2))))
+    sent, send = [], structure.send
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(structure, "send", lambda *arguments: sent.append(send(*arguments)) or sent[-1])
+        steps = clique.steps.selectExpr("*", "39L AS ceiling")
+        bounds = structure._quick_sweeps(steps, clique.nodes.selectExpr("node", "degree AS bound"), 1)
+    assert rows_of(bounds, "bound") == [(39,)] * 40
+    assert [messages.count() for messages in sent[:3]] == [40 * 40, 40, 40]
+
+
 def test_hops_from_the_center(network):
     hops, _ = search(FRIENDS, "hub")
     via = {user: min(f for f in FRIENDS[user] if hops[f] == hops[user] - 1) for user in hops if user != "hub"}
