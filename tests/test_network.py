@@ -287,6 +287,18 @@ def test_separation_is_within_a_tenth(spark, small_data):
         assert share == pytest.approx(pairs / users**2)
 
 
+def test_sketches_are_merged_among_friends_before_they_are_shuffled(spark, monkeypatch):
+    groups = [[f"{group}_{n}" for n in range(12)] for group in range(40)]
+    rows = [pair for group in groups for pair in combinations(group, 2)] + [("hub", group[0]) for group in groups]
+    whole = Network.of(pairs_of(spark, rows))
+    expected = rows_of(paths.separation(whole), "hops", "pairs")
+    monkeypatch.setattr(paths, "BLOCK_LINKS", 1000)
+    monkeypatch.setattr(paths, "SHARE_LINKS", 15)
+    estimates = rows_of(paths.separation(whole), "hops", "pairs")
+    assert estimates == [(hops, pytest.approx(pairs, rel=0.02)) for hops, pairs in expected]
+    assert paths._placed_steps(whole, 8).select("block", "dst").distinct().count() < 1.5 * whole.size
+
+
 def test_circles_are_dense_inside_and_repeatable(spark, small_data):
     friends = landed_friends(small_data)
     found = rows_of(queries.friend_circles(spark, small_data))
